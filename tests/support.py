@@ -1,5 +1,6 @@
 """Helpers shared by the tests: building small tables, running DuckDB and comparing rows."""
 
+import csv
 import datetime as dt
 import math
 import os
@@ -8,9 +9,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from touchline.sources.csv_output import CsvStore
 from touchline.sources.schemas import SCHEMAS
 from touchline.sql_text import sql_text
 
@@ -29,6 +31,10 @@ def arrow_table(name: str, rows) -> pa.Table:
     return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
 
 
+def frame(spark: SparkSession, name: str, rows) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+
+
 def write_folder(folder: Path, **tables) -> str:
     """A data folder with the given rows; the other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -41,6 +47,15 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def csv_rows(store: CsvStore, table: str) -> list[list[str]]:
+    """The header and then all lines of a written CSV table, in file order."""
+    files = []
+    for path in sorted(Path(store.folders(table)[0].removeprefix("file:")).glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as text:
+            files.append(list(csv.reader(text)))
+    return files[0][:1] + [line for lines in files for line in lines[1:]]
+
+
 def by_sql(data_dir: str, name: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:

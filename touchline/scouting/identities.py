@@ -100,8 +100,11 @@ def _tell_namesakes_apart(mentions: DataFrame) -> DataFrame:
     groupings = {level: F.to_json(F.struct(F.lit(level), "name", "nation", *more)) for level, more in details.items()}
     *coarser, finest = groupings
 
-    tried = mentions.select("*", rows_of(*({"group": groupings[level]} for level in coarser)))
-    seasons = tried.groupBy("group", "season").agg(
+    # A birthday between two scrapes can shift a birth year by one. That benefit of the doubt ends
+    # once the name is known to be shared.
+    trials = ({"group": groupings[level], "slack": F.lit(int(level == "name"))} for level in coarser)
+    tried = mentions.select("*", rows_of(*trials))
+    seasons = tried.groupBy("group", "slack", "season").agg(
         F.count_distinct("club").alias("clubs"),
         F.min("born").alias("eldest"),
         F.max("born").alias("youngest"),
@@ -110,7 +113,7 @@ def _tell_namesakes_apart(mentions: DataFrame) -> DataFrame:
     )
     impossible = (
         (F.max("clubs") > _MOST_CLUBS_IN_A_SEASON)
-        | (F.max("youngest") - F.min("eldest") > 1)
+        | (F.max("youngest") - F.min("eldest") > F.max("slack"))
         | (F.bool_or("keeper") & F.bool_or("outfield"))
     )
     mixed = materialize(seasons.groupBy("group").agg(impossible.alias("mixed")).where("mixed"))

@@ -19,14 +19,16 @@ _DIALECT = {
 }
 
 
-class CsvStore(Store):
-    """A store whose tables are folders of CSV files, each file with a header.
+def write_csv(frame: DataFrame, folder: str) -> None:
+    """Write a new folder of CSV files, each with a header. A sorted frame's files are in order by name."""
+    frame.write.csv(folder, emptyValue="", **_DIALECT)
+
 
-    A sorted frame stays sorted: its files are in order by name.
-    """
+class CsvStore(Store):
+    """A store whose tables are folders of CSV files."""
 
     def _write(self, frame: DataFrame, folder: str) -> list[tuple[str | None, str]]:
-        frame.write.csv(f"{self.location}/{folder}", emptyValue="", **_DIALECT)
+        write_csv(frame, f"{self.location}/{folder}")
         return [(None, folder)]
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:

@@ -144,8 +144,11 @@ def count_rows(model: Model, keys: Sequence[str], *others: DataFrame) -> DataFra
 
 
 def run_sql(model: Model, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-    """Run SQL over the model's tables, which become temporary views. Values bind to ``:name`` markers."""
-    for table in model:
-        if table in statement.lower():
-            model[table].createOrReplaceTempView(table)
-    return model["equipe"].sparkSession.sql(statement, args=dict(parameters or {}))
+    """Run an SQL query over the model's tables. Values bind to ``:name`` markers, so any text is safe.
+
+    The tables are visible to this one query only, and leave no views behind in the session.
+    """
+    tables = {table: model[table] for table in model if table in statement.lower() or table == "equipe"}
+    bindings = ", ".join(f"{table} AS (SELECT * FROM {{{table}}})" for table in tables)
+    query = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    return tables["equipe"].sparkSession.sql(f"WITH {bindings} ({query}\n)", args=dict(parameters or {}), **tables)

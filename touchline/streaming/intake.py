@@ -37,7 +37,7 @@ def extract_fetched_pages(pages: DataFrame, location: str) -> DataStreamWriter:
         listed = batch.select("url", "page_id", *LEAGUE_SEASON, F.inline("fixtures"))
         if "fixtures" in store:
             listed = listed.unionByName(store.read("fixtures", parts))
-        fixtures = listed.join(current.select("version.page_id"), "page_id", "left_semi")
+        fixtures = listed.join(current.select("version.page_id"), "page_id", "left_semi").select(*listed.columns)
         commit(replace={"pages": current.withColumn(PART, part), "fixtures": fixtures.withColumn(PART, part)}, parts=parts)
 
     return merge_into_store(fetches, location, merge)

@@ -17,7 +17,7 @@ from touchline.functions.results import record
 from touchline.functions.values import rounded_ratio, wide_sum
 from touchline.operators.groups import join_null_safe, rows_at_max, rows_of, top_per_group
 from touchline.operators.ordering import number_rows
-from touchline.runtime import concurrently, materialize
+from touchline.runtime import materialize_all
 from touchline.sources.model import Model
 
 ALL_TEAMS = "All Teams"
@@ -76,9 +76,7 @@ class Dashboard:
 
     def share_inputs(self) -> Dashboard:
         """Compute once the totals that several analyses start from, before running many of them."""
-        self._player_totals, self._team_totals = concurrently(
-            self._teams.sparkSession, materialize, [self._player_totals, self._team_totals]
-        )
+        self._player_totals, self._team_totals = materialize_all(self._player_totals, self._team_totals)
         return self
 
     def top_scorers(self) -> DataFrame:

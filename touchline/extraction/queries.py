@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.extraction import links, tables
-from touchline.sources.tables import read_table
+from touchline.sources.tables import read_pages, read_table
 
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target and text of every link on every fetched page."""
-    return links.extract_links(read_table(spark, data_dir, "site_pages"))
+    return links.extract_links(read_pages(spark, data_dir))
 
 
 def team_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,9 +23,9 @@ def scraped_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled cells of every table on every fetched page."""
-    return tables.extract_table_cells(read_table(spark, data_dir, "site_pages").select("page_id", "html"))
+    return tables.extract_table_cells(read_pages(spark, data_dir).select("page_id", "html"))
 
 
 def extract_two_level_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of every table when read with a two-row header, with the player column marked."""
-    return tables.extract_two_level_headers(read_table(spark, data_dir, "site_pages").select("page_id", "html"))
+    return tables.extract_two_level_headers(read_pages(spark, data_dir).select("page_id", "html"))

@@ -29,7 +29,8 @@ def visit_teams(pages: DataFrame) -> DataFrame:
     links = materialize(team_links(pages).where("followed").select(*LINK, *TEAM, F.col("href").alias("url")))
     fetches = latest_fetches(pages, links).select("url", F.col("html").isNotNull().alias("has_body"), "html")
     tables = {"squad": pick_player_table(F.col("grids")), "fixtures": pick_fixture_table(F.col("grids"))}
-    visits = links.join(with_grids(fetches).withColumns(tables).drop("grids"), "url", "left")
+    # Spark would size the parsed pages by their compressed bytes, so they are kept from being broadcast.
+    visits = links.join(with_grids(fetches).withColumns(tables).drop("grids").hint("merge"), "url", "left")
     return visits.withColumn("fixtures", filter_competition(F.col("fixtures"), F.col("league")))
 
 

@@ -14,10 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.results import opponent_result_label, result_label
-from touchline.loading.cleaning import is_home, screen_fixtures, screen_players, typed_fixtures, typed_players
+from touchline.loading.cleaning import (
+    MATCH,
+    accepted,
+    is_home,
+    screen_fixtures,
+    screen_players,
+    typed_fixtures,
+    typed_players,
+)
 from touchline.loading.keys import Keys
-from touchline.operators.groups import rows_of, stack
-from touchline.runtime import concurrently, materialize
+from touchline.operators.groups import join_null_safe, rows_of, stack
+from touchline.runtime import concurrently, materialize, materialize_all
 from touchline.sources.model import Model
 from touchline.sources.schemas import LEAGUE_SEASON, MODEL_SCHEMAS
 
@@ -33,14 +41,24 @@ class Screened:
 
     @classmethod
     def of(cls, fixture_rows: DataFrame, player_rows: DataFrame, load: Sequence[str] = LEAGUE_SEASON) -> Screened:
-        """Screen all the given rows. Teams come from fixtures only, so a player's team may be unknown."""
-        players = screen_players(player_rows)
-        fixtures = materialize(screen_fixtures(fixture_rows, load))
-        teams = materialize(team_names(fixtures.where(F.col("reason").isNull()), load))
-        known = teams.select(*load, F.col("nomequipe").alias("team"), "role")
-        reason = F.coalesce("reason", F.when(F.col("role").isNull(), "unknown_team"))
-        judged = players.join(known, [*load, "team"], "left").withColumn("reason", reason).drop("role")
-        return cls(fixtures, materialize(judged), teams, load)
+        """Screen all the given rows, each in itself and then against the others.
+
+        The second step finds matches listed more than once and players of teams that no fixture
+        names. Only those exceptions are joined back, so the rows are usually not shuffled again.
+        """
+        fixtures, players = materialize_all(screen_fixtures(fixture_rows), screen_players(player_rows))
+        match, squad = [*load, *MATCH, "venue"], [*load, "team"]
+        listings = accepted(fixtures).where(is_home()).groupBy(*match).agg(F.min("row_id").alias("first_id"), F.count("*").alias("lines"))
+        teams, repeats = materialize_all(team_names(accepted(fixtures), load), listings.where(F.col("lines") > 1))
+        squads = accepted(players).select(*squad, F.lit("unknown_team").alias("finding")).distinct()
+        strays = materialize(squads.join(teams.withColumnRenamed("nomequipe", "team"), squad, "left_anti"))
+
+        def flagged(rows: DataFrame, exceptions: DataFrame, keys: list[str], finding: Column) -> DataFrame:
+            joined = join_null_safe(rows, exceptions, keys, "left")
+            return joined.withColumn("reason", F.coalesce("reason", finding)).select(*rows.columns)
+
+        fixtures = flagged(fixtures, repeats, match, F.when(F.col("row_id") != F.col("first_id"), "repeated_match"))
+        return cls(fixtures, flagged(players, strays, squad, F.col("finding")), teams, load)
 
     def loads(self) -> DataFrame:
         """The loads that have at least one good fixture row."""
@@ -147,7 +165,7 @@ def build_model(staged: Screened, keys: Keys, stored: Model | None = None, place
     load = staged.load
     dimensions = build_dimensions(staged.teams, keys, load, stored)
     teams = materialize(keys.assign(staged.teams, "equipe", load).join(dimensions.loads, list(load)))
-    home_rows = typed_fixtures(staged.fixtures.where(F.col("reason").isNull() & is_home()), load)
+    home_rows = typed_fixtures(staged.fixtures.where(is_home()), load)
     player_rows = typed_players(staged.players, ["row_id", *load, "team"], placeholder_stats)
     matches, players = concurrently(
         teams.sparkSession,

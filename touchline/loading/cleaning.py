@@ -59,39 +59,35 @@ def is_incomplete_fixture() -> Column:
     return F.expr("match_date IS NULL OR result IS NULL OR team IS NULL OR opponent IS NULL")
 
 
-def _fixture_fault() -> Column:
+def screen_fixtures(rows: DataFrame) -> DataFrame:
+    """Add ``reason`` for what is wrong with a line in itself."""
+    require_columns(rows, ["row_id", *LEAGUE_SEASON, *FIXTURE_COLUMNS])
+
     def unreadable(name: str) -> Column:
         return F.col(name).isNotNull() & ~is_numeric(name)
 
-    return (
+    return rows.withColumn(
+        "reason",
         F.when(F.col("match_date").isNotNull() & to_date("match_date").isNull(), "bad_date")
         .when(unreadable("gf") | unreadable("ga"), "bad_score")
         .when(is_incomplete_fixture(), "incomplete")
-        .when(is_home() & ~F.col("result").isin(*CODES), "bad_result")
+        .when(is_home() & ~F.col("result").isin(*CODES), "bad_result"),
     )
 
 
-def screen_fixtures(rows: DataFrame, load: Sequence[str] = LEAGUE_SEASON) -> DataFrame:
-    """Add ``reason``. Of the good home rows of one match in one load, the first is the match."""
-    require_columns(rows, ["row_id", *load, *FIXTURE_COLUMNS])
-    checked = rows.withColumn("reason", _fixture_fault())
-    home = checked.where(is_home())
-    firsts = home.where(F.col("reason").isNull()).groupBy(*load, *MATCH).agg(F.min("row_id").alias("first_id"))
-    repeated = F.when(F.col("row_id") != F.col("first_id"), "repeated_match")
-    judged = join_null_safe(home, firsts, [*load, *MATCH], "left").withColumn("reason", F.coalesce("reason", repeated))
-    return judged.drop("first_id").unionByName(checked.where(~is_home()))
+def accepted(screened: DataFrame) -> DataFrame:
+    return screened.where(F.col("reason").isNull())
 
 
 def typed_fixtures(rows: DataFrame, load: Sequence[str] = LEAGUE_SEASON) -> DataFrame:
-    """Good fixture rows with a real date and whole goals; a missing score counts as 0."""
+    """The good rows of screened fixtures with a real date and whole goals; a missing score counts as 0."""
     types = {"match_date": F.col("match_date").try_cast("date"), "gf": to_count("gf"), "ga": to_count("ga")}
-    return rows.select("row_id", *load, *FIXTURE_COLUMNS).withColumns(types)
+    return accepted(rows).select("row_id", *load, *FIXTURE_COLUMNS).withColumns(types)
 
 
 def sound_fixtures(fixture_rows: DataFrame) -> DataFrame:
     """The newest lines that are good in themselves, typed. A match may still be there more than once."""
-    require_columns(fixture_rows, ["row_id", "scraped_at", *LEAGUE_SEASON, *FIXTURE_COLUMNS])
-    return typed_fixtures(newest_scrape(fixture_rows).where(_fixture_fault().isNull()))
+    return typed_fixtures(newest_scrape(screen_fixtures(fixture_rows)))
 
 
 def first_home_rows(fixtures: DataFrame) -> DataFrame:
@@ -126,7 +122,7 @@ def typed_players(rows: DataFrame, carried: Sequence[str], placeholder_stats: bo
     ``placeholder_stats`` ignores the scraped goals, assists and appearances.
     """
     filled = {name: value for name, value in PLACEHOLDER_STATS.items() if placeholder_stats or name not in rows.columns}
-    good = rows.where(F.col("reason").isNull()).withColumns({name: F.lit(value) for name, value in filled.items()})
+    good = accepted(rows).withColumns({name: F.lit(value) for name, value in filled.items()})
     return good.select(
         *carried,
         *(F.col(staged).alias(name) for name, staged in PLAYER_TEXTS.items()),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from touchline.operators.groups import stack
 from touchline.operators.ordering import number_rows
 from touchline.sources.model import Model
-from touchline.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS
+from touchline.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS, ForeignKey
 
 
 class Keys(Protocol):
@@ -56,8 +56,14 @@ class ConsecutiveKeys:
     @classmethod
     def after(cls, model: Model) -> ConsecutiveKeys:
         """Start above every stored key and every foreign key, so that no new row adopts an orphan."""
-        columns = [(table, key, table) for table, key in PRIMARY_KEYS.items()] + list(FOREIGN_KEYS)
-        used = stack(model[table].select(F.col(column).alias(parent)) for table, column, parent in columns)
+        columns = [ForeignKey(table, key, table) for table, key in PRIMARY_KEYS.items()] + list(FOREIGN_KEYS)
+
+        def keys_in(table: str) -> DataFrame:
+            own = [fk for fk in columns if fk.table == table]
+            by_parent = {fk.parent: [other.column for other in own if other.parent == fk.parent] for fk in own}
+            return model[table].select(*(F.greatest(*names, F.lit(0)).alias(parent) for parent, names in by_parent.items()))
+
+        used = stack(map(keys_in, PRIMARY_KEYS))
         highest = used.agg(*(F.greatest(F.max(table), F.lit(0)).alias(table) for table in PRIMARY_KEYS))
         return cls(highest.first().asDict())
 

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from touchline.operators.groups import top_per_group
 from touchline.operators.ordering import number_rows
-from touchline.runtime import materialize
+from touchline.runtime import materialize, spread
 
 # Each box holds 2 ** _FAN_OUT_BITS points or smaller boxes.
 _FAN_OUT_BITS = 4
 # The radius is taken from windows over 2 ** _WINDOW_BITS consecutive points.
 _WINDOW_BITS = 12
+# A level of the tree is broadcast up to this many rows, and joined by a shuffle beyond.
+_MOST_BROADCAST_ROWS = 200_000
 
 
 def nearest_neighbours(points: DataFrame, id_column: str, group: str, axes: Sequence[str], k: int) -> DataFrame:
@@ -32,14 +34,7 @@ def nearest_neighbours(points: DataFrame, id_column: str, group: str, axes: Sequ
     few = top_per_group(located, spot, ["id"], k + 1).withColumnRenamed("place", "copy")
     curve = number_rows(few.withColumn("z", _z_order(axes)).orderBy(group, "z", *axes, "id").drop("z"), "position")
 
-    queries = materialize(_search_radii(curve, group, axes, k))
-    targets = curve.select(
-        group,
-        F.shiftright("position", _FAN_OUT_BITS).alias("box"),
-        F.col("id").alias("neighbour"),
-        *(F.col(axis).alias(f"to_{axis}") for axis in axes),
-    )
-    met = _descend(queries, curve, group, axes).join(targets, [group, "box"])
+    met = _points_in_reach(materialize(_search_radii(curve, group, axes, k)), curve, group, axes)
     measured = met.withColumn("distance", _length([F.col(axis) - F.col(f"to_{axis}") for axis in axes]))
     best = top_per_group(measured.where(F.col("distance") <= F.col("radius")), spot, ["distance", "neighbour"], k + 1)
     lists = best.groupBy(*spot).agg(F.array_sort(F.collect_list(F.struct("distance", "neighbour"))).alias("nearest"))
@@ -71,13 +66,20 @@ def _search_radii(curve: DataFrame, group: str, axes: Sequence[str], k: int) ->
     return nearby.where(F.col("copy") == 1).select(group, *axes, radius.alias("radius"))
 
 
-def _descend(queries: DataFrame, curve: DataFrame, group: str, axes: Sequence[str]) -> DataFrame:
-    """One row per query and smallest ``box`` within its radius."""
+def _points_in_reach(queries: DataFrame, curve: DataFrame, group: str, axes: Sequence[str]) -> DataFrame:
+    """Each query with the points of every smallest box that its radius reaches."""
+    points, groups = curve.agg(F.count("*"), F.count_distinct(group)).first()
+
+    def enter(reached: DataFrame, contents: DataFrame, most_rows: int) -> DataFrame:
+        keyed = contents.withColumn("box", F.shiftright("position", _FAN_OUT_BITS))
+        return reached.join(keyed.hint("broadcast" if most_rows <= _MOST_BROADCAST_ROWS else "merge"), [group, "box"])
+
     bounds = [pick(axis).alias(f"{end}_{axis}") for axis in axes for end, pick in (("low", F.min), ("high", F.max))]
     gaps = [F.expr(f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0D)") for axis in axes]
-    reached = queries.withColumn("box", F.lit(0).cast("long"))
-    for shift in reversed(range(_FAN_OUT_BITS, curve.count().bit_length(), _FAN_OUT_BITS)):
-        boxes = curve.groupBy(group, F.shiftright("position", shift).alias("inner")).agg(*bounds)
-        inside = reached.join(boxes.withColumn("box", F.shiftright("inner", _FAN_OUT_BITS)), [group, "box"])
-        reached = inside.where(_length(gaps) <= F.col("radius")).select(*queries.columns, F.col("inner").alias("box"))
-    return reached
+    reached = spread(queries).withColumn("box", F.lit(0).cast("long"))
+    for shift in reversed(range(_FAN_OUT_BITS, points.bit_length(), _FAN_OUT_BITS)):
+        boxes = curve.groupBy(group, F.shiftright("position", shift).alias("position")).agg(*bounds)
+        near = enter(reached, boxes, (points >> shift) + groups).where(_length(gaps) <= F.col("radius"))
+        reached = near.select(*queries.columns, F.col("position").alias("box"))
+    targets = curve.select(group, "position", F.col("id").alias("neighbour"), *(F.col(a).alias(f"to_{a}") for a in axes))
+    return enter(reached, targets, points)

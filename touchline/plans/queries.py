@@ -17,11 +17,11 @@ from touchline.sources.csv_output import CsvStore
 from touchline.sources.model import create_model, open_model
 from touchline.sources.schemas import LEAGUE_SEASON
 from touchline.sources.store import Store, publish
-from touchline.sources.tables import read_as_delivered, read_table
+from touchline.sources.tables import read_as_delivered, read_pages, read_table
 
 
 def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return visits.visit_teams(read_table(spark, data_dir, "site_pages"))
+    return visits.visit_teams(read_pages(spark, data_dir))
 
 
 def _staged_rows(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -59,8 +59,7 @@ def extraction_report(spark: SparkSession, data_dir: str, output: str | None = N
 
 def pages_to_standings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Scrape, stage, load and export in one go, and return the standings."""
-    pages = read_table(spark, data_dir, "site_pages")
-    return chain.pages_to_standings(pages, output or scratch_folder(spark, "chain"))
+    return chain.pages_to_standings(read_pages(spark, data_dir), output or scratch_folder(spark, "chain"))
 
 
 def load_staged_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

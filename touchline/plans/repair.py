@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.groups import join_null_safe
-from touchline.runtime import concurrently, materialize
+from touchline.runtime import materialize, materialize_all
 from touchline.sources.model import SEASON_TABLES, Model, count_rows, for_storage, inherit, with_season_names
 from touchline.sources.schemas import LEAGUE_SEASON
 from touchline.sources.store import Store
@@ -29,7 +29,7 @@ def remove_repeated_loads(model: Model, target: Store) -> DataFrame:
         return with_season_names(keyed, model, *_LOAD).join(loads.select(*_LOAD, "kept"), _LOAD, "left")
 
     inherited = inherit(model, [*_LOAD, *LEAGUE_SEASON, "kept"], mark)
-    marked = dict(zip(SEASON_TABLES, concurrently(target.spark, materialize, [inherited[t] for t in SEASON_TABLES])))
+    marked = dict(zip(SEASON_TABLES, materialize_all(*(inherited[table] for table in SEASON_TABLES))))
     repaired = {table: rows.where(~F.col("kept").eqNullSafe(False)) for table, rows in marked.items()}
     target.commit(replace=for_storage(target, {**model, **repaired}))
 

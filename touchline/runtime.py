@@ -20,6 +20,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # These tables compress so well that a few hundred kilobytes are already worth a task of their own.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A load runs more distinct stages than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -84,12 +89,22 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    return concurrently(frames[0].sparkSession, materialize, frames)
+
+
 def pin(frame: DataFrame) -> DataFrame:
     """A reliable checkpoint: it cuts the lineage and keeps the partitions and their row order."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Give every core a share of a small table before costly work on each row. A large one is left as it is."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions side by side, so that small ones leave no cores idle."""
     with ThreadPoolExecutor() as pool:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.text import fold_name
-from touchline.operators.groups import join_null_safe, rows_of
+from touchline.operators.groups import join_null_safe, stack
 from touchline.operators.similarity import one_edit_pairs
 from touchline.runtime import materialize
 from touchline.scouting.gaps import main_position
@@ -23,7 +23,8 @@ _MOST_CLUBS_IN_A_SEASON = 3
 # Shorter names that differ in one letter are more often two people than a typing slip.
 _SHORTEST_CORRECTED_NAME = 8
 
-_MENTION = ["player", "team", "season", "nation", "position", "born"]
+# Entries that agree in these are treated alike, whatever their season.
+_MENTION = ["player", "team", "nation", "position", "born"]
 
 
 def resolve_player_identities(player_rows: DataFrame, model: Model) -> DataFrame:
@@ -34,7 +35,9 @@ def resolve_player_identities(player_rows: DataFrame, model: Model) -> DataFrame
     entries = _entries(player_rows, model)
     # The lowest bit tells the two sources apart, so the least key of a person is unique.
     entry_key = F.shiftleft("entry_id", 1) + (F.col("source_table") == "joueur").cast("long")
-    mentions = entries.groupBy(*_MENTION).agg(F.count("*").alias("lines"), F.min(entry_key).alias("entry_key"))
+    mentions = entries.groupBy(*_MENTION).agg(
+        F.count("*").alias("lines"), F.min(entry_key).alias("entry_key"), F.collect_set("season").alias("seasons")
+    )
     folded = {"name": fold_name(F.col("player")), "club": fold_name(F.coalesce("team", F.lit("")))}
     mentions = materialize(mentions.withColumns(folded).withColumn("mention", F.struct(*_MENTION)))
     grouped = _tell_namesakes_apart(_fill_gaps(_correct_spellings(mentions)))
@@ -54,13 +57,13 @@ def _entries(player_rows: DataFrame, model: Model) -> DataFrame:
     born = leading_number("season", "^([0-9]{4})") - leading_number("age", "^ *([0-9]{2})(?![0-9])")
     is_header_line = (F.col("player") == "Player") & ~F.coalesce(F.col("age").rlike("[0-9]"), F.lit(False))
     staged = player_rows.where(~is_header_line).select(
-        F.lit("player_rows"), "row_id", "player", "team", "season", "nation", main_position(F.col("pos")), born
+        F.lit("player_rows"), "row_id", "season", "player", "team", "nation", main_position(F.col("pos")), born
     )
     teams = model["equipe"].join(model["saison"].withColumnRenamed("id_saison", "idsaison"), "idsaison", "left")
     squads = model["joueur"].join(teams.withColumnRenamed("idequipe", "id_equipe"), "id_equipe", "left")
     position = main_position(F.col("position"))
-    stored = squads.select(F.lit("joueur"), "idjoueur", "nomjoueur", "nomequipe", "annee", "nationalite", position, F.lit(None))
-    return staged.union(stored).toDF("source_table", "entry_id", *_MENTION).where(F.col("player").isNotNull())
+    stored = squads.select(F.lit("joueur"), "idjoueur", "annee", "nomjoueur", "nomequipe", "nationalite", position, F.lit(None))
+    return staged.union(stored).toDF("source_table", "entry_id", "season", *_MENTION).where(F.col("player").isNotNull())
 
 
 def _correct_spellings(mentions: DataFrame) -> DataFrame:
@@ -94,34 +97,29 @@ def _fill_gaps(mentions: DataFrame) -> DataFrame:
 
 def _tell_namesakes_apart(mentions: DataFrame) -> DataFrame:
     """Add ``person``: the coarsest grouping of the mention that could be a single career."""
+
+    def grouped(rows: DataFrame, level: str, *details: Column | str) -> DataFrame:
+        person = F.to_json(F.struct(F.lit(level), "name", "nation", *details))
+        return rows.withColumns({"person": person, "matched_on": F.lit(level)})
+
     # A mention without a birth year can only be tied to its own club.
-    by_birth = [F.col("born"), F.when(F.col("born").isNull(), F.col("club")).alias("club")]
-    details = {"name": [], "position": ["position"], "birth_year": ["position", *by_birth], "club": ["position", "born", "club"]}
-    groupings = {level: F.to_json(F.struct(F.lit(level), "name", "nation", *more)) for level, more in details.items()}
-    *coarser, finest = groupings
-
-    # A birthday between two scrapes can shift a birth year by one. That benefit of the doubt ends
-    # once the name is known to be shared.
-    trials = ({"group": groupings[level], "slack": F.lit(int(level == "name"))} for level in coarser)
-    tried = mentions.select("*", rows_of(*trials))
-    seasons = tried.groupBy("group", "slack", "season").agg(
-        F.count_distinct("club").alias("clubs"),
-        F.min("born").alias("eldest"),
-        F.max("born").alias("youngest"),
-        F.bool_or(F.col("position") == "GK").alias("keeper"),
-        F.bool_or(F.col("position") != "GK").alias("outfield"),
-    )
-    impossible = (
-        (F.max("clubs") > _MOST_CLUBS_IN_A_SEASON)
-        | (F.max("youngest") - F.min("eldest") > F.max("slack"))
-        | (F.bool_or("keeper") & F.bool_or("outfield"))
-    )
-    mixed = materialize(seasons.groupBy("group").agg(impossible.alias("mixed")).where("mixed"))
-
-    chosen = mentions.withColumns({"person": groupings[finest], "matched_on": F.lit(finest)})
-    for level in reversed(coarser):
-        judged = chosen.withColumn("group", groupings[level]).join(mixed, "group", "left")
-        better = {"person": F.col("group"), "matched_on": F.lit(level)}
-        kept = {name: F.when(F.col("mixed"), F.col(name)).otherwise(value) for name, value in better.items()}
-        chosen = judged.withColumns(kept).drop("group", "mixed")
-    return chosen
+    by_birth = ["born", F.when(F.col("born").isNull(), F.col("club"))]
+    settled = []
+    for level, details in {"name": [], "position": ["position"], "birth_year": ["position", *by_birth]}.items():
+        tried = grouped(mentions, level, *details)
+        # A birthday between two scrapes can shift a birth year by one. That benefit of the doubt
+        # ends once the name is known to be shared.
+        mixed = materialize(_impossible_careers(tried, birth_year_slack=1 if level == "name" else 0))
+        settled.append(tried.join(mixed, "person", "left_anti"))
+        mentions = materialize(tried.join(mixed, "person", "left_semi"))
+    return stack([*settled, grouped(mentions, "club", "position", "born", "club")])
+
+
+def _impossible_careers(mentions: DataFrame, birth_year_slack: int) -> DataFrame:
+    """The persons who would be at too many clubs at once, of two ages, or both goalkeeper and outfield player."""
+    stays = mentions.select("person", F.explode("seasons").alias("season"), "club").distinct()
+    crowded = stays.groupBy("person", "season").count().where(F.col("count") > _MOST_CLUBS_IN_A_SEASON)
+    keeps_goal = F.col("position") == "GK"
+    clash = (F.max("born") - F.min("born") > birth_year_slack) | (F.min(keeps_goal) != F.max(keeps_goal))
+    contradictory = mentions.groupBy("person").agg(clash.alias("clash")).where("clash")
+    return crowded.select("person").union(contradictory.select("person"))

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.runtime import spread
 from touchline.sources.schemas import SCHEMAS
 
 
@@ -16,6 +17,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetched pages, on all cores even if they are few: parsing costs far more than reading."""
+    return spread(read_table(spark, data_dir, "site_pages"))
+
+
 def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open a table with the columns it really has, so that a missing one is noticed, not read as null."""
     return spark.read.parquet(table_path(data_dir, name))

@@ -2,7 +2,7 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import sample_folder, write_folder
-from touchline.runtime import GROUP_ROWS_SETTING, build_session
+from touchline.runtime import MAX_BROADCAST_ROWS, MAX_WINDOW_ROWS, build_session
 
 
 @pytest.fixture(scope="session")
@@ -43,7 +43,8 @@ def as_if_large(configure):
     """Make small data take the paths of large data: split groups, several partitions and no broadcasts."""
     configure(
         {
-            GROUP_ROWS_SETTING: "3",
+            MAX_WINDOW_ROWS: "3",
+            MAX_BROADCAST_ROWS: "20",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         }

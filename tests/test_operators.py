@@ -15,7 +15,7 @@ from tests.support import assert_rows
 from touchline.operators.components import connected_components
 from touchline.operators.groups import with_shared_place
 from touchline.operators.neighbours import nearest_neighbours
-from touchline.operators.ordering import OrderedGroups, number_rows
+from touchline.operators.ordering import OrderedGroups, in_ordered_groups, number_rows
 from touchline.operators.similarity import one_edit_pairs, overlapping_sets
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -39,10 +39,14 @@ def test_split_windows_equal_plain_ones(skewed):
     def columns(window):
         return {"back": F.sum("value").over(window.rowsBetween(-5, -1)), "ahead": F.lead("value", 4).over(window)}
 
-    split, whole = OrderedGroups.measure(skewed, ["key"]), OrderedGroups(("key",))
-    assert split.block_rows == 3
-    assert_rows(split.number(skewed, ["turn"], "n"), whole.number(skewed, ["turn"], "n"))
-    assert_rows(split.slide(skewed, ["turn"], 5, columns), whole.slide(skewed, ["turn"], 5, columns))
+    methods = set()
+
+    def steps(rows, groups):
+        methods.add(groups.block_rows)
+        return groups.slide(groups.number(rows, ["turn"], "n"), ["turn"], 5, columns)
+
+    assert_rows(in_ordered_groups(skewed, ["key"], steps), steps(skewed, OrderedGroups(("key",))))
+    assert methods == {None, 3}
 
 
 def test_shared_place_equals_rank(skewed):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, by_sql, write_folder
 from touchline.loading.cleaning import clean_matches
 from touchline.ratings import forecasts, queries
-from touchline.runtime import GROUP_ROWS_SETTING
+from touchline.runtime import MAX_COMPONENT_EDGES
 from touchline.sources.store import Store
 from touchline.sources.tables import read_table
 
@@ -87,7 +87,7 @@ def test_division_too_large_for_one_task_gets_the_same_ratings(spark, configure,
         rencontre=[(n, dt.date(2024, 8, s[4]), None, None, "Home", s[0], s[1], 1, 1) for n, s in enumerate(scores)],
         resultatmatch=[(n, n, s[0], s[2], s[3], None) for n, s in enumerate(scores)],
     )
-    configure({GROUP_ROWS_SETTING: "2"})
+    configure({MAX_COMPONENT_EDGES: "2"})
     games = games_of(folder)
     assert_rows(queries.elo_ratings(spark, folder), plain_elo(games))
     assert_rows(queries.schedule_adjusted_ratings(spark, folder), plain_colley(games))

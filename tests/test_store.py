@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, csv_rows
 from touchline.runtime import materialize, shared_folder
 from touchline.sources.csv_output import CsvStore
-from touchline.sources.store import Store, parts_in
+from touchline.sources.store import Store
 
 ROWS = [(league, season, 1) for league in ("a/b=c", "", "Élite", "North") for season in ("2020-2021", "2021-2022", "?")]
 
@@ -26,7 +26,7 @@ def test_replacing_a_part_leaves_the_other_folders_alone(spark, rows, tmp_path):
 
     store = Store(spark, str(tmp_path))
     changed = "league = 'North' AND season = '2021-2022'"
-    parts = parts_in(store.by_season(rows.where(changed)))
+    parts = store.season_parts(rows.where(changed))
     store.commit(replace={"t": store.by_season(store.read("t", parts).where(f"NOT ({changed})"))}, parts=parts)
     assert len(before) > 3 and len(before - set(store.folders("t"))) == 1
     assert_rows(Store(spark, str(tmp_path)).read("t"), [row for row in ROWS if row[:2] != ("North", "2021-2022")])
@@ -46,6 +46,16 @@ def test_failed_commit_shows_none_of_its_tables(spark, rows, tmp_path):
     assert [Path(folder).exists() for folder in store.unused_folders()] == [True]
 
 
+def test_compacting_merges_folders_and_keeps_rows(spark, rows, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for batch in (rows, rows.where("season = '?'"), rows):
+        store.commit(append={"t": store.by_season(batch)})
+    before = store.read("t").toArrow()
+    store.compact(most_folders=2)
+    assert len(store.folders("t")) == 2 + 2 + 1
+    assert_rows(store.read("t"), before)
+
+
 def test_stale_writer_is_refused(spark, rows, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     first.commit(replace={"t": rows})

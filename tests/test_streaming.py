@@ -11,12 +11,12 @@ from tests import plain
 from tests.support import arrow_table, assert_rows, by_sql, table_rows, tuples
 from touchline.sources.store import Store
 from touchline.streaming import intake, monitoring, queries, results
-from touchline.streaming.plumbing import drain, feed_path, read_arrivals
+from touchline.streaming.plumbing import drain, read_arrivals
 
 
 @pytest.fixture
 def rough_run(spark, awkward, tmp_path, monkeypatch):
-    def run(job, table: str, writes_to_store: bool = True) -> Store:
+    def run(job, table: str) -> Store:
         rows = table_rows(awkward, table)
         random.Random(1).shuffle(rows)
         arrivals, location = tmp_path / "arrivals", tmp_path / "out"
@@ -31,13 +31,10 @@ def rough_run(spark, awkward, tmp_path, monkeypatch):
         # As if the job had died after writing its output, before Spark noted the batch as done.
         for note in (location / "_checkpoint" / "commits").iterdir():
             note.unlink()
-        if writes_to_store:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                patch.setattr(Store, "_publish", lambda *_, **__: 1 / 0)
-                resume(1)
-            resume(2)
-        else:
-            resume(1, 2)
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(Store, "_publish", lambda *_, **__: 1 / 0)
+            resume(1)
+        resume(2)
         return Store(spark, str(location))
 
     return run
@@ -50,16 +47,16 @@ def test_standings(rough_run, awkward):
 
 
 def test_each_match_is_published_once(spark, rough_run, awkward):
-    store = rough_run(results.publish_new_results, "fixture_rows", writes_to_store=False)
-    published = tuples(spark.read.parquet(feed_path(store.location)))
+    store = rough_run(results.publish_new_results, "fixture_rows")
+    published = tuples(store.read("new_results"))
     lines = {line[:8] for line in tuples(by_sql(awkward, "played_home_lines"))}
     assert set(published) <= lines
     assert_rows([row[:6] for row in published], {line[:6] for line in lines})
 
 
 def test_mirror_pairs(spark, rough_run, awkward):
-    store = rough_run(results.pair_mirrored_lines, "fixture_rows", writes_to_store=False)
-    assert_rows(spark.read.parquet(feed_path(store.location)), by_sql(awkward, "stream_mirror_pairs"))
+    store = rough_run(results.pair_mirrored_lines, "fixture_rows")
+    assert_rows(store.read("mirror_pairs"), by_sql(awkward, "stream_mirror_pairs"))
 
 
 def test_top_scorers(rough_run, awkward):

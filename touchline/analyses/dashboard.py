@@ -115,10 +115,11 @@ class Dashboard:
 
     def top_scorers_per_team(self) -> DataFrame:
         """Every statistics row that holds its team's highest goal count. A team here is a key, not a name."""
-        goals = self._statistics.join(self._players, "idjoueur").select("idequipe", "nomjoueur", "buts")
+        goals = self._statistics.join(self._players, "idjoueur").select("idequipe", "nomjoueur", "buts", "idstats")
         best = rows_at_max(goals, ["idequipe"], "buts").join(self._teams, "idequipe")
-        listed = best.select("nomequipe", "nomjoueur", F.col("buts").alias("max_buts"))
-        return _ranked(listed, F.asc("nomequipe"), F.desc("max_buts"))
+        # The key is the last sort column so that a long run of equal rows can be cut into ranges.
+        listed = best.orderBy("nomequipe", F.desc("buts"), "nomjoueur", "idstats")
+        return listed.select("nomequipe", "nomjoueur", F.col("buts").alias("max_buts"))
 
     def matches_played(self) -> DataFrame:
         """The number of different matches of each team, so a result stored twice counts once."""

@@ -1,27 +1,29 @@
 """Reports on each team's results in date order: recent form and streaks."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.functions.results import DRAW, WIN, points
+from touchline.functions.results import POINTS_FOR_WIN, points
 from touchline.functions.values import or_zero
 from touchline.operators.groups import rows_of
-from touchline.operators.ordering import OrderedGroups
+from touchline.operators.ordering import OrderedGroups, in_ordered_groups
 from touchline.sources.model import Model
 
 _PLAYING_ORDER = ("date_match", "idresultat")
 
 
-def _timelines(model: Model) -> tuple[DataFrame, OrderedGroups]:
+def _along_timelines(model: Model, goals: str, steps: Callable[[DataFrame, OrderedGroups], DataFrame]) -> DataFrame:
+    """Run ``steps`` on each team's dated results, with their points and one of the two goal columns."""
     results = model["resultatmatch"].where(F.col("idequipe").isNotNull())
-    dated = model["rencontre"].where(F.col("date_match").isNotNull())
-    dates = dated.select(F.col("idmatch_").alias("idmatch"), "date_match")
-    return results.join(dates, "idmatch"), OrderedGroups.measure(results, ["idequipe"])
+    dates = model["rencontre"].select(F.col("idmatch_").alias("idmatch"), "date_match").dropna()
+    dated = results.join(dates, "idmatch").withColumn("points", points(F.col("resultat")))
+    return in_ordered_groups(dated.select("idresultat", "idequipe", "date_match", "points", goals), ["idequipe"], steps, results)
 
 
 def team_form(model: Model, games: int = 5) -> DataFrame:
     """Going into each match: the team's points and goals over its last ``games``, and its days of rest."""
-    results, teams = _timelines(model)
 
     def form(timeline: WindowSpec) -> dict[str, Column]:
         recent = timeline.rowsBetween(-games, -1)
@@ -32,10 +34,8 @@ def team_form(model: Model, games: int = 5) -> DataFrame:
             "rest_days": F.datediff("date_match", F.lag("date_match").over(timeline)),
         }
 
-    scored = results.select(
-        "idresultat", "idequipe", "date_match", "butsmarques", points(F.col("resultat")).alias("points")
-    )
-    return teams.slide(scored, _PLAYING_ORDER, games, form).drop("butsmarques", "points")
+    formed = _along_timelines(model, "butsmarques", lambda rows, teams: teams.slide(rows, _PLAYING_ORDER, games, form))
+    return formed.drop("points", "butsmarques")
 
 
 def longest_streaks(model: Model) -> DataFrame:
@@ -44,23 +44,25 @@ def longest_streaks(model: Model) -> DataFrame:
     Along a run, a game's number among all games and among games of its sort rise together, so
     their difference names the run.
     """
-    results, teams = _timelines(model)
     conditions = {
-        "wins": F.col("resultat") == WIN,
-        "unbeaten": F.col("resultat").isin(WIN, DRAW),
+        "wins": F.col("points") == POINTS_FOR_WIN,
+        "unbeaten": F.col("points") > 0,
         "clean_sheets": F.col("butsconcedes") == 0,
     }
-    sorts = rows_of(*({"streak": F.lit(name), "holds": holds} for name, holds in conditions.items()))
-    needed = results.select("idequipe", *_PLAYING_ORDER, "resultat", "butsconcedes")
-    games = teams.number(needed, _PLAYING_ORDER, "game_no").select("idequipe", "date_match", "game_no", sorts)
-    # The first game stays in any case, so that a team without a single run is listed too.
-    counted = games.where(F.col("holds") | (F.col("game_no") == 1))
-    alike = teams.split_by("streak", "holds").number(counted, ["game_no"], "alike_no")
-    runs = alike.groupBy("idequipe", "streak", "holds", (F.col("game_no") - F.col("alike_no")).alias("run")).agg(
-        F.count_if("holds").alias("length"), F.min("date_match").alias("first"), F.max("date_match").alias("last")
-    )
+
+    def runs(results: DataFrame, teams: OrderedGroups) -> DataFrame:
+        sorts = rows_of(*({"streak": F.lit(name), "holds": holds} for name, holds in conditions.items()))
+        games = teams.number(results, _PLAYING_ORDER, "game_no").select("idequipe", "date_match", "game_no", sorts)
+        # The first game stays in any case, so that a team without a single run is listed too.
+        counted = games.where(F.col("holds") | (F.col("game_no") == 1))
+        alike = teams.split_by("streak", "holds").number(counted, ["game_no"], "alike_no")
+        return alike.groupBy("idequipe", "streak", "holds", (F.col("game_no") - F.col("alike_no")).alias("run")).agg(
+            F.count_if("holds").alias("length"), F.min("date_match").alias("first"), F.max("date_match").alias("last")
+        )
+
     best_wins = F.when((F.col("streak") == "wins") & F.col("holds"), F.struct("length", -F.col("run")))
-    return runs.groupBy("idequipe").agg(
+    by_team = _along_timelines(model, "butsconcedes", runs).groupBy("idequipe")
+    return by_team.agg(
         *(F.max(F.when(F.col("streak") == name, F.col("length"))).alias(f"longest_{name}") for name in conditions),
         F.max_by("first", best_wins).alias("wins_from"),
         F.max_by("last", best_wins).alias("wins_to"),

@@ -55,6 +55,14 @@ def is_home() -> Column:
     return F.col("venue").eqNullSafe("Home")
 
 
+def home_and_away_team() -> list[Column]:
+    """The two clubs of a home or away line, named the same way whichever of them listed it."""
+    return [
+        F.when(is_home(), F.col("team")).otherwise(F.col("opponent")).alias("home_team"),
+        F.when(is_home(), F.col("opponent")).otherwise(F.col("team")).alias("away_team"),
+    ]
+
+
 def is_incomplete_fixture() -> Column:
     return F.expr("match_date IS NULL OR result IS NULL OR team IS NULL OR opponent IS NULL")
 

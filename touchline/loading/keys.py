@@ -18,6 +18,9 @@ from touchline.operators.ordering import number_rows
 from touchline.sources.model import Model
 from touchline.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS, ForeignKey
 
+# The order of a load's teams: those with a list of their own, then those known only as opponents.
+FIRST_SEEN = ("role", "row_id")
+
 
 class Keys(Protocol):
     def assign(self, rows: DataFrame, table: str, load: Sequence[str]) -> DataFrame:
@@ -69,7 +72,7 @@ class ConsecutiveKeys:
 
     def assign(self, rows: DataFrame, table: str, load: Sequence[str]) -> DataFrame:
         key = PRIMARY_KEYS[table]
-        first_seen = ["role", "row_id"] if table == "equipe" else ["row_id"]
+        first_seen = FIRST_SEEN if table == "equipe" else ["row_id"]
         return number_rows(rows.orderBy(*load, *first_seen), key).withColumn(key, F.col(key) + self.highest[table])
 
     def statistics_key(self, player_key: Column) -> Column:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.analyses.league_tables import standings_of_matches
 from touchline.loading import aliases, building, cleaning
-from touchline.loading.keys import LineKeys
-from touchline.operators.ordering import OrderedGroups
+from touchline.loading.keys import FIRST_SEEN, LineKeys
+from touchline.operators.ordering import in_ordered_groups
 from touchline.runtime import materialize
 from touchline.sources.schemas import LEAGUE_SEASON
 from touchline.sources.staged_files import read_files
@@ -46,7 +46,7 @@ def _keyed_teams(fixtures: DataFrame) -> DataFrame:
 def load_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams of each league season with their key, numbered in the order they were first seen."""
     teams = _keyed_teams(cleaning.sound_fixtures(read_as_delivered(spark, data_dir, "fixture_rows")))
-    numbered = OrderedGroups.measure(teams, LEAGUE_SEASON).number(teams, ["role", "row_id"], "team_no")
+    numbered = in_ordered_groups(teams, LEAGUE_SEASON, lambda rows, loads: loads.number(rows, FIRST_SEEN, "team_no"))
     return numbered.select(*LEAGUE_SEASON, "nomequipe", "team_no", "idequipe")
 
 

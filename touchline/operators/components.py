@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.groups import join_null_safe
-from touchline.runtime import materialize, max_group_rows
+from touchline.runtime import MAX_COMPONENT_EDGES, materialize, size_limit
 
 # Tasks receive this module's functions by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -59,7 +59,7 @@ def split_by_component(edges: DataFrame, a: str, b: str) -> tuple[DataFrame, Dat
     evenly, and the edges of the larger components, or None if there are none.
     """
     spark = edges.sparkSession
-    limit = max_group_rows(spark)
+    limit = size_limit(spark, MAX_COMPONENT_EDGES)
     members = connected_components(edges.select(a, b)).toDF(a, "component")
     sizes = materialize(edges.groupBy(a).count().join(members, a).groupBy("component").agg(F.sum("count").alias("size")))
     total, largest = (value or 0 for value in sizes.agg(F.sum("size"), F.max("size")).first())

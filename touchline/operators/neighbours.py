@@ -16,14 +16,12 @@ from pyspark.sql import functions as F
 
 from touchline.operators.groups import top_per_group
 from touchline.operators.ordering import number_rows
-from touchline.runtime import materialize, spread
+from touchline.runtime import MAX_BROADCAST_ROWS, materialize, size_limit, spread
 
 # Each box holds 2 ** _FAN_OUT_BITS points or smaller boxes.
 _FAN_OUT_BITS = 4
 # The radius is taken from windows over 2 ** _WINDOW_BITS consecutive points.
 _WINDOW_BITS = 12
-# A level of the tree is broadcast up to this many rows, and joined by a shuffle beyond.
-_MOST_BROADCAST_ROWS = 200_000
 
 
 def nearest_neighbours(points: DataFrame, id_column: str, group: str, axes: Sequence[str], k: int) -> DataFrame:
@@ -72,7 +70,8 @@ def _points_in_reach(queries: DataFrame, curve: DataFrame, group: str, axes: Seq
 
     def enter(reached: DataFrame, contents: DataFrame, most_rows: int) -> DataFrame:
         keyed = contents.withColumn("box", F.shiftright("position", _FAN_OUT_BITS))
-        return reached.join(keyed.hint("broadcast" if most_rows <= _MOST_BROADCAST_ROWS else "merge"), [group, "box"])
+        small = most_rows <= size_limit(curve.sparkSession, MAX_BROADCAST_ROWS)
+        return reached.join(keyed.hint("broadcast" if small else "merge"), [group, "box"])
 
     bounds = [pick(axis).alias(f"{end}_{axis}") for axis in axes for end, pick in (("low", F.min), ("high", F.max))]
     gaps = [F.expr(f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0D)") for axis in axes]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.values import floor_div
 from touchline.operators.groups import join_null_safe
-from touchline.runtime import max_group_rows, pin
+from touchline.runtime import MAX_WINDOW_ROWS, materialize, pin, size_limit
 
 Order = Sequence[Column | str]
 
@@ -37,20 +37,13 @@ def number_rows(ordered: DataFrame, name: str) -> DataFrame:
 class OrderedGroups:
     """Order-dependent steps within the groups of ``keys``.
 
-    While every group fits one task these are plain windows. Otherwise rows are numbered by a
-    distributed sort, and windows run over blocks of ``block_rows``. The answers are the same.
+    Without ``block_rows`` these are plain windows. With it, rows are numbered by a distributed
+    sort, and windows run over blocks of that many rows. The answers are the same.
     """
 
     keys: tuple[str, ...]
     block_rows: int | None = None
 
-    @classmethod
-    def measure(cls, frame: DataFrame, keys: Sequence[str]) -> OrderedGroups:
-        """Choose the method from group sizes in ``frame``; it then suits any subset of its rows."""
-        limit = max_group_rows(frame.sparkSession)
-        all_fit = frame.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
-        return cls(tuple(keys), None if all_fit else limit)
-
     def split_by(self, *keys: str) -> OrderedGroups:
         return replace(self, keys=(*self.keys, *keys))
 
@@ -79,3 +72,23 @@ class OrderedGroups:
         lent = self.number(frame, order, "_position").withColumn("_block", F.explode(F.sequence(first, last)))
         window = Window.partitionBy(*self.keys, "_block").orderBy("_position")
         return lent.withColumns(dict(columns(window))).where(F.col("_block") == own).drop("_block", "_position")
+
+
+def in_ordered_groups(
+    frame: DataFrame,
+    keys: Sequence[str],
+    steps: Callable[[DataFrame, OrderedGroups], DataFrame],
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Run ``steps`` with plain windows on the groups that fit one task, and in blocks on any others.
+
+    ``sized_by`` is a cheaper frame to count in, whose groups are at least as large.
+    """
+    limit = size_limit(frame.sparkSession, MAX_WINDOW_ROWS)
+    sizes = (frame if sized_by is None else sized_by).groupBy(*keys).count()
+    hot = sizes.where(F.col("count") > limit)
+    if hot.isEmpty():
+        return steps(frame, OrderedGroups(tuple(keys)))
+    hot = materialize(hot)
+    fitting = steps(join_null_safe(frame, hot, keys, "left_anti"), OrderedGroups(tuple(keys)))
+    return fitting.unionByName(steps(join_null_safe(frame, hot, keys, "left_semi"), OrderedGroups(tuple(keys), limit)))

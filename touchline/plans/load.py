@@ -16,7 +16,7 @@ from touchline.quality.integrity import require_integrity
 from touchline.runtime import materialize
 from touchline.sources.model import SEASON_TABLES, Model, count_rows, for_storage, stored_model, with_seasons
 from touchline.sources.schemas import LEAGUE_SEASON
-from touchline.sources.store import Store, Tables, parts_in
+from touchline.sources.store import Store, Tables
 
 log = logging.getLogger(__name__)
 
@@ -103,7 +103,7 @@ def _replace_seasons(store: Store, staged: Screened, placeholder_stats: bool, re
     require_integrity({**new, **dimensions})
 
     loads = materialize(staged.loads())
-    parts = parts_in(store.by_season(loads))
+    parts = store.season_parts(loads)
     kept = {table: store.read(table, parts).join(loads, list(LEAGUE_SEASON), "left_anti") for table in SEASON_TABLES}
     merged = {table: rows.unionByName(new[table].select(*rows.columns)) for table, rows in kept.items()}
     store.commit(replace={**for_storage(store, {**dimensions, **merged}), **reports}, parts=parts)

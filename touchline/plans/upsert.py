@@ -13,7 +13,7 @@ from touchline.operators.groups import first_per_group, join_null_safe, newest_f
 from touchline.runtime import materialize
 from touchline.sources.model import Model, for_storage, stored_model
 from touchline.sources.schemas import LEAGUE_SEASON
-from touchline.sources.store import Store, parts_in
+from touchline.sources.store import Store
 
 MATCH_TABLES = ("competition", "saison", "equipe", "rencontre", "resultatmatch")
 PLAYER_TOTALS = "player_totals"
@@ -75,7 +75,7 @@ def _apply_changes(store: Store, changes: DataFrame) -> None:
 
     corrected = updates.select(F.col("stored_id").alias("idmatch"))
     outdated = model["resultatmatch"].join(corrected, "idmatch", "left_semi")
-    parts = parts_in(store.by_season(changes.select(*_SEASON).union(outdated.select(*_SEASON))))
+    parts = store.season_parts(changes.select(*_SEASON).union(outdated.select(*_SEASON)))
     kept = dict(stored_model(store, parts))
     kept["resultatmatch"] = kept["resultatmatch"].join(corrected, "idmatch", "left_anti")
     merged = {table: kept[table].unionByName(rows.select(*kept[table].columns)) for table, rows in added.items()}
@@ -112,5 +112,6 @@ def upsert_player_stats(store: Store, player_rows: DataFrame) -> None:
         return first_per_group(rows, player, newest_first("scraped_at"), "row_id")
 
     batch = materialize(newest(lines.select(*player, "row_id", "scraped_at", *PLAYER_MEASURES)))
-    rows, parts = store.beside_stored(PLAYER_TOTALS, store.by_season(batch))
-    store.commit(replace={PLAYER_TOTALS: store.by_season(newest(rows))}, parts=parts)
+    parts = store.season_parts(batch)
+    merged = newest(batch.unionByName(store.read_like(PLAYER_TOTALS, batch, parts)))
+    store.commit(replace={PLAYER_TOTALS: store.by_season(merged)}, parts=parts)

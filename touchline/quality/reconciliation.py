@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.results import codes_agree
 from touchline.functions.values import to_whole
-from touchline.loading.cleaning import is_home, sound_fixtures
+from touchline.loading.cleaning import home_and_away_team, is_home, sound_fixtures
 from touchline.operators.groups import first_per_group
-from touchline.operators.ordering import OrderedGroups
+from touchline.operators.ordering import OrderedGroups, in_ordered_groups
 from touchline.sources.model import Model
 from touchline.sources.schemas import LEAGUE_SEASON
 
@@ -19,12 +19,7 @@ def mirror_reconciliation(fixture_rows: DataFrame) -> DataFrame:
     def first_line(side: Column) -> Column:
         return F.min(F.when(side, F.struct("row_id", "gf", "ga", "result")))
 
-    games = lines.groupBy(
-        *LEAGUE_SEASON,
-        "match_date",
-        F.when(is_home(), F.col("team")).otherwise(F.col("opponent")).alias("home_team"),
-        F.when(is_home(), F.col("opponent")).otherwise(F.col("team")).alias("away_team"),
-    )
+    games = lines.groupBy(*LEAGUE_SEASON, "match_date", *home_and_away_team())
     paired = games.agg(first_line(is_home()).alias("home"), first_line(~is_home()).alias("away"))
     status = (
         F.when(F.col("away").isNull(), "home_only")
@@ -60,11 +55,13 @@ def fixture_change_history(fixture_rows: DataFrame) -> DataFrame:
     fixture = [*LEAGUE_SEASON, "team", "opponent", "round"]
     state = F.struct("match_date", "result", to_whole("gf").alias("gf"), to_whole("ga").alias("ga"))
     lines = fixture_rows.dropna(subset=fixture).select(*fixture, "scraped_at", "row_id", state.alias("state"))
-    fixtures = OrderedGroups.measure(lines, fixture)
-    order = ["valid_from"]
-
     seen = first_per_group(lines, [*fixture, "scraped_at"], "row_id").withColumnRenamed("scraped_at", "valid_from")
-    compared = fixtures.slide(seen, order, 1, lambda scrapes: {"before": F.lag("state").over(scrapes)})
-    versions = fixtures.number(compared.where(~F.col("state").eqNullSafe(F.col("before"))), order, "version_no")
-    closed = fixtures.slide(versions, order, 1, lambda changes: {"valid_to": F.lead("valid_from").over(changes)})
-    return closed.select(*fixture, F.col("version_no").cast("int"), "state.*", "valid_from", "valid_to")
+
+    def versions(scrapes: DataFrame, fixtures: OrderedGroups) -> DataFrame:
+        order = ["valid_from"]
+        compared = fixtures.slide(scrapes, order, 1, lambda window: {"before": F.lag("state").over(window)})
+        changes = fixtures.number(compared.where(~F.col("state").eqNullSafe(F.col("before"))), order, "version_no")
+        return fixtures.slide(changes, order, 1, lambda window: {"valid_to": F.lead("valid_from").over(window)})
+
+    history = in_ordered_groups(seen, fixture, versions, sized_by=lines)
+    return history.select(*fixture, F.col("version_no").cast("int"), "state.*", "valid_from", "valid_to")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.components import connected_components
-from touchline.operators.groups import join_null_safe, totals_by
+from touchline.operators.groups import join_null_safe
 from touchline.runtime import materialize
 from touchline.sources.model import Model
 
@@ -12,10 +12,10 @@ from touchline.sources.model import Model
 def league_divisions(model: Model) -> DataFrame:
     """Every team with its division, named by its lowest team key, and that division's teams and matches."""
     teams = model["equipe"].select("idequipe")
-    played = model["rencontre"].selectExpr("idteamhome AS node", "idteam__away AS visitor", "1 AS matches")
-    between_known = played.join(teams.toDF("node"), "node", "left_semi").join(teams.toDF("visitor"), "visitor", "left_semi")
+    pairings = model["rencontre"].groupBy("idteamhome", "idteam__away").count().toDF("node", "visitor", "matches")
+    known = pairings.join(teams.toDF("node"), "node", "left_semi").join(teams.toDF("visitor"), "visitor", "left_semi")
     # A link from each team to itself makes an idle team a division of one.
-    links = materialize(totals_by(["node", "visitor"], between_known, teams.selectExpr("idequipe AS node", "idequipe AS visitor")))
+    links = materialize(known.unionByName(teams.selectExpr("idequipe AS node", "idequipe AS visitor", "0 AS matches")))
     hosted = links.groupBy("node").agg(F.sum("matches").alias("hosted"))
     members = connected_components(links.select("node", "visitor"))
     divisions = members.join(hosted, "node").groupBy("component")

@@ -1,4 +1,4 @@
-"""The Spark session, the shared working folder and the one size limit that jobs consult."""
+"""The Spark session, the shared working folder and the size limits that jobs consult."""
 
 from __future__ import annotations
 
@@ -11,8 +11,12 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-GROUP_ROWS_SETTING = "spark.touchline.maxGroupRows"
-DEFAULT_GROUP_ROWS = 500_000
+# Session settings that bound what one task may be given, with their defaults. Beyond a bound the
+# work is spread over many tasks; the results are the same.
+MAX_WINDOW_ROWS = "spark.touchline.maxWindowRows"
+MAX_COMPONENT_EDGES = "spark.touchline.maxComponentEdges"
+MAX_BROADCAST_ROWS = "spark.touchline.maxBroadcastRows"
+_DEFAULT_LIMITS = {MAX_WINDOW_ROWS: 100_000, MAX_COMPONENT_EDGES: 1_000_000, MAX_BROADCAST_ROWS: 200_000}
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -40,9 +44,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a single task may be given; larger groups are split."""
-    return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+def size_limit(spark: SparkSession, setting: str) -> int:
+    return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
 def shared_folder(spark: SparkSession) -> str:

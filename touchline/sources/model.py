@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.groups import totals_by
 from touchline.sources.schemas import LEAGUE_SEASON, MODEL_SCHEMAS, TEXT
-from touchline.sources.store import Store, parts_in
+from touchline.sources.store import Store
 from touchline.sources.tables import read_table
 
 # A model is any mapping from the seven table names to frames.
@@ -56,7 +56,7 @@ def open_model(spark: SparkSession, location: str, competition: str | None = Non
     if "equipe" in store:
         parts = None
         if len(wanted) == len(LEAGUE_SEASON):
-            parts = parts_in(store.by_season(spark.sql("SELECT :league AS league, :season AS season", args=wanted)))
+            parts = store.season_parts(spark.sql("SELECT :league AS league, :season AS season", args=wanted))
         model = stored_model(store, parts)
     else:
         plain = LazyModel(lambda table: read_table(spark, location, table))

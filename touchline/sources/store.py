@@ -16,18 +16,21 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.operators.groups import stack
 from touchline.runtime import concurrently, file_system, hadoop_path, scratch_folder
 
 log = logging.getLogger(__name__)
 
 PART = "part"
 _CORES_PER_BUCKET = 16
+_MOST_FOLDERS_PER_PART = 64
 
 Tables = Mapping[str, DataFrame]
 
@@ -82,11 +85,12 @@ class Store:
         folders = self.folders(table, parts)
         return self._scan(schema, folders) if folders else empty_frame(self.spark, schema)
 
-    def beside_stored(self, table: str, batch: DataFrame) -> tuple[DataFrame, set[str]]:
-        """The input of a merge: a batch with the stored rows of the parts it touches, and those parts."""
-        parts = parts_in(batch)
-        rows = batch.drop(PART)
-        return (rows.unionByName(self.read(table, parts)) if table in self else rows), parts
+    def read_like(self, table: str, batch: DataFrame, parts: Collection[str]) -> DataFrame:
+        """The parts of a table that a batch is merged into; before the first batch, no rows of its shape."""
+        return self.read(table, parts) if table in self else batch.limit(0)
+
+    def season_parts(self, frame: DataFrame) -> set[str]:
+        return parts_in(self.by_season(frame))
 
     def commit(
         self,
@@ -120,6 +124,14 @@ class Store:
         if new:
             self._publish(tables={**self._manifest["tables"], **new})
 
+    def compact(self, most_folders: int = _MOST_FOLDERS_PER_PART) -> None:
+        """Rewrite the parts that appends have scattered over too many folders. No row changes."""
+        for table, entry in self._manifest["tables"].items():
+            folders = Counter(part for part, _ in entry["folders"] if part is not None)
+            if parts := [part for part, count in folders.items() if count > most_folders]:
+                rows = stack(self.read(table, [part]).withColumn(PART, F.lit(part)) for part in parts)
+                self.commit(replace={table: rows}, parts=parts)
+
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes, for a retention job to remove once no reader needs them."""
         used = {folder.split("/")[0] for table in self._manifest["tables"].values() for _, folder in table["folders"]}

@@ -3,6 +3,7 @@
 Each job takes a streaming frame and an output location and returns a writer, so the caller picks
 the trigger. Its checkpoint lies under that location: started again there, it resumes.
 
-Scrapes arrive months late and must still count, so no job uses a watermark. State lives in RocksDB
-or in the written table itself, never on the heap.
+Scrapes arrive months late and must still count, so no job uses a watermark and nothing can be
+forgotten. Small aggregates live in Spark's state store. Whatever grows with the rows lives in the
+written tables, where executors need not hold it and a hot key can be split.
 """

@@ -12,7 +12,7 @@ from touchline.operators.groups import totals_by
 from touchline.runtime import materialize
 from touchline.sources.schemas import HEADERS_BY_KIND, LEAGUE_SEASON
 from touchline.sources.staged_files import FILE_COLUMNS, bind_records, distinct_files, parse_records, rejected_records
-from touchline.sources.store import PART, Store
+from touchline.sources.store import PART, Store, parts_in
 from touchline.streaming.plumbing import Commit, merge_into_store
 
 
@@ -30,13 +30,14 @@ def extract_fetched_pages(pages: DataFrame, location: str) -> DataStreamWriter:
         part = store.part_key(F.col("url"), F.col("url"))
         version = F.when(F.size("fixtures") > 0, F.struct("fetched_at", "page_id"))
         counts = [F.lit(1).alias("fetches"), F.col("error").isNotNull().cast("int").alias("errors")]
-        seen, parts = store.beside_stored("pages", batch.select("url", *counts, version.alias("version"), part.alias(PART)))
+        parts = parts_in(batch.withColumn(PART, part))
+        fetched = batch.select("url", *counts, version.alias("version"))
+        seen = fetched.unionByName(store.read_like("pages", fetched, parts))
         sums = [F.sum(name).alias(name) for name in ("fetches", "errors")]
         current = materialize(seen.groupBy("url").agg(*sums, F.max("version").alias("version")))
 
         listed = batch.select("url", "page_id", *LEAGUE_SEASON, F.inline("fixtures"))
-        if "fixtures" in store:
-            listed = listed.unionByName(store.read("fixtures", parts))
+        listed = listed.unionByName(store.read_like("fixtures", listed, parts))
         fixtures = listed.join(current.select("version.page_id"), "page_id", "left_semi").select(*listed.columns)
         commit(replace={"pages": current.withColumn(PART, part), "fixtures": fixtures.withColumn(PART, part)}, parts=parts)
 
@@ -58,9 +59,8 @@ def ingest_files(deliveries: DataFrame, location: str) -> DataStreamWriter:
     """
 
     def merge(store: Store, batch: DataFrame, commit: Commit) -> None:
-        files = distinct_files(batch)
-        if "intake" in store:
-            files = files.join(store.read("intake"), "file_id", "left_anti")
+        known = store.read_like("intake", batch, store.season_parts(batch)).select("file_id")
+        files = distinct_files(batch).join(known, "file_id", "left_anti")
         records = materialize(parse_records(files))
         accepted = F.col("accepted").cast("int")
         intake = totals_by(
@@ -70,7 +70,8 @@ def ingest_files(deliveries: DataFrame, location: str) -> DataStreamWriter:
             records.select(*FILE_COLUMNS, accepted, (1 - accepted).alias("rejected")),
         )
         staged = {kind: bind_records(records, kind) for kind in HEADERS_BY_KIND}
-        commit(append={**staged, "rejected_records": rejected_records(records), "intake": intake})
+        tables = {**staged, "rejected_records": rejected_records(records), "intake": intake}
+        commit(append={name: store.by_season(rows) for name, rows in tables.items()})
 
     return merge_into_store(deliveries, location, merge)
 

@@ -53,48 +53,36 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _writer(stream: DataFrame, location: str) -> DataStreamWriter:
-    settings = stream.sparkSession.conf
-    for name, value in _STATE_SETTINGS.items():
-        settings.set(name, settings.get(name, value))
-    return stream.writeStream.option("checkpointLocation", f"{location}/_checkpoint")
-
-
-def feed_path(location: str) -> str:
-    return f"{location}/feed"
-
-
-def append_to_feed(stream: DataFrame, location: str) -> DataStreamWriter:
-    """Append to the Parquet folder ``feed``. The file sink's own log makes that exactly once."""
-    return _writer(stream, location).format("parquet").option("path", feed_path(location))
-
-
-def merge_into_store(stream: DataFrame, location: str, merge: Merge, mode: str = "append") -> DataStreamWriter:
+def merge_into_store(stream: DataFrame, location: str, merge: Merge) -> DataStreamWriter:
     """Call ``merge(store, batch, commit)`` once for each batch.
 
     ``commit`` records the batch number along with the tables. So a batch that Spark hands over
     again after a stop is recognised, and not applied twice.
     """
     spark = stream.sparkSession
+    store = Store(spark, location)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Even a batch that is skipped has to be computed, or the state before the sink misses it.
+        # It is read back outside the stream's session, where adaptive execution may be off.
         rows = materialize(batch, spark)
-        store = Store(spark, location)
         if batch_id > store.progress.get("batch_id", -1):
             merge(store, rows, partial(store.commit, progress={"batch_id": batch_id}))
+            store.compact()
 
-    return _writer(stream, location).outputMode(mode).foreachBatch(apply)
+    return stream.writeStream.option("checkpointLocation", f"{location}/_checkpoint").foreachBatch(apply)
 
 
 def upsert_aggregate(stream: DataFrame, location: str, table: str, keys: Sequence[str], period: str) -> DataStreamWriter:
     """Keep ``table`` equal to a streaming aggregate per league, rewriting only the parts that changed."""
+    settings = stream.sparkSession.conf
+    for name, value in _STATE_SETTINGS.items():
+        settings.set(name, settings.get(name, value))
 
     def merge(store: Store, changed: DataFrame, commit: Commit) -> None:
         part = store.part_key(F.col(period), F.col("league"))
         parts = parts_in(changed.withColumn(PART, part))
-        if table in store:
-            changed = changed.unionByName(store.read(table, parts).join(changed, list(keys), "left_anti"))
-        commit(replace={table: changed.withColumn(PART, part)}, parts=parts)
+        unchanged = store.read_like(table, changed, parts).join(changed.select(*keys), list(keys), "left_anti")
+        commit(replace={table: changed.unionByName(unchanged).withColumn(PART, part)}, parts=parts)
 
-    return merge_into_store(stream, location, merge, mode="update")
+    return merge_into_store(stream, location, merge).outputMode("update")

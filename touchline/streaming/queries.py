@@ -13,7 +13,7 @@ from touchline.loading.cleaning import SQUAD
 from touchline.runtime import scratch_folder
 from touchline.sources.store import Store
 from touchline.streaming import intake, monitoring, results
-from touchline.streaming.plumbing import drain, feed_path, replay_table
+from touchline.streaming.plumbing import drain, replay_table
 
 Job = Callable[[DataFrame, str], DataStreamWriter]
 
@@ -45,13 +45,13 @@ def stream_standings(spark: SparkSession, data_dir: str, output: str | None = No
 def stream_new_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A feed with each played match in it exactly once."""
     location = _backfill(spark, data_dir, "fixture_rows", results.publish_new_results, output)
-    return spark.read.parquet(feed_path(location))
+    return Store(spark, location).read("new_results")
 
 
 def stream_mirror_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A feed of home and away lines read within ten minutes of each other, and whether they agree."""
     location = _backfill(spark, data_dir, "fixture_rows", results.pair_mirrored_lines, output)
-    return spark.read.parquet(feed_path(location))
+    return Store(spark, location).read("mirror_pairs")
 
 
 def stream_scrape_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from touchline.analyses.league_tables import standings_of_matches
 from touchline.functions.results import CODES, codes_agree
 from touchline.functions.values import floor_div, is_numeric, to_count, to_date
-from touchline.loading.cleaning import MATCH, SQUAD, is_home
-from touchline.operators.groups import first_per_group, newest_first, rows_at_max
+from touchline.loading.cleaning import MATCH, SQUAD, home_and_away_team, is_home
+from touchline.operators.groups import first_per_group, join_null_safe, newest_first, rows_at_max
 from touchline.runtime import materialize
 from touchline.sources.schemas import LEAGUE_SEASON
 from touchline.sources.store import Store
-from touchline.streaming.plumbing import Commit, append_to_feed, merge_into_store
+from touchline.streaming.plumbing import Commit, merge_into_store
 
 _MATCH_KEY = [*LEAGUE_SEASON, *MATCH]
 
@@ -29,7 +29,8 @@ def keep_standings(fixture_rows: DataFrame, location: str) -> DataStreamWriter:
     """
 
     def merge(store: Store, batch: DataFrame, commit: Commit) -> None:
-        lines, parts = store.beside_stored("matches", store.by_season(batch))
+        parts = store.season_parts(batch)
+        lines = batch.unionByName(store.read_like("matches", batch, parts))
         matches = materialize(first_per_group(lines, _MATCH_KEY, newest_first("scraped_at"), "row_id"))
         tables = {"matches": matches, "standings": standings_of_matches(matches)}
         commit(replace={name: store.by_season(rows) for name, rows in tables.items()}, parts=parts)
@@ -38,31 +39,56 @@ def keep_standings(fixture_rows: DataFrame, location: str) -> DataStreamWriter:
 
 
 def publish_new_results(fixture_rows: DataFrame, location: str) -> DataStreamWriter:
-    """Append each played match to the feed once, with the first batch that shows it."""
-    return append_to_feed(_played_matches(fixture_rows).drop("scraped_at").dropDuplicates(_MATCH_KEY), location)
+    """Append each played match to ``new_results`` once, with the first batch that shows it.
+
+    The feed itself is the memory of what has been published.
+    """
+
+    def merge(store: Store, batch: DataFrame, commit: Commit) -> None:
+        published = store.read_like("new_results", batch, store.season_parts(batch))
+        new = first_per_group(join_null_safe(batch, published, _MATCH_KEY, "left_anti"), _MATCH_KEY, "row_id")
+        commit(append={"new_results": store.by_season(new)})
+
+    return merge_into_store(_played_matches(fixture_rows).drop("scraped_at"), location, merge)
 
 
 def pair_mirrored_lines(fixture_rows: DataFrame, location: str, within_seconds: int = 600) -> DataStreamWriter:
-    """Append each pair of a home and an away line of one game that were read close together.
+    """Append to ``mirror_pairs`` each pair of a home and an away line of one game that were read close together.
 
-    The join key includes a time slot twice as long as that span, and an away line enters the two
-    slots that its span reaches. So a game that is scraped very often is not one hot key, and lines
-    of different scrapes are never compared.
+    A partner may come at any time, so all lines wait in the ``lines`` table. A batch reads only
+    those of its own seasons and scrape times.
     """
     span = within_seconds * 1_000_000
-    lines = fixture_rows.where(F.col("result").isNotNull()).withColumn("at", F.unix_micros("scraped_at"))
+    decided = fixture_rows.where(F.col("venue").isin("Home", "Away")).dropna(subset=["team", "opponent", "match_date", "result"])
+    lines = decided.select(
+        *LEAGUE_SEASON, "match_date", *home_and_away_team(), "venue", "row_id", "result", F.unix_micros("scraped_at").alias("at")
+    )
+
+    def merge(store: Store, batch: DataFrame, commit: Commit) -> None:
+        earliest, latest = batch.agg(F.min("at") - span, F.max("at") + span).first()
+        waiting = store.read_like("lines", batch, store.season_parts(batch)).where(F.col("at").between(earliest, latest))
+        pairs = _mirror_pairs(batch, batch.unionByName(waiting), span).union(_mirror_pairs(waiting, batch, span))
+        commit(append={"lines": store.by_season(batch), "mirror_pairs": store.by_season(pairs)})
+
+    return merge_into_store(lines, location, merge)
+
+
+def _mirror_pairs(home_from: DataFrame, away_from: DataFrame, span: int) -> DataFrame:
+    """Join on the game and a time slot of twice the span, of which an away line enters the two it reaches.
+
+    So a game that is scraped very often is not one hot key, and lines far apart in time never meet.
+    """
+    game = [*LEAGUE_SEASON, "match_date", "home_team", "away_team", "slot"]
     earliest, own, latest = (floor_div(F.col("at") + shift, 2 * span) for shift in (-span, 0, span))
-    game = [*LEAGUE_SEASON, "match_date", "host", "visitor", "slot"]
 
-    def side(venue: str, host: str, visitor: str, slot: Column) -> DataFrame:
-        shown = lines.where(F.col("venue") == venue).select(*game[:3], host, visitor, slot, "row_id", "result", "at")
-        return shown.toDF(*game, *(f"{venue.lower()}_{name}" for name in ("row_id", "result", "at")))
+    def side(lines: DataFrame, venue: str, slot: Column) -> DataFrame:
+        details = [F.col(name).alias(f"{venue.lower()}_{name}") for name in ("row_id", "result", "at")]
+        return lines.where(F.col("venue") == venue).withColumn("slot", slot).select(*game, *details)
 
-    home = side("Home", "team", "opponent", own)
-    away = side("Away", "opponent", "team", F.explode(F.array(earliest, latest)))
-    pairs = home.join(away, game).where(F.abs(F.col("home_at") - F.col("away_at")) <= span)
-    agree = codes_agree(F.col("home_result"), F.col("away_result")).alias("results_agree")
-    return append_to_feed(pairs.select("home_row_id", "away_row_id", *LEAGUE_SEASON, agree), location)
+    met = side(home_from, "Home", own).join(side(away_from, "Away", F.explode(F.array(earliest, latest))), game)
+    pairs = met.where(F.abs(F.col("home_at") - F.col("away_at")) <= span)
+    agree = codes_agree(F.col("home_result"), F.col("away_result"))
+    return pairs.select("home_row_id", "away_row_id", *LEAGUE_SEASON, agree.alias("results_agree"))
 
 
 def keep_team_top_scorers(player_rows: DataFrame, location: str) -> DataStreamWriter:
@@ -79,7 +105,8 @@ def keep_team_top_scorers(player_rows: DataFrame, location: str) -> DataStreamWr
     )
 
     def merge(store: Store, batch: DataFrame, commit: Commit) -> None:
-        rows, parts = store.beside_stored("leading_lines", store.by_season(batch))
+        parts = store.season_parts(batch)
+        rows = batch.unionByName(store.read_like("leading_lines", batch, parts))
         ranked = rows.withColumn("standing", F.struct("scraped_at", "max_buts"))
         leading = store.by_season(materialize(rows_at_max(ranked, SQUAD, "standing").drop("standing")))
         best = leading.where(F.col("row_id").isNotNull()).drop("scraped_at")

@@ -11,13 +11,14 @@ import random
 from tests.support import at
 from touchline.sources.schemas import HEADERS_BY_KIND
 
-LEAGUES = ["North", "Sud, \"Élite\"", "", "a/b=c%"]
+LEAGUES = ["North", 'Sud, "Élite"', "", "a/b=c%"]
 SEASONS = ["2020-2021", "2021-2022", "?"]
 TEAMS = ["Alder", "alder", "Aldér", "Alders", "St Orrin's", "All Teams", " Birch ", "", "Ｚ", "😀 FC", "a:b", None]
 PLAYERS = ["Ana Ríos", "Bo, Jr.", 'Cy "Ace" Oke', "Di", "di", "Player", "Éd", "", "NA", None]
 NUMBERS = ["0", "0", "1", "1", "2", "2.0", " 3 ", "2.9", "-1.5", "999999999"] * 3
 BAD_NUMBERS = [None, None, "", "1d", "NaN", "1 (5)", "1e2", "1.", "+1", "2\n", "\t2", "1234567890", "٣"]
-DATES = ["2021-08-14", "2021-08-21", "2022-02-28"] * 8 + ["2021-02-30", "2021-8-14", "2021-08-14 ", "1500-01-01", "soon", None]
+DATES = ["2021-08-14", "2021-08-21", "2022-02-28"] * 8
+DATES += ["2021-02-30", "2021-8-14", "2021-08-14 ", "1500-01-01", "soon", None]
 ROUNDS = ["Matchweek 1", "Matchweek 2", "Matchweek 007", "Matchweek 1000", "Matchweek 3\n", "Final", None]
 COUNTS = [0, 0, 1, 1, 2, 3, 5, -1, 2**31 - 1, None]
 LABELS = ["Victoire", "Victoire", "Victoire", "Nul", "Défaite", "De\N{COMBINING ACUTE ACCENT}faite", "victoire", None]
@@ -51,7 +52,9 @@ def _model(rng: random.Random) -> dict[str, list]:
         "competition": list(zip(leagues, [LEAGUES[0], LEAGUES[0], LEAGUES[2], None])),
         "saison": list(zip(seasons, [SEASONS[0], SEASONS[1], SEASONS[1], None])),
         "equipe": [(key, pick(TEAMS), to(leagues), to(seasons)) for key in teams],
-        "joueur": [(key, pick(PLAYERS), pick(["GK", "FW,MF", None]), pick(["es", "", None]), to(teams)) for key in players],
+        "joueur": [
+            (key, pick(PLAYERS), pick(["GK", "FW,MF", None]), pick(["es", "", None]), to(teams)) for key in players
+        ],
         "statistiquejoueur": [(key, to(players), *(pick(COUNTS) for _ in range(5))) for key in _keys(rng, 240)],
         "rencontre": games,
         "resultatmatch": [
@@ -96,15 +99,22 @@ def _staged_rows(rng: random.Random) -> dict[str, list]:
     def scrape(row_id: int) -> dict:
         moment = rng.choice([at(-2 * 10**9), at(-1), at(-0.000001), at(0)] + [at(600)] * 8)
         league, season = rng.choice(LEAGUES), rng.choice(SEASONS)
-        return {"row_id": row_id, "scrape_id": rng.randint(-1, 1), "scraped_at": moment, "league": league, "season": season}
+        return {
+            "row_id": row_id,
+            "scrape_id": rng.randint(-1, 1),
+            "scraped_at": moment,
+            "league": league,
+            "season": season,
+        }
 
     flawless = {"scrape_id": 9, "scraped_at": at(0), "league": "Tidy", "season": "2021-2022", "team": "Alder"}
     game = {"opponent": "Birch", "match_date": "2021-08-14", "venue": "Home", "result": "W", "gf": "1"}
-    return {
-        "fixture_rows": [scrape(key) | _fixture(rng) for key in _keys(rng, 700)] + [flawless | game | {"row_id": 10**7}],
-        "player_rows": [scrape(key) | _player(rng) for key in _keys(rng, 600)]
-        + [flawless | {"row_id": 10**7, "player": "Di", "age": "20"}, flawless | {"row_id": 10**8, "league": "Bare"}],
-    }
+    fixtures = [scrape(key) | _fixture(rng) for key in _keys(rng, 700)]
+    players = [scrape(key) | _player(rng) for key in _keys(rng, 600)]
+    fixtures.append(flawless | game | {"row_id": 10**7})
+    players.append(flawless | {"row_id": 10**7, "player": "Di", "age": "20"})
+    players.append(flawless | {"row_id": 10**8, "league": "Bare"})
+    return {"fixture_rows": fixtures, "player_rows": players}
 
 
 def _files(rng: random.Random) -> list:
@@ -112,7 +122,8 @@ def _files(rng: random.Random) -> list:
     for file_id in _keys(rng, 24):
         kind = rng.choice(["matches", "players"] * 5 + ["notes"])
         headers = HEADERS_BY_KIND.get(kind, {"team": "Team", "note": "Note"})
-        columns = [name for name in headers if rng.random() < 0.95] + rng.sample(["team", "extra", "blank"], rng.randint(0, 2))
+        columns = [name for name in headers if rng.random() < 0.95]
+        columns += rng.sample(["team", "extra", "blank"], rng.randint(0, 2))
         rng.shuffle(columns)
         labels = [rng.choice(["{}", "{}", " {} "]).format({"blank": "", **headers}.get(name, name)) for name in columns]
         text = io.StringIO()
@@ -132,14 +143,19 @@ def _files(rng: random.Random) -> list:
 
 def _cell(rng: random.Random, tag: str, text: str | None) -> str:
     escaped = (text or "").replace("&", "&amp;").replace("é", "&eacute;").replace("'", "&apos;")
-    dressed = rng.choice(["{}"] * 5 + [" <b>{}</b>&nbsp;", '<i style="color:red; DISPLAY : none"><i>9</i>9</i>{}', "{}<!-- <td>x -->"])
+    dressed = rng.choice(
+        ["{}"] * 5 + [" <b>{}</b>&nbsp;", '<i style="color:red; DISPLAY : none"><i>9</i>9</i>{}', "{}<!-- <td>x -->"]
+    )
     attributes = rng.choice([""] * 40 + [' rowspan="2"', " colspan=2", " title='a > <td> b'", ' data-colspan="3"'])
     return f"<{tag}{attributes}>{dressed.format(escaped)}</{tag}>"
 
 
 def _table(rng: random.Random, kind: str) -> str:
     headers = {name: label for name, label in HEADERS_BY_KIND[kind].items() if name != "team" and rng.random() < 0.96}
-    columns = [*headers.items(), *rng.sample([("age", "Age"), ("age", "AGE"), ("xg", "xG.1"), ("pos", "Notes"), ("mp", "")], 2)]
+    columns = [
+        *headers.items(),
+        *rng.sample([("age", "Age"), ("age", "AGE"), ("xg", "xG.1"), ("pos", "Notes"), ("mp", "")], 2),
+    ]
 
     def line(tag: str, texts: list) -> str:
         style = rng.choice([""] * 15 + [" style='display:none'"]) if tag == "td" else ""
@@ -147,7 +163,9 @@ def _table(rng: random.Random, kind: str) -> str:
 
     levels = [[label.rpartition("_")[side] for _, label in columns] for side in ((0, 2) if kind == "players" else (2,))]
     head = "".join(f"<tr>{''.join(f'<TH>{text}</TH>' for text in level)}</tr>" for level in levels)
-    rows = [(_fixture if kind == "matches" else _player)(rng) | {"mins": rng.choice(["1,260", "1,4"])} for _ in range(12)]
+    rows = [
+        (_fixture if kind == "matches" else _player)(rng) | {"mins": rng.choice(["1,260", "1,4"])} for _ in range(12)
+    ]
     body = "".join(line("td", [row.get(name) for name, _ in columns]) for row in rows[: rng.choice([0, 12, 12, 12])])
     foot = "<tfoot><tr><th>Squad TOTAL</th><td>9</td></tr></tfoot>" if kind == "players" else ""
     return f"<table>{rng.choice(['<thead>{}</thead>', '{}']).format(head)}{foot}<tbody>{body}</tbody></table>"
@@ -163,12 +181,13 @@ def _pages(rng: random.Random) -> list:
     fetches = []
     for number, league in enumerate(LEAGUES):
         site, season = f"https://s{number}.example", SEASONS[0]
-        links = [
-            f"<A class='x' HREF={quote}{rng.choice([site, '', '../..'])}/squads/{rng.randint(0, 5)}/{season}{quote}>{team}</A>"
-            for team in rng.sample(TEAMS[:-1], 9) * 2
-            for quote in [rng.choice(["'", '"', ""])]
+        links = []
+        for team in rng.sample(TEAMS[:-1], 9) * 2:
+            quote, start = rng.choice(["'", '"', ""]), rng.choice([site, "", "../.."])
+            links.append(f"<A class='x' HREF={quote}{start}/squads/{rng.randint(0, 5)}/{season}{quote}>{team}</A>")
+        fetches += [
+            (f"{site}/comps/1/index", league, season, "".join(links + decoys)) for _ in range(rng.randint(1, 2))
         ]
-        fetches += [(f"{site}/comps/1/index", league, season, "".join(links + decoys)) for _ in range(rng.randint(1, 2))]
         for team in [*range(5), *rng.choices(range(5), k=4)]:
             parts = [*rng.sample(decoys, 2), _table(rng, "players"), _table(rng, "matches"), _table(rng, "players")]
             body = rng.choice(["".join(parts)] * 8 + [None, "<p>Refused</p>"])

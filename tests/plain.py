@@ -104,7 +104,10 @@ def fixtures(page: dict, league: str) -> list[dict]:
     for names, rows in tables(page):
         if rows and all(any(word in name for name in names if name) for word in ("Date", "Comp")):
             listed = [
-                {name: item(row, names.index(label)) if label in names else None for name, label in LISTED_FIXTURE_HEADERS.items()}
+                {
+                    name: item(row, names.index(label)) if label in names else None
+                    for name, label in LISTED_FIXTURE_HEADERS.items()
+                }
                 for row in rows
             ]
             dated = [row for row in listed if row["match_date"]]
@@ -126,7 +129,12 @@ def team_links(pages: list[dict]) -> list[dict]:
             if text and text not in texts and href and "/squads/" in href and page["season"] in href:
                 texts.add(text)
                 team = teams.setdefault(href, text)
-                origin = {"page_id": page["page_id"], "link_pos": place, "league": page["league"], "season": page["season"]}
+                origin = {
+                    "page_id": page["page_id"],
+                    "link_pos": place,
+                    "league": page["league"],
+                    "season": page["season"],
+                }
                 found.append(origin | {"href": href, "link_text": text, "team": team, "followed": team == text})
     return found
 
@@ -142,7 +150,9 @@ def read_csv(content: str | None) -> tuple[list[str], list[dict], int]:
     text = (content or "").removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
     header, *records = [record for record in csv.reader(io.StringIO(text, newline="")) if record] or [[]]
     header = [name.strip() for name in header]
-    fields = [{name: item(record, header.index(name)) for name in header} for record in records if len(record) <= len(header)]
+    fields = [
+        {name: item(record, header.index(name)) for name in header} for record in records if len(record) <= len(header)
+    ]
     accepted = [{name: None if text in MISSING_VALUES else text for name, text in record.items()} for record in fields]
     return header, accepted, len(records) - len(accepted)
 

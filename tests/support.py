@@ -28,7 +28,9 @@ def at(seconds: float) -> dt.datetime:
 def arrow_table(name: str, rows) -> pa.Table:
     """Rows are dictionaries, with null for what they leave out, or tuples in column order."""
     schema = to_arrow_schema(SCHEMAS[name])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def frame(spark: SparkSession, name: str, rows) -> DataFrame:

@@ -45,7 +45,9 @@ BROKEN_PAGE = f"<table><tr><td>&#{'9' * 5000};</td></tr></table>"
 @pytest.fixture(scope="module")
 def site(spark):
     bodies = {"comps/1": LEAGUE_PAGE, "squads/a1/2024-2025/Alder": TEAM_PAGE, "squads/d4/2024-2025/Dune": BROKEN_PAGE}
-    pages = [(n, f"https://x.example/{path}", "North", "2024-2025", at(n), bodies[path]) for n, path in enumerate(bodies)]
+    pages = [
+        (n, f"https://x.example/{path}", "North", "2024-2025", at(n), bodies[path]) for n, path in enumerate(bodies)
+    ]
     return frame(spark, "site_pages", pages)
 
 
@@ -124,7 +126,9 @@ def test_report_equals_the_plain_version(spark, data_dir, pages):
 
 def test_chain_gives_the_standings_of_the_scraped_rows(spark, data_dir, pages, tmp_path):
     listed = [link | row for link, page in plain.visits(pages) if page for row in plain.fixtures(page, link["league"])]
-    staged = write_folder(tmp_path, fixture_rows=[row | {"row_id": n, "scraped_at": at(0)} for n, row in enumerate(listed)])
+    staged = write_folder(
+        tmp_path, fixture_rows=[row | {"row_id": n, "scraped_at": at(0)} for n, row in enumerate(listed)]
+    )
     assert_rows(jobs.pages_to_standings(spark, data_dir), by_sql(staged, "standings_with_aliases"))
 
 
@@ -138,7 +142,9 @@ def test_odd_anchors(spark):
     cases = {
         '<a data-href="no" title=" href=no" HREF = " yes ">x</a>': ("https://x.example/d/yes", "x"),
         "<a href>&Zcaron;&#x61;<br>b &amp;amp;</a>": ("https://x.example/d/p?q", "Žab &amp;"),
-        '<a href="?a=1&section=2&amp;b=3"><img alt="a > b">1 < 2</a>': ("https://x.example/d/p?a=1&section=2&b=3", "1 < 2"),
+        '<a href="?a=1&section=2&amp;b=3"><img alt="a > b">1 < 2</a>': (
+            "https://x.example/d/p?a=1&section=2&b=3", "1 < 2"
+        ),
         '<a hreflang="en"><!-- </a> -->kept<script>"</a>"</script></a>': (None, "kept"),
         f"<a href='x'>{'<b>y</b>' * 50_000}</a>": ("https://x.example/d/x", "y" * 50_000),
     }

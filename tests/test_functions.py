@@ -30,7 +30,9 @@ def test_numbers_and_dates_in_text(spark, configure, ansi):
 
 def test_utc_day_ignores_the_session_zone(spark):
     before_epoch = dt.datetime(1969, 12, 31, 23, 59, tzinfo=dt.UTC)
-    check(spark, utc_day("value"), {moment: moment.date() for moment in (at(0), at(-0.000001), before_epoch)}, "timestamp")
+    check(
+        spark, utc_day("value"), {moment: moment.date() for moment in (at(0), at(-0.000001), before_epoch)}, "timestamp"
+    )
 
 
 def test_halves_round_away_from_zero(spark):
@@ -43,8 +45,16 @@ def test_text(spark):
     value = F.col("value")
     check(spark, strip_text(value), {"\N{NO-BREAK SPACE}\t a  b \n": "a  b"})
     check(spark, squeeze_spaces(value), {" a\N{NO-BREAK SPACE}\N{EM SPACE}\nb ": "a b"})
-    check(spark, drop_thousands_commas(value), {"1,260": "1260", "-1,000,000.5": "-1000000.5", "1,4": "1,4", "a,123": "a,123"})
-    check(spark, fold_name(value), {" SÃO\N{NO-BREAK SPACE} Paulo": "sao paulo", "e\N{COMBINING ACUTE ACCENT}": "e", "Ø": "ø"})
+    check(
+        spark,
+        drop_thousands_commas(value),
+        {"1,260": "1260", "-1,000,000.5": "-1000000.5", "1,4": "1,4", "a,123": "a,123"},
+    )
+    check(
+        spark,
+        fold_name(value),
+        {" SÃO\N{NO-BREAK SPACE} Paulo": "sao paulo", "e\N{COMBINING ACUTE ACCENT}": "e", "Ø": "ø"},
+    )
 
 
 def test_result_codes(spark):

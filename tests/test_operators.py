@@ -24,7 +24,10 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 @pytest.fixture
 def skewed(spark):
     rng = random.Random(1)
-    rows = [(rng.choice(["hot"] * 6 + ["a", "b", None, f"lone {n}"]), n, rng.randint(0, 9)) for n in rng.sample(range(999), 120)]
+    rows = [
+        (rng.choice(["hot"] * 6 + ["a", "b", None, f"lone {n}"]), n, rng.randint(0, 9))
+        for n in rng.sample(range(999), 120)
+    ]
     return spark.createDataFrame(rows, "key string, turn long, value long")
 
 
@@ -86,7 +89,10 @@ def test_overlapping_sets_are_all_found(spark, threshold):
     ]
     assert float(threshold) in [overlap for *_, overlap in expected]
     members = [(n < 70, n, item) for n, items in sets.items() for item in [*items, 0]]
-    assert_rows(overlapping_sets(spark.createDataFrame(members, "key boolean, set_id long, item long"), ["key"], threshold), expected)
+    assert_rows(
+        overlapping_sets(spark.createDataFrame(members, "key boolean, set_id long, item long"), ["key"], threshold),
+        expected,
+    )
 
 
 def test_nearest_neighbours_are_exact(spark):
@@ -97,7 +103,9 @@ def test_nearest_neighbours_are_exact(spark):
 
     points = [("big", spot()) for _ in range(700)] + [("big", (1e8, -1e8, 0.0))] + [("few", spot()) for _ in range(4)]
     points.append(("alone", spot()))
-    rows = spark.createDataFrame([(n, group, *at) for n, (group, at) in enumerate(points)], "id long, key string, x double, y double, w double")
+    rows = spark.createDataFrame(
+        [(n, group, *at) for n, (group, at) in enumerate(points)], "id long, key string, x double, y double, w double"
+    )
     found = defaultdict(list)
     for row in nearest_neighbours(rows, "id", "key", ["x", "y", "w"], 5).orderBy("place").collect():
         found[row.id].append(row)

@@ -99,7 +99,9 @@ def test_forecasts_beat_the_baseline_and_repeat(spark, sample, tmp_path):
     latest = max(row["season"] for row in matches)
     earlier = Counter(row["result"] for row in matches if row["season"] != latest)
     rows = queries.predict_match_results(spark, sample, str(tmp_path)).collect()
-    assert_rows([row[:2] for row in rows], [(row["row_id"], row["result"]) for row in matches if row["season"] == latest])
+    assert_rows(
+        [row[:2] for row in rows], [(row["row_id"], row["result"]) for row in matches if row["season"] == latest]
+    )
     assert all(min(row[2:]) > 0 and math.isclose(sum(row[2:]), 1) for row in rows)
 
     loss = np.mean([-math.log(row[forecasts.CHANCES[row.result]]) for row in rows])
@@ -119,7 +121,9 @@ def test_forecast_ignores_outcomes_of_its_own_day_and_later(spark, awkward, day)
     matches = clean_matches(read_table(spark, awkward, "fixture_rows"))
     from_then_on = F.col("match_date") >= day
     outcome = {"result": "L", "gf": 0, "ga": 9}
-    altered = matches.withColumns({name: F.when(from_then_on, value).otherwise(F.col(name)) for name, value in outcome.items()})
+    altered = matches.withColumns(
+        {name: F.when(from_then_on, value).otherwise(F.col(name)) for name, value in outcome.items()}
+    )
 
     def chances(rows) -> list:
         so_far = matches.where(F.col("match_date") <= day)

@@ -62,11 +62,15 @@ def test_styles_are_tight_and_repeat(spark, sample, tmp_path):
 def labelled_rows(data_dir: str, label) -> dict[str, dict]:
     """Row ids with their label, for each of the subsets train, test and missing."""
     rows = by_sql(data_dir, "newest_player_rows").to_pylist()
-    played = [row for row in rows if row["team"] is not None and row["player"] is not None and (row["mins_value"] or 0) > 0]
+    played = [
+        row for row in rows if row["team"] is not None and row["player"] is not None and (row["mins_value"] or 0) > 0
+    ]
     latest = max(row["season"] for row in played)
     subsets = defaultdict(dict)
     for row in played:
-        subsets["missing" if label(row) is None else "test" if row["season"] == latest else "train"][row["row_id"]] = label(row)
+        subsets[
+            "missing" if label(row) is None else "test" if row["season"] == latest else "train"
+        ][row["row_id"]] = label(row)
     return subsets
 
 
@@ -81,7 +85,9 @@ def test_expected_goals_estimates(spark, data_dir, sample, tmp_path):
     assert_covers(rows, subsets)
     assert all(0 <= row.xg_estimate < math.inf for row in rows)
     truth, estimates = np.array([(row.xg, row.xg_estimate) for row in rows if row.subset == "test"]).T
-    error, baseline = (np.sqrt(np.mean((guess - truth) ** 2)) for guess in (estimates, np.mean(list(subsets["train"].values()))))
+    error, baseline = (
+        np.sqrt(np.mean((guess - truth) ** 2)) for guess in (estimates, np.mean(list(subsets["train"].values())))
+    )
     assert Store(spark, str(tmp_path)).read("xg_score").first() == pytest.approx((len(truth), error, baseline))
     if data_dir == sample:
         assert error < 0.45 * baseline
@@ -97,7 +103,9 @@ def test_position_predictions(spark, data_dir, sample, tmp_path):
     assert_covers(rows, subsets)
     assert {row.predicted for row in rows} <= set(POSITIONS)
     score = Store(spark, str(tmp_path)).read("position_score").first()
-    assert score.accuracy == pytest.approx(np.mean([row.predicted == row.main_position for row in rows if row.subset == "test"]))
+    assert score.accuracy == pytest.approx(
+        np.mean([row.predicted == row.main_position for row in rows if row.subset == "test"])
+    )
     if data_dir == sample:
         assert score.accuracy > score.baseline_accuracy + 0.35
 
@@ -130,7 +138,9 @@ def test_identities_of_hand_made_cases(spark, tmp_path):
     rows = [dict(zip(("player", "team", "season", "nation", "pos", "age"), line)) for line in lines]
     folder = write_folder(
         tmp_path,
-        player_rows=[row | {"row_id": n, "season": f"{row['season']}-{row['season'] + 1}"} for n, row in enumerate(rows)],
+        player_rows=[
+            row | {"row_id": n, "season": f"{row['season']}-{row['season'] + 1}"} for n, row in enumerate(rows)
+        ],
         saison=[(1, "2019-2020")],
         equipe=[(1, "Fir", 1, 1)],
         joueur=[(100, "Ana Ríos Vega", "FW", "es", 1), (101, None, "FW", "es", 1)],

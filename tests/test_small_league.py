@@ -135,7 +135,9 @@ def test_command_line(store, capsys, tmp_path):
     assert "league_standings" in capsys.readouterr().out
     main(["analysis", store.location, "Meilleurs buteurs par équipe", "--team", "Birch", "--season", "2024-2025"])
     assert "Di Vale" in capsys.readouterr().out
-    main(["sql", store.location, "SELECT upper(nomequipe) FROM equipe WHERE nomequipe = :name", "--bind", "name", "Dune"])
+    main(
+        ["sql", store.location, "SELECT upper(nomequipe) FROM equipe WHERE nomequipe = :name", "--bind", "name", "Dune"]
+    )
     assert "DUNE" in capsys.readouterr().out
     main(["run", "team_goals", store.location, "--team", "Alder", "--csv", str(tmp_path / "goals")])
     assert [path.read_text() for path in tmp_path.rglob("*.csv")] == ["nomequipe,buts_marques\nAlder,5\n"]

@@ -19,10 +19,15 @@ from touchline.sources.store import Store
 @pytest.fixture
 def files(data_dir) -> list[dict]:
     distinct = {file["file_id"]: file for file in table_rows(data_dir, "staging_files")}
-    return [file | dict(zip(("header", "records", "overlong"), plain.read_csv(file["content"]))) for file in distinct.values()]
+    return [
+        file | dict(zip(("header", "records", "overlong"), plain.read_csv(file["content"])))
+        for file in distinct.values()
+    ]
 
 
-@pytest.mark.parametrize("kind, query", [("matches", loading.read_fixture_files), ("players", loading.read_player_files)])
+@pytest.mark.parametrize(
+    "kind, query", [("matches", loading.read_fixture_files), ("players", loading.read_player_files)]
+)
 def test_records_bind_by_their_own_header(spark, data_dir, files, tmp_path, kind, query):
     own = [file for file in files if file["kind"] == kind]
     expected = [
@@ -44,7 +49,10 @@ def test_rejected_records_are_the_overlong_ones(spark, data_dir, files):
 
 def test_missing_columns(spark, data_dir, files):
     expected = [
-        (file["file_id"], name) for file in files for name in REQUIRED_HEADERS.get(file["kind"], []) if name not in file["header"]
+        (file["file_id"], name)
+        for file in files
+        for name in REQUIRED_HEADERS.get(file["kind"], [])
+        if name not in file["header"]
     ]
     assert_rows(quality.files_missing_columns(spark, data_dir).select("file_id", "column_name"), expected)
 
@@ -62,7 +70,9 @@ def test_column_profile(spark, data_dir, files):
 def test_loading_files_equals_loading_their_rows(spark, data_dir, files, tmp_path):
     def rows(kind: str) -> list[dict]:
         found = [
-            file | {name: record.get(label, PLACEHOLDER_STATS.get(name)) for name, label in HEADERS_BY_KIND[kind].items()}
+            file | {
+                name: record.get(label, PLACEHOLDER_STATS.get(name)) for name, label in HEADERS_BY_KIND[kind].items()
+            }
             for file in files
             if file["kind"] == kind
             for record in file["records"]
@@ -71,7 +81,8 @@ def test_loading_files_equals_loading_their_rows(spark, data_dir, files, tmp_pat
 
     staged = write_folder(tmp_path, fixture_rows=rows("matches"), player_rows=rows("players"))
     teams, results, players = (
-        by_sql(staged, name).to_pylist() for name in ("teams_without_keys", "load_match_results", "players_without_keys")
+        by_sql(staged, name).to_pylist()
+        for name in ("teams_without_keys", "load_match_results", "players_without_keys")
     )
 
     def team(row: dict) -> tuple:
@@ -89,5 +100,7 @@ def test_long_fields_and_stray_quotes(spark):
     # Made up for the test: a field of 200,000 quotes and line breaks, and an unpaired quote.
     long_name = '"\n' * 100_000
     content = 'Player,Team\n"' + long_name.replace('"', '""') + '",Alder\nDi 5\'10",Birch\n""\n'
-    accepted, _ = read_files(frame(spark, "staging_files", [{"file_id": 1, "kind": "players", "content": content}]), "players")
+    accepted, _ = read_files(
+        frame(spark, "staging_files", [{"file_id": 1, "kind": "players", "content": content}]), "players"
+    )
     assert_rows(accepted.select("player", "team"), [(long_name, "Alder"), ("Di 5'10\"", "Birch"), (None, None)])

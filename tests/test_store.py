@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, csv_rows
-from touchline.runtime import materialize, shared_folder
+from touchline.runtime import materialize, shared_folder, short_lived_tables
 from touchline.sources.csv_output import CsvStore
 from touchline.sources.store import Store
 
@@ -76,6 +76,17 @@ def test_working_tables_lie_in_the_configured_folder(spark, rows, configure, tmp
     assert all(str(tmp_path) in file for file in materialize(rows).inputFiles())
 
 
+def test_short_lived_tables_go_at_the_end_of_their_block(spark, rows):
+    def on_disk(files: list[str]) -> set[bool]:
+        return {Path(file.removeprefix("file://")).exists() for file in files}
+
+    lasting = materialize(rows).inputFiles()
+    with short_lived_tables(spark):
+        passing = materialize(rows).inputFiles()
+        assert on_disk(passing) == {True}
+    assert on_disk(passing) == {False} and on_disk(lasting) == {True}
+
+
 def test_cluster_without_a_shared_folder_is_an_error():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.results import record
-from touchline.functions.values import rounded_ratio, wide_sum
+from touchline.functions.values import rounded_ratio, sums, wide_sum
 from touchline.operators.groups import join_null_safe, rows_at_max, rows_of, top_per_group
 from touchline.operators.ordering import number_rows
 from touchline.runtime import materialize_all
@@ -196,8 +196,7 @@ class Dashboard:
             F.count("butsconcedes").alias("conceded_known"),
             *record(F.col("resultat")),
         )
-        sums = [F.sum(name).alias(name) for name in by_key.columns[1:]]
-        return by_key.join(self._teams, "idequipe").groupBy("nomequipe").agg(*sums)
+        return by_key.join(self._teams, "idequipe").groupBy("nomequipe").agg(*sums(*by_key.columns[1:]))
 
     @property
     def _averages(self) -> DataFrame:

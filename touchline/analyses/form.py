@@ -19,7 +19,8 @@ def _along_timelines(model: Model, goals: str, steps: Callable[[DataFrame, Order
     results = model["resultatmatch"].where(F.col("idequipe").isNotNull())
     dates = model["rencontre"].select(F.col("idmatch_").alias("idmatch"), "date_match").dropna()
     dated = results.join(dates, "idmatch").withColumn("points", points(F.col("resultat")))
-    return in_ordered_groups(dated.select("idresultat", "idequipe", "date_match", "points", goals), ["idequipe"], steps, results)
+    timelines = dated.select("idresultat", "idequipe", "date_match", "points", goals)
+    return in_ordered_groups(timelines, ["idequipe"], steps, sized_by=results)
 
 
 def team_form(model: Model, games: int = 5) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.results import opponent_result_label, points, record, result_label
-from touchline.functions.values import or_zero
+from touchline.functions.values import or_zero, sums
 from touchline.operators.groups import join_null_safe, rows_of, with_shared_place
 from touchline.runtime import materialize
 from touchline.sources.model import Model
@@ -86,13 +86,13 @@ def home_away_split(model: Model) -> DataFrame:
     team = F.col("idequipe")
     side = F.when(team == F.col("idteamhome"), "home").when(team == F.col("idteam__away"), "away")
     measures = {"played": F.lit(1), "points": points(F.col("resultat")), "goals": or_zero("butsmarques")}
-    sums = {
+    totals = {
         f"{venue}_{name}": F.sum(F.when(side == venue, value).otherwise(0))
         for venue in ("home", "away")
         for name, value in measures.items()
     }
     results = model["resultatmatch"].join(matches, "idmatch").where(side.isNotNull())
-    by_key = results.groupBy("idequipe").agg(*(total.alias(name) for name, total in sums.items()))
-    by_name = by_key.join(model["equipe"], "idequipe").groupBy("nomequipe").agg(*(F.sum(n).alias(n) for n in sums))
+    by_key = results.groupBy("idequipe").agg(*(total.alias(name) for name, total in totals.items()))
+    by_name = by_key.join(model["equipe"], "idequipe").groupBy("nomequipe").agg(*sums(*totals))
     all_points = F.col("home_points") + F.col("away_points")
     return by_name.withColumn("home_point_share", F.try_divide("home_points", all_points))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.values import wide_sum
+from touchline.functions.values import sums, wide_sum
 from touchline.sources.model import Model, run_sql, with_season_names
 
 MATCH_SHEET = """
@@ -90,7 +90,7 @@ def goals_rollup(model: Model) -> DataFrame:
     grains = F.lit(["competition_season", "competition", "season", "all"])
     totals = cube.agg(
         F.get(grains, F.grouping_id().cast("int")).alias("grain"),
-        *(F.sum(name).alias(name) for name in ("games", "goals", "home_wins")),
+        *sums("games", "goals", "home_wins"),
     )
     return totals.select(
         "grain",

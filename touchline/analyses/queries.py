@@ -78,7 +78,9 @@ def goal_average_series(spark: SparkSession, data_dir: str, team: str | None = N
     return Dashboard(open_model(spark, data_dir), team).goal_average_series()
 
 
-def match_sheet(spark: SparkSession, data_dir: str, competition: str | None = None, season: str | None = None) -> DataFrame:
+def match_sheet(
+    spark: SparkSession, data_dir: str, competition: str | None = None, season: str | None = None
+) -> DataFrame:
     """All matches with names in place of keys, by plain SQL on the model."""
     return matches.match_sheet(open_model(spark, data_dir, competition, season))
 

@@ -5,7 +5,8 @@ WITH entries AS (
     WHERE nomequipe IS NOT NULL
 )
 SELECT nomequipe, board,
-       CAST(CASE board WHEN 'disciplined' THEN row_number() OVER fewest ELSE row_number() OVER most END AS INTEGER) AS place,
+       CAST(CASE board WHEN 'disciplined' THEN row_number() OVER fewest
+           ELSE row_number() OVER most END AS INTEGER) AS place,
        idjoueur, nomjoueur, total
 FROM entries
 WINDOW most AS (PARTITION BY nomequipe, board ORDER BY total DESC NULLS LAST,

@@ -13,8 +13,8 @@ Query = Callable[..., DataFrame]
 
 def queries_of(area: str) -> dict[str, Query]:
     module = import_module(f"touchline.{area}.queries")
-    public = {name: member for name, member in vars(module).items() if not name.startswith("_")}
-    return {name: member for name, member in public.items() if inspect.isfunction(member) and member.__module__ == module.__name__}
+    defined_here = [member for member in vars(module).values() if inspect.getmodule(member) is module]
+    return {query.__name__: query for query in defined_here if not query.__name__.startswith("_")}
 
 
 def all_queries() -> dict[str, Query]:

@@ -99,7 +99,9 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = commands.add_parser("sql", help="run an SQL query on a model", parents=[model])
     sql.add_argument("statement")
-    sql.add_argument("--bind", nargs=2, action="append", default=[], metavar=("NAME", "TEXT"), help="the value of :NAME")
+    sql.add_argument(
+        "--bind", nargs=2, action="append", default=[], metavar=("NAME", "TEXT"), help="the value of :NAME"
+    )
     sql.set_defaults(action=_run_sql)
 
     load = commands.add_parser("load-csv", help="load FOLDER/<league>/<season>/*.csv into a model", parents=[result])

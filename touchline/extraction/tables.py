@@ -109,7 +109,8 @@ def player_columns(names: Column) -> Column:
         repeat = F.size(F.filter(F.slice(names, 1, index), lambda earlier: earlier == name))
         return F.struct(index.alias("index"), name.alias("name"), repeat.alias("repeat"))
 
-    return F.filter(F.transform(names, described), lambda column: F.lower(column["name"]).rlike("|".join(PLAYER_KEYWORDS)))
+    any_keyword = "|".join(PLAYER_KEYWORDS)
+    return F.filter(F.transform(names, described), lambda column: F.lower(column["name"]).rlike(any_keyword))
 
 
 def pick_fixture_table(grids: Column) -> Column:

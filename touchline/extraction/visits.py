@@ -66,7 +66,8 @@ def extraction_report(visits: DataFrame) -> DataFrame:
         .when(fixtures == 0, "no_fixtures")
         .otherwise("ok")
     )
-    return visits.select(*LINK, *TEAM, status.alias("status"), players.alias("players"), fixtures.alias("fixtures"), "error")
+    findings = {"status": status, "players": players, "fixtures": fixtures}
+    return visits.withColumns(findings).select(*LINK, *TEAM, *findings, "error")
 
 
 def extraction_totals(report: DataFrame) -> DataFrame:

@@ -39,6 +39,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def sums(*names: str) -> list[Column]:
+    """Aggregates: the sum of each column under its own name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def wide_sum(first: str, second: str) -> Column:
     """The sum of two int columns without overflow; null if either is null."""
     return F.col(first).cast("long") + F.col(second)

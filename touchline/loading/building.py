@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.results import opponent_result_label, result_label
@@ -29,6 +29,8 @@ from touchline.runtime import concurrently, materialize, materialize_all
 from touchline.sources.model import Model
 from touchline.sources.schemas import LEAGUE_SEASON, MODEL_SCHEMAS
 
+_STAGED_NAMES = {"competition": "league", "saison": "season"}
+
 
 @dataclass(frozen=True)
 class Screened:
@@ -48,7 +50,8 @@ class Screened:
         """
         fixtures, players = materialize_all(screen_fixtures(fixture_rows), screen_players(player_rows))
         match, squad = [*load, *MATCH, "venue"], [*load, "team"]
-        listings = accepted(fixtures).where(is_home()).groupBy(*match).agg(F.min("row_id").alias("first_id"), F.count("*").alias("lines"))
+        home_rows = accepted(fixtures).where(is_home())
+        listings = home_rows.groupBy(*match).agg(F.min("row_id").alias("first_id"), F.count("*").alias("lines"))
         teams, repeats = materialize_all(team_names(accepted(fixtures), load), listings.where(F.col("lines") > 1))
         squads = accepted(players).select(*squad, F.lit("unknown_team").alias("finding")).distinct()
         strays = materialize(squads.join(teams.withColumnRenamed("nomequipe", "team"), squad, "left_anti"))
@@ -102,8 +105,8 @@ def build_dimensions(teams: DataFrame, keys: Keys, load: Sequence[str], stored:
     Where a load is narrower than a league season, each load gets rows of its own.
     """
 
-    def dimension(table: str, name: str) -> tuple[DataFrame, DataFrame]:
-        key, label = MODEL_SCHEMAS[table].names
+    def dimension(table: str) -> tuple[DataFrame, DataFrame]:
+        name, (key, label) = _STAGED_NAMES[table], MODEL_SCHEMAS[table].names
         identity = [name] if tuple(load) == LEAGUE_SEASON else list(load)
         wanted = teams.groupBy(*identity).agg(F.min("row_id").alias("row_id"))
         known = []
@@ -113,8 +116,7 @@ def build_dimensions(teams: DataFrame, keys: Keys, load: Sequence[str], stored:
         new = keys.assign(wanted, table, identity)
         return stack([new.select(*identity, key), *known]), new.select(key, F.col(name).alias(label))
 
-    league_keys, competition = dimension("competition", "league")
-    season_keys, saison = dimension("saison", "season")
+    (league_keys, competition), (season_keys, saison) = concurrently(teams.sparkSession, dimension, _STAGED_NAMES)
     loads = teams.select(*load).distinct()
     keyed = loads.join(league_keys, league_keys.columns[:-1]).join(season_keys, season_keys.columns[:-1])
     return Dimensions(keyed.withColumnRenamed("id_saison", "idsaison"), competition, saison)

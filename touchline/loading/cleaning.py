@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.results import CODES
 from touchline.functions.values import is_numeric, to_count, to_date
-from touchline.operators.groups import first_per_group, join_null_safe, rows_at_max
+from touchline.operators.groups import first_per_group, rows_at_max
 from touchline.sources.schemas import LEAGUE_SEASON
 from touchline.sources.tables import require_columns
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from touchline.operators.groups import stack
 from touchline.operators.ordering import number_rows
 from touchline.sources.model import Model
-from touchline.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS, ForeignKey
+from touchline.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 
 # The order of a load's teams: those with a list of their own, then those known only as opponents.
 FIRST_SEEN = ("role", "row_id")
@@ -59,14 +59,7 @@ class ConsecutiveKeys:
     @classmethod
     def after(cls, model: Model) -> ConsecutiveKeys:
         """Start above every stored key and every foreign key, so that no new row adopts an orphan."""
-        columns = [ForeignKey(table, key, table) for table, key in PRIMARY_KEYS.items()] + list(FOREIGN_KEYS)
-
-        def keys_in(table: str) -> DataFrame:
-            own = [fk for fk in columns if fk.table == table]
-            by_parent = {fk.parent: [other.column for other in own if other.parent == fk.parent] for fk in own}
-            return model[table].select(*(F.greatest(*names, F.lit(0)).alias(parent) for parent, names in by_parent.items()))
-
-        used = stack(map(keys_in, PRIMARY_KEYS))
+        used = stack(_keys_in(model[table], table) for table in PRIMARY_KEYS)
         highest = used.agg(*(F.greatest(F.max(table), F.lit(0)).alias(table) for table in PRIMARY_KEYS))
         return cls(highest.first().asDict())
 
@@ -80,3 +73,12 @@ class ConsecutiveKeys:
 
     def result_key(self, match_key: Column, side: int) -> Column:
         return (match_key - self.highest["rencontre"]) * 2 - 1 + side + self.highest["resultatmatch"]
+
+
+def _keys_in(rows: DataFrame, table: str) -> DataFrame:
+    """Each row's own key and the highest one it points to in each other table, under those tables' names."""
+    keys = {table: F.col(PRIMARY_KEYS[table])}
+    for holder, column, parent in FOREIGN_KEYS:
+        if holder == table:
+            keys[parent] = F.greatest(column, keys.get(parent, F.lit(0)))
+    return rows.select(*(key.alias(parent) for parent, key in keys.items()))

@@ -39,20 +39,31 @@ def clean_players(spark: SparkSession, data_dir: str, placeholder_stats: bool =
     return cleaning.clean_players(read_as_delivered(spark, data_dir, "player_rows"), placeholder_stats)
 
 
+def _sound_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.sound_fixtures(read_as_delivered(spark, data_dir, "fixture_rows"))
+
+
 def _keyed_teams(fixtures: DataFrame) -> DataFrame:
     return materialize(LineKeys().assign(building.team_names(fixtures), "equipe", LEAGUE_SEASON))
 
 
+def load_competitions_and_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each league season that has a clean fixture, with the keys of its competition and its season."""
+    teams = _keyed_teams(_sound_fixtures(spark, data_dir))
+    loads = building.build_dimensions(teams, LineKeys(), LEAGUE_SEASON).loads
+    return loads.selectExpr("idcompetition", "league AS nomcompetition", "idsaison AS id_saison", "season AS annee")
+
+
 def load_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams of each league season with their key, numbered in the order they were first seen."""
-    teams = _keyed_teams(cleaning.sound_fixtures(read_as_delivered(spark, data_dir, "fixture_rows")))
+    teams = _keyed_teams(_sound_fixtures(spark, data_dir))
     numbered = in_ordered_groups(teams, LEAGUE_SEASON, lambda rows, loads: loads.number(rows, FIRST_SEEN, "team_no"))
     return numbered.select(*LEAGUE_SEASON, "nomequipe", "team_no", "idequipe")
 
 
 def load_players(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Players and their statistics with all keys. Those of unknown teams are reported at ``output``."""
-    teams = _keyed_teams(cleaning.sound_fixtures(read_as_delivered(spark, data_dir, "fixture_rows")))
+    teams = _keyed_teams(_sound_fixtures(spark, data_dir))
     players = materialize(clean_players(spark, data_dir))
     strays = players.join(teams.withColumnRenamed("nomequipe", "team"), list(cleaning.SQUAD), "left_anti")
     publish("players_of_unknown_teams", strays, output)
@@ -63,7 +74,7 @@ def load_players(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def _keyed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    fixtures = materialize(cleaning.sound_fixtures(read_as_delivered(spark, data_dir, "fixture_rows")))
+    fixtures = materialize(_sound_fixtures(spark, data_dir))
     return building.build_matches(cleaning.first_home_rows(fixtures), _keyed_teams(fixtures), LineKeys())
 
 
@@ -80,7 +91,9 @@ def load_match_results(spark: SparkSession, data_dir: str, with_keys: bool = Fal
     """The home and the away result of every match; ``with_keys`` shows their own, match and team keys too."""
     results = building.build_match_results(_keyed_matches(spark, data_dir), LineKeys())
     keys = ["idresultat", "idmatch", "idequipe"] if with_keys else []
-    return results.select("row_id", "side", *LEAGUE_SEASON, "nomequipe", "butsmarques", "butsconcedes", "resultat", *keys)
+    return results.select(
+        "row_id", "side", *LEAGUE_SEASON, "nomequipe", "butsmarques", "butsconcedes", "resultat", *keys
+    )
 
 
 def standings_with_aliases(spark: SparkSession, data_dir: str) -> DataFrame:

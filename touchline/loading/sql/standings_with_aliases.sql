@@ -1,8 +1,4 @@
-WITH alias AS (
-    SELECT spelling, stands_for FROM team_aliases
-    WHERE spelling IS NOT NULL AND stands_for IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY spelling ORDER BY noted_on DESC NULLS LAST, stands_for) = 1
-),
+WITH alias AS ${current_aliases},
 renamed AS (
     SELECT row_id, league, season, match_date, round, result,
            coalesce(h.stands_for, team) AS team, coalesce(a.stands_for, opponent) AS opponent

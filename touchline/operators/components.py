@@ -61,7 +61,8 @@ def split_by_component(edges: DataFrame, a: str, b: str) -> tuple[DataFrame, Dat
     spark = edges.sparkSession
     limit = size_limit(spark, MAX_COMPONENT_EDGES)
     members = connected_components(edges.select(a, b)).toDF(a, "component")
-    sizes = materialize(edges.groupBy(a).count().join(members, a).groupBy("component").agg(F.sum("count").alias("size")))
+    degrees = edges.groupBy(a).count().join(members, a)
+    sizes = materialize(degrees.groupBy("component").agg(F.sum("count").alias("size")))
     total, largest = (value or 0 for value in sizes.agg(F.sum("size"), F.max("size")).first())
     bundles = max(spark.sparkContext.defaultParallelism, total // limit + 1)
     sized = edges.join(join_null_safe(members, sizes, ["component"]), a)

@@ -59,7 +59,7 @@ def fit_clusters(points: DataFrame, axes: Sequence[str], k: int, digits: int = 2
     weighted = cells.select(array_to_vector(F.array(*axes)).alias("features"), "count")
     model = KMeans(k=k, seed=1, weightCol="count", maxIter=15, tol=1e-3).fit(weighted)
     centres = sorted(model.clusterCenters(), key=lambda centre: float(centre @ centre))
-    distances = F.array(*(sum((F.col(axis) - _rounded(at)) ** 2 for axis, at in zip(axes, centre)) for centre in centres))
+    distances = F.array(*(_squared_distance(axes, centre) for centre in centres))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
@@ -70,6 +70,10 @@ def _examples(train: DataFrame, features: Sequence[str], label: Column, priors:
     return observed.union(prior).toDF("features", "label").withColumn("features", array_to_vector(F.col("features")))
 
 
+def _squared_distance(axes: Sequence[str], centre: Iterable[float]) -> Column:
+    return sum((F.col(axis) - _rounded(at)) ** 2 for axis, at in zip(axes, centre))
+
+
 def _linear(intercept: float, weights: Iterable[float], features: Sequence[str]) -> Column:
     return sum((F.col(name) * _rounded(weight) for name, weight in zip(features, weights)), F.lit(_rounded(intercept)))
 

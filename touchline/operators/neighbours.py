@@ -80,5 +80,6 @@ def _points_in_reach(queries: DataFrame, curve: DataFrame, group: str, axes: Seq
         boxes = curve.groupBy(group, F.shiftright("position", shift).alias("position")).agg(*bounds)
         near = enter(reached, boxes, (points >> shift) + groups).where(_length(gaps) <= F.col("radius"))
         reached = near.select(*queries.columns, F.col("position").alias("box"))
-    targets = curve.select(group, "position", F.col("id").alias("neighbour"), *(F.col(a).alias(f"to_{a}") for a in axes))
+    renamed = {"id": "neighbour", **{axis: f"to_{axis}" for axis in axes}}
+    targets = curve.drop("copy").withColumnsRenamed(renamed)
     return enter(reached, targets, points)

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 
 from touchline.analyses.league_tables import standings_by_season
 from touchline.extraction.visits import visit_teams
-from touchline.loading.building import Screened
-from touchline.plans.load import load_model
-from touchline.plans.scrape import read_staging, write_report, write_staging
-from touchline.runtime import concurrently, materialize
+from touchline.plans.file_load import load_staging
+from touchline.plans.scrape import write_report, write_staging
+from touchline.runtime import materialize
 from touchline.sources.csv_output import CsvStore
-from touchline.sources.model import create_model, stored_model
+from touchline.sources.model import stored_model
 from touchline.sources.store import Store
 
 
@@ -24,11 +23,7 @@ def pages_to_standings(pages: DataFrame, output: str) -> DataFrame:
     visits = materialize(visit_teams(pages))
     write_report(visits, Store(spark, f"{output}/reports"))
     write_staging(visits, staging)
-
-    store = create_model(spark, f"{output}/model")
-    fixture_rows, player_rows = concurrently(spark, lambda kind: read_staging(staging, kind), ["matches", "players"])
-    load_model(store, Screened.of(fixture_rows, player_rows))
-
+    store = load_staging(staging, f"{output}/model")
     standings = standings_by_season(stored_model(store))
     CsvStore(spark, f"{output}/exports").commit(replace={"standings": standings})
     return standings

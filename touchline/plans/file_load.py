@@ -1,4 +1,4 @@
-"""Loading delivered CSV files into a stored model."""
+"""Loading CSV files into a stored model, whether a supplier delivered them or a scrape staged them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from touchline.functions.values import or_zero
 from touchline.loading.building import Screened
 from touchline.loading.cleaning import PLACEHOLDER_STATS
-from touchline.operators.groups import stack, totals_by
+from touchline.operators.groups import totals_by
 from touchline.operators.ordering import number_rows
 from touchline.plans.load import OnFault, load_model
+from touchline.plans.scrape import read_staging
 from touchline.quality.profiles import missing_columns, null_profile
 from touchline.runtime import concurrently, materialize
+from touchline.sources.csv_output import CsvStore
 from touchline.sources.model import create_model
 from touchline.sources.schemas import HEADERS_BY_KIND, LEAGUE_SEASON
 from touchline.sources.staged_files import (
@@ -23,6 +25,14 @@ from touchline.sources.staged_files import (
 from touchline.sources.store import Store
 
 
+def load_staging(staging: CsvStore, location: str, on_fault: OnFault = "quarantine") -> Store:
+    """Load the two tables that a scrape has staged into the model at ``location``."""
+    rows = concurrently(staging.spark, lambda kind: read_staging(staging, kind), ["matches", "players"])
+    store = create_model(staging.spark, location)
+    load_model(store, Screened.of(*rows), on_fault)
+    return store
+
+
 def load_csv_folder(spark: SparkSession, folder: str, location: str, on_fault: OnFault = "quarantine") -> Store:
     """Load the files ``<folder>/<league>/<season>/*.csv`` into the model at ``location``."""
     return load_deliveries(read_csv_folder(spark, folder), location, on_fault)

@@ -8,12 +8,13 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.loading.aliases import apply_aliases
 from touchline.loading.building import Screened, build_model
 from touchline.loading.cleaning import FAULTS, newest_scrape
 from touchline.loading.keys import ConsecutiveKeys, LineKeys
 from touchline.operators.groups import stack
 from touchline.quality.integrity import require_integrity
-from touchline.runtime import materialize
+from touchline.runtime import materialize, materialize_all
 from touchline.sources.model import SEASON_TABLES, Model, count_rows, for_storage, stored_model, with_seasons
 from touchline.sources.schemas import LEAGUE_SEASON
 from touchline.sources.store import Store, Tables
@@ -28,8 +29,15 @@ class FaultyRowsError(ValueError):
     """A strict load met rows that show a broken source. Nothing was written."""
 
 
-def screen_newest(fixture_rows: DataFrame, player_rows: DataFrame) -> Screened:
-    """Screen each team's newest scrape; the older ones are superseded."""
+def screen_newest(fixture_rows: DataFrame, player_rows: DataFrame, aliases: DataFrame | None = None) -> Screened:
+    """Screen each team's newest scrape; the older ones are superseded.
+
+    ``aliases`` are applied first, so of a club scraped under two spellings only one page counts.
+    """
+    if aliases is not None:
+        fixture_rows, player_rows = materialize_all(
+            apply_aliases(fixture_rows, aliases, ["team", "opponent"]), apply_aliases(player_rows, aliases, ["team"])
+        )
     return Screened.of(newest_scrape(fixture_rows), newest_scrape(player_rows))
 
 

@@ -75,11 +75,23 @@ def load_quarantine(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def load_league_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, on_fault: load.OnFault = "quarantine"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    on_fault: load.OnFault = "quarantine",
+    placeholder_stats: bool = False,
 ) -> DataFrame:
     """Load all staged league seasons into a model, and return what it holds for each."""
     store = _model_store(spark, output)
-    load.load_model(store, _screened(spark, data_dir), on_fault)
+    load.load_model(store, _screened(spark, data_dir), on_fault, placeholder_stats)
+    return load.season_counts(store)
+
+
+def load_with_aliases(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the staged seasons with club spellings unified, so that no club is stored twice; return the counts."""
+    store = _model_store(spark, output)
+    aliases = read_table(spark, data_dir, "team_aliases")
+    load.load_model(store, load.screen_newest(*_staged_rows(spark, data_dir), aliases))
     return load.season_counts(store)
 
 
@@ -133,7 +145,9 @@ def dashboard_export(spark: SparkSession, data_dir: str, output: str | None = No
     return team_dashboard(spark, data_dir, output, ALL_TEAMS)
 
 
-def team_dashboard(spark: SparkSession, data_dir: str, output: str | None = None, team: str = "St Orrin's") -> DataFrame:
+def team_dashboard(
+    spark: SparkSession, data_dir: str, output: str | None = None, team: str = "St Orrin's"
+) -> DataFrame:
     """Export the ten analyses for one team as CSV, and return their chart series."""
     exports = CsvStore(spark, output or scratch_folder(spark, "exports"))
     return export.export_dashboard(Dashboard(open_model(spark, data_dir), team), exports)

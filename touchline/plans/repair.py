@@ -33,5 +33,6 @@ def remove_repeated_loads(model: Model, target: Store) -> DataFrame:
     repaired = {table: rows.where(~F.col("kept").eqNullSafe(False)) for table, rows in marked.items()}
     target.commit(replace=for_storage(target, {**model, **repaired}))
 
-    report = loads.join(count_rows(marked, _LOAD), _LOAD).select(*_LOAD, *LEAGUE_SEASON, "kept", *SEASON_TABLES.values())
-    return report.toDF("idcompetition", "idsaison", "nomcompetition", "annee", *report.columns[4:])
+    names = dict(zip([*_LOAD, *LEAGUE_SEASON], ["idcompetition", "idsaison", "nomcompetition", "annee"]))
+    report = loads.join(count_rows(marked, _LOAD), _LOAD)
+    return report.select(*names, "kept", *SEASON_TABLES.values()).withColumnsRenamed(names)

@@ -17,12 +17,19 @@ from touchline.extraction.visits import extraction_report, extraction_totals, sc
 from touchline.operators.ordering import number_rows
 from touchline.runtime import materialize
 from touchline.sources.csv_output import CsvStore
-from touchline.sources.schemas import HEADERS_BY_KIND
-from touchline.sources.store import Store
+from touchline.sources.schemas import HEADERS_BY_KIND, LEAGUE_SEASON, SCHEMAS, STAGED_TABLES
+from touchline.sources.store import Store, empty_frame
 
 log = logging.getLogger(__name__)
 
-_ORIGIN = {"team": "Team", "league": "League", "season": "Season", "page_id": "Source", "link_pos": "Link", "row_idx": "Row"}
+_ORIGIN = {
+    "team": "Team",
+    "league": "League",
+    "season": "Season",
+    "page_id": "Source",
+    "link_pos": "Link",
+    "row_idx": "Row",
+}
 
 # A header has to be known before writing, so its length is bounded. Should the pages hold still
 # more names, the cells of the rarest go into one JSON column and nothing is lost.
@@ -52,29 +59,24 @@ def write_report(visits: DataFrame, reports: Store) -> None:
 def read_staging(staging: CsvStore, kind: str) -> DataFrame:
     """A staged table under the staged column names, with ``row_id`` in the order of scraping."""
     if kind not in staging:
-        return staging.spark.range(0).select(
-            F.col("id").alias("row_id"), *(_no_text().alias(name) for name in ("league", "season", *HEADERS_BY_KIND[kind]))
-        )
+        return empty_frame(staging.spark, SCHEMAS[STAGED_TABLES[kind]])
     lines = staging.read(kind)
     header = lines.columns
 
     def column(name: str) -> Column:
         # A header cell that spans both header rows is flattened to its text twice.
         places = [f"_{header.index(label)}" for label in (name, f"{name}_{name}") if label in header]
-        return F.coalesce(*places, _no_text()) if name not in _ORIGIN.values() else F.col(places[0])
+        return F.coalesce(*places) if places else F.lit(None).cast("string")
 
-    ordered = lines.toDF(*(f"_{index}" for index in range(len(header)))).orderBy(*map(column, ("Source", "Link", "Row")))
-    texts = ordered.select(
-        *(F.coalesce(column(_ORIGIN[name]), F.lit("")).alias(name) for name in ("league", "season")),
+    by_place = lines.toDF(*(f"_{index}" for index in range(len(header))))
+    # League and season are never null, so an empty field there is empty text.
+    texts = by_place.orderBy(column("Source"), column("Link"), column("Row")).select(
+        *(F.coalesce(column(_ORIGIN[name]), F.lit("")).alias(name) for name in LEAGUE_SEASON),
         *(column(label).alias(name) for name, label in HEADERS_BY_KIND[kind].items()),
     )
     return number_rows(texts, "row_id")
 
 
-def _no_text() -> Column:
-    return F.lit(None).cast("string")
-
-
 def _origin() -> list[Column]:
     return [F.col(name).alias(label) for name, label in _ORIGIN.items()]
 

@@ -8,7 +8,8 @@ squads AS (
         AND player IS NOT NULL AND age_value IS NOT NULL
 ),
 named AS (SELECT DISTINCT scrape_id, league, season, unnest([team, opponent]) AS team FROM fixtures),
-played AS (SELECT DISTINCT scrape_id, league, season, team, opponent, match_date, round FROM fixtures WHERE venue = 'Home'),
+played AS (SELECT DISTINCT scrape_id, league, season, team, opponent, match_date, round
+    FROM fixtures WHERE venue = 'Home'),
 stored AS (
     SELECT scrape_id, league, season, 'teams' AS kind FROM named
     UNION ALL SELECT scrape_id, league, season, 'players' FROM squads JOIN named USING (scrape_id, league, season, team)
@@ -19,7 +20,8 @@ stored AS (
 runs AS (
     SELECT scrape_id, league, season, count(*) FILTER (kind = 'teams') AS teams,
            count(*) FILTER (kind = 'players') AS players, count(*) FILTER (kind = 'matches') AS matches,
-           CASE WHEN teams > 0 THEN CAST(sum(teams) OVER (ORDER BY scrape_id, league, season) AS BIGINT) END AS last_team_id
+           CASE WHEN teams > 0
+               THEN CAST(sum(teams) OVER (ORDER BY scrape_id, league, season) AS BIGINT) END AS last_team_id
     FROM stored
     GROUP BY scrape_id, league, season
 )

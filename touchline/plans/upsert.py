@@ -29,10 +29,11 @@ def upsert_matches(store: Store, matches: DataFrame) -> DataFrame:
     results, and missing competitions, seasons and teams are added. Only the parts that change are
     rewritten. Returns every match with the ``action`` taken on it and its score afterwards.
     """
-    model = stored_model(store)
-    stored = materialize(_stored_matches(model))
-    complete = stored.dropna(subset=[*_SEASON, "team", "opponent", "match_date"])
-    met = join_null_safe(matches, first_per_group(complete, [*_SEASON, *MATCH], "stored_id"), [*_SEASON, *MATCH], "left")
+    model, matches = stored_model(store), materialize(matches)
+    key = [*_SEASON, *MATCH]
+    everything = _with_scores(model["rencontre"], model)
+    candidates = _with_scores(store.read("rencontre", store.season_parts(matches)), model)
+    met = join_null_safe(matches, first_per_group(_as_staged(candidates, model), key, "stored_id"), key, "left")
     unchanged = F.col("gf").eqNullSafe(F.col("home_goals")) & F.col("ga").eqNullSafe(F.col("away_goals"))
     action = F.when(F.col("stored_id").isNull(), "insert").when(unchanged, "same").otherwise("update")
     decided = materialize(met.withColumn("action", action))
@@ -42,21 +43,21 @@ def upsert_matches(store: Store, matches: DataFrame) -> DataFrame:
         _apply_changes(store, changes)
 
     merged = decided.selectExpr("stored_id", "row_id", "action", "gf AS home_goals", "ga AS away_goals")
-    untouched = stored.join(decided, "stored_id", "left_anti").withColumn("action", F.lit("keep"))
+    untouched = everything.join(decided, "stored_id", "left_anti").withColumn("action", F.lit("keep"))
     return stack([merged, untouched.select("stored_id", "action", "home_goals", "away_goals")])
 
 
-def _stored_matches(model: Model) -> DataFrame:
-    """Stored matches under the staged column names, with the score of the home team's first result."""
+def _with_scores(stored: DataFrame, model: Model) -> DataFrame:
+    scored = stored.join(home_scores(model), ["idmatch_", "idteamhome"], "left")
+    return scored.withColumnRenamed("idmatch_", "stored_id")
+
+
+def _as_staged(scored: DataFrame, model: Model) -> DataFrame:
+    """Stored matches with the names and the date that a staged row would give for them."""
     names = model["equipe"].select("idequipe", "nomequipe")
-    named = (
-        model["rencontre"]
-        .join(home_scores(model), ["idmatch_", "idteamhome"], "left")
-        .join(names.toDF("idteamhome", "team"), "idteamhome", "left")
-        .join(names.toDF("idteam__away", "opponent"), "idteam__away", "left")
-    )
-    renamed = named.withColumnsRenamed({"idmatch_": "stored_id", "date_match": "match_date"})
-    return renamed.select("stored_id", *_SEASON, *MATCH, "idteamhome", "idteam__away", "home_goals", "away_goals")
+    hosted = scored.withColumnRenamed("date_match", "match_date").join(names.toDF("idteamhome", "team"), "idteamhome")
+    named = hosted.join(names.toDF("idteam__away", "opponent"), "idteam__away")
+    return named.select("stored_id", *_SEASON, *MATCH, "idteamhome", "idteam__away", "home_goals", "away_goals")
 
 
 def _apply_changes(store: Store, changes: DataFrame) -> None:

@@ -1,5 +1,8 @@
 """Checks of the stored model. Parquet enforces no constraints, so these take their place."""
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,34 @@ class IntegrityError(ValueError):
     """A model breaks one of its keys or holds an unknown result label."""
 
 
+class _KeyColumn(NamedTuple):
+    """A column that holds the keys of table number ``domain``: as that table's own (``slot`` 0) or as a pointer."""
+
+    domain: int
+    slot: int
+    table: str
+    name: str
+
+    def use(self) -> dict[str, Column]:
+        return {"domain": F.lit(self.domain), "slot": F.lit(self.slot), "key": F.col(self.name)}
+
+    def violations(self) -> Column:
+        """Aggregate, over key values with their number of uses in each slot."""
+        if self.slot == 0:
+            broken = F.col("key").isNull() | (F.col("uses_0") > 1)
+        else:
+            broken = F.col("key").isNotNull() & (F.col("uses_0") == 0)
+        return F.sum(F.when((F.col("domain") == self.domain) & broken, F.col(f"uses_{self.slot}")))
+
+
+def _key_columns() -> Iterator[_KeyColumn]:
+    for domain, (parent, key) in enumerate(PRIMARY_KEYS.items()):
+        yield _KeyColumn(domain, 0, parent, key)
+        pointers = [pointer for pointer in FOREIGN_KEYS if pointer.parent == parent]
+        for slot, pointer in enumerate(pointers, 1):
+            yield _KeyColumn(domain, slot, pointer.table, pointer.column)
+
+
 def table_row_counts(model: Model) -> DataFrame:
     """The number of rows in each of the five main tables."""
     return stack(
@@ -27,34 +58,17 @@ def check_integrity(model: Model) -> DataFrame:
     All key columns go through one aggregation by key value, in place of seven groupings and ten
     anti-joins. Each table is scanned once for it, and a hot value shrinks before the shuffle.
     """
-    # The columns that hold each table's keys: slot 0 is its own, the others point at it.
-    slots = {
-        parent: [(parent, key), *((fk.table, fk.column) for fk in FOREIGN_KEYS if fk.parent == parent)]
-        for parent, key in PRIMARY_KEYS.items()
-    }
-    rules = [
-        (domain, slot, table, column)
-        for domain, columns in enumerate(slots.values())
-        for slot, (table, column) in enumerate(columns)
-    ]
-
-    def uses(table: str) -> DataFrame:
-        own = [(domain, slot, column) for domain, slot, holder, column in rules if holder == table]
-        return model[table].select(rows_of(*({"domain": F.lit(d), "slot": F.lit(s), "key": F.col(c)} for d, s, c in own)))
-
-    def violations(domain: int, slot: int) -> Column:
-        if slot == 0:
-            broken = F.col("key").isNull() | (F.col("uses_0") > 1)
-        else:
-            broken = F.col("key").isNotNull() & (F.col("uses_0") == 0)
-        return F.sum(F.when((F.col("domain") == domain) & broken, F.col(f"uses_{slot}"))).alias(f"rule_{domain}_{slot}")
-
-    counters = [F.count_if(F.col("slot") == slot).alias(f"uses_{slot}") for slot in range(max(map(len, slots.values())))]
-    by_key = stack(uses(table) for table in slots).groupBy("domain", "key").agg(*counters)
-    totals = by_key.agg(*(violations(domain, slot) for domain, slot, _, _ in rules))
+    columns = list(_key_columns())
+    uses = stack(
+        model[table].select(rows_of(*(column.use() for column in columns if column.table == table)))
+        for table in PRIMARY_KEYS
+    )
+    slots = sorted({column.slot for column in columns})
+    by_key = uses.groupBy("domain", "key").agg(*(F.count_if(F.col("slot") == n).alias(f"uses_{n}") for n in slots))
+    totals = by_key.agg(F.array(*(column.violations() for column in columns)).alias("violations"))
     key_rules = [
-        _rule("foreign_key" if slot else "primary_key", table, column, F.col(f"rule_{domain}_{slot}"))
-        for domain, slot, table, column in rules
+        _rule("foreign_key" if column.slot else "primary_key", column.table, column.name, F.col("violations")[index])
+        for index, column in enumerate(columns)
     ]
     odd_labels = model["resultatmatch"].where(~F.col("resultat").isin(*LABELS)).groupBy().count()
     label_rule = _rule("enum", "resultatmatch", "resultat", F.col("count"))

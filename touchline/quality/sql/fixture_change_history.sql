@@ -8,7 +8,8 @@ WITH seen AS (
 changes AS (
     SELECT * FROM seen
     QUALIFY (match_date, result, gf, ga) IS DISTINCT FROM
-            lag((match_date, result, gf, ga)) OVER (PARTITION BY league, season, team, opponent, round ORDER BY scraped_at)
+            lag((match_date, result, gf, ga))
+                OVER (PARTITION BY league, season, team, opponent, round ORDER BY scraped_at)
 )
 SELECT league, season, team, opponent, round, CAST(row_number() OVER fixture AS INTEGER) AS version_no,
        match_date, result, gf, ga, scraped_at AS valid_from, lead(scraped_at) OVER fixture AS valid_to

@@ -19,5 +19,8 @@ def league_divisions(model: Model) -> DataFrame:
     hosted = links.groupBy("node").agg(F.sum("matches").alias("hosted"))
     members = connected_components(links.select("node", "visitor"))
     divisions = members.join(hosted, "node").groupBy("component")
-    sized = divisions.agg(F.min("node").alias("division_id"), F.count("*").alias("teams"), F.sum("hosted").alias("matches"))
-    return join_null_safe(members, sized, ["component"]).selectExpr("node AS idequipe", "division_id", "teams", "matches")
+    sized = divisions.agg(
+        F.min("node").alias("division_id"), F.count("*").alias("teams"), F.sum("hosted").alias("matches")
+    )
+    placed = join_null_safe(members, sized, ["component"])
+    return placed.selectExpr("node AS idequipe", "division_id", "teams", "matches")

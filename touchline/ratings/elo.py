@@ -59,7 +59,8 @@ def _rate_in_task(pairings: pd.DataFrame) -> pd.DataFrame:
         gain = _home_gain(games[today], score[today], rating[home[today]], rating[away[today]])
         np.add.at(rating, home[today], gain)
         np.add.at(rating, away[today], -gain)
-    return pd.DataFrame({"club": clubs, "games": np.bincount(codes, np.tile(games, 2)).astype(np.int64), "rating": rating})
+    played = np.bincount(codes, np.tile(games, 2)).astype(np.int64)
+    return pd.DataFrame({"club": clubs, "games": played, "rating": rating})
 
 
 def _rate_with_joins(pairings: DataFrame) -> DataFrame:
@@ -72,6 +73,6 @@ def _rate_with_joins(pairings: DataFrame) -> DataFrame:
         hosted = by_day.where(F.col("day") == day).join(before.toDF("home", "home_rating"), "home")
         played = hosted.join(before.toDF("away", "away_rating"), "away")
         gain = _home_gain(*map(F.col, ("games", "score", "home_rating", "away_rating")))
-        changes = played.select(rows_of({"club": F.col("home"), "rating": gain}, {"club": F.col("away"), "rating": -gain}))
-        ratings = materialize(totals_by(["club"], ratings, changes))
+        changes = rows_of({"club": F.col("home"), "rating": gain}, {"club": F.col("away"), "rating": -gain})
+        ratings = materialize(totals_by(["club"], ratings, played.select(changes)))
     return ratings

@@ -24,14 +24,14 @@ def predict_match_results(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
     dates. The weights are fitted only on matches played before the latest season began, so no
     forecast has seen its own day or a later one.
     """
-    matches = materialize(matches.select("row_id", "league", "season", "team", "opponent", "match_date", "result", "gf", "ga"))
+    matches = materialize(matches.drop("kick_off", "round", "venue"))
     seasons = matches.groupBy("season").agg(F.min("match_date").alias("opening"))
     latest, opening = seasons.agg(F.max("season"), F.max_by("opening", "season")).first()
     examples = materialize(_with_form_gaps(matches))
     earlier = examples.where(F.col("season") != F.lit(latest))
     chances = fit_classifier(earlier.where(F.col("match_date") < F.lit(opening)), _FORM, "result", CODES)
     test = examples.where(F.col("season") == F.lit(latest))
-    forecasts = test.select("row_id", "result", *(chance.alias(name) for chance, name in zip(chances, CHANCES.values())))
+    forecasts = test.select("row_id", "result", *chances).toDF("row_id", "result", *CHANCES.values())
     return forecasts, _log_loss(forecasts, earlier)
 
 
@@ -46,7 +46,8 @@ def _with_form_gaps(matches: DataFrame) -> DataFrame:
     days = matches.select("league", "match_date", sides).groupBy("league", "club", "match_date")
     daily = days.agg(F.count("*").alias("games"), *(F.sum(name).alias(name) for name in _FORM))
     before = Window.partitionBy("league", "club").orderBy("match_date").rowsBetween(Window.unboundedPreceding, -1)
-    means = [or_zero(F.sum(name).over(before) / (F.sum("games").over(before) + _PRIOR_GAMES)).alias(name) for name in _FORM]
+    diluted_games = F.sum("games").over(before) + _PRIOR_GAMES
+    means = [or_zero(F.sum(name).over(before) / diluted_games).alias(name) for name in _FORM]
     form = materialize(daily.select("league", "club", "match_date", F.struct(*means).alias("form")))
 
     for side, name in (("home", "team"), ("away", "opponent")):
@@ -59,7 +60,8 @@ def _log_loss(forecasts: DataFrame, training: DataFrame) -> DataFrame:
     """The baseline always gives the training set's result shares."""
     given = F.coalesce(*(F.when(F.col("result") == code, F.col(name)) for code, name in CHANCES.items()))
     losses = forecasts.groupBy("result").agg(F.count("*").alias("matches"), F.sum(-F.log(given)).alias("loss"))
-    shares = training.groupBy("result").count().withColumn("share", F.col("count") / training.groupBy().count().scalar())
+    all_matches = training.groupBy().count().scalar()
+    shares = training.groupBy("result").count().withColumn("share", F.col("count") / all_matches)
     return losses.join(shares, "result", "left").agg(
         or_zero(F.sum("matches")).alias("test_rows"),
         (F.sum("loss") / F.sum("matches")).alias("log_loss"),

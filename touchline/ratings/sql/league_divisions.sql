@@ -2,7 +2,8 @@ WITH RECURSIVE played AS (
     SELECT idteamhome, idteam__away FROM rencontre
     WHERE idteamhome IN (SELECT idequipe FROM equipe) AND idteam__away IN (SELECT idequipe FROM equipe)
 ),
-links AS (SELECT idteamhome AS one, idteam__away AS other FROM played UNION SELECT idteam__away, idteamhome FROM played),
+links AS (SELECT idteamhome AS one, idteam__away AS other FROM played
+    UNION SELECT idteam__away, idteamhome FROM played),
 reach AS (
     SELECT idequipe, idequipe AS reached FROM equipe
     UNION

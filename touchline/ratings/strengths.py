@@ -33,13 +33,13 @@ def schedule_adjusted_ratings(model: Model) -> DataFrame:
     winner is half a point better than the loser.
     """
     pairings = materialize(_pairings(model).select("home", "away", "games", "home_wins", "away_wins"))
-    margins = pairings.selectExpr("home AS a", "away AS b", "games AS weight", "(home_wins - away_wins) / 2 AS observed")
-    strengths = fit_strengths(margins, ridge=2.0, poisson=False, tolerance=1e-10)
-    sides = (
-        {"idequipe": F.col(own), "games": F.col("games"), "wins": F.col(f"{own}_wins"), "losses": F.col(f"{other}_wins")}
-        for own, other in (("home", "away"), ("away", "home"))
+    margins = pairings.select("home", "away", "games", (F.col("home_wins") - F.col("away_wins")) / 2)
+    strengths = fit_strengths(margins.toDF("a", "b", "weight", "observed"), ridge=2.0, poisson=False, tolerance=1e-10)
+    records = totals_by(
+        ["idequipe"],
+        pairings.selectExpr("home AS idequipe", "games", "home_wins AS wins", "away_wins AS losses"),
+        pairings.selectExpr("away AS idequipe", "games", "away_wins AS wins", "home_wins AS losses"),
     )
-    records = totals_by(["idequipe"], pairings.select(rows_of(*sides)))
     return records.join(strengths.selectExpr("node AS idequipe", "0.5D + x AS rating"), "idequipe")
 
 
@@ -61,7 +61,8 @@ def team_goal_model(model: Model) -> DataFrame:
         }
         for own, other in (("home", "away"), ("away", "home"))
     )
-    fitted = fit_strengths(pairings.select(rows_of(*sides)), ridge=2.0 * GOAL_MODEL_PENALTY, poisson=True, tolerance=1e-6)
+    comparisons = pairings.select(rows_of(*sides))
+    fitted = fit_strengths(comparisons, ridge=2.0 * GOAL_MODEL_PENALTY, poisson=True, tolerance=1e-6)
     factors = fitted.select(
         F.substring_index("node", ":", -1).cast("long").alias("idequipe"),
         *(F.when(F.col("node").startswith(role), F.exp("x")).alias(role) for role in ("attack", "defence")),

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,6 +36,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -88,7 +92,10 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     spark = spark or frame.sparkSession
     folder = scratch_folder(spark, "working")
     frame.write.parquet(folder)
-    file_system(spark, folder).deleteOnExit(hadoop_path(spark, folder))
+    if (made := _short_lived.get()) is not None:
+        made.append(folder)
+    else:
+        file_system(spark, folder).deleteOnExit(hadoop_path(spark, folder))
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -96,6 +103,19 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return concurrently(frames[0].sparkSession, materialize, frames)
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the working tables made in this block at its end, so that a stream does not pile them up."""
+    made = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            file_system(spark, folder).delete(hadoop_path(spark, folder), True)
+
+
 def pin(frame: DataFrame) -> DataFrame:
     """A reliable checkpoint: it cuts the lineage and keeps the partitions and their row order."""
     shared_folder(frame.sparkSession)

@@ -10,6 +10,7 @@ from touchline.loading.cleaning import current_players
 _SKETCH_BITS = 14
 # A quantile is off by at most one part in this many, by rank.
 _QUANTILE_ACCURACY = 1000
+_MEASURES = ["mins", "gls", "xg", "age"]
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -19,8 +20,9 @@ def approx_distinct_players(player_rows: DataFrame) -> DataFrame:
     Rows are sketched once, at the finest grain. The coarser grains are unions of those sketches.
     """
     named = player_rows.where(F.col("player").isNotNull()).groupBy("season", "nation")
-    finest = named.agg(F.count("*").alias("lines"), F.hll_sketch_agg(F.xxhash64("player"), _SKETCH_BITS).alias("sketch"))
-    grain = F.when(F.grouping("season") == 1, "all").when(F.grouping("nation") == 1, "season").otherwise("season_nation")
+    sketch = F.hll_sketch_agg(F.xxhash64("player"), _SKETCH_BITS)
+    finest = named.agg(F.count("*").alias("lines"), sketch.alias("sketch"))
+    grain = F.get(F.lit(["season_nation", "season", "all"]), F.grouping("season") + F.grouping("nation"))
     rolled = finest.rollup("season", "nation").agg(
         grain.alias("grain"),
         F.sum("lines").alias("lines"),
@@ -31,10 +33,10 @@ def approx_distinct_players(player_rows: DataFrame) -> DataFrame:
 
 def approx_player_quantiles(player_rows: DataFrame) -> DataFrame:
     """Quantiles of the current minutes, goals, expected goals and ages per season and position."""
-    figures = current_players(player_rows).unpivot(["season", "pos"], ["mins", "gls", "xg", "age"], "measure", "text")
-    value = to_number("text")
-    sketched = figures.groupBy("season", "pos", "measure").agg(
-        F.count(value).alias("n"), F.percentile_approx(value, list(QUANTILES.values()), _QUANTILE_ACCURACY).alias("found")
-    )
+    numbers = current_players(player_rows).withColumns({name: to_number(name) for name in _MEASURES})
+    figures = numbers.unpivot(["season", "pos"], _MEASURES, "measure", "value")
+    value = F.col("value")
+    found = F.percentile_approx(value, list(QUANTILES.values()), _QUANTILE_ACCURACY)
+    sketched = figures.groupBy("season", "pos", "measure").agg(F.count(value).alias("n"), found.alias("found"))
     spread = {name: F.col("found")[index] for index, name in enumerate(QUANTILES)}
     return sketched.where(F.col("n") > 0).withColumns(spread).drop("found")

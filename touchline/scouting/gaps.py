@@ -27,7 +27,8 @@ def main_position(pos: Column) -> Column:
 def _examples(player_rows: DataFrame, label: str) -> DataFrame:
     """Current players who have played, with numeric figures and their ``subset``."""
     figures = [to_number(name).alias(name) for name in ("mins", "gls", "ast", "crdy", "xg")]
-    typed = current_players(player_rows).select("row_id", "season", main_position(F.col("pos")).alias("main_position"), *figures)
+    position = main_position(F.col("pos")).alias("main_position")
+    typed = current_players(player_rows).select("row_id", "season", position, *figures)
     played = materialize(typed.where(F.col("mins") > 0))
     latest = played.agg(F.max("season")).first()[0]
     subset = F.when(F.col(label).isNull(), "missing").when(F.col("season") == F.lit(latest), "test").otherwise("train")
@@ -57,9 +58,9 @@ def estimate_missing_xg(player_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     estimates = rows.where(F.col("subset") != "train").select("row_id", "subset", "xg", estimate.alias("xg_estimate"))
 
     test = estimates.where(F.col("subset") == "test").withColumn("mean", train.agg(F.avg("xg")).scalar())
-    errors = {"rmse": F.col("xg_estimate") - F.col("xg"), "baseline_rmse": F.col("mean") - F.col("xg")}
-    score = test.agg(F.count("*").alias("test_rows"), *(F.sqrt(F.avg(error**2)).alias(name) for name, error in errors.items()))
-    return estimates, score
+    guesses = {"rmse": F.col("xg_estimate"), "baseline_rmse": F.col("mean")}
+    errors = [F.sqrt(F.avg((guess - F.col("xg")) ** 2)).alias(name) for name, guess in guesses.items()]
+    return estimates, test.agg(F.count("*").alias("test_rows"), *errors)
 
 
 def predict_player_position(player_rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.text import fold_name
+from touchline.loading.cleaning import PLAYER_TEXTS
 from touchline.operators.groups import join_null_safe, stack
 from touchline.operators.similarity import one_edit_pairs
 from touchline.runtime import materialize
@@ -56,14 +57,14 @@ def _entries(player_rows: DataFrame, model: Model) -> DataFrame:
     # An age may be written as years and days, such as 25-123.
     born = leading_number("season", "^([0-9]{4})") - leading_number("age", "^ *([0-9]{2})(?![0-9])")
     is_header_line = (F.col("player") == "Player") & ~F.coalesce(F.col("age").rlike("[0-9]"), F.lit(False))
-    staged = player_rows.where(~is_header_line).select(
-        F.lit("player_rows"), "row_id", "season", "player", "team", "nation", main_position(F.col("pos")), born
-    )
+    staged = player_rows.where(~is_header_line).withColumn("born", born)
     teams = model["equipe"].join(model["saison"].withColumnRenamed("id_saison", "idsaison"), "idsaison", "left")
     squads = model["joueur"].join(teams.withColumnRenamed("idequipe", "id_equipe"), "id_equipe", "left")
-    position = main_position(F.col("position"))
-    stored = squads.select(F.lit("joueur"), "idjoueur", "annee", "nomjoueur", "nomequipe", "nationalite", position, F.lit(None))
-    return staged.union(stored).toDF("source_table", "entry_id", "season", *_MENTION).where(F.col("player").isNotNull())
+    stored = squads.withColumnsRenamed({"idjoueur": "row_id", "annee": "season", "nomequipe": "team", **PLAYER_TEXTS})
+    sources = {"player_rows": staged, "joueur": stored}
+    entries = stack(rows.withColumn("source_table", F.lit(name)) for name, rows in sources.items())
+    named = entries.where(F.col("player").isNotNull()).withColumn("position", main_position(F.col("pos")))
+    return named.select("source_table", F.col("row_id").alias("entry_id"), "season", *_MENTION)
 
 
 def _correct_spellings(mentions: DataFrame) -> DataFrame:
@@ -90,7 +91,8 @@ def _only_value(name: str) -> Column:
 
 def _fill_gaps(mentions: DataFrame) -> DataFrame:
     traits = ("nation", "position", "born")
-    spells = mentions.groupBy("name", "club").agg(F.struct(*(_only_value(name).alias(name) for name in traits)).alias("spell"))
+    certain = F.struct(*(_only_value(name).alias(name) for name in traits))
+    spells = mentions.groupBy("name", "club").agg(certain.alias("spell"))
     known = join_null_safe(mentions, spells, ["name", "club"])
     return materialize(known.withColumns({name: F.coalesce(name, f"spell.{name}") for name in traits}).drop("spell"))
 

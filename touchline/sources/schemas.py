@@ -50,6 +50,7 @@ PLAYER_HEADERS = {
     "xg": "Expected_xG",
 }
 HEADERS_BY_KIND = {"matches": FIXTURE_HEADERS, "players": PLAYER_HEADERS}
+STAGED_TABLES = {"matches": "fixture_rows", "players": "player_rows"}
 
 
 def _schema(**columns: DataType) -> StructType:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from touchline.extraction.grids import with_grids
 from touchline.extraction.links import TEAM_PATH
 from touchline.extraction.tables import filter_competition, pick_fixture_table
-from touchline.functions.values import or_zero
+from touchline.functions.values import sums
 from touchline.operators.groups import totals_by
 from touchline.runtime import materialize
 from touchline.sources.schemas import HEADERS_BY_KIND, LEAGUE_SEASON
@@ -22,8 +22,8 @@ def extract_fetched_pages(pages: DataFrame, location: str) -> DataStreamWriter:
     A refusal, an unreadable page or a late older fetch is counted, and replaces nothing.
     """
     parsed = with_grids(pages.where(F.col("url").contains(TEAM_PATH)))
-    rows = filter_competition(F.col("fixtures"), F.col("league"))
-    fetches = parsed.withColumn("fixtures", pick_fixture_table(F.col("grids"))).withColumn("fixtures", rows).drop("grids")
+    picked = parsed.withColumn("fixtures", pick_fixture_table(F.col("grids"))).drop("grids")
+    fetches = picked.withColumn("fixtures", filter_competition(F.col("fixtures"), F.col("league")))
 
     def merge(store: Store, batch: DataFrame, commit: Commit) -> None:
         # A team page's address names its season, so a crawl leaves the parts of past seasons alone.
@@ -33,22 +33,23 @@ def extract_fetched_pages(pages: DataFrame, location: str) -> DataStreamWriter:
         parts = parts_in(batch.withColumn(PART, part))
         fetched = batch.select("url", *counts, version.alias("version"))
         seen = fetched.unionByName(store.read_like("pages", fetched, parts))
-        sums = [F.sum(name).alias(name) for name in ("fetches", "errors")]
-        current = materialize(seen.groupBy("url").agg(*sums, F.max("version").alias("version")))
+        current = materialize(seen.groupBy("url").agg(*sums("fetches", "errors"), F.max("version").alias("version")))
 
         listed = batch.select("url", "page_id", *LEAGUE_SEASON, F.inline("fixtures"))
         listed = listed.unionByName(store.read_like("fixtures", listed, parts))
         fixtures = listed.join(current.select("version.page_id"), "page_id", "left_semi").select(*listed.columns)
-        commit(replace={"pages": current.withColumn(PART, part), "fixtures": fixtures.withColumn(PART, part)}, parts=parts)
+        tables = {"pages": current, "fixtures": fixtures}
+        commit(replace={name: rows.withColumn(PART, part) for name, rows in tables.items()}, parts=parts)
 
     return merge_into_store(fetches, location, merge)
 
 
 def page_summary(store: Store) -> DataFrame:
     """Per team page: its fetches, its current ``page_id``, and how many fixtures that lists and has played."""
-    listed = store.read("fixtures").groupBy("url").agg(F.count("*").alias("fixtures"), F.count("result").alias("played"))
-    pages = store.read("pages").join(listed, "url", "left")
-    return pages.select("url", "fetches", "version.page_id", *(or_zero(name).alias(name) for name in ("fixtures", "played")))
+    rows = store.read("fixtures").groupBy("url")
+    listed = rows.agg(F.count("*").alias("fixtures"), F.count("result").alias("played"))
+    pages = store.read("pages").select("url", "fetches", "version.page_id").join(listed, "url", "left")
+    return pages.fillna(0, subset=["fixtures", "played"])
 
 
 def ingest_files(deliveries: DataFrame, location: str) -> DataStreamWriter:

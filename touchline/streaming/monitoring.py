@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from touchline.extraction.links import TEAM_PATH
-from touchline.functions.values import time_slot, utc_day
+from touchline.functions.values import sums, time_slot, utc_day
 from touchline.loading.cleaning import is_incomplete_fixture
 from touchline.sources.store import Store
 from touchline.streaming.plumbing import upsert_aggregate
@@ -51,5 +51,5 @@ def crawl_sessions(store: Store) -> DataFrame:
     return runs.agg(
         F.min("first_fetch").alias("first_fetch"),
         F.max("last_fetch").alias("last_fetch"),
-        *(F.sum(name).alias(name) for name in ("fetches", "team_pages", "failed")),
+        *sums("fetches", "team_pages", "failed"),
     ).drop("run")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from touchline.runtime import materialize
+from touchline.runtime import materialize, short_lived_tables
 from touchline.sources.schemas import SCHEMAS
 from touchline.sources.store import PART, Store, parts_in
 from touchline.sources.tables import read_table, table_path
@@ -62,6 +62,7 @@ def merge_into_store(stream: DataFrame, location: str, merge: Merge) -> DataStre
     spark = stream.sparkSession
     store = Store(spark, location)
 
+    @short_lived_tables(spark)
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Even a batch that is skipped has to be computed, or the state before the sink misses it.
         # It is read back outside the stream's session, where adaptive execution may be off.
@@ -73,7 +74,9 @@ def merge_into_store(stream: DataFrame, location: str, merge: Merge) -> DataStre
     return stream.writeStream.option("checkpointLocation", f"{location}/_checkpoint").foreachBatch(apply)
 
 
-def upsert_aggregate(stream: DataFrame, location: str, table: str, keys: Sequence[str], period: str) -> DataStreamWriter:
+def upsert_aggregate(
+    stream: DataFrame, location: str, table: str, keys: Sequence[str], period: str
+) -> DataStreamWriter:
     """Keep ``table`` equal to a streaming aggregate per league, rewriting only the parts that changed."""
     settings = stream.sparkSession.conf
     for name, value in _STATE_SETTINGS.items():

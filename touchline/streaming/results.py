@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from touchline.analyses.league_tables import standings_of_matches
 from touchline.functions.results import CODES, codes_agree
 from touchline.functions.values import floor_div, is_numeric, to_count, to_date
-from touchline.loading.cleaning import MATCH, SQUAD, home_and_away_team, is_home
+from touchline.loading.cleaning import MATCH, SQUAD, home_and_away_team, is_home, is_incomplete_fixture
 from touchline.operators.groups import first_per_group, join_null_safe, newest_first, rows_at_max
 from touchline.runtime import materialize
 from touchline.sources.schemas import LEAGUE_SEASON
@@ -18,8 +18,9 @@ _MATCH_KEY = [*LEAGUE_SEASON, *MATCH]
 
 
 def _played_matches(fixture_rows: DataFrame) -> DataFrame:
-    decided = fixture_rows.where(is_home() & F.col("result").isin(*CODES)).withColumn("match_date", to_date("match_date"))
-    return decided.dropna(subset=["team", "opponent", "match_date"]).select(*_MATCH_KEY, "row_id", "result", "scraped_at")
+    decided = fixture_rows.where(is_home() & F.col("result").isin(*CODES))
+    dated = decided.withColumn("match_date", to_date("match_date")).dropna(subset=["team", "opponent", "match_date"])
+    return dated.select(*_MATCH_KEY, "row_id", "result", "scraped_at")
 
 
 def keep_standings(fixture_rows: DataFrame, location: str) -> DataStreamWriter:
@@ -59,14 +60,14 @@ def pair_mirrored_lines(fixture_rows: DataFrame, location: str, within_seconds:
     those of its own seasons and scrape times.
     """
     span = within_seconds * 1_000_000
-    decided = fixture_rows.where(F.col("venue").isin("Home", "Away")).dropna(subset=["team", "opponent", "match_date", "result"])
-    lines = decided.select(
-        *LEAGUE_SEASON, "match_date", *home_and_away_team(), "venue", "row_id", "result", F.unix_micros("scraped_at").alias("at")
-    )
+    complete = fixture_rows.where(F.col("venue").isin("Home", "Away") & ~is_incomplete_fixture())
+    read_at = F.unix_micros("scraped_at").alias("at")
+    lines = complete.select(*LEAGUE_SEASON, "match_date", *home_and_away_team(), "venue", "row_id", "result", read_at)
 
     def merge(store: Store, batch: DataFrame, commit: Commit) -> None:
         earliest, latest = batch.agg(F.min("at") - span, F.max("at") + span).first()
-        waiting = store.read_like("lines", batch, store.season_parts(batch)).where(F.col("at").between(earliest, latest))
+        stored = store.read_like("lines", batch, store.season_parts(batch))
+        waiting = stored.where(F.col("at").between(earliest, latest))
         pairs = _mirror_pairs(batch, batch.unionByName(waiting), span).union(_mirror_pairs(waiting, batch, span))
         commit(append={"lines": store.by_season(batch), "mirror_pairs": store.by_season(pairs)})
 

@@ -10,7 +10,7 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.analyses.dashboard import ALL_TEAMS, Dashboard, analysis_name
+from touchline.analyses.dashboard import ALL_TEAMS, Dashboard
 from touchline.catalog import AREAS, all_queries, queries_of
 from touchline.plans.file_load import load_csv_folder
 from touchline.plans.load import OnFault, season_counts
@@ -93,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
             one.add_argument(f"--{parameter.name.replace('_', '-')}", action=action, default=parameter.default)
 
     analysis = commands.add_parser("analysis", help="run one of the ten dashboard analyses", parents=[model])
-    analysis.add_argument("name", type=analysis_name, help="its name or its French title")
+    analysis.add_argument("name", help="its name or its French title")
     analysis.add_argument("--team", default=ALL_TEAMS)
     analysis.set_defaults(action=_run_analysis)
 

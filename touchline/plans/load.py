@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -19,8 +18,6 @@ from touchline.sources.model import SEASON_TABLES, Model, count_rows, for_storag
 from touchline.sources.schemas import LEAGUE_SEASON
 from touchline.sources.store import Store, Tables
 
-log = logging.getLogger(__name__)
-
 QUARANTINE = "quarantine"
 OnFault = Literal["quarantine", "skip_season", "fail"]
 
@@ -67,14 +64,13 @@ def load_model(
     elif on_fault != "quarantine":
         raise ValueError(f"unknown way to handle faults: {on_fault!r}")
 
-    held = stack(store.read(table).select(*LEAGUE_SEASON) for table in SEASON_TABLES)
+    held = stack(store.read(table).select(*LEAGUE_SEASON) for table in SEASON_TABLES).distinct()
     if held.join(staged.loads(), list(LEAGUE_SEASON), "left_anti").isEmpty():
         model = build_model(staged, LineKeys(), placeholder_stats=placeholder_stats)
         require_integrity(model)
         store.commit(replace={**for_storage(store, model), **reports})
     else:
         _replace_seasons(store, staged, placeholder_stats, reports)
-    log.info("loaded version %d of the model at %s", store.version, store.location)
 
 
 def fault_counts(quarantine: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ link, and ``Source``, ``Link`` and ``Row`` for its league page, link and table r
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +37,7 @@ MAX_PLAYER_COLUMNS = 500
 OTHER_CELLS = "Other"
 
 
-def write_staging(visits: DataFrame, staging: CsvStore, kinds: Iterable[str] = HEADERS_BY_KIND) -> None:
+def write_staging(visits: DataFrame, staging: CsvStore, kinds: Collection[str] = HEADERS_BY_KIND) -> None:
     """Replace the staged ``matches`` and ``players`` by those of materialized ``visits``.
 
     Columns without any value are left out. A kind without rows is not written, so a failed crawl
@@ -47,7 +47,8 @@ def write_staging(visits: DataFrame, staging: CsvStore, kinds: Iterable[str] = H
     found = {kind: lines for kind in kinds if (lines := builders[kind](visits)) is not None}
     if found:
         staging.commit(replace=found)
-    log.info("staged %s at %s", " and ".join(found) or "nothing", staging.location)
+    for kind in set(kinds) - set(found):
+        log.warning("found no %s to stage at %s", kind, staging.location)
 
 
 def write_report(visits: DataFrame, reports: Store) -> None:

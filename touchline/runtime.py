@@ -74,7 +74,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def hadoop_path(spark: SparkSession, path: str):
-    return spark._jvm.org.apache.hadoop.fs.Path(path)
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
 
 def file_system(spark: SparkSession, path: str):

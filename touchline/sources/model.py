@@ -52,21 +52,18 @@ def open_model(spark: SparkSession, location: str, competition: str | None = Non
     The location is either a store that a load has written or a folder of plain Parquet tables.
     """
     store = Store(spark, location)
-    wanted = {name: value for name, value in zip(LEAGUE_SEASON, (competition, season)) if value is not None}
+    filters = {"league": competition, "nomcompetition": competition, "season": season, "annee": season}
+    wanted = {column: value for column, value in filters.items() if value is not None}
     if "equipe" in store:
-        parts = None
-        if len(wanted) == len(LEAGUE_SEASON):
-            parts = store.season_parts(spark.sql("SELECT :league AS league, :season AS season", args=wanted))
-        model = stored_model(store, parts)
+        model = stored_model(store, store.parts_of(competition, season) if wanted else None)
     else:
         plain = LazyModel(lambda table: read_table(spark, location, table))
         model = with_seasons(plain) if wanted else plain
 
     def narrowed(table: str) -> DataFrame:
         frame = model[table]
-        names = {**wanted, "nomcompetition": competition, "annee": season}
-        for column, value in names.items():
-            if value is not None and column in frame.columns:
+        for column, value in wanted.items():
+            if column in frame.columns:
                 frame = frame.where(F.col(column) == value)
         return frame.select(*MODEL_SCHEMAS[table].names)
 

@@ -13,6 +13,7 @@ change to one season carries the other folders over unread. Nothing is ever dele
 
 from __future__ import annotations
 
+import fnmatch
 import json
 import logging
 import uuid
@@ -90,8 +91,17 @@ class Store:
         return self.read(table, parts) if table in self else batch.limit(0)
 
     def season_parts(self, frame: DataFrame) -> set[str]:
+        """The parts that hold the league seasons of a frame's rows."""
         return parts_in(self.by_season(frame))
 
+    def parts_of(self, league: str | None, season: str | None) -> set[str]:
+        """The parts that may hold one league, one season or one league season; None stands for any."""
+        one = self.spark.range(1).select(F.lit(league or "").alias("league"), F.lit(season or "").alias("season"))
+        year, bucket = self.by_season(one).first()[PART].split("-")
+        pattern = f"{'*' if season is None else year}-{'*' if league is None else bucket}"
+        held = {part for table in self._manifest["tables"].values() for part, _ in table["folders"] if part}
+        return set(fnmatch.filter(held, pattern))
+
     def commit(
         self,
         *,
@@ -117,6 +127,7 @@ class Store:
             schema = StructType([field for field in frame.schema if field.name != PART])
             tables[name] = {"schema": schema.jsonValue(), "folders": kept + folders}
         self._publish(tables=tables, progress={**self.progress, **(progress or {})})
+        log.info("published %s in %s/%s", ", ".join(frames), self.location, attempt)
 
     def create(self, schemas: Mapping[str, StructType]) -> None:
         """Declare those of the tables that do not exist yet, as empty ones."""
@@ -187,7 +198,6 @@ def publish(table: str, frame: DataFrame, location: str | None = None) -> DataFr
     """Write one table to the store at ``location``, by default a new scratch folder, and read it back."""
     store = Store(frame.sparkSession, location or scratch_folder(frame.sparkSession, table))
     store.commit(replace={table: frame})
-    log.info("wrote %s to %s", table, store.location)
     return store.read(table)
 
 
@@ -204,4 +214,4 @@ def parts_in(frame: DataFrame) -> set[str]:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    return spark.range(1).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+    return spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")

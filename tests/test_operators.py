@@ -88,7 +88,7 @@ def test_overlapping_sets_are_all_found(spark, threshold):
         if (a < 70) == (b < 70) and Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= threshold
     ]
     assert float(threshold) in [overlap for *_, overlap in expected]
-    members = [(n < 70, n, item) for n, items in sets.items() for item in [*items, 0]]
+    members = [(n < 70, n, item) for n, items in sets.items() for item in items]
     assert_rows(
         overlapping_sets(spark.createDataFrame(members, "key boolean, set_id long, item long"), ["key"], threshold),
         expected,

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from touchline.analyses.dashboard import CHARTS
 from touchline.catalog import all_queries
+from touchline.operators.groups import rows_at_max
 
 QUERIES = all_queries()
 
@@ -46,3 +48,21 @@ def test_latest_fetch_is_chosen_without_reading_bodies(plan_of):
 def test_pages_are_parsed_once(plan_of):
     assert plan_of("extract_table_cells").count("MapInArrow") == 1
     assert plan_of("team_links").count("ArrowEvalPython") == 1
+
+
+def test_hot_key_is_split_when_an_aggregate_is_joined_back(spark, configure, capsys):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        }
+    )
+    team = F.when(F.col("id") < 20_000, 0).when(F.col("id") < 59_999, F.col("id"))
+    rows = spark.range(0, 60_000, 1, 12).select("id", team.alias("team"), F.lit(1).alias("scrape"))
+    newest = rows_at_max(rows, ["team"], "scrape")
+    assert len(newest.collect()) == 60_000
+    newest.explain()
+    assert "skew=true" in capsys.readouterr().out

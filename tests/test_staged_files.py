@@ -1,5 +1,8 @@
 """Delivered CSV files, read and profiled, against the standard library's reader."""
 
+import csv
+import io
+import random
 from collections import Counter
 
 import pytest
@@ -11,6 +14,8 @@ from touchline.loading.cleaning import PLACEHOLDER_STATS
 from touchline.plans.queries import load_staged_files
 from touchline.quality import queries as quality
 from touchline.quality.profiles import REQUIRED_HEADERS
+from touchline.runtime import MAX_FILE_BYTES
+from touchline.sources import csv_folder
 from touchline.sources.schemas import HEADERS_BY_KIND
 from touchline.sources.staged_files import read_files
 from touchline.sources.store import Store
@@ -104,3 +109,36 @@ def test_long_fields_and_stray_quotes(spark):
         frame(spark, "staging_files", [{"file_id": 1, "kind": "players", "content": content}]), "players"
     )
     assert_rows(accepted.select("player", "team"), [(long_name, "Alder"), ("Di 5'10\"", "Birch"), (None, None)])
+
+
+@pytest.fixture
+def large_file(tmp_path, configure, monkeypatch):
+    """A place for a file that counts as large, and is read in blocks that end inside its fields."""
+    configure({MAX_FILE_BYTES: "100", "spark.sql.files.maxPartitionBytes": "200"})
+    monkeypatch.setattr(csv_folder, "RECORDS_PER_PIECE", 7)
+    season = tmp_path / "North 1+2 100%" / "2024-2025"
+    season.mkdir(parents=True)
+    return season / "players.csv"
+
+
+def test_large_file_is_cut_between_records(spark, large_file, tmp_path):
+    rng = random.Random(8)
+    names = ["Di", 'Cy "Ace" Oke', "two\r\nlines", '"\n\n"', "many\n" * 90, ""]
+    text = io.StringIO()
+    csv.writer(text).writerows([[], ["Player", "Team"], *([rng.choice(names), n] * (n % 9 > 0) for n in range(120))])
+    large_file.write_bytes(text.getvalue().encode("utf-8-sig"))
+    large_file.with_name("matches.csv").write_text("Team\nAlder\n")
+
+    small, *pieces = csv_folder.read_csv_folder(spark, str(tmp_path)).orderBy("file_id").collect()
+    assert small[1:] == ("matches.csv", "matches", "North 1+2 100%", "2024-2025", "Team\nAlder\n")
+    records = [plain.read_csv(piece.content)[1] for piece in pieces]
+    assert set(map(len, records[:-1])) == {7}
+    assert sum(records, []) == plain.read_csv(text.getvalue())[1]
+
+
+def test_large_file_with_an_unclosed_quote_is_refused(spark, large_file, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_folder, "_MOST_LINES_PER_PIECE", 20)
+    # Deliberately corrupted for the test.
+    large_file.write_text('Player,Team\n"Di,Alder\n' + "Bo,Alder\n" * 30)
+    with pytest.raises(ValueError, match="never closed"):
+        csv_folder.read_csv_folder(spark, str(tmp_path))

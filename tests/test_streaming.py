@@ -121,3 +121,9 @@ def test_backfills_take_several_batches_and_can_be_run_again(spark, sample, tmp_
     for _ in range(2):
         assert_rows(queries.stream_file_ingest(spark, sample, str(tmp_path)), expected_intake(sample))
     assert Store(spark, str(tmp_path)).progress["batch_id"] > 0
+
+
+def test_tables_ahead_of_their_checkpoint_stop_the_stream(spark, awkward, tmp_path):
+    Store(spark, str(tmp_path)).commit(progress={"batch_id": 5})
+    with pytest.raises(StreamingQueryException, match="ahead of their checkpoint"):
+        queries.stream_new_results(spark, awkward, str(tmp_path))

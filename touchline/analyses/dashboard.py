@@ -17,7 +17,7 @@ from touchline.functions.results import record
 from touchline.functions.values import rounded_ratio, sums, wide_sum
 from touchline.operators.groups import join_null_safe, rows_at_max, rows_of, top_per_group
 from touchline.operators.ordering import number_rows
-from touchline.runtime import materialize_all
+from touchline.runtime import materialize, materialize_all
 from touchline.sources.model import Model
 
 ALL_TEAMS = "All Teams"
@@ -75,7 +75,10 @@ class Dashboard:
         return getattr(self, analysis_name(name_or_title))()
 
     def share_inputs(self) -> Dashboard:
-        """Compute once the totals that several analyses start from, before running many of them."""
+        """Compute once the rows and totals that several analyses start from, before running many of them."""
+        if self.team is not None:
+            self._players, self._results = materialize_all(self._players, self._results)
+            self._statistics = materialize(self._statistics)
         self._player_totals, self._team_totals = materialize_all(self._player_totals, self._team_totals)
         return self
 
@@ -174,7 +177,7 @@ class Dashboard:
         return self._narrow(self.model["resultatmatch"], self._teams, "idequipe")
 
     def _narrow(self, rows: DataFrame, owners: DataFrame, key: str) -> DataFrame:
-        return rows if self.team is None else rows.join(owners, key, "left_semi")
+        return rows if self.team is None else join_null_safe(rows, owners, [key], "left_semi")
 
     @cached_property
     def _player_totals(self) -> DataFrame:

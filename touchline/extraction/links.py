@@ -17,7 +17,7 @@ TEAM_PATH = "/squads/"
 def latest_fetches(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     """The latest fetch of each url, or of each one in ``urls``. The choice is made without reading bodies."""
     latest = pages.groupBy("url").agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
-    wanted = latest if urls is None else latest.join(urls, "url", "left_semi")
+    wanted = latest if urls is None else latest.join(urls.select("url").distinct(), "url", "left_semi")
     return pages.join(wanted.select("page_id"), "page_id", "left_semi")
 
 

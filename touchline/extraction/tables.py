@@ -25,7 +25,7 @@ def flatten_headers(header_rows: Column) -> Column:
         return F.zip_with(names, level, lambda above, text: F.coalesce(F.concat(above, F.lit("_"), text), above, text))
 
     joined = F.aggregate(header_rows, F.array().cast("array<string>"), add_level)
-    return F.transform(joined, lambda name: F.trim(name, F.lit("_")))
+    return F.transform(joined, lambda name: F.btrim(name, F.lit("_")))
 
 
 def find_key_column(names: Column) -> Column:

@@ -7,7 +7,7 @@ always names the columns that identify it.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -74,10 +74,9 @@ class Screened:
         return rows.where(F.col("reason").isNotNull())
 
     def without(self, loads: DataFrame) -> Screened:
-        fixtures, players, teams = (
-            frame.join(loads, list(self.load), "left_anti") for frame in (self.fixtures, self.players, self.teams)
-        )
-        return replace(self, fixtures=fixtures, players=players, teams=teams)
+        """The same rows, less all those of the given loads."""
+        frames = (self.fixtures, self.players, self.teams)
+        return Screened(*(join_null_safe(frame, loads, self.load, "left_anti") for frame in frames), self.load)
 
 
 class Dimensions(NamedTuple):
@@ -118,8 +117,9 @@ def build_dimensions(teams: DataFrame, keys: Keys, load: Sequence[str], stored:
 
     (league_keys, competition), (season_keys, saison) = concurrently(teams.sparkSession, dimension, _STAGED_NAMES)
     loads = teams.select(*load).distinct()
-    keyed = loads.join(league_keys, league_keys.columns[:-1]).join(season_keys, season_keys.columns[:-1])
-    return Dimensions(keyed.withColumnRenamed("id_saison", "idsaison"), competition, saison)
+    for lookup in (league_keys, season_keys):
+        loads = join_null_safe(loads, lookup, [name for name in load if name in lookup.columns])
+    return Dimensions(loads.withColumnRenamed("id_saison", "idsaison"), competition, saison)
 
 
 def build_players(players: DataFrame, teams: DataFrame, keys: Keys, load: Sequence[str] = LEAGUE_SEASON) -> DataFrame:
@@ -139,11 +139,11 @@ def build_matches(home_rows: DataFrame, teams: DataFrame, keys: Keys, load: Sequ
     return keys.assign(placed, "rencontre", load).withColumnsRenamed({"match_date": "date_match", "kick_off": "heure"})
 
 
-def build_match_results(matches: DataFrame, keys: Keys, numbered_by: str = "idmatch_") -> DataFrame:
+def build_match_results(matches: DataFrame, home_key: Column) -> DataFrame:
     """Both sides of every match. The away side mirrors the home row, so the two can never disagree."""
     home = {
         "side": F.lit("home"),
-        "idresultat": keys.result_key(F.col(numbered_by), 0),
+        "idresultat": home_key,
         "idequipe": F.col("idteamhome"),
         "nomequipe": F.col("team"),
         "butsmarques": F.col("gf"),
@@ -152,7 +152,7 @@ def build_match_results(matches: DataFrame, keys: Keys, numbered_by: str = "idma
     }
     away = {
         "side": F.lit("away"),
-        "idresultat": keys.result_key(F.col(numbered_by), 1),
+        "idresultat": home_key + 1,
         "idequipe": F.col("idteam__away"),
         "nomequipe": F.col("opponent"),
         "butsmarques": F.col("ga"),
@@ -181,5 +181,5 @@ def build_model(staged: Screened, keys: Keys, stored: Model | None = None, place
         "joueur": players,
         "statistiquejoueur": players,
         "rencontre": matches,
-        "resultatmatch": build_match_results(matches, keys),
+        "resultatmatch": build_match_results(matches, keys.home_result_key(F.col("idmatch_"))),
     }

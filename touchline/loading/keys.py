@@ -29,8 +29,8 @@ class Keys(Protocol):
     def statistics_key(self, player_key: Column) -> Column:
         """The key of the statistics row of a player keyed by ``assign``."""
 
-    def result_key(self, match_key: Column, side: int) -> Column:
-        """The key of the home (0) or away (1) result of a match keyed by ``assign``."""
+    def home_result_key(self, match_key: Column) -> Column:
+        """The key of the home result of a match keyed by ``assign``. The away result has the next one."""
 
 
 class LineKeys:
@@ -46,8 +46,8 @@ class LineKeys:
     def statistics_key(self, player_key: Column) -> Column:
         return player_key
 
-    def result_key(self, match_key: Column, side: int) -> Column:
-        return F.shiftleft(match_key, 1) + side
+    def home_result_key(self, match_key: Column) -> Column:
+        return F.shiftleft(match_key, 1)
 
 
 @dataclass(frozen=True)
@@ -71,8 +71,8 @@ class ConsecutiveKeys:
     def statistics_key(self, player_key: Column) -> Column:
         return player_key - self.highest["joueur"] + self.highest["statistiquejoueur"]
 
-    def result_key(self, match_key: Column, side: int) -> Column:
-        return (match_key - self.highest["rencontre"]) * 2 - 1 + side + self.highest["resultatmatch"]
+    def home_result_key(self, match_key: Column) -> Column:
+        return (match_key - self.highest["rencontre"]) * 2 - 1 + self.highest["resultatmatch"]
 
 
 def _keys_in(rows: DataFrame, table: str) -> DataFrame:

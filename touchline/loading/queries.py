@@ -89,7 +89,8 @@ def load_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_match_results(spark: SparkSession, data_dir: str, with_keys: bool = False) -> DataFrame:
     """The home and the away result of every match; ``with_keys`` shows their own, match and team keys too."""
-    results = building.build_match_results(_keyed_matches(spark, data_dir), LineKeys())
+    matches = _keyed_matches(spark, data_dir)
+    results = building.build_match_results(matches, LineKeys().home_result_key(matches["idmatch_"]))
     keys = ["idresultat", "idmatch", "idequipe"] if with_keys else []
     return results.select(
         "row_id", "side", *LEAGUE_SEASON, "nomequipe", "butsmarques", "butsconcedes", "resultat", *keys

@@ -26,7 +26,11 @@ def rows_of(*variants: Mapping[str, Column]) -> Column:
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which null keys match each other. The left side's key columns are kept."""
+    """An equi-join in which null keys match each other. The left side's key columns are kept.
+
+    This is also how an aggregate is joined back to its rows. A plain join would run in the stage
+    that finishes the aggregate, where adaptive execution cannot split a hot key.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

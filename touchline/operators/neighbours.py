@@ -3,7 +3,7 @@
 Points are sorted along a Z-order curve. A point's neighbours on the curve give a radius within
 which its true neighbours must lie. Stretches of the curve, nested like the nodes of a tree, have
 bounding boxes, and the point descends only into boxes that its radius reaches. So it is compared
-with a few dozen points, however large or crowded its group is.
+only with points close by, however large or crowded its group is.
 """
 
 from __future__ import annotations

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchline.loading.building import Screened, build_model
 from touchline.loading.cleaning import newest_scrape
 from touchline.loading.keys import ConsecutiveKeys
+from touchline.operators.groups import join_null_safe
 from touchline.operators.ordering import number_rows
 from touchline.plans.load import QUARANTINE
 from touchline.runtime import materialize
@@ -38,7 +39,7 @@ def append_runs(store: Store, fixture_rows: DataFrame, player_rows: DataFrame, s
     if FINISHED_RUNS in store and runs.isEmpty():
         return
 
-    due = [newest_scrape(rows.join(runs, RUN, "left_semi"), RUN) for rows in (fixture_rows, player_rows)]
+    due = [newest_scrape(join_null_safe(rows, runs, RUN, "left_semi"), RUN) for rows in (fixture_rows, player_rows)]
     staged = Screened.of(*due, RUN)
     model = build_model(staged, ConsecutiveKeys.after(stored_model(store)))
     teams = model["equipe"].groupBy(*RUN)

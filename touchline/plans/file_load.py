@@ -12,16 +12,11 @@ from touchline.plans.load import OnFault, load_model
 from touchline.plans.scrape import read_staging
 from touchline.quality.profiles import missing_columns, null_profile
 from touchline.runtime import concurrently, materialize
+from touchline.sources.csv_folder import read_csv_folder
 from touchline.sources.csv_output import CsvStore
 from touchline.sources.model import create_model
 from touchline.sources.schemas import HEADERS_BY_KIND, LEAGUE_SEASON
-from touchline.sources.staged_files import (
-    bind_records,
-    distinct_files,
-    parse_records,
-    read_csv_folder,
-    rejected_records,
-)
+from touchline.sources.staged_files import bind_records, distinct_files, parse_records, rejected_records
 from touchline.sources.store import Store
 
 
@@ -42,7 +37,7 @@ def load_deliveries(deliveries: DataFrame, location: str, on_fault: OnFault = "q
     """Load a table of delivered files into the model at ``location``; a repeated delivery counts once.
 
     Beside the model and its quarantine, the store gets ``null_profile``, ``missing_columns`` and
-    ``rejected_records``.
+    ``rejected_records``, and ``files`` to look up the name behind a ``file_id``.
     """
     spark = deliveries.sparkSession
     files = materialize(distinct_files(deliveries))
@@ -54,6 +49,7 @@ def load_deliveries(deliveries: DataFrame, location: str, on_fault: OnFault = "q
     fixture_rows, player_rows = concurrently(spark, in_file_order, ["matches", "players"])
     uncleaned = {kind: bind_records(records, kind).select(*columns) for kind, columns in HEADERS_BY_KIND.items()}
     reports = {
+        "files": deliveries.drop("content").dropDuplicates(["file_id"]),
         "null_profile": null_profile(uncleaned),
         "missing_columns": missing_columns(files),
         "rejected_records": rejected_records(records),

@@ -10,6 +10,7 @@ from touchline.loading.building import build_dimensions, build_match_results, bu
 from touchline.loading.cleaning import MATCH, PLAYER_MEASURES, SQUAD, screen_players, typed_players
 from touchline.loading.keys import ConsecutiveKeys
 from touchline.operators.groups import first_per_group, join_null_safe, newest_first, stack
+from touchline.operators.ordering import number_rows
 from touchline.runtime import materialize
 from touchline.sources.model import Model, for_storage, stored_model
 from touchline.sources.schemas import LEAGUE_SEASON
@@ -69,10 +70,8 @@ def _apply_changes(store: Store, changes: DataFrame) -> None:
     teams, added = _teams_for(inserts, model, keys)
     added["rencontre"] = build_matches(inserts, teams, keys)
     played = stack([added["rencontre"], updates.withColumnRenamed("stored_id", "idmatch_")])
-    # Results are numbered by the order of the changes, since corrected matches have old keys.
-    turns = keys.assign(played.withColumnRenamed("idmatch_", "match_key"), "rencontre", _SEASON)
-    numbered = turns.withColumnRenamed("idmatch_", "turn").withColumnRenamed("match_key", "idmatch_")
-    added["resultatmatch"] = build_match_results(numbered, keys, numbered_by="turn")
+    home_key = F.col("turn") * 2 - 1 + keys.highest["resultatmatch"]
+    added["resultatmatch"] = build_match_results(number_rows(played.orderBy("row_id"), "turn"), home_key)
 
     corrected = updates.select(F.col("stored_id").alias("idmatch"))
     outdated = model["resultatmatch"].join(corrected, "idmatch", "left_semi")

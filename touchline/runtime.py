@@ -18,7 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_WINDOW_ROWS = "spark.touchline.maxWindowRows"
 MAX_COMPONENT_EDGES = "spark.touchline.maxComponentEdges"
 MAX_BROADCAST_ROWS = "spark.touchline.maxBroadcastRows"
-_DEFAULT_LIMITS = {MAX_WINDOW_ROWS: 100_000, MAX_COMPONENT_EDGES: 1_000_000, MAX_BROADCAST_ROWS: 200_000}
+MAX_FILE_BYTES = "spark.touchline.maxFileBytes"
+_DEFAULT_LIMITS = {
+    MAX_WINDOW_ROWS: 100_000,
+    MAX_COMPONENT_EDGES: 1_000_000,
+    MAX_BROADCAST_ROWS: 200_000,
+    MAX_FILE_BYTES: 4_000_000,
+}
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",

@@ -32,6 +32,8 @@ class CsvStore(Store):
         return [(None, folder)]
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        # Scraped headers may repeat or differ only in case, so the columns are read by position.
-        numbered = StructType([StructField(f"_{index}", field.dataType) for index, field in enumerate(schema)])
-        return self.spark.read.csv(folders, schema=numbered, multiLine=True, **_DIALECT).toDF(*schema.names)
+        # Scraped headers may repeat or differ only in case; such a table is read under numbers.
+        readable = schema
+        if len({name.lower() for name in schema.names}) < len(schema):
+            readable = StructType([StructField(f"_{index}", field.dataType) for index, field in enumerate(schema)])
+        return self.spark.read.csv(folders, schema=readable, multiLine=True, **_DIALECT).toDF(*schema.names)

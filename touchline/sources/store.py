@@ -16,6 +16,7 @@ from __future__ import annotations
 import fnmatch
 import json
 import logging
+import re
 import uuid
 from collections import Counter
 from collections.abc import Collection, Mapping
@@ -30,6 +31,7 @@ from touchline.runtime import concurrently, file_system, hadoop_path, scratch_fo
 log = logging.getLogger(__name__)
 
 PART = "part"
+_ATTEMPT = re.compile("[0-9]{8}-[0-9a-f]{8}")
 _CORES_PER_BUCKET = 16
 _MOST_FOLDERS_PER_PART = 64
 
@@ -146,7 +148,7 @@ class Store:
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes, for a retention job to remove once no reader needs them."""
         used = {folder.split("/")[0] for table in self._manifest["tables"].values() for _, folder in table["folders"]}
-        settled = [name for name in self._list("") if name[:8].isdigit() and int(name[:8]) <= self.version]
+        settled = [name for name in self._list("") if _ATTEMPT.fullmatch(name) and int(name[:8]) <= self.version]
         return [f"{self.location}/{name}" for name in settled if name not in used]
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:

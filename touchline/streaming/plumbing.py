@@ -67,7 +67,10 @@ def merge_into_store(stream: DataFrame, location: str, merge: Merge) -> DataStre
         # Even a batch that is skipped has to be computed, or the state before the sink misses it.
         # It is read back outside the stream's session, where adaptive execution may be off.
         rows = materialize(batch, spark)
-        if batch_id > store.progress.get("batch_id", -1):
+        applied = store.progress.get("batch_id", -1)
+        if batch_id < applied:
+            raise RuntimeError(f"the tables at {location} are ahead of their checkpoint; start at a new location")
+        if batch_id > applied:
             merge(store, rows, partial(store.commit, progress={"batch_id": batch_id}))
             store.compact()
 

@@ -114,14 +114,17 @@ def test_staged_fixtures_equal_the_plain_version(spark, data_dir, pages):
     assert_rows(jobs.scrape_fixtures_to_staging(spark, data_dir), expected)
 
 
-def test_report_equals_the_plain_version(spark, data_dir, pages):
-    expected = []
+def test_report_and_refetch_list_equal_the_plain_version(spark, data_dir, pages):
+    expected, failed = [], set()
     for link, page in plain.visits(pages):
         players, fixtures = (len(plain.squad(page)), len(plain.fixtures(page, link["league"]))) if page else (0, 0)
         found = [["nothing_found", "no_players"], ["no_fixtures", "ok"]][players > 0][fixtures > 0]
         status = "not_fetched" if not page else "no_body" if page["html"] is None else found
         expected.append((link["page_id"], link["link_pos"], link["league"], link["team"], status, players, fixtures))
+        if status != "ok":
+            failed.add((link["href"], link["league"], link["season"], status))
     assert_rows(jobs.extraction_report(spark, data_dir), expected)
+    assert_rows(queries.pages_to_refetch(spark, data_dir), failed)
 
 
 def test_chain_gives_the_standings_of_the_scraped_rows(spark, data_dir, pages, tmp_path):
@@ -153,9 +156,10 @@ def test_odd_anchors(spark):
 
 
 def test_unclosed_and_nested_tables_are_read(spark):
-    markup = "<table><tr><th>A<th>B<tr><td>1<td><table><td>inner</table>2<tr><td colspan=x>3"
+    markup = "<table><tr><th>A<th>B<tr><td>1<td><table><td>inner</table>2</td><td>4<tr><td colspan=x>3"
     cells = tables.extract_table_cells(frame(spark, "site_pages", [{"page_id": 1, "html": markup}])).drop("page_id")
-    assert_rows(cells, [(0, 0, 0, "A", "1"), (0, 0, 1, "B", "2"), (0, 1, 0, "A", "3"), (1, 0, 0, None, "inner")])
+    outer = [(0, 0, 0, "A", "1"), (0, 0, 1, "B", "2"), (0, 0, 2, None, "4"), (0, 1, 0, "A", "3")]
+    assert_rows(cells, [*outer, (1, 0, 0, None, "inner")])
 
 
 def test_failing_page_is_reported_and_stops_nothing(spark, site, visited, tmp_path):

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.extraction import links, tables
+from touchline.extraction import links, tables, visits
 from touchline.sources.tables import read_pages, read_table
 
 
@@ -21,6 +21,11 @@ def scraped_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.scraped_aliases(read_table(spark, data_dir, "site_pages"))
 
 
+def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses of team pages that are missing, refused or incomplete, for the crawler to fetch again."""
+    return visits.pages_to_refetch(visits.visit_teams(read_pages(spark, data_dir)))
+
+
 def extract_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled cells of every table on every fetched page."""
     return tables.extract_table_cells(read_pages(spark, data_dir).select("page_id", "html"))

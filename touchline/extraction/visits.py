@@ -67,7 +67,7 @@ def extraction_report(visits: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     findings = {"status": status, "players": players, "fixtures": fixtures}
-    return visits.withColumns(findings).select(*LINK, *TEAM, *findings, "error")
+    return visits.withColumns(findings).select(*LINK, *TEAM, *findings, "url", "error")
 
 
 def extraction_totals(report: DataFrame) -> DataFrame:
@@ -79,3 +79,9 @@ def extraction_totals(report: DataFrame) -> DataFrame:
         F.count("error").alias("errors"),
     )
     return totals.fillna({"status": "all"})
+
+
+def pages_to_refetch(visits: DataFrame) -> DataFrame:
+    """The next crawl's work list: each linked team page that did not give both players and fixtures."""
+    failed = extraction_report(visits).where(F.col("status") != "ok")
+    return failed.select("url", *LEAGUE_SEASON, "status").distinct()

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 # Scheme, authority, path, query and fragment. Each keeps its delimiter, so that an absent part
 # (empty text) differs from an empty one (the delimiter alone).
-_PARTS = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?"
+_SITE = r"^([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?"
+_PARTS = rf"(?s){_SITE}([^?#]*)(\?[^#]*)?(#.*)?"
 
 
-def _parts(url: Column) -> list[Column]:
-    return [F.regexp_extract(url, _PARTS, group) for group in range(1, 6)]
+def _parts(url: Column) -> Column:
+    return F.array(*(F.regexp_extract(url, _PARTS, group) for group in range(1, 6)))
 
 
 def _follow_segment(path: Column, segment: Column) -> Column:
@@ -25,8 +26,17 @@ def _without_dot_segments(path: Column) -> Column:
 
 def resolve_url(base: Column, href: Column) -> Column:
     """The absolute target of ``href`` on the page at ``base``; null for a null ``href``."""
-    base_scheme, base_authority, base_path, base_query, _ = _parts(base)
-    scheme, authority, path, query, fragment = _parts(href)
+    # Most links start at the site's root and need no more than its address put before them.
+    from_root = href.startswith("/") & ~href.startswith("//") & ~href.contains("/.")
+    site = F.regexp_extract(base, _SITE, 0)
+    # Passing the parts through a lambda has them extracted once, not again in every branch.
+    both = F.array(F.array(_parts(base), _parts(href)))
+    return F.when(from_root, F.concat(site, href)).otherwise(F.transform(both, _combined)[0])
+
+
+def _combined(both: Column) -> Column:
+    base_scheme, base_authority, base_path, base_query = (both[0][index] for index in range(4))
+    scheme, authority, path, query, fragment = (both[1][index] for index in range(5))
     own_host = (scheme != "") | (authority != "")
     same_page = ~own_host & (path == "")
     folder = F.when(base_path == "", "/").otherwise(F.regexp_replace(base_path, r"[^/]+\z", ""))

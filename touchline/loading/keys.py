@@ -13,7 +13,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.groups import stack
+from touchline.operators.groups import rows_of, stack
 from touchline.operators.ordering import number_rows
 from touchline.sources.model import Model
 from touchline.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS
@@ -21,6 +21,9 @@ from touchline.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 # The order of a load's teams: those with a list of their own, then those known only as opponents.
 FIRST_SEEN = ("role", "row_id")
 
+# Stored keys are looked at in ranges of 2 ** _RANGE_BITS values, more than any load needs.
+_RANGE_BITS = 48
+
 
 class Keys(Protocol):
     def assign(self, rows: DataFrame, table: str, load: Sequence[str]) -> DataFrame:
@@ -58,10 +61,15 @@ class ConsecutiveKeys:
 
     @classmethod
     def after(cls, model: Model) -> ConsecutiveKeys:
-        """Start above every stored key and every foreign key, so that no new row adopts an orphan."""
-        used = stack(_keys_in(model[table], table) for table in PRIMARY_KEYS)
-        highest = used.agg(*(F.greatest(F.max(table), F.lit(0)).alias(table) for table in PRIMARY_KEYS))
-        return cls(highest.first().asDict())
+        """Continue after the stored keys and the foreign keys to them, so that no new row adopts an orphan.
+
+        A stray key far above the rest is left behind, since counting on from it could overflow.
+        """
+        used = stack(_keys_in(model[table], table) for table in PRIMARY_KEYS).where(F.col("key") > 0)
+        ranges = {table: {0: 0} for table in PRIMARY_KEYS}
+        for table, number, key in used.groupBy("table", F.shiftright("key", _RANGE_BITS)).max("key").collect():
+            ranges[table][number] = key
+        return cls({table: _before_free_range(highest) for table, highest in ranges.items()})
 
     def assign(self, rows: DataFrame, table: str, load: Sequence[str]) -> DataFrame:
         key = PRIMARY_KEYS[table]
@@ -76,9 +84,10 @@ class ConsecutiveKeys:
 
 
 def _keys_in(rows: DataFrame, table: str) -> DataFrame:
-    """Each row's own key and the highest one it points to in each other table, under those tables' names."""
-    keys = {table: F.col(PRIMARY_KEYS[table])}
-    for holder, column, parent in FOREIGN_KEYS:
-        if holder == table:
-            keys[parent] = F.greatest(column, keys.get(parent, F.lit(0)))
-    return rows.select(*(key.alias(parent) for parent, key in keys.items()))
+    """Every ``key`` that the rows hold, with the ``table`` whose key it is."""
+    columns = {PRIMARY_KEYS[table]: table} | {fk.column: fk.parent for fk in FOREIGN_KEYS if fk.table == table}
+    return rows.select(rows_of(*({"table": F.lit(owner), "key": F.col(name)} for name, owner in columns.items())))
+
+
+def _before_free_range(highest_by_range: Mapping[int, int]) -> int:
+    return min(key for number, key in highest_by_range.items() if number + 1 not in highest_by_range)

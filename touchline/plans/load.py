@@ -88,7 +88,7 @@ def import_model(store: Store, model: Model) -> None:
 def reload_seasons(store: Store, staged: Screened) -> DataFrame:
     """Replace or add the staged league seasons, keep all other rows, and report what each season now holds.
 
-    Only the parts that hold those seasons are rewritten. New keys lie above all stored ones.
+    Only the parts that hold those seasons are rewritten. No stored key is used again.
     """
     had_teams = store.read("equipe").select(*LEAGUE_SEASON, F.lit(1).alias("teams_before"))
     _replace_seasons(store, staged, False, {QUARANTINE: staged.quarantine()})

@@ -54,7 +54,7 @@ def extraction_report(spark: SparkSession, data_dir: str, output: str | None = N
     """What came of each followed team link. Page errors and overall totals are written beside it."""
     reports = Store(spark, output or scratch_folder(spark, "reports"))
     scrape.write_report(_visits(spark, data_dir), reports)
-    return reports.read("extraction_report").drop("season", "error")
+    return reports.read("extraction_report").drop("season", "url", "error")
 
 
 def pages_to_standings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

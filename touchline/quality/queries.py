@@ -58,6 +58,11 @@ def squad_goal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.squad_goal_reconciliation(open_model(spark, data_dir))
 
 
+def shrunken_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams for which loading the newest scrape would lose games that an earlier one had."""
+    return reconciliation.shrunken_scrapes(read_table(spark, data_dir, "fixture_rows"))
+
+
 def fixture_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postponements and corrections of each fixture, as successive scrapes showed them."""
     return reconciliation.fixture_change_history(read_table(spark, data_dir, "fixture_rows"))

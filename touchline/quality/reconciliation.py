@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.results import codes_agree
 from touchline.functions.values import to_whole
-from touchline.loading.cleaning import home_and_away_team, is_home, sound_fixtures
+from touchline.loading.cleaning import SQUAD, home_and_away_team, is_home, screen_fixtures, sound_fixtures
 from touchline.operators.groups import first_per_group
 from touchline.operators.ordering import OrderedGroups, in_ordered_groups
 from touchline.sources.model import Model
@@ -50,6 +50,23 @@ def squad_goal_reconciliation(model: Model) -> DataFrame:
     return teams.select("idequipe", "nomequipe", "team_goals", "player_goals", gap.alias("gap"), status.alias("status"))
 
 
+def shrunken_scrapes(fixture_rows: DataFrame) -> DataFrame:
+    """Teams whose newest fixture list has fewer loadable games than an earlier one.
+
+    The load trusts the newest list, so these teams would lose games that were already known.
+    """
+    lines = screen_fixtures(fixture_rows.where(F.col("team").isNotNull()))
+    game = F.when(F.col("reason").isNull(), F.struct("opponent", "match_date"))
+    scrapes = lines.groupBy(*SQUAD, "scraped_at").agg(F.count_distinct(game).alias("games"))
+    teams = scrapes.groupBy(*SQUAD).agg(
+        F.max("scraped_at").alias("newest_scrape"),
+        F.max_by("games", "scraped_at").alias("newest_games"),
+        F.max_by("scraped_at", F.struct("games", "scraped_at")).alias("fullest_scrape"),
+        F.max("games").alias("fullest_games"),
+    )
+    return teams.where(F.col("newest_games") < F.col("fullest_games"))
+
+
 def fixture_change_history(fixture_rows: DataFrame) -> DataFrame:
     """Every version of each fixture's date, result and score, with the time in which scrapes showed it."""
     fixture = [*LEAGUE_SEASON, "team", "opponent", "round"]

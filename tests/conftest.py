@@ -51,6 +51,12 @@ def as_if_large(configure):
     )
 
 
+@pytest.fixture
+def several_buckets(monkeypatch):
+    """Have new stores divide each year among several buckets of leagues, as they do on a cluster."""
+    monkeypatch.setattr("touchline.sources.store._CORES_PER_BUCKET", 1)
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> str:
     return write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))

@@ -15,7 +15,7 @@ from touchline.streaming.plumbing import drain, read_arrivals
 
 
 @pytest.fixture
-def rough_run(spark, awkward, tmp_path, monkeypatch):
+def rough_run(spark, awkward, several_buckets, tmp_path, monkeypatch):
     def run(job, table: str) -> Store:
         rows = table_rows(awkward, table)
         random.Random(1).shuffle(rows)
@@ -46,7 +46,7 @@ def test_standings(rough_run, awkward):
     assert store.version == 3
 
 
-def test_each_match_is_published_once(spark, rough_run, awkward):
+def test_each_match_is_published_once(rough_run, awkward):
     store = rough_run(results.publish_new_results, "fixture_rows")
     published = tuples(store.read("new_results"))
     lines = {line[:8] for line in tuples(by_sql(awkward, "played_home_lines"))}
@@ -54,7 +54,7 @@ def test_each_match_is_published_once(spark, rough_run, awkward):
     assert_rows([row[:6] for row in published], {line[:6] for line in lines})
 
 
-def test_mirror_pairs(spark, rough_run, awkward):
+def test_mirror_pairs(rough_run, awkward):
     store = rough_run(results.pair_mirrored_lines, "fixture_rows")
     assert_rows(store.read("mirror_pairs"), by_sql(awkward, "stream_mirror_pairs"))
 

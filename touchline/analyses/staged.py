@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.values import to_count, to_number, to_whole, wide_sum
-from touchline.loading.cleaning import SQUAD, current_players, newest_scrape
+from touchline.loading.cleaning import current_players, newest_scrape
 from touchline.operators.groups import top_per_group
-from touchline.sources.schemas import LEAGUE_SEASON
+from touchline.sources.schemas import LEAGUE_SEASON, SQUAD
 
 REGULAR_MINUTES = 450
 

@@ -34,6 +34,7 @@ def find_key_column(names: Column) -> Column:
 
 
 def cell_value(row: Column, index: Column) -> Column:
+    """A row's cell without thousands commas; null where the row is short or the index is -1."""
     return drop_thousands_commas(F.get(row, index))
 
 

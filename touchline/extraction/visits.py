@@ -14,10 +14,9 @@ from touchline.extraction.tables import (
 )
 from touchline.functions.values import or_zero
 from touchline.runtime import materialize
-from touchline.sources.schemas import LEAGUE_SEASON
+from touchline.sources.schemas import LEAGUE_SEASON, SQUAD
 
 LINK = ("page_id", "link_pos")
-TEAM = (*LEAGUE_SEASON, "team")
 
 
 def visit_teams(pages: DataFrame) -> DataFrame:
@@ -26,7 +25,7 @@ def visit_teams(pages: DataFrame) -> DataFrame:
     A page is parsed once however many links lead to it, and superseded fetches are not parsed at
     all. ``has_body`` is null for a page that was never fetched.
     """
-    links = materialize(team_links(pages).where("followed").select(*LINK, *TEAM, F.col("href").alias("url")))
+    links = materialize(team_links(pages).where("followed").select(*LINK, *SQUAD, F.col("href").alias("url")))
     fetches = latest_fetches(pages, links).select("url", F.col("html").isNotNull().alias("has_body"), "html")
     tables = {"squad": pick_player_table(F.col("grids")), "fixtures": pick_fixture_table(F.col("grids"))}
     # Spark would size the parsed pages by their compressed bytes, so they are kept from being broadcast.
@@ -36,15 +35,15 @@ def visit_teams(pages: DataFrame) -> DataFrame:
 
 def scraped_fixtures(visits: DataFrame) -> DataFrame:
     """One row of text per listed fixture, with the link it came by and its ``row_idx`` in the list."""
-    rows = visits.select(*LINK, *TEAM, F.posexplode("fixtures").alias("row_idx", "fixture"))
-    return rows.select(*LINK, "row_idx", *TEAM, "fixture.*")
+    rows = visits.select(*LINK, *SQUAD, F.posexplode("fixtures").alias("row_idx", "fixture"))
+    return rows.select(*LINK, "row_idx", *SQUAD, "fixture.*")
 
 
 def scraped_player_cells(visits: DataFrame) -> DataFrame:
     """One row per filled cell of each squad. The long form suits squads, whose columns differ by page."""
-    columns = visits.select(*TEAM, "squad", F.inline(player_columns(F.col("squad.names"))))
+    columns = visits.select(*SQUAD, "squad", F.inline(player_columns(F.col("squad.names"))))
     cells = columns.withColumn("row", F.explode("squad.rows")).select(
-        *TEAM,
+        *SQUAD,
         cell_value(F.col("row"), F.col("squad.key")).alias("player"),
         F.col("name").alias("column_name"),
         cell_value(F.col("row"), F.col("index")).alias("cell_value"),
@@ -67,7 +66,7 @@ def extraction_report(visits: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     findings = {"status": status, "players": players, "fixtures": fixtures}
-    return visits.withColumns(findings).select(*LINK, *TEAM, *findings, "url", "error")
+    return visits.withColumns(findings).select(*LINK, *SQUAD, *findings, "url", "error")
 
 
 def extraction_totals(report: DataFrame) -> DataFrame:

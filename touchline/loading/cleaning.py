@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 from touchline.functions.results import CODES
 from touchline.functions.values import is_numeric, to_count, to_date
 from touchline.operators.groups import first_per_group, rows_at_max
-from touchline.sources.schemas import LEAGUE_SEASON
+from touchline.sources.schemas import LEAGUE_SEASON, SQUAD
 from touchline.sources.tables import require_columns
 
-SQUAD = (*LEAGUE_SEASON, "team")
-
 # Within one load, the home side's columns that identify a match.
 MATCH = ("team", "opponent", "match_date", "round")
 FIXTURE_COLUMNS = ("team", "opponent", "match_date", "kick_off", "round", "venue", "result", "gf", "ga")
@@ -84,6 +82,7 @@ def screen_fixtures(rows: DataFrame) -> DataFrame:
 
 
 def accepted(screened: DataFrame) -> DataFrame:
+    """The screened rows against which nothing was found."""
     return screened.where(F.col("reason").isNull())
 
 

@@ -7,7 +7,7 @@ from touchline.loading import aliases, building, cleaning
 from touchline.loading.keys import FIRST_SEEN, LineKeys
 from touchline.operators.ordering import in_ordered_groups
 from touchline.runtime import materialize
-from touchline.sources.schemas import LEAGUE_SEASON
+from touchline.sources.schemas import LEAGUE_SEASON, SQUAD
 from touchline.sources.staged_files import read_files
 from touchline.sources.store import publish
 from touchline.sources.tables import read_as_delivered, read_table
@@ -65,12 +65,11 @@ def load_players(spark: SparkSession, data_dir: str, output: str | None = None)
     """Players and their statistics with all keys. Those of unknown teams are reported at ``output``."""
     teams = _keyed_teams(_sound_fixtures(spark, data_dir))
     players = materialize(clean_players(spark, data_dir))
-    strays = players.join(teams.withColumnRenamed("nomequipe", "team"), list(cleaning.SQUAD), "left_anti")
+    strays = players.join(teams.withColumnRenamed("nomequipe", "team"), list(SQUAD), "left_anti")
     publish("players_of_unknown_teams", strays, output)
-    return building.build_players(players, teams, LineKeys()).select(
-        *("row_id", "idjoueur", "idstats", "id_equipe", *LEAGUE_SEASON),
-        *("nomequipe", "nomjoueur", "position", "nationalite", *cleaning.PLAYER_MEASURES),
-    )
+    keyed = building.build_players(players, teams, LineKeys())
+    names = [*LEAGUE_SEASON, "nomequipe", "nomjoueur", "position", "nationalite"]
+    return keyed.select("row_id", "idjoueur", "idstats", "id_equipe", *names, *cleaning.PLAYER_MEASURES)
 
 
 def _keyed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +80,8 @@ def _keyed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """One keyed match per game, taken from the home club's list."""
     matches = _keyed_matches(spark, data_dir).withColumnsRenamed({"team": "home_team", "opponent": "away_team"})
-    return matches.select(
-        *("row_id", "idmatch_", "idteamhome", "idteam__away", *LEAGUE_SEASON),
-        *("date_match", "heure", "round", "venue", "home_team", "away_team"),
-    )
+    details = [*LEAGUE_SEASON, "date_match", "heure", "round", "venue", "home_team", "away_team"]
+    return matches.select("row_id", "idmatch_", "idteamhome", "idteam__away", *details)
 
 
 def load_match_results(spark: SparkSession, data_dir: str, with_keys: bool = False) -> DataFrame:

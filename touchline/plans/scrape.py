@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from touchline.extraction.tables import LISTED_FIXTURE_HEADERS, cell_value, player_columns
 from touchline.extraction.visits import extraction_report, extraction_totals, scraped_fixtures, scraped_player_cells
 from touchline.operators.ordering import number_rows
-from touchline.runtime import materialize
+from touchline.runtime import concurrently, materialize
 from touchline.sources.csv_output import CsvStore
 from touchline.sources.schemas import HEADERS_BY_KIND, LEAGUE_SEASON, SCHEMAS, STAGED_TABLES
 from touchline.sources.store import Store, empty_frame
@@ -44,7 +44,8 @@ def write_staging(visits: DataFrame, staging: CsvStore, kinds: Collection[str] =
     leaves the earlier file in place.
     """
     builders = {"matches": _fixture_lines, "players": _player_lines}
-    found = {kind: lines for kind in kinds if (lines := builders[kind](visits)) is not None}
+    built = concurrently(staging.spark, lambda kind: builders[kind](visits), kinds)
+    found = {kind: lines for kind, lines in zip(kinds, built) if lines is not None}
     if found:
         staging.commit(replace=found)
     for kind in set(kinds) - set(found):

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from touchline.analyses.matches import home_scores
 from touchline.loading.building import build_dimensions, build_match_results, build_matches, team_names
-from touchline.loading.cleaning import MATCH, PLAYER_MEASURES, SQUAD, screen_players, typed_players
+from touchline.loading.cleaning import MATCH, PLAYER_MEASURES, screen_players, typed_players
 from touchline.loading.keys import ConsecutiveKeys
 from touchline.operators.groups import first_per_group, join_null_safe, newest_first, stack
 from touchline.operators.ordering import number_rows
 from touchline.runtime import materialize
 from touchline.sources.model import Model, for_storage, stored_model
-from touchline.sources.schemas import LEAGUE_SEASON
+from touchline.sources.schemas import LEAGUE_SEASON, SQUAD
 from touchline.sources.store import Store
 
 MATCH_TABLES = ("competition", "saison", "equipe", "rencontre", "resultatmatch")

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from touchline.functions.results import codes_agree
 from touchline.functions.values import to_whole
-from touchline.loading.cleaning import SQUAD, home_and_away_team, is_home, screen_fixtures, sound_fixtures
+from touchline.loading.cleaning import home_and_away_team, is_home, screen_fixtures, sound_fixtures
 from touchline.operators.groups import first_per_group
 from touchline.operators.ordering import OrderedGroups, in_ordered_groups
 from touchline.sources.model import Model
-from touchline.sources.schemas import LEAGUE_SEASON
+from touchline.sources.schemas import LEAGUE_SEASON, SQUAD
 
 
 def mirror_reconciliation(fixture_rows: DataFrame) -> DataFrame:

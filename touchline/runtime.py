@@ -55,6 +55,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def size_limit(spark: SparkSession, setting: str) -> int:
+    """The session's value for one of the ``MAX_`` settings, or its default."""
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
@@ -106,6 +107,7 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent frames side by side."""
     return concurrently(frames[0].sparkSession, materialize, frames)
 
 

@@ -5,7 +5,7 @@
 3. A name and nation are one person until the evidence contradicts it. Only then is the group
    divided: by position, then by birth year, then by club.
 
-Every step is a grouping on equal values, so even the commonest name yields no pairs to compare.
+Only distinct spellings are ever paired. Entries are grouped on equal values, however common a name is.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -12,6 +12,7 @@ PROFILE = {"gls_90": "gls", "ast_90": "ast", "crdy_90": "crdy"}
 
 
 def profiles(player_rows: DataFrame) -> DataFrame:
+    """Each regular's three rates, with the ``row_id`` and season."""
     rates = [per_90(F.col(figure)).alias(name) for name, figure in PROFILE.items()]
     return regulars(player_rows).select("row_id", "season", *rates)
 

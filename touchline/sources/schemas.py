@@ -17,6 +17,8 @@ ID, INT, TEXT, DATE, INSTANT = LongType(), IntegerType(), StringType(), DateType
 
 # One league in one season: the unit that is scraped, loaded and replaced.
 LEAGUE_SEASON = ("league", "season")
+# One team in it, which has one page per scrape.
+SQUAD = (*LEAGUE_SEASON, "team")
 
 # The staged text columns, each with its name in the header of a staged CSV file.
 FIXTURE_HEADERS = {

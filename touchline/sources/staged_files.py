@@ -90,6 +90,7 @@ def for_kind(names_by_kind: Mapping[str, list[str]]) -> Column:
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
+    """The overlong records with their file, their place in it and their text."""
     rejected = records.where(~F.col("accepted"))
     return rejected.select(*FILE_COLUMNS, "record_no", "record", F.lit("too_many_fields").alias("reason"))
 

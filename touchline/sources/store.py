@@ -79,6 +79,7 @@ class Store:
         return frame.withColumn(PART, self.part_key(F.col("season"), F.col("league")))
 
     def folders(self, table: str, parts: Collection[str] | None = None) -> list[str]:
+        """The folders that now make up a table, or the given parts of it."""
         held = self._manifest["tables"][table]["folders"]
         return [f"{self.location}/{folder}" for part, folder in held if parts is None or part in parts]
 

@@ -9,8 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from touchline.loading.cleaning import SQUAD
 from touchline.runtime import scratch_folder
+from touchline.sources.schemas import SQUAD
 from touchline.sources.store import Store
 from touchline.streaming import intake, monitoring, results
 from touchline.streaming.plumbing import drain, replay_table

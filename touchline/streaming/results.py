@@ -7,10 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from touchline.analyses.league_tables import standings_of_matches
 from touchline.functions.results import CODES, codes_agree
 from touchline.functions.values import floor_div, is_numeric, to_count, to_date
-from touchline.loading.cleaning import MATCH, SQUAD, home_and_away_team, is_home, is_incomplete_fixture
+from touchline.loading.cleaning import MATCH, home_and_away_team, is_home, is_incomplete_fixture
 from touchline.operators.groups import first_per_group, join_null_safe, newest_first, rows_at_max
 from touchline.runtime import materialize
-from touchline.sources.schemas import LEAGUE_SEASON
+from touchline.sources.schemas import LEAGUE_SEASON, SQUAD
 from touchline.sources.store import Store
 from touchline.streaming.plumbing import Commit, merge_into_store
 

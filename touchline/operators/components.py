@@ -71,6 +71,16 @@ def split_by_component(edges: DataFrame, a: str, b: str) -> tuple[DataFrame, Dat
     return small.select(*edges.columns, "bundle"), large
 
 
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes numbered from 0, the lowest one that the edges ``a[i]``-``b[i]`` connect it with."""
+    leader = np.arange(nodes)
+    while (leader[a] != leader[b]).any():
+        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+        while (leader[leader] != leader).any():
+            leader = leader[leader]
+    return leader
+
+
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the edges at hand by one edge from each node to the lowest lot connected with it."""
     for chunk in batched(batches, _BATCHES_IN_MEMORY):
@@ -80,11 +90,6 @@ def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lots = np.empty(len(ends.dictionary), np.int64)
         lots[codes] = np.concatenate([edges["a_lot"].to_numpy(), edges["b_lot"].to_numpy()])
         by_lot = np.argsort(lots)
-        a, b = np.split(np.argsort(by_lot)[codes], 2)
-        leader = np.arange(len(lots))
-        while (leader[a] != leader[b]).any():
-            np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
-            while (leader[leader] != leader).any():
-                leader = leader[leader]
+        leader = lowest_connected(*np.split(np.argsort(by_lot)[codes], 2), len(lots))
         nodes = ends.dictionary.take(by_lot)
         yield pa.record_batch({"a": nodes, "b": nodes.take(leader)})

@@ -7,8 +7,9 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,7 @@ SESSION_SETTINGS = {
 }
 
 _short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
+_working_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -103,7 +105,20 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
         made.append(folder)
     else:
         file_system(spark, folder).deleteOnExit(hadoop_path(spark, folder))
-    return spark.read.schema(frame.schema).parquet(folder)
+    table = spark.read.schema(frame.schema).parquet(folder)
+    _working_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove working tables that nothing will read again. Frames that ``materialize`` did not return are left alone."""
+    for table in tables:
+        if folder := _working_folders.pop(table, None):
+            _remove_working_folder(table.sparkSession, folder)
+
+
+def _remove_working_folder(spark: SparkSession, folder: str) -> None:
+    file_system(spark, folder).delete(hadoop_path(spark, folder), True)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -121,7 +136,7 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _short_lived.reset(token)
         for folder in made:
-            file_system(spark, folder).delete(hadoop_path(spark, folder), True)
+            _remove_working_folder(spark, folder)
 
 
 def pin(frame: DataFrame) -> DataFrame:
@@ -139,5 +154,5 @@ def spread(table: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions side by side, so that small ones leave no cores idle."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

@@ -5,8 +5,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.embedding_dedup import embedding_groups
+from touchline.llm.language import declared_language, fit_text_model, identify_languages
+from touchline.llm.licenses import scan_licenses
 from touchline.llm.line_dedup import remove_repeated_lines
+from touchline.llm.main_text import extract_main_text
 from touchline.llm.mixing import plan_mix
+from touchline.llm.nearest import build_index, search_index
 from touchline.llm.quality import fit_quality_model, score_quality
 from touchline.llm.rule_ensemble import RuleEnsemble
 from touchline.llm.sentence_pieces import encode_texts
@@ -39,6 +44,12 @@ def piece_model_path(tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, PIECE_MODEL)
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices in each document, and the weightiest of them."""
+    documents = spread(read_as_delivered(spark, data_dir, "documents").select("doc_id", "text"))
+    return scan_licenses(documents).select("doc_id", "license", "dice", "matches")
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, the decision that follows, and whether its label was held out."""
     documents = spread(read_as_delivered(spark, data_dir, "documents").select("doc_id", "text"))
@@ -54,6 +65,23 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page as plain text, and its number of characters."""
+    pages = spread(read_as_delivered(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links at a cosine of 0.9 or more, its group, and whether it stands for the group."""
+    return embedding_groups(read_as_delivered(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every vector whose id is divisible by 50."""
+    embeddings = read_as_delivered(spark, data_dir, "embeddings")
+    return search_index(build_index(embeddings), embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document."""
     plan = plan_mix(read_as_delivered(spark, data_dir, "documents"), SOURCE_WEIGHTS, max_repeats=MAX_REPEATS)
@@ -69,3 +97,11 @@ def sentencepiece_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of lines that occurred before, and how many runs and lines it lost."""
     return remove_repeated_lines(read_as_delivered(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each page's article, with a text model learnt from the languages of the documents."""
+    model = fit_text_model(spread(read_as_delivered(spark, data_dir, "documents").select("text", "lang")))
+    pages = spread(read_as_delivered(spark, data_dir, "pages").select("page_id", "url", "html"))
+    articles = extract_main_text(pages.withColumn("declared_language", declared_language("html")))
+    return identify_languages(articles, model)

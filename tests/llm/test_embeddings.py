@@ -31,7 +31,7 @@ def crowd() -> np.ndarray:
     chain = [base[:1]]
     for _ in range(15):
         chain.append(turned(draw, chain[-1], 0.93))
-    pairs = [turned(draw, base[start : start + 60], cosine) for start, cosine in ((10, 0.9001), (70, 0.8999), (130, 0.97))]
+    pairs = [turned(draw, *pair) for pair in zip(np.split(base[10:190], 3), (0.9001, 0.8999, 0.97))]
     groups = [turned(draw, base[[1] * 400], 0.99), base[[2] * 200]]
     return draw.permutation(np.vstack([base, *chain[1:], *pairs, *groups]))
 
@@ -105,7 +105,8 @@ def test_dedup_query_equals_brute_force(spark, sample):
 
 def test_dedup_of_odd_rows(spark):
     rows = [*[(5, [1.0, 0.0])] * 2, (3, [1e300, 1e299]), (None, [2.0, 0.0]), (None, [0.0, 1.0]), (4, [1.0, 0.0, 0.0])]
-    groups = embedding_groups(with_clashing_columns(table(spark, EMBEDDINGS, [*rows, *enumerate(WITHOUT_DIRECTION, 10)])))
+    rows += enumerate(WITHOUT_DIRECTION, 10)
+    groups = embedding_groups(with_clashing_columns(table(spark, EMBEDDINGS, rows)))
     linked = [*[(5, 3, 3, False)] * 2, (3, 3, 3, True), (None, 3, 3, False)]
     assert_rows(groups.drop("audited_recall"), linked + [(key, 0, key, True) for key in (None, 4, *range(10, 16))])
 

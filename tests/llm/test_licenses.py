@@ -47,7 +47,8 @@ def test_reworded_and_commented_licence_is_found():
 def test_query_finds_the_notices_and_nothing_else(spark, sample):
     signs = {"MIT Lic": "MIT", "Apache Lic": "Apache-2.0", "CC BY-NC": "CC-BY-NC-4.0", "GNU General": "GPL-3.0"}
     signs["All rights reserved"] = "LicenseRef-All-Rights-Reserved"
-    found = {row.doc_id: {match.license for match in row.matches} for row in queries.license_scan(spark, sample).collect()}
+    scanned = queries.license_scan(spark, sample).collect()
+    found = {row.doc_id: {match.license for match in row.matches} for row in scanned}
     documents = table_rows(sample, "documents")
     assert found == {row["doc_id"]: {name for sign, name in signs.items() if sign in row["text"]} for row in documents}
 

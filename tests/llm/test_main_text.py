@@ -60,7 +60,7 @@ def test_mismatches_become_slots_repeats_and_options(spark):
 
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 20])
 def test_articles_of_different_sites(spark, as_if_large, max_broadcast_bytes):
-    made = [(seed, f"https://{layout}.example/{seed}", *made_up_page(layout, seed)) for layout in LAYOUTS for seed in range(25)]
+    made = [(n, f"https://{layout}.example/{n}", *made_up_page(layout, n)) for layout in LAYOUTS for n in range(25)]
     pages = table(spark, PAGES, [row[:3] for row in made]).repartition(3)
     extracted = extract_main_text(pages, max_broadcast_bytes=max_broadcast_bytes)
     assert ("Broadcast" in physical_plan(extracted)) == bool(max_broadcast_bytes)

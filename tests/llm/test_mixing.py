@@ -52,7 +52,8 @@ def test_odd_rows_and_capped_sources_in_any_order(spark):
     draw = random.Random(2)
     sources = draw.choices(["hot", "Z", "é", "\U0001f600", "Ａ", None], [150, 60, 2, 12, 25, 20], k=400)
     rows = [(number, "w " * draw.randint(1, 30), source) for number, source in enumerate(sources)]
-    rows += [(None, "a\tb", "Z"), (1, None, "blank"), (2, " ", "hot"), *[(3, "x", "hot")] * 3, (4, "w\n" * 9000, "long")]
+    rows += [(None, "a\tb", "Z"), (1, None, "blank"), (2, " ", "hot"), *[(3, "x", "hot")] * 3]
+    rows.append((4, "w\n" * 9000, "long"))
     plan = plan_mix(with_clashing_columns(table(spark, SOURCED, rows)), (1, 2, 3), fan_in=4).collect()
     assert_sound_plan(plan, rows)
     assert any(row.target == 3 * row.source_size > 0 for row in plan)

@@ -41,7 +41,8 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, write_corpus):
         assert docs.dtypes == source.dtypes
         kept[name] = tuples(docs.select("doc_id", "text"))
 
-    assert len(kept["quality_classifier"]) == len(rows) - len(junk) and not junk.keys() & dict(kept["quality_classifier"])
+    assert len(kept["quality_classifier"]) == len(rows) - len(junk)
+    assert not junk.keys() & dict(kept["quality_classifier"])
     assert dict(kept["line_dedup"]) == dict(kept["quality_classifier"]) | {200: ending}
     assert len(kept["simhash_dedup"]) == len(dict(kept["simhash_dedup"]))
     assert dict(kept["line_dedup"]).keys() - dict(kept["simhash_dedup"]) == {202, 204}

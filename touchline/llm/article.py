@@ -46,7 +46,8 @@ class ArticleFinder:
             weights = [self._weight(twin) for _, twin in parts]
             at = weights.index(max(weights))
             best = parts[at][0]
-            is_series = (best.label[2] or best.label[0] == "section") and sum(p.label == best.label for p, _ in parts) > 1
+            alike = sum(part.label == best.label for part, _ in parts)
+            is_series = alike > 1 and (best.label[2] or best.label[0] == "section")
             if weights[at] <= _DOMINANT_SHARE * sum(weights) or best.label in (GROUP, TEXT) or is_series:
                 break
             if not self._content(parts[at][1]).has_headline:
@@ -93,10 +94,11 @@ def _appraise(node: Pattern, page_chars: float, contents: dict[Pattern, _Content
     varying, constant, linked, headlines, mains, _ = map(sum, zip((0, 0, node.link_chars, 0, 0, 0), *below))
     varying, constant = (varying, constant + own) if node.is_constant else (varying + own, constant)
     content = _Content(varying, constant, linked, headlines > 0 or (tag == "h1" and varying > 0), mains > 0)
+    # A form or a "with-sidebar" around the headline and most of the text is layout, whatever its name suggests.
+    is_layout = content.has_headline and (mains or 2 * varying > page_chars * node.pages)
     if role in (MAIN, ARTICLE):
         content = content._replace(has_main=True)
-    # A form or a "with-sidebar" around the headline and most of the text is layout, whatever its name suggests.
-    elif role in (FURNITURE, BANNER) and not (content.has_headline and (mains or 2 * varying > page_chars * node.pages)):
+    elif role in (FURNITURE, BANNER) and not is_layout:
         content = _Content(0, 0, 0, False, False, is_furniture=True)
     contents[node] = content
     return content

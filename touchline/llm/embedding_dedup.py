@@ -76,16 +76,12 @@ def embedding_groups(
     smallest = smallest_reachable(nodes.select("node", "least_id"), found.select("node", "leader"))
     facts = nodes.join(_link_counts(found), "node", "left").join(smallest, "node", "left")
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
-    facts = materialize(facts.select("digest", n_links.alias("n_links"), F.coalesce("smallest", "least_id").alias("to")))
+    component = F.coalesce("smallest", "least_id")
+    facts = materialize(facts.select("digest", n_links.alias("n_links"), component.alias("component_id")))
     alone = rows.where(F.col("vector").isNull()).select("id", F.lit(0), "id")
-    groups = usable.join(facts, "digest").select("id", "n_links", "to").union(alone)
-    return groups.select(
-        F.col("id").alias(id_column),
-        "n_links",
-        F.col("to").alias("component_id"),
-        F.col("id").eqNullSafe(F.col("to")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
-    )
+    groups = usable.join(facts, "digest").select("id", "n_links", "component_id").union(alone)
+    kept = F.col("id").eqNullSafe(F.col("component_id"))
+    return groups.withColumns({"kept": kept, "audited_recall": F.lit(recall)}).withColumnRenamed("id", id_column)
 
 
 def _audited_links(nodes: DataFrame, threshold: float, settings: GraphSettings) -> tuple[DataFrame, float]:
@@ -241,10 +237,12 @@ def _audit(nodes: DataFrame, found: DataFrame, threshold: float, audit_rows: int
                 for chunk in np.array_split(np.arange(len(rows)), len(rows) // SEARCHES_AT_ONCE + 1):
                     probe, row = np.nonzero(probe_units @ units[chunk].T >= threshold)
                     others = batch.select(["node", "copies"]).take(rows[chunk][row])
-                    np.add.at(links, probe, others["copies"].to_numpy() * (others["node"].to_numpy() != probe_names[probe]))
+                    is_other = others["node"].to_numpy() != probe_names[probe]
+                    np.add.at(links, probe, others["copies"].to_numpy() * is_other)
                 yield pa.record_batch({"node": probe_names[links > 0], "true_links": links[links > 0]})
 
     truth = spread(nodes).mapInArrow(count_links, "node long, true_links long")
-    compared = truth.groupBy("node").agg(F.sum("true_links").alias("true_links")).join(_link_counts(found), "node", "left")
+    truth = truth.groupBy("node").agg(F.sum("true_links").alias("true_links"))
+    compared = truth.join(_link_counts(found), "node", "left")
     recall = compared.agg(F.avg(F.coalesce("links", F.lit(0)) / F.col("true_links"))).first()[0]
     return 1.0 if recall is None else recall

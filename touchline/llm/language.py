@@ -74,7 +74,7 @@ def fit_text_model(
 
     The model's size depends only on the number of languages; more than ``max_languages`` are refused.
     """
-    labelled = documents.select(F.lower(language_column).alias("language"), F.col(text_column).cast("binary").alias("text"))
+    labelled = documents.select(F.lower(language_column), F.col(text_column).cast("binary")).toDF("language", "text")
     labelled = labelled.where(F.col("language") != "")
     languages = sorted(row.language for row in labelled.select("language").distinct().take(max_languages + 1))
     if len(languages) > max_languages:
@@ -133,7 +133,8 @@ def identify_languages(
     prior = F.coalesce(_smoothed(others, F.col("prior"), smoothing), overall)
     likelihood = F.zip_with(F.coalesce("from_text", nothing), F.coalesce(from_declared, nothing), lambda a, b: a + b)
     joint = F.zip_with(likelihood, prior, lambda log_chance, chance: log_chance + F.log(chance))
-    fused = evidence.join(hosts, "host", "left").withColumn("joint", joint).withColumn("posterior", _softmax(F.col("joint")))
+    fused = evidence.join(hosts, "host", "left").withColumn("joint", joint)
+    fused = fused.withColumn("posterior", _softmax(F.col("joint")))
 
     def likeliest(scores: str) -> Column:
         return F.get(F.lit(languages), F.array_position(scores, F.array_max(scores)).cast("int") - 1)

@@ -75,7 +75,8 @@ def extract_main_text(
     @F.arrow_udf("string")
     def article(markup: pa.Array, stored: pa.Array) -> pa.Array:
         finders = {}
-        return pa.array([_article(html.as_py(), own.as_py(), finders) for html, own in zip(markup, stored)], pa.string())
+        texts = [_article(html.as_py(), wrapper.as_py(), finders) for html, wrapper in zip(markup, stored)]
+        return pa.array(texts, pa.string())
 
     others = F.struct(*(pages[f"`{name}`"] for name in pages.drop(html_column).columns))
     rows = pages.select(others.alias("row"), host_of(url_column).alias("host"), F.col(html_column).alias("html"))

@@ -73,7 +73,7 @@ def mix_sources(
 
 
 def source_targets(sources: DataFrame, weights: Weights, share: float, max_repeats: int) -> DataFrame:
-    """Add ``target`` to a table of ``source`` and ``source_size``, by raising the words per weight until all are placed."""
+    """Add ``target`` to rows of ``source`` and ``source_size``, raising the words per weight until all are placed."""
     weighed = materialize(_weighed(sources, weights))
     weight, ceiling = F.col("weight"), F.col("source_size") * max_repeats
     budget = share * (weighed.agg(F.sum("source_size")).first()[0] or 0)
@@ -103,7 +103,8 @@ def pivotal_round(items: DataFrame, most_items: int, seed: int, fan_in: int) ->
         lot = F.xxhash64("key", F.lit(seed))
         draw = F.shiftrightunsigned(F.xxhash64(lot, F.lit(width)), 64 - _FRACTION_BITS) / 2.0**_FRACTION_BITS
         entrant = F.struct(lot.alias("lot"), draw.alias("draw"), F.struct("key", "size", "mass").alias("item"))
-        nodes = items.groupBy("source", F.pmod(lot, F.lit(width))).agg(F.sort_array(F.collect_list(entrant)).alias("all"))
+        node = F.pmod(lot, F.lit(width))
+        nodes = items.groupBy("source", node).agg(F.sort_array(F.collect_list(entrant)).alias("all"))
         start = _standing(F.col("all")[0]["item"], F.slice("all.item.key", 1, 0))
         outcome = F.aggregate(F.slice("all", 2, F.size("all")), start, _duel)
         decided = materialize(nodes.select("source", outcome.alias("outcome")))
@@ -169,4 +170,5 @@ def _repeated(rows: DataFrame, times: str) -> DataFrame:
     """Each row a positive number of ``times``, in two steps so that no array grows with a very common row."""
     step = 1 << 16
     blocks = rows.withColumn("done", F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(step))))
-    return blocks.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(F.col(times) - F.col("done"), F.lit(step)))))
+    in_block = F.least(F.col(times) - F.col("done"), F.lit(step))
+    return blocks.withColumn("copy", F.explode(F.sequence(F.lit(1), in_block)))

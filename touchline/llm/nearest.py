@@ -26,6 +26,7 @@ from touchline.runtime import materialize
 Proposer = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
 
 _NODES = "dims int, shard int, vector array<double>, ids array<long>, node int, neighbours array<int>, is_entry boolean"
+_ANSWERS = "query_id long, lot long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -98,7 +99,7 @@ def measure_recall(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> float:
-    """The share of the queries' true ``k`` nearest rows, by brute force, that a search has ``found``; 1 if none exist."""
+    """The share of the queries' ``k`` nearest rows by brute force that a search has ``found``; 1 if none exist."""
 
     def scan(_: pa.Table, points: np.ndarray, targets: np.ndarray) -> np.ndarray:
         return np.argsort(-(targets @ points.T), kind="stable")[:, : 2 * k]
@@ -109,20 +110,24 @@ def measure_recall(
     return 1.0 if recall is None else recall
 
 
-def _deal(table: DataFrame, id_column: str, vector_column: str, most_rows: int, part: str) -> tuple[DataFrame, DataFrame]:
+def _deal(
+    table: DataFrame, id_column: str, vector_column: str, most_rows: int, part: str
+) -> tuple[DataFrame, DataFrame]:
     """The distinct usable rows, each with its ``part``, and the number of parts for each vector length."""
     rows = with_direction(table, id_column, vector_column).dropna().distinct()
     rows = materialize(rows.select(F.col("id").cast("long"), "vector", F.size("vector").alias("dims")))
     layout = materialize(rows.groupBy("dims").agg(parts_for(F.count("*"), most_rows).alias(f"{part}s")))
-    dealt = rows.join(layout, "dims").withColumn(part, F.pmod(F.xxhash64("id", "vector"), F.col(f"{part}s")).cast("int"))
+    number = F.pmod(F.xxhash64("id", "vector"), F.col(f"{part}s")).cast("int")
+    dealt = rows.join(layout, "dims").withColumn(part, number)
     return dealt.drop(f"{part}s"), layout
 
 
 def _search(index: VectorIndex, dealt_queries: tuple[DataFrame, DataFrame], k: int, propose: Proposer) -> DataFrame:
     queries, blocks = dealt_queries
+    no_answers = to_arrow_schema(StructType.fromDDL(_ANSWERS)).empty_table()
 
     def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
-        answers = [pa.table({name: np.zeros(0, int) for name in ("query_id", "lot", "vec_id")} | {"score": np.zeros(0)})]
+        answers = [no_answers]
         shard = shard.sort_by("node")
         for start in range(0, len(block) if len(shard) else 0, SEARCHES_AT_ONCE):
             answers.append(_best_of_shard(shard, block.slice(start, SEARCHES_AT_ONCE), k, propose))
@@ -132,7 +137,7 @@ def _search(index: VectorIndex, dealt_queries: tuple[DataFrame, DataFrame], k: i
     shards = index.nodes.join(blocks, "dims").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     asked = queries.join(index.layout, "dims").withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     met = shards.groupBy(*meeting).cogroup(asked.withColumn("lot", F.xxhash64("vector")).groupBy(*meeting))
-    answers = met.applyInArrow(answer, "query_id long, lot long, vec_id long, score double")
+    answers = met.applyInArrow(answer, _ANSWERS)
     best = top_per_group(answers, ["query_id", "lot"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 

@@ -22,6 +22,7 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_GENERATED_NAME = re.compile(r"[0-9][A-Za-z]")
 _INVISIBLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 
 # HTML elements by their part in a page.
@@ -93,7 +94,7 @@ class _Reader:
     def start_tag(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
-            while (inner := self.open[-1].label[0]) == "p" or inner in _CLOSES.get(tag, ()) or len(self.open) > _MAX_DEPTH:
+            while self.open[-1].label[0] in ("p", *_CLOSES.get(tag, ())) or len(self.open) > _MAX_DEPTH:
                 self._close()
             self.open.append(Pattern(_label(tag, attributes)))
             self.open_tags[tag] += 1
@@ -155,7 +156,7 @@ def _label(tag: str, attributes: str) -> tuple[str, str, str]:
         return tag, role, ""
     values = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    words = {word.lower() for name in names for word in _NAME_WORD.findall(name) if not re.search(r"[0-9][a-zA-Z]", name)}
+    words = {word.lower() for name in names if not _GENERATED_NAME.search(name) for word in _NAME_WORD.findall(name)}
     if words & _FURNITURE_WORDS or "hidden" in values or _INVISIBLE.search(values.get("style", "")):
         role = FURNITURE
     elif words & _BANNER_WORDS and tag not in _PROSE:

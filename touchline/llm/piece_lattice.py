@@ -53,7 +53,7 @@ def occurrences(text: np.ndarray, model: PieceModel) -> tuple[np.ndarray, np.nda
     # All pieces narrow their ranges together, a byte at a time.
     for offset, column in enumerate(model.spellings.T):
         live = np.flatnonzero((lengths > offset) & (low < high))
-        low[live], high[live] = first_reaching(live, offset, column[live]), first_reaching(live, offset, column[live] + 1)
+        low[live], high[live] = [first_reaching(live, offset, column[live] + beyond) for beyond in (0, 1)]
     return suffixes[ranges(low, high - low)], np.repeat(model.searchable, high - low)
 
 

@@ -44,7 +44,9 @@ def entry_points(points: np.ndarray, graph: np.ndarray) -> np.ndarray:
     return np.append(entries, np.flatnonzero(~reached))
 
 
-def beam_search(points: np.ndarray, graph: np.ndarray, entries: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
+def beam_search(
+    points: np.ndarray, graph: np.ndarray, entries: np.ndarray, queries: np.ndarray, beam: int
+) -> np.ndarray:
     """Per query the ``beam`` nearest points seen by always expanding the nearest one not yet expanded."""
     seen = np.zeros((len(queries), len(points) + 1), bool)
     seen[:, entries] = seen[:, NOBODY] = True

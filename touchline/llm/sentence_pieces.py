@@ -72,7 +72,8 @@ def decode_texts(
 
 def encode_batch(texts: list[bytes | None], segmenter: Segmenter) -> pa.ListArray:
     lead = " " if segmenter.model.adds_space else ""
-    spaced = [(lead + text.decode(errors="replace").replace(SPACE_MARK, " ")).encode() if text else b"" for text in texts]
+    decoded = (lead + text.decode(errors="replace") if text else "" for text in texts)
+    spaced = [text.replace(SPACE_MARK, " ").encode() for text in decoded]
     text_bounds = np.cumsum([0, *map(len, spaced)])
     joined = np.frombuffer(b"".join(spaced), np.uint8)
 
@@ -87,7 +88,8 @@ def encode_batch(texts: list[bytes | None], segmenter: Segmenter) -> pa.ListArra
 
     by_word = _segment_words(words.dictionary, segmenter).take(words.indices)
     offsets = by_word.offsets.take(np.searchsorted(word_bounds, text_bounds))
-    return pa.ListArray.from_arrays(offsets, by_word.values, mask=pa.array([text is None for text in texts], pa.bool_()))
+    is_null = pa.array([text is None for text in texts], pa.bool_())
+    return pa.ListArray.from_arrays(offsets, by_word.values, mask=is_null)
 
 
 def decode_batch(ids: pa.ListArray, model: PieceModel) -> pa.StringArray:

@@ -11,7 +11,7 @@ from touchline.loading.cleaning import MATCH, PLAYER_MEASURES, screen_players, t
 from touchline.loading.keys import ConsecutiveKeys
 from touchline.operators.groups import first_per_group, join_null_safe, newest_first, stack
 from touchline.operators.ordering import number_rows
-from touchline.runtime import materialize
+from touchline.runtime import materialize, release
 from touchline.sources.model import Model, for_storage, stored_model
 from touchline.sources.schemas import LEAGUE_SEASON, SQUAD
 from touchline.sources.store import Store
@@ -104,6 +104,7 @@ def upsert_player_stats(store: Store, player_rows: DataFrame) -> None:
 
     The newest scrape wins, then its first line, whichever side of the merge it is on. So batches
     may come late, in any order and more than once. A player missing from a later scrape stays.
+    Only the batch's own players are written.
     """
     player = [*SQUAD, "player"]
     lines = typed_players(screen_players(player_rows), [*player, "row_id", "scraped_at"])
@@ -112,6 +113,8 @@ def upsert_player_stats(store: Store, player_rows: DataFrame) -> None:
         return first_per_group(rows, player, newest_first("scraped_at"), "row_id")
 
     batch = materialize(newest(lines.select(*player, "row_id", "scraped_at", *PLAYER_MEASURES)))
-    parts = store.season_parts(batch)
-    merged = newest(batch.unionByName(store.read_like(PLAYER_TOTALS, batch, parts)))
-    store.commit(replace={PLAYER_TOTALS: store.by_season(merged)}, parts=parts)
+    stored = store.read_like(PLAYER_TOTALS, batch, store.season_parts(batch), on=player)
+    merged = store.by_season(newest(batch.unionByName(stored)))
+    store.commit(append={PLAYER_TOTALS: merged}, keys={PLAYER_TOTALS: player})
+    release(batch)
+    store.compact()

@@ -127,12 +127,15 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 
 
 @contextmanager
-def short_lived_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the working tables made in this block at its end, so that a stream does not pile them up."""
-    made = []
+def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the working tables made in this block at its end, so that loads and streams do not pile them up.
+
+    Yields a function that materializes a result which has to outlive the block.
+    """
+    made, outside = [], copy_context()
     token = _short_lived.set(made)
     try:
-        yield
+        yield lambda result: outside.run(materialize, result)
     finally:
         _short_lived.reset(token)
         for folder in made:

@@ -13,27 +13,32 @@ change to one season carries the other folders over unread. Nothing is ever dele
 
 from __future__ import annotations
 
+import copy
 import fnmatch
 import json
 import logging
 import re
 import uuid
 from collections import Counter
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.operators.groups import stack
+from touchline.operators.groups import join_null_safe, rows_at_max, stack
 from touchline.runtime import concurrently, file_system, hadoop_path, scratch_folder
 
 log = logging.getLogger(__name__)
 
 PART = "part"
+# In a table with keys: the mark of a row which says that its key has no rows any more.
+REMOVED = "_removed"
+_REVISION = "_revision"
 _ATTEMPT = re.compile("[0-9]{8}-[0-9a-f]{8}")
 _CORES_PER_BUCKET = 16
 _MOST_FOLDERS_PER_PART = 64
+_MOST_LEAGUES_IN_A_FILTER = 100
 
 Tables = Mapping[str, DataFrame]
 
@@ -83,15 +88,25 @@ class Store:
         held = self._manifest["tables"][table]["folders"]
         return [f"{self.location}/{folder}" for part, folder in held if parts is None or part in parts]
 
-    def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
-        """A table, or only the given parts of it, without the ``part`` column."""
-        schema = StructType.fromJson(self._manifest["tables"][table]["schema"])
-        folders = self.folders(table, parts)
-        return self._scan(schema, folders) if folders else empty_frame(self.spark, schema)
-
-    def read_like(self, table: str, batch: DataFrame, parts: Collection[str]) -> DataFrame:
-        """The parts of a table that a batch is merged into; before the first batch, no rows of its shape."""
-        return self.read(table, parts) if table in self else batch.limit(0)
+    def read(self, table: str, parts: Collection[str] | None = None, among: DataFrame | None = None) -> DataFrame:
+        """A table without the ``part`` column; or only the given parts of it, or the rows that match one ``among``."""
+        entry = self._manifest["tables"][table]
+        schema, folders = StructType.fromJson(entry["schema"]), self.folders(table, parts)
+        rows = self._scan(schema, folders) if folders else empty_frame(self.spark, schema)
+        if among is not None and folders:
+            rows = _matching(rows, among)
+        if not entry.get("keys"):
+            return rows
+        if len(entry["folders"]) > len(dict(entry["folders"])):
+            rows = rows_at_max(rows.fillna({_REVISION: 0}), entry["keys"], _REVISION)
+        return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(_REVISION, REMOVED)
+
+    def read_like(self, table: str, batch: DataFrame, parts: Collection[str], on: Sequence[str] = ()) -> DataFrame:
+        """The parts of a table that a batch is merged into, or their rows that agree with the batch ``on`` some keys.
+
+        Before the first batch, these are no rows of its shape.
+        """
+        return self.read(table, parts, batch.select(*on) if on else None) if table in self else batch.limit(0)
 
     def season_parts(self, frame: DataFrame) -> set[str]:
         """The parts that hold the league seasons of a frame's rows."""
@@ -111,24 +126,34 @@ class Store:
         replace: Tables | None = None,
         append: Tables | None = None,
         parts: Collection[str] | None = None,
+        keys: Mapping[str, Sequence[str]] | None = None,
         progress: Mapping | None = None,
+        verify: Callable[[Store], None] | None = None,
     ) -> None:
         """Write the frames and publish them in one step.
 
-        With ``parts``, a partitioned frame in ``replace`` takes the place of those parts only.
+        With ``parts``, a partitioned frame in ``replace`` takes the place of those parts only. Rows
+        appended to a table with ``keys`` supersede all earlier rows of their key, so a merge writes
+        only what it changes. ``verify`` sees the store as it would become, and may raise to prevent that.
         """
         replace, append = replace or {}, append or {}
+        tables = dict(self._manifest["tables"])
+        keys = {name: entry.get("keys") for name, entry in tables.items()} | dict(keys or {})
         frames = {**replace, **append}
+        frames |= {name: self._as_revision(rows) for name, rows in frames.items() if keys.get(name)}
         attempt = f"{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
         written = concurrently(self.spark, lambda name: self._write(frames[name], f"{attempt}/{name}"), frames)
-        tables = dict(self._manifest["tables"])
         for (name, frame), folders in zip(frames.items(), written):
             kept = tables[name]["folders"] if name in tables else []
             if name in replace:
                 partly = parts is not None and PART in frame.columns
                 kept = [(part, folder) for part, folder in kept if partly and part not in parts]
             schema = StructType([field for field in frame.schema if field.name != PART])
-            tables[name] = {"schema": schema.jsonValue(), "folders": kept + folders}
+            tables[name] = {"schema": schema.jsonValue(), "folders": kept + folders, "keys": keys.get(name)}
+        if verify:
+            preview = copy.copy(self)
+            preview._manifest = {**self._manifest, "tables": tables}
+            verify(preview)
         self._publish(tables=tables, progress={**self.progress, **(progress or {})})
         log.info("published %s in %s/%s", ", ".join(frames), self.location, attempt)
 
@@ -139,7 +164,7 @@ class Store:
             self._publish(tables={**self._manifest["tables"], **new})
 
     def compact(self, most_folders: int = _MOST_FOLDERS_PER_PART) -> None:
-        """Rewrite the parts that appends have scattered over too many folders. No row changes."""
+        """Rewrite the parts that appends have scattered over too many folders, without superseded rows."""
         for table, entry in self._manifest["tables"].items():
             folders = Counter(part for part, _ in entry["folders"] if part is not None)
             if parts := [part for part, count in folders.items() if count > most_folders]:
@@ -152,6 +177,10 @@ class Store:
         settled = [name for name in self._list("") if _ATTEMPT.fullmatch(name) and int(name[:8]) <= self.version]
         return [f"{self.location}/{name}" for name in settled if name not in used]
 
+    def _as_revision(self, rows: DataFrame) -> DataFrame:
+        marked = rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False))
+        return marked.withColumn(_REVISION, F.lit(self.version + 1))
+
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
@@ -215,6 +244,15 @@ def parts_in(frame: DataFrame) -> set[str]:
     return {row[PART] for row in frame.select(PART).distinct().collect()}
 
 
+def _matching(rows: DataFrame, among: DataFrame) -> DataFrame:
+    """Parts are sorted by league, so naming the leagues of a small batch lets the scan skip all others."""
+    if "league" in among.columns:
+        leagues = [league for (league,) in among.select("league").distinct().take(_MOST_LEAGUES_IN_A_FILTER + 1)]
+        if len(leagues) <= _MOST_LEAGUES_IN_A_FILTER and None not in leagues:
+            rows = rows.where(F.col("league").isin(leagues))
+    return join_null_safe(rows, among.distinct(), among.columns, "left_semi")
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
     return spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from touchline.runtime import materialize, short_lived_tables
 from touchline.sources.schemas import SCHEMAS
-from touchline.sources.store import PART, Store, parts_in
+from touchline.sources.store import PART, Store
 from touchline.sources.tables import read_table, table_path
 
 # Applied unless the session has made its own choice.
@@ -80,15 +80,13 @@ def merge_into_store(stream: DataFrame, location: str, merge: Merge) -> DataStre
 def upsert_aggregate(
     stream: DataFrame, location: str, table: str, keys: Sequence[str], period: str
 ) -> DataStreamWriter:
-    """Keep ``table`` equal to a streaming aggregate per league, rewriting only the parts that changed."""
+    """Keep ``table`` equal to a streaming aggregate per league, writing only the rows that changed."""
     settings = stream.sparkSession.conf
     for name, value in _STATE_SETTINGS.items():
         settings.set(name, settings.get(name, value))
 
     def merge(store: Store, changed: DataFrame, commit: Commit) -> None:
         part = store.part_key(F.col(period), F.col("league"))
-        parts = parts_in(changed.withColumn(PART, part))
-        unchanged = store.read_like(table, changed, parts).join(changed.select(*keys), list(keys), "left_anti")
-        commit(replace={table: changed.unionByName(unchanged).withColumn(PART, part)}, parts=parts)
+        commit(append={table: changed.withColumn(PART, part)}, keys={table: keys})
 
     return merge_into_store(stream, location, merge).outputMode("update")

@@ -11,7 +11,7 @@ from touchline.loading.cleaning import MATCH, home_and_away_team, is_home, is_in
 from touchline.operators.groups import first_per_group, join_null_safe, newest_first, rows_at_max
 from touchline.runtime import materialize
 from touchline.sources.schemas import LEAGUE_SEASON, SQUAD
-from touchline.sources.store import Store
+from touchline.sources.store import REMOVED, Store
 from touchline.streaming.plumbing import Commit, merge_into_store
 
 _MATCH_KEY = [*LEAGUE_SEASON, *MATCH]
@@ -27,14 +27,19 @@ def keep_standings(fixture_rows: DataFrame, location: str) -> DataStreamWriter:
     """Keep the ``standings`` table current. The newest scrape of a match decides, whenever it arrives.
 
     The ``matches`` table holds each match's deciding line, so a correction replaces the old result.
+    A batch reads the matches of its own league seasons, and writes its own matches and teams.
     """
 
     def merge(store: Store, batch: DataFrame, commit: Commit) -> None:
-        parts = store.season_parts(batch)
-        lines = batch.unionByName(store.read_like("matches", batch, parts))
-        matches = materialize(first_per_group(lines, _MATCH_KEY, newest_first("scraped_at"), "row_id"))
-        tables = {"matches": matches, "standings": standings_of_matches(matches)}
-        commit(replace={name: store.by_season(rows) for name, rows in tables.items()}, parts=parts)
+        stored = store.read_like("matches", batch, store.season_parts(batch), on=LEAGUE_SEASON)
+        matches = first_per_group(batch.unionByName(stored), _MATCH_KEY, newest_first("scraped_at"), "row_id")
+        teams = batch.select(*LEAGUE_SEASON, F.explode(F.array("team", "opponent")).alias("nomequipe")).distinct()
+        tables = {
+            "matches": join_null_safe(matches, batch, ["row_id"], "left_semi"),
+            "standings": join_null_safe(standings_of_matches(matches), teams, teams.columns, "left_semi"),
+        }
+        keys = {"matches": _MATCH_KEY, "standings": teams.columns}
+        commit(append={name: store.by_season(rows) for name, rows in tables.items()}, keys=keys)
 
     return merge_into_store(_played_matches(fixture_rows), location, merge)
 
@@ -106,11 +111,11 @@ def keep_team_top_scorers(player_rows: DataFrame, location: str) -> DataStreamWr
     )
 
     def merge(store: Store, batch: DataFrame, commit: Commit) -> None:
-        parts = store.season_parts(batch)
-        rows = batch.unionByName(store.read_like("leading_lines", batch, parts))
+        rows = batch.unionByName(store.read_like("leading_lines", batch, store.season_parts(batch), on=SQUAD))
         ranked = rows.withColumn("standing", F.struct("scraped_at", "max_buts"))
         leading = store.by_season(materialize(rows_at_max(ranked, SQUAD, "standing").drop("standing")))
-        best = leading.where(F.col("row_id").isNotNull()).drop("scraped_at")
-        commit(replace={"leading_lines": leading, "best_scorers": best}, parts=parts)
+        best = leading.withColumn(REMOVED, F.col("row_id").isNull()).drop("scraped_at")
+        tables = {"leading_lines": leading, "best_scorers": best}
+        commit(append=tables, keys=dict.fromkeys(tables, SQUAD))
 
     return merge_into_store(lines, location, merge)

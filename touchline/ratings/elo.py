@@ -2,12 +2,13 @@
 
 Dates must be applied in order, but clubs that are not connected by games never affect each other.
 So the work is divided by connected division, not by competition, which may be huge. A division
-too large for one task is advanced date by date with joins.
+too large for one task is advanced in blocks of dates, within which it falls into smaller pieces.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from touchline.analyses.matches import named_games
 from touchline.operators.components import split_by_component
 from touchline.operators.groups import rows_of, totals_by
-from touchline.runtime import materialize
+from touchline.runtime import MAX_COMPONENT_EDGES, materialize, release, short_lived_tables, size_limit
 from touchline.sources.model import Model
 
 # Tasks receive this module's functions by value, so executors need no copy of the package.
@@ -27,6 +28,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 START_RATING = 1500.0
 K_FACTOR = 20
 
+# Over this many dates a club meets so few others that even a huge division is rarely connected.
+_DATES_PER_BLOCK = 16
+
 
 def elo_ratings(model: Model) -> DataFrame:
     """Each club's games and final rating. All games of one date use the ratings from before that date."""
@@ -37,9 +41,11 @@ def elo_ratings(model: Model) -> DataFrame:
     pairings = materialize(same_day.agg(F.count("*").alias("games"), F.sum(score).alias("score")))
 
     bundled, oversized = split_by_component(pairings, "home", "away")
-    ratings = bundled.groupBy("bundle").applyInPandas(_rate_in_task, "club string, games long, rating double")
+    ratings = _changes(bundled.withColumns({"home_rating": F.lit(0.0), "away_rating": F.lit(0.0)}))
     if oversized is not None:
-        ratings = ratings.unionByName(_rate_with_joins(oversized))
+        ratings = ratings.unionByName(_advance(ratings.limit(0), oversized, _DATES_PER_BLOCK))
+    # Only differences matter to a game, so ratings have been counted from 0 so far.
+    ratings = ratings.withColumn("rating", F.col("rating") + START_RATING)
     club = F.split("club", ":", 2)
     return ratings.select(club[0].cast("long").alias("id_competition"), club[1].alias("nomequipe"), "games", "rating")
 
@@ -49,30 +55,69 @@ def _home_gain(games, score, home_rating, away_rating):
     return K_FACTOR * (score - games / (1 + 10 ** ((away_rating - home_rating) / 400)))
 
 
+def _changes(bundled: DataFrame) -> DataFrame:
+    """Each club's games and change of rating, from pairings that carry both clubs' ratings before the first of them."""
+    return bundled.groupBy("bundle").applyInPandas(_rate_in_task, "club string, games long, rating double")
+
+
 def _rate_in_task(pairings: pd.DataFrame) -> pd.DataFrame:
     pairings = pairings.sort_values(["day", "home", "away"])
     codes, clubs = pd.factorize(pd.concat([pairings["home"], pairings["away"]]))
     home, away = np.split(codes, 2)
     day, games, score = (pairings[name].to_numpy() for name in ("day", "games", "score"))
-    rating = np.full(len(clubs), START_RATING)
+    start = np.empty(len(clubs))
+    start[home], start[away] = pairings["home_rating"], pairings["away_rating"]
+    rating = start.copy()
     for today in np.split(np.arange(len(day)), np.flatnonzero(np.diff(day)) + 1):
         gain = _home_gain(games[today], score[today], rating[home[today]], rating[away[today]])
         np.add.at(rating, home[today], gain)
         np.add.at(rating, away[today], -gain)
     played = np.bincount(codes, np.tile(games, 2)).astype(np.int64)
-    return pd.DataFrame({"club": clubs, "games": played, "rating": rating})
+    return pd.DataFrame({"club": clubs, "games": played, "rating": rating - start})
 
 
-def _rate_with_joins(pairings: DataFrame) -> DataFrame:
-    """The calendar bounds the number of steps. Sorting by day lets each step skip the other days' row groups."""
+def _advance(ratings: DataFrame, pairings: DataFrame, least_dates: int) -> DataFrame:
+    """The ratings after the pairings, one block of dates at a time. Each block frees the table of the one before."""
+    spark = pairings.sparkSession
+    limit = size_limit(spark, MAX_COMPONENT_EDGES)
+    # Sorting by day lets each block skip the row groups of all others.
     by_day = materialize(pairings.orderBy("day", "home", "away"))
-    clubs = by_day.select(F.explode(F.array("home", "away")).alias("club"), "games")
-    ratings = materialize(totals_by(["club"], clubs).withColumn("rating", F.lit(START_RATING)))
-    for (day,) in sorted(by_day.select("day").distinct().collect()):
-        before = ratings.select("club", "rating")
-        hosted = by_day.where(F.col("day") == day).join(before.toDF("home", "home_rating"), "home")
-        played = hosted.join(before.toDF("away", "away_rating"), "away")
-        gain = _home_gain(*map(F.col, ("games", "score", "home_rating", "away_rating")))
-        changes = rows_of({"club": F.col("home"), "rating": gain}, {"club": F.col("away"), "rating": -gain})
-        ratings = materialize(totals_by(["club"], ratings, played.select(changes)))
+    for days, size in _blocks(sorted(by_day.groupBy("day").count().collect()), limit, least_dates):
+        block, before = by_day.where(F.col("day").between(days[0], days[-1])), ratings
+        with short_lived_tables(spark) as keep:
+            if len(days) == 1:
+                changes = _changes_of_one_day(_with_ratings(block, before))
+            elif size <= limit:
+                changes = _changes(_with_ratings(block, before).withColumn("bundle", F.lit(0)))
+            else:
+                bundled, connected = split_by_component(block, "home", "away")
+                changes = materialize(_changes(_with_ratings(bundled, before)))
+                ratings = before if connected is None else _advance(before, connected, least_dates=1)
+            ratings = keep(totals_by(["club"], ratings, changes))
+        release(before)
+    release(by_day)
     return ratings
+
+
+def _blocks(calendar: list[tuple[int, int]], limit: int, least_dates: int) -> Iterator[tuple[list[int], int]]:
+    """Runs of days with their number of pairings: as many days as fit one task, but at least ``least_dates``."""
+    days, size = [], 0
+    for day, pairings in calendar:
+        if len(days) >= least_dates and size + pairings > limit:
+            yield days, size
+            days, size = [], 0
+        days.append(day)
+        size += pairings
+    yield days, size
+
+
+def _with_ratings(pairings: DataFrame, ratings: DataFrame) -> DataFrame:
+    for side in ("home", "away"):
+        pairings = pairings.join(ratings.select("club", "rating").toDF(side, f"{side}_rating"), side, "left")
+    return pairings.fillna(0.0, ["home_rating", "away_rating"])
+
+
+def _changes_of_one_day(pairings: DataFrame) -> DataFrame:
+    gain = _home_gain(*map(F.col, ("games", "score", "home_rating", "away_rating")))
+    sides = ({"club": F.col(side), "rating": gain * sign} for side, sign in (("home", 1), ("away", -1)))
+    return pairings.select("games", rows_of(*sides))

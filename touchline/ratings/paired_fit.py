@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.components import split_by_component
 from touchline.operators.groups import rows_of, totals_by
-from touchline.runtime import materialize
+from touchline.runtime import materialize, release
 
 # Tasks receive this module's functions by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -96,35 +96,42 @@ def _fit_with_joins(pairs: DataFrame, ridge: float, poisson: bool, tolerance: fl
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("x", F.lit(0.0))
     expected = F.col("weight") * (F.exp("difference") if poisson else F.col("difference"))
     fit = {"miss": F.col("observed") - expected, "slope": expected if poisson else F.col("weight")}
+    solved = nodes
     for _ in range(_MAX_NEWTON_STEPS):
         sloped = materialize(_with_difference(pairs, nodes, "x").withColumns(fit).select("a", "b", *fit))
         sums = totals_by(["node"], nodes, _to_both_ends(sloped, F.col("miss")))
         residual, diagonal = F.col("net") - ridge * F.col("x"), F.col("slopes") + ridge
         system = materialize(sums.select("node", "x", residual.alias("residual"), diagonal.alias("diagonal")))
+        release(solved)
         if system.where(F.abs("residual") > tolerance * ridge + _SUMMING_ERROR * F.col("diagonal")).isEmpty():
+            release(pairs, sloped)
             return system.select("node", "x")
         solved = _solve_with_joins(sloped, system, ridge)
+        release(sloped)
         share = _step_share(solved.agg(F.max(F.abs("step"))).first()[0], poisson)
         nodes = solved.select("node", (F.col("x") + share * F.col("step")).alias("x"))
     raise ArithmeticError("the strengths did not converge")
 
 
 def _solve_with_joins(sloped: DataFrame, system: DataFrame, ridge: float) -> DataFrame:
-    """Conjugate gradients on the node table. Each pass writes that table once and collects two numbers."""
+    """Conjugate gradients on the node table. Each pass replaces that table and takes all its inner products at once."""
     residual, diagonal, direction = map(F.col, ("residual", "diagonal", "direction"))
     pushed = ridge * direction + F.col("net")
+    products = [direction * pushed, residual**2 / diagonal, residual * pushed / diagonal, pushed**2 / diagonal]
 
-    def total(nodes: DataFrame, value: Column) -> float:
-        return nodes.agg(F.sum(value)).first()[0]
-
+    written = system
     nodes = system.withColumns({"step": F.lit(0.0), "direction": residual / diagonal})
-    energy = start = total(nodes, residual * direction)
+    energy = start = nodes.agg(F.sum(residual * direction)).first()[0]
     while energy > start * _INNER_REDUCTION**2:
         flows = _to_both_ends(_with_difference(sloped, nodes, "direction"), F.col("slope") * F.col("difference"))
-        nodes = materialize(totals_by(["node"], nodes, flows.drop("slopes")))
-        length = energy / total(nodes, direction * pushed)
+        superseded, written = written, materialize(totals_by(["node"], nodes, flows.drop("slopes")))
+        release(superseded)
+        curvature, before, mixed, squared = written.agg(*map(F.sum, products)).first()
+        length = before / curvature
+        energy = before - 2 * length * mixed + length**2 * squared
         moved = {"step": F.col("step") + length * direction, "residual": residual - length * pushed}
-        nodes = nodes.withColumns(moved).drop("net")
-        energy, before = total(nodes, residual * residual / diagonal), energy
+        nodes = written.withColumns(moved).drop("net")
         nodes = nodes.withColumn("direction", residual / diagonal + energy / before * direction)
-    return nodes
+    solved = materialize(nodes.select("node", "x", "step"))
+    release(written)
+    return solved

@@ -2,17 +2,18 @@
 
 import datetime as dt
 import math
+import random
 from collections import Counter, defaultdict
-from itertools import groupby
+from itertools import groupby, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, by_sql, write_folder
+from tests.support import assert_rows, by_sql, frame, write_folder
 from touchline.loading.cleaning import clean_matches
-from touchline.ratings import forecasts, queries
-from touchline.runtime import MAX_COMPONENT_EDGES
+from touchline.ratings import elo, forecasts, queries, title_race
+from touchline.runtime import MAX_COMPONENT_EDGES, MAX_WINDOW_ROWS
 from touchline.sources.store import Store
 from touchline.sources.tables import read_table
 
@@ -94,6 +95,74 @@ def test_division_too_large_for_one_task_gets_the_same_ratings(spark, configure,
     assert_goal_model_is_optimal(queries.team_goal_model(spark, folder).collect(), games)
 
 
+def test_a_long_history_is_rated_in_a_few_blocks(spark, configure, tmp_path, monkeypatch):
+    rng = random.Random(3)
+    games = [(dt.date(2020, 1, 1) + dt.timedelta(n // 2), *rng.sample(range(8), 2)) for n in range(600)]
+    folder = write_folder(
+        tmp_path / "data",
+        equipe=[(team, f"Team {team}", 1, 1) for team in range(8)],
+        rencontre=[(n, day, None, None, "Home", home, away, 1, 1) for n, (day, home, away) in enumerate(games)],
+        resultatmatch=[(n, n, game[1], rng.randrange(4), rng.randrange(3), None) for n, game in enumerate(games)],
+    )
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
+    configure({MAX_COMPONENT_EDGES: "130"})
+    tables_at_each_block, with_ratings = [], elo._with_ratings
+
+    def counting(*frames):
+        tables_at_each_block.append(len(list(tmp_path.glob("working-*"))))
+        return with_ratings(*frames)
+
+    monkeypatch.setattr(elo, "_with_ratings", counting)
+    assert_rows(queries.elo_ratings(spark, folder), plain_elo(games_of(folder)))
+    assert len(tables_at_each_block) == 5 and len(set(tables_at_each_block[1:])) == 1
+
+
+@pytest.mark.parametrize("most_rows", ["3", "1000"])
+def test_title_chances_are_near_those_of_all_possible_seasons(spark, configure, most_rows):
+    played = [("A", "B", "W"), ("B", "C", "W"), ("C", "D", "D"), ("D", "A", "L"), ("C", "E", "W")]
+    unplayed = [("B", "A"), ("C", "B"), ("A", "C"), ("D", "B"), ("D", "C")]
+
+    def record(games: list[tuple]) -> Counter:
+        mirrored = [(away, dict(zip("WDL", "LDW"))[result]) for _, away, result in games]
+        return Counter([(home, result) for home, _, result in games] + mirrored)
+
+    so_far, expected_points, first = record(played), Counter(), Counter()
+    odds = [
+        {own: 1 + so_far[home, own] + so_far[away, other] for own, other in zip("WDL", "LDW")}
+        for home, away in unplayed
+    ]
+    for results in product("WDL", repeat=len(unplayed)):
+        chance = math.prod(game[result] / sum(game.values()) for game, result in zip(odds, results))
+        final = so_far + record([(*game, result) for game, result in zip(unplayed, results)])
+        points = {team: 3 * final[team, "W"] + final[team, "D"] for team in "ABCDE"}
+        leaders = [team for team in points if points[team] == max(points.values())]
+        expected_points.update({team: chance * points[team] for team in points})
+        first.update(dict.fromkeys(leaders, chance / len(leaders)))
+
+    ignored = [("A", "B", "L"), ("A", "A", "W"), ("E", "A", "X"), ("E", None, "W")]
+    run = {"league": "North", "comp": "North", "season": "2024-2025", "venue": "Home"}
+    rows = [run | dict(zip(("team", "opponent", "result"), game), scrape_id=1) for game in played + unplayed + ignored]
+    rows += [rows[2] | {"scrape_id": 2}, rows[0] | {"round": "Final", "comp": "Cup"}]
+    configure({MAX_WINDOW_ROWS: most_rows})
+    lines = frame(spark, "fixture_rows", [row | {"row_id": n} for n, row in enumerate(rows)])
+    found = {(row.scrape_id, row.nomequipe): row for row in title_race.title_chances(lines).collect()}
+    assert [found.pop((2, team))[4:] for team in "CD"] == [(1, 0, 1.0, 0.5)] * 2
+    assert len(found) == 5 and sum(row.p_first for row in found.values()) == pytest.approx(1, abs=1e-9)
+    for (_, team), row in found.items():
+        assert row.points == 3 * so_far[team, "W"] + so_far[team, "D"]
+        assert row.remaining == sum(team in game for game in unplayed)
+        assert row.expected_points == pytest.approx(expected_points[team])
+        assert row.p_first == pytest.approx(first[team], abs=0.02)
+
+
+def test_one_misdated_match_does_not_empty_the_training_set(spark, sample):
+    matches = clean_matches(read_table(spark, sample, "fixture_rows"))
+    misdated = F.col("row_id") == matches.agg(F.max_by("row_id", "season")).first()[0]
+    date = F.when(misdated, F.lit(dt.date(2002, 8, 14))).otherwise(F.col("match_date"))
+    score = forecasts.predict_match_results(matches.withColumn("match_date", date))[1].first()
+    assert score.log_loss < 0.97 * score.baseline_log_loss
+
+
 def test_forecasts_beat_the_baseline_and_repeat(spark, sample, tmp_path):
     matches = [row for row in by_sql(sample, "clean_fixtures").to_pylist() if row["venue"] == "Home"]
     latest = max(row["season"] for row in matches)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_rows, at, by_sql, tuples, write_folder
+from touchline.operators.learning import fit_regression
 from touchline.scouting import queries
 from touchline.scouting.benchmarks import QUANTILES
 from touchline.scouting.gaps import POSITIONS
@@ -152,6 +153,23 @@ def test_identities_of_hand_made_cases(spark, tmp_path):
     assert {row.person_name for row in max(people, key=len)} == {"Ana Ríos Vega"}
 
 
+def test_namesakes_at_equally_named_clubs_of_many_leagues_stay_apart(spark, tmp_path):
+    line = {"player": "Silva Santos", "team": "St Orrin's", "nation": "br", "age": "24", "season": "2021-2022"}
+    rows = [line | {"row_id": n, "league": f"League {n}", "pos": POSITIONS[1 + n % 3]} for n in range(30)]
+    rows.append(rows[0] | {"row_id": 30, "team": "Alder", "age": "25", "season": "2022-2023"})
+    rows += [rows[0] | {"row_id": 31 + n, "player": name} for n, name in enumerate(["Bo Oke", "Bo Oke", "Bo Okke"])]
+    folder = write_folder(tmp_path, player_rows=rows)
+    people = [{row.entry_id for row in person} for person in people_found(spark, folder)]
+    assert len(people) == 31 and {0, 30} in people and {31, 32, 33} in people
+
+
+def test_one_absurd_figure_does_not_bend_a_regression(spark):
+    on_a_line = [(x, 2 * x + 1) for x in range(20)] * 100
+    rows = spark.createDataFrame([*on_a_line, (3, 10**9), (10**9, 0)], "x long, y long")
+    estimate = fit_regression(rows, ["x"], "y")
+    assert rows.where("x = 10").select(estimate).first()[0] == pytest.approx(21, abs=0.05)
+
+
 def test_identities_of_generated_careers(spark, tmp_path):
     rng = random.Random(6)
 
@@ -166,7 +184,8 @@ def test_identities_of_generated_careers(spark, tmp_path):
         for year in range(2020, 2024):
             club = rng.randrange(60) if rng.random() < 0.15 else club
             spelt = rng.choice([name] * 30 + [name.lower(), name[:2] + name[1:]])
-            line = {"row_id": len(rows), "scraped_at": at(0), "season": f"{year}-{year + 1}", "team": f"Club {club}"}
+            line = {"row_id": len(rows), "scraped_at": at(0), "season": f"{year}-{year + 1}"}
+            line |= {"league": f"League {club // 10}", "team": f"Club {club % 10}"}
             rows.append(line | traits | {"player": spelt, "age": rng.choice([str(year - born)] * 15 + [None])})
             truth.append(person)
 

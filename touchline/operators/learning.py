@@ -6,6 +6,7 @@ merged in the order tasks finish and would otherwise differ in their last bits f
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -17,57 +18,73 @@ from pyspark.sql import functions as F
 
 from touchline.runtime import pin
 
+log = logging.getLogger(__name__)
+
 _DIGITS = 5
+# Beyond this the exponential would make a chance exactly 0 or overflow.
 _MOST_LOG_ODDS = 30.0
-
-
-def clipped(value: Column, low: float, high: float) -> Column:
-    """A feature within its plausible range, so that one absurd figure cannot bend a fit. Null gives ``low``."""
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+# Fits end when they converge. One that has not after this many passes is reported.
+_MOST_ITERATIONS = 500
 
 
 def fit_classifier(train: DataFrame, features: Sequence[str], label: str, classes: Sequence[str]) -> list[Column]:
     """Multinomial logistic regression. Returns the chance of each class, all above 0 and summing to 1."""
     index = F.array_position(F.lit(list(classes)), F.col(label)) - 1
     examples = _examples(train, features, index, priors=len(classes))
-    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=30, tol=1e-4).fit(examples)
+    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=_MOST_ITERATIONS, tol=1e-4).fit(examples)
+    _report_unless_converged("logistic regression", model.summary.totalIterations)
     odds = [
-        F.exp(clipped(_linear(intercept, weights, features), -_MOST_LOG_ODDS, _MOST_LOG_ODDS))
+        F.exp(F.least(F.greatest(_linear(intercept, weights, features), F.lit(-_MOST_LOG_ODDS)), F.lit(_MOST_LOG_ODDS)))
         for intercept, weights in zip(model.interceptVector, model.coefficientMatrix.toArray())
     ]
     return [own / sum(odds) for own in odds]
 
 
-def fit_regression(train: DataFrame, features: Sequence[str], label: str) -> Column:
-    """Least squares by the normal equations, which takes one pass over the rows."""
-    model = LinearRegression(solver="normal", regParam=1e-4).fit(_examples(train, features, F.col(label), priors=1))
+def fit_regression(train: DataFrame, features: Sequence[str], label: str, outlier_factor: float = 30.0) -> Column:
+    """Weighted least squares by the normal equations.
+
+    A row's weight fades out as its values pass ``outlier_factor`` times those of a typical row, so
+    that one absurd figure cannot bend the fit.
+    """
+    size = F.greatest(*map(F.abs, [*features, label]))
+    typical = _rounded(train.agg(F.exp(F.avg(F.log1p(size)))).first()[0] or 1)
+    weight = 1 / (1 + (size / (outlier_factor * typical)) ** 4)
+    examples = _examples(train, features, F.col(label), priors=1, weight=weight)
+    model = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight").fit(examples)
     return _linear(model.intercept, model.coefficients, features)
 
 
-def fit_clusters(points: DataFrame, axes: Sequence[str], k: int, digits: int = 2) -> Column:
+def fit_clusters(points: DataFrame, axes: Sequence[str], k: int) -> Column:
     """K-means. Returns the number of the nearest centre, with centres numbered by distance from the origin.
 
-    The iterations run on a weighted grid of the points rounded to ``digits``, which stops growing
-    long before the data does.
+    The iterations run on the distinct points, each weighted by its number of copies.
     """
-    grid = points.groupBy(*(F.round(axis, digits).alias(axis) for axis in axes)).count()
     tasks = points.sparkSession.sparkContext.defaultParallelism
     # Seeding samples by partition, so the partitions and their order must not depend on the input's.
-    cells = pin(grid.repartition(tasks, *axes).sortWithinPartitions(*axes))
+    cells = pin(points.groupBy(*axes).count().repartition(tasks, *axes).sortWithinPartitions(*axes))
     if cells.isEmpty():
         return F.lit(0)
     weighted = cells.select(array_to_vector(F.array(*axes)).alias("features"), "count")
-    model = KMeans(k=k, seed=1, weightCol="count", maxIter=15, tol=1e-3).fit(weighted)
+    model = KMeans(k=k, seed=1, weightCol="count", maxIter=_MOST_ITERATIONS, tol=1e-3).fit(weighted)
+    _report_unless_converged("k-means", model.summary.numIter)
     centres = sorted(model.clusterCenters(), key=lambda centre: float(centre @ centre))
     distances = F.array(*(_squared_distance(axes, centre) for centre in centres))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _examples(train: DataFrame, features: Sequence[str], label: Column, priors: int) -> DataFrame:
+def _report_unless_converged(method: str, iterations: int) -> None:
+    if iterations >= _MOST_ITERATIONS:
+        log.warning("%s had not converged after %d iterations", method, iterations)
+
+
+def _examples(
+    train: DataFrame, features: Sequence[str], label: Column, priors: int, weight: Column | float = 1.0
+) -> DataFrame:
     """Training vectors, smoothed by one all-zero example per label value, so that a fit always exists."""
-    observed = train.select(F.array(*features).cast("array<double>"), label.cast("double"))
-    prior = train.sparkSession.range(0, priors, 1, 1).select(F.lit([0.0] * len(features)), F.col("id").cast("double"))
-    return observed.union(prior).toDF("features", "label").withColumn("features", array_to_vector(F.col("features")))
+    observed = train.select(F.array(*features).cast("array<double>"), label.cast("double"), F.lit(weight))
+    prior = train.sparkSession.range(0, priors, 1, 1).select(F.lit([0.0] * len(features)), "id", F.lit(1.0))
+    examples = observed.union(prior).toDF("features", "label", "weight")
+    return examples.withColumn("features", array_to_vector(F.col("features")))
 
 
 def _squared_distance(axes: Sequence[str], centre: Iterable[float]) -> Column:

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from touchline.functions.results import CODES
 from touchline.functions.values import or_zero
 from touchline.operators.groups import rows_of
-from touchline.operators.learning import clipped, fit_classifier
+from touchline.operators.learning import fit_classifier
 from touchline.runtime import materialize
 
 CHANCES = dict(zip(CODES, ("p_win", "p_draw", "p_loss")))
 
 # A team's record is diluted by this many even games, so a short one counts for little.
 _PRIOR_GAMES = 8
-_WIDEST_MARGIN = 10
+# A season has begun once this share of its matches is played, so a few misdated ones cannot move its start.
+_OPENING_SHARE = 0.01
 _FORM = ("margin", "outcome")
 
 
@@ -21,23 +22,30 @@ def predict_match_results(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The home side's chances in each clean match of the latest season, and their log loss beside a baseline's.
 
     The features are the gaps between the two teams' mean goal margin and mean outcome on earlier
-    dates. The weights are fitted only on matches played before the latest season began, so no
-    forecast has seen its own day or a later one.
+    dates. The weights are fitted only on matches played before the latest season began, and for
+    its few matches that are dated earlier, on those before the first of them. So no forecast has
+    seen its own day or a later one.
     """
     matches = materialize(matches.drop("kick_off", "round", "venue"))
-    seasons = matches.groupBy("season").agg(F.min("match_date").alias("opening"))
-    latest, opening = seasons.agg(F.max("season"), F.max_by("opening", "season")).first()
-    examples = materialize(_with_form_gaps(matches))
-    earlier = examples.where(F.col("season") != F.lit(latest))
-    chances = fit_classifier(earlier.where(F.col("match_date") < F.lit(opening)), _FORM, "result", CODES)
-    test = examples.where(F.col("season") == F.lit(latest))
-    forecasts = test.select("row_id", "result", *chances).toDF("row_id", "result", *CHANCES.values())
+    latest = matches.agg(F.max("season")).first()[0]
+    examples = materialize(_with_form_gaps(matches).withColumn("day", F.unix_date("match_date")))
+    earlier, test = examples.where(F.col("season") != F.lit(latest)), examples.where(F.col("season") == F.lit(latest))
+    first, opening = test.agg(F.min("day"), F.floor(F.percentile("day", _OPENING_SHARE))).first()
+
+    def learnt_before(day: int | None, rows: DataFrame) -> DataFrame:
+        chances = fit_classifier(earlier.where(F.col("day") < F.lit(day)), _FORM, "result", CODES)
+        return rows.select("row_id", "result", *chances).toDF("row_id", "result", *CHANCES.values())
+
+    forecasts = learnt_before(opening, test.where(F.col("day") >= F.lit(opening)))
+    if first != opening:
+        forecasts = forecasts.union(learnt_before(first, test.where(F.col("day") < opening)))
     return forecasts, _log_loss(forecasts, earlier)
 
 
 def _with_form_gaps(matches: DataFrame) -> DataFrame:
     """Games are summed per team and date first, so a team's window is no longer than the calendar."""
-    margin = clipped(F.col("gf") - F.col("ga"), -_WIDEST_MARGIN, _WIDEST_MARGIN)
+    # Each further goal of a margin says less about the teams, and an absurd score cannot swamp a record.
+    margin = F.asinh(F.col("gf").cast("long") - F.col("ga")).cast("decimal(9,6)")
     outcome = F.when(F.col("result") == "W", 1).when(F.col("result") == "L", -1).otherwise(0)
     sides = rows_of(
         {"club": F.col("team"), "margin": margin, "outcome": outcome},
@@ -47,7 +55,7 @@ def _with_form_gaps(matches: DataFrame) -> DataFrame:
     daily = days.agg(F.count("*").alias("games"), *(F.sum(name).alias(name) for name in _FORM))
     before = Window.partitionBy("league", "club").orderBy("match_date").rowsBetween(Window.unboundedPreceding, -1)
     diluted_games = F.sum("games").over(before) + _PRIOR_GAMES
-    means = [or_zero(F.sum(name).over(before) / diluted_games).alias(name) for name in _FORM]
+    means = [or_zero(F.sum(name).over(before).cast("double") / diluted_games).alias(name) for name in _FORM]
     form = materialize(daily.select("league", "club", "match_date", F.struct(*means).alias("form")))
 
     for side, name in (("home", "team"), ("away", "opponent")):

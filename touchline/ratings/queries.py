@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.loading.cleaning import clean_matches
-from touchline.ratings import divisions, elo, forecasts, strengths
+from touchline.ratings import divisions, elo, forecasts, strengths, title_race
 from touchline.sources.model import open_model
 from touchline.sources.store import publish_summary
 from touchline.sources.tables import read_table
@@ -40,3 +40,8 @@ def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether outcomes that the forecasts give a certain chance happen about that often."""
     chances, _ = forecasts.predict_match_results(clean_matches(read_table(spark, data_dir, "fixture_rows")))
     return forecasts.calibration(chances)
+
+
+def title_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scrape's standings, with every team's expected final points and its chance of finishing first."""
+    return title_race.title_chances(read_table(spark, data_dir, "fixture_rows"))

@@ -9,14 +9,11 @@ from pyspark.sql import functions as F
 
 from touchline.functions.values import to_number
 from touchline.loading.cleaning import current_players
-from touchline.operators.learning import clipped, fit_classifier, fit_regression
+from touchline.operators.learning import fit_classifier, fit_regression
 from touchline.runtime import materialize
 
 POSITIONS = ("GK", "DF", "MF", "FW")
 
-# No season has more goals, assists, cards or full games than this.
-_MOST_IN_A_SEASON = 100
-
 
 def main_position(pos: Column) -> Column:
     """The first listed position, or null if it is not one of the four."""
@@ -36,7 +33,8 @@ def _examples(player_rows: DataFrame, label: str) -> DataFrame:
 
 
 def _figure(value: Column) -> Column:
-    return clipped(value, 0, _MOST_IN_A_SEASON)
+    """A count that is missing or negative is taken as 0."""
+    return F.greatest(value, F.lit(0))
 
 
 def estimate_missing_xg(player_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -68,7 +66,7 @@ def predict_player_position(player_rows: DataFrame) -> tuple[DataFrame, DataFram
     games = _figure(F.col("mins") / 90)
     features = {"experience": F.log1p(games), "has_xg": F.col("xg").isNotNull().cast("double")}
     for name in ("gls", "ast", "crdy", "xg"):
-        rate = _figure(F.col(name)) / (games + 1)
+        rate = F.log1p(_figure(F.col(name)) / (games + 1))
         features |= {f"{name}_rate": rate, f"{name}_root": F.sqrt(rate)}
     rows = _examples(player_rows, "main_position").withColumns(features)
     train = rows.where(F.col("subset") == "train")

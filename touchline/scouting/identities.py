@@ -3,7 +3,7 @@
 1. Names are folded, and a spelling one edit from a commoner one at the same club takes that one.
 2. A missing nation, position or birth year is filled in if that name at that club has only one.
 3. A name and nation are one person until the evidence contradicts it. Only then is the group
-   divided: by position, then by birth year, then by club.
+   divided: by position, then by birth year, then by league, then by club.
 
 Only distinct spellings are ever paired. Entries are grouped on equal values, however common a name is.
 """
@@ -17,15 +17,15 @@ from touchline.operators.groups import join_null_safe, stack
 from touchline.operators.similarity import one_edit_pairs
 from touchline.runtime import materialize
 from touchline.scouting.gaps import main_position
-from touchline.sources.model import Model
+from touchline.sources.model import Model, with_season_names
 
 # A transfer puts a person in two squads of a season, and a second spelling of a club in a third.
 _MOST_CLUBS_IN_A_SEASON = 3
-# Shorter names that differ in one letter are more often two people than a typing slip.
-_SHORTEST_CORRECTED_NAME = 8
+# Shorter names that differ in one letter are often two people, so nation and birth year must confirm the slip.
+_SHORTEST_TELLING_NAME = 8
 
 # Entries that agree in these are treated alike, whatever their season.
-_MENTION = ["player", "team", "nation", "position", "born"]
+_MENTION = ["player", "league", "team", "nation", "position", "born"]
 
 
 def resolve_player_identities(player_rows: DataFrame, model: Model) -> DataFrame:
@@ -39,7 +39,9 @@ def resolve_player_identities(player_rows: DataFrame, model: Model) -> DataFrame
     mentions = entries.groupBy(*_MENTION).agg(
         F.count("*").alias("lines"), F.min(entry_key).alias("entry_key"), F.collect_set("season").alias("seasons")
     )
-    folded = {"name": fold_name(F.col("player")), "club": fold_name(F.coalesce("team", F.lit("")))}
+    # Many leagues have a club of the same name.
+    club = F.to_json(F.array("league", fold_name(F.col("team"))))
+    folded = {"name": fold_name(F.col("player")), "club": club}
     mentions = materialize(mentions.withColumns(folded).withColumn("mention", F.struct(*_MENTION)))
     grouped = _tell_namesakes_apart(_fill_gaps(_correct_spellings(mentions)))
 
@@ -58,9 +60,9 @@ def _entries(player_rows: DataFrame, model: Model) -> DataFrame:
     born = leading_number("season", "^([0-9]{4})") - leading_number("age", "^ *([0-9]{2})(?![0-9])")
     is_header_line = (F.col("player") == "Player") & ~F.coalesce(F.col("age").rlike("[0-9]"), F.lit(False))
     staged = player_rows.where(~is_header_line).withColumn("born", born)
-    teams = model["equipe"].join(model["saison"].withColumnRenamed("id_saison", "idsaison"), "idsaison", "left")
+    teams = with_season_names(model["equipe"], model, "idcompetition", "idsaison")
     squads = model["joueur"].join(teams.withColumnRenamed("idequipe", "id_equipe"), "id_equipe", "left")
-    stored = squads.withColumnsRenamed({"idjoueur": "row_id", "annee": "season", "nomequipe": "team", **PLAYER_TEXTS})
+    stored = squads.withColumnsRenamed({"idjoueur": "row_id", "nomequipe": "team", **PLAYER_TEXTS})
     sources = {"player_rows": staged, "joueur": stored}
     entries = stack(rows.withColumn("source_table", F.lit(name)) for name, rows in sources.items())
     named = entries.where(F.col("player").isNotNull()).withColumn("position", main_position(F.col("pos")))
@@ -70,15 +72,16 @@ def _entries(player_rows: DataFrame, model: Model) -> DataFrame:
 def _correct_spellings(mentions: DataFrame) -> DataFrame:
     """Two spellings are one name only at one club, and only if nation and birth year do not disagree."""
     spellings = materialize(
-        mentions.where(F.length("name") >= _SHORTEST_CORRECTED_NAME)
-        .groupBy("club", "name")
-        .agg(F.sum("lines").alias("lines"), _only_value("nation").alias("nation"), _only_value("born").alias("born"))
+        mentions.groupBy("club", "name").agg(
+            F.sum("lines").alias("lines"), _only_value("nation").alias("nation"), _only_value("born").alias("born")
+        )
     )
     described = spellings.select("club", "name", F.struct("lines", "name", "nation", "born"))
     pairs = one_edit_pairs(spellings, ["club"], "name")
     for side, name in (("a", "one"), ("b", "other")):
         pairs = pairs.join(described.toDF("club", side, name), ["club", side])
-    compatible = pairs.where("(one.nation <> other.nation OR abs(one.born - other.born) > 1) IS NOT TRUE")
+    agree = F.expr("one.nation = other.nation AND abs(one.born - other.born) <= 1")
+    compatible = pairs.where(F.coalesce(agree, F.least(F.length("a"), F.length("b")) >= _SHORTEST_TELLING_NAME))
     rarer, commoner = F.least("one", "other"), F.greatest("one", "other")
     fixes = compatible.groupBy("club", rarer["name"].alias("name")).agg(F.max(commoner)["name"].alias("corrected"))
     fixed = mentions.join(materialize(fixes), ["club", "name"], "left")
@@ -106,22 +109,30 @@ def _tell_namesakes_apart(mentions: DataFrame) -> DataFrame:
 
     # A mention without a birth year can only be tied to its own club.
     by_birth = ["born", F.when(F.col("born").isNull(), F.col("club"))]
+    levels = {
+        "name": [],
+        "position": ["position"],
+        "birth_year": ["position", *by_birth],
+        "league": ["position", *by_birth, "league"],
+    }
     settled = []
-    for level, details in {"name": [], "position": ["position"], "birth_year": ["position", *by_birth]}.items():
+    for level, details in levels.items():
         tried = grouped(mentions, level, *details)
-        # A birthday between two scrapes can shift a birth year by one. That benefit of the doubt
-        # ends once the name is known to be shared.
-        mixed = materialize(_impossible_careers(tried, birth_year_slack=1 if level == "name" else 0))
+        # A birthday between two scrapes can shift a birth year by one, and a move abroad can add a
+        # league to a season. That benefit of the doubt ends once the name is known to be shared.
+        mixed = materialize(_impossible_careers(tried, slack=1 if level == "name" else 0))
         settled.append(tried.join(mixed, "person", "left_anti"))
         mentions = materialize(tried.join(mixed, "person", "left_semi"))
     return stack([*settled, grouped(mentions, "club", "position", "born", "club")])
 
 
-def _impossible_careers(mentions: DataFrame, birth_year_slack: int) -> DataFrame:
-    """The persons who would be at too many clubs at once, of two ages, or both goalkeeper and outfield player."""
-    stays = mentions.select("person", F.explode("seasons").alias("season"), "club").distinct()
-    crowded = stays.groupBy("person", "season").count().where(F.col("count") > _MOST_CLUBS_IN_A_SEASON)
+def _impossible_careers(mentions: DataFrame, slack: int) -> DataFrame:
+    """The persons who would be in too many clubs or leagues at once, of two ages, or both in goal and outfield."""
+    stays = mentions.select("person", F.explode("seasons").alias("season"), "league", "club").distinct()
+    seasons = stays.groupBy("person", "season", "league").count().groupBy("person", "season")
+    too_many = (F.sum("count") > _MOST_CLUBS_IN_A_SEASON) | (F.count("league") > 1 + slack)
+    crowded = seasons.agg(too_many.alias("too_many")).where("too_many")
     keeps_goal = F.col("position") == "GK"
-    clash = (F.max("born") - F.min("born") > birth_year_slack) | (F.min(keeps_goal) != F.max(keeps_goal))
+    clash = (F.max("born") - F.min("born") > slack) | (F.min(keeps_goal) != F.max(keeps_goal))
     contradictory = mentions.groupBy("person").agg(clash.alias("clash")).where("clash")
     return crowded.select("person").union(contradictory.select("person"))

@@ -8,7 +8,8 @@ from html.parser import HTMLParser
 from urllib.parse import urljoin
 from xml.etree.ElementTree import Element, TreeBuilder
 
-from touchline.extraction.tables import LISTED_FIXTURE_HEADERS, PLAYER_KEYWORDS
+from touchline.extraction.rules import DEFAULT_RULES
+from touchline.extraction.tables import LISTED_FIXTURE_HEADERS
 from touchline.sources.staged_files import MISSING_VALUES
 
 
@@ -93,7 +94,8 @@ def squad(page: dict) -> list[tuple[str, list[tuple]]]:
         key = key_column(names)
         if key is None or not any("Player" in name for name in names if name):
             continue
-        kept = [x for x, name in enumerate(names) if name and any(word in name.lower() for word in PLAYER_KEYWORDS)]
+        keywords = DEFAULT_RULES.player_keywords
+        kept = [x for x, name in enumerate(names) if name and any(word in name.lower() for word in keywords)]
         players = [row for row in rows if item(row, key) and "total" not in row[key].lower()]
         if players:
             return [(row[key], [(names[x], row[x]) for x in kept if item(row, x)]) for row in players]

@@ -1,19 +1,22 @@
 """Pages to links, cells and staged CSV. All pages here are made up for the tests."""
 
-import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import plain
 from tests.support import assert_rows, at, by_sql, csv_rows, frame, table_rows, tuples, write_folder
+from touchline.cli import main
 from touchline.extraction import links, queries, tables, visits
 from touchline.extraction.grids import with_grids
-from touchline.plans import chain, scrape
+from touchline.extraction.rules import SiteRules
+from touchline.plans import chain, file_load, scrape
 from touchline.plans import queries as jobs
 from touchline.runtime import materialize
 from touchline.sources.csv_output import CsvStore
-from touchline.sources.schemas import MODEL_SCHEMAS
+from touchline.sources.schemas import MODEL_SCHEMAS, PLAYER_HEADERS
+from touchline.sources.staged_files import MISSING_VALUES
 from touchline.sources.store import Store
 
 LEAGUE_PAGE = """
@@ -38,19 +41,28 @@ TEAM_PAGE = """
   <tr><td></td><td></td><td></td><td></td></tr>
 </table>
 """
-# Deliberately corrupted: a character number too long to read.
-BROKEN_PAGE = f"<table><tr><td>&#{'9' * 5000};</td></tr></table>"
+# Deliberately corrupted: a cell too wide to lay out, and a character number too long to read.
+BROKEN_PAGE = "<table><tr><td colspan=99999999999>x</td></tr></table>"
+BROKEN_ENTITY = f"&#{'9' * 5000};"
 
 
-@pytest.fixture(scope="module")
-def site(spark):
-    bodies = {"comps/1": LEAGUE_PAGE, "squads/a1/2024-2025/Alder": TEAM_PAGE, "squads/d4/2024-2025/Dune": BROKEN_PAGE}
+def site_of(spark, league_page: str, alder_page: str, dune_page: str):
+    bodies = {"comps/1": league_page, "squads/a1/2024-2025/Alder": alder_page, "squads/d4/2024-2025/Dune": dune_page}
     pages = [
         (n, f"https://x.example/{path}", "North", "2024-2025", at(n), bodies[path]) for n, path in enumerate(bodies)
     ]
     return frame(spark, "site_pages", pages)
 
 
+def cells_of(spark, markup: str):
+    return tables.extract_table_cells(frame(spark, "site_pages", [{"page_id": 1, "html": markup}])).drop("page_id")
+
+
+@pytest.fixture(scope="module")
+def site(spark):
+    return site_of(spark, LEAGUE_PAGE, TEAM_PAGE, BROKEN_PAGE)
+
+
 @pytest.fixture(scope="module")
 def visited(site):
     return materialize(visits.visit_teams(site))
@@ -157,9 +169,8 @@ def test_odd_anchors(spark):
 
 def test_unclosed_and_nested_tables_are_read(spark):
     markup = "<table><tr><th>A<th>B<tr><td>1<td><table><td>inner</table>2</td><td>4<tr><td colspan=x>3"
-    cells = tables.extract_table_cells(frame(spark, "site_pages", [{"page_id": 1, "html": markup}])).drop("page_id")
     outer = [(0, 0, 0, "A", "1"), (0, 0, 1, "B", "2"), (0, 0, 2, None, "4"), (0, 1, 0, "A", "3")]
-    assert_rows(cells, [*outer, (1, 0, 0, None, "inner")])
+    assert_rows(cells_of(spark, markup), [*outer, (1, 0, 0, None, "inner")])
 
 
 def test_failing_page_is_reported_and_stops_nothing(spark, site, visited, tmp_path):
@@ -185,12 +196,71 @@ def test_staged_files_leave_out_empty_columns_and_survive_an_empty_crawl(spark,
     ]
 
 
-def test_cells_beyond_the_widest_header_are_kept(spark, visited, tmp_path, monkeypatch):
-    monkeypatch.setattr(scrape, "MAX_PLAYER_COLUMNS", 3)
-    staging = CsvStore(spark, str(tmp_path))
-    scrape.write_staging(visited, staging, ["players"])
-    line = dict(zip(*csv_rows(staging, "players")))
-    assert ["Playing Time_Min", "1260"] in json.loads(line[scrape.OTHER_CELLS])
+def test_a_page_of_very_many_columns_changes_no_other_team(spark, tmp_path):
+    extra = [f"xg{number}" for number in range(520)]
+    wide = "<table><tr><th>Player<th>" + "<th>".join(extra) + ("<tr><td>Bo" + "<td>1" * len(extra)) * 2
+    chain.pages_to_standings(site_of(spark, LEAGUE_PAGE, TEAM_PAGE, wide), str(tmp_path))
+    assert {*extra, "Age"} <= set(csv_rows(CsvStore(spark, f"{tmp_path}/staging"), "players")[0])
+    # No page has a column of appearances, so each player has one, as in a delivered file without it.
+    players = file_load.stored_players(Store(spark, f"{tmp_path}/model"))
+    assert_rows(players.select("nomequipe", "nomjoueur", "buts", "nbmatchesplayed"), [("Alder", "Ana Ríos", 2, 1)])
+
+
+def test_wide_spans_are_laid_out_in_full(spark):
+    markup = '<table><tr><td colspan="1200">wide<td rowspan=99999999999>next'
+    cells = cells_of(spark, markup).select("col_idx", "cell_value")
+    assert_rows(cells, enumerate(["wide"] * 1200 + ["next"]))
+
+
+def test_text_inside_an_attribute_neither_spans_nor_hides(spark):
+    markup = """<table><tr><td title="was colspan=3">a<td data-tip="<i style='display:none'>x</i>">b</td><td>c"""
+    assert_rows(cells_of(spark, markup).select("col_idx", "cell_value"), enumerate("abc"))
+
+
+def test_a_corrupt_entity_changes_nothing_else(spark, site, visited):
+    spoilt = site_of(spark, f'{LEAGUE_PAGE}<a href="/{BROKEN_ENTITY}">{BROKEN_ENTITY}</a>', TEAM_PAGE, BROKEN_PAGE)
+    added = links.extract_links(spoilt).exceptAll(links.extract_links(site))
+    assert_rows(added.select("href", "link_text"), [("https://x.example/\ufffd", "\ufffd")])
+    assert_rows(visits.visit_teams(spoilt), visited)
+    assert_rows(cells_of(spark, f"<table><td>{BROKEN_ENTITY}&#{'0' * 5000}65;").select("cell_value"), [("\ufffdA",)])
+
+
+def test_another_site_has_other_rules(site):
+    renamed = site.withColumns(
+        {name: F.regexp_replace(F.regexp_replace(name, "squads", "clubs"), "comps", "cups") for name in ("url", "html")}
+    )
+    rules = SiteRules(league_path="/cups/", team_path="/clubs/", total_row="^Ana", player_keywords=("gls",))
+    cells = visits.scraped_player_cells(visits.visit_teams(renamed, rules))
+    assert_rows(cells.select("player", "column_name", "cell_value"), [("Squad Total", "Performance_Gls", "2")])
+
+
+def test_scrape_now_and_load_later_from_the_command_line(spark, site, tmp_path):
+    data = write_folder(tmp_path / "data", site_pages=tuples(site))
+    main(["scrape", data, f"{tmp_path}/staging"])
+    main(["load-csv", f"{tmp_path}/staging", f"{tmp_path}/model", "--header", "Playing Time_MP", "Playing Time_Min"])
+    # Read as files, the opponent "None" is a missing value, which leaves the squad without a team.
+    quarantine = Store(spark, f"{tmp_path}/model").read("quarantine")
+    assert_rows(quarantine.select("reason", "mp"), [("incomplete", None), ("unknown_team", "1260")])
+
+
+def test_loading_a_scrape_equals_loading_its_rows(spark, data_dir, pages, tmp_path):
+    fixtures, players = [], []
+    for link, page in filter(all, plain.visits(pages)):
+        squad = [dict(reversed(cells)) for _, cells in plain.squad(page)]
+        lines = [{name: cells.get(label) for name, label in PLAYER_HEADERS.items()} for cells in squad]
+        for rows, new in ((fixtures, plain.fixtures(page, link["league"])), (players, lines)):
+            for line in new:
+                known = {name: value for name, value in line.items() if value not in MISSING_VALUES}
+                rows.append(known | link | {"row_id": len(rows), "scraped_at": at(0)})
+    if not any(row.get("mp") for row in players):
+        players = [row | {"mp": "1"} for row in players]
+    staged = write_folder(tmp_path, fixture_rows=fixtures, player_rows=players)
+    team = ("league", "season", "nomequipe")
+    results = Counter(tuples(by_sql(staged, "load_match_results").select(team)))
+    loaded = jobs.load_scraped_staging(spark, data_dir)
+    stated = by_sql(staged, "players_without_keys").to_pylist()
+    counted = [row | {"team_results": results[tuple(map(row.get, team))]} for row in stated]
+    assert_rows(loaded, [map(row.get, loaded.columns) for row in counted])
 
 
 def test_chain_ends_the_same_after_a_stop(spark, site, tmp_path, monkeypatch):

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from touchline.analyses.dashboard import CHARTS
 from touchline.catalog import all_queries
+from touchline.extraction.links import team_links
+from touchline.extraction.visits import visit_teams
 from touchline.operators.groups import rows_at_max
+from touchline.runtime import MAX_BROADCAST_ROWS
+from touchline.sources.staged_files import distinct_files
+from touchline.sources.tables import read_table
 
 QUERIES = all_queries()
 
@@ -45,6 +50,28 @@ def test_latest_fetch_is_chosen_without_reading_bodies(plan_of):
     assert sorted("html" in scan for scan in scans) == [False, True]
 
 
+def shuffled_columns(rows) -> list[str]:
+    """The columns that enter each shuffle of the plan."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+
+
+@pytest.mark.parametrize("most_broadcast", ["0", "100000"])
+def test_page_bodies_cross_no_shuffle(spark, sample, plan_of, configure, most_broadcast):
+    configure({MAX_BROADCAST_ROWS: most_broadcast})
+    pages = read_table(spark, sample, "site_pages")
+    for shuffles in map(shuffled_columns, (team_links(pages), visit_teams(pages))):
+        assert shuffles and not any("html#" in columns for columns in shuffles)
+
+
+def test_only_repeated_files_are_shuffled(spark, sample, plan_of):
+    deliveries = read_table(spark, sample, "staging_files")
+    once, repeated = distinct_files(deliveries)._jdf.queryExecution().executedPlan().toString().split("\n   +- ")
+    assert "LeftAnti" in once and "first(content" not in once
+    assert re.search(r"(?s)first\(content.*Exchange.*BroadcastHashJoin.*LeftSemi", repeated)
+    assert shuffled_columns(distinct_files(deliveries.limit(0))) == []
+
+
 def test_pages_are_parsed_once(plan_of):
     assert plan_of("extract_table_cells").count("MapInArrow") == 1
     assert plan_of("team_links").count("ArrowEvalPython") == 1

@@ -8,12 +8,12 @@ from collections import Counter
 import pytest
 
 from tests import plain
-from tests.support import assert_rows, at, by_sql, frame, table_rows, write_folder
+from tests.support import assert_rows, at, by_sql, frame, table_rows, tuples, write_folder
 from touchline.loading import queries as loading
 from touchline.loading.cleaning import PLACEHOLDER_STATS
 from touchline.plans.queries import load_staged_files
 from touchline.quality import queries as quality
-from touchline.quality.profiles import REQUIRED_HEADERS
+from touchline.quality.profiles import required_headers
 from touchline.runtime import MAX_FILE_BYTES
 from touchline.sources import csv_folder
 from touchline.sources.schemas import HEADERS_BY_KIND
@@ -56,7 +56,7 @@ def test_missing_columns(spark, data_dir, files):
     expected = [
         (file["file_id"], name)
         for file in files
-        for name in REQUIRED_HEADERS.get(file["kind"], [])
+        for name in required_headers().get(file["kind"], [])
         if name not in file["header"]
     ]
     assert_rows(quality.files_missing_columns(spark, data_dir).select("file_id", "column_name"), expected)
@@ -136,9 +136,36 @@ def test_large_file_is_cut_between_records(spark, large_file, tmp_path):
     assert sum(records, []) == plain.read_csv(text.getvalue())[1]
 
 
-def test_large_file_with_an_unclosed_quote_is_refused(spark, large_file, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_folder, "_MOST_LINES_PER_PIECE", 20)
+def test_stray_quotes_give_the_same_records_at_any_file_size(spark, large_file, configure, tmp_path):
     # Deliberately corrupted for the test.
-    large_file.write_text('Player,Team\n"Di,Alder\n' + "Bo,Alder\n" * 30)
-    with pytest.raises(ValueError, match="never closed"):
+    rng = random.Random(4)
+    contents = [
+        'Player,Team,Height"\n' + "Bo,Alder,1\n" * 30,
+        "Player,Team\nDi 5'10\",Birch\n" + '"two\nlines",Alder\n' * 30,
+        'Player,Team\n"Di,Alder\n' + 'Bo,""\n' * 30,
+        *("Player,Team\n" + "".join(rng.choices(['"', ",", "a", "\n", "\r\n"], k=700)) for _ in range(5)),
+    ]
+    for number, content in enumerate(contents):
+        large_file.with_name(f"players{number}.csv").write_bytes(content.encode())
+
+    def records() -> list:
+        files = csv_folder.read_csv_folder(spark, str(tmp_path))
+        accepted, rejected = (rows.join(files, "file_id") for rows in read_files(files, "players"))
+        kept = accepted.select("file_name", "player", "team")
+        return tuples(kept.union(rejected.select("file_name", "record", "reason")))
+
+    in_pieces = records()
+    configure({MAX_FILE_BYTES: "100000"})
+    assert_rows(in_pieces, records())
+    assert [Counter(row[0] for row in in_pieces)[f"players{number}.csv"] for number in range(3)] == [30, 31, 31]
+    assert ("players2.csv", '"Di,Alder', "unclosed_quote") in in_pieces
+
+
+def test_flat_folder_needs_a_league_and_a_season(spark, tmp_path):
+    with pytest.raises(ValueError, match="found no CSV file"):
         csv_folder.read_csv_folder(spark, str(tmp_path))
+    (tmp_path / "north_matches.csv").write_text("Team\nAlder\n")
+    with pytest.raises(ValueError, match="cannot tell the league and season"):
+        csv_folder.read_csv_folder(spark, str(tmp_path), league="North")
+    files = csv_folder.read_csv_folder(spark, f"{tmp_path}/", league="North", season="2024-2025")
+    assert_rows(files, [(1, "north_matches.csv", "matches", "North", "2024-2025", "Team\nAlder\n")])

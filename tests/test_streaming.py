@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import plain
-from tests.support import arrow_table, assert_rows, by_sql, table_rows, tuples
+from tests.support import arrow_table, assert_rows, at, by_sql, table_rows, tuples
 from touchline.sources.store import Store
 from touchline.streaming import intake, monitoring, queries, results
 from touchline.streaming.plumbing import drain, read_arrivals
@@ -123,6 +123,24 @@ def test_backfills_take_several_batches_and_can_be_run_again(spark, sample, tmp_
     assert Store(spark, str(tmp_path)).progress["batch_id"] > 0
 
 
+@pytest.mark.parametrize(
+    "job, table, change, most_rows",
+    [
+        (results.keep_standings, "fixture_rows", {"venue": "Home", "result": "W", "match_date": "2021-09-01"}, 3),
+        (results.keep_team_top_scorers, "player_rows", {"scraped_at": at(10**8)}, 2),
+        (intake.extract_fetched_pages, "site_pages", {"url": "/squads/2024-2025", "html": None}, 1),
+    ],
+)
+def test_a_batch_writes_only_what_it_changes(spark, sample, tmp_path, job, table, change, most_rows):
+    arrivals, location = tmp_path / "arrivals", tmp_path / "out"
+    arrivals.mkdir()
+    rows = table_rows(sample, table)
+    for number, batch in enumerate((rows, [next(row for row in rows if all(row.values())) | change])):
+        pq.write_table(arrow_table(table, batch), arrivals / f"{number}.parquet")
+        drain(job(read_arrivals(spark, str(arrivals), table), str(location)))
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in location.glob("00000002-*/**/*.parquet")) <= most_rows
+
+
 def test_tables_ahead_of_their_checkpoint_stop_the_stream(spark, awkward, tmp_path):
     Store(spark, str(tmp_path)).commit(progress={"batch_id": 5})
     with pytest.raises(StreamingQueryException, match="ahead of their checkpoint"):

@@ -1 +1 @@
-"""Football league data on Spark: fetched pages to staged rows, a relational model and analyses."""
+"""Spark jobs that turn fetched club pages into staged rows, a relational model and reports."""

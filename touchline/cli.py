@@ -1,4 +1,4 @@
-"""The command line: run a ready-made query, one analysis, your own SQL, or a load of CSV files."""
+"""The command line: run a ready-made query, one analysis, your own SQL, a scrape, or a load of CSV files."""
 
 from __future__ import annotations
 
@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.analyses.dashboard import ALL_TEAMS, Dashboard
 from touchline.catalog import AREAS, all_queries, queries_of
+from touchline.extraction.rules import DEFAULT_RULES, SiteRules
 from touchline.plans.file_load import load_csv_folder
 from touchline.plans.load import OnFault, season_counts
+from touchline.plans.scrape import scrape_to_staging
 from touchline.runtime import build_session
 from touchline.sources.csv_output import write_csv
 from touchline.sources.model import open_model, run_sql
+from touchline.sources.schemas import HEADERS_BY_KIND
+from touchline.sources.tables import read_pages
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -62,8 +66,19 @@ def _run_sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_sql(model, options.statement, dict(options.bind))
 
 
+def _scrape(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    rules = SiteRules(options.league_path, options.team_path, options.total_row, tuple(options.player_keywords))
+    return scrape_to_staging(read_pages(spark, options.data), options.staging, rules).read("extraction_totals")
+
+
 def _load_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return season_counts(load_csv_folder(spark, options.folder, options.model, options.on_fault))
+    renamed = dict(options.header)
+    headers = {
+        kind: {name: renamed.get(label, label) for name, label in usual.items()}
+        for kind, usual in HEADERS_BY_KIND.items()
+    }
+    given = {"on_fault": options.on_fault, "league": options.league, "season": options.season, "headers": headers}
+    return season_counts(load_csv_folder(spark, options.folder, options.model, **given))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -89,8 +104,8 @@ def _parser() -> argparse.ArgumentParser:
         one = names.add_parser(name, description=inspect.getdoc(query), parents=[result])
         one.add_argument("data", help="the data folder")
         for parameter in list(inspect.signature(query).parameters.values())[2:]:
-            action = "store_true" if parameter.default is False else "store"
-            one.add_argument(f"--{parameter.name.replace('_', '-')}", action=action, default=parameter.default)
+            kind = {bool: {"action": "store_true"}, int: {"type": int}}.get(type(parameter.default), {})
+            one.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, **kind)
 
     analysis = commands.add_parser("analysis", help="run one of the ten dashboard analyses", parents=[model])
     analysis.add_argument("name", help="its name or its French title")
@@ -104,9 +119,22 @@ def _parser() -> argparse.ArgumentParser:
     )
     sql.set_defaults(action=_run_sql)
 
-    load = commands.add_parser("load-csv", help="load FOLDER/<league>/<season>/*.csv into a model", parents=[result])
-    load.add_argument("folder")
+    scrape = commands.add_parser("scrape", help="stage a data folder's fetched pages as CSV files", parents=[result])
+    scrape.add_argument("data", help="the data folder")
+    scrape.add_argument("staging", help="where to write, for a later load-csv")
+    for name, default in vars(DEFAULT_RULES).items():
+        many = isinstance(default, tuple)
+        scrape.add_argument(f"--{name.replace('_', '-')}", default=default, nargs="+" if many else None)
+    scrape.set_defaults(action=_scrape)
+
+    load = commands.add_parser("load-csv", help="load a scrape or a folder of CSV files into a model", parents=[result])
+    load.add_argument("folder", help="the output of a scrape, or a folder with <league>/<season>/*.csv")
     load.add_argument("model")
+    load.add_argument("--league", help="the league of all files, in place of that level of subfolders")
+    load.add_argument("--season", help="the season of all files, in place of that level of subfolders")
+    load.add_argument(
+        "--header", nargs=2, action="append", default=[], metavar=("USUAL", "ACTUAL"), help="a column's other name"
+    )
     load.add_argument("--on-fault", choices=get_args(OnFault), default="quarantine")
     load.set_defaults(action=_load_csv)
     return parser

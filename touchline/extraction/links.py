@@ -3,29 +3,27 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.markup import anchors, attribute, inner_text, live_markup
+from touchline.extraction.rules import DEFAULT_RULES, SiteRules
+from touchline.functions.markup import anchors, attribute, decode_entities, inner_text, live_markup
 from touchline.functions.text import squeeze_spaces, strip_text
 from touchline.functions.urls import resolve_url
 from touchline.functions.values import utc_day
 from touchline.sources.schemas import LEAGUE_SEASON
 
-# What the address of a league page and of a team page contains.
-LEAGUE_PATH = "/comps/"
-TEAM_PATH = "/squads/"
 
-
-def latest_fetches(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
-    """The latest fetch of each url, or of each one in ``urls``. The choice is made without reading bodies."""
-    latest = pages.groupBy("url").agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
-    wanted = latest if urls is None else latest.join(urls.select("url").distinct(), "url", "left_semi")
-    return pages.join(wanted.select("page_id"), "page_id", "left_semi")
+def latest_fetches(pages: DataFrame) -> DataFrame:
+    """The ``page_id`` of the latest fetch of each ``url``. The choice is made without reading bodies."""
+    return pages.groupBy("url").agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
 
 
 def extract_links(pages: DataFrame, *carried: str) -> DataFrame:
     """Every link of every page in document order, with its absolute target and its visible text."""
     elements = F.posexplode(anchors(live_markup(F.col("html")))).alias("link_pos", "element")
-    decoded = pages.select("page_id", "url", *carried, elements).withColumns(
-        {"href": strip_text(attribute(F.col("element"), "href")), "link_text": inner_text(F.col("element"))}
+    raw = pages.select("page_id", "url", *carried, elements).withColumns(
+        {"href": attribute(F.col("element"), "href"), "link_text": inner_text(F.col("element"))}
+    )
+    decoded = raw.withColumns(
+        {"href": strip_text(decode_entities(F.col("href"))), "link_text": decode_entities(F.col("link_text"))}
     )
     return decoded.select(
         "page_id",
@@ -36,16 +34,19 @@ def extract_links(pages: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def team_links(pages: DataFrame) -> DataFrame:
+def team_links(pages: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     """The named links from each league page to that season's team pages, one per text.
 
     Only the first link to a page is ``followed``, and its text is the ``team``. Later texts are
     second spellings; following them too would scrape the club twice. The windows share one
     shuffle, and none spans more than a single page's links.
     """
-    links = extract_links(latest_fetches(pages.where(F.col("url").contains(LEAGUE_PATH))), *LEAGUE_SEASON)
+    league_pages = pages.where(F.col("url").contains(rules.league_path))
     href = F.col("href")
-    to_teams = links.where(href.contains(TEAM_PATH) & href.contains(F.col("season")) & (F.col("link_text") != ""))
+    to_team = href.contains(rules.team_path) & href.contains(F.col("season")) & (F.col("link_text") != "")
+    # The links of superseded fetches are dropped afterwards, so that no page body is ever shuffled.
+    links = extract_links(league_pages, *LEAGUE_SEASON).where(to_team)
+    to_teams = links.join(latest_fetches(league_pages), "page_id", "left_semi")
     same_text, same_target = (Window.partitionBy("page_id", key).orderBy("link_pos") for key in ("link_text", "href"))
     numbered = to_teams.repartition("page_id").withColumn("use", F.row_number().over(same_text))
     kept = numbered.where(F.col("use") == 1).drop("use")
@@ -54,9 +55,9 @@ def team_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def scraped_aliases(pages: DataFrame) -> DataFrame:
+def scraped_aliases(pages: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     """Second spellings that league pages give away, in the shape of the hand-kept alias list."""
     fetches = pages.select("page_id", utc_day("fetched_at").alias("noted_on"))
-    second = team_links(pages).where(~F.col("followed")).join(fetches, "page_id")
+    second = team_links(pages, rules).where(~F.col("followed")).join(fetches, "page_id")
     pairs = second.groupBy(F.col("link_text").alias("spelling"), F.col("team").alias("stands_for"))
     return pairs.agg(F.max("noted_on").alias("noted_on"))

@@ -4,16 +4,17 @@ A page's tables stay together in one array until the end. So "the first table th
 array filter on the row, and choosing needs no window and no shuffle.
 """
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.extraction.grids import with_grids
+from touchline.extraction.rules import DEFAULT_RULES, SiteRules
 from touchline.functions.text import drop_thousands_commas
 from touchline.sources.schemas import FIXTURE_HEADERS
 
-# A squad table's column is kept if its lower-cased name contains one of these.
-PLAYER_KEYWORDS = ("player", "nation", "pos", "age", "mp", "starts", "min", "gls", "ast", "xg", "crd")
-
 # A fixture list does not name its own team; that comes from the link which led to it.
 LISTED_FIXTURE_HEADERS = {name: header for name, header in FIXTURE_HEADERS.items() if name != "team"}
 
@@ -84,18 +85,19 @@ def extract_two_level_headers(pages: DataFrame) -> DataFrame:
     )
 
 
-def pick_player_table(grids: Column) -> Column:
-    """The first table that lists players, as ``names``, ``key`` and ``rows``; null if there is none.
+def pick_player_table(grids: Column, rules: SiteRules = DEFAULT_RULES) -> Column:
+    """The first table that lists players, as ``columns``, ``key`` and ``rows``; null if there is none.
 
     Rows without a player and the squad's total rows are left out.
     """
 
     def keyed(table: Column) -> Column:
-        return table.withField("key", find_key_column(table["names"]))
+        key, columns = find_key_column(table["names"]), player_columns(table["names"], rules.player_keywords)
+        return F.struct(columns.alias("columns"), key.alias("key"), table["rows"].alias("rows"))
 
     def without_totals(table: Column) -> Column:
         return table.withField(
-            "rows", F.filter(table["rows"], lambda row: ~F.lower(F.get(row, table["key"])).contains("total"))
+            "rows", F.filter(table["rows"], lambda row: ~F.get(row, table["key"]).rlike(rules.total_row))
         )
 
     candidates = F.filter(F.transform(grids, _named), lambda table: _mentions(table, "Player"))
@@ -103,14 +105,14 @@ def pick_player_table(grids: Column) -> Column:
     return F.get(F.filter(squads, lambda table: F.size(table["rows"]) > 0), 0)
 
 
-def player_columns(names: Column) -> Column:
+def player_columns(names: Column, keywords: Iterable[str]) -> Column:
     """The columns worth staging: ``index``, ``name``, and ``repeat``, the number of earlier equal names."""
 
     def described(name: Column, index: Column) -> Column:
         repeat = F.size(F.filter(F.slice(names, 1, index), lambda earlier: earlier == name))
         return F.struct(index.alias("index"), name.alias("name"), repeat.alias("repeat"))
 
-    any_keyword = "|".join(PLAYER_KEYWORDS)
+    any_keyword = "|".join(map(re.escape, keywords))
     return F.filter(F.transform(names, described), lambda column: F.lower(column["name"]).rlike(any_keyword))
 
 

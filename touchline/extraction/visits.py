@@ -5,31 +5,32 @@ from pyspark.sql import functions as F
 
 from touchline.extraction.grids import with_grids
 from touchline.extraction.links import latest_fetches, team_links
-from touchline.extraction.tables import (
-    cell_value,
-    filter_competition,
-    pick_fixture_table,
-    pick_player_table,
-    player_columns,
-)
+from touchline.extraction.rules import DEFAULT_RULES, SiteRules
+from touchline.extraction.tables import cell_value, filter_competition, pick_fixture_table, pick_player_table
 from touchline.functions.values import or_zero
-from touchline.runtime import materialize
+from touchline.runtime import MAX_BROADCAST_ROWS, materialize, size_limit
 from touchline.sources.schemas import LEAGUE_SEASON, SQUAD
 
 LINK = ("page_id", "link_pos")
 
 
-def visit_teams(pages: DataFrame) -> DataFrame:
+def visit_teams(pages: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     """One row per followed link, with the ``squad`` and the league ``fixtures`` of its page's latest fetch.
 
-    A page is parsed once however many links lead to it, and superseded fetches are not parsed at
-    all. ``has_body`` is null for a page that was never fetched.
+    A page is parsed where it is read, and once however many links lead to it. ``has_body`` is null
+    for a page that was never fetched.
     """
-    links = materialize(team_links(pages).where("followed").select(*LINK, *SQUAD, F.col("href").alias("url")))
-    fetches = latest_fetches(pages, links).select("url", F.col("html").isNotNull().alias("has_body"), "html")
-    tables = {"squad": pick_player_table(F.col("grids")), "fixtures": pick_fixture_table(F.col("grids"))}
+    team_pages = pages.where(F.col("url").contains(rules.team_path))
+    followed = team_links(pages, rules).where("followed").select(*LINK, *SQUAD, F.col("href").alias("url"))
+    links = materialize(followed.join(latest_fetches(team_pages).toDF("url", "fetch"), "url", "left"))
+    fetches = team_pages.select(F.col("page_id").alias("fetch"), F.col("html").isNotNull().alias("has_body"), "html")
+    # With too many links to broadcast, parsing the superseded fetches too costs less than shuffling all bodies.
+    if links.count() <= size_limit(pages.sparkSession, MAX_BROADCAST_ROWS):
+        fetches = fetches.join(F.broadcast(links.select("fetch")), "fetch", "left_semi")
+    tables = {"squad": pick_player_table(F.col("grids"), rules), "fixtures": pick_fixture_table(F.col("grids"))}
     # Spark would size the parsed pages by their compressed bytes, so they are kept from being broadcast.
-    visits = links.join(with_grids(fetches).withColumns(tables).drop("grids").hint("merge"), "url", "left")
+    parsed = with_grids(fetches).withColumns(tables).drop("grids").hint("merge")
+    visits = links.join(parsed, "fetch", "left").drop("fetch")
     return visits.withColumn("fixtures", filter_competition(F.col("fixtures"), F.col("league")))
 
 
@@ -41,7 +42,7 @@ def scraped_fixtures(visits: DataFrame) -> DataFrame:
 
 def scraped_player_cells(visits: DataFrame) -> DataFrame:
     """One row per filled cell of each squad. The long form suits squads, whose columns differ by page."""
-    columns = visits.select(*SQUAD, "squad", F.inline(player_columns(F.col("squad.names"))))
+    columns = visits.select(*SQUAD, "squad", F.inline("squad.columns"))
     cells = columns.withColumn("row", F.explode("squad.rows")).select(
         *SQUAD,
         cell_value(F.col("row"), F.col("squad.key")).alias("player"),

@@ -1,11 +1,11 @@
 """Expressions over HTML text. The patterns are possessive, so a long page costs one pass."""
 
-import html
-
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from touchline.functions.entities import unescape
+
 # What follows a tag's name up to its closing bracket, which may also occur in a quoted value.
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 
@@ -27,25 +27,26 @@ def anchors(markup: Column) -> Column:
 
 
 def attribute(element: Column, name: str) -> Column:
-    """The decoded value of an attribute of the element's opening tag; null if it is absent."""
+    """The value of an attribute of the element's opening tag, ready for ``decode_entities``; null if it is absent."""
     wanted = rf"{name}(?=[\s=/>])"
     others = rf"(?:[\s/]++|(?!{wanted})[^\s=/>]++(?:{_VALUE})?+)*+"
     source = F.get(F.regexp_extract_all(element, F.lit(rf"(?i)^<[a-z]++{others}{wanted}((?:{_VALUE})?)"), 1), 0)
     value = F.regexp_extract(source, r"""(?s)^\s*=\s*(["']?)(.*)\1\z""", 2)
     # In an attribute, a name without a semicolon is no entity: think of "?a=1&section=2".
-    return decode_entities(F.regexp_replace(value, "&(?=[A-Za-z0-9]++(?!;))", "&amp;"))
+    return F.regexp_replace(value, "&(?=[A-Za-z0-9]++(?!;))", "&amp;")
 
 
 def inner_text(element: Column) -> Column:
-    return decode_entities(F.regexp_replace(element, _TAG, ""))
+    """The element without its tags, ready for ``decode_entities``."""
+    return F.regexp_replace(element, _TAG, "")
 
 
 def decode_entities(text: Column) -> Column:
-    """Spark knows no HTML entities, so this one step runs on Arrow batches."""
+    """Spark knows no HTML entities, so the few texts that hold an ampersand go to Python in Arrow batches."""
 
     @F.arrow_udf("string")
     def decode(texts: pa.Array) -> pa.Array:
-        return pa.array([text and html.unescape(text) for text in texts.to_pylist()], pa.string())
+        return pa.array([text and unescape(text) for text in texts.to_pylist()], pa.string())
 
     # Declared non-deterministic so that a later filter does not have it evaluated a second time.
-    return decode.asNondeterministic()(text)
+    return F.coalesce(decode.asNondeterministic()(F.when(text.contains("&"), text)), text)

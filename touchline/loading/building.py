@@ -163,17 +163,13 @@ def build_match_results(matches: DataFrame, home_key: Column) -> DataFrame:
 
 
 def build_model(staged: Screened, keys: Keys, stored: Model | None = None, placeholder_stats: bool = False) -> Model:
-    """The new rows of all seven tables."""
+    """The new rows of all seven tables. Players and matches get their keys on the way into their tables."""
     load = staged.load
     dimensions = build_dimensions(staged.teams, keys, load, stored)
     teams = materialize(keys.assign(staged.teams, "equipe", load).join(dimensions.loads, list(load)))
     home_rows = typed_fixtures(staged.fixtures.where(is_home()), load)
     player_rows = typed_players(staged.players, ["row_id", *load, "team"], placeholder_stats)
-    matches, players = concurrently(
-        teams.sparkSession,
-        lambda build: materialize(build()),
-        [lambda: build_matches(home_rows, teams, keys, load), lambda: build_players(player_rows, teams, keys, load)],
-    )
+    matches, players = build_matches(home_rows, teams, keys, load), build_players(player_rows, teams, keys, load)
     return {
         "competition": dimensions.competition,
         "saison": dimensions.saison,

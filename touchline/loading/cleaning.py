@@ -112,8 +112,9 @@ def clean_matches(fixture_rows: DataFrame) -> DataFrame:
 
 
 def clean_fixtures(fixture_rows: DataFrame) -> DataFrame:
-    """Each team's newest good fixture lines, typed, at any venue."""
-    return clean_matches(fixture_rows).unionByName(sound_fixtures(fixture_rows).where(~is_home()))
+    """Each team's newest good fixture lines, typed, at any venue. Of a match's home lines only the first stays."""
+    lines = sound_fixtures(fixture_rows).withColumn("own_line", F.when(~is_home(), F.col("row_id")))
+    return first_per_group(lines, [*LEAGUE_SEASON, *MATCH, "own_line"], "row_id").drop("own_line")
 
 
 def screen_players(rows: DataFrame) -> DataFrame:

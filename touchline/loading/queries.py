@@ -10,11 +10,11 @@ from touchline.runtime import materialize
 from touchline.sources.schemas import LEAGUE_SEASON, SQUAD
 from touchline.sources.staged_files import read_files
 from touchline.sources.store import publish
-from touchline.sources.tables import read_as_delivered, read_table
+from touchline.sources.tables import read_as_delivered, read_deliveries, read_table
 
 
 def _read_files(spark: SparkSession, data_dir: str, kind: str, output: str | None) -> DataFrame:
-    accepted, rejected = read_files(read_table(spark, data_dir, "staging_files"), kind)
+    accepted, rejected = read_files(read_deliveries(spark, data_dir), kind)
     publish("rejected_records", rejected, output)
     return accepted
 

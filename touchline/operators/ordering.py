@@ -33,6 +33,17 @@ def number_rows(ordered: DataFrame, name: str) -> DataFrame:
     return pinned.withColumn(name, start + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
 
 
+def number_by_place(rows: DataFrame, keys: Sequence[str], place: str, name: str) -> DataFrame:
+    """Give rows unique numbers from 1, with gaps, that rise with ``keys`` and then with their ``place`` from 0.
+
+    Only the distinct keys are sorted. The rows themselves just look up where their group starts.
+    """
+    groups = materialize(rows.groupBy(*keys).agg(F.max(place).alias("_last")))
+    stride = (groups.agg(F.max("_last")).first()[0] or 0) + 1
+    placed = join_null_safe(rows, number_rows(groups.select(*keys).orderBy(*keys), name), keys)
+    return placed.withColumn(name, (F.col(name) - 1) * stride + F.col(place) + 1)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Order-dependent steps within the groups of ``keys``.

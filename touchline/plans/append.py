@@ -45,4 +45,5 @@ def append_runs(store: Store, fixture_rows: DataFrame, player_rows: DataFrame, s
     teams = model["equipe"].groupBy(*RUN)
     team_keys = teams.agg(F.min("idequipe").alias("first_team_id"), F.max("idequipe").alias("last_team_id"))
     finished = count_rows(model, RUN, runs).select(*RUN, "teams", "players", "matches").join(team_keys, RUN, "left")
-    store.commit(append={**for_storage(store, model), QUARANTINE: staged.quarantine(), FINISHED_RUNS: finished})
+    quarantine = store.by_season(staged.quarantine())
+    store.commit(append={**for_storage(store, model), QUARANTINE: quarantine, FINISHED_RUNS: finished})

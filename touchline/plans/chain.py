@@ -3,27 +3,23 @@
 from pyspark.sql import DataFrame
 
 from touchline.analyses.league_tables import standings_by_season
-from touchline.extraction.visits import visit_teams
+from touchline.extraction.rules import DEFAULT_RULES, SiteRules
 from touchline.plans.file_load import load_staging
-from touchline.plans.scrape import write_report, write_staging
-from touchline.runtime import materialize
+from touchline.plans.scrape import scrape_to_staging
 from touchline.sources.csv_output import CsvStore
 from touchline.sources.model import stored_model
-from touchline.sources.store import Store
 
 
-def pages_to_standings(pages: DataFrame, output: str) -> DataFrame:
-    """Run every stage into ``staging``, ``reports``, ``model`` and ``exports`` under ``output``.
+def pages_to_standings(pages: DataFrame, output: str, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """Run every stage into ``staging``, ``model`` and ``exports`` under ``output``.
 
     Each stage reads what the one before has written and publishes its own tables in one step. So
     after a stop anywhere, running again ends with the same outputs. Returns the standings.
     """
     spark = pages.sparkSession
-    staging = CsvStore(spark, f"{output}/staging")
-    visits = materialize(visit_teams(pages))
-    write_report(visits, Store(spark, f"{output}/reports"))
-    write_staging(visits, staging)
-    store = load_staging(staging, f"{output}/model")
+    scrape_to_staging(pages, f"{output}/staging", rules)
+    # These files were never out of our hands, so a club called "None" is no missing value.
+    store = load_staging(CsvStore(spark, f"{output}/staging"), f"{output}/model", missing_values=())
     standings = standings_by_season(stored_model(store))
     CsvStore(spark, f"{output}/exports").commit(replace={"standings": standings})
     return standings

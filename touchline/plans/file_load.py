@@ -1,64 +1,114 @@
 """Loading CSV files into a stored model, whether a supplier delivered them or a scrape staged them."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.extraction.visits import LINK
 from touchline.functions.values import or_zero
 from touchline.loading.building import Screened
-from touchline.loading.cleaning import PLACEHOLDER_STATS
+from touchline.loading.cleaning import PLACEHOLDER_STATS, PLAYER_MEASURES
 from touchline.operators.groups import totals_by
-from touchline.operators.ordering import number_rows
+from touchline.operators.ordering import number_by_place
 from touchline.plans.load import OnFault, load_model
 from touchline.plans.scrape import read_staging
 from touchline.quality.profiles import missing_columns, null_profile
-from touchline.runtime import concurrently, materialize
+from touchline.runtime import concurrently, materialize, short_lived_tables
 from touchline.sources.csv_folder import read_csv_folder
 from touchline.sources.csv_output import CsvStore
 from touchline.sources.model import create_model
-from touchline.sources.schemas import HEADERS_BY_KIND, LEAGUE_SEASON
-from touchline.sources.staged_files import bind_records, distinct_files, parse_records, rejected_records
+from touchline.sources.schemas import HEADERS_BY_KIND, LEAGUE_SEASON, Headers
+from touchline.sources.staged_files import MISSING_VALUES, bind_records, distinct_files, parse_records, rejected_records
 from touchline.sources.store import Store
 
 
-def load_staging(staging: CsvStore, location: str, on_fault: OnFault = "quarantine") -> Store:
-    """Load the two tables that a scrape has staged into the model at ``location``."""
-    rows = concurrently(staging.spark, lambda kind: read_staging(staging, kind), ["matches", "players"])
-    store = create_model(staging.spark, location)
-    load_model(store, Screened.of(*rows), on_fault)
-    return store
+def load_csv_folder(
+    spark: SparkSession,
+    folder: str,
+    location: str,
+    on_fault: OnFault = "quarantine",
+    league: str | None = None,
+    season: str | None = None,
+    headers: Headers = HEADERS_BY_KIND,
+) -> Store:
+    """Load the CSV files in ``folder`` into the model at ``location``.
+
+    The folder is either the output of a scrape, whose lines name their league and season, or holds
+    ``<league>/<season>/*.csv``. A ``league`` or ``season`` that is given replaces its subfolders.
+    ``headers`` says what the files call each staged column.
+    """
+    staging = CsvStore(spark, folder)
+    if any(kind in staging for kind in HEADERS_BY_KIND):
+        if (league, season) != (None, None):
+            raise ValueError(f"{folder} holds a scrape, whose lines name their own league and season")
+        return load_staging(staging, location, on_fault, headers)
+    with short_lived_tables(spark):
+        return load_deliveries(read_csv_folder(spark, folder, league, season), location, on_fault, headers)
+
 
+def load_staging(
+    staging: CsvStore,
+    location: str,
+    on_fault: OnFault = "quarantine",
+    headers: Headers = HEADERS_BY_KIND,
+    missing_values: Collection[str] = MISSING_VALUES,
+) -> Store:
+    """Load the two tables that a scrape has staged into the model at ``location``, with their ``null_profile``."""
+    spark = staging.spark
+    lines = {kind: read_staging(staging, kind, headers, missing_values) for kind in HEADERS_BY_KIND}
 
-def load_csv_folder(spark: SparkSession, folder: str, location: str, on_fault: OnFault = "quarantine") -> Store:
-    """Load the files ``<folder>/<league>/<season>/*.csv`` into the model at ``location``."""
-    return load_deliveries(read_csv_folder(spark, folder), location, on_fault)
+    def completed(kind: str, absent: dict[str, str]) -> DataFrame:
+        lacking = [name for name in HEADERS_BY_KIND[kind] if name not in lines[kind].columns]
+        return lines[kind].withColumns({name: F.lit(absent.get(name)).cast("string") for name in lacking})
 
+    def in_scraping_order(kind: str) -> DataFrame:
+        numbered = number_by_place(completed(kind, PLACEHOLDER_STATS), LINK, "row_idx", "row_id")
+        return numbered.select("row_id", *LEAGUE_SEASON, *HEADERS_BY_KIND[kind])
 
-def load_deliveries(deliveries: DataFrame, location: str, on_fault: OnFault = "quarantine") -> Store:
+    profile = null_profile({kind: completed(kind, {}).select(*columns) for kind, columns in HEADERS_BY_KIND.items()})
+    store = create_model(spark, location)
+    with short_lived_tables(spark):
+        staged = Screened.of(*concurrently(spark, in_scraping_order, ["matches", "players"]))
+        load_model(store, staged, on_fault, reports={"null_profile": profile})
+    return store
+
+
+def load_deliveries(
+    deliveries: DataFrame, location: str, on_fault: OnFault = "quarantine", headers: Headers = HEADERS_BY_KIND
+) -> Store:
     """Load a table of delivered files into the model at ``location``; a repeated delivery counts once.
 
     Beside the model and its quarantine, the store gets ``null_profile``, ``missing_columns`` and
-    ``rejected_records``, and ``files`` to look up the name behind a ``file_id``.
+    ``rejected_records``, and ``files`` to look up the name behind a season's ``file_id``.
     """
     spark = deliveries.sparkSession
-    files = materialize(distinct_files(deliveries))
-    records = materialize(parse_records(files))
-
-    def in_file_order(kind: str) -> DataFrame:
-        return number_rows(bind_records(records, kind, PLACEHOLDER_STATS).orderBy("file_id", "record_no"), "row_id")
-
-    fixture_rows, player_rows = concurrently(spark, in_file_order, ["matches", "players"])
-    uncleaned = {kind: bind_records(records, kind).select(*columns) for kind, columns in HEADERS_BY_KIND.items()}
-    reports = {
-        "files": deliveries.drop("content").dropDuplicates(["file_id"]),
-        "null_profile": null_profile(uncleaned),
-        "missing_columns": missing_columns(files),
-        "rejected_records": rejected_records(records),
-    }
     store = create_model(spark, location)
-    load_model(store, Screened.of(fixture_rows, player_rows), on_fault, reports=reports)
+    with short_lived_tables(spark):
+        files = distinct_files(deliveries)
+        records = materialize(parse_records(files, headers))
+        numbered = number_by_place(records, ["file_id"], "record_no", "row_id")
+        rows = [bind_records(numbered, kind, PLACEHOLDER_STATS, "row_id") for kind in ("matches", "players")]
+        uncleaned = {kind: bind_records(records, kind).select(*columns) for kind, columns in HEADERS_BY_KIND.items()}
+        reports = {
+            "files": deliveries.drop("content").dropDuplicates(["file_id"]),
+            "null_profile": null_profile(uncleaned),
+            "missing_columns": missing_columns(files, headers),
+            "rejected_records": rejected_records(records),
+        }
+        load_model(store, Screened.of(*rows), on_fault, reports=reports)
     return store
 
 
+def stored_players(store: Store) -> DataFrame:
+    """Every player of the written model with their statistics, their team, and that team's number of results."""
+    results = store.read("resultatmatch").groupBy("idequipe").count()
+    teams = store.read("equipe").join(results, "idequipe", "left").withColumnRenamed("idequipe", "id_equipe")
+    players = store.read("joueur").join(store.read("statistiquejoueur"), "idjoueur").drop(*LEAGUE_SEASON)
+    team = [*LEAGUE_SEASON, "nomequipe", or_zero("count").alias("team_results")]
+    return players.join(teams, "id_equipe").select(*team, "nomjoueur", "position", "nationalite", *PLAYER_MEASURES)
+
+
 def team_counts(store: Store) -> DataFrame:
     """What the written model holds for each team: matches, players and their summed statistics."""
     figures = ["buts", "nbmatchesplayed", "cartonsjaunes"]

@@ -49,7 +49,8 @@ def load_model(
 
     Rows that cannot be loaded go to the ``quarantine`` table with their reason. Beyond that,
     ``on_fault`` decides what a faulty row costs: only itself, its whole season, or the load.
-    ``reports`` are further tables to publish with the model.
+    ``reports`` are further tables to publish with the model. Like the quarantine, those that name
+    a league and season keep their rows about other seasons.
 
     When nothing stored is left over, keys start afresh, so running again gives the same tables.
     """
@@ -66,9 +67,9 @@ def load_model(
 
     held = stack(store.read(table).select(*LEAGUE_SEASON) for table in SEASON_TABLES).distinct()
     if held.join(staged.loads(), list(LEAGUE_SEASON), "left_anti").isEmpty():
-        model = build_model(staged, LineKeys(), placeholder_stats=placeholder_stats)
-        require_integrity(model)
-        store.commit(replace={**for_storage(store, model), **reports})
+        model = for_storage(store, build_model(staged, LineKeys(), placeholder_stats=placeholder_stats))
+        reports = _with_other_seasons(store, reports, _offered_seasons(staged, reports))
+        store.commit(replace={**model, **reports}, verify=lambda written: require_integrity(stored_model(written)))
     else:
         _replace_seasons(store, staged, placeholder_stats, reports)
 
@@ -106,13 +107,35 @@ def _replace_seasons(store: Store, staged: Screened, placeholder_stats: bool, re
     dimensions = {table: everything[table].unionByName(new[table]) for table in new if table not in SEASON_TABLES}
     require_integrity({**new, **dimensions})
 
-    loads = materialize(staged.loads())
-    parts = store.season_parts(loads)
+    loads, offered = materialize_all(staged.loads(), _offered_seasons(staged, reports))
+    parts = store.season_parts(offered)
+    reports = _with_other_seasons(store, reports, offered, parts)
     kept = {table: store.read(table, parts).join(loads, list(LEAGUE_SEASON), "left_anti") for table in SEASON_TABLES}
     merged = {table: rows.unionByName(new[table].select(*rows.columns)) for table, rows in kept.items()}
     store.commit(replace={**for_storage(store, {**dimensions, **merged}), **reports}, parts=parts)
 
 
+def _is_seasonal(report: DataFrame) -> bool:
+    return set(LEAGUE_SEASON) <= set(report.columns)
+
+
+def _offered_seasons(staged: Screened, reports: Tables) -> DataFrame:
+    """The league seasons that a load has anything to say about, be it only that all their rows are bad."""
+    mentions = [report.select(*LEAGUE_SEASON) for report in reports.values() if _is_seasonal(report)]
+    return stack([staged.loads(), *mentions]).distinct()
+
+
+def _with_other_seasons(store: Store, reports: Tables, offered: DataFrame, parts: set[str] | None = None) -> Tables:
+    """The reports, each with what the given parts of the stored one say about the seasons that were not offered."""
+
+    def merged(name: str, report: DataFrame) -> DataFrame:
+        if name in store:
+            report = stack([report, store.read(name, parts).join(offered, list(LEAGUE_SEASON), "left_anti")])
+        return store.by_season(report)
+
+    return {name: merged(name, report) if _is_seasonal(report) else report for name, report in reports.items()}
+
+
 def season_counts(store: Store) -> DataFrame:
     """What the written model holds for each league season: its rows in the five tables, and its goals."""
     goals = store.read("resultatmatch").select(*LEAGUE_SEASON, F.col("butsmarques").alias("goals"))

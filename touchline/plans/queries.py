@@ -12,12 +12,12 @@ from touchline.extraction import visits
 from touchline.loading.building import Screened
 from touchline.loading.cleaning import clean_matches
 from touchline.plans import append, chain, export, file_load, load, repair, scrape, upsert
-from touchline.runtime import materialize, scratch_folder
+from touchline.runtime import materialize, scratch_folder, short_lived_tables
 from touchline.sources.csv_output import CsvStore
 from touchline.sources.model import create_model, open_model
 from touchline.sources.schemas import LEAGUE_SEASON
 from touchline.sources.store import Store, publish
-from touchline.sources.tables import read_as_delivered, read_pages, read_table
+from touchline.sources.tables import read_as_delivered, read_deliveries, read_pages, read_table
 
 
 def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,13 +64,21 @@ def pages_to_standings(spark: SparkSession, data_dir: str, output: str | None =
 
 def load_staged_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the delivered CSV files into a model, and return what it holds per team."""
-    deliveries = read_table(spark, data_dir, "staging_files")
+    deliveries = read_deliveries(spark, data_dir)
     return file_load.team_counts(file_load.load_deliveries(deliveries, output or scratch_folder(spark, "model")))
 
 
+def load_scraped_staging(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stage the scraped pages as CSV, load a model from nothing but those files, and return its players."""
+    output = output or scratch_folder(spark, "scrape")
+    scrape.scrape_to_staging(read_pages(spark, data_dir), f"{output}/staging")
+    return file_load.stored_players(file_load.load_staging(CsvStore(spark, f"{output}/staging"), f"{output}/model"))
+
+
 def load_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the current staged rows that cannot be loaded, and return which they are and why."""
-    written = publish(load.QUARANTINE, _screened(spark, data_dir).quarantine(), output)
+    with short_lived_tables(spark):
+        written = publish(load.QUARANTINE, _screened(spark, data_dir).quarantine(), output)
     return written.select("source_table", "row_id", *LEAGUE_SEASON, "reason")
 
 
@@ -83,7 +91,8 @@ def load_league_model(
 ) -> DataFrame:
     """Load all staged league seasons into a model, and return what it holds for each."""
     store = _model_store(spark, output)
-    load.load_model(store, _screened(spark, data_dir), on_fault, placeholder_stats)
+    with short_lived_tables(spark):
+        load.load_model(store, _screened(spark, data_dir), on_fault, placeholder_stats)
     return load.season_counts(store)
 
 
@@ -91,30 +100,37 @@ def load_with_aliases(spark: SparkSession, data_dir: str, output: str | None = N
     """Load the staged seasons with club spellings unified, so that no club is stored twice; return the counts."""
     store = _model_store(spark, output)
     aliases = read_table(spark, data_dir, "team_aliases")
-    load.load_model(store, load.screen_newest(*_staged_rows(spark, data_dir), aliases))
+    with short_lived_tables(spark):
+        load.load_model(store, load.screen_newest(*_staged_rows(spark, data_dir), aliases))
     return load.season_counts(store)
 
 
 def load_all_or_nothing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load only the league seasons that have no faulty row, and return the fate of each."""
-    return load.load_all_or_nothing(_model_store(spark, output), _screened(spark, data_dir))
+    with short_lived_tables(spark) as keep:
+        return keep(load.load_all_or_nothing(_model_store(spark, output), _screened(spark, data_dir)))
 
 
 def reload_seasons(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Copy the stored model and replace the staged seasons in the copy; return what it then holds."""
     store = _model_store(spark, output)
     load.import_model(store, open_model(spark, data_dir))
-    return load.reload_seasons(store, _screened(spark, data_dir))
+    with short_lived_tables(spark) as keep:
+        return keep(load.reload_seasons(store, _screened(spark, data_dir)))
 
 
-def resume_append_loads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append every scrape as its own load, stopping halfway and resuming; return the record of runs."""
+def resume_append_loads(
+    spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 2
+) -> DataFrame:
+    """Append every new scrape as its own load, in instalments that each resume from the record of runs; return it."""
     staged = _staged_rows(spark, data_dir)
     store = _model_store(spark, output)
-    append.append_runs(store, *staged, stop_after=append.pending_runs(store, *staged).count() // 2)
-    resumed = create_model(spark, store.location)
-    append.append_runs(resumed, *staged)
-    return resumed.read(append.FINISHED_RUNS)
+    for remaining in range(instalments, 0, -1):
+        store = create_model(spark, store.location)
+        share = append.pending_runs(store, *staged).count() // remaining if remaining > 1 else None
+        with short_lived_tables(spark):
+            append.append_runs(store, *staged, stop_after=share)
+    return store.read(append.FINISHED_RUNS)
 
 
 def upsert_matches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -122,16 +138,16 @@ def upsert_matches(spark: SparkSession, data_dir: str, output: str | None = None
     store = _model_store(spark, output)
     model = open_model(spark, data_dir)
     load.import_model(store, {table: model[table] for table in upsert.MATCH_TABLES})
-    return upsert.upsert_matches(store, clean_matches(read_as_delivered(spark, data_dir, "fixture_rows")))
+    with short_lived_tables(spark) as keep:
+        return keep(upsert.upsert_matches(store, clean_matches(read_as_delivered(spark, data_dir, "fixture_rows"))))
 
 
-def upsert_player_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the earlier and then the later half of the scrapes into a table of player totals, and return it."""
+def upsert_player_stats(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 2) -> DataFrame:
+    """Merge all scrapes into a table of player totals, in batches of whole scrapes, and return it."""
     store = Store(spark, output or scratch_folder(spark, "player-totals"))
     rows = read_table(spark, data_dir, "player_rows")
-    earlier = F.col("scrape_id") <= F.lit(rows.agg(F.avg("scrape_id")).first()[0])
-    for batch in (rows.where(earlier), rows.where(~earlier)):
-        upsert.upsert_player_stats(store, batch)
+    for batch in range(batches):
+        upsert.upsert_player_stats(store, rows.where(F.pmod(F.xxhash64("scrape_id"), F.lit(batches)) == batch))
     return store.read(upsert.PLAYER_TOTALS)
 
 
@@ -140,6 +156,13 @@ def remove_repeated_loads(spark: SparkSession, data_dir: str, output: str | None
     return repair.remove_repeated_loads(open_model(spark, data_dir), _model_store(spark, output))
 
 
+def merge_duplicate_teams(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the stored model with the spellings of each club merged into one team, and return what each team has."""
+    model, aliases = open_model(spark, data_dir), read_table(spark, data_dir, "team_aliases")
+    with short_lived_tables(spark) as keep:
+        return keep(repair.merge_duplicate_teams(model, aliases, _model_store(spark, output)))
+
+
 def dashboard_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the ten analyses for all teams as CSV, and return their chart series."""
     return team_dashboard(spark, data_dir, output, ALL_TEAMS)

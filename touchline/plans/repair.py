@@ -1,9 +1,11 @@
-"""Repairing a model in which a season was loaded more than once, which doubles all totals by team name."""
+"""Repairing a model that holds a season or a club more than once, which inflates its totals."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.groups import join_null_safe
+from touchline.operators.groups import join_null_safe, totals_by
+from touchline.plans.load import import_model
+from touchline.quality.duplicates import same_clubs
 from touchline.runtime import materialize, materialize_all
 from touchline.sources.model import SEASON_TABLES, Model, count_rows, for_storage, inherit, with_season_names
 from touchline.sources.schemas import LEAGUE_SEASON
@@ -36,3 +38,57 @@ def remove_repeated_loads(model: Model, target: Store) -> DataFrame:
     names = dict(zip([*_LOAD, *LEAGUE_SEASON], ["idcompetition", "idsaison", "nomcompetition", "annee"]))
     report = loads.join(count_rows(marked, _LOAD), _LOAD)
     return report.select(*names, "kept", *SEASON_TABLES.values()).withColumnsRenamed(names)
+
+
+def merge_duplicate_teams(model: Model, aliases: DataFrame, target: Store) -> DataFrame:
+    """Write ``model`` to ``target`` with each club that is stored under several teams merged into its first one.
+
+    A player whom several of those teams list stays as the first lists them, and a match that is then
+    there twice stays once. Their statistics and results go with the rows removed; all other rows keep
+    their keys. Returns each remaining team, the ``teams`` it stands for, and what is written for it.
+    """
+    clubs = materialize(same_clubs(model, aliases))
+
+    def redirected(table: str, *columns: str) -> DataFrame:
+        rows = model[table].withColumns({"original": F.col(columns[0]), "merged": F.lit(False)})
+        for column in columns:
+            moves = {column: F.coalesce("target", column), "merged": F.col("merged") | F.col("target").isNotNull()}
+            rows = rows.join(clubs.toDF(column, "target"), column, "left").withColumns(moves).drop("target")
+        return rows
+
+    def surplus(rows: DataFrame, identity: list[str], precedence: str) -> DataFrame:
+        firsts = rows.where("merged").groupBy(*identity).agg(F.min(precedence).alias("first"))
+        return join_null_safe(rows.where("merged"), firsts, identity).where(F.col(precedence) != F.col("first"))
+
+    players, matches = redirected("joueur", "id_equipe"), redirected("rencontre", "idteamhome", "idteam__away")
+    gone_players, gone_matches = materialize_all(
+        surplus(players.dropna(subset="nomjoueur"), ["id_equipe", "nomjoueur"], "original").select("idjoueur"),
+        surplus(matches, ["idteamhome", "idteam__away", "date_match", "round"], "idmatch_").select("idmatch_"),
+    )
+    results = redirected("resultatmatch", "idequipe")
+    repaired = {
+        "equipe": model["equipe"].join(clubs.where("idequipe <> target"), "idequipe", "left_anti"),
+        "joueur": players.join(gone_players, "idjoueur", "left_anti"),
+        "statistiquejoueur": model["statistiquejoueur"].join(gone_players, "idjoueur", "left_anti"),
+        "rencontre": matches.join(gone_matches, "idmatch_", "left_anti"),
+        "resultatmatch": results.join(gone_matches.toDF("idmatch"), "idmatch", "left_anti"),
+    }
+    import_model(target, {**model, **repaired})
+    return _team_sizes(target, clubs)
+
+
+def _team_sizes(store: Store, clubs: DataFrame) -> DataFrame:
+    def counted(rows: DataFrame, team: str, name: str) -> DataFrame:
+        return rows.select(F.col(team).alias("idequipe"), F.lit(1).alias(name))
+
+    teams, players = store.read("equipe"), store.read("joueur")
+    totals = totals_by(
+        ["idequipe"],
+        counted(teams, "idequipe", "teams"),
+        counted(clubs.where("idequipe <> target"), "target", "teams"),
+        counted(players, "id_equipe", "players"),
+        counted(players.join(store.read("statistiquejoueur"), "idjoueur"), "id_equipe", "statistics"),
+        counted(store.read("rencontre"), "idteamhome", "home_matches"),
+        counted(store.read("resultatmatch"), "idequipe", "results"),
+    )
+    return teams.select("idequipe", "nomequipe").join(totals, "idequipe")

@@ -11,14 +11,23 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from touchline.extraction.tables import LISTED_FIXTURE_HEADERS, cell_value, player_columns
-from touchline.extraction.visits import extraction_report, extraction_totals, scraped_fixtures, scraped_player_cells
-from touchline.operators.ordering import number_rows
-from touchline.runtime import concurrently, materialize
+from pyspark.sql.types import StructField, StructType
+
+from touchline.extraction.rules import DEFAULT_RULES, SiteRules
+from touchline.extraction.tables import LISTED_FIXTURE_HEADERS, cell_value
+from touchline.extraction.visits import (
+    LINK,
+    extraction_report,
+    extraction_totals,
+    scraped_fixtures,
+    scraped_player_cells,
+    visit_teams,
+)
+from touchline.runtime import concurrently, materialize, short_lived_tables
 from touchline.sources.csv_output import CsvStore
-from touchline.sources.schemas import HEADERS_BY_KIND, LEAGUE_SEASON, SCHEMAS, STAGED_TABLES
+from touchline.sources.schemas import HEADERS_BY_KIND, TEXT, Headers
 from touchline.sources.store import Store, empty_frame
+from touchline.sources.tables import require_columns
 
 log = logging.getLogger(__name__)
 
@@ -31,10 +40,15 @@ _ORIGIN = {
     "row_idx": "Row",
 }
 
-# A header has to be known before writing, so its length is bounded. Should the pages hold still
-# more names, the cells of the rarest go into one JSON column and nothing is lost.
-MAX_PLAYER_COLUMNS = 500
-OTHER_CELLS = "Other"
+
+def scrape_to_staging(pages: DataFrame, location: str, rules: SiteRules = DEFAULT_RULES) -> Store:
+    """Stage the squads and fixtures of all linked teams at ``location``, and return the reports written below it."""
+    spark = pages.sparkSession
+    outputs = {write_staging: CsvStore(spark, location), write_report: Store(spark, f"{location}/reports")}
+    with short_lived_tables(spark):
+        visits = materialize(visit_teams(pages, rules))
+        concurrently(spark, lambda write: write(visits, outputs[write]), outputs)
+    return outputs[write_report]
 
 
 def write_staging(visits: DataFrame, staging: CsvStore, kinds: Collection[str] = HEADERS_BY_KIND) -> None:
@@ -58,25 +72,34 @@ def write_report(visits: DataFrame, reports: Store) -> None:
     reports.commit(replace={"extraction_report": report, "extraction_totals": extraction_totals(report)})
 
 
-def read_staging(staging: CsvStore, kind: str) -> DataFrame:
-    """A staged table under the staged column names, with ``row_id`` in the order of scraping."""
-    if kind not in staging:
-        return empty_frame(staging.spark, SCHEMAS[STAGED_TABLES[kind]])
-    lines = staging.read(kind)
+def read_staging(
+    staging: CsvStore, kind: str, headers: Headers = HEADERS_BY_KIND, missing_values: Collection[str] = ()
+) -> DataFrame:
+    """A staged table under the staged column names, with the ``page_id``, ``link_pos`` and ``row_idx`` of each line.
+
+    Scraped cells that equal one of the ``missing_values`` are null. A column that no page had is absent.
+    """
+    if kind in staging:
+        lines = staging.read(kind)
+    else:
+        labels = {*_ORIGIN.values(), *headers[kind].values()}
+        lines = empty_frame(staging.spark, StructType([StructField(label, TEXT) for label in labels]))
     header = lines.columns
+    require_columns(lines, _ORIGIN.values())
 
-    def column(name: str) -> Column:
+    def column(label: str) -> Column | None:
         # A header cell that spans both header rows is flattened to its text twice.
-        places = [f"_{header.index(label)}" for label in (name, f"{name}_{name}") if label in header]
-        return F.coalesce(*places) if places else F.lit(None).cast("string")
-
+        places = [f"_{header.index(name)}" for name in (label, f"{label}_{label}") if name in header]
+        return F.coalesce(*places) if places else None
+
+    # The origin of a line is never null, so an empty field there is empty text.
+    columns = {name: F.coalesce(column(label), F.lit("")) for name, label in _ORIGIN.items()}
+    for name, label in headers[kind].items():
+        if name not in _ORIGIN and (cell := column(label)) is not None:
+            columns[name] = F.when(~cell.isin(*missing_values), cell) if missing_values else cell
     by_place = lines.toDF(*(f"_{index}" for index in range(len(header))))
-    # League and season are never null, so an empty field there is empty text.
-    texts = by_place.orderBy(column("Source"), column("Link"), column("Row")).select(
-        *(F.coalesce(column(_ORIGIN[name]), F.lit("")).alias(name) for name in LEAGUE_SEASON),
-        *(column(label).alias(name) for name, label in HEADERS_BY_KIND[kind].items()),
-    )
-    return number_rows(texts, "row_id")
+    named = by_place.select(*(value.alias(name) for name, value in columns.items()))
+    return named.withColumns({name: F.col(name).try_cast("long") for name in (*LINK, "row_idx")})
 
 
 def _origin() -> list[Column]:
@@ -93,30 +116,22 @@ def _fixture_lines(visits: DataFrame) -> DataFrame | None:
 def _player_lines(visits: DataFrame) -> DataFrame | None:
     """One line per player under the union of all pages' columns. A repeated name gets ``.1``, ``.2`` and so on."""
     names = scraped_player_cells(visits).groupBy(F.col("column_name").alias("name"), "repeat")
-    uses = names.agg(F.count("*").alias("cells"), F.min("index").alias("leftmost"))
-    commonest = uses.orderBy(F.desc("cells"), "name", "repeat").take(MAX_PLAYER_COLUMNS + 1)
-    if not commonest:
+    header = names.agg(F.min("index").alias("leftmost")).collect()
+    if not header:
         return None
-    header = sorted(commonest[:MAX_PLAYER_COLUMNS], key=lambda column: (column.leftmost, column.name, column.repeat))
+    header.sort(key=lambda column: (column.leftmost, column.name, column.repeat))
 
     def identity(column: Column) -> Column:
         return F.concat_ws(":", column["repeat"], column["name"])
 
     def index_on_page(wanted: Column) -> Column:
-        return F.get(F.filter("columns", lambda column: identity(column) == wanted), 0)["index"]
-
-    def named_cell(column: Column) -> Column:
-        return F.array(column["name"], cell_value(F.col("row"), column["index"]))
+        return F.get(F.filter("squad.columns", lambda column: identity(column) == wanted), 0)["index"]
 
     wanted = F.lit([f"{column.repeat}:{column.name}" for column in header])
-    squads = visits.withColumn("columns", player_columns(F.col("squad.names")))
-    placed = squads.withColumn("places", F.transform(wanted, index_on_page))
+    placed = visits.withColumn("places", F.transform(wanted, index_on_page))
     rows = placed.select("*", F.posexplode("squad.rows").alias("row_idx", "row"))
     cells = [
         cell_value(F.col("row"), F.col("places")[index]).alias(f"{name}.{repeat}" if repeat else name)
         for index, (name, repeat, *_) in enumerate(header)
     ]
-    if len(commonest) > len(header):
-        others = F.filter("columns", lambda column: ~F.array_contains(wanted, identity(column)))
-        cells.append(F.to_json(F.transform(others, named_cell)).alias(OTHER_CELLS))
     return rows.select(*cells, *_origin())

@@ -9,13 +9,14 @@ from touchline.functions.values import or_zero
 from touchline.loading.cleaning import FIXTURE_COLUMNS, REQUIRED_PLAYER_COLUMNS
 from touchline.operators.groups import join_null_safe, rows_of, stack
 from touchline.runtime import materialize
-from touchline.sources.schemas import FIXTURE_HEADERS, PLAYER_HEADERS
+from touchline.sources.schemas import HEADERS_BY_KIND, Headers
 from touchline.sources.staged_files import FILE_COLUMNS, field_value, for_kind, split_files, split_records
 
-REQUIRED_HEADERS = {
-    "matches": [FIXTURE_HEADERS[name] for name in FIXTURE_COLUMNS],
-    "players": [PLAYER_HEADERS[name] for name in REQUIRED_PLAYER_COLUMNS],
-}
+
+def required_headers(headers: Headers = HEADERS_BY_KIND) -> dict[str, list[str]]:
+    """For each kind of file, the header names without which it cannot be loaded."""
+    needed = {"matches": FIXTURE_COLUMNS, "players": REQUIRED_PLAYER_COLUMNS}
+    return {kind: [headers[kind][name] for name in names] for kind, names in needed.items()}
 
 
 def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -36,9 +37,9 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(profile(name, table) for name, table in tables.items())
 
 
-def missing_columns(files: DataFrame) -> DataFrame:
+def missing_columns(files: DataFrame, headers: Headers = HEADERS_BY_KIND) -> DataFrame:
     """One row per file and column that the load needs but the file's header lacks."""
-    missing = F.array_except(for_kind(REQUIRED_HEADERS), F.coalesce("header", F.array()))
+    missing = F.array_except(for_kind(required_headers(headers)), F.coalesce("header", F.array()))
     return split_files(files).select(*FILE_COLUMNS, F.explode(missing).alias("column_name"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.quality import duplicates, integrity, profiles, reconciliation
 from touchline.sources.model import open_model
 from touchline.sources.staged_files import distinct_files, parse_records, rejected_records
-from touchline.sources.tables import read_table
+from touchline.sources.tables import read_deliveries, read_table
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,17 +15,17 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns the delivered files have, how often, and how empty they are."""
-    return profiles.file_column_profile(distinct_files(read_table(spark, data_dir, "staging_files")))
+    return profiles.file_column_profile(distinct_files(read_deliveries(spark, data_dir)))
 
 
 def files_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files whose header lacks a column that the load needs."""
-    return profiles.missing_columns(distinct_files(read_table(spark, data_dir, "staging_files")))
+    return profiles.missing_columns(distinct_files(read_deliveries(spark, data_dir)))
 
 
 def rejected_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that do not fit their file's header, with their text, to send back to the supplier."""
-    return rejected_records(parse_records(distinct_files(read_table(spark, data_dir, "staging_files"))))
+    return rejected_records(parse_records(distinct_files(read_deliveries(spark, data_dir))))
 
 
 def frequent_player_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,84 +1,123 @@
 """A folder of CSV files as a table of deliveries, however large a single file is."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.functions.values import floor_div, or_zero
+from touchline.operators.groups import join_null_safe
 from touchline.operators.ordering import number_rows
-from touchline.runtime import MAX_FILE_BYTES, materialize, size_limit
+from touchline.runtime import MAX_FILE_BYTES, file_system, hadoop_path, materialize, size_limit
 from touchline.sources.schemas import HEADERS_BY_KIND
+from touchline.sources.staged_files import ends_inside_quotes
 
 RECORDS_PER_PIECE = 10_000
-# A piece with more lines than this is no run of records, but the text after a quote that never closes.
-_MOST_LINES_PER_PIECE = 1_000_000
 
+_BLOCK = ["path", "block"]
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+
+def read_csv_folder(
+    spark: SparkSession, folder: str, league: str | None = None, season: str | None = None
+) -> DataFrame:
     """The files ``<folder>/<league>/<season>/<name>.csv`` with ``file_id``, ``kind`` and ``content``.
 
-    A file's name says its kind by containing ``matches`` or ``players``; other files are ignored.
-    A file too large for one task becomes several deliveries with consecutive ids, each under a
-    copy of its header.
+    A ``league`` or ``season`` that is given takes the place of its level of subfolders. A file at
+    any other depth is refused, and so is a folder without files. A file's name says its kind by
+    containing ``matches`` or ``players``; other files are ignored. A file too large for one task
+    becomes several deliveries with consecutive ids, each under a copy of its header.
     """
     options = {"pathGlobFilter": f"*{{{','.join(HEADERS_BY_KIND)}}}*.csv", "recursiveFileLookup": True}
     path = F.col("_metadata.file_path").alias("path")
     fits = F.col("_metadata.file_size") <= size_limit(spark, MAX_FILE_BYTES)
+    found = spark.read.load(folder, format="binaryFile", **options)
+    labels = _labels(found.select(path), folder, {"league": league, "season": season})
 
-    whole = spark.read.load(folder, format="binaryFile", **options).where(fits)
-    files = whole.select(path, F.lit(0).alias("piece"), F.col("content").cast("string"))
+    files = found.where(fits).select(path, F.lit(0).alias("piece"), F.col("content").cast("string"))
     lines = spark.read.text(folder, lineSep="\n", **options).where(~fits)
     if not lines.isEmpty():
         position = [F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line")]
         files = files.unionByName(_in_pieces(_with_record_numbers(lines.select(path, *position, "value"))))
 
-    plain_path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    league, season, file_name = (F.split_part(plain_path, F.lit("/"), F.lit(place)) for place in (-3, -2, -1))
-    return number_rows(files.orderBy("path", "piece"), "file_id").select(
-        "file_id",
-        file_name.alias("file_name"),
-        F.regexp_extract(file_name, f".*({'|'.join(HEADERS_BY_KIND)})", 1).alias("kind"),
-        league.alias("league"),
-        season.alias("season"),
-        F.make_valid_utf8("content").alias("content"),
-    )
+    ids = materialize(number_rows(files.select("path", "piece").orderBy("path", "piece"), "file_id"))
+    return files.join(ids, ["path", "piece"]).select("file_id", *labels, F.make_valid_utf8("content").alias("content"))
+
+
+def _labels(paths: DataFrame, folder: str, given: dict[str, str | None]) -> list[Column]:
+    """How a file's name, kind, league and season follow from its ``path``, once all paths are known to fit."""
+    spark = paths.sparkSession
+    top = file_system(spark, folder).makeQualified(hadoop_path(spark, folder)).depth()
+    local_path = F.regexp_replace("path", "^[^/]*(//[^/]*)?/", "")
+    names = F.split(F.url_decode(F.replace(local_path, F.lit("+"), F.lit("%2B"))), "/")
+    levels = [name for name, value in given.items() if value is None]
+
+    at_other_depth = F.size(names) != top + len(levels) + 1
+    count, misplaced = paths.agg(F.count("*"), F.min(F.when(at_other_depth, F.col("path")))).first()
+    if not count:
+        raise ValueError(f"found no CSV file of {' or '.join(HEADERS_BY_KIND)} in {folder}")
+    if misplaced:
+        layout = "/".join([folder.rstrip("/"), *(f"<{level}>" for level in levels)])
+        raise ValueError(f"cannot tell the league and season of {misplaced}: name them, or put the file in {layout}")
+
+    file_name = F.element_at(names, -1)
+    kind = F.regexp_extract(file_name, f".*({'|'.join(HEADERS_BY_KIND)})", 1)
+    places = {name: names[top + levels.index(name)] if value is None else F.lit(value) for name, value in given.items()}
+    return [column.alias(name) for name, column in {"file_name": file_name, "kind": kind, **places}.items()]
 
 
 def _with_record_numbers(lines: DataFrame) -> DataFrame:
     """Add the ``record`` that each line belongs to; the header is record 0.
 
-    A quoted field may hold line breaks, so a line ends a record only if the file has had an even
-    number of quotes by then. Each block of a file counts its own quotes, and its record ends for
-    both cases: that it begins outside quotes or inside. Those few numbers then settle all blocks.
+    A quoted field may hold line breaks, so a line ends a record only if it ends outside quotes. Each
+    block of a file works that out for both cases, that the block begins outside quotes or inside,
+    by the grammar that also reads whole files. A few numbers per block then settle which case holds.
     """
-    in_block = Window.partitionBy("path", "block").orderBy("line")
-    odd = F.sum(F.regexp_count("value", F.lit('"'))).over(in_block).bitwiseAND(1) == 1
-    filled = ~F.col("value").rlike(r"^\x{FEFF}?\r?\z")
-    marked = materialize(lines.withColumns({"odd": odd, "filled": filled}))
-
-    blocks = marked.groupBy("path", "block").agg(
-        F.max_by("odd", "line").alias("flips"),
-        F.count_if(F.col("filled") & F.col("odd")).alias("ends_if_inside"),
-        F.count_if(F.col("filled") & ~F.col("odd")).alias("ends_if_outside"),
+    value = F.col("value")
+    in_block = Window.partitionBy(*_BLOCK).orderBy("line")
+    read = lines.withColumns(
+        {
+            "from_outside": ends_inside_quotes(value),
+            "from_inside": ends_inside_quotes(F.concat(F.lit('"'), value)),
+            "unpaired": F.replace(value, F.lit('""')).contains('"'),
+        }
+    )
+    marked = materialize(_chained(read, in_block))
+
+    blocks = marked.groupBy(*_BLOCK).agg(
+        *(F.max_by(state, "line").alias(state) for state in ("from_outside", "from_inside")),
+        F.max(F.when(F.col("unpaired"), F.struct("block", "line"))).alias("last_unpaired"),
     )
-    earlier_blocks = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    entered = blocks.withColumn("inside", F.count_if("flips").over(earlier_blocks).bitwiseAND(1) == 1)
-    ends = F.when(F.col("inside"), F.col("ends_if_inside")).otherwise(F.col("ends_if_outside"))
-    starts = entered.select("path", "block", "inside", or_zero(F.sum(ends).over(earlier_blocks)).alias("first_record"))
-
-    ends_record = F.col("filled") & (F.col("odd") == F.col("inside"))
-    ended = F.count_if(ends_record).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
-    return marked.join(starts, ["path", "block"]).select(
-        *lines.columns, (ended + F.col("first_record")).alias("record")
+    in_file = Window.partitionBy("path").orderBy("block")
+    entered = _chained(blocks, in_file).select(
+        *_BLOCK,
+        F.lag("from_outside", default=False).over(in_file).alias("begins_inside"),
+        F.max("last_unpaired").over(Window.partitionBy("path")).alias("last_unpaired"),
     )
+    # A quote that nothing closes opens no field, so from the last unpaired one on every line is a record.
+    closed_later = F.coalesce(F.struct("block", "line") < F.col("last_unpaired"), F.lit(False))
+    inside = F.when(F.col("begins_inside"), F.col("from_inside")).otherwise(F.col("from_outside")) & closed_later
+    settled = join_null_safe(marked, materialize(entered), _BLOCK).withColumn("ends", ~inside & ~value.isin("", "\r"))
+
+    before = (Window.unboundedPreceding, -1)
+    counts = settled.groupBy(*_BLOCK).agg(F.count_if("ends").alias("records"))
+    starts = counts.select(*_BLOCK, or_zero(F.sum("records").over(in_file.rowsBetween(*before))).alias("first_record"))
+    record = F.col("first_record") + F.count_if("ends").over(in_block.rowsBetween(*before))
+    return settled.join(starts, _BLOCK).select(*lines.columns, record.alias("record"))
+
+
+def _chained(stretches: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """From whether each stretch of text ends inside quotes, for both starts, to the same for all text up to its end.
+
+    A stretch keeps the state, flips it, or sets it whatever it was. Only the flips since the last setting count.
+    """
+    from_outside, from_inside, flipped = F.col("from_outside"), F.col("from_inside"), F.col("flipped")
+    counted = stretches.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(in_order) % 2 == 1)
+    setting = F.last(F.when(from_outside == from_inside, from_outside != flipped), ignorenulls=True).over(in_order)
+    starts = {"from_outside": False, "from_inside": True}
+    return counted.withColumns({name: F.coalesce(setting, F.lit(start)) != flipped for name, start in starts.items()})
 
 
 def _in_pieces(lines: DataFrame) -> DataFrame:
     """Join the lines into pieces of whole records, and put the header, which is piece -1, before each."""
-    placed = materialize(lines.withColumn("piece", floor_div(F.col("record") - 1, RECORDS_PER_PIECE)))
-    pieces = placed.groupBy("path", "piece")
-    if runaway := pieces.count().where(F.col("count") > _MOST_LINES_PER_PIECE).first():
-        raise ValueError(f"{runaway.path} has a quote that is never closed")
-
+    pieces = lines.groupBy("path", floor_div(F.col("record") - 1, RECORDS_PER_PIECE).alias("piece"))
     in_order = F.array_sort(F.collect_list(F.struct("block", "line", "value")))
     texts = materialize(pieces.agg(F.array_join(in_order["value"], "\n").alias("text")))
     headers = texts.where(F.col("piece") < 0).select("path", F.col("text").alias("header"))

@@ -36,4 +36,5 @@ class CsvStore(Store):
         readable = schema
         if len({name.lower() for name in schema.names}) < len(schema):
             readable = StructType([StructField(f"_{index}", field.dataType) for index, field in enumerate(schema)])
-        return self.spark.read.csv(folders, schema=readable, multiLine=True, **_DIALECT).toDF(*schema.names)
+        lines = self.spark.read.csv(folders, schema=readable, multiLine=True, maxColumns=2 * len(schema), **_DIALECT)
+        return lines.toDF(*schema.names)

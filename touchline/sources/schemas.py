@@ -1,5 +1,6 @@
 """Declared schemas of the input tables and of the seven-table model."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql.types import (
@@ -51,7 +52,8 @@ PLAYER_HEADERS = {
     "crdr": "Performance_CrdR",
     "xg": "Expected_xG",
 }
-HEADERS_BY_KIND = {"matches": FIXTURE_HEADERS, "players": PLAYER_HEADERS}
+Headers = Mapping[str, Mapping[str, str]]
+HEADERS_BY_KIND: Headers = {"matches": FIXTURE_HEADERS, "players": PLAYER_HEADERS}
 STAGED_TABLES = {"matches": "fixture_rows", "players": "player_rows"}
 
 

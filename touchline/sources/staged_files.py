@@ -14,14 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.text import strip_text
-from touchline.runtime import materialize
-from touchline.sources.schemas import HEADERS_BY_KIND, LEAGUE_SEASON
+from touchline.runtime import MAX_BROADCAST_ROWS, materialize, size_limit
+from touchline.sources.schemas import HEADERS_BY_KIND, LEAGUE_SEASON, Headers
 
 # Field values that stand for a missing value.
 MISSING_VALUES = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
 # RFC 4180. The quantifiers are possessive so that long fields need no backtracking or stack.
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_OPENED = r'"(?:[^"]++|"")*+'
+_QUOTED = f'{_OPENED}"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -30,8 +31,23 @@ FILE_COLUMNS = ("file_id", "kind", *LEAGUE_SEASON)
 
 
 def distinct_files(deliveries: DataFrame) -> DataFrame:
-    """Each file once. Repeated deliveries are exact copies, and fall together before the shuffle."""
-    return deliveries.select(*FILE_COLUMNS, "content").dropDuplicates(["file_id"])
+    """Each file once. Repeated deliveries are exact copies, and are found from their ids alone.
+
+    Only their bodies are shuffled, unless there are too many repeated ids to broadcast.
+    """
+    files = deliveries.select(*FILE_COLUMNS, "content")
+    repeated = files.groupBy("file_id").count().where(F.col("count") > 1).select("file_id")
+    if not (count := repeated.count()):
+        return files
+    if count > size_limit(files.sparkSession, MAX_BROADCAST_ROWS):
+        return files.dropDuplicates(["file_id"])
+    once, often = (files.join(F.broadcast(repeated), "file_id", how) for how in ("left_anti", "left_semi"))
+    return once.unionByName(often.dropDuplicates(["file_id"]))
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether the start of a record, without any unquoted line break, leaves a quoted field open."""
+    return text.contains('"') & text.rlike(rf'^(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+{_OPENED}\z')
 
 
 def split_files(files: DataFrame) -> DataFrame:
@@ -48,23 +64,25 @@ def split_records(split: DataFrame) -> DataFrame:
     """One row per record: ``record_no``, ``record``, ``fields`` and whether it is ``accepted``.
 
     A record with more fields than its header is not, since nobody can tell which field is extra.
+    Nor is one with a quote that never closes; it ends with its line.
     """
     carried = [name for name in split.columns if name not in ("header", "lines")]
     sized = split.select(*carried, "lines", F.size("header").alias("width"))
     records = sized.select(*carried, "width", F.posexplode_outer("lines").alias("record_no", "record"))
     parsed = records.where(F.col("record").isNotNull()).withColumn("fields", _fields(F.col("record")))
-    return parsed.withColumn("accepted", F.size("fields") <= F.col("width")).drop("width")
+    sound = (F.size("fields") <= F.col("width")) & ~ends_inside_quotes(F.col("record"))
+    return parsed.withColumn("accepted", sound).drop("width")
 
 
-def parse_records(files: DataFrame) -> DataFrame:
+def parse_records(files: DataFrame, headers: Headers = HEADERS_BY_KIND) -> DataFrame:
     """All records of the files, with ``places``: where each staged column of their kind is, or -1."""
-    wanted = for_kind({kind: list(headers.values()) for kind, headers in HEADERS_BY_KIND.items()})
+    wanted = for_kind({kind: [headers[kind][name] for name in names] for kind, names in HEADERS_BY_KIND.items()})
     places = F.transform(wanted, lambda name: (F.array_position("header", name) - 1).cast("int"))
     records = split_records(split_files(files).withColumn("places", places))
     return records.withColumn("record", F.when(~F.col("accepted"), F.col("record")))
 
 
-def bind_records(records: DataFrame, kind: str, absent: Mapping[str, str] | None = None) -> DataFrame:
+def bind_records(records: DataFrame, kind: str, absent: Mapping[str, str] | None = None, *carried: str) -> DataFrame:
     """One kind's accepted records under the staged column names.
 
     A column that the file lacks is null, unless ``absent`` has a value for it.
@@ -75,7 +93,8 @@ def bind_records(records: DataFrame, kind: str, absent: Mapping[str, str] | None
         return F.when(place >= 0, field_value(place)).otherwise((absent or {}).get(column)).alias(column)
 
     accepted = records.where(F.col("accepted") & (F.col("kind") == kind))
-    return accepted.select("file_id", "record_no", *LEAGUE_SEASON, *starmap(bound, enumerate(HEADERS_BY_KIND[kind])))
+    staged = starmap(bound, enumerate(HEADERS_BY_KIND[kind]))
+    return accepted.select(*carried, "file_id", "record_no", *LEAGUE_SEASON, *staged)
 
 
 def read_files(deliveries: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
@@ -90,9 +109,10 @@ def for_kind(names_by_kind: Mapping[str, list[str]]) -> Column:
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
-    """The overlong records with their file, their place in it and their text."""
+    """The records that were not accepted, with their file, their place in it, their text and the reason."""
+    reason = F.when(ends_inside_quotes(F.col("record")), "unclosed_quote").otherwise("too_many_fields")
     rejected = records.where(~F.col("accepted"))
-    return rejected.select(*FILE_COLUMNS, "record_no", "record", F.lit("too_many_fields").alias("reason"))
+    return rejected.select(*FILE_COLUMNS, "record_no", "record", reason.alias("reason"))
 
 
 def field_value(place: Column) -> Column:

@@ -22,6 +22,11 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "site_pages"))
 
 
+def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files, on all cores for the same reason."""
+    return spread(read_table(spark, data_dir, "staging_files"))
+
+
 def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open a table with the columns it really has, so that a missing one is noticed, not read as null."""
     return spark.read.parquet(table_path(data_dir, name))

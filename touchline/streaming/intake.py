@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from touchline.extraction.grids import with_grids
-from touchline.extraction.links import TEAM_PATH
+from touchline.extraction.rules import DEFAULT_RULES, SiteRules
 from touchline.extraction.tables import filter_competition, pick_fixture_table
 from touchline.functions.values import sums
 from touchline.operators.groups import totals_by
@@ -16,12 +16,12 @@ from touchline.sources.store import PART, Store, parts_in
 from touchline.streaming.plumbing import Commit, merge_into_store
 
 
-def extract_fetched_pages(pages: DataFrame, location: str) -> DataStreamWriter:
+def extract_fetched_pages(pages: DataFrame, location: str, rules: SiteRules = DEFAULT_RULES) -> DataStreamWriter:
     """Keep ``fixtures``, the rows of each team page's newest fetch that has any, and ``pages``, which one that is.
 
     A refusal, an unreadable page or a late older fetch is counted, and replaces nothing.
     """
-    parsed = with_grids(pages.where(F.col("url").contains(TEAM_PATH)))
+    parsed = with_grids(pages.where(F.col("url").contains(rules.team_path)))
     picked = parsed.withColumn("fixtures", pick_fixture_table(F.col("grids"))).drop("grids")
     fetches = picked.withColumn("fixtures", filter_competition(F.col("fixtures"), F.col("league")))
 
@@ -32,14 +32,13 @@ def extract_fetched_pages(pages: DataFrame, location: str) -> DataStreamWriter:
         counts = [F.lit(1).alias("fetches"), F.col("error").isNotNull().cast("int").alias("errors")]
         parts = parts_in(batch.withColumn(PART, part))
         fetched = batch.select("url", *counts, version.alias("version"))
-        seen = fetched.unionByName(store.read_like("pages", fetched, parts))
+        seen = fetched.unionByName(store.read_like("pages", fetched, parts, on=["url"]))
         current = materialize(seen.groupBy("url").agg(*sums("fetches", "errors"), F.max("version").alias("version")))
 
         listed = batch.select("url", "page_id", *LEAGUE_SEASON, F.inline("fixtures"))
-        listed = listed.unionByName(store.read_like("fixtures", listed, parts))
         fixtures = listed.join(current.select("version.page_id"), "page_id", "left_semi").select(*listed.columns)
-        tables = {"pages": current, "fixtures": fixtures}
-        commit(replace={name: rows.withColumn(PART, part) for name, rows in tables.items()}, parts=parts)
+        tables = {"pages": current.withColumn(PART, part), "fixtures": fixtures.withColumn(PART, part)}
+        commit(append=tables, keys=dict.fromkeys(tables, ["url"]))
 
     return merge_into_store(fetches, location, merge)
 

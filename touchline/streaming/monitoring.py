@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from touchline.extraction.links import TEAM_PATH
+from touchline.extraction.rules import DEFAULT_RULES, SiteRules
 from touchline.functions.values import sums, time_slot, utc_day
 from touchline.loading.cleaning import is_incomplete_fixture
 from touchline.sources.store import Store
@@ -25,7 +25,7 @@ def monitor_scrape_quality(fixture_rows: DataFrame, location: str) -> DataStream
     return upsert_aggregate(days, location, "scrape_quality", ["league", "scrape_day"], period="scrape_day")
 
 
-def monitor_crawl(pages: DataFrame, location: str) -> DataStreamWriter:
+def monitor_crawl(pages: DataFrame, location: str, rules: SiteRules = DEFAULT_RULES) -> DataStreamWriter:
     """Keep ``crawl_activity``: fetches per league and time slot, from which ``crawl_sessions`` reads the runs.
 
     A slot is as long as the gap that ends a session, so its fetches always share one. Unlike
@@ -36,7 +36,7 @@ def monitor_crawl(pages: DataFrame, location: str) -> DataStreamWriter:
         F.min("fetched_at").alias("first_fetch"),
         F.max("fetched_at").alias("last_fetch"),
         F.count("*").alias("fetches"),
-        F.count_if(F.col("url").contains(TEAM_PATH)).alias("team_pages"),
+        F.count_if(F.col("url").contains(rules.team_path)).alias("team_pages"),
         F.count_if(F.col("html").isNull()).alias("failed"),
     )
     return upsert_aggregate(slots, location, "crawl_activity", ["league", "slot"], period="day")

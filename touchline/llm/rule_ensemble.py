@@ -100,14 +100,18 @@ def lasso_logistic(design: np.ndarray, labels: np.ndarray, strength: float) -> t
 
 def _proximal_descent(design: np.ndarray, labels: np.ndarray, strength: float, start: np.ndarray) -> tuple:
     """Accelerated proximal gradient steps with restarts, on centred columns, until they converge."""
-    means = design.mean(axis=0)
+    # Rules hold or do not, so most rows are alike and are fitted once, with their share as weight.
+    bits = np.ascontiguousarray(np.packbits(np.column_stack([design, labels > 0]), axis=1))
+    _, distinct, counts = np.unique(bits.view(f"V{bits.shape[1]}"), return_index=True, return_counts=True)
+    design, labels, shares = design[distinct], labels[distinct], counts / counts.sum()
+    means, ones = shares @ design, shares @ labels
     columns = np.column_stack([np.ones(len(labels)), design - means])
-    step = 4 * len(labels) / np.linalg.eigvalsh(columns.T @ columns)[-1]
+    step = 4 / np.linalg.eigvalsh(columns.T * shares @ columns)[-1]
     shrinkage = np.append(0, np.full(len(start), step * strength))
-    current = ahead = np.append(np.log(labels.mean() / (1 - labels.mean())), start)
+    current = ahead = np.append(np.log(ones / (1 - ones)), start)
     streak = 0
     while True:
-        moved = ahead - step * ((_sigmoid(columns @ ahead) - labels) @ columns) / len(labels)
+        moved = ahead - step * (shares * (_sigmoid(columns @ ahead) - labels)) @ columns
         moved = np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0)
         if np.abs(moved - ahead).max() <= step * _GRADIENT_TOLERANCE:
             return float(moved[0] - means @ moved[1:]), moved[1:]
@@ -124,20 +128,21 @@ def _tree_paths(
     for _ in range(trees):
         offered = random.permutation(list(features))[: max(1, round(_FEATURE_SHARE * len(features)))].tolist()
         sampled = random.random(len(labels)) < _ROW_SHARE
-        nodes = [((), np.ones(len(labels), bool))]
+        nodes = [((), 0, np.ones(len(labels), bool))]
         while nodes:
-            path, inside = nodes.pop()
+            path, level, inside = nodes.pop()
             rows = inside & sampled
             splits = [
                 (*_best_split(features[name], residuals, orders[name][rows[orders[name]]]), name)
-                for name in (offered if len(path) < depth else [])
+                for name in (offered if level < depth else [])
             ]
             gain, threshold, name = max(splits, default=(0, None, None))
             if gain > 1e-12:
                 for above in (False, True):
                     condition = Condition(name, above, threshold)
-                    nodes.append(((*path, condition), inside & condition.holds(features)))
-                    yield (*path, condition)
+                    rule = (*(looser for looser in path if looser[:2] != condition[:2]), condition)
+                    nodes.append((rule, level + 1, inside & condition.holds(features)))
+                    yield rule
             elif rows.any():
                 residuals[inside] -= _LEARNING_RATE * residuals[rows].mean()
 

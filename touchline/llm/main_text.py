@@ -102,8 +102,8 @@ def _wrappers_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _widened(wrapper: Pattern, other: Pattern) -> Pattern:
-    """A wrapper stops growing at a fixed size. Parts of a page that it then lacks are judged by that page alone."""
-    return generalise(wrapper, other) if wrapper.size() <= _MAX_WRAPPER_SIZE else wrapper
+    """A full wrapper goes on learning about the parts that it has. Any others are judged by their own page."""
+    return generalise(wrapper, other, may_grow=wrapper.size() <= _MAX_WRAPPER_SIZE)
 
 
 def _article(html: bytes | None, wrapper: bytes | None, finders: dict[bytes, ArticleFinder]) -> str:

@@ -69,8 +69,8 @@ class Pattern:
         return f"({inner}){quantifier}" if quantifier else inner
 
 
-def generalise(pattern: Pattern, other: Pattern, same_pages: bool = False) -> Pattern:
-    """Widen ``pattern`` until it also matches what ``other`` does, whose parts it takes over."""
+def generalise(pattern: Pattern, other: Pattern, same_pages: bool = False, may_grow: bool = True) -> Pattern:
+    """Widen ``pattern`` until it also matches what ``other`` does, whose parts it takes over if it ``may_grow``."""
     pattern.optional |= other.optional
     pattern.repeated |= other.repeated
     pattern.pages = max(pattern.pages, other.pages) if same_pages else pattern.pages + other.pages
@@ -80,8 +80,8 @@ def generalise(pattern: Pattern, other: Pattern, same_pages: bool = False) -> Pa
     children = []
     for own, others in align(pattern.children, other.children):
         if own and others:
-            children.append(generalise(_repeat(own), _repeat(others), same_pages))
-        else:
+            children.append(generalise(_repeat(own), _repeat(others), same_pages, may_grow))
+        elif own or may_grow:
             children.append(_repeat(own or others))
             children[-1].optional = True
     if pattern.label == GROUP and pattern.repeated:

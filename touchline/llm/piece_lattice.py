@@ -4,6 +4,8 @@ The text is indexed once, every piece of the vocabulary is found by binary searc
 index, its occurrences become the edges of a lattice, and the edges are relaxed in order of position.
 """
 
+from functools import lru_cache
+
 import numpy as np
 
 from touchline.llm.piece_model import PieceModel
@@ -14,6 +16,8 @@ SEPARATOR = 0xFF
 
 _KEY_BYTES = 8
 _MEMO_SLOTS = 2**21 - 9
+# Stretches that go on beyond this many bytes are too few for array operations to pay.
+_STEPS_SIDE_BY_SIDE = 1024
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -79,7 +83,8 @@ class Segmenter:
         opens = np.roll(closes, 1)
         offsets = positions - np.maximum.accumulate(np.where(opens, positions, 0))
         steps = offsets.astype(np.min_scalar_type(offsets.max()))[ends]
-        by_position = np.split(np.argsort(steps, kind="stable"), np.cumsum(np.bincount(steps))[:-1])
+        step_ends = np.cumsum(np.bincount(steps)[:_STEPS_SIDE_BY_SIDE])
+        *by_position, far_edges = np.split(np.argsort(steps, kind="stable"), step_ends)
 
         # The last piece in the encoding of the text up to each position. Exactly one edge can be it.
         last = self.model.byte_ids[text]
@@ -89,6 +94,10 @@ class Segmenter:
             inner = np.flatnonzero(~passable)
             passable[inner] = self._may_follow(last[start[inner] - 1], piece[inner])
             last[ends[edges[passable]]] = piece[passable]
+        may_follow = lru_cache(1 << 16)(lambda *pair: self._may_follow(*np.array(pair)[:, None])[0])
+        for start, end, piece in zip(*(memoryview(values[far_edges]) for values in (starts, ends, pieces))):
+            if may_follow(last.item(start - 1), piece):
+                last[end] = piece
 
         on_path = np.zeros(len(text), bool)
         cursor = np.flatnonzero(closes & (text != SEPARATOR))

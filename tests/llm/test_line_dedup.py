@@ -33,7 +33,9 @@ def test_ranks_sort_as_the_suffixes_do(spark):
         rows += [(start + at, start + len(symbols), symbol) for at, symbol in enumerate(symbols)]
         suffixes |= {start + at: tuple(symbols[at:]) for at in range(len(symbols))}
     index = build_suffix_array(table(spark, "position long, end long, symbol long", rows))
-    ranked = {(rank, suffixes[position]) for position, rank in tuples(index.suffixes.select("position", "rank"))}
+    ranks = tuples(index.suffixes.join(index.order, "first").select("position", "rank"))
+    assert sorted(position for position, _ in ranks) == list(suffixes)
+    ranked = {(rank, suffixes[position]) for position, rank in ranks}
     assert [suffix for _, suffix in sorted(ranked)] == sorted(set(suffixes.values()))
     assert len(dict(ranked)) == len(ranked)
 

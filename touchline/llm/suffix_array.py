@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.groups import join_null_safe
+from touchline.operators.groups import join_null_safe, stack
 from touchline.runtime import materialize, release
 
 # The rank of what follows the end of a sequence, which sorts before every symbol.
@@ -20,12 +20,14 @@ _END = -1
 
 @dataclass(frozen=True)
 class SuffixArray:
-    """``suffixes`` gives each ``position`` a ``rank`` that sorts as its suffix does; equal suffixes share one.
+    """``order`` lists the distinct suffixes, each by its ``first`` position, with a ``rank`` that sorts as it does.
 
+    ``suffixes`` gives every ``position`` its ``end`` and the ``first`` position of an equal suffix.
     ``levels[k]`` lists the distinct prefixes of ``2 ** (k + 1)`` symbols: their ``rank``, the ranks
     of their halves ``head`` and ``tail`` one level down, and the ``first`` position they start at.
     """
 
+    order: DataFrame
     suffixes: DataFrame
     levels: list[DataFrame]
 
@@ -36,21 +38,29 @@ def build_suffix_array(symbols: DataFrame) -> SuffixArray:
     Positions are unique over all sequences and consecutive within one; ``end`` is one past its last.
     """
     sequence = Window.partitionBy("end").orderBy("position")
-    ranked = symbols.select("position", "end", F.col("symbol").cast("long").alias("rank"))
+    position, end = F.col("position"), F.col("end")
+    ranked = symbols.select(position, end, F.col("symbol").cast("long").alias("rank"), position.alias("first"))
     classes = ranked.select("rank").distinct().count()
-    levels, superseded = [], []
+    levels, settled, finished_prefixes = [], [], []
     while True:
-        tail = F.lead("rank", 1 << len(levels), _END).over(sequence)
-        halves = materialize(ranked.select("position", "end", F.col("rank").alias("head"), tail.alias("tail")))
-        release(*superseded)
-        prefixes = halves.groupBy("head", "tail").agg(F.min("position").alias("first")).orderBy("head", "tail")
+        width = 1 << len(levels)
+        ahead = {"tail": F.lead("rank", width, _END).over(sequence), "start": F.first(position).over(sequence)}
+        paired = materialize(ranked.select(position, end, "rank", "first").withColumns(ahead))
+        # A sequence shorter than the width is fully compared. Only its distinct suffixes go on, to be renumbered.
+        settled.append(paired.where(end - F.col("start") < width))
+        halves = paired.where(end - F.col("start") >= width).select(position, end, F.col("rank").alias("head"), "tail")
+        equal = stack([halves, *finished_prefixes]).groupBy("head", "tail")
+        prefixes = equal.agg(F.min(position).alias("first"), F.min(end).alias("end")).orderBy("head", "tail")
         prefixes = materialize(prefixes.withColumn("rank", F.monotonically_increasing_id()))
-        ranked = halves.join(prefixes, ["head", "tail"])
+        ranked = halves.join(prefixes.drop("end"), ["head", "tail"])
         # Once doubling tells no more suffixes apart, it never will again.
         if (found := prefixes.count()) == classes:
-            return SuffixArray(ranked.select("position", "end", "rank", "first"), levels)
-        classes, superseded = found, [halves]
-        levels.append(prefixes)
+            suffixes = stack(rows.select(position, end, "first") for rows in (*settled, ranked))
+            return SuffixArray(prefixes.select("rank", "first"), suffixes, levels)
+        classes = found
+        levels.append(prefixes.drop("end"))
+        finished = prefixes.where(end - F.col("first") < 2 * width)
+        finished_prefixes = [finished.select("first", end, "rank", F.lit(_END)).toDF(*halves.columns)]
 
 
 def lcp_intervals(index: SuffixArray) -> DataFrame:

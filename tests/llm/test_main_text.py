@@ -12,7 +12,7 @@ from touchline.llm.wrappers import from_bytes
 
 PAGES = "page_id long, url string, html string"
 
-# Site templates made up for the test. Only the first two say in their markup what the parts are for.
+# Site templates made up for the test. Only the first three say in their markup what the parts are for.
 LAYOUTS = {
     "semantic": """<header><h1>The Site</h1><nav>{menu}</nav></header><main><article><header><h1>{title}</h1>
         <p>{date}</p></header>{lead}<div class="ad-slot">{advert}</div>{body}<footer>{date}</footer></article>
@@ -20,10 +20,14 @@ LAYOUTS = {
     "classes": """<form><div class="page with-sidebar"><div class="cookieNotice">We use cookies.</div>
         <div class="post"><h1 class="title">{title}</h1><div class="entry">{lead}{body}</div>
         <div class="share"><a href="/s">Share</a></div></div><div class="sidebar">{advert}</div></div></form>""",
+    "titled": """<header><h1>The Site</h1></header><div class="wrap"><div class="post-header"><h1>{title}</h1>
+        {date}</div></div><div class="text">{lead}{cells}</div><div class="box">{advert}</div>""",
     "opaque": """<div class="q1">{menu}</div>{optional}<div class="q2"><div class="q3"><h1>{title}</h1>{lead}
         <div class="q4"><p>Become a member today and read on for less.</p></div>{body}<ul>{menu}</ul></div>
         <div class="q5">{comments}</div></div><div class="q6">{advert}</div><div class="q7">{terms}</div>""",
     "bare": "<div>{menu}</div>{optional}<div><h1>{title}</h1>{lead}{body}</div><div>{advert}</div><div>{terms}</div>",
+    "boxes": "<ul>{menu}</ul><div class=m><h1>{title}</h1>{boxes}</div><div class=n>{advert}</div>",
+    "breaks": "<div>{menu}</div><div>{title}<br>{lines}</div><div>{advert}</div>",
     "table": "<table><tr><td>{menu}<td><h1>{title}</h1>{lead}{body}<td>{advert}<tr><td>{terms}</table>",
 }
 
@@ -36,6 +40,9 @@ def made_up_page(layout: str, seed: int) -> tuple[str, str]:
         "title": title,
         "lead": f"<p>{lead}</p>",
         "body": "".join(draw.choice(frames).format(text) for text in others),
+        "boxes": "".join(f"<div>{text}</div>" for text in (lead, *others)),
+        "lines": "<br><br>".join([lead, *others]),
+        "cells": f"<table>{''.join(f'<tr><th>Note<td>{text}' for text in others)}</table>",
         "menu": "".join(f'<li><a href="/{n}">{prose(draw, 2)}</a></li>' for n in range(draw.randint(3, 9))),
         "comments": "".join(f"<div><b>{prose(draw, 1)}</b><p>{prose(draw, 25)}</p></div>" for _ in range(seed % 7)),
         "optional": "<div>Closed for repairs on Sunday.</div>" * (seed % 2),
@@ -43,6 +50,7 @@ def made_up_page(layout: str, seed: int) -> tuple[str, str]:
         "date": f"{seed} May",
         "terms": f"<p>{prose(random.Random(0), 400)}</p>",
     }
+    others = [f"Note\n{text}" for text in others] if "{cells}" in LAYOUTS[layout] else others
     return LAYOUTS[layout].format(**parts), "\n".join([title, lead, *others])
 
 

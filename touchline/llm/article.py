@@ -42,19 +42,29 @@ class ArticleFinder:
     def blocks(self, page: Pattern) -> list[int]:
         """The numbers of the page's blocks that belong to its article, in page order."""
         node, model, heading = page, self.wrapper, []
-        while node.label[1] != ARTICLE and (parts := self._parts(node, model)):
-            weights = [self._weight(twin) for _, twin in parts]
-            at = weights.index(max(weights))
-            best = parts[at][0]
-            alike = sum(part.label == best.label for part, _ in parts)
-            is_series = alike > 1 and (best.label[2] or best.label[0] == "section")
-            if weights[at] <= _DOMINANT_SHARE * sum(weights) or best.label in (GROUP, TEXT) or is_series:
-                break
+        while node.label[1] != ARTICLE and (at := self._dominant(parts := self._parts(node, model))) is not None:
             if not self._content(parts[at][1]).has_headline:
                 heading = [part for part in parts[:at] if self._content(part[1]).has_headline][-1:] or heading
             node, model = parts[at]
         return sorted(block for part in [*heading, (node, model)] for block in self._kept_blocks(*part))
 
+    def _dominant(self, parts: list[tuple[Pattern, Pattern]]) -> int | None:
+        """The place of the one sibling that holds the article's body, unless the siblings together are that body."""
+        weights = [self._weight(twin) for _, twin in parts]
+        if max(weights, default=0) <= _DOMINANT_SHARE * sum(weights):
+            return None
+        at = weights.index(max(weights))
+        best, twin = parts[at]
+        is_paragraph = [child.label for child in twin.children] == [TEXT]
+        has_likes = sum(part.label == best.label for part, _ in parts) > 1
+        in_series = has_likes and (twin.repeated or is_paragraph or best.label[2] or best.label[0] == "section")
+        is_marked = self._content(twin).has_headline or self._content(twin).has_main
+        amid_prose = not is_marked and any(
+            weight and part.label == GROUP and not self._content(other).has_headline
+            for weight, (part, other) in zip(weights, parts)
+        )
+        return None if in_series or amid_prose or best.label in (GROUP, TEXT) else at
+
     def _parts(self, node: Pattern, model: Pattern) -> list[tuple[Pattern, Pattern]]:
         """The children of a page's element, each with its counterpart in the wrapper, or else with itself."""
         runs = align(model.children, node.children)
@@ -70,20 +80,22 @@ class ArticleFinder:
         content = self._content(model)
         return self._own_text(content) / model.pages * _EMPHASIS ** (content.has_headline + content.has_main)
 
-    def _kept_blocks(self, node: Pattern, model: Pattern, in_article: bool = False) -> Iterator[int]:
+    def _kept_blocks(self, node: Pattern, model: Pattern, around: frozenset[str] = frozenset()) -> Iterator[int]:
+        """``around`` has the tags and roles of the kept elements that enclose this one."""
         tag, role, _ = node.label
         content = self._content(model)
-        if content.is_furniture or (in_article and role == ARTICLE):
-            if in_article and role == BANNER:
-                yield from _headline_blocks(node)
+        if content.is_furniture or (role == ARTICLE and ARTICLE in around):
+            if role == BANNER and (content.has_headline or ARTICLE in around):
+                yield from (block for headline in _headlines(node) for block in _all_blocks(headline))
             return
-        is_box = not is_prose(node) and node.label != GROUP and not tag.startswith("h")
+        # Running text is never template, however often it recurs, and a table stays or goes as a whole.
+        is_box = not (is_prose(node) or node.label == GROUP or tag.startswith("h") or "table" in around)
         is_menu = content.linked > _MENU_LINK_SHARE * (content.linked + self._own_text(content))
-        if is_box and (not self._own_text(content) or (is_menu and not role)):
+        if is_box and not content.has_headline and (not self._own_text(content) or (is_menu and not role)):
             return
         yield from node.blocks or ()
         for part in self._parts(node, model):
-            yield from self._kept_blocks(*part, in_article or role == ARTICLE)
+            yield from self._kept_blocks(*part, around | {tag, role})
 
 
 def _appraise(node: Pattern, page_chars: float, contents: dict[Pattern, _Content]) -> _Content:
@@ -99,12 +111,16 @@ def _appraise(node: Pattern, page_chars: float, contents: dict[Pattern, _Content
     if role in (MAIN, ARTICLE):
         content = content._replace(has_main=True)
     elif role in (FURNITURE, BANNER) and not is_layout:
-        content = _Content(0, 0, 0, False, False, is_furniture=True)
+        # A banner's heading is the site's name unless it changes from page to page.
+        titles_page = role == BANNER and content.has_headline and any(h1.varies for h1 in _headlines(node))
+        content = _Content(0, 0, 0, titles_page, False, is_furniture=True)
     contents[node] = content
     return content
 
 
-def _headline_blocks(node: Pattern, inside: bool = False) -> Iterator[int]:
-    yield from (node.blocks or ()) if inside else ()
-    for child in node.children:
-        yield from _headline_blocks(child, inside or node.label[0] == "h1")
+def _headlines(node: Pattern) -> list[Pattern]:
+    return [node] if node.label[0] == "h1" else [found for child in node.children for found in _headlines(child)]
+
+
+def _all_blocks(node: Pattern) -> list[int]:
+    return node.blocks or [block for child in node.children for block in _all_blocks(child)]

@@ -22,7 +22,7 @@ _LAYOUT_TAGS = {"#text", "#group", "div", "section", "table", "td", "tr"}
 _MIN_LAYOUT_RUN = 5
 _MAX_SIBLINGS = 48
 _MAX_VARIANTS = 24
-_MIN_SIGHTINGS = 3
+_SIGHTINGS_PER_VARIANT = 3
 
 
 @dataclass(slots=True, eq=False)
@@ -47,8 +47,13 @@ class Pattern:
 
     @property
     def is_constant(self) -> bool:
-        """Whether this text is part of the template: the same few wordings on page after page."""
-        return self.variants is not None and self.sightings >= _MIN_SIGHTINGS * len(self.variants)
+        """Whether this text is part of the template: the same on two pages, or one of a few wordings on many."""
+        return self.variants is not None and self.sightings + 1 >= _SIGHTINGS_PER_VARIANT * len(self.variants)
+
+    @property
+    def varies(self) -> bool:
+        """Whether two different wordings have been seen in any text of this pattern."""
+        return len(self.variants or ()) != 1 if self.label == TEXT else any(child.varies for child in self.children)
 
     def size(self) -> int:
         return 1 + sum(child.size() for child in self.children)
@@ -192,7 +197,7 @@ def _likeness(one: Pattern, other: Pattern, outlines: dict[Pattern, set]) -> flo
 
 def _repeats(one: Pattern, other: Pattern) -> bool:
     tag, _, names = one.label
-    may_be_layout = tag in _LAYOUT_TAGS and not names
+    may_be_layout = tag in _LAYOUT_TAGS and not (names or one.repeated or other.repeated)
     return one.label == other.label and not may_be_layout and _overlap(_outline(one), _outline(other)) > 0.5
 
 

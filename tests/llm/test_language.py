@@ -2,10 +2,9 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, table, with_clashing_columns
-from tests.support import assert_rows, table_rows, tuples
+from tests.support import assert_rows, table_rows
 from touchline.llm import queries
 from touchline.llm.language import TextModel, declared_language, fit_text_model, identify_languages
 
@@ -26,17 +25,13 @@ def model(spark) -> TextModel:
     return fit_text_model(with_clashing_columns(table(spark, LABELLED, [*rows, (None, "de"), ("x", None), ("", "en")])))
 
 
-def test_held_out_accuracy_of_the_text_alone(spark, sample):
-    documents = spark.read.parquet(f"{sample}/documents.parquet")
-    unseen = documents.where(queries.is_held_out()).withColumns({"url": F.lit(""), "declared_language": F.lit("")})
-    found = identify_languages(unseen, fit_text_model(documents.where(~queries.is_held_out())), id_column="lang")
-    assert np.mean([truth == language for truth, language in tuples(found.select("lang", "language"))]) >= 0.97
-
-
-def test_query_agrees_with_the_language_in_the_path(spark, sample):
-    truth = {page["page_id"]: page["url"].split("/")[3] for page in table_rows(sample, "pages")}
-    found = dict(tuples(queries.language_id(spark, sample).select("page_id", "language")))
-    assert found.keys() == truth.keys() and np.mean([found[key] == truth[key] for key in truth]) >= 0.97
+def test_query_is_accurate_on_pages_and_held_out_documents(spark, sample):
+    in_path = {page["page_id"]: page["url"].split("/")[3] for page in table_rows(sample, "pages")}
+    labelled = {row["doc_id"]: row["lang"] for row in table_rows(sample, "documents")}
+    found = queries.language_id(spark, sample).withColumn("held_out", queries.is_held_out()).collect()
+    assert_rows([row[:2] for row in found], [(None, key) for key in in_path] + [(key, None) for key in labelled])
+    assert np.mean([row.language == in_path[row.page_id] for row in found if row.doc_id is None]) >= 0.97
+    assert np.mean([row.language == labelled[row.doc_id] for row in found if row.held_out]) >= 0.97
 
 
 def test_each_kind_of_evidence_decides_where_the_others_are_silent(spark, model):

@@ -16,6 +16,7 @@ from touchline.llm.quality import fit_quality_model, score_quality
 from touchline.llm.rule_ensemble import RuleEnsemble
 from touchline.llm.sentence_pieces import encode_texts
 from touchline.llm.simhash import simhash_groups
+from touchline.operators.groups import stack
 from touchline.runtime import spread
 from touchline.sources.tables import read_as_delivered
 
@@ -100,8 +101,13 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of each page's article, with a text model learnt from the languages of the documents."""
-    model = fit_text_model(spread(read_as_delivered(spark, data_dir, "documents").select("text", "lang")))
+    """The language of every page's article and of every document; each row has either a page id or a document id.
+
+    The text model is learnt from the documents that are not held out. Only pages have markup and an address.
+    """
+    documents = spread(read_as_delivered(spark, data_dir, "documents").select("doc_id", "text", "lang"))
     pages = spread(read_as_delivered(spark, data_dir, "pages").select("page_id", "url", "html"))
     articles = extract_main_text(pages.withColumn("declared_language", declared_language("html")))
-    return identify_languages(articles, model)
+    texts = stack([articles, documents.drop("lang")]).withColumn("ids", F.struct("doc_id", "page_id"))
+    found = identify_languages(texts, fit_text_model(documents.where(~is_held_out())), id_column="ids")
+    return found.select("ids.*", *found.columns[1:])

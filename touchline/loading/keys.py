@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from touchline.operators.groups import rows_of, stack
 from touchline.operators.ordering import number_rows
-from touchline.sources.model import Model
+from touchline.sources.model import Model, stored_model
 from touchline.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS
+from touchline.sources.store import Store
 
 # The order of a load's teams: those with a list of their own, then those known only as opponents.
 FIRST_SEEN = ("role", "row_id")
@@ -60,15 +61,27 @@ class ConsecutiveKeys:
     highest: Mapping[str, int]
 
     @classmethod
-    def after(cls, model: Model) -> ConsecutiveKeys:
+    def for_store(cls, store: Store) -> ConsecutiveKeys:
+        """Continue after a store's keys. Only rows written since a commit last took a ``note`` of them are scanned."""
+        noted = store.progress.get("keys", {"version": 0, "highest": {}})
+        return cls.after(stored_model(store.written_after(noted["version"])), noted["highest"])
+
+    def note(self, store: Store) -> dict:
+        """Progress to commit with the new rows."""
+        return {"keys": {"version": store.version, "highest": dict(self.highest)}}
+
+    @classmethod
+    def after(cls, model: Model, at_least: Mapping[str, int] | None = None) -> ConsecutiveKeys:
         """Continue after the stored keys and the foreign keys to them, so that no new row adopts an orphan.
 
         A stray key far above the rest is left behind, since counting on from it could overflow.
         """
         used = stack(_keys_in(model[table], table) for table in PRIMARY_KEYS).where(F.col("key") > 0)
-        ranges = {table: {0: 0} for table in PRIMARY_KEYS}
+        floors = dict.fromkeys(PRIMARY_KEYS, 0) | dict(at_least or {})
+        ranges = {table: {floor >> _RANGE_BITS: floor} for table, floor in floors.items()}
         for table, number, key in used.groupBy("table", F.shiftright("key", _RANGE_BITS)).max("key").collect():
-            ranges[table][number] = key
+            if key > floors[table]:
+                ranges[table][number] = key
         return cls({table: _before_free_range(highest) for table, highest in ranges.items()})
 
     def assign(self, rows: DataFrame, table: str, load: Sequence[str]) -> DataFrame:

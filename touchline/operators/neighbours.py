@@ -56,9 +56,14 @@ def _z_order(axes: Sequence[str]) -> Column:
 
 
 def _search_radii(curve: DataFrame, group: str, axes: Sequence[str], k: int) -> DataFrame:
-    """Each distinct spot with a ``radius`` that holds ``k`` more points; infinite if too few are at hand."""
-    stretch = Window.partitionBy(group, F.shiftright("position", _WINDOW_BITS)).orderBy("position")
-    nearby = curve.withColumn("nearby", F.collect_list(F.struct(*axes)).over(stretch.rowsBetween(-2 * k, 2 * k)))
+    """Each distinct spot with a ``radius`` that holds ``k`` more points; infinite if its whole group has too few.
+
+    Points near the edge of a window are lent to the next one too, so that none lacks its neighbours.
+    """
+    first, own, last = (F.shiftright(F.col("position") + step, _WINDOW_BITS) for step in (-2 * k, 0, 2 * k))
+    stretch = Window.partitionBy(group, "stretch").orderBy("position").rowsBetween(-2 * k, 2 * k)
+    lent = curve.withColumn("stretch", F.explode(F.sequence(first, last)))
+    nearby = lent.withColumn("nearby", F.collect_list(F.struct(*axes)).over(stretch)).where(F.col("stretch") == own)
     distances = F.transform("nearby", lambda other: _length([F.col(axis) - other[axis] for axis in axes]))
     radius = F.coalesce(F.get(F.sort_array(distances), k), F.lit(math.inf))
     return nearby.where(F.col("copy") == 1).select(group, *axes, radius.alias("radius"))

@@ -12,7 +12,7 @@ from touchline.operators.groups import join_null_safe
 from touchline.operators.ordering import number_rows
 from touchline.plans.load import QUARANTINE
 from touchline.runtime import materialize
-from touchline.sources.model import count_rows, for_storage, stored_model
+from touchline.sources.model import count_rows, for_storage
 from touchline.sources.schemas import LEAGUE_SEASON
 from touchline.sources.store import Store
 
@@ -41,9 +41,10 @@ def append_runs(store: Store, fixture_rows: DataFrame, player_rows: DataFrame, s
 
     due = [newest_scrape(join_null_safe(rows, runs, RUN, "left_semi"), RUN) for rows in (fixture_rows, player_rows)]
     staged = Screened.of(*due, RUN)
-    model = build_model(staged, ConsecutiveKeys.after(stored_model(store)))
+    keys = ConsecutiveKeys.for_store(store)
+    model = build_model(staged, keys)
     teams = model["equipe"].groupBy(*RUN)
     team_keys = teams.agg(F.min("idequipe").alias("first_team_id"), F.max("idequipe").alias("last_team_id"))
     finished = count_rows(model, RUN, runs).select(*RUN, "teams", "players", "matches").join(team_keys, RUN, "left")
-    quarantine = store.by_season(staged.quarantine())
-    store.commit(append={**for_storage(store, model), QUARANTINE: quarantine, FINISHED_RUNS: finished})
+    records = {QUARANTINE: store.by_season(staged.quarantine()), FINISHED_RUNS: finished}
+    store.commit(append={**for_storage(store, model), **records}, progress=keys.note(store))

@@ -102,8 +102,8 @@ def reload_seasons(store: Store, staged: Screened) -> DataFrame:
 
 
 def _replace_seasons(store: Store, staged: Screened, placeholder_stats: bool, reports: Tables) -> None:
-    everything = stored_model(store)
-    new = build_model(staged, ConsecutiveKeys.after(everything), everything, placeholder_stats)
+    everything, keys = stored_model(store), ConsecutiveKeys.for_store(store)
+    new = build_model(staged, keys, everything, placeholder_stats)
     dimensions = {table: everything[table].unionByName(new[table]) for table in new if table not in SEASON_TABLES}
     require_integrity({**new, **dimensions})
 
@@ -112,7 +112,8 @@ def _replace_seasons(store: Store, staged: Screened, placeholder_stats: bool, re
     reports = _with_other_seasons(store, reports, offered, parts)
     kept = {table: store.read(table, parts).join(loads, list(LEAGUE_SEASON), "left_anti") for table in SEASON_TABLES}
     merged = {table: rows.unionByName(new[table].select(*rows.columns)) for table, rows in kept.items()}
-    store.commit(replace={**for_storage(store, {**dimensions, **merged}), **reports}, parts=parts)
+    tables = {**for_storage(store, {**dimensions, **merged}), **reports}
+    store.commit(replace=tables, parts=parts, progress=keys.note(store))
 
 
 def _is_seasonal(report: DataFrame) -> bool:

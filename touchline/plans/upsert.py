@@ -63,7 +63,7 @@ def _as_staged(scored: DataFrame, model: Model) -> DataFrame:
 
 def _apply_changes(store: Store, changes: DataFrame) -> None:
     model = stored_model(store)
-    keys = ConsecutiveKeys.after(model)
+    keys = ConsecutiveKeys.for_store(store)
     inserts = changes.where(F.col("action") == "insert").drop("idteamhome", "idteam__away")
     updates = changes.where(F.col("action") == "update")
 
@@ -79,7 +79,7 @@ def _apply_changes(store: Store, changes: DataFrame) -> None:
     kept = dict(stored_model(store, parts))
     kept["resultatmatch"] = kept["resultatmatch"].join(corrected, "idmatch", "left_anti")
     merged = {table: kept[table].unionByName(rows.select(*kept[table].columns)) for table, rows in added.items()}
-    store.commit(replace=for_storage(store, merged), parts=parts)
+    store.commit(replace=for_storage(store, merged), parts=parts, progress=keys.note(store))
 
 
 def _teams_for(inserts: DataFrame, model: Model, keys: ConsecutiveKeys) -> tuple[DataFrame, dict[str, DataFrame]]:

@@ -101,6 +101,12 @@ class Store:
             rows = rows_at_max(rows.fillna({_REVISION: 0}), entry["keys"], _REVISION)
         return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(_REVISION, REMOVED)
 
+    def written_after(self, version: int) -> Store:
+        """A view for reading only the folders that later versions have added."""
+        tables = self._manifest["tables"].items()
+        newer = {name: [held for held in table["folders"] if int(held[1][:8]) > version] for name, table in tables}
+        return self._with_tables({name: {**table, "folders": newer[name]} for name, table in tables})
+
     def read_like(self, table: str, batch: DataFrame, parts: Collection[str], on: Sequence[str] = ()) -> DataFrame:
         """The parts of a table that a batch is merged into, or their rows that agree with the batch ``on`` some keys.
 
@@ -151,9 +157,7 @@ class Store:
             schema = StructType([field for field in frame.schema if field.name != PART])
             tables[name] = {"schema": schema.jsonValue(), "folders": kept + folders, "keys": keys.get(name)}
         if verify:
-            preview = copy.copy(self)
-            preview._manifest = {**self._manifest, "tables": tables}
-            verify(preview)
+            verify(self._with_tables(tables))
         self._publish(tables=tables, progress={**self.progress, **(progress or {})})
         log.info("published %s in %s/%s", ", ".join(frames), self.location, attempt)
 
@@ -177,6 +181,11 @@ class Store:
         settled = [name for name in self._list("") if _ATTEMPT.fullmatch(name) and int(name[:8]) <= self.version]
         return [f"{self.location}/{name}" for name in settled if name not in used]
 
+    def _with_tables(self, tables: Mapping) -> Store:
+        view = copy.copy(self)
+        view._manifest = {**self._manifest, "tables": tables}
+        return view
+
     def _as_revision(self, rows: DataFrame) -> DataFrame:
         marked = rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False))
         return marked.withColumn(_REVISION, F.lit(self.version + 1))

@@ -12,6 +12,9 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.buffer.pageSize": "1m",
+        # Thousands of tiny jobs never run long enough to repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC",
+        "spark.driver.memory": "2g",
         # Nothing may depend on the session being in UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

@@ -1,6 +1,7 @@
 """Plain DuckDB statements of what the queries return, which the tests compare them with.
 
 Each package keeps its statements in a ``sql`` folder. ``${name}`` stands for another statement.
+The statements are part of the source tree only; an installed package has none.
 """
 
 import re

@@ -74,6 +74,14 @@ def test_rounding_keeps_each_chance_and_each_total(spark):
     assert [wins[item] / 2000 for item in range(6)] == pytest.approx(chances, abs=0.035)
 
 
+def test_a_long_document_keeps_its_chance_and_does_not_spoil_the_total(spark):
+    sizes = [100, *[10] * 30]
+    rows = [(trial * 100 + n, "w " * size, str(trial)) for trial in range(400) for n, size in enumerate(sizes)]
+    plan = plan_mix(table(spark, SOURCED, rows), [1], share=0.4).collect()
+    assert Counter(row.source for row in plan for _ in range(row.taken)) == {str(trial): 160 for trial in range(400)}
+    assert sum(row.copies for row in plan if row.size == 100) / 400 == pytest.approx(0.4, abs=0.07)
+
+
 def test_weights_by_name(spark):
     rows = [(number, "a b", source) for number, source in enumerate(["books", "web", "spam", None] * 10)]
     plan = plan_mix(table(spark, SOURCED, rows), {"books": 2.5, "web": 1, None: 0.5}, share=0.8)

@@ -4,7 +4,8 @@ A source that is to be taken 1.4 times gives each of its documents one copy, and
 probability 0.4. Independent draws would miss the target by chance. Here two undecided documents at
 a time move expected words between them at random, without changing either's expectation or their
 sum, until one is in or out (Deville and Tillé, 1998). The other goes on, up a reduction tree whose
-nodes hold about ``fan_in`` documents however large the source is. Only the last one is rounded.
+nodes hold about ``fan_in`` documents however large the source is. Only the last one is rounded,
+and long documents are decided first so that it is a short one.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.values import or_zero
 from touchline.llm.rows import packed, row_key
 from touchline.operators.groups import join_null_safe, stack
 from touchline.operators.ordering import number_rows
@@ -41,9 +43,9 @@ def plan_mix(
     cycle dealt to the sources in code point order. The null source is one more, and comes last.
     No target exceeds ``max_repeats`` times its source; the excess is shared out again by weight.
 
-    Each source's taken words are within half a document of its target, and depend on ``seed`` but
-    not on row order or partitioning. Repeats of a row all count, and are decided together as one
-    document. Other columns are ignored, and an empty table gives an empty result.
+    Each source's taken words are within half a document of its target, as a rule a short one. They
+    depend on ``seed`` but not on row order or partitioning. Repeats of a row all count, and are
+    decided together as one document. Other columns are ignored; an empty table gives an empty result.
     """
     key = _key(id_column, text_column, source_column)
     plan = _plan(_units(documents, key, text_column, source_column), weights, share, max_repeats, seed, fan_in)
@@ -84,7 +86,7 @@ def source_targets(sources: DataFrame, weights: Weights, share: float, max_repea
             F.count_if(is_full), F.sum(F.when(is_full, ceiling).otherwise(0)), F.sum(F.when(~is_full, weight))
         ).first()
         if full == full_before or not open_weight:
-            return weighed.select("source", "source_size", F.least(weight * per_weight, ceiling).alias("target"))
+            return weighed.select(*sources.columns, F.least(weight * per_weight, ceiling).alias("target"))
         per_weight, full_before = max(per_weight, (budget - placed) / open_weight), full
 
 
@@ -93,6 +95,33 @@ def pivotal_round(items: DataFrame, most_items: int, seed: int, fan_in: int) ->
 
     An item's chance is ``mass / size``. ``most_items``, the count of the largest source, sets the tree's height.
     """
+    winners, last = _reduce(items, most_items, seed, fan_in)
+    return winners.union(last.where(2 * F.col("mass") >= F.col("size")).select("key"))
+
+
+def _round_long_first(undecided: DataFrame, most_items: int, seed: int, fan_in: int) -> DataFrame:
+    """``pivotal_round`` for documents that have their source's ``chance``, with the ``long`` ones first.
+
+    The last long one meets all short ones as a single rival, whose common chance moves to make up for it.
+    """
+
+    def items(documents: DataFrame, chance: Column) -> DataFrame:
+        return documents.select("source", "key", "size", (F.col("size") * chance).alias("mass"))
+
+    short = undecided.where(~F.col("long"))
+    winners, last = _reduce(items(undecided.where("long"), F.col("chance")), most_items, ~seed, fan_in)
+    pool = F.struct(F.sum("size").alias("size"), (F.sum("size") * F.col("chance")).alias("mass"))
+    met = join_null_safe(last, short.groupBy("source", "chance").agg(pool.alias("pool")), ["source"])
+    gains, most, least = _toss(F.struct("size", "mass"), F.col("pool"), _draw(F.col("key"), seed))
+    kept = F.when(gains, most).otherwise(least)
+    met = materialize(met.withColumns({"mass": kept, "shift": (F.col("mass") - kept) / F.col("pool.size")}))
+    shifted = join_null_safe(short, met.select("source", "shift"), ["source"], "left")
+    rest = items(shifted, F.col("chance") + or_zero("shift")).union(met.select(*last.columns))
+    return winners.union(pivotal_round(rest, most_items, seed, fan_in))
+
+
+def _reduce(items: DataFrame, most_items: int, seed: int, fan_in: int) -> tuple[DataFrame, DataFrame]:
+    """The keys of the items that fill up on the way to the root, and each source's last item."""
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
     widths = [1]
@@ -101,7 +130,7 @@ def pivotal_round(items: DataFrame, most_items: int, seed: int, fan_in: int) ->
     winners = []
     for width in reversed(widths):
         lot = F.xxhash64("key", F.lit(seed))
-        draw = F.shiftrightunsigned(F.xxhash64(lot, F.lit(width)), 64 - _FRACTION_BITS) / 2.0**_FRACTION_BITS
+        draw = _draw(lot, width)
         entrant = F.struct(lot.alias("lot"), draw.alias("draw"), F.struct("key", "size", "mass").alias("item"))
         node = F.pmod(lot, F.lit(width))
         nodes = items.groupBy("source", node).agg(F.sort_array(F.collect_list(entrant)).alias("all"))
@@ -110,7 +139,19 @@ def pivotal_round(items: DataFrame, most_items: int, seed: int, fan_in: int) ->
         decided = materialize(nodes.select("source", outcome.alias("outcome")))
         winners.append(decided.select(F.explode("outcome.winners").alias("key")))
         items = decided.select("source", "outcome.undecided.*")
-    return stack([*winners, items.where(2 * F.col("mass") >= F.col("size")).select("key")])
+    return stack(winners), items
+
+
+def _draw(value: Column, salt: int) -> Column:
+    """A repeatable number from 0 to below 1."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(salt), value), 64 - _FRACTION_BITS) / 2.0**_FRACTION_BITS
+
+
+def _toss(holder: Column, rival: Column, draw: Column) -> tuple[Column, Column, Column]:
+    """Whether the holder gains, and the most and the least mass it can end with. The odds keep its expected mass."""
+    mass = holder["mass"] + rival["mass"]
+    most, least = F.least(mass, holder["size"]), F.greatest(mass - rival["size"], F.lit(0.0))
+    return draw * (most - least) < holder["mass"] - least, most, least
 
 
 def _standing(undecided: Column, winners: Column) -> Column:
@@ -126,9 +167,7 @@ def _duel(standing: Column, entrant: Column) -> Column:
         filled = _standing(loser.withField("mass", mass - gainer["size"]), F.array_append(winners, gainer["key"]))
         return F.when(mass >= gainer["size"], filled).otherwise(_standing(gainer.withField("mass", mass), winners))
 
-    # The holder ends with the most or the least that it can have, at odds that keep its expected mass.
-    most, least = F.least(mass, holder["size"]), F.greatest(mass - rival["size"], F.lit(0.0))
-    holder_gains = entrant["draw"] * (most - least) < holder["mass"] - least
+    holder_gains, _, _ = _toss(holder, rival, entrant["draw"])
     return F.when(holder_gains, favour(holder, rival)).otherwise(favour(rival, holder))
 
 
@@ -145,13 +184,15 @@ def _units(documents: DataFrame, key: Column, text_column: str, source_column: s
 
 def _plan(units: DataFrame, weights: Weights, share: float, max_repeats: int, seed: int, fan_in: int) -> DataFrame:
     words = F.col("size") * F.col("rows")
-    sources = materialize(units.groupBy("source").agg(F.sum(words).alias("source_size"), F.count("*").alias("units")))
+    units_with_words = F.count_if(F.col("size") > 0).alias("units")
+    sources = materialize(units.groupBy("source").agg(F.sum(words).alias("source_size"), units_with_words))
     most_units = sources.agg(F.max("units")).first()[0] or 0
     rated = join_null_safe(units, source_targets(sources, weights, share, max_repeats), ["source"])
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     chance = rate - F.floor(rate)
-    undecided = rated.where(chance > 0).select("source", "key", words.alias("size"), (words * chance).alias("mass"))
-    extra = pivotal_round(undecided, most_units, seed, fan_in).withColumn("extra", F.lit(1))
+    traits = {"size": words, "chance": chance, "long": words > F.try_divide("source_size", "units")}
+    undecided = materialize(rated.where(chance > 0).withColumns(traits).select("source", "key", *traits))
+    extra = _round_long_first(undecided, most_units, seed, fan_in).withColumn("extra", F.lit(1))
     return rated.join(extra, "key", "left").withColumn("copies", F.floor(rate) + F.coalesce("extra", F.lit(0)))
 
 

@@ -237,10 +237,13 @@ def test_another_site_has_other_rules(site):
 def test_scrape_now_and_load_later_from_the_command_line(spark, site, tmp_path):
     data = write_folder(tmp_path / "data", site_pages=tuples(site))
     main(["scrape", data, f"{tmp_path}/staging"])
-    main(["load-csv", f"{tmp_path}/staging", f"{tmp_path}/model", "--header", "Playing Time_MP", "Playing Time_Min"])
-    # Read as files, the opponent "None" is a missing value, which leaves the squad without a team.
+    command = ["load-csv", f"{tmp_path}/staging", f"{tmp_path}/model"]
+    main([*command, "--header", "Playing Time_MP", "Playing Time_Min"])
+    # Read like any file, the opponent "None" is a missing value, and "Player_Player" is no known column.
     quarantine = Store(spark, f"{tmp_path}/model").read("quarantine")
-    assert_rows(quarantine.select("reason", "mp"), [("incomplete", None), ("unknown_team", "1260")])
+    assert_rows(quarantine.select("reason", "mp"), [("incomplete", None), ("incomplete", "1260")])
+    main([*command, "--as-scraped"])
+    assert_rows(Store(spark, f"{tmp_path}/model").read("joueur").select("nomjoueur"), [("Ana Ríos",)])
 
 
 def test_loading_a_scrape_equals_loading_its_rows(spark, data_dir, pages, tmp_path):

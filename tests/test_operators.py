@@ -15,7 +15,7 @@ from tests.support import assert_rows
 from touchline.operators.components import connected_components
 from touchline.operators.groups import with_shared_place
 from touchline.operators.neighbours import nearest_neighbours
-from touchline.operators.ordering import OrderedGroups, in_ordered_groups, number_rows
+from touchline.operators.ordering import OrderedGroups, in_ordered_groups, number_by_place, number_rows
 from touchline.operators.similarity import one_edit_pairs, overlapping_sets
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -115,3 +115,11 @@ def test_nearest_neighbours_are_exact(spark):
         assert [row.distance for row in found[n]] == pytest.approx(sorted(distances.values())[:5])
         assert [row.distance for row in found[n]] == pytest.approx([distances.pop(row.neighbour) for row in found[n]])
         assert [row.place for row in found[n]] == list(range(1, len(found[n]) + 1))
+
+
+@pytest.mark.parametrize("files", [[-3, 0, 40], [-(2**63), 5, 2**63 - 1]])
+def test_numbers_by_place_rise_with_key_and_place(spark, files):
+    rows = [(file, place) for file in files for place in (0, 1, 7)]
+    numbered = number_by_place(spark.createDataFrame(rows[::-1], "file long, place int"), ["file"], "place", "n")
+    numbers = [row.n for row in sorted(numbered.collect())]
+    assert numbers[0] == 1 and numbers == sorted(set(numbers)) and len(numbers) == len(rows)

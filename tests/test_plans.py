@@ -67,8 +67,8 @@ def test_page_bodies_cross_no_shuffle(spark, sample, plan_of, configure, most_br
 def test_only_repeated_files_are_shuffled(spark, sample, plan_of):
     deliveries = read_table(spark, sample, "staging_files")
     once, repeated = distinct_files(deliveries)._jdf.queryExecution().executedPlan().toString().split("\n   +- ")
-    assert "LeftAnti" in once and "first(content" not in once
-    assert re.search(r"(?s)first\(content.*Exchange.*BroadcastHashJoin.*LeftSemi", repeated)
+    assert "NOT" in once and "Exchange" not in once
+    assert re.search(r"(?s)first\(content.*Exchange.*PushedFilters: \[.*(In|EqualTo)\(file_id", repeated)
     assert shuffled_columns(distinct_files(deliveries.limit(0))) == []
 
 

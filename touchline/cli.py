@@ -77,8 +77,8 @@ def _load_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         kind: {name: renamed.get(label, label) for name, label in usual.items()}
         for kind, usual in HEADERS_BY_KIND.items()
     }
-    given = {"on_fault": options.on_fault, "league": options.league, "season": options.season, "headers": headers}
-    return season_counts(load_csv_folder(spark, options.folder, options.model, **given))
+    given = {name: getattr(options, name) for name in ("on_fault", "league", "season", "as_scraped")}
+    return season_counts(load_csv_folder(spark, options.folder, options.model, headers=headers, **given))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -135,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument(
         "--header", nargs=2, action="append", default=[], metavar=("USUAL", "ACTUAL"), help="a column's other name"
     )
+    load.add_argument("--as-scraped", action="store_true", help="in a scrape, keep NA as text and read Age_Age as Age")
     load.add_argument("--on-fault", choices=get_args(OnFault), default="quarantine")
     load.set_defaults(action=_load_csv)
     return parser

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -17,6 +18,8 @@ Order = Sequence[Column | str]
 
 # monotonically_increasing_id holds the partition number above this many bits of row number.
 _ROW_BITS = 33
+# Numbers with gaps stay this far below the largest bigint, so that keys can be derived from them and counted on.
+_MOST_SPARSE_NUMBERS = 2**58
 
 
 def number_rows(ordered: DataFrame, name: str) -> DataFrame:
@@ -34,14 +37,21 @@ def number_rows(ordered: DataFrame, name: str) -> DataFrame:
 
 
 def number_by_place(rows: DataFrame, keys: Sequence[str], place: str, name: str) -> DataFrame:
-    """Give rows unique numbers from 1, with gaps, that rise with ``keys`` and then with their ``place`` from 0.
+    """Give rows unique numbers from 1, with gaps, that rise with whole-number ``keys`` and then with their ``place``.
 
-    Only the distinct keys are sorted. The rows themselves just look up where their group starts.
+    The values are read as the digits of one number, so no row is sorted or shuffled. Keys that lie
+    too far apart for that are first numbered themselves.
     """
-    groups = materialize(rows.groupBy(*keys).agg(F.max(place).alias("_last")))
-    stride = (groups.agg(F.max("_last")).first()[0] or 0) + 1
-    placed = join_null_safe(rows, number_rows(groups.select(*keys).orderBy(*keys), name), keys)
-    return placed.withColumn(name, (F.col(name) - 1) * stride + F.col(place) + 1)
+    digits = [*keys, place]
+    bounds = rows.agg(*(F.array_compact(F.array(F.min(digit), F.max(digit))) for digit in digits)).first()
+    spans = [range(found[0], found[1] + 1) if found else range(1) for found in bounds]
+    if math.prod(span.stop - span.start for span in spans) > _MOST_SPARSE_NUMBERS and list(keys) != [name]:
+        groups = number_rows(rows.select(*keys).distinct().orderBy(*keys), name)
+        return number_by_place(join_null_safe(rows, groups, keys), [name], place, name)
+    number = F.lit(0).cast("long")
+    for digit, span in zip(digits, spans):
+        number = number * len(span) + (F.col(digit) - span.start)
+    return rows.withColumn(name, number + 1)
 
 
 @dataclass(frozen=True)

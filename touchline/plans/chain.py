@@ -18,8 +18,7 @@ def pages_to_standings(pages: DataFrame, output: str, rules: SiteRules = DEFAULT
     """
     spark = pages.sparkSession
     scrape_to_staging(pages, f"{output}/staging", rules)
-    # These files were never out of our hands, so a club called "None" is no missing value.
-    store = load_staging(CsvStore(spark, f"{output}/staging"), f"{output}/model", missing_values=())
+    store = load_staging(CsvStore(spark, f"{output}/staging"), f"{output}/model", as_scraped=True)
     standings = standings_by_season(stored_model(store))
     CsvStore(spark, f"{output}/exports").commit(replace={"standings": standings})
     return standings

@@ -1,7 +1,5 @@
 """Loading CSV files into a stored model, whether a supplier delivered them or a scrape staged them."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from touchline.sources.csv_folder import read_csv_folder
 from touchline.sources.csv_output import CsvStore
 from touchline.sources.model import create_model
 from touchline.sources.schemas import HEADERS_BY_KIND, LEAGUE_SEASON, Headers
-from touchline.sources.staged_files import MISSING_VALUES, bind_records, distinct_files, parse_records, rejected_records
+from touchline.sources.staged_files import bind_records, distinct_files, parse_records, rejected_records
 from touchline.sources.store import Store
 
 
@@ -31,18 +29,19 @@ def load_csv_folder(
     league: str | None = None,
     season: str | None = None,
     headers: Headers = HEADERS_BY_KIND,
+    as_scraped: bool = False,
 ) -> Store:
     """Load the CSV files in ``folder`` into the model at ``location``.
 
     The folder is either the output of a scrape, whose lines name their league and season, or holds
     ``<league>/<season>/*.csv``. A ``league`` or ``season`` that is given replaces its subfolders.
-    ``headers`` says what the files call each staged column.
+    ``headers`` says what the files call each staged column; for ``as_scraped`` see ``read_staging``.
     """
     staging = CsvStore(spark, folder)
     if any(kind in staging for kind in HEADERS_BY_KIND):
         if (league, season) != (None, None):
             raise ValueError(f"{folder} holds a scrape, whose lines name their own league and season")
-        return load_staging(staging, location, on_fault, headers)
+        return load_staging(staging, location, on_fault, headers, as_scraped)
     with short_lived_tables(spark):
         return load_deliveries(read_csv_folder(spark, folder, league, season), location, on_fault, headers)
 
@@ -52,11 +51,11 @@ def load_staging(
     location: str,
     on_fault: OnFault = "quarantine",
     headers: Headers = HEADERS_BY_KIND,
-    missing_values: Collection[str] = MISSING_VALUES,
+    as_scraped: bool = False,
 ) -> Store:
     """Load the two tables that a scrape has staged into the model at ``location``, with their ``null_profile``."""
     spark = staging.spark
-    lines = {kind: read_staging(staging, kind, headers, missing_values) for kind in HEADERS_BY_KIND}
+    lines = {kind: read_staging(staging, kind, headers, as_scraped) for kind in HEADERS_BY_KIND}
 
     def completed(kind: str, absent: dict[str, str]) -> DataFrame:
         lacking = [name for name in HEADERS_BY_KIND[kind] if name not in lines[kind].columns]

@@ -26,6 +26,7 @@ from touchline.extraction.visits import (
 from touchline.runtime import concurrently, materialize, short_lived_tables
 from touchline.sources.csv_output import CsvStore
 from touchline.sources.schemas import HEADERS_BY_KIND, TEXT, Headers
+from touchline.sources.staged_files import MISSING_VALUES
 from touchline.sources.store import Store, empty_frame
 from touchline.sources.tables import require_columns
 
@@ -73,11 +74,13 @@ def write_report(visits: DataFrame, reports: Store) -> None:
 
 
 def read_staging(
-    staging: CsvStore, kind: str, headers: Headers = HEADERS_BY_KIND, missing_values: Collection[str] = ()
+    staging: CsvStore, kind: str, headers: Headers = HEADERS_BY_KIND, as_scraped: bool = False
 ) -> DataFrame:
     """A staged table under the staged column names, with the ``page_id``, ``link_pos`` and ``row_idx`` of each line.
 
-    Scraped cells that equal one of the ``missing_values`` are null. A column that no page had is absent.
+    A column that no page had is absent. Names and missing values are read as in any delivered file.
+    With ``as_scraped``, text such as ``NA`` stays, and ``Age_Age``, which is what a header cell that
+    spans both header rows is flattened to, counts as ``Age``.
     """
     if kind in staging:
         lines = staging.read(kind)
@@ -88,15 +91,15 @@ def read_staging(
     require_columns(lines, _ORIGIN.values())
 
     def column(label: str) -> Column | None:
-        # A header cell that spans both header rows is flattened to its text twice.
-        places = [f"_{header.index(name)}" for name in (label, f"{label}_{label}") if name in header]
+        names = [label, f"{label}_{label}"] if as_scraped else [label]
+        places = [f"_{header.index(name)}" for name in names if name in header]
         return F.coalesce(*places) if places else None
 
     # The origin of a line is never null, so an empty field there is empty text.
     columns = {name: F.coalesce(column(label), F.lit("")) for name, label in _ORIGIN.items()}
     for name, label in headers[kind].items():
         if name not in _ORIGIN and (cell := column(label)) is not None:
-            columns[name] = F.when(~cell.isin(*missing_values), cell) if missing_values else cell
+            columns[name] = cell if as_scraped else F.when(~cell.isin(*MISSING_VALUES), cell)
     by_place = lines.toDF(*(f"_{index}" for index in range(len(header))))
     named = by_place.select(*(value.alias(name) for name, value in columns.items()))
     return named.withColumns({name: F.col(name).try_cast("long") for name in (*LINK, "row_idx")})

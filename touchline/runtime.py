@@ -100,7 +100,7 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     """
     spark = spark or frame.sparkSession
     folder = scratch_folder(spark, "working")
-    frame.write.parquet(folder)
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     if (made := _short_lived.get()) is not None:
         made.append(folder)
     else:

@@ -33,16 +33,17 @@ FILE_COLUMNS = ("file_id", "kind", *LEAGUE_SEASON)
 def distinct_files(deliveries: DataFrame) -> DataFrame:
     """Each file once. Repeated deliveries are exact copies, and are found from their ids alone.
 
-    Only their bodies are shuffled, unless there are too many repeated ids to broadcast.
+    Only their bodies are shuffled, unless there are too many repeated ids to hand to every task.
     """
     files = deliveries.select(*FILE_COLUMNS, "content")
     repeated = files.groupBy("file_id").count().where(F.col("count") > 1).select("file_id")
-    if not (count := repeated.count()):
+    limit = size_limit(files.sparkSession, MAX_BROADCAST_ROWS)
+    if not (ids := [str(file_id) for (file_id,) in repeated.take(limit + 1)]):
         return files
-    if count > size_limit(files.sparkSession, MAX_BROADCAST_ROWS):
+    if len(ids) > limit:
         return files.dropDuplicates(["file_id"])
-    once, often = (files.join(F.broadcast(repeated), "file_id", how) for how in ("left_anti", "left_semi"))
-    return once.unionByName(often.dropDuplicates(["file_id"]))
+    is_repeated = F.expr(f"file_id IN ({', '.join(ids)})")
+    return files.where(~is_repeated).union(files.where(is_repeated).dropDuplicates(["file_id"]))
 
 
 def ends_inside_quotes(text: Column) -> Column:

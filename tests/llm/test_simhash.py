@@ -6,7 +6,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import DOCUMENTS, prose, smallest_in_component, table, with_clashing_columns
+from tests.llm.corpus import DOCUMENTS, physical_plan, prose, smallest_in_component, table, with_clashing_columns
 from tests.support import assert_rows, table_rows, tuples
 from touchline.llm import queries
 from touchline.llm.simhash import drop_near_duplicates, fingerprint, hamming_links, simhash_groups
@@ -67,7 +67,7 @@ def test_a_chain_of_small_edits_forms_groups_wider_than_the_radius(spark):
     assert_rows(simhash_groups(table(spark, DOCUMENTS, enumerate(texts))).drop("fingerprint"), smallest.items())
 
 
-def test_nulls_repeats_and_clashing_columns(spark):
+def test_nulls_repeats_and_clashing_columns(spark, as_if_large):
     one, other, third = (prose(random.Random(seed), 60) for seed in range(3))
     rows = [(5, one), (5, one), (None, one), (7, one.upper()), (5, other), (None, third), (2, None), (1, " ")]
     documents = with_clashing_columns(table(spark, DOCUMENTS, rows))
@@ -75,6 +75,7 @@ def test_nulls_repeats_and_clashing_columns(spark):
     assert_rows(groups, [(5, 5), (5, 5), (None, 5), (7, 5), (5, 5), (None, None), (2, 1), (1, 1)])
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
+    assert physical_plan(kept).partition("partial_first(row")[0].count("Exchange") == 1
     assert_rows(kept.select("doc_id", "text"), [(5, one), (5, other), (None, third), (1, " ")])
 
 

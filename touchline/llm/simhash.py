@@ -81,8 +81,9 @@ def drop_near_duplicates(
     """Keep exactly one row, one with the smallest id, of each group of ``simhash_groups``, with all its columns."""
     groups = _groups(documents, shingle_words, max_distance, id_column, text_column)
     leaders = groups.where(F.col("key") == F.col("leader"))
-    rows = packed(documents, row_key(id_column, text_column)).dropDuplicates(["key"])
-    return rows.join(leaders, "key", "left_semi").select("row.*")
+    # With keys of exactly the same type, dropping repeats and joining share one shuffle of the texts.
+    key = row_key(id_column, text_column).cast(leaders.schema["key"].dataType)
+    return packed(documents, key).dropDuplicates(["key"]).join(leaders, "key", "left_semi").select("row.*")
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, max_cell_rows: int = 250_000) -> DataFrame:

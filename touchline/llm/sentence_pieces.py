@@ -18,9 +18,9 @@ from touchline.llm.piece_lattice import SEPARATOR, Segmenter
 from touchline.llm.piece_model import SPACE_MARK, PieceModel, load_piece_model
 from touchline.llm.rows import slices_of
 
-_TEXT_BYTES_AT_ONCE = 8 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
 _INDEXED_BYTES_AT_ONCE = 1 << 18
-_IDS_AT_ONCE = 1 << 20
+_IDS_AT_ONCE = 1 << 18
 _ENCODED = "token_ids array<int>, n_tokens long, round_trip boolean"
 
 

@@ -82,6 +82,20 @@ def test_a_long_document_keeps_its_chance_and_does_not_spoil_the_total(spark):
     assert sum(row.copies for row in plan if row.size == 100) / 400 == pytest.approx(0.4, abs=0.07)
 
 
+def test_a_very_common_row_does_not_spoil_the_total(spark, as_if_large, unread_tables):
+    rows = [(number, "w " * (number % 7 + 1), "ab"[number % 2]) for number in range(200)]
+    rows += [(7, "x y z", "a")] * 150 + [(None, "u v", "only repeats")] * 301
+    documents = table(spark, SOURCED, rows)
+    numbered = table(spark, f"{SOURCED}, serial long", [(*row, number) for number, row in enumerate(rows)])
+    mixed = mix_sources(numbered, (1, 2, 3))
+    assert not unread_tables(mixed)
+
+    plan = plan_mix(documents, (1, 2, 3)).collect()
+    assert_sound_plan(plan, rows)
+    copies = mixed.groupBy("serial", "doc_id", "source").count().drop("serial")
+    assert_rows(copies, [(row.doc_id, row.source, row.copies) for row in plan if row.copies])
+
+
 def test_weights_by_name(spark):
     rows = [(number, "a b", source) for number, source in enumerate(["books", "web", "spam", None] * 10)]
     plan = plan_mix(table(spark, SOURCED, rows), {"books": 2.5, "web": 1, None: 0.5}, share=0.8)

@@ -5,7 +5,8 @@ probability 0.4. Independent draws would miss the target by chance. Here two und
 a time move expected words between them at random, without changing either's expectation or their
 sum, until one is in or out (Deville and Tillé, 1998). The other goes on, up a reduction tree whose
 nodes hold about ``fan_in`` documents however large the source is. Only the last one is rounded,
-and long documents are decided first so that it is a short one.
+and long documents are decided first so that it is a short one. The repeats of a row pool their
+expected copies, so however many they are, only one copy of theirs is left to chance.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from touchline.functions.values import or_zero
 from touchline.llm.rows import packed, row_key
 from touchline.operators.groups import join_null_safe, stack
-from touchline.operators.ordering import number_rows
-from touchline.runtime import materialize
+from touchline.operators.ordering import in_ordered_groups, number_rows
+from touchline.runtime import materialize, release, short_lived_tables
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -44,12 +45,13 @@ def plan_mix(
     No target exceeds ``max_repeats`` times its source; the excess is shared out again by weight.
 
     Each source's taken words are within half a document of its target, as a rule a short one. They
-    depend on ``seed`` but not on row order or partitioning. Repeats of a row all count, and are
-    decided together as one document. Other columns are ignored; an empty table gives an empty result.
+    depend on ``seed`` but not on row order or partitioning. Repeats of a row all count, and their
+    copies differ by at most one. Other columns are ignored; an empty table gives an empty result.
     """
     key = _key(id_column, text_column, source_column)
     plan = _plan(_units(documents, key, text_column, source_column), weights, share, max_repeats, seed, fan_in)
-    return _repeated(plan, "rows").select(
+    rows = _repeated(plan, "rows").withColumn("copies", _own_copies())
+    return rows.select(
         F.col("key.id").alias(id_column),
         *("source", "size", "source_size", "target", "copies"),
         (F.col("copies") * F.col("size")).alias("taken"),
@@ -69,9 +71,11 @@ def mix_sources(
 ) -> DataFrame:
     """Each input row, unchanged, as many times as ``plan_mix`` gives it copies."""
     key = _key(id_column, text_column, source_column)
-    plan = _plan(_units(documents, key, text_column, source_column), weights, share, max_repeats, seed, fan_in)
-    chosen = materialize(plan.where(F.col("copies") > 0).select("key", "copies"))
-    return _repeated(packed(documents, key).join(chosen, "key"), "copies").select("row.*")
+    with short_lived_tables(documents.sparkSession) as keep:
+        plan = _plan(_units(documents, key, text_column, source_column), weights, share, max_repeats, seed, fan_in)
+        chosen = keep(plan.where(F.col("copies") > 0).select("key", "rows", "copies"))
+    rows = _numbered_repeats(packed(documents, key), chosen).withColumn("copies", _own_copies())
+    return _repeated(rows.where(F.col("copies") > 0), "copies").select("row.*")
 
 
 def source_targets(sources: DataFrame, weights: Weights, share: float, max_repeats: int) -> DataFrame:
@@ -99,21 +103,21 @@ def pivotal_round(items: DataFrame, most_items: int, seed: int, fan_in: int) ->
     return winners.union(last.where(2 * F.col("mass") >= F.col("size")).select("key"))
 
 
-def _round_long_first(undecided: DataFrame, most_items: int, seed: int, fan_in: int) -> DataFrame:
-    """``pivotal_round`` for documents that have their source's ``chance``, with the ``long`` ones first.
+def _round_short_last(undecided: DataFrame, most_items: int, seed: int, fan_in: int) -> DataFrame:
+    """``pivotal_round`` for documents with a ``chance``. The ``short`` ones of a source must all have the same.
 
-    The last long one meets all short ones as a single rival, whose common chance moves to make up for it.
+    The last of the others meets all short ones as a single rival, whose common chance moves to make up for it.
     """
 
     def items(documents: DataFrame, chance: Column) -> DataFrame:
         return documents.select("source", "key", "size", (F.col("size") * chance).alias("mass"))
 
-    short = undecided.where(~F.col("long"))
-    winners, last = _reduce(items(undecided.where("long"), F.col("chance")), most_items, ~seed, fan_in)
+    short = undecided.where("short")
+    winners, last = _reduce(items(undecided.where(~F.col("short")), F.col("chance")), most_items, ~seed, fan_in)
     pool = F.struct(F.sum("size").alias("size"), (F.sum("size") * F.col("chance")).alias("mass"))
-    met = join_null_safe(last, short.groupBy("source", "chance").agg(pool.alias("pool")), ["source"])
+    met = join_null_safe(last, short.groupBy("source", "chance").agg(pool.alias("pool")), ["source"], "left")
     gains, most, least = _toss(F.struct("size", "mass"), F.col("pool"), _draw(F.col("key"), seed))
-    kept = F.when(gains, most).otherwise(least)
+    kept = F.when(F.col("pool").isNull(), F.col("mass")).when(gains, most).otherwise(least)
     met = materialize(met.withColumns({"mass": kept, "shift": (F.col("mass") - kept) / F.col("pool.size")}))
     shifted = join_null_safe(short, met.select("source", "shift"), ["source"], "left")
     rest = items(shifted, F.col("chance") + or_zero("shift")).union(met.select(*last.columns))
@@ -183,17 +187,41 @@ def _units(documents: DataFrame, key: Column, text_column: str, source_column: s
 
 
 def _plan(units: DataFrame, weights: Weights, share: float, max_repeats: int, seed: int, fan_in: int) -> DataFrame:
-    words = F.col("size") * F.col("rows")
-    units_with_words = F.count_if(F.col("size") > 0).alias("units")
-    sources = materialize(units.groupBy("source").agg(F.sum(words).alias("source_size"), units_with_words))
+    """Add to each distinct document its ``source_size`` and ``target``, and the ``copies`` of all its rows together."""
+    size, rows = F.col("size"), F.col("rows")
+    sources = units.groupBy("source").agg(
+        F.sum(size * rows).alias("source_size"),
+        F.count_if(size > 0).alias("units"),
+        F.avg(F.when(size > 0, size)).alias("mean_size"),
+    )
+    sources = materialize(sources)
     most_units = sources.agg(F.max("units")).first()[0] or 0
     rated = join_null_safe(units, source_targets(sources, weights, share, max_repeats), ["source"])
-    rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    chance = rate - F.floor(rate)
-    traits = {"size": words, "chance": chance, "long": words > F.try_divide("source_size", "units")}
-    undecided = materialize(rated.where(chance > 0).withColumns(traits).select("source", "key", *traits))
-    extra = _round_long_first(undecided, most_units, seed, fan_in).withColumn("extra", F.lit(1))
-    return rated.join(extra, "key", "left").withColumn("copies", F.floor(rate) + F.coalesce("extra", F.lit(0)))
+    expected = F.when(size > 0, F.col("target") / F.col("source_size") * rows).otherwise(0.0)
+    chance = expected - F.floor(expected)
+    traits = {"chance": chance, "short": (rows == 1) & (size <= F.col("mean_size"))}
+    undecided = materialize(rated.where(chance > 0).withColumns(traits).select("source", "key", "size", *traits))
+    extra = _round_short_last(undecided, most_units, seed, fan_in).withColumn("extra", F.lit(1))
+    release(sources, undecided)
+    return rated.join(extra, "key", "left").withColumn("copies", F.floor(expected) + or_zero("extra"))
+
+
+def _own_copies() -> Column:
+    """The even share of a document's ``copies`` that falls to number ``repeat`` of its ``rows``."""
+    return F.call_function("div", F.col("copies") + F.col("rows") - F.col("repeat"), F.col("rows"))
+
+
+def _numbered_repeats(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The chosen rows. Where a document's copies do not divide evenly among its rows, ``repeat`` tells those apart."""
+    rows = documents.join(chosen, "key").withColumn("repeat", F.lit(1))
+    is_uneven = F.col("copies") % F.col("rows") != 0
+    if chosen.where(is_uneven).isEmpty():
+        return rows
+    # The serial number only orders rows that are wholly equal, so that very many of them can be cut into ranges.
+    uneven = materialize(rows.where(is_uneven).withColumn("serial", F.monotonically_increasing_id()))
+    order = [F.xxhash64(F.to_json("row")), "serial"]
+    numbered = in_ordered_groups(uneven, ["key"], lambda frame, groups: groups.number(frame, order, "repeat"))
+    return rows.where(~is_uneven).unionByName(numbered.drop("serial"))
 
 
 def _weighed(sources: DataFrame, weights: Weights) -> DataFrame:
@@ -208,8 +236,8 @@ def _weighed(sources: DataFrame, weights: Weights) -> DataFrame:
 
 
 def _repeated(rows: DataFrame, times: str) -> DataFrame:
-    """Each row a positive number of ``times``, in two steps so that no array grows with a very common row."""
+    """Each row a positive number of ``times``, numbered from 1 in ``repeat``. No array grows with a very common row."""
     step = 1 << 16
     blocks = rows.withColumn("done", F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(step))))
-    in_block = F.least(F.col(times) - F.col("done"), F.lit(step))
-    return blocks.withColumn("copy", F.explode(F.sequence(F.lit(1), in_block)))
+    last = F.least(F.col("done") + step, times)
+    return blocks.withColumn("repeat", F.explode(F.sequence(F.col("done") + 1, last)))

@@ -1,13 +1,16 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import smallest_in_component, table, with_clashing_columns
+from tests.llm.corpus import physical_plan, smallest_in_component, table, with_clashing_columns
 from tests.support import assert_rows, table_rows, tuples
 from touchline.llm import queries
+from touchline.llm.cell_parts import cut_cells, cut_further, in_blocks
 from touchline.llm.embedding_dedup import GraphSettings, embedding_groups
 from touchline.llm.nearest import build_index, measure_recall, search_index
 from touchline.llm.proximity_graph import NOBODY, robust_prune
+from touchline.llm.tight_balls import find_balls
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
 WITHOUT_DIRECTION = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
@@ -55,11 +58,12 @@ def test_pruning_keeps_different_directions():
     assert robust_prune(points, np.array([0]), np.array([[3, 2, 1, 4, 1]]), 3, 1.2).tolist() == [[1, 4, NOBODY]]
 
 
-def test_search_over_several_shards_and_blocks(spark, crowd):
+def test_search_over_several_shards_and_blocks(spark, crowd, as_if_large, unread_tables):
     rows = table(spark, EMBEDDINGS, enumerate(crowd.tolist()))
     index, asked = build_index(rows, shard_rows=600), rows.where(F.col("vec_id") % 10 == 0)
     assert index.nodes.agg(F.sum(F.size("ids")), F.count_distinct("shard")).first() == (len(crowd), 3)
     found = search_index(index, asked, k=5, beam=24, block_rows=80)
+    assert "SortMergeJoin" not in physical_plan(found) and not unread_tables(found)
     recall = recall_of(tuples(found), crowd, 10)
     assert recall >= 0.9 and measure_recall(index, asked, found, k=5) == pytest.approx(recall)
 
@@ -94,6 +98,40 @@ def test_links_are_true_counted_once_and_nearly_all_found(spark, crowd):
     assert 0.99 <= recall[0] == pytest.approx(np.mean(found[wanted > 0] / wanted[wanted > 0]))
 
 
+def test_a_ball_holds_only_linked_vectors_and_reaches_all_their_partners():
+    angles = np.radians([*np.linspace(-1, 1, 50), 12.9, -12.9, 13, -13, 38.7, 38.8, 90])
+    vectors = pa.array(np.column_stack([np.cos(angles), np.sin(angles)]).tolist() + [[1.0, 0.0, 0.0]])
+    assert np.cos(np.radians(2 * 13)) < 0.9 < np.cos(np.radians(2 * 12.9))
+    placed = find_balls(vectors, 0.9, least_share=0.3).place(vectors)
+    assert placed.field("ball").to_pylist() == [0] * 52 + [NOBODY] * 6
+    assert placed.field("in_reach").to_pylist() == [[0]] * 55 + [[]] * 3
+
+
+def test_parts_of_one_ball_do_not_search_each_other(spark):
+    rows = [(lot, NOBODY if lot < 20 else 0, [7]) for lot in range(1020)]
+    nodes = table(spark, "lot long, ball long, cells array<long>", rows)
+    layout = cut_further(nodes, cut_cells(nodes.where("lot < 40"), most_rows=10), most_rows=10)
+    among_others = [(0, 0, 10), (0, 1, 20), (1, 1, 10)]
+    across = [(other, part, 20) for other in (0, 1) for part in range(2, 102)]
+    assert_rows(in_blocks(nodes, layout).groupBy("searched", "searching").count(), among_others + across)
+
+
+def test_large_tight_groups_keep_their_links_to_each_other_and_to_their_fringe(spark, unread_tables):
+    draw = np.random.default_rng(2)
+    base = unit(draw.normal(size=(300, 32)))
+    centres = np.vstack([base[:1], turned(draw, base[:1], 0.89)])
+    tight = turned(draw, centres.repeat(500, axis=0), 0.995)
+    vectors = np.vstack([base, tight, tight[:50], turned(draw, base[[0] * 60], 0.93)])
+    rows = table(spark, EMBEDDINGS, enumerate(vectors.tolist()))
+    groups = embedding_groups(rows, settings=GraphSettings(shard_rows=200))
+    _, n_links, components, *_ = map(np.array, zip(*sorted(tuples(groups))))
+    wanted = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    assert (n_links <= wanted).all() and n_links.sum() >= 0.995 * wanted.sum()
+    assert n_links[-60:].sum() >= 0.95 * wanted[-60:].sum()
+    assert components.tolist() == [*range(300), *[0] * 1110]
+    assert not unread_tables(groups)
+
+
 def test_dedup_query_equals_brute_force(spark, sample):
     rows = table_rows(sample, "embeddings")
     ids, units = np.array([row["vec_id"] for row in rows]), unit(np.array([row["embedding"] for row in rows]))

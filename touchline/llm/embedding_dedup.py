@@ -8,7 +8,8 @@
 4. A sample is compared with all vectors, and the search is widened if it missed too many links.
 
 Links are counted where they are found, and only a spanning forest leaves the task. A crowded cell
-is cut into parts that search each other in separate tasks.
+is cut into parts that search each other in separate tasks. The members of a large tight ball are
+all linked, so they search only for links that leave it, and cost time in proportion to their number.
 """
 
 import math
@@ -22,12 +23,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.cell_parts import cut_cells, cut_further, in_blocks, in_parts
 from touchline.llm.linking import smallest_reachable
 from touchline.llm.proximity_graph import NOBODY, SEARCHES_AT_ONCE, beam_search, build_graph, entry_points, padded_rows
-from touchline.llm.vector_cells import fit_codebooks
-from touchline.llm.vectors import by_dimension, cosines, parts_for, ragged_lists, unit_vectors, with_direction
+from touchline.llm.tight_balls import Balls, find_balls, links_within_balls, with_balls
+from touchline.llm.vector_cells import Codebooks, fit_codebooks
+from touchline.llm.vectors import by_dimension, cosines, ragged_lists, unit_vectors, with_direction
 from touchline.operators.components import lowest_connected
-from touchline.runtime import materialize, release, spread
+from touchline.runtime import materialize, release, short_lived_tables, spread
 
 _SAMPLES_PER_CENTRE = 64
 # How far beyond the threshold a point may lie and still be searched through.
@@ -37,7 +40,11 @@ _WIDENINGS = 2
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """``max_sample_rows`` bounds the sample that the cells are fitted on, and ``audit_rows`` the one audited."""
+    """How the graph is built and searched.
+
+    Three samples are bounded here: ``max_sample_rows`` to fit the cells on, ``ball_sample_rows`` to
+    suggest the centres of tight balls, and ``audit_rows`` to measure recall with.
+    """
 
     shard_rows: int = 4096
     overlap: int = 4
@@ -45,6 +52,7 @@ class GraphSettings:
     beam: int = 16
     alpha: float = 1.2
     max_sample_rows: int = 50_000
+    ball_sample_rows: int = 4096
     audit_rows: int = 2000
     min_recall: float = 0.95
 
@@ -70,14 +78,14 @@ def embedding_groups(
     distinct = usable.groupBy("digest").agg(
         F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("least_id")
     )
-    nodes = materialize(distinct.sortWithinPartitions("digest").withColumn("node", F.monotonically_increasing_id()))
-    found, recall = _audited_links(nodes.select("node", "digest.lot", "vector", "copies"), threshold, settings)
-
-    smallest = smallest_reachable(nodes.select("node", "least_id"), found.select("node", "leader"))
-    facts = nodes.join(_link_counts(found), "node", "left").join(smallest, "node", "left")
-    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
-    component = F.coalesce("smallest", "least_id")
-    facts = materialize(facts.select("digest", n_links.alias("n_links"), component.alias("component_id")))
+    with short_lived_tables(embeddings.sparkSession) as keep:
+        nodes = materialize(distinct.sortWithinPartitions("digest").withColumn("node", F.monotonically_increasing_id()))
+        found, recall = _audited_links(nodes.select("node", "digest.lot", "vector", "copies"), threshold, settings)
+        smallest = smallest_reachable(nodes.select("node", "least_id"), found.select("node", "leader"))
+        facts = nodes.join(_link_counts(found), "node", "left").join(smallest, "node", "left")
+        n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
+        component = F.coalesce("smallest", "least_id")
+        facts = keep(facts.select("digest", n_links.alias("n_links"), component.alias("component_id")))
     alone = rows.where(F.col("vector").isNull()).select("id", F.lit(0), "id")
     groups = usable.join(facts, "digest").select("id", "n_links", "component_id").union(alone)
     kept = F.col("id").eqNullSafe(F.col("component_id"))
@@ -98,13 +106,21 @@ def _audited_links(nodes: DataFrame, threshold: float, settings: GraphSettings)
     return found, recall
 
 
-def _flat_graph(nodes: DataFrame, count: int, threshold: float, settings: GraphSettings) -> tuple[DataFrame, DataFrame]:
-    """The nodes with their united ``neighbours`` and ``cells``, and the number of ``parts`` of each cell."""
+def _fit_cells(nodes: DataFrame, count: int, threshold: float, settings: GraphSettings) -> tuple[Balls, Codebooks]:
+    """The tight balls that would overfill a shard, and the cells of all other nodes."""
     # Cells are of uneven size, so they are planned half full.
     cells = 2 * count * settings.overlap / settings.shard_rows if count > settings.shard_rows else 1
     centres = math.ceil(math.sqrt(cells))
-    sample = nodes.orderBy("lot").limit(min(_SAMPLES_PER_CENTRE * centres, settings.max_sample_rows))
-    codebooks = fit_codebooks(sample.toArrow()["vector"], centres)
+    fitted_rows = min(_SAMPLES_PER_CENTRE * centres, settings.max_sample_rows)
+    sample = nodes.orderBy("lot").limit(max(fitted_rows, settings.ball_sample_rows)).toArrow()["vector"]
+    balls = find_balls(sample[: settings.ball_sample_rows], threshold, least_share=settings.shard_rows / count)
+    outside = sample.filter(pc.equal(balls.place(sample).field("ball"), NOBODY))
+    return balls, fit_codebooks((outside if len(outside) else sample)[:fitted_rows], centres)
+
+
+def _flat_graph(nodes: DataFrame, count: int, threshold: float, settings: GraphSettings) -> tuple[DataFrame, DataFrame]:
+    """The nodes with their ``ball`` and their united ``neighbours`` and ``cells``; and the layout of the cells."""
+    balls, codebooks = _fit_cells(nodes, count, threshold, settings)
 
     @F.arrow_udf("array<long>")
     def nearest_cells(vectors: pa.Array) -> pa.Array:
@@ -121,30 +137,25 @@ def _flat_graph(nodes: DataFrame, count: int, threshold: float, settings: GraphS
         joined = ragged_lists(homes, np.broadcast_to(is_close[..., None], homes.shape))
         return pa.table({"node": names, "neighbours": ragged_lists(names[graph], graph != NOBODY), "cells": joined})
 
-    placed = materialize(nodes.withColumn("cells", nearest_cells("vector")))
-    sizes = placed.select(F.explode("cells").alias("cell")).groupBy("cell")
-    layout = materialize(sizes.agg(parts_for(F.count("*"), settings.shard_rows).alias("parts")))
-    shards = _in_parts(placed, layout).groupBy("cell", "part")
+    placed = materialize(with_balls(nodes.withColumn("cells", nearest_cells("vector")), balls))
+    layout = materialize(cut_cells(placed, settings.shard_rows))
+    shards = in_parts(placed, layout).groupBy("cell", "ball", "part")
     lists = shards.applyInArrow(link, "node long, neighbours array<long>, cells array<long>")
     unions = [F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in ("neighbours", "cells")]
-    graph = materialize(lists.groupBy("node").agg(*unions).join(nodes, "node"))
+    united = lists.groupBy("node").agg(*unions).join(placed.drop("cells"), "node")
+    graph = materialize(united.withColumn("cells", F.array_union("cells", "visits")).drop("visits"))
     release(placed)
-    return graph, layout
-
-
-def _in_parts(nodes: DataFrame, layout: DataFrame) -> DataFrame:
-    members = nodes.withColumn("cell", F.explode("cells")).join(layout, "cell")
-    return members.withColumn("part", F.pmod("lot", F.col("parts")).cast("int"))
+    # Cutting a part also cuts its edges, so it may first grow to twice its size.
+    return graph, materialize(cut_further(graph, layout, 2 * settings.shard_rows))
 
 
 def _search_cells(graph: DataFrame, layout: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
     def search(block: pa.Table) -> pa.Table:
         return _link_block(block.sort_by("lot"), threshold, settings.beam)
 
-    visits = _in_parts(graph, layout).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    blocks = visits.withColumns({"searched": F.least("part", "other"), "searching": F.greatest("part", "other")})
-    found = blocks.groupBy("cell", "searched", "searching").applyInArrow(search, "node long, links long, leader long")
-    found = materialize(found)
+    blocks = in_blocks(graph, layout).groupBy("cell", "searched", "searching")
+    found = blocks.applyInArrow(search, "node long, links long, leader long")
+    found = materialize(found.unionByName(links_within_balls(graph)))
     release(graph)
     return found
 

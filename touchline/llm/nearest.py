@@ -20,7 +20,7 @@ from touchline.llm.proximity_graph import NOBODY, SEARCHES_AT_ONCE, beam_search,
 from touchline.llm.rows import ranges
 from touchline.llm.vectors import cosines, parts_for, unit_vectors, with_direction
 from touchline.operators.groups import top_per_group
-from touchline.runtime import materialize
+from touchline.runtime import materialize, release
 
 # From a shard's rows, their unit vectors and those of some queries to a row of candidates per query.
 Proposer = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
@@ -51,7 +51,8 @@ def build_index(
     Rows without an id, and vectors that are null, zero or hold a null or non-finite component, take
     no part. Rows equal in id and vector count once. Other columns are ignored.
     """
-    rows, layout = _deal(embeddings, id_column, vector_column, shard_rows, "shard")
+    usable = _usable_rows(embeddings, id_column, vector_column)
+    rows, layout = _deal(usable, shard_rows, "shard")
     schema = to_arrow_schema(StructType.fromDDL(_NODES))
 
     def link(shard: pa.Table) -> pa.Table:
@@ -63,7 +64,9 @@ def build_index(
 
     distinct = rows.groupBy("dims", "shard", "vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     nodes = distinct.withColumn("lot", F.xxhash64("vector")).groupBy("dims", "shard").applyInArrow(link, _NODES)
-    return VectorIndex(materialize(nodes), layout)
+    index = VectorIndex(materialize(nodes), layout)
+    release(usable)
+    return index
 
 
 def search_index(
@@ -87,7 +90,7 @@ def search_index(
         entries = np.flatnonzero(shard["is_entry"].to_numpy())
         return beam_search(points.astype(np.float32), graph, entries, targets.astype(np.float32), max(beam, 2 * k))
 
-    return _search(index, _deal(queries, id_column, vector_column, block_rows, "block"), k, walk)
+    return _search(index, _usable_rows(queries, id_column, vector_column), block_rows, k, walk)
 
 
 def measure_recall(
@@ -104,26 +107,31 @@ def measure_recall(
     def scan(_: pa.Table, points: np.ndarray, targets: np.ndarray) -> np.ndarray:
         return np.argsort(-(targets @ points.T), kind="stable")[:, : 2 * k]
 
-    exact = _search(index, _deal(queries, id_column, vector_column, block_rows, "block"), k, scan)
+    exact = _search(index, _usable_rows(queries, id_column, vector_column), block_rows, k, scan)
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit")).distinct()
     recall = exact.join(hits, ["query_id", "vec_id"], "left").agg(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]
     return 1.0 if recall is None else recall
 
 
-def _deal(
-    table: DataFrame, id_column: str, vector_column: str, most_rows: int, part: str
-) -> tuple[DataFrame, DataFrame]:
-    """The distinct usable rows, each with its ``part``, and the number of parts for each vector length."""
+def _usable_rows(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     rows = with_direction(table, id_column, vector_column).dropna().distinct()
-    rows = materialize(rows.select(F.col("id").cast("long"), "vector", F.size("vector").alias("dims")))
-    layout = materialize(rows.groupBy("dims").agg(parts_for(F.count("*"), most_rows).alias(f"{part}s")))
+    return materialize(rows.select(F.col("id").cast("long"), "vector", F.size("vector").alias("dims")))
+
+
+def _deal(rows: DataFrame, most_rows: int, part: str) -> tuple[DataFrame, DataFrame]:
+    """The rows, each with its ``part``, and the number of parts for each vector length.
+
+    There are no more lengths than the longest vector has components, so that table is broadcast.
+    A shuffle on the length would send all rows to one task.
+    """
+    layout = F.broadcast(materialize(rows.groupBy("dims").agg(parts_for(F.count("*"), most_rows).alias(f"{part}s"))))
     number = F.pmod(F.xxhash64("id", "vector"), F.col(f"{part}s")).cast("int")
     dealt = rows.join(layout, "dims").withColumn(part, number)
     return dealt.drop(f"{part}s"), layout
 
 
-def _search(index: VectorIndex, dealt_queries: tuple[DataFrame, DataFrame], k: int, propose: Proposer) -> DataFrame:
-    queries, blocks = dealt_queries
+def _search(index: VectorIndex, queries: DataFrame, block_rows: int, k: int, propose: Proposer) -> DataFrame:
+    queries, blocks = _deal(queries, block_rows, "block")
     no_answers = to_arrow_schema(StructType.fromDDL(_ANSWERS)).empty_table()
 
     def answer(shard: pa.Table, block: pa.Table) -> pa.Table:

@@ -40,12 +40,14 @@ def test_ranks_sort_as_the_suffixes_do(spark):
     assert len(dict(ranked)) == len(ranked)
 
 
-def test_runs_equal_brute_force_on_very_repetitive_texts(spark, as_if_large):
+def test_runs_equal_brute_force_on_very_repetitive_texts(spark, as_if_large, unread_tables):
     draw = random.Random(5)
     texts = {n: "\n".join(draw.choices(["a", "bb", "", f"only {n}"], [9, 9, 2, 1], k=n % 19)) for n in range(90)}
     texts |= {90: "\n".join(["a"] * 14), 91: texts[37], 92: "a\nbb\n" * 7}
     documents = table(spark, DOCUMENTS, draw.sample(sorted(texts.items()), len(texts)))
-    assert_rows(repeated_runs(documents, min_chars=3, min_lines=2), plain_runs(texts, min_chars=3, min_lines=2))
+    runs = repeated_runs(documents, min_chars=3, min_lines=2)
+    assert_rows(runs, plain_runs(texts, min_chars=3, min_lines=2))
+    assert not unread_tables(runs)
 
 
 def test_query_equals_brute_force(spark, sample):

@@ -47,11 +47,13 @@ def test_ball_hashing_connects_what_all_pairs_connect(spark, max_distance, max_c
     assert smallest_in_component(values, tuples(links)) == smallest_in_component(values, close)
 
 
-def test_query_equals_brute_force(spark, sample):
+def test_query_equals_brute_force(spark, sample, unread_tables):
     prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in table_rows(sample, "documents")}
     close = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 3]
     smallest = smallest_in_component(prints, close)
-    assert_rows(queries.simhash_dedup(spark, sample), [(key, f"{prints[key]:016x}", smallest[key]) for key in prints])
+    groups = queries.simhash_dedup(spark, sample)
+    assert_rows(groups, [(key, f"{prints[key]:016x}", smallest[key]) for key in prints])
+    assert not unread_tables(groups)
 
 
 def test_a_chain_of_small_edits_forms_groups_wider_than_the_radius(spark):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from touchline.llm.main_text import host_of
 from touchline.llm.rows import per_text
 from touchline.operators.groups import join_null_safe
-from touchline.runtime import materialize
+from touchline.runtime import materialize, short_lived_tables
 
 UNDETERMINED = "und"
 
@@ -127,7 +127,8 @@ def identify_languages(
     evidence = materialize(evidence.withColumn("votes", F.coalesce(_softmax(F.col("from_text")), nothing)))
 
     from_declared, overall = _declaration_model(evidence, languages, smoothing)
-    hosts = materialize(_host_priors(evidence, languages, overall, smoothing, suffix_languages))
+    with short_lived_tables(pages.sparkSession) as keep:
+        hosts = keep(_host_priors(evidence, languages, overall, smoothing, suffix_languages))
     # A page's own text is taken out of its host's prior, or it would count twice.
     others = F.zip_with("host_votes", "votes", lambda everyone, own: F.greatest(everyone - own, F.lit(0.0)))
     prior = F.coalesce(_smoothed(others, F.col("prior"), smoothing), overall)

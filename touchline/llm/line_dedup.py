@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.rows import packed, row_key, unpacked
 from touchline.llm.suffix_array import build_suffix_array, maximal_repeats
-from touchline.runtime import materialize, release
+from touchline.runtime import materialize, release, short_lived_tables
 
 
 def repeated_runs(
@@ -23,8 +23,9 @@ def repeated_runs(
     chance do not. Returns the id, ``first_line`` (from 0), ``n_lines`` and ``n_chars`` of each run,
     and the ``source_id`` and ``source_line`` of its earliest copy. Runs may overlap.
     """
-    runs = _runs(documents, min_chars, min_lines, id_column, text_column)
-    return runs.select(F.col("key.id").alias(id_column), *runs.columns[1:])
+    with short_lived_tables(documents.sparkSession) as keep:
+        runs = _runs(documents, min_chars, min_lines, id_column, text_column)
+        return keep(runs.select(F.col("key.id").alias(id_column), *runs.columns[1:]))
 
 
 def remove_repeated_lines(
@@ -38,10 +39,11 @@ def remove_repeated_lines(
     rows of one id are ordered by a hash of their text, and null ids come last. An empty table gives
     an empty result.
     """
-    runs = _runs(documents, min_chars, min_lines, id_column, text_column)
     span = F.struct(F.col("first_line").alias("start"), (F.col("first_line") + F.col("n_lines")).alias("stop"))
-    cuts = runs.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("cuts"))
-    rows = packed(documents, row_key(id_column, text_column)).join(materialize(cuts), "key", "left")
+    with short_lived_tables(documents.sparkSession) as keep:
+        runs = _runs(documents, min_chars, min_lines, id_column, text_column)
+        cuts = keep(runs.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("cuts")))
+    rows = packed(documents, row_key(id_column, text_column)).join(cuts, "key", "left")
 
     text, is_cut = F.col("row")[text_column], F.col("cuts").isNotNull()
     rows = rows.withColumn("lines", F.when(is_cut, F.split(text, "\n")))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from touchline.llm.linking import smallest_reachable, spanning_links
 from touchline.llm.rows import packed, per_text, ranges, row_key
 from touchline.operators.groups import stack
-from touchline.runtime import materialize
+from touchline.runtime import materialize, short_lived_tables
 
 _SEED = 42
 _BITS = 64
@@ -108,10 +108,11 @@ def _groups(documents: DataFrame, shingle_words: int, max_distance: int, id_colu
     """Each row's ``key`` and ``fingerprint``, and the key of its group's ``leader``."""
     key, bits = row_key(id_column, text_column), fingerprint(text_column, shingle_words)
     printed = materialize(documents.select(key.alias("key"), bits.alias("fingerprint")))
-    distinct = materialize(printed.groupBy("fingerprint").agg(F.min("key").alias("first")))
-    linked = smallest_reachable(distinct, materialize(hamming_links(distinct, max_distance)))
-    leaders = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    leaders = materialize(leaders.select("fingerprint", F.coalesce("smallest", "first").alias("leader")))
+    with short_lived_tables(documents.sparkSession) as keep:
+        distinct = materialize(printed.groupBy("fingerprint").agg(F.min("key").alias("first")))
+        linked = smallest_reachable(distinct, materialize(hamming_links(distinct, max_distance)))
+        leaders = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        leaders = keep(leaders.select("fingerprint", F.coalesce("smallest", "first").alias("leader")))
     return printed.join(leaders, "fingerprint")
 
 

@@ -14,7 +14,7 @@ from touchline.llm.quality import keep_good_documents
 from touchline.llm.rows import unpacked
 from touchline.llm.sentence_pieces import encode_texts
 from touchline.llm.simhash import drop_near_duplicates
-from touchline.runtime import materialize, release, spread
+from touchline.runtime import release, short_lived_tables, spread
 from touchline.sources.tables import read_as_delivered
 
 
@@ -58,9 +58,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each one's result is written as Parquet and read again."""
     docs = read_as_delivered(spark, sf_dir, "documents")
-    written = []
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-        release(*written)
-        written = [docs]
+        with short_lived_tables(spark) as keep:
+            docs, superseded = keep(stage(spark, docs, sf_dir)), docs
+        release(superseded)
     return docs

@@ -6,9 +6,11 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import plain
 from tests.support import arrow_table, assert_rows, at, by_sql, table_rows, tuples
+from touchline.functions.values import utc_day
 from touchline.sources.store import Store
 from touchline.streaming import intake, monitoring, queries, results
 from touchline.streaming.plumbing import drain, read_arrivals
@@ -70,6 +72,19 @@ def test_scrape_quality(rough_run, awkward):
     assert_rows(store.read("scrape_quality"), by_sql(awkward, "stream_scrape_quality"))
 
 
+def test_crawl_sessions_go_on_across_midnight(spark, tmp_path):
+    day = 24 * 60 * 60
+    runs = [[100, 160], [day - 60, day], [day + 61], [2 * day - 61], [2 * day], range(3 * day - 1, 5 * day + 99, 60)]
+    slots = spark.createDataFrame([("North", second) for run in runs for second in run], "league string, second long")
+    instant, one = F.timestamp_seconds("second"), F.lit(1)
+    times = {"day": utc_day(instant), "first_fetch": instant, "last_fetch": instant}
+    store = Store(spark, str(tmp_path))
+    counts = {"fetches": one, "team_pages": one, "failed": one}
+    store.commit(replace={"crawl_activity": slots.withColumns(times | counts)})
+    found = monitoring.crawl_sessions(store).select(*map(F.unix_seconds, ["first_fetch", "last_fetch"]), "fetches")
+    assert_rows(found, [(run[0], run[-1], len(run)) for run in runs])
+
+
 def test_crawl_sessions(rough_run, awkward):
     store = rough_run(monitoring.monitor_crawl, "site_pages")
     assert_rows(monitoring.crawl_sessions(store), by_sql(awkward, "stream_crawl_sessions"))

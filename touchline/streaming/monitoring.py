@@ -43,11 +43,23 @@ def monitor_crawl(pages: DataFrame, location: str, rules: SiteRules = DEFAULT_RU
 
 
 def crawl_sessions(store: Store) -> DataFrame:
-    """Each league's crawl runs. A league's window holds one row per busy minute, not one per fetch."""
-    in_time = Window.partitionBy("league").orderBy("slot")
+    """Each league's crawl runs.
+
+    They are found day by day. Only those that come near midnight can go on in another day, so the
+    window over a league's whole history holds at most two rows a day.
+    """
+    gap = F.make_dt_interval(secs=F.lit(SESSION_GAP_SECONDS))
+    is_settled = utc_day(F.col("first_fetch") - gap) == utc_day(F.col("last_fetch") + gap)
+    daily = _joined_up(store.read("crawl_activity"), "day")
+    return _joined_up(daily.withColumn("settled_on", F.when(is_settled, F.col("day"))), "settled_on").drop("settled_on")
+
+
+def _joined_up(spans: DataFrame, period: str) -> DataFrame:
+    """Merge the spans of fetching of one league and ``period`` that no long pause separates."""
+    in_time = Window.partitionBy("league", period).orderBy("first_fetch")
     pause = F.unix_micros("first_fetch") - F.unix_micros(F.lag("last_fetch").over(in_time))
-    slots = store.read("crawl_activity").withColumn("starts_run", pause > SESSION_GAP_SECONDS * 1_000_000)
-    runs = slots.withColumn("run", F.count_if("starts_run").over(in_time)).groupBy("league", "run")
+    marked = spans.withColumn("starts_run", pause > SESSION_GAP_SECONDS * 1_000_000)
+    runs = marked.withColumn("run", F.count_if("starts_run").over(in_time)).groupBy("league", period, "run")
     return runs.agg(
         F.min("first_fetch").alias("first_fetch"),
         F.max("last_fetch").alias("last_fetch"),

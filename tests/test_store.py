@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, csv_rows
-from touchline.runtime import materialize, shared_folder, short_lived_tables
+from touchline.runtime import MAX_BUCKET_BYTES, materialize, scanned_bytes, shared_folder, short_lived_tables
 from touchline.sources.csv_output import CsvStore
 from touchline.sources.store import Store
 
@@ -32,6 +32,22 @@ def test_replacing_a_part_leaves_the_other_folders_alone(spark, rows, tmp_path):
     assert_rows(Store(spark, str(tmp_path)).read("t"), [row for row in ROWS if row[:2] != ("North", "2021-2022")])
 
 
+def test_buckets_follow_the_size_of_the_first_data(spark, rows, configure, tmp_path):
+    written = materialize(rows)
+    configure({MAX_BUCKET_BYTES: str(scanned_bytes(written) // 50)})
+    store = Store(spark, str(tmp_path))
+    store.size_for(rows)
+    assert len(store.season_parts(rows)) == 3
+    store.size_for(written)
+    store.commit(replace={"t": store.by_season(written)})
+    assert len(store.folders("t")) > 6
+
+    configure({MAX_BUCKET_BYTES: "1"})
+    reopened = Store(spark, str(tmp_path))
+    reopened.size_for(written)
+    assert_rows(reopened.read("t", reopened.season_parts(rows)), ROWS)
+
+
 def test_failed_commit_shows_none_of_its_tables(spark, rows, tmp_path):
     store = Store(spark, str(tmp_path))
     store.commit(append={"good": rows}, progress={"step": 1})

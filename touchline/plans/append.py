@@ -41,6 +41,7 @@ def append_runs(store: Store, fixture_rows: DataFrame, player_rows: DataFrame, s
 
     due = [newest_scrape(join_null_safe(rows, runs, RUN, "left_semi"), RUN) for rows in (fixture_rows, player_rows)]
     staged = Screened.of(*due, RUN)
+    store.size_for(fixture_rows, player_rows)
     keys = ConsecutiveKeys.for_store(store)
     model = build_model(staged, keys)
     teams = model["equipe"].groupBy(*RUN)

@@ -54,6 +54,7 @@ def load_model(
 
     When nothing stored is left over, keys start afresh, so running again gives the same tables.
     """
+    store.size_for(staged.fixtures, staged.players)
     reports = {QUARANTINE: staged.quarantine(), **(reports or {})}
     faults = fault_counts(reports[QUARANTINE])
     if on_fault == "skip_season":
@@ -82,6 +83,7 @@ def fault_counts(quarantine: DataFrame) -> DataFrame:
 
 def import_model(store: Store, model: Model) -> None:
     """Copy plain model tables into a store, row for row, so that they can be changed season by season."""
+    store.size_for(*model.values())
     marked = with_seasons(model)
     store.commit(replace=for_storage(store, {table: marked[table] for table in model}))
 

@@ -113,6 +113,7 @@ def upsert_player_stats(store: Store, player_rows: DataFrame) -> None:
         return first_per_group(rows, player, newest_first("scraped_at"), "row_id")
 
     batch = materialize(newest(lines.select(*player, "row_id", "scraped_at", *PLAYER_MEASURES)))
+    store.size_for(player_rows)
     stored = store.read_like(PLAYER_TOTALS, batch, store.season_parts(batch), on=player)
     merged = store.by_season(newest(batch.unionByName(stored)))
     store.commit(append={PLAYER_TOTALS: merged}, keys={PLAYER_TOTALS: player})

@@ -20,11 +20,13 @@ MAX_WINDOW_ROWS = "spark.touchline.maxWindowRows"
 MAX_COMPONENT_EDGES = "spark.touchline.maxComponentEdges"
 MAX_BROADCAST_ROWS = "spark.touchline.maxBroadcastRows"
 MAX_FILE_BYTES = "spark.touchline.maxFileBytes"
+MAX_BUCKET_BYTES = "spark.touchline.maxBucketBytes"
 _DEFAULT_LIMITS = {
     MAX_WINDOW_ROWS: 100_000,
     MAX_COMPONENT_EDGES: 1_000_000,
     MAX_BROADCAST_ROWS: 200_000,
     MAX_FILE_BYTES: 4_000_000,
+    MAX_BUCKET_BYTES: 16_000_000_000,
 }
 
 SESSION_SETTINGS = {
@@ -91,6 +93,13 @@ def file_system(spark: SparkSession, path: str):
     return hadoop_path(spark, path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
 
+def scanned_bytes(frame: DataFrame) -> int:
+    """The size of the file tables that a frame reads, which Spark knows from listing them."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sources = map(leaves.apply, range(leaves.size()))
+    return sum(source.relation().sizeInBytes() for source in sources if source.nodeName() == "LogicalRelation")
+
+
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute a frame that is read several times once, as a working table in the shared folder.
 

@@ -17,6 +17,7 @@ import copy
 import fnmatch
 import json
 import logging
+import math
 import re
 import uuid
 from collections import Counter
@@ -27,7 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.operators.groups import join_null_safe, rows_at_max, stack
-from touchline.runtime import concurrently, file_system, hadoop_path, scratch_folder
+from touchline.runtime import (
+    MAX_BUCKET_BYTES,
+    concurrently,
+    file_system,
+    hadoop_path,
+    scanned_bytes,
+    scratch_folder,
+    size_limit,
+)
 
 log = logging.getLogger(__name__)
 
@@ -47,8 +56,9 @@ class Store:
     """Parquet tables at ``location``, as they were when opened or last committed by this object.
 
     A frame with a ``part`` column is written in one folder per part, the unit that can be read or
-    replaced alone. ``buckets`` sets how finely ``part_key`` divides a year. It is fixed by the
-    first commit and by default follows the size of the cluster. Use one writer at a time.
+    replaced alone. ``buckets`` sets how finely ``part_key`` divides a year. It follows the size
+    of the cluster by default, ``size_for`` raises it for large data, and the first part written
+    fixes it. Use one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
@@ -74,6 +84,12 @@ class Store:
         """What the writing job noted about its own position, in the same commit as its rows."""
         return self._manifest["progress"]
 
+    def size_for(self, *inputs: DataFrame) -> None:
+        """Unless a part has been written, take enough buckets to give each at most ``MAX_BUCKET_BYTES`` of input."""
+        if not self._parts():
+            needed = math.ceil(sum(map(scanned_bytes, inputs)) / size_limit(self.spark, MAX_BUCKET_BYTES))
+            self._manifest = {**self._manifest, "buckets": max(self._manifest["buckets"], needed)}
+
     def part_key(self, period: Column, owner: Column) -> Column:
         """A folder-safe part: the first year that ``period`` mentions and a hash bucket of ``owner``."""
         year = F.regexp_extract(period.cast("string"), r"\b(19|20)[0-9]{2}\b", 0)
@@ -123,8 +139,7 @@ class Store:
         one = self.spark.range(1).select(F.lit(league or "").alias("league"), F.lit(season or "").alias("season"))
         year, bucket = self.by_season(one).first()[PART].split("-")
         pattern = f"{'*' if season is None else year}-{'*' if league is None else bucket}"
-        held = {part for table in self._manifest["tables"].values() for part, _ in table["folders"] if part}
-        return set(fnmatch.filter(held, pattern))
+        return set(fnmatch.filter(self._parts(), pattern))
 
     def commit(
         self,
@@ -181,6 +196,9 @@ class Store:
         settled = [name for name in self._list("") if _ATTEMPT.fullmatch(name) and int(name[:8]) <= self.version]
         return [f"{self.location}/{name}" for name in settled if name not in used]
 
+    def _parts(self) -> set[str]:
+        return {part for table in self._manifest["tables"].values() for part, _ in table["folders"] if part}
+
     def _with_tables(self, tables: Mapping) -> Store:
         view = copy.copy(self)
         view._manifest = {**self._manifest, "tables": tables}

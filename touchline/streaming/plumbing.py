@@ -71,6 +71,7 @@ def merge_into_store(stream: DataFrame, location: str, merge: Merge) -> DataStre
         if batch_id < applied:
             raise RuntimeError(f"the tables at {location} are ahead of their checkpoint; start at a new location")
         if batch_id > applied:
+            store.size_for(rows)
             merge(store, rows, partial(store.commit, progress={"batch_id": batch_id}))
             store.compact()
 

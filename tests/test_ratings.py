@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, by_sql, frame, write_folder
 from touchline.loading.cleaning import clean_matches
-from touchline.ratings import elo, forecasts, queries, title_race
+from touchline.ratings import elo, forecasts, paired_fit, queries, title_race
 from touchline.runtime import MAX_COMPONENT_EDGES, MAX_WINDOW_ROWS
 from touchline.sources.store import Store
 from touchline.sources.tables import read_table
@@ -95,6 +95,30 @@ def test_division_too_large_for_one_task_gets_the_same_ratings(spark, configure,
     assert_goal_model_is_optimal(queries.team_goal_model(spark, folder).collect(), games)
 
 
+def test_passes_of_a_large_fit_shuffle_no_pairs_and_split_a_hub(spark, configure, monkeypatch):
+    configure({MAX_COMPONENT_EDGES: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    star = spark.range(1, 61).selectExpr("0L AS a", "id AS b", "1D AS weight", "double(id % 3) AS observed")
+    plans, hub_slices, pulls = [], [], paired_fit._pulls
+
+    def watched(links, nodes):
+        result = pulls(links, nodes)
+        result.collect()
+        plans.append(result._jdf.queryExecution().executedPlan().executedPlan())
+        hub_slices.append(links.where("node = 0").select("slice").distinct().count())
+        return result
+
+    monkeypatch.setattr(paired_fit, "_pulls", watched)
+    fitted = dict(paired_fit.fit_strengths(star, ridge=2, poisson=False, tolerance=1e-6).collect())
+    design = np.hstack([np.ones((60, 1)), -np.eye(60)])
+    exact = np.linalg.solve(design.T @ design + 2 * np.eye(61), design.T @ (np.arange(1, 61) % 3))
+    assert [fitted[node] for node in range(61)] == pytest.approx(exact, abs=1e-6)
+    assert set(hub_slices) == {6}
+    for plan in plans:
+        inputs = plan.plan().collectLeaves()
+        kinds = sorted(inputs.apply(n).nodeName() for n in range(inputs.size()))
+        assert kinds == ["ShuffleQueryStage", "TableCacheQueryStage"]
+
+
 def test_a_long_history_is_rated_in_a_few_blocks(spark, configure, tmp_path, monkeypatch):
     rng = random.Random(3)
     games = [(dt.date(2020, 1, 1) + dt.timedelta(n // 2), *rng.sample(range(8), 2)) for n in range(600)]

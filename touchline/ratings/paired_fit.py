@@ -7,7 +7,7 @@ Newton's method, with each step solved by diagonally preconditioned conjugate gr
 The Hessian is ``ridge`` plus a graph Laplacian. Hence unconnected parts of the graph are separate
 problems, and no strength is further from the optimum than the largest gradient over ``ridge``,
 which is the stopping rule. Parts that fit one task are solved there, many at a time. Larger parts
-take the same steps as joins and aggregations.
+take the same steps as joins and aggregations, in which the pairs stay put and only node values travel.
 """
 
 from __future__ import annotations
@@ -17,12 +17,12 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.components import split_by_component
 from touchline.operators.groups import rows_of, totals_by
-from touchline.runtime import materialize, release
+from touchline.runtime import MAX_COMPONENT_EDGES, materialize, release, size_limit
 
 # Tasks receive this module's functions by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -80,57 +80,79 @@ def _fit_in_task(pairs: pd.DataFrame, ridge: float, poisson: bool, tolerance: fl
     raise ArithmeticError("the strengths did not converge")
 
 
-def _with_difference(pairs: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
-    values = nodes.select("node", value)
-    joined = pairs.join(values.toDF("a", "at_a"), "a").join(values.toDF("b", "at_b"), "b")
+def _with_difference(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    joined = pairs.join(nodes.toDF("a", "at_a"), "a").join(nodes.toDF("b", "at_b"), "b")
     return joined.select(*pairs.columns, (F.col("at_a") - F.col("at_b")).alias("difference"))
 
 
-def _to_both_ends(pairs: DataFrame, flow: Column) -> DataFrame:
-    """Each pair's ``flow`` for its first node, the opposite for its second, and its slope for both."""
-    ends = ({"node": F.col(end), "net": flow * sign, "slopes": F.col("slope")} for end, sign in (("a", 1), ("b", -1)))
-    return pairs.select(rows_of(*ends))
+def _from_both_ends(sloped: DataFrame) -> DataFrame:
+    """Each pair as seen from either ``node``: the ``other`` one, the slope, and the miss in this node's favour."""
+    a, b, miss = map(F.col, ("a", "b", "miss"))
+    return sloped.select(rows_of({"node": a, "other": b, "net": miss}, {"node": b, "other": a, "net": -miss}), "slope")
 
 
 def _fit_with_joins(pairs: DataFrame, ridge: float, poisson: bool, tolerance: float) -> DataFrame:
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("x", F.lit(0.0))
     expected = F.col("weight") * (F.exp("difference") if poisson else F.col("difference"))
     fit = {"miss": F.col("observed") - expected, "slope": expected if poisson else F.col("weight")}
+    terms = {
+        "residual": F.col("net") - ridge * F.col("x"),
+        "diagonal": F.col("slope") + ridge,
+        "slices": F.ceil(F.col("degree") / size_limit(pairs.sparkSession, MAX_COMPONENT_EDGES)),
+    }
     solved = nodes
     for _ in range(_MAX_NEWTON_STEPS):
-        sloped = materialize(_with_difference(pairs, nodes, "x").withColumns(fit).select("a", "b", *fit))
-        sums = totals_by(["node"], nodes, _to_both_ends(sloped, F.col("miss")))
-        residual, diagonal = F.col("net") - ridge * F.col("x"), F.col("slopes") + ridge
-        system = materialize(sums.select("node", "x", residual.alias("residual"), diagonal.alias("diagonal")))
+        sloped = materialize(_with_difference(pairs, nodes).withColumns(fit).select("a", "b", *fit))
+        sums = totals_by(["node"], nodes, _from_both_ends(sloped).drop("other").withColumn("degree", F.lit(1)))
+        system = materialize(sums.withColumns(terms).select("node", "x", *terms))
         release(solved)
         if system.where(F.abs("residual") > tolerance * ridge + _SUMMING_ERROR * F.col("diagonal")).isEmpty():
             release(pairs, sloped)
             return system.select("node", "x")
-        solved = _solve_with_joins(sloped, system, ridge)
-        release(sloped)
+        links = _lay_out(sloped, system).persist()
+        try:
+            solved = _solve_with_joins(links, system)
+        finally:
+            links.unpersist()
+        release(sloped, system)
         share = _step_share(solved.agg(F.max(F.abs("step"))).first()[0], poisson)
         nodes = solved.select("node", (F.col("x") + share * F.col("step")).alias("x"))
     raise ArithmeticError("the strengths did not converge")
 
 
-def _solve_with_joins(sloped: DataFrame, system: DataFrame, ridge: float) -> DataFrame:
-    """Conjugate gradients on the node table. Each pass replaces that table and takes all its inner products at once."""
+def _lay_out(sloped: DataFrame, system: DataFrame) -> DataFrame:
+    """The pairs of each node, partitioned as every pass joins them. A hub's are cut into ``slices`` that fit a task."""
+    links = _from_both_ends(sloped).join(system.select("node", "slices"), "node")
+    links = links.select("node", F.pmod(F.xxhash64("other"), F.col("slices")).alias("slice"), "other", "slope")
+    return links.repartition(int(sloped.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node", "slice")
+
+
+def _pulls(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """What each node's ``direction`` adds to the ``pull`` on each of its neighbours."""
+    sent = nodes.select("node", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "direction")
+    met = links.join(sent, ["node", "slice"])
+    return met.select(F.col("other").alias("node"), (F.col("slope") * F.col("direction")).alias("pull"))
+
+
+def _solve_with_joins(links: DataFrame, system: DataFrame) -> DataFrame:
+    """Conjugate gradients on the node table. Each pass replaces that table and takes all its inner products at once.
+
+    ``system`` is left in place, since cached ``links`` that are lost with an executor are rebuilt from it.
+    """
     residual, diagonal, direction = map(F.col, ("residual", "diagonal", "direction"))
-    pushed = ridge * direction + F.col("net")
+    pushed = diagonal * direction - F.col("pull")
     products = [direction * pushed, residual**2 / diagonal, residual * pushed / diagonal, pushed**2 / diagonal]
 
-    written = system
-    nodes = system.withColumns({"step": F.lit(0.0), "direction": residual / diagonal})
+    written = nodes = system.withColumns({"step": F.lit(0.0), "direction": residual / diagonal})
     energy = start = nodes.agg(F.sum(residual * direction)).first()[0]
     while energy > start * _INNER_REDUCTION**2:
-        flows = _to_both_ends(_with_difference(sloped, nodes, "direction"), F.col("slope") * F.col("difference"))
-        superseded, written = written, materialize(totals_by(["node"], nodes, flows.drop("slopes")))
+        superseded, written = written, materialize(totals_by(["node"], nodes, _pulls(links, nodes)))
         release(superseded)
         curvature, before, mixed, squared = written.agg(*map(F.sum, products)).first()
         length = before / curvature
         energy = before - 2 * length * mixed + length**2 * squared
         moved = {"step": F.col("step") + length * direction, "residual": residual - length * pushed}
-        nodes = written.withColumns(moved).drop("net")
+        nodes = written.withColumns(moved).drop("pull")
         nodes = nodes.withColumn("direction", residual / diagonal + energy / before * direction)
     solved = materialize(nodes.select("node", "x", "step"))
     release(written)

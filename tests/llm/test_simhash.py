@@ -35,7 +35,7 @@ def test_fingerprints_of_odd_texts(spark):
     assert spark.range(1).select(fingerprint(F.lit("A  b")) == F.xxhash64(F.lit("a b"))).first()[0]
 
 
-@pytest.mark.parametrize("max_distance, max_cell_rows", [(1, 1000), (3, 1000), (3, 40), (4, 1000)])
+@pytest.mark.parametrize("max_distance, max_cell_rows", [(1, 1000), (3, 1000), (3, 40), (3, 20), (4, 1000)])
 def test_ball_hashing_connects_what_all_pairs_connect(spark, max_distance, max_cell_rows):
     draw = random.Random(max_distance)
     values = {0, -1, 7, signed(7 << 61)}
@@ -47,6 +47,11 @@ def test_ball_hashing_connects_what_all_pairs_connect(spark, max_distance, max_c
     assert smallest_in_component(values, tuples(links)) == smallest_in_component(values, close)
 
 
+def test_cells_that_are_all_crowded_are_split_without_writing_variants(spark, unread_tables):
+    links = hamming_links(spark.range(2000).select(F.xxhash64("id").alias("fingerprint")), 3, max_cell_rows=100)
+    assert links.inputFiles() == [] and len(unread_tables(links)) == 1
+
+
 def test_query_equals_brute_force(spark, sample, unread_tables):
     prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in table_rows(sample, "documents")}
     close = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 3]

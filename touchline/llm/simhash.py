@@ -91,10 +91,15 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, max_cell_rows: int
 
     No task holds a cell of more than ``max_cell_rows`` rows, unless that cell is a single variant.
     """
-    links = []
+    links, total = [], fingerprints.count()
     pending = fingerprints.select("fingerprint", F.col("fingerprint").alias("variant"))
     for bits in range(_BITS_PER_SPLIT, _BITS + 1, _BITS_PER_SPLIT):
         routed = _route(pending, bits, max_distance)
+        # While even the average cell is crowded, all are split in the same scan, with nothing counted or written.
+        mean_cell_rows = total * len(_flips(range(bits), (max_distance + 1) // 2)) / 2**bits
+        if bits < _BITS and mean_cell_rows > max_cell_rows:
+            pending = routed.drop("cell")
+            continue
         crowded = materialize(routed.groupBy("cell").count().where(F.col("count") > max_cell_rows))
         if bits == _BITS or crowded.isEmpty():
             links.append(_collide(routed, bits, max_distance))

@@ -2,6 +2,7 @@ import random
 from collections import defaultdict
 from os.path import commonprefix
 
+import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, physical_plan, prose, table, with_clashing_columns
 from tests.support import assert_rows, table_rows, tuples
 from touchline.llm import queries
@@ -9,7 +10,7 @@ from touchline.llm.line_dedup import remove_repeated_lines, repeated_runs
 from touchline.llm.suffix_array import build_suffix_array
 
 
-def plain_runs(texts: dict[int, str], min_chars: int, min_lines: int = 1) -> list[tuple]:
+def plain_runs(texts: dict[int, str], min_chars: int = 1, min_lines: int = 1) -> list[tuple]:
     """Compare the lines from every place with those from every earlier place."""
     earlier, runs = defaultdict(list), []
     for doc_id, text in sorted(texts.items()):
@@ -18,7 +19,8 @@ def plain_runs(texts: dict[int, str], min_chars: int, min_lines: int = 1) -> lis
             matches = [(len(commonprefix([lines[start:], rest])), place) for place, rest in earlier[line]]
             length, source = max(matches, key=lambda match: match[0], default=(0, None))
             chars = sum(map(len, lines[start : start + length]))
-            if start + length > reached and length >= min_lines and chars >= min_chars:
+            is_filled = any(map(str.strip, lines[start : start + length]))
+            if start + length > reached and is_filled and length >= min_lines and chars >= min_chars:
                 runs.append((doc_id, start, length, chars, *source))
             reached = max(reached, start + length)
             earlier[line].append(((doc_id, start), lines[start:]))
@@ -53,7 +55,7 @@ def test_runs_equal_brute_force_on_very_repetitive_texts(spark, as_if_large, unr
 def test_query_equals_brute_force(spark, sample):
     texts = {row["doc_id"]: row["text"] for row in table_rows(sample, "documents")}
     cuts = defaultdict(list)
-    for doc_id, start, length, *_ in plain_runs(texts, min_chars=50):
+    for doc_id, start, length, *_ in plain_runs(texts):
         cuts[doc_id].append(range(start, start + length))
     expected = []
     for doc_id, text in texts.items():
@@ -65,6 +67,15 @@ def test_query_equals_brute_force(spark, sample):
     assert "Python" not in physical_plan(result)
 
 
+def test_a_short_line_of_many_documents_stays_once_and_blank_lines_stay(spark):
+    shared = "Sign up for our weekly letter."
+    rows = [(n, f"first {n}\n{shared}\nsecond {n}\n\nthird {n}\n \t\nlast {n}", 0) for n in range(40)]
+    documents = table(spark, f"{DOCUMENTS}, n_chars long", rows)
+    expected = [(n, text.replace(f"{shared}\n", "") if n else text) for n, text, _ in rows]
+    assert_rows(remove_repeated_lines(documents).select("doc_id", "text"), expected)
+    assert_rows(corpus_pipeline.dedup_lines(spark, documents, "").select("doc_id", "text"), expected)
+
+
 def test_nulls_repeats_long_texts_and_clashing_columns(spark):
     passage = prose(random.Random(1), 60)
     very_long = "\n".join(f"line {number}" for number in range(30_000))
@@ -80,7 +91,7 @@ def test_nulls_repeats_long_texts_and_clashing_columns(spark):
     documents = with_clashing_columns(table(spark, DOCUMENTS, rows)).withColumnRenamed("label", "removed_lines")
     result = remove_repeated_lines(documents)
     assert result.columns == [*documents.columns, "removed_runs"]
-    expected = [(None, "last", 1), *[(*rows[1], 0)] * 2, (2, "Yes.\nnew\nend", 1), (3, "", 2), (4, None, 0), (5, "", 0)]
+    expected = [(None, "last", 1), *[(*rows[1], 0)] * 2, (2, "new\nend", 2), (3, "", 2), (4, None, 0), (5, "", 0)]
     assert_rows(result.select("doc_id", "text", "removed_lines"), [*expected, (6, very_long, 1)])
 
 

@@ -14,14 +14,15 @@ from touchline.runtime import materialize, release, short_lived_tables
 
 
 def repeated_runs(
-    documents: DataFrame, min_chars: int = 50, min_lines: int = 1, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame, min_chars: int = 1, min_lines: int = 1, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The maximal runs of lines that also start earlier, in a document of smaller id or further up in their own.
 
-    Lines end at line feeds and compare exactly, by a 128-bit hash. A run counts if it has at least
-    ``min_lines`` lines and ``min_chars`` characters besides line feeds, so short lines that recur by
-    chance do not. Returns the id, ``first_line`` (from 0), ``n_lines`` and ``n_chars`` of each run,
-    and the ``source_id`` and ``source_line`` of its earliest copy. Runs may overlap.
+    Lines end at line feeds and compare exactly, by a 128-bit hash. Every run counts that is not all
+    white space, so paragraph breaks between new lines stay. A caller may ask for at least ``min_lines``
+    lines and ``min_chars`` characters besides line feeds. Returns the id, ``first_line`` (from 0),
+    ``n_lines`` and ``n_chars`` of each run, and the ``source_id`` and ``source_line`` of its earliest
+    copy. Runs may overlap.
     """
     with short_lived_tables(documents.sparkSession) as keep:
         runs = _runs(documents, min_chars, min_lines, id_column, text_column)
@@ -29,7 +30,7 @@ def repeated_runs(
 
 
 def remove_repeated_lines(
-    documents: DataFrame, min_chars: int = 50, min_lines: int = 1, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame, min_chars: int = 1, min_lines: int = 1, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Every input row with the lines of its ``repeated_runs`` cut from its text.
 
@@ -64,9 +65,10 @@ def _runs(documents: DataFrame, min_chars: int, min_lines: int, id_column: str,
     lines = _recurring_lines(documents, id_column, text_column)
     repeats = maximal_repeats(build_suffix_array(lines))
     starts = lines.select("position", "key", "line", (F.col("chars_through") - F.col("chars")).alias("chars_before"))
-    ends = lines.select(F.col("position").alias("last"), "chars_through")
+    ends = lines.select(F.col("position").alias("last"), "chars_through", "last_filled")
     sources = lines.select("position", "key.id", "line").toDF("source", "source_id", "source_line")
-    runs = repeats.join(ends, "last").join(starts, "position").join(sources, "source")
+    runs = repeats.join(ends, "last").join(starts, "position")
+    runs = runs.where(F.col("last_filled") >= F.col("line")).join(sources, "source")
     return runs.select(
         "key",
         F.col("line").alias("first_line"),
@@ -82,7 +84,8 @@ def _recurring_lines(documents: DataFrame, id_column: str, text_column: str) ->
 
     def outline(line: Column) -> Column:
         low, high = F.xxhash64(line), F.xxhash64(F.lit(1), line)
-        return F.struct(low.alias("low"), high.alias("high"), F.length(line).alias("chars"))
+        filled = line.rlike(r"(?U)\S")
+        return F.struct(low.alias("low"), high.alias("high"), F.length(line).alias("chars"), filled.alias("filled"))
 
     outlines = documents.select(
         row_key(id_column, text_column).alias("key"), F.transform(F.split(text_column, "\n"), outline).alias("lines")
@@ -97,12 +100,14 @@ def _recurring_lines(documents: DataFrame, id_column: str, text_column: str) ->
         lines.join(line_ids, ["low", "high"])
         .repartitionByRange("key")
         .withColumn("chars_through", F.sum("chars").over(document))
+        .withColumn("last_filled", F.max(F.when(F.col("filled"), F.col("line"))).over(document))
         .withColumn("stretch", F.col("line") - F.row_number().over(document))
         .withColumn("remaining", F.max("line").over(Window.partitionBy("key", "stretch")) - F.col("line") + 1)
         .sortWithinPartitions("key", "line")
         .withColumn("position", F.monotonically_increasing_id())
         .withColumn("end", F.col("position") + F.col("remaining"))
     )
-    placed = materialize(placed.select("position", "end", "symbol", "key", "line", "chars", "chars_through"))
+    columns = ["position", "end", "symbol", "key", "line", "chars", "chars_through", "last_filled"]
+    placed = materialize(placed.select(*columns))
     release(lines, line_ids)
     return placed

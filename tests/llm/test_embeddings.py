@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import physical_plan, smallest_in_component, table, with_clashing_columns
 from tests.support import assert_rows, table_rows, tuples
-from touchline.llm import queries
+from touchline.llm import embedding_dedup, queries
 from touchline.llm.cell_parts import cut_cells, cut_further, in_blocks
 from touchline.llm.embedding_dedup import GraphSettings, embedding_groups
 from touchline.llm.nearest import build_index, measure_recall, search_index
@@ -98,6 +98,31 @@ def test_links_are_true_counted_once_and_nearly_all_found(spark, crowd):
     assert 0.99 <= recall[0] == pytest.approx(np.mean(found[wanted > 0] / wanted[wanted > 0]))
 
 
+def nodes_of(spark, vectors: np.ndarray):
+    rows = spark.createDataFrame(pa.table({"node": np.arange(len(vectors)), "vector": list(vectors)}))
+    return rows.withColumns({"lot": F.xxhash64("node"), "copies": F.lit(1).cast("long")})
+
+
+def test_pairs_still_share_a_cell_when_there_are_many_cells(spark):
+    draw = np.random.default_rng(3)
+    nodes = nodes_of(spark, unit(draw.normal(size=(8000, 64))))
+    _, codebooks, settings = embedding_dedup._fit_cells(nodes, 460_000, 0.9, GraphSettings())
+    vectors = unit(draw.normal(size=(3000, 64)))
+    pairs = [pa.array(list(side)) for side in (vectors, turned(draw, vectors, 0.905))]
+    assert codebooks.share_together(*pairs, GraphSettings().overlap) < 0.9
+    assert codebooks.share_together(*pairs, settings.overlap) > 0.99
+
+
+def test_audit_sees_lost_pairs_beside_a_large_group_and_among_many_unlinked(spark):
+    draw = np.random.default_rng(4)
+    base = unit(draw.normal(size=(600, 32)))
+    nodes = nodes_of(spark, np.vstack([turned(draw, base[[0] * 300], 0.99), base[1:], turned(draw, base[1:3], 0.95)]))
+    one_of_two_pairs = [(300, NOBODY, 1, 300), (899, NOBODY, 1, 300)]
+    found = table(spark, embedding_dedup._FOUND, [(node, NOBODY, 299, 0) for node in range(300)] + one_of_two_pairs)
+    assert embedding_dedup._audit(nodes, found, 0.9, GraphSettings(audit_rows=200)) == 0.5
+    assert embedding_dedup._audit(nodes_of(spark, base), found.limit(0), 0.9, GraphSettings()) is None
+
+
 def test_a_ball_holds_only_linked_vectors_and_reaches_all_their_partners():
     angles = np.radians([*np.linspace(-1, 1, 50), 12.9, -12.9, 13, -13, 38.7, 38.8, 90])
     vectors = pa.array(np.column_stack([np.cos(angles), np.sin(angles)]).tolist() + [[1.0, 0.0, 0.0]])

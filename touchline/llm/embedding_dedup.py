@@ -1,11 +1,13 @@
 """Near-duplicate embeddings by range search on one flat robust-pruned graph.
 
-1. Equal vectors become one node, which is placed in its few nearest cells.
+1. Equal vectors become one node, which is placed in its nearest cells: the more cells there are, the
+   more it gets, so that a pair at the threshold stays as likely to share one.
 2. Each cell gets a robust-pruned graph, and a node's adjacency lists from all its cells are united.
    A node also joins the cells of its close neighbours, so that searches follow edges across borders.
 3. In each cell every node is searched for, greedily from the medoid and then outwards for as long
    as points stay in range. Candidates are verified in double precision.
-4. A sample is compared with all vectors, and the search is widened if it missed too many links.
+4. Samples of the nodes in balls, in large groups and in neither are compared with all vectors, and
+   the search is widened if it missed too many links of any of these kinds.
 
 Links are counted where they are found, and only a spanning forest leaves the task. A crowded cell
 is cut into parts that search each other in separate tasks. The members of a large tight ball are
@@ -27,7 +29,7 @@ from touchline.llm.cell_parts import cut_cells, cut_further, in_blocks, in_parts
 from touchline.llm.linking import smallest_reachable
 from touchline.llm.proximity_graph import NOBODY, SEARCHES_AT_ONCE, beam_search, build_graph, entry_points, padded_rows
 from touchline.llm.tight_balls import Balls, find_balls, links_within_balls, with_balls
-from touchline.llm.vector_cells import Codebooks, fit_codebooks
+from touchline.llm.vector_cells import Codebooks, fit_codebooks, pairs_at
 from touchline.llm.vectors import by_dimension, cosines, ragged_lists, unit_vectors, with_direction
 from touchline.operators.components import lowest_connected
 from touchline.runtime import materialize, release, short_lived_tables, spread
@@ -36,6 +38,10 @@ _SAMPLES_PER_CENTRE = 64
 # How far beyond the threshold a point may lie and still be searched through.
 _RANGE_SLACK = 0.05
 _WIDENINGS = 2
+_TRIAL_PAIRS = 2000
+# A node with more links than this is audited among the members of large groups.
+_FEW_LINKS = 4
+_FOUND = "node long, ball long, links long, leader long"
 
 
 @dataclass(frozen=True)
@@ -43,7 +49,9 @@ class GraphSettings:
     """How the graph is built and searched.
 
     Three samples are bounded here: ``max_sample_rows`` to fit the cells on, ``ball_sample_rows`` to
-    suggest the centres of tight balls, and ``audit_rows`` to measure recall with.
+    suggest the centres of tight balls, and ``audit_rows`` for one draw of the audit, which goes on drawing
+    until ``audit_linked_rows`` nodes of each kind have true links or none are left. ``overlap`` is the
+    least number of cells for a node; it is raised until ``min_shared`` of the pairs at the threshold share one.
     """
 
     shard_rows: int = 4096
@@ -55,6 +63,8 @@ class GraphSettings:
     ball_sample_rows: int = 4096
     audit_rows: int = 2000
     min_recall: float = 0.95
+    audit_linked_rows: int = 200
+    min_shared: float = 0.995
 
 
 def embedding_groups(
@@ -71,6 +81,8 @@ def embedding_groups(
     ``kept``. Vectors that are null, zero or hold a null or non-finite component link with nothing,
     nor do vectors of different lengths link. Repeated rows link with each other. A null id names a
     component only if it has no other. Other columns are ignored; an empty table gives an empty result.
+
+    ``audited_recall`` is that of the kind of node that fared worst, and null if no different vectors link.
     """
     digest = F.struct(F.xxhash64("vector").alias("lot"), F.xxhash64(F.lit(1), "vector").alias("check"))
     rows = with_direction(embeddings, id_column, vector_column).withColumn("digest", digest)
@@ -89,16 +101,18 @@ def embedding_groups(
     alone = rows.where(F.col("vector").isNull()).select("id", F.lit(0), "id")
     groups = usable.join(facts, "digest").select("id", "n_links", "component_id").union(alone)
     kept = F.col("id").eqNullSafe(F.col("component_id"))
-    return groups.withColumns({"kept": kept, "audited_recall": F.lit(recall)}).withColumnRenamed("id", id_column)
+    audited = F.lit(recall).cast("double")
+    return groups.withColumns({"kept": kept, "audited_recall": audited}).withColumnRenamed("id", id_column)
 
 
-def _audited_links(nodes: DataFrame, threshold: float, settings: GraphSettings) -> tuple[DataFrame, float]:
+def _audited_links(nodes: DataFrame, threshold: float, settings: GraphSettings) -> tuple[DataFrame, float | None]:
     """Rows of ``node``, ``links`` found in one task and a ``leader`` it is connected with; and their recall."""
     if not (count := nodes.count()):
-        return nodes.select("node", "copies", "node").toDF("node", "links", "leader"), 1.0
+        return nodes.sparkSession.createDataFrame([], _FOUND), None
     for _ in range(1 + _WIDENINGS):
-        found = _search_cells(*_flat_graph(nodes, count, threshold, settings), threshold, settings)
-        if (recall := _audit(nodes, found, threshold, settings.audit_rows)) >= settings.min_recall:
+        balls, codebooks, settings = _fit_cells(nodes, count, threshold, settings)
+        found = _search_cells(*_flat_graph(nodes, balls, codebooks, threshold, settings), threshold, settings)
+        if (recall := _audit(nodes, found, threshold, settings)) is None or recall >= settings.min_recall:
             break
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
     else:
@@ -106,21 +120,29 @@ def _audited_links(nodes: DataFrame, threshold: float, settings: GraphSettings)
     return found, recall
 
 
-def _fit_cells(nodes: DataFrame, count: int, threshold: float, settings: GraphSettings) -> tuple[Balls, Codebooks]:
-    """The tight balls that would overfill a shard, and the cells of all other nodes."""
-    # Cells are of uneven size, so they are planned half full.
-    cells = 2 * count * settings.overlap / settings.shard_rows if count > settings.shard_rows else 1
-    centres = math.ceil(math.sqrt(cells))
-    fitted_rows = min(_SAMPLES_PER_CENTRE * centres, settings.max_sample_rows)
-    sample = nodes.orderBy("lot").limit(max(fitted_rows, settings.ball_sample_rows)).toArrow()["vector"]
+def _fit_cells(
+    nodes: DataFrame, count: int, threshold: float, settings: GraphSettings
+) -> tuple[Balls, Codebooks, GraphSettings]:
+    """The tight balls that would overfill a shard, the cells of all other nodes, and settings with their overlap."""
+    sample = nodes.orderBy("lot").limit(max(settings.max_sample_rows, settings.ball_sample_rows)).toArrow()["vector"]
     balls = find_balls(sample[: settings.ball_sample_rows], threshold, least_share=settings.shard_rows / count)
     outside = sample.filter(pc.equal(balls.place(sample).field("ball"), NOBODY))
-    return balls, fit_codebooks((outside if len(outside) else sample)[:fitted_rows], centres)
-
-
-def _flat_graph(nodes: DataFrame, count: int, threshold: float, settings: GraphSettings) -> tuple[DataFrame, DataFrame]:
+    sample = outside if len(outside) else sample
+    pairs = pairs_at(sample[-_TRIAL_PAIRS:], threshold)
+    while True:
+        # Cells are of uneven size, so they are planned half full.
+        cells = 2 * count * settings.overlap / settings.shard_rows if count > settings.shard_rows else 1
+        centres = math.ceil(math.sqrt(cells))
+        codebooks = fit_codebooks(sample[: min(_SAMPLES_PER_CENTRE * centres, settings.max_sample_rows)], centres)
+        if codebooks.share_together(*pairs, settings.overlap) >= settings.min_shared:
+            return balls, codebooks, settings
+        settings = replace(settings, overlap=math.ceil(1.25 * settings.overlap))
+
+
+def _flat_graph(
+    nodes: DataFrame, balls: Balls, codebooks: Codebooks, threshold: float, settings: GraphSettings
+) -> tuple[DataFrame, DataFrame]:
     """The nodes with their ``ball`` and their united ``neighbours`` and ``cells``; and the layout of the cells."""
-    balls, codebooks = _fit_cells(nodes, count, threshold, settings)
 
     @F.arrow_udf("array<long>")
     def nearest_cells(vectors: pa.Array) -> pa.Array:
@@ -154,7 +176,7 @@ def _search_cells(graph: DataFrame, layout: DataFrame, threshold: float, setting
         return _link_block(block.sort_by("lot"), threshold, settings.beam)
 
     blocks = in_blocks(graph, layout).groupBy("cell", "searched", "searching")
-    found = blocks.applyInArrow(search, "node long, links long, leader long")
+    found = blocks.applyInArrow(search, _FOUND)
     found = materialize(found.unionByName(links_within_balls(graph)))
     release(graph)
     return found
@@ -178,7 +200,8 @@ def _link_block(block: pa.Table, threshold: float, beam: int) -> pa.Table:
             links[others] += copies[node]
             if (leaders[others] != leaders[node]).any():
                 leaders = lowest_connected(np.full(len(others), leaders[node]), leaders[others], len(block))[leaders]
-    return pa.table({"node": names, "links": links.astype(np.int64), "leader": names[leaders]}).filter(links > 0)
+    found = {"node": names, "ball": block["ball"], "links": links.astype(np.int64), "leader": names[leaders]}
+    return pa.table(found).filter(links > 0)
 
 
 def _edges_among(nodes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -231,12 +254,33 @@ def _neighbours_of(marked: np.ndarray, sources: np.ndarray, targets: np.ndarray)
 
 
 def _link_counts(found: DataFrame) -> DataFrame:
-    return found.groupBy("node").agg(F.sum("links").alias("links"))
+    return found.groupBy("node", "ball").agg(F.sum("links").alias("links"))
+
+
+def _audit(nodes: DataFrame, found: DataFrame, threshold: float, settings: GraphSettings) -> float | None:
+    """The lowest recall among the kinds of nodes, so that a large group cannot hide the loss of isolated pairs."""
+    kind = F.when(F.col("ball") != NOBODY, "ball").when(F.col("links") > _FEW_LINKS, "group").otherwise("sparse")
+    counted = materialize(nodes.join(_link_counts(found), "node", "left").fillna(0, "links").withColumn("kind", kind))
+    kinds = [counted.where(F.col("kind") == name) for (name,) in counted.select("kind").distinct().collect()]
+    recalls = [_recall_among(candidates, nodes, threshold, settings) for candidates in kinds]
+    release(counted)
+    return min((recall for recall in recalls if recall is not None), default=None)
+
+
+def _recall_among(candidates: DataFrame, nodes: DataFrame, threshold: float, settings: GraphSettings) -> float | None:
+    """The mean share of their true links that sampled candidates were found with; None if none of them has any."""
+    shares, undrawn, nodes = [], candidates, spread(nodes)
+    while len(sample := undrawn.orderBy(F.desc("lot")).limit(settings.audit_rows).toArrow()):
+        links = dict(zip(sample["node"].to_pylist(), sample["links"].to_pylist()))
+        shares += [links[node] / true_links for node, true_links in _true_links(sample, nodes, threshold).collect()]
+        if len(shares) >= settings.audit_linked_rows or len(sample) < settings.audit_rows:
+            break
+        undrawn = candidates.where(F.col("lot") < pc.min(sample["lot"]).as_py())
+    return sum(shares) / len(shares) if shares else None
 
 
-def _audit(nodes: DataFrame, found: DataFrame, threshold: float, audit_rows: int) -> float:
-    """The mean share of their true links that sampled nodes were found with; 1 if none of them has any."""
-    sample = nodes.orderBy(F.desc("lot")).limit(audit_rows).toArrow()
+def _true_links(sample: pa.Table, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Each sampled ``node`` that has ``true_links``, found by comparing it with all nodes."""
     names = sample["node"].to_numpy()
     probes = {dims: (names[rows], units) for dims, (rows, units) in by_dimension(sample["vector"]).items()}
 
@@ -252,8 +296,5 @@ def _audit(nodes: DataFrame, found: DataFrame, threshold: float, audit_rows: int
                     np.add.at(links, probe, others["copies"].to_numpy() * is_other)
                 yield pa.record_batch({"node": probe_names[links > 0], "true_links": links[links > 0]})
 
-    truth = spread(nodes).mapInArrow(count_links, "node long, true_links long")
-    truth = truth.groupBy("node").agg(F.sum("true_links").alias("true_links"))
-    compared = truth.join(_link_counts(found), "node", "left")
-    recall = compared.agg(F.avg(F.coalesce("links", F.lit(0)) / F.col("true_links"))).first()[0]
-    return 1.0 if recall is None else recall
+    truth = nodes.mapInArrow(count_links, "node long, true_links long")
+    return truth.groupBy("node").agg(F.sum("true_links").alias("true_links"))

@@ -81,4 +81,4 @@ def links_within_balls(nodes: DataFrame) -> DataFrame:
     totals = members.groupBy("ball").agg(F.sum("copies").alias("rows"), F.min("node").alias("leader"))
     # There are fewer balls than rows in the sample that suggested them.
     linked = members.join(F.broadcast(totals), "ball")
-    return linked.select("node", (F.col("rows") - F.col("copies")).alias("links"), "leader")
+    return linked.select("node", "ball", (F.col("rows") - F.col("copies")).alias("links"), "leader")

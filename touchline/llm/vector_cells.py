@@ -26,11 +26,31 @@ class Codebooks:
         for dims, (rows, units) in by_dimension(vectors).items():
             halves = _halves(units, first.shape[1])
             (one, to_one), (other, to_other) = map(_nearest, halves, self.centres, (overlap, overlap))
-            pairs = ((dims * len(first) + one[:, :, None]) * len(second) + other[:, None, :]).reshape(len(rows), -1)
-            distances = (to_one[:, :, None] + to_other[:, None, :]).reshape(len(rows), -1)
+            # The cell of the i-th and the j-th nearest centre is no nearer than i * j - 1 others.
+            i, j = np.nonzero(np.outer(1 + np.arange(one.shape[1]), 1 + np.arange(other.shape[1])) <= overlap)
+            pairs = (dims * len(first) + one[:, i]) * len(second) + other[:, j]
+            distances = to_one[:, i] + to_other[:, j]
             cells[rows] = np.take_along_axis(pairs, np.argsort(distances, kind="stable")[:, :overlap], 1)
         return cells
 
+    def share_together(self, vectors: pa.Array, partners: pa.Array, overlap: int) -> float:
+        """The share of the vectors that have a cell in common with their partner."""
+        cells = np.sort(np.hstack([self.nearest_cells(side, overlap) for side in (vectors, partners)]))
+        return (np.diff(cells) == 0).any(axis=1).mean()
+
+
+def pairs_at(sample: pa.ChunkedArray, cosine: float) -> tuple[pa.Array, pa.Array]:
+    """The sampled vectors, and for each a partner at that ``cosine`` in a random direction."""
+    draw, vectors, partners = np.random.default_rng(0), [], []
+    for dims, (_, units) in by_dimension(sample).items():
+        vectors.extend(units)
+        if dims > 1:
+            aside = draw.normal(size=units.shape)
+            aside -= (aside * units).sum(axis=1, keepdims=True) * units
+            units = cosine * units + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+        partners.extend(units)
+    return pa.array(vectors), pa.array(partners)
+
 
 def fit_codebooks(sample: pa.ChunkedArray, centres: int) -> Codebooks:
     """Cluster a non-empty sample in random order. The commonest vector length decides the width of the halves."""
@@ -56,10 +76,11 @@ def _k_means(points: np.ndarray, count: int) -> np.ndarray:
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per point its ``count`` nearest centres and the squared distances to them."""
+    """Per point its ``count`` nearest centres in order, and the squared distances to them."""
     found = []
     for chunk in np.array_split(points, len(points) // _ROWS_AT_ONCE + 1):
         distances = np.abs((chunk**2).sum(axis=1)[:, None] - 2 * chunk @ centres.T + (centres**2).sum(axis=1))
-        nearest = np.argpartition(distances, min(count, len(centres)) - 1)[:, :count].copy()
+        nearest = np.argpartition(distances, min(count, len(centres)) - 1)[:, :count]
+        nearest = np.take_along_axis(nearest, np.argsort(np.take_along_axis(distances, nearest, 1)), 1)
         found.append((nearest, np.take_along_axis(distances, nearest, 1)))
     return tuple(map(np.concatenate, zip(*found)))

@@ -117,12 +117,23 @@ def test_audit_sees_lost_pairs_beside_a_large_group_and_among_many_unlinked(spar
     draw = np.random.default_rng(4)
     base = unit(draw.normal(size=(600, 32)))
     nodes = nodes_of(spark, np.vstack([turned(draw, base[[0] * 300], 0.99), base[1:], turned(draw, base[1:3], 0.95)]))
-    one_of_two_pairs = [(300, NOBODY, 1, 300), (899, NOBODY, 1, 300)]
-    found = table(spark, embedding_dedup._FOUND, [(node, NOBODY, 299, 0) for node in range(300)] + one_of_two_pairs)
+    one_of_two_pairs = [(node, NOBODY, 1, 300, 0, 1) for node in (300, 899)]
+    group = [(node, NOBODY, 299, 0, 0, 299) for node in range(300)]
+    found = table(spark, embedding_dedup._FOUND, group + one_of_two_pairs)
     assert embedding_dedup._audit(nodes, found, 0.9, GraphSettings(audit_rows=200)) == 0.5
     assert embedding_dedup._audit(nodes_of(spark, base), found.limit(0), 0.9, GraphSettings()) is None
 
 
+def test_a_pair_missed_in_its_first_cell_is_linked_once_by_the_later_ones(spark):
+    pair = {"node": [7, 8], "vector": [[1.0, 0.0], [1.0, 0.1]], "neighbours": [[8], [7]]}
+    alike = {"copies": 1, "ball": NOBODY, "cells": [1, 2, 3], "part": 0, "searched": 0, "searching": 0}
+    pair |= {name: [value] * 2 for name, value in alike.items()}
+    later = [embedding_dedup._link_block(pa.table(pair | {"cell": [cell] * 2}), 0.9, 16) for cell in (2, 3)]
+    found = spark.createDataFrame(pa.concat_tables(later))
+    assert_rows(found.select("node", "leader").distinct(), [(7, 7), (8, 7)])
+    assert_rows(embedding_dedup._link_counts(found).select("node", "links"), [(7, 1), (8, 1)])
+
+
 def test_a_ball_holds_only_linked_vectors_and_reaches_all_their_partners():
     angles = np.radians([*np.linspace(-1, 1, 50), 12.9, -12.9, 13, -13, 38.7, 38.8, 90])
     vectors = pa.array(np.column_stack([np.cos(angles), np.sin(angles)]).tolist() + [[1.0, 0.0, 0.0]])

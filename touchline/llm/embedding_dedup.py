@@ -41,7 +41,7 @@ _WIDENINGS = 2
 _TRIAL_PAIRS = 2000
 # A node with more links than this is audited among the members of large groups.
 _FEW_LINKS = 4
-_FOUND = "node long, ball long, links long, leader long"
+_FOUND = "node long, ball long, links long, leader long, cell long, seen long"
 
 
 @dataclass(frozen=True)
@@ -106,7 +106,10 @@ def embedding_groups(
 
 
 def _audited_links(nodes: DataFrame, threshold: float, settings: GraphSettings) -> tuple[DataFrame, float | None]:
-    """Rows of ``node``, ``links`` found in one task and a ``leader`` it is connected with; and their recall."""
+    """Rows of ``node``, ``links`` found in one task and a ``leader`` it is connected with; and their recall.
+
+    ``seen`` also has those links found in the task's ``cell`` that an earlier cell is to count.
+    """
     if not (count := nodes.count()):
         return nodes.sparkSession.createDataFrame([], _FOUND), None
     for _ in range(1 + _WIDENINGS):
@@ -177,7 +180,7 @@ def _search_cells(graph: DataFrame, layout: DataFrame, threshold: float, setting
 
     blocks = in_blocks(graph, layout).groupBy("cell", "searched", "searching")
     found = blocks.applyInArrow(search, _FOUND)
-    found = materialize(found.unionByName(links_within_balls(graph)))
+    found = materialize(found.unionByName(links_within_balls(graph), allowMissingColumns=True))
     release(graph)
     return found
 
@@ -187,21 +190,22 @@ def _link_block(block: pa.Table, threshold: float, beam: int) -> pa.Table:
     units, copies, names = unit_vectors(block["vector"]), block["copies"].to_numpy(), block["node"].to_numpy()
     held, asking = (np.flatnonzero(pc.equal(block["part"], block[role])) for role in ("searched", "searching"))
     earlier_cells = _earlier_cells(block)
-    links, leaders = np.zeros(len(block)), np.arange(len(block))
+    (links, seen), leaders = np.zeros((2, len(block)), np.int64), np.arange(len(block))
     if len(held):
         close = _range_search(units[held], _edges_among(block.take(held)), units[asking], threshold, beam)
         if np.array_equal(held, asking):
             close = np.triu(close | close.T, 1)
         for row in np.flatnonzero(close.any(axis=1)):
-            # Two nodes may share several cells. Their link counts in the first.
+            # Two nodes may share several cells. Their link counts in the first, but connects them in any.
             node, others = held[row], asking[close[row]]
-            others = others[~(earlier_cells[others] & earlier_cells[node]).any(axis=1)]
-            links[node] += copies[others].sum()
-            links[others] += copies[node]
+            first_met = others[~(earlier_cells[others] & earlier_cells[node]).any(axis=1)]
+            for counts, partners in ((links, first_met), (seen, others)):
+                counts[node] += copies[partners].sum()
+                counts[partners] += copies[node]
             if (leaders[others] != leaders[node]).any():
                 leaders = lowest_connected(np.full(len(others), leaders[node]), leaders[others], len(block))[leaders]
-    found = {"node": names, "ball": block["ball"], "links": links.astype(np.int64), "leader": names[leaders]}
-    return pa.table(found).filter(links > 0)
+    found = {"node": names, "ball": block["ball"], "links": links, "leader": names[leaders]}
+    return pa.table(found | {"cell": block["cell"], "seen": seen}).filter(seen > 0)
 
 
 def _edges_among(nodes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -254,7 +258,9 @@ def _neighbours_of(marked: np.ndarray, sources: np.ndarray, targets: np.ndarray)
 
 
 def _link_counts(found: DataFrame) -> DataFrame:
-    return found.groupBy("node", "ball").agg(F.sum("links").alias("links"))
+    """Each node's ``links``. Where first cells missed some, it has at least those that any one cell saw."""
+    by_cell = found.groupBy("node", "ball", "cell").agg(F.sum("links").alias("links"), F.sum("seen").alias("seen"))
+    return by_cell.groupBy("node", "ball").agg(F.greatest(F.sum("links"), F.max("seen")).alias("links"))
 
 
 def _audit(nodes: DataFrame, found: DataFrame, threshold: float, settings: GraphSettings) -> float | None:

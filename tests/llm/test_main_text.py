@@ -75,6 +75,21 @@ def test_articles_of_different_sites(spark, as_if_large, max_broadcast_bytes):
     assert_rows(extracted, [(seed, url, text) for seed, url, _, text in made])
 
 
+def test_every_layout_of_a_host_with_very_many_is_learnt(spark):
+    rows, expected = [], []
+    for n in range(240):
+        draw, name = random.Random(n), f"kind{n // 4}"
+        title, *body = (prose(draw, words) for words in (5, 40, 40))
+        boxes = "".join(f'<div class="{name}-box{box}">Join us.</div>' for box in range(30))
+        markup = f"""<div class="{name}"><header><h1>{title}</h1></header>
+            <div class="{name}-text"><p>{body[0]}</p>{boxes}<p>{body[1]}</p></div></div>"""
+        rows.append((n, f"https://large.example/{n}", markup))
+        expected.append((n, "\n".join([title, *body])))
+    rows += [(n + 240, "https://small.example/", markup) for n, _, markup in rows[:4]]
+    expected += [(n + 240, text) for n, text in expected[:4]]
+    assert_rows(extract_main_text(table(spark, PAGES, rows).repartition(3)).drop("url"), expected)
+
+
 def test_query_gives_the_article_elements(spark, sample):
     expected = []
     for page in table_rows(sample, "pages"):

@@ -2,9 +2,11 @@
 
 Every task aligns the pages that it reads into one wrapper per host, and those small wrappers are
 aligned with each other up a tree. So all pages teach their wrapper, and no host lands in one task.
+A host with more layouts than one wrapper holds gets a further wrapper for each, in a second pass.
 """
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import pyarrow as pa
@@ -12,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.article import ArticleFinder
-from touchline.llm.page_tokens import read_page
+from touchline.llm.page_tokens import FURNITURE, is_prose, read_page
 from touchline.llm.rows import unpacked
-from touchline.llm.wrappers import Pattern, from_bytes, generalise, to_bytes
+from touchline.llm.wrappers import GROUP, Pattern, from_bytes, generalise, to_bytes
 from touchline.runtime import materialize, release
 
 _HOSTS_IN_MEMORY = 256
@@ -29,15 +31,29 @@ def host_of(url: Column | str) -> Column:
 
 
 def infer_wrappers(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """One row per ``host`` with its ``wrapper``, which ``wrappers.from_bytes`` turns into a printable expression."""
+    """One row per ``host`` with its ``wrapper``, which ``wrappers.from_bytes`` turns into a printable expression.
 
+    If that wrapper overflowed, each layout that several of the host's pages have gets a row too, as ``host/layout``.
+    """
+    known = pages.select(host_of(url_column).alias("host"), F.col(html_column).cast("binary").alias("html")).dropna()
+    wrappers = _aligned(known, _widened)
+    crowded = materialize(wrappers.where(_holds(lambda wrapper: wrapper.overflowed)).select("host"))
+    if not crowded.isEmpty():
+        by_layout = known.join(crowded, "host", "left_semi").withColumn("host", _layout_key(F.col("html")))
+        hosts, layouts = wrappers, _aligned(by_layout, generalise)
+        wrappers = materialize(hosts.union(layouts.where(_holds(lambda wrapper: wrapper.pages > 1))))
+        release(hosts, layouts)
+    release(crowded)
+    return wrappers
+
+
+def _aligned(known: DataFrame, widen: Callable[[Pattern, Pattern], Pattern]) -> DataFrame:
     @F.arrow_udf("binary")
     def merged(groups: pa.Array) -> pa.Array:
-        wrappers = (reduce(_widened, map(from_bytes, group.as_py())) for group in groups)
+        wrappers = (reduce(widen, map(from_bytes, group.as_py())) for group in groups)
         return pa.array(map(to_bytes, wrappers), pa.binary())
 
-    known = pages.select(host_of(url_column).alias("host"), F.col(html_column).cast("binary").alias("html")).dropna()
-    partial = known.mapInArrow(_wrappers_of_task, "host string, wrapper binary")
+    partial = known.mapInArrow(lambda batches: _wrappers_of_task(batches, widen), "host string, wrapper binary")
     wrappers = partial = materialize(partial.withColumn("branch", F.spark_partition_id()))
     branches = 1 + max(partial.agg(F.max("branch")).first()[0] or 0, 1)
     while branches > 1:
@@ -69,8 +85,11 @@ def extract_main_text(
     """
     if wrappers is None:
         wrappers = infer_wrappers(pages, url_column, html_column)
+    layouts = wrappers.where(F.col("host").contains("/")).select("host", "wrapper").toDF("layout", "own_wrapper")
+    crowded = layouts.select(F.substring_index("layout", "/", 1).alias("host"), F.lit(True).alias("crowded")).distinct()
+    has_layouts = not layouts.isEmpty()
     if (wrappers.agg(F.sum(F.length("wrapper") + F.length("host"))).first()[0] or 0) <= max_broadcast_bytes:
-        wrappers = F.broadcast(wrappers)
+        wrappers, layouts, crowded = map(F.broadcast, (wrappers, layouts, crowded))
 
     @F.arrow_udf("string")
     def article(markup: pa.Array, stored: pa.Array) -> pa.Array:
@@ -80,11 +99,43 @@ def extract_main_text(
 
     others = F.struct(*(pages[f"`{name}`"] for name in pages.drop(html_column).columns))
     rows = pages.select(others.alias("row"), host_of(url_column).alias("host"), F.col(html_column).alias("html"))
-    text = article(F.col("html").cast("binary"), "wrapper")
-    return unpacked(rows.join(wrappers, "host", "left").withColumn("text", text), {text_column: F.col("text")})
+    markup, rows = F.col("html").cast("binary"), rows.join(wrappers, "host", "left")
+    if has_layouts:
+        rows = rows.join(crowded, "host", "left").withColumn("layout", _layout_key(F.when(F.col("crowded"), markup)))
+        rows = rows.join(layouts, "layout", "left").withColumn("wrapper", F.coalesce("own_wrapper", "wrapper"))
+    return unpacked(rows.withColumn("text", article(markup, "wrapper")), {text_column: F.col("text")})
+
+
+def _holds(condition: Callable[[Pattern], bool]) -> Column:
+    @F.arrow_udf("boolean")
+    def holds(stored: pa.Array) -> pa.Array:
+        return pa.array([condition(from_bytes(wrapper.as_py())) for wrapper in stored], pa.bool_())
+
+    return holds("wrapper")
+
+
+def _layout_key(markup: Column) -> Column:
+    """``host/layout``, where pages have one layout if they nest the same kinds of boxes, however many of each."""
+
+    @F.arrow_udf("string")
+    def layout(pages: pa.Array) -> pa.Array:
+        paths = (set(_box_paths(read_page((html.as_py() or b"").decode(errors="replace"))[0])) for html in pages)
+        return pa.array([hashlib.sha256(repr(sorted(found)).encode()).hexdigest() for found in paths], pa.string())
+
+    return F.concat("host", F.lit("/"), layout(markup))
+
+
+def _box_paths(node: Pattern, above: tuple = ()) -> list[tuple]:
+    """The labels on the way down to each box and headline. Furniture counts only if it holds a headline."""
+    is_box = node.label[0] == "h1" or not (node.label == GROUP or is_prose(node))
+    path = (*above, node.label) if is_box else above
+    paths = [path, *(found for child in node.children for found in _box_paths(child, path))]
+    return [] if node.label[1] == FURNITURE and all(found[-1][0] != "h1" for found in paths) else paths
 
 
-def _wrappers_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _wrappers_of_task(
+    batches: Iterator[pa.RecordBatch], widen: Callable[[Pattern, Pattern], Pattern]
+) -> Iterator[pa.RecordBatch]:
     wrappers = {}
 
     def flush() -> pa.RecordBatch:
@@ -95,14 +146,14 @@ def _wrappers_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         for host, html in zip(batch["host"].to_pylist(), batch["html"]):
             page, _ = read_page(html.as_py().decode(errors="replace"))
-            wrappers[host] = _widened(wrappers[host], page) if host in wrappers else page
+            wrappers[host] = widen(wrappers[host], page) if host in wrappers else page
             if len(wrappers) > _HOSTS_IN_MEMORY:
                 yield flush()
     yield flush()
 
 
 def _widened(wrapper: Pattern, other: Pattern) -> Pattern:
-    """A full wrapper goes on learning about the parts that it has. Any others are judged by their own page."""
+    """A full wrapper goes on learning about the parts that it has. Any others are left to those of the layouts."""
     return generalise(wrapper, other, may_grow=wrapper.size() <= _MAX_WRAPPER_SIZE)
 
 

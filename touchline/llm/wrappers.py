@@ -32,6 +32,7 @@ class Pattern:
     A text counts its ``chars`` and ``link_chars``. While it is one of a few wordings, ``variants``
     holds their checksums and ``sightings`` how often a page showed one; after that it is a free slot.
     In the pattern of a single page, ``blocks`` holds the numbers of the text blocks that it matched.
+    A pattern has ``overflowed`` if widening it, or any below it, left parts out or lumped siblings together.
     """
 
     label: tuple[str, str, str]
@@ -43,6 +44,7 @@ class Pattern:
     link_chars: int = 0
     variants: set[int] | None = None
     sightings: int = 1
+    overflowed: bool = False
     blocks: list[int] | None = None
 
     @property
@@ -89,6 +91,10 @@ def generalise(pattern: Pattern, other: Pattern, same_pages: bool = False, may_g
         elif own or may_grow:
             children.append(_repeat(own or others))
             children[-1].optional = True
+        else:
+            pattern.overflowed = True
+    if other.overflowed or len(children) > _MAX_SIBLINGS or any(child.overflowed for child in children):
+        pattern.overflowed = True
     if pattern.label == GROUP and pattern.repeated:
         children.sort(key=lambda member: member.label)
     pattern.children = children if len(children) <= _MAX_SIBLINGS else [any_order(children, keep_names=False)]
@@ -138,15 +144,16 @@ def any_order(siblings: list[Pattern], keep_names: bool = True) -> Pattern:
 def to_bytes(pattern: Pattern) -> bytes:
     def plain(node: Pattern) -> list:
         counts = [node.optional, node.repeated, node.pages, node.chars, node.link_chars]
-        return [node.label, [*map(plain, node.children)], counts, sorted(node.variants or ()), node.sightings]
+        variants = sorted(node.variants or ())
+        return [node.label, [*map(plain, node.children)], counts, variants, node.sightings, node.overflowed]
 
     return zlib.compress(json.dumps(plain(pattern)).encode())
 
 
 def from_bytes(stored: bytes) -> Pattern:
     def rebuilt(fields: list) -> Pattern:
-        label, children, counts, variants, sightings = fields
-        return Pattern(tuple(label), [*map(rebuilt, children)], *counts, set(variants) or None, sightings)
+        label, children, counts, variants, *others = fields
+        return Pattern(tuple(label), [*map(rebuilt, children)], *counts, set(variants) or None, *others)
 
     return rebuilt(json.loads(zlib.decompress(stored)))
 

@@ -212,6 +212,14 @@ def test_wide_spans_are_laid_out_in_full(spark):
     assert_rows(cells, enumerate(["wide"] * 1200 + ["next"]))
 
 
+def test_a_table_too_large_to_lay_out_leaves_the_others_in_their_places(spark):
+    sound = "<table><tr><th>A<tr><td>1</table>"
+    page = frame(spark, "site_pages", [{"page_id": 1, "html": sound + BROKEN_PAGE + sound}])
+    assert_rows(tables.extract_table_cells(page).select("table_idx", "cell_value"), [(0, "1"), (2, "1")])
+    assert_rows(tables.extract_two_level_headers(page).select("table_idx", "column_name"), [(0, "A_1"), (2, "A_1")])
+    assert "tables [1] refused" in with_grids(page).first().error
+
+
 def test_text_inside_an_attribute_neither_spans_nor_hides(spark):
     markup = """<table><tr><td title="was colspan=3">a<td data-tip="<i style='display:none'>x</i>">b</td><td>c"""
     assert_rows(cells_of(spark, markup).select("col_idx", "cell_value"), enumerate("abc"))

@@ -141,6 +141,26 @@ def test_a_long_history_is_rated_in_a_few_blocks(spark, configure, tmp_path, mon
     assert len(tables_at_each_block) == 5 and len(set(tables_at_each_block[1:])) == 1
 
 
+def test_unconnected_oversized_divisions_are_spread_over_tasks(spark, configure, tmp_path, monkeypatch):
+    games = [(dt.date(2020, 1, 1) + dt.timedelta(n), n % 6, n % 6 + 6) for n in range(120)]
+    folder = write_folder(
+        tmp_path,
+        equipe=[(team, f"Team {team}", 1, 1) for team in range(12)],
+        rencontre=[(n, day, None, None, "Home", home, away, 1, 1) for n, (day, home, away) in enumerate(games)],
+        resultatmatch=[(n, n, game[1], n % 5, n % 4, None) for n, game in enumerate(games)],
+    )
+    configure({MAX_COMPONENT_EDGES: "19"})
+    bundles, changes = [], elo._changes
+
+    def counting(bundled):
+        bundles.append(bundled.select("bundle").distinct().count())
+        return changes(bundled)
+
+    monkeypatch.setattr(elo, "_changes", counting)
+    assert_rows(queries.elo_ratings(spark, folder), plain_elo(games_of(folder)))
+    assert min(bundles[1:]) > 1
+
+
 @pytest.mark.parametrize("most_rows", ["3", "1000"])
 def test_title_chances_are_near_those_of_all_possible_seasons(spark, configure, most_rows):
     played = [("A", "B", "W"), ("B", "C", "W"), ("C", "D", "D"), ("D", "A", "L"), ("C", "E", "W")]

@@ -82,13 +82,11 @@ def _advance(ratings: DataFrame, pairings: DataFrame, least_dates: int) -> DataF
     limit = size_limit(spark, MAX_COMPONENT_EDGES)
     # Sorting by day lets each block skip the row groups of all others.
     by_day = materialize(pairings.orderBy("day", "home", "away"))
-    for days, size in _blocks(sorted(by_day.groupBy("day").count().collect()), limit, least_dates):
+    for days in _blocks(sorted(by_day.groupBy("day").count().collect()), limit, least_dates):
         block, before = by_day.where(F.col("day").between(days[0], days[-1])), ratings
         with short_lived_tables(spark) as keep:
             if len(days) == 1:
                 changes = _changes_of_one_day(_with_ratings(block, before))
-            elif size <= limit:
-                changes = _changes(_with_ratings(block, before).withColumn("bundle", F.lit(0)))
             else:
                 bundled, connected = split_by_component(block, "home", "away")
                 changes = materialize(_changes(_with_ratings(bundled, before)))
@@ -99,16 +97,16 @@ def _advance(ratings: DataFrame, pairings: DataFrame, least_dates: int) -> DataF
     return ratings
 
 
-def _blocks(calendar: list[tuple[int, int]], limit: int, least_dates: int) -> Iterator[tuple[list[int], int]]:
-    """Runs of days with their number of pairings: as many days as fit one task, but at least ``least_dates``."""
+def _blocks(calendar: list[tuple[int, int]], limit: int, least_dates: int) -> Iterator[list[int]]:
+    """Runs of days: as many as would fit one task, but at least ``least_dates``."""
     days, size = [], 0
     for day, pairings in calendar:
         if len(days) >= least_dates and size + pairings > limit:
-            yield days, size
+            yield days
             days, size = [], 0
         days.append(day)
         size += pairings
-    yield days, size
+    yield days
 
 
 def _with_ratings(pairings: DataFrame, ratings: DataFrame) -> DataFrame:

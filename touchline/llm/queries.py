@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.embedding_dedup import embedding_groups
+from touchline.llm.exact_dedup import exact_groups
 from touchline.llm.language import declared_language, fit_text_model, identify_languages
 from touchline.llm.licenses import scan_licenses
 from touchline.llm.line_dedup import remove_repeated_lines
@@ -111,3 +112,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = stack([articles, documents.drop("lang")]).withColumn("ids", F.struct("doc_id", "page_id"))
     found = identify_languages(texts, fit_text_model(documents.where(~is_held_out())), id_column="ids")
     return found.select("ids.*", *found.columns[1:])
+
+
+def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of identical texts: the id that stays, the group's size and the text's digest."""
+    return exact_groups(read_as_delivered(spark, data_dir, "documents"))

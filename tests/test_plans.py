@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import assert_rows
 from touchline.analyses.dashboard import CHARTS
 from touchline.catalog import all_queries
 from touchline.extraction.links import team_links
@@ -64,11 +65,16 @@ def test_page_bodies_cross_no_shuffle(spark, sample, plan_of, configure, most_br
         assert shuffles and not any("html#" in columns for columns in shuffles)
 
 
-def test_only_repeated_files_are_shuffled(spark, sample, plan_of):
+@pytest.mark.parametrize("most_broadcast", ["0", "100000"])
+def test_only_repeated_files_are_shuffled(spark, sample, plan_of, configure, most_broadcast):
+    configure({MAX_BROADCAST_ROWS: most_broadcast})
     deliveries = read_table(spark, sample, "staging_files")
-    once, repeated = distinct_files(deliveries)._jdf.queryExecution().executedPlan().toString().split("\n   +- ")
-    assert "NOT" in once and "Exchange" not in once
-    assert re.search(r"(?s)first\(content.*Exchange.*PushedFilters: \[.*(In|EqualTo)\(file_id", repeated)
+    files = distinct_files(deliveries)
+    once, repeated = files._jdf.queryExecution().executedPlan().toString().split("\n   +- ")
+    assert "LeftAnti" in once and "Exchange hashpartitioning" not in once
+    assert re.search(r"(?s)first\(content.*Exchange hashpartitioning.*BroadcastHashJoin[^\n]*LeftSemi", repeated)
+    assert not re.search(r"INSET| IN \(", once + repeated)
+    assert_rows(files, deliveries.select(*files.columns).distinct())
     assert shuffled_columns(distinct_files(deliveries.limit(0))) == []
 
 

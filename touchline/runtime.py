@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_WINDOW_ROWS = "spark.touchline.maxWindowRows"
 MAX_COMPONENT_EDGES = "spark.touchline.maxComponentEdges"
 MAX_BROADCAST_ROWS = "spark.touchline.maxBroadcastRows"
+MAX_FILTER_BYTES = "spark.touchline.maxFilterBytes"
 MAX_FILE_BYTES = "spark.touchline.maxFileBytes"
 MAX_BUCKET_BYTES = "spark.touchline.maxBucketBytes"
 _DEFAULT_LIMITS = {
     MAX_WINDOW_ROWS: 100_000,
     MAX_COMPONENT_EDGES: 1_000_000,
     MAX_BROADCAST_ROWS: 200_000,
+    MAX_FILTER_BYTES: 128_000_000,
     MAX_FILE_BYTES: 4_000_000,
     MAX_BUCKET_BYTES: 16_000_000_000,
 }

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.text import strip_text
-from touchline.runtime import MAX_BROADCAST_ROWS, materialize, size_limit
+from touchline.operators.key_filter import KeyFilter
+from touchline.runtime import materialize
 from touchline.sources.schemas import HEADERS_BY_KIND, LEAGUE_SEASON, Headers
 
 # Field values that stand for a missing value.
@@ -33,17 +34,13 @@ FILE_COLUMNS = ("file_id", "kind", *LEAGUE_SEASON)
 def distinct_files(deliveries: DataFrame) -> DataFrame:
     """Each file once. Repeated deliveries are exact copies, and are found from their ids alone.
 
-    Only their bodies are shuffled, unless there are too many repeated ids to hand to every task.
+    However many they are, only their bodies are shuffled, with the few others that their filter admits.
     """
     files = deliveries.select(*FILE_COLUMNS, "content")
-    repeated = files.groupBy("file_id").count().where(F.col("count") > 1).select("file_id")
-    limit = size_limit(files.sparkSession, MAX_BROADCAST_ROWS)
-    if not (ids := [str(file_id) for (file_id,) in repeated.take(limit + 1)]):
+    repeated = KeyFilter(materialize(files.groupBy("file_id").count().where(F.col("count") > 1).select("file_id")))
+    if not repeated.size:
         return files
-    if len(ids) > limit:
-        return files.dropDuplicates(["file_id"])
-    is_repeated = F.expr(f"file_id IN ({', '.join(ids)})")
-    return files.where(~is_repeated).union(files.where(is_repeated).dropDuplicates(["file_id"]))
+    return repeated.refused(files).union(repeated.admitted(files).dropDuplicates(["file_id"]))
 
 
 def ends_inside_quotes(text: Column) -> Column:

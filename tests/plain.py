@@ -81,11 +81,33 @@ def key_column(names: list) -> int | None:
     return next((x for x, name in enumerate(names) if name and name.lower().split("_")[0] == "player"), None)
 
 
-def tables(page: dict) -> list[tuple[list, list[list]]]:
+def tables(page: dict, header_rows: int | None = None) -> list[tuple[list, list[list]]]:
     def value(text):
         return text.replace(",", "") if text and re.fullmatch(r"-?\d{1,3}(,\d{3})+(\.\d+)?", text) else text
 
-    return [(column_names(rows[:n]), [list(map(value, row)) for row in rows[n:]]) for n, rows in grids(page)]
+    divided = [(header_rows or marked, rows) for marked, rows in grids(page)]
+    return [(column_names(rows[:n]), [list(map(value, row)) for row in rows[n:]]) for n, rows in divided]
+
+
+def cells(pages: list[dict], header_rows: int | None = None) -> list[tuple]:
+    return [
+        (page["page_id"], table, y, x, item(names, x), value)
+        for page in pages
+        for table, (names, rows) in enumerate(tables(page, header_rows))
+        for y, row in enumerate(rows)
+        for x, value in enumerate(row)
+        if value
+    ]
+
+
+def headers(pages: list[dict], depth: int) -> list[tuple]:
+    return [
+        (page["page_id"], table, x, [item(row, x) for row in rows[:depth]], name, x == key_column(names))
+        for page in pages
+        for table, (_, rows) in enumerate(grids(page))
+        for names in [column_names(rows[:depth]) if len(rows) >= depth else []]
+        for x, name in enumerate(names)
+    ]
 
 
 def squad(page: dict) -> list[tuple[str, list[tuple]]]:

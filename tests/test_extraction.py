@@ -1,5 +1,6 @@
 """Pages to links, cells and staged CSV. All pages here are made up for the tests."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -41,7 +42,7 @@ TEAM_PAGE = """
   <tr><td></td><td></td><td></td><td></td></tr>
 </table>
 """
-# Deliberately corrupted: a cell too wide to lay out, and a character number too long to read.
+# Deliberately corrupted: a cell wider than columns can be numbered, and a character number too long to read.
 BROKEN_PAGE = "<table><tr><td colspan=99999999999>x</td></tr></table>"
 BROKEN_ENTITY = f"&#{'9' * 5000};"
 
@@ -87,25 +88,12 @@ def test_team_links_equal_the_plain_version(spark, data_dir, pages):
 
 
 def test_cells_equal_the_plain_version(spark, data_dir, pages):
-    expected = [
-        (page["page_id"], table, y, x, plain.item(names, x), value)
-        for page in pages
-        for table, (names, rows) in enumerate(plain.tables(page))
-        for y, row in enumerate(rows)
-        for x, value in enumerate(row)
-        if value
-    ]
-    assert_rows(queries.extract_table_cells(spark, data_dir), expected)
+    assert_rows(queries.extract_table_cells(spark, data_dir), plain.cells(pages))
+    assert_rows(queries.extract_two_level_cells(spark, data_dir), plain.cells(pages, header_rows=2))
 
 
 def test_two_level_headers_equal_the_plain_version(spark, data_dir, pages):
-    expected = [
-        (page["page_id"], table, x, plain.item(rows[0], x), plain.item(rows[1], x), name, x == plain.key_column(names))
-        for page in pages
-        for table, (_, rows) in enumerate(plain.grids(page))
-        for names in [plain.column_names(rows[:2]) if len(rows) > 1 else []]
-        for x, name in enumerate(names)
-    ]
+    expected = [(*place, *labels, name, is_key) for *place, labels, name, is_key in plain.headers(pages, 2)]
     assert_rows(queries.extract_two_level_headers(spark, data_dir), expected)
 
 
@@ -212,12 +200,93 @@ def test_wide_spans_are_laid_out_in_full(spark):
     assert_rows(cells, enumerate(["wide"] * 1200 + ["next"]))
 
 
-def test_a_table_too_large_to_lay_out_leaves_the_others_in_their_places(spark):
-    sound = "<table><tr><th>A<tr><td>1</table>"
-    page = frame(spark, "site_pages", [{"page_id": 1, "html": sound + BROKEN_PAGE + sound}])
-    assert_rows(tables.extract_table_cells(page).select("table_idx", "cell_value"), [(0, "1"), (2, "1")])
-    assert_rows(tables.extract_two_level_headers(page).select("table_idx", "column_name"), [(0, "A_1"), (2, "A_1")])
-    assert "tables [1] refused" in with_grids(page).first().error
+def test_an_empty_span_of_any_size_costs_no_cell(spark):
+    markup = """<table><tr><th>A<th colspan=2000000000><th>Z<tr><td>good<td colspan="2000001">
+        <tr><td><td colspan=2000000000 rowspan=9><td>far<tr><td>near<td>below</table>"""
+    far = 2_000_000_001
+    expected = [(0, 0, "A", "good"), (1, far, "Z", "far"), (2, 0, "A", "near"), (2, far, "Z", "below")]
+    assert_rows(cells_of(spark, markup).drop("table_idx"), expected)
+
+
+def test_a_filled_span_of_millions_of_cells_is_expanded_by_many_tasks(spark):
+    markup = "<table><tr><th>A<th colspan=5>B<tr><td colspan=1100000 rowspan=2>x<tr>"
+    cells = tables.extract_table_cells(frame(spark, "site_pages", [{"page_id": 1, "html": markup}]), tasks=4)
+    by_task = cells.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("col_idx"), F.count("column_name"))
+    _, counts, column_sums, named = zip(*by_task.collect())
+    assert (sum(counts), sum(column_sums), sum(named)) == (2_200_000, 2 * sum(range(1_100_000)), 12)
+    assert max(counts) < 600_000
+
+
+def test_random_spans_equal_the_plain_version(spark):
+    draw = random.Random(11)
+
+    def cell(tag: str) -> str:
+        spans = "".join(f" {axis}span={draw.randint(1, 4)}" for axis in ("col", "row") if draw.random() < 0.3)
+        return f"<{tag}{spans}>{draw.choice(['', 'Player', 'Age', 'Date', 'Comp', '1,200', 'total'])}</{tag}>"
+
+    def table() -> str:
+        tags = ["th"] * draw.randint(0, 3) + ["td"] * draw.randint(0, 6)
+        return f"<table>{''.join(f'<tr>{''.join(map(cell, [tag] * draw.randint(0, 6)))}</tr>' for tag in tags)}</table>"
+
+    made = [{"page_id": number, "html": table() + table()} for number in range(150)]
+    pages = frame(spark, "site_pages", made)
+    assert_rows(tables.extract_table_cells(pages), plain.cells(made))
+    assert_rows(tables.extract_table_cells(pages, header_rows=1), plain.cells(made, header_rows=1))
+    assert_rows(tables.extract_headers(pages, 3), plain.headers(made, 3))
+
+    grids, team = F.col("grids"), dict.fromkeys(("league", "season", "team"), F.col("page_id"))
+    squads = with_grids(pages).withColumns(team | {"squad": tables.pick_player_table(grids)})
+    squad_cells = [(page["page_id"], name, *cell) for page in made for name, row in plain.squad(page) for cell in row]
+    assert_rows(visits.scraped_player_cells(squads).select("team", "player", "column_name", "cell_value"), squad_cells)
+    fixtures = tables.filter_competition(tables.pick_fixture_table(grids), F.lit(""))
+    listed = [(page["page_id"], *row.values()) for page in made for row in plain.fixtures(page, "")]
+    assert_rows(with_grids(pages).select("page_id", F.inline(fixtures)), listed)
+    assert squad_cells and listed
+
+
+def test_headers_are_read_without_laying_out_the_body(spark):
+    markup = f"<table><tr><th colspan=2>A<th rowspan=7>Player<tr><td>b<td>c<tr><td colspan={'9' * 5000}>x</table>"
+    page = frame(spark, "site_pages", [{"page_id": 1, "html": markup}])
+    expected = [(0, "A_b", False), (1, "A_c", False), (2, "Player_Player", True)]
+    assert_rows(tables.extract_two_level_headers(page).select("col_idx", "column_name", "is_key"), expected)
+    leading = with_grids(page, leading_rows=2).first()
+    assert (len(leading.grids[0].rows), leading.grids[0].width, leading.error) == (2, 3, None)
+    assert "tables [0] have text beyond column" in with_grids(page).first().error
+
+
+def test_header_reaches_every_column_of_a_wide_empty_span(spark):
+    page = frame(spark, "site_pages", [{"page_id": 1, "html": '<table><tr><th>A<tr><td>1<td colspan="2000001">'}])
+    columns = tables.extract_two_level_headers(page).agg(F.count("*"), F.max("col_idx"), F.collect_list("column_name"))
+    assert_rows(columns, [(2_000_002, 2_000_001, ["A_1"])])
+
+
+def test_a_scrape_keeps_tables_with_huge_spans(spark, tmp_path):
+    squad = "<table><tr><th>Player<th colspan=900000000>Age<tr><td>Bo<td colspan=899999999><td>31</table>"
+    listed = "<table><tr><th colspan=5000000>Notes<th>Date<th>Comp<tr><td colspan=5000000>x<td>2024-09-01<td>North"
+    dune = visits.visit_teams(site_of(spark, LEAGUE_PAGE, "", squad + listed))
+    scrape.write_staging(materialize(dune), staging := CsvStore(spark, str(tmp_path)))
+    assert [line[:2] for line in csv_rows(staging, "players")] == [["Player", "Age.899999999"], ["Bo", "31"]]
+    assert csv_rows(staging, "matches")[1][:3] == ["2024-09-01", "North", "Dune"]
+
+
+def test_a_squad_header_without_header_tags_can_be_forced(spark):
+    unmarked = "<table><tr><td><td>Performance<tr><td>Player<td>Gls<tr><td>Bo<td>4</table>"
+    site = site_of(spark, LEAGUE_PAGE, "", unmarked)
+    cells = visits.scraped_player_cells(visits.visit_teams(site, SiteRules(squad_header_rows=2)))
+    assert_rows(cells.select("column_name", "cell_value"), [("Player", "Bo"), ("Performance_Gls", "4")])
+
+
+def test_superseded_pages_stay_unparsed_beyond_the_broadcast_limit(spark, as_if_large, monkeypatch):
+    teams = [f"https://x.example/squads/{number}/2024-2025" for number in range(300)]
+    league_page = "".join(f'<a href="{url}">Team {number}</a>' for number, url in enumerate(teams))
+    bodies = [("https://x.example/comps/1", league_page), *((url, "") for url in teams * 9)]
+    bodies += [(url, TEAM_PAGE) for url in teams]
+    pages = [(n, url, "North", "2024-2025", at(n), body) for n, (url, body) in enumerate(bodies)]
+    parsed = []
+    monkeypatch.setattr(visits, "with_grids", lambda fetches: parsed.append(fetches.count()) or with_grids(fetches))
+    report = visits.extraction_report(visits.visit_teams(frame(spark, "site_pages", pages)))
+    assert_rows(report.groupBy("status").count(), [("ok", 300)])
+    assert 300 <= parsed[0] < 330
 
 
 def test_text_inside_an_attribute_neither_spans_nor_hides(spark):

@@ -67,7 +67,8 @@ def _run_sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _scrape(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    rules = SiteRules(options.league_path, options.team_path, options.total_row, tuple(options.player_keywords))
+    given = {name: getattr(options, name) for name in vars(DEFAULT_RULES)}
+    rules = SiteRules(**given | {"player_keywords": tuple(options.player_keywords)})
     return scrape_to_staging(read_pages(spark, options.data), options.staging, rules).read("extraction_totals")
 
 
@@ -123,8 +124,8 @@ def _parser() -> argparse.ArgumentParser:
     scrape.add_argument("data", help="the data folder")
     scrape.add_argument("staging", help="where to write, for a later load-csv")
     for name, default in vars(DEFAULT_RULES).items():
-        many = isinstance(default, tuple)
-        scrape.add_argument(f"--{name.replace('_', '-')}", default=default, nargs="+" if many else None)
+        kind = {tuple: {"nargs": "+"}, str: {}}.get(type(default), {"type": int})
+        scrape.add_argument(f"--{name.replace('_', '-')}", default=default, **kind)
     scrape.set_defaults(action=_scrape)
 
     load = commands.add_parser("load-csv", help="load a scrape or a folder of CSV files into a model", parents=[result])

@@ -34,3 +34,8 @@ def extract_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_two_level_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of every table when read with a two-row header, with the player column marked."""
     return tables.extract_two_level_headers(read_pages(spark, data_dir).select("page_id", "html"))
+
+
+def extract_two_level_cells(spark: SparkSession, data_dir: str, header_rows: int = 2) -> DataFrame:
+    """The filled cells of every table under a header of its first two rows, whatever their tags."""
+    return tables.extract_table_cells(read_pages(spark, data_dir).select("page_id", "html"), header_rows)

@@ -12,6 +12,8 @@ class SiteRules:
     total_row: str = "(?i)total"
     # A squad table's column is kept if its lower-cased name contains one of these.
     player_keywords: tuple[str, ...] = tuple("player nation pos age mp starts min gls ast xg crd".split())
+    # The rows that head a squad table whatever their tags, for a site that does not mark them.
+    squad_header_rows: int | None = None
 
 
 DEFAULT_RULES = SiteRules()

@@ -1,7 +1,8 @@
 """HTML tables as named columns, and the choice of a page's squad table and fixture list.
 
 A page's tables stay together in one array until the end. So "the first table that ..." is an
-array filter on the row, and choosing needs no window and no shuffle.
+array filter on the row, and choosing needs no window and no shuffle. Columns are named in bands,
+the intervals that no header cell divides, and only what a result asks for is ever expanded.
 """
 
 import re
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.extraction.grids import with_grids
 from touchline.extraction.rules import DEFAULT_RULES, SiteRules
+from touchline.extraction.spans import bands, covering, each_column, in_stretches, run_stop, tall_runs, text_at, text_in
 from touchline.functions.text import drop_thousands_commas
 from touchline.sources.schemas import FIXTURE_HEADERS
 
@@ -19,101 +21,173 @@ from touchline.sources.schemas import FIXTURE_HEADERS
 LISTED_FIXTURE_HEADERS = {name: header for name, header in FIXTURE_HEADERS.items() if name != "team"}
 
 
-def flatten_headers(header_rows: Column) -> Column:
-    """One name per column: its non-empty header texts from the top down, joined by ``_``."""
+def flatten_headers(grid: Column, header_rows: Column) -> Column:
+    """A grid's bands of columns, each with its ``name``: the non-empty header texts, top down, joined by ``_``."""
+    header = F.flatten(F.slice(grid["rows"], 1, header_rows))
 
-    def add_level(names: Column, level: Column) -> Column:
-        return F.zip_with(names, level, lambda above, text: F.coalesce(F.concat(above, F.lit("_"), text), above, text))
+    def named(band: Column) -> Column:
+        def levels(run: Column) -> Column:
+            return F.array_repeat(text_in(run, band["start"]), F.least(run["height"], header_rows - run["top"]))
 
-    joined = F.aggregate(header_rows, F.array().cast("array<string>"), add_level)
-    return F.transform(joined, lambda name: F.btrim(name, F.lit("_")))
+        name = F.nullif(F.array_join(F.flatten(F.transform(header, levels)), "_"), F.lit(""))
+        return band.withField("name", F.btrim(name, F.lit("_")))
 
+    return F.transform(bands(header, grid["width"]), named)
 
-def find_key_column(names: Column) -> Column:
-    """The index of the first column called ``Player`` or ``Player_...`` in any case; -1 if there is none."""
-    return _index_of(F.transform(names, lambda name: F.substring_index(F.lower(name), "_", 1)), "player")
 
+def find_key_column(columns: Column) -> Column:
+    """The number of the first column called ``Player`` or ``Player_...`` in any case; null if there is none."""
+    keys = F.filter(columns, lambda band: F.substring_index(F.lower(band["name"]), "_", 1) == "player")
+    return F.get(keys, 0)["start"]
 
-def cell_value(row: Column, index: Column) -> Column:
-    """A row's cell without thousands commas; null where the row is short or the index is -1."""
-    return drop_thousands_commas(F.get(row, index))
 
+def cell_value(runs: Column, column: Column) -> Column:
+    """A row's cell without thousands commas; null where it is empty or the column is null."""
+    return F.array_max(F.transform(runs, lambda run: value_in(run, column)))
 
-def _index_of(items: Column, item: Column | str) -> Column:
-    return (F.array_position(items, item) - 1).cast("int")
 
+def value_in(run: Column, column: Column) -> Column:
+    """The same for one run of a row."""
+    return drop_thousands_commas(text_in(run, column))
 
-def _named(grid: Column) -> Column:
-    names = flatten_headers(F.slice(grid["rows"], 1, grid["header_rows"]))
-    body = F.slice(grid["rows"], grid["header_rows"] + 1, F.size(grid["rows"]))
-    return F.struct(names.alias("names"), body.alias("rows"))
+
+def _tables(grids: Column, header_rows: int | None = None) -> Column:
+    """Each grid's ``header_rows``, named ``columns`` and ``tall`` runs, and its body as numbered ``rows``."""
+
+    def table(grid: Column) -> Column:
+        depth = grid["header_rows"] if header_rows is None else F.lit(header_rows)
+        body = F.slice(grid["rows"], depth + 1, F.size(grid["rows"]))
+        rows = F.transform(body, lambda runs, index: F.struct((depth + index).alias("number"), runs.alias("runs")))
+        columns, tall = flatten_headers(grid, depth), tall_runs(grid["rows"])
+        return F.struct(depth.alias("header_rows"), columns.alias("columns"), tall.alias("tall"), rows.alias("rows"))
+
+    return F.transform(grids, table)
+
+
+def _runs_of(row: Column, table: Column) -> Column:
+    return covering(row["runs"], table["tall"], row["number"])
 
 
 def _mentions(table: Column, text: str) -> Column:
-    return F.exists(table["names"], lambda name: name.contains(text))
+    return F.exists(table["columns"], lambda band: band["name"].contains(text))
+
+
+def _name_of(columns: Column, column: Column) -> Column:
+    """Up to the first wide band, a column's number is its band's too, so most tables need no search."""
+    guess = F.get(columns, column)
+    found = F.get(F.filter(columns, lambda band: (band["start"] <= column) & (column < band["stop"])), 0)
+    return F.when(guess["start"] == column, guess["name"]).otherwise(found["name"])
 
 
-def extract_table_cells(pages: DataFrame) -> DataFrame:
-    """Every filled body cell of every visible table, with its place and its column's flattened name."""
-    tables = with_grids(pages).select("page_id", F.posexplode(F.transform("grids", _named)).alias("table_idx", "table"))
-    rows = tables.select("page_id", "table_idx", "table.names", F.posexplode("table.rows").alias("row_idx", "row"))
-    cells = rows.select("*", F.posexplode("row").alias("col_idx", "text")).where(F.col("text").isNotNull())
-    return cells.select(
+def extract_table_cells(pages: DataFrame, header_rows: int | None = None, tasks: int | None = None) -> DataFrame:
+    """Every filled body cell of every visible table, with its place and its column's flattened name.
+
+    ``header_rows`` takes that many rows of every table as its header, whatever their tags. Spans of
+    any size are expanded in bounded memory, by default where their page is read and so without a
+    shuffle. For a crawl whose spans fill many millions of cells, ``tasks`` shares that work out.
+    """
+    if header_rows is not None and header_rows < 0:
+        raise ValueError("header_rows cannot be negative")
+    found = F.posexplode(_tables(F.col("grids"), header_rows)).alias("table_idx", "table")
+    tables = with_grids(pages).select("page_id", found).select("page_id", "table_idx", "table.*")
+    run, depth = F.col("run"), F.col("header_rows")
+    from_header = F.filter("tall", lambda tall: (tall["top"] < depth) & (depth < tall["top"] + tall["height"]))
+    runs = tables.withColumn("run", F.explode(F.concat(from_header, F.flatten("rows.runs"))))
+
+    def cell(column: Column) -> Column:
+        name = _name_of(F.col("columns"), column)
+        return F.struct(column.alias("col_idx"), name.alias("column_name"), text_in(run, column).alias("text"))
+
+    cells = in_stretches(runs, run["start"], run_stop(run), tasks).select(
         "page_id",
         "table_idx",
-        "row_idx",
+        (F.greatest(run["top"], depth) - depth).alias("first_row"),
+        (run["top"] + run["height"] - 1 - depth).alias("last_row"),
+        F.transform("stretch", cell).alias("cells"),
+    )
+    filled = cells.select("*", F.inline_outer("cells")).where(F.col("text").isNotNull())
+    return filled.select(
+        "page_id",
+        "table_idx",
+        F.explode(F.sequence("first_row", "last_row")).alias("row_idx"),
         "col_idx",
-        F.get("names", "col_idx").alias("column_name"),
+        "column_name",
         drop_thousands_commas(F.col("text")).alias("cell_value"),
     )
 
 
-def extract_two_level_headers(pages: DataFrame) -> DataFrame:
-    """The columns of every table when its first two rows are taken as the header, whatever their tags."""
-    first_rows = F.transform("grids", lambda grid: F.slice(grid["rows"], 1, 2))
-    headers = with_grids(pages).select("page_id", F.posexplode(first_rows).alias("table_idx", "header"))
-    named = headers.where(F.size("header") == 2).withColumn("names", flatten_headers(F.col("header")))
-    keyed = named.withColumn("key", find_key_column(F.col("names")))
-    return keyed.select("*", F.posexplode("names").alias("col_idx", "column_name")).select(
+def extract_headers(pages: DataFrame, header_rows: int) -> DataFrame:
+    """The columns that the first ``header_rows`` rows of every table reach, when those are taken as its header.
+
+    Each has its ``labels``, one per row and null where empty, its flattened ``column_name``, and
+    ``is_key`` for the player column. Shorter tables give nothing. No later row is laid out.
+    """
+    if header_rows < 1:
+        raise ValueError("a header needs at least one row")
+    grids = with_grids(pages, header_rows).select("page_id", F.posexplode("grids").alias("table_idx", "grid"))
+    tables = grids.where(F.size("grid.rows") == header_rows).withColumns(
+        {"columns": flatten_headers(F.col("grid"), F.lit(header_rows)), "tall": tall_runs(F.col("grid.rows"))}
+    )
+
+    def labelled(band: Column) -> Column:
+        rows = F.transform("grid.rows", lambda own, number: covering(own, F.col("tall"), number))
+        return band.withField("labels", F.transform(rows, lambda runs: text_at(runs, band["start"])))
+
+    keyed = tables.withColumn("key", find_key_column(F.col("columns")))
+    named = keyed.select("page_id", "table_idx", "key", F.inline(F.transform("columns", labelled)))
+    return each_column(named, F.col("start"), F.col("stop"), "col_idx").select(
         "page_id",
         "table_idx",
         "col_idx",
-        F.get(F.col("header")[0], "col_idx").alias("upper_label"),
-        F.get(F.col("header")[1], "col_idx").alias("lower_label"),
-        "column_name",
-        (F.col("col_idx") == F.col("key")).alias("is_key"),
+        "labels",
+        F.col("name").alias("column_name"),
+        F.col("col_idx").eqNullSafe(F.col("key")).alias("is_key"),
     )
 
 
+def extract_two_level_headers(pages: DataFrame) -> DataFrame:
+    """The columns of every table when its first two rows are taken as the header, whatever their tags."""
+    labels = [F.col("labels")[0].alias("upper_label"), F.col("labels")[1].alias("lower_label")]
+    return extract_headers(pages, 2).select("page_id", "table_idx", "col_idx", *labels, "column_name", "is_key")
+
+
 def pick_player_table(grids: Column, rules: SiteRules = DEFAULT_RULES) -> Column:
-    """The first table that lists players, as ``columns``, ``key`` and ``rows``; null if there is none.
+    """The first table that lists players, as ``columns``, ``key``, ``tall`` and ``rows``; null if there is none.
 
     Rows without a player and the squad's total rows are left out.
     """
 
     def keyed(table: Column) -> Column:
-        key, columns = find_key_column(table["names"]), player_columns(table["names"], rules.player_keywords)
-        return F.struct(columns.alias("columns"), key.alias("key"), table["rows"].alias("rows"))
+        key, columns = find_key_column(table["columns"]), player_columns(table["columns"], rules.player_keywords)
+        return table.withField("key", key).withField("columns", columns).dropFields("header_rows")
 
     def without_totals(table: Column) -> Column:
-        return table.withField(
-            "rows", F.filter(table["rows"], lambda row: ~F.get(row, table["key"]).rlike(rules.total_row))
-        )
+        rows = F.filter(table["rows"], lambda row: ~text_at(_runs_of(row, table), table["key"]).rlike(rules.total_row))
+        return table.withField("rows", rows)
 
-    candidates = F.filter(F.transform(grids, _named), lambda table: _mentions(table, "Player"))
+    candidates = F.filter(_tables(grids, rules.squad_header_rows), lambda table: _mentions(table, "Player"))
     squads = F.transform(F.transform(candidates, keyed), without_totals)
     return F.get(F.filter(squads, lambda table: F.size(table["rows"]) > 0), 0)
 
 
-def player_columns(names: Column, keywords: Iterable[str]) -> Column:
-    """The columns worth staging: ``index``, ``name``, and ``repeat``, the number of earlier equal names."""
+def squad_rows(squads: DataFrame) -> DataFrame:
+    """Replace each ``squad`` by its ``columns`` and ``key``, with one row per player: ``row_idx`` and ``runs``."""
+    opened = squads.select("*", "squad.*").drop("squad")
+    rows = opened.select("*", F.posexplode("rows").alias("row_idx", "row"))
+    runs = covering(F.col("row.runs"), F.col("tall"), F.col("row.number"))
+    return rows.withColumn("runs", runs).drop("rows", "row", "tall")
 
-    def described(name: Column, index: Column) -> Column:
-        repeat = F.size(F.filter(F.slice(names, 1, index), lambda earlier: earlier == name))
-        return F.struct(index.alias("index"), name.alias("name"), repeat.alias("repeat"))
+
+def player_columns(columns: Column, keywords: Iterable[str]) -> Column:
+    """The bands of columns worth staging, each with ``repeat``, the number of earlier columns of its name."""
+
+    def counted(band: Column, index: Column) -> Column:
+        namesakes = F.filter(F.slice(columns, 1, index), lambda earlier: earlier["name"] == band["name"])
+        repeat = F.aggregate(namesakes, F.lit(0), lambda total, earlier: total + (earlier["stop"] - earlier["start"]))
+        return band.withField("repeat", repeat)
 
     any_keyword = "|".join(map(re.escape, keywords))
-    return F.filter(F.transform(names, described), lambda column: F.lower(column["name"]).rlike(any_keyword))
+    return F.filter(F.transform(columns, counted), lambda band: F.lower(band["name"]).rlike(any_keyword))
 
 
 def pick_fixture_table(grids: Column) -> Column:
@@ -123,16 +197,19 @@ def pick_fixture_table(grids: Column) -> Column:
         return (F.size(table["rows"]) > 0) & _mentions(table, "Date") & _mentions(table, "Comp")
 
     def placed(table: Column) -> Column:
-        headers = F.lit(list(LISTED_FIXTURE_HEADERS.values()))
-        return table.withField("places", F.transform(headers, lambda header: _index_of(table["names"], header)))
+        def place(header: Column) -> Column:
+            return F.get(F.filter(table["columns"], lambda band: band["name"] == header), 0)["start"]
+
+        return table.withField("places", F.transform(F.lit(list(LISTED_FIXTURE_HEADERS.values())), place))
 
     def values(table: Column) -> Column:
-        return F.transform(table["rows"], lambda row: F.transform(table["places"], lambda at: cell_value(row, at)))
+        rows = F.transform(table["rows"], lambda row: _runs_of(row, table))
+        return F.transform(rows, lambda runs: F.transform(table["places"], lambda at: cell_value(runs, at)))
 
     def fixture(row: Column) -> Column:
         return F.struct(*(row[index].alias(name) for index, name in enumerate(LISTED_FIXTURE_HEADERS)))
 
-    chosen = F.slice(F.filter(F.transform(grids, _named), lists_fixtures), 1, 1)
+    chosen = F.slice(F.filter(_tables(grids), lists_fixtures), 1, 1)
     fixtures = F.transform(F.flatten(F.transform(F.transform(chosen, placed), values)), fixture)
     return F.filter(fixtures, lambda row: row["match_date"].isNotNull())
 

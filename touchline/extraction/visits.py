@@ -6,9 +6,18 @@ from pyspark.sql import functions as F
 from touchline.extraction.grids import with_grids
 from touchline.extraction.links import latest_fetches, team_links
 from touchline.extraction.rules import DEFAULT_RULES, SiteRules
-from touchline.extraction.tables import cell_value, filter_competition, pick_fixture_table, pick_player_table
+from touchline.extraction.spans import each_column, run_stop
+from touchline.extraction.tables import (
+    cell_value,
+    filter_competition,
+    pick_fixture_table,
+    pick_player_table,
+    squad_rows,
+    value_in,
+)
 from touchline.functions.values import or_zero
-from touchline.runtime import MAX_BROADCAST_ROWS, materialize, size_limit
+from touchline.operators.key_filter import KeyFilter
+from touchline.runtime import materialize
 from touchline.sources.schemas import LEAGUE_SEASON, SQUAD
 
 LINK = ("page_id", "link_pos")
@@ -17,16 +26,15 @@ LINK = ("page_id", "link_pos")
 def visit_teams(pages: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     """One row per followed link, with the ``squad`` and the league ``fixtures`` of its page's latest fetch.
 
-    A page is parsed where it is read, and once however many links lead to it. ``has_body`` is null
-    for a page that was never fetched.
+    A page is parsed where it is read, and once however many links lead to it. A filter of the wanted
+    fetches spares nearly all superseded and unlinked ones. ``has_body`` is null for a page that was
+    never fetched.
     """
     team_pages = pages.where(F.col("url").contains(rules.team_path))
     followed = team_links(pages, rules).where("followed").select(*LINK, *SQUAD, F.col("href").alias("url"))
     links = materialize(followed.join(latest_fetches(team_pages).toDF("url", "fetch"), "url", "left"))
     fetches = team_pages.select(F.col("page_id").alias("fetch"), F.col("html").isNotNull().alias("has_body"), "html")
-    # With too many links to broadcast, parsing the superseded fetches too costs less than shuffling all bodies.
-    if links.count() <= size_limit(pages.sparkSession, MAX_BROADCAST_ROWS):
-        fetches = fetches.join(F.broadcast(links.select("fetch")), "fetch", "left_semi")
+    fetches = KeyFilter(links.select("fetch")).admitted(fetches)
     tables = {"squad": pick_player_table(F.col("grids"), rules), "fixtures": pick_fixture_table(F.col("grids"))}
     # Spark would size the parsed pages by their compressed bytes, so they are kept from being broadcast.
     parsed = with_grids(fetches).withColumns(tables).drop("grids").hint("merge")
@@ -42,14 +50,16 @@ def scraped_fixtures(visits: DataFrame) -> DataFrame:
 
 def scraped_player_cells(visits: DataFrame) -> DataFrame:
     """One row per filled cell of each squad. The long form suits squads, whose columns differ by page."""
-    columns = visits.select(*SQUAD, "squad", F.inline("squad.columns"))
-    cells = columns.withColumn("row", F.explode("squad.rows")).select(
+    rows = squad_rows(visits.select(*SQUAD, "squad")).withColumn("player", cell_value(F.col("runs"), F.col("key")))
+    run, index = F.col("run"), F.col("index")
+    crossings = rows.withColumn("run", F.explode("runs")).select(*SQUAD, "player", "run", F.inline("columns"))
+    cells = each_column(crossings, F.greatest("start", run["start"]), F.least("stop", run_stop(run)), "index").select(
         *SQUAD,
-        cell_value(F.col("row"), F.col("squad.key")).alias("player"),
+        "player",
         F.col("name").alias("column_name"),
-        cell_value(F.col("row"), F.col("index")).alias("cell_value"),
+        value_in(run, index).alias("cell_value"),
         "index",
-        "repeat",
+        (F.col("repeat") + (index - F.col("start"))).alias("repeat"),
     )
     return cells.where(F.col("cell_value").isNotNull())
 

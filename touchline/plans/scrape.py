@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from touchline.extraction.rules import DEFAULT_RULES, SiteRules
-from touchline.extraction.tables import LISTED_FIXTURE_HEADERS, cell_value
+from touchline.extraction.tables import LISTED_FIXTURE_HEADERS, cell_value, squad_rows
 from touchline.extraction.visits import (
     LINK,
     extraction_report,
@@ -124,17 +124,19 @@ def _player_lines(visits: DataFrame) -> DataFrame | None:
         return None
     header.sort(key=lambda column: (column.leftmost, column.name, column.repeat))
 
-    def identity(column: Column) -> Column:
-        return F.concat_ws(":", column["repeat"], column["name"])
-
-    def index_on_page(wanted: Column) -> Column:
-        return F.get(F.filter("squad.columns", lambda column: identity(column) == wanted), 0)["index"]
-
-    wanted = F.lit([f"{column.repeat}:{column.name}" for column in header])
-    placed = visits.withColumn("places", F.transform(wanted, index_on_page))
-    rows = placed.select("*", F.posexplode("squad.rows").alias("row_idx", "row"))
-    cells = [
-        cell_value(F.col("row"), F.col("places")[index]).alias(f"{name}.{repeat}" if repeat else name)
-        for index, (name, repeat, *_) in enumerate(header)
-    ]
-    return rows.select(*cells, *_origin())
+    def place_on_page(name: Column, repeat: Column) -> Column:
+        def place_in(band: Column) -> Column:
+            further = repeat - band["repeat"]
+            holds = (band["name"] == name) & (further >= 0) & (further < band["stop"] - band["start"])
+            return F.when(holds, band["start"] + further)
+
+        return F.when(F.array_contains("page_names", name), F.array_max(F.transform("squad.columns", place_in)))
+
+    # A page lists its names once, and its lines look only into the columns that it has.
+    wanted = [F.lit([column[field] for column in header]) for field in ("name", "repeat")]
+    named = visits.withColumn("page_names", F.array_distinct("squad.columns.name"))
+    placed = named.select("*", F.zip_with(*wanted, place_on_page).alias("places"))
+    values = F.transform("places", lambda place: F.when(place.isNotNull(), cell_value(F.col("runs"), place)))
+    labels = [f"{name}.{repeat}" if repeat else name for name, repeat, _ in header]
+    lines = squad_rows(placed).withColumn("values", values)
+    return lines.select(*(F.col("values")[index].alias(label) for index, label in enumerate(labels)), *_origin())

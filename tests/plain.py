@@ -1,6 +1,7 @@
 """Slow, obvious versions of reading pages, files and names, to check the Spark ones against."""
 
 import csv
+import datetime as dt
 import io
 import re
 import unicodedata
@@ -10,6 +11,7 @@ from xml.etree.ElementTree import Element, TreeBuilder
 
 from touchline.extraction.rules import DEFAULT_RULES
 from touchline.extraction.tables import LISTED_FIXTURE_HEADERS
+from touchline.functions.dates import COMMON_LAYOUTS
 from touchline.sources.staged_files import MISSING_VALUES
 
 
@@ -181,6 +183,26 @@ def read_csv(content: str | None) -> tuple[list[str], list[dict], int]:
     return header, accepted, len(records) - len(accepted)
 
 
+def date_in(text: str | None, layout: str) -> dt.date | None:
+    """The date that gives exactly this text when written in the layout."""
+    pattern = layout.replace("yyyy", "%Y").replace("MM", "%m").replace("dd", "%d")
+    try:
+        date = dt.datetime.strptime(text or "", pattern).date()
+    except ValueError:
+        return None
+    return date if written_in(date, layout) == text else None
+
+
+def written_in(date: dt.date, layout: str) -> str:
+    return layout.replace("yyyy", f"{date.year:04}").replace("MM", f"{date.month:02}").replace("dd", f"{date.day:02}")
+
+
+def best_layouts(texts: list[str | None]) -> list[str]:
+    """The common layouts that fit most of the texts, if any does."""
+    votes = {layout: sum(date_in(text, layout) is not None for text in texts) for layout in COMMON_LAYOUTS}
+    return [layout for layout in votes if votes[layout] == max(votes.values()) > 0]
+
+
 def edit_distance(one: str, other: str) -> int:
     row = list(range(len(other) + 1))
     for y, letter in enumerate(one, 1):

@@ -130,7 +130,8 @@ def test_large_file_is_cut_between_records(spark, large_file, tmp_path):
     large_file.with_name("matches.csv").write_text("Team\nAlder\n")
 
     small, *pieces = csv_folder.read_csv_folder(spark, str(tmp_path)).orderBy("file_id").collect()
-    assert small[1:] == ("matches.csv", "matches", "North 1+2 100%", "2024-2025", "Team\nAlder\n")
+    assert small == (1, 1, "matches.csv", "matches", "North 1+2 100%", "2024-2025", "Team\nAlder\n")
+    assert {piece.whole_file_id for piece in pieces} == {2}
     records = [plain.read_csv(piece.content)[1] for piece in pieces]
     assert set(map(len, records[:-1])) == {7}
     assert sum(records, []) == plain.read_csv(text.getvalue())[1]
@@ -168,4 +169,4 @@ def test_flat_folder_needs_a_league_and_a_season(spark, tmp_path):
     with pytest.raises(ValueError, match="cannot tell the league and season"):
         csv_folder.read_csv_folder(spark, str(tmp_path), league="North")
     files = csv_folder.read_csv_folder(spark, f"{tmp_path}/", league="North", season="2024-2025")
-    assert_rows(files, [(1, "north_matches.csv", "matches", "North", "2024-2025", "Team\nAlder\n")])
+    assert_rows(files, [(1, 1, "north_matches.csv", "matches", "North", "2024-2025", "Team\nAlder\n")])

@@ -7,8 +7,9 @@ Invalid text gives null, whether or not the session runs in ANSI mode.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from touchline.functions.dates import ISO_LAYOUT, parse_date
+
 _NUMBER = r"^ *-?[0-9]{1,9}(\.[0-9]+)? *\z"
-_ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def is_numeric(name: str) -> Column:
@@ -30,9 +31,9 @@ def to_count(name: str) -> Column:
     return or_zero(to_whole(name))
 
 
-def to_date(name: str) -> Column:
-    """A real date written exactly as yyyy-MM-dd."""
-    return F.when(F.col(name).rlike(_ISO_DATE), F.col(name).try_cast("date"))
+def to_date(name: str, layout: str = ISO_LAYOUT) -> Column:
+    """A real date written exactly in that layout."""
+    return parse_date(F.col(name), layout)
 
 
 def or_zero(value: Column | str) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from touchline.functions.results import opponent_result_label, result_label
 from touchline.loading.cleaning import (
     MATCH,
+    READ_DATE,
     accepted,
     is_home,
     screen_fixtures,
@@ -49,7 +50,8 @@ class Screened:
         names. Only those exceptions are joined back, so the rows are usually not shuffled again.
         """
         fixtures, players = materialize_all(screen_fixtures(fixture_rows), screen_players(player_rows))
-        match, squad = [*load, *MATCH, "venue"], [*load, "team"]
+        by_value = {"match_date": READ_DATE} if READ_DATE in fixtures.columns else {}
+        match, squad = [*load, *(by_value.get(name, name) for name in MATCH), "venue"], [*load, "team"]
         home_rows = accepted(fixtures).where(is_home())
         listings = home_rows.groupBy(*match).agg(F.min("row_id").alias("first_id"), F.count("*").alias("lines"))
         teams, repeats = materialize_all(team_names(accepted(fixtures), load), listings.where(F.col("lines") > 1))

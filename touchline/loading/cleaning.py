@@ -20,6 +20,8 @@ from touchline.sources.tables import require_columns
 # Within one load, the home side's columns that identify a match.
 MATCH = ("team", "opponent", "match_date", "round")
 FIXTURE_COLUMNS = ("team", "opponent", "match_date", "kick_off", "round", "venue", "result", "gf", "ga")
+# Rows whose dates are not written as yyyy-MM-dd bring what ``match_date`` means along in this column.
+READ_DATE = "read_date"
 
 # Model columns and the staged columns that they come from.
 PLAYER_TEXTS = {"nomjoueur": "player", "nationalite": "nation", "position": "pos"}
@@ -72,9 +74,10 @@ def screen_fixtures(rows: DataFrame) -> DataFrame:
     def unreadable(name: str) -> Column:
         return F.col(name).isNotNull() & ~is_numeric(name)
 
+    date = F.col(READ_DATE) if READ_DATE in rows.columns else to_date("match_date")
     return rows.withColumn(
         "reason",
-        F.when(F.col("match_date").isNotNull() & to_date("match_date").isNull(), "bad_date")
+        F.when(F.col("match_date").isNotNull() & date.isNull(), "bad_date")
         .when(unreadable("gf") | unreadable("ga"), "bad_score")
         .when(is_incomplete_fixture(), "incomplete")
         .when(is_home() & ~F.col("result").isin(*CODES), "bad_result"),
@@ -88,8 +91,9 @@ def accepted(screened: DataFrame) -> DataFrame:
 
 def typed_fixtures(rows: DataFrame, load: Sequence[str] = LEAGUE_SEASON) -> DataFrame:
     """The good rows of screened fixtures with a real date and whole goals; a missing score counts as 0."""
-    types = {"match_date": F.col("match_date").try_cast("date"), "gf": to_count("gf"), "ga": to_count("ga")}
-    return accepted(rows).select("row_id", *load, *FIXTURE_COLUMNS).withColumns(types)
+    date = F.col(READ_DATE) if READ_DATE in rows.columns else F.col("match_date").try_cast("date")
+    types = {"match_date": date, "gf": to_count("gf"), "ga": to_count("ga")}
+    return accepted(rows).withColumns(types).select("row_id", *load, *FIXTURE_COLUMNS)
 
 
 def sound_fixtures(fixture_rows: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """Loading CSV files into a stored model, whether a supplier delivered them or a scrape staged them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.extraction.visits import LINK
 from touchline.functions.values import or_zero
 from touchline.loading.building import Screened
-from touchline.loading.cleaning import PLACEHOLDER_STATS, PLAYER_MEASURES
-from touchline.operators.groups import totals_by
+from touchline.loading.cleaning import PLACEHOLDER_STATS, PLAYER_MEASURES, READ_DATE, accepted, is_home
+from touchline.loading.date_layouts import DatedRows, read_dates
+from touchline.operators.groups import join_null_safe, totals_by
 from touchline.operators.ordering import number_by_place
 from touchline.plans.load import OnFault, load_model
 from touchline.plans.scrape import read_staging
@@ -17,9 +20,14 @@ from touchline.sources.csv_folder import read_csv_folder
 from touchline.sources.csv_output import CsvStore
 from touchline.sources.model import create_model
 from touchline.sources.schemas import HEADERS_BY_KIND, LEAGUE_SEASON, Headers
-from touchline.sources.staged_files import bind_records, distinct_files, parse_records, rejected_records
+from touchline.sources.staged_files import WHOLE_FILE, bind_records, distinct_files, parse_records, rejected_records
 from touchline.sources.store import Store
 
+DATE_LAYOUTS = "date_layouts"
+MATCH_SOURCES = "match_sources"
+
+_NAMED_MATCH = [*LEAGUE_SEASON, "home_team", "away_team", "date_match", "round"]
+
 
 def load_csv_folder(
     spark: SparkSession,
@@ -30,20 +38,23 @@ def load_csv_folder(
     season: str | None = None,
     headers: Headers = HEADERS_BY_KIND,
     as_scraped: bool = False,
+    date_layouts: Sequence[str] | None = None,
 ) -> Store:
     """Load the CSV files in ``folder`` into the model at ``location``.
 
     The folder is either the output of a scrape, whose lines name their league and season, or holds
     ``<league>/<season>/*.csv``. A ``league`` or ``season`` that is given replaces its subfolders.
     ``headers`` says what the files call each staged column; for ``as_scraped`` see ``read_staging``.
+    Dates are yyyy-MM-dd, unless ``date_layouts`` names the layouts to choose each file's from.
     """
     staging = CsvStore(spark, folder)
     if any(kind in staging for kind in HEADERS_BY_KIND):
         if (league, season) != (None, None):
             raise ValueError(f"{folder} holds a scrape, whose lines name their own league and season")
-        return load_staging(staging, location, on_fault, headers, as_scraped)
+        return load_staging(staging, location, on_fault, headers, as_scraped, date_layouts)
     with short_lived_tables(spark):
-        return load_deliveries(read_csv_folder(spark, folder, league, season), location, on_fault, headers)
+        deliveries = read_csv_folder(spark, folder, league, season)
+        return load_deliveries(deliveries, location, on_fault, headers, date_layouts)
 
 
 def load_staging(
@@ -52,8 +63,12 @@ def load_staging(
     on_fault: OnFault = "quarantine",
     headers: Headers = HEADERS_BY_KIND,
     as_scraped: bool = False,
+    date_layouts: Sequence[str] | None = None,
 ) -> Store:
-    """Load the two tables that a scrape has staged into the model at ``location``, with their ``null_profile``."""
+    """Load the two tables that a scrape has staged into the model at ``location``, with their ``null_profile``.
+
+    With ``date_layouts``, the teams of each league page share a layout, which ``date_layouts`` reports.
+    """
     spark = staging.spark
     lines = {kind: read_staging(staging, kind, headers, as_scraped) for kind in HEADERS_BY_KIND}
 
@@ -63,23 +78,34 @@ def load_staging(
 
     def in_scraping_order(kind: str) -> DataFrame:
         numbered = number_by_place(completed(kind, PLACEHOLDER_STATS), LINK, "row_idx", "row_id")
-        return numbered.select("row_id", *LEAGUE_SEASON, *HEADERS_BY_KIND[kind])
+        return numbered.select("row_id", "page_id", *LEAGUE_SEASON, *HEADERS_BY_KIND[kind])
 
     profile = null_profile({kind: completed(kind, {}).select(*columns) for kind, columns in HEADERS_BY_KIND.items()})
     store = create_model(spark, location)
     with short_lived_tables(spark):
-        staged = Screened.of(*concurrently(spark, in_scraping_order, ["matches", "players"]))
-        load_model(store, staged, on_fault, reports={"null_profile": profile})
+        fixtures, players = concurrently(spark, in_scraping_order, ["matches", "players"])
+        reports = {"null_profile": profile}
+        if date_layouts is not None:
+            fixtures, reports[DATE_LAYOUTS] = read_dates(fixtures, ["page_id", *LEAGUE_SEASON], date_layouts)
+        load_model(store, Screened.of(fixtures, players), on_fault, reports=reports)
     return store
 
 
 def load_deliveries(
-    deliveries: DataFrame, location: str, on_fault: OnFault = "quarantine", headers: Headers = HEADERS_BY_KIND
+    deliveries: DataFrame,
+    location: str,
+    on_fault: OnFault = "quarantine",
+    headers: Headers = HEADERS_BY_KIND,
+    date_layouts: Sequence[str] | None = None,
 ) -> Store:
     """Load a table of delivered files into the model at ``location``; a repeated delivery counts once.
 
     Beside the model and its quarantine, the store gets ``null_profile``, ``missing_columns`` and
     ``rejected_records``, and ``files`` to look up the name behind a season's ``file_id``.
+
+    With ``date_layouts``, each file of matches is read by the one that most of its dates fit. The store
+    then also gets ``date_layouts``, the choice for every such file, and ``match_sources``, the record
+    behind every match, so that the matches of a wrongly guessed file can be found.
     """
     spark = deliveries.sparkSession
     store = create_model(spark, location)
@@ -87,7 +113,7 @@ def load_deliveries(
         files = distinct_files(deliveries)
         records = materialize(parse_records(files, headers))
         numbered = number_by_place(records, ["file_id"], "record_no", "row_id")
-        rows = [bind_records(numbered, kind, PLACEHOLDER_STATS, "row_id") for kind in ("matches", "players")]
+        fixtures, players = (bind_records(numbered, kind, PLACEHOLDER_STATS, "row_id") for kind in HEADERS_BY_KIND)
         uncleaned = {kind: bind_records(records, kind).select(*columns) for kind, columns in HEADERS_BY_KIND.items()}
         reports = {
             "files": deliveries.drop("content").dropDuplicates(["file_id"]),
@@ -95,10 +121,40 @@ def load_deliveries(
             "missing_columns": missing_columns(files, headers),
             "rejected_records": rejected_records(records),
         }
-        load_model(store, Screened.of(*rows), on_fault, reports=reports)
+        if date_layouts is None:
+            staged = Screened.of(fixtures, players)
+        else:
+            fixtures, reports[DATE_LAYOUTS] = read_file_dates(fixtures, deliveries, date_layouts)
+            staged = Screened.of(fixtures, players)
+            reports[MATCH_SOURCES] = _match_sources(staged)
+        load_model(store, staged, on_fault, reports=reports)
     return store
 
 
+def read_file_dates(fixtures: DataFrame, deliveries: DataFrame, date_layouts: Sequence[str]) -> DatedRows:
+    """Choose one date layout for each delivered file of matches. The pieces of a large file vote together."""
+    files, source = deliveries.where(F.col("kind") == "matches"), ["file_id", *LEAGUE_SEASON]
+    if WHOLE_FILE not in files.columns:
+        return read_dates(fixtures, source, date_layouts, files)
+    pieces = materialize(files.select(*source, WHOLE_FILE))
+    rows, layouts = read_dates(fixtures.join(pieces, source), [WHOLE_FILE, *LEAGUE_SEASON], date_layouts, pieces)
+    return DatedRows(rows.drop(WHOLE_FILE), layouts.withColumnRenamed(WHOLE_FILE, "file_id"))
+
+
+def _match_sources(staged: Screened) -> DataFrame:
+    home_rows = accepted(staged.fixtures).where(is_home())
+    named = home_rows.withColumnsRenamed({"team": "home_team", "opponent": "away_team", READ_DATE: "date_match"})
+    return named.select(*_NAMED_MATCH, "file_id", "record_no", "date_layout")
+
+
+def sourced_matches(store: Store) -> DataFrame:
+    """Every match of the written model by its teams' names, with the file that it came from and that file's layout."""
+    names = store.read("equipe").select("idequipe", "nomequipe")
+    hosted = store.read("rencontre").join(names.toDF("idteamhome", "home_team"), "idteamhome")
+    matches = hosted.join(names.toDF("idteam__away", "away_team"), "idteam__away").select(*_NAMED_MATCH)
+    return join_null_safe(matches, store.read(MATCH_SOURCES), _NAMED_MATCH, "left").drop("record_no")
+
+
 def stored_players(store: Store) -> DataFrame:
     """Every player of the written model with their statistics, their team, and that team's number of results."""
     results = store.read("resultatmatch").groupBy("idequipe").count()

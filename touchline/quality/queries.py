@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.loading.date_layouts import infer_layouts
+from touchline.operators.groups import stack
 from touchline.quality import duplicates, integrity, profiles, reconciliation
 from touchline.sources.model import open_model
-from touchline.sources.staged_files import distinct_files, parse_records, rejected_records
+from touchline.sources.staged_files import bind_records, distinct_files, parse_records, rejected_records
 from touchline.sources.tables import read_deliveries, read_table
 
 
@@ -28,6 +30,14 @@ def rejected_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_records(parse_records(distinct_files(read_deliveries(spark, data_dir))))
 
 
+def file_date_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each delivered file of matches writes its dates, how many of them fit that, and whether it is a guess."""
+    files = read_deliveries(spark, data_dir).where("kind = 'matches'")
+    source = ["file_id", "league", "season"]
+    records = bind_records(parse_records(distinct_files(files)), "matches")
+    return infer_layouts(stack([records, files.select(*source)]), source)
+
+
 def frequent_player_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player names too common to identify anyone."""
     return profiles.frequent_player_names(read_table(spark, data_dir, "player_rows"))

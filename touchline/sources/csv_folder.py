@@ -8,7 +8,7 @@ from touchline.operators.groups import join_null_safe
 from touchline.operators.ordering import number_rows
 from touchline.runtime import MAX_FILE_BYTES, file_system, hadoop_path, materialize, size_limit
 from touchline.sources.schemas import HEADERS_BY_KIND
-from touchline.sources.staged_files import ends_inside_quotes
+from touchline.sources.staged_files import WHOLE_FILE, ends_inside_quotes
 
 RECORDS_PER_PIECE = 10_000
 
@@ -23,7 +23,8 @@ def read_csv_folder(
     A ``league`` or ``season`` that is given takes the place of its level of subfolders. A file at
     any other depth is refused, and so is a folder without files. A file's name says its kind by
     containing ``matches`` or ``players``; other files are ignored. A file too large for one task
-    becomes several deliveries with consecutive ids, each under a copy of its header.
+    becomes several deliveries with consecutive ids, each under a copy of its header. The first of
+    those ids is their ``whole_file_id``.
     """
     options = {"pathGlobFilter": f"*{{{','.join(HEADERS_BY_KIND)}}}*.csv", "recursiveFileLookup": True}
     path = F.col("_metadata.file_path").alias("path")
@@ -38,7 +39,9 @@ def read_csv_folder(
         files = files.unionByName(_in_pieces(_with_record_numbers(lines.select(path, *position, "value"))))
 
     ids = materialize(number_rows(files.select("path", "piece").orderBy("path", "piece"), "file_id"))
-    return files.join(ids, ["path", "piece"]).select("file_id", *labels, F.make_valid_utf8("content").alias("content"))
+    whole = (F.col("file_id") - F.col("piece")).alias(WHOLE_FILE)
+    content = F.make_valid_utf8("content").alias("content")
+    return files.join(ids, ["path", "piece"]).select("file_id", whole, *labels, content)
 
 
 def _labels(paths: DataFrame, folder: str, given: dict[str, str | None]) -> list[Column]:

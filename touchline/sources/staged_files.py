@@ -24,11 +24,13 @@ MISSING_VALUES = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 # RFC 4180. The quantifiers are possessive so that long fields need no backtracking or stack.
 _OPENED = r'"(?:[^"]++|"")*+'
 _QUOTED = f'{_OPENED}"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_RECORD = rf"(?!\r?\n|\z){FIELD}(?:,{FIELD})*+"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 FILE_COLUMNS = ("file_id", "kind", *LEAGUE_SEASON)
+# Deliveries that are pieces of larger files name those in this column.
+WHOLE_FILE = "whole_file_id"
 
 
 def distinct_files(deliveries: DataFrame) -> DataFrame:
@@ -120,7 +122,7 @@ def field_value(place: Column) -> Column:
 
 
 def _fields(record: Column) -> Column:
-    delimited = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    delimited = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
     return F.when(record.contains('"'), F.transform(delimited, _unquoted)).otherwise(F.split(record, ","))
 
 

@@ -43,6 +43,16 @@ def rows_at_max(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return join_null_safe(known, peaks, [*keys, value], "left_semi")
 
 
+def without_superseded(frame: DataFrame, revisions: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """The rows for whose keys ``revisions`` has none with a higher ``number``; a null number counts as 0.
+
+    While the revisions are few, Spark broadcasts their keys and the rows are not shuffled at all.
+    """
+    newest = revisions.groupBy(*(F.col(key).alias(f"_right_{key}") for key in keys)).agg(F.max(number).alias("_newest"))
+    same_keys = [F.col(key).eqNullSafe(F.col(f"_right_{key}")) for key in keys]
+    return frame.join(newest, [*same_keys, or_zero(number) < F.col("_newest")], "left_anti")
+
+
 def first_per_group(frame: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """The row of each group that comes first in ascending ``order``."""
     others = F.struct(*(name for name in frame.columns if name not in keys))

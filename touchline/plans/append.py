@@ -13,6 +13,7 @@ from touchline.operators.ordering import number_rows
 from touchline.plans.load import QUARANTINE
 from touchline.runtime import materialize
 from touchline.sources.model import count_rows, for_storage
+from touchline.sources.named_tables import commit_model
 from touchline.sources.schemas import LEAGUE_SEASON
 from touchline.sources.store import Store
 
@@ -48,4 +49,4 @@ def append_runs(store: Store, fixture_rows: DataFrame, player_rows: DataFrame, s
     team_keys = teams.agg(F.min("idequipe").alias("first_team_id"), F.max("idequipe").alias("last_team_id"))
     finished = count_rows(model, RUN, runs).select(*RUN, "teams", "players", "matches").join(team_keys, RUN, "left")
     records = {QUARANTINE: store.by_season(staged.quarantine()), FINISHED_RUNS: finished}
-    store.commit(append={**for_storage(store, model), **records}, progress=keys.note(store))
+    commit_model(store, append={**for_storage(store, model), **records}, progress=keys.note(store))

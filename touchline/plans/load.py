@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -10,27 +11,49 @@ from pyspark.sql import functions as F
 from touchline.loading.aliases import apply_aliases
 from touchline.loading.building import Screened, build_model
 from touchline.loading.cleaning import FAULTS, newest_scrape
+from touchline.loading.date_layouts import read_dates
 from touchline.loading.keys import ConsecutiveKeys, LineKeys
 from touchline.operators.groups import stack
+from touchline.plans.changes import Change, commit_changes
 from touchline.quality.integrity import require_integrity
 from touchline.runtime import materialize, materialize_all
-from touchline.sources.model import SEASON_TABLES, Model, count_rows, for_storage, stored_model, with_seasons
+from touchline.sources.model import (
+    REVISION_KEYS,
+    SEASON_TABLES,
+    Model,
+    count_rows,
+    for_storage,
+    stored_model,
+    with_seasons,
+)
+from touchline.sources.named_tables import commit_model
 from touchline.sources.schemas import LEAGUE_SEASON
 from touchline.sources.store import Store, Tables
 
 QUARANTINE = "quarantine"
 OnFault = Literal["quarantine", "skip_season", "fail"]
 
+# Other reports are replaced a season at a time. The quarantine is also appended to, so it goes by lines.
+_REPORT_KEYS = {QUARANTINE: (*LEAGUE_SEASON, "source_table", "row_id")}
+
 
 class FaultyRowsError(ValueError):
     """A strict load met rows that show a broken source. Nothing was written."""
 
 
-def screen_newest(fixture_rows: DataFrame, player_rows: DataFrame, aliases: DataFrame | None = None) -> Screened:
+def screen_newest(
+    fixture_rows: DataFrame,
+    player_rows: DataFrame,
+    aliases: DataFrame | None = None,
+    date_layouts: Sequence[str] | None = None,
+) -> Screened:
     """Screen each team's newest scrape; the older ones are superseded.
 
     ``aliases`` are applied first, so of a club scraped under two spellings only one page counts.
+    Dates are yyyy-MM-dd, unless ``date_layouts`` names the layouts to choose each scrape's from.
     """
+    if date_layouts is not None:
+        fixture_rows = read_dates(fixture_rows, ["scrape_id"], date_layouts).rows
     if aliases is not None:
         fixture_rows, player_rows = materialize_all(
             apply_aliases(fixture_rows, aliases, ["team", "opponent"]), apply_aliases(player_rows, aliases, ["team"])
@@ -69,8 +92,8 @@ def load_model(
     held = stack(store.read(table).select(*LEAGUE_SEASON) for table in SEASON_TABLES).distinct()
     if held.join(staged.loads(), list(LEAGUE_SEASON), "left_anti").isEmpty():
         model = for_storage(store, build_model(staged, LineKeys(), placeholder_stats=placeholder_stats))
-        reports = _with_other_seasons(store, reports, _offered_seasons(staged, reports))
-        store.commit(replace={**model, **reports}, verify=lambda written: require_integrity(stored_model(written)))
+        tables = {**model, **_with_other_seasons(store, reports, _offered_seasons(staged, reports))}
+        commit_model(store, replace=tables, verify=lambda written: require_integrity(stored_model(written)))
     else:
         _replace_seasons(store, staged, placeholder_stats, reports)
 
@@ -85,13 +108,13 @@ def import_model(store: Store, model: Model) -> None:
     """Copy plain model tables into a store, row for row, so that they can be changed season by season."""
     store.size_for(*model.values())
     marked = with_seasons(model)
-    store.commit(replace=for_storage(store, {table: marked[table] for table in model}))
+    commit_model(store, replace=for_storage(store, {table: marked[table] for table in model}))
 
 
 def reload_seasons(store: Store, staged: Screened) -> DataFrame:
     """Replace or add the staged league seasons, keep all other rows, and report what each season now holds.
 
-    Only the parts that hold those seasons are rewritten. No stored key is used again.
+    The rows written are in proportion to those seasons, however much else is stored. No stored key is used again.
     """
     had_teams = store.read("equipe").select(*LEAGUE_SEASON, F.lit(1).alias("teams_before"))
     _replace_seasons(store, staged, False, {QUARANTINE: staged.quarantine()})
@@ -110,12 +133,13 @@ def _replace_seasons(store: Store, staged: Screened, placeholder_stats: bool, re
     require_integrity({**new, **dimensions})
 
     loads, offered = materialize_all(staged.loads(), _offered_seasons(staged, reports))
-    parts = store.season_parts(offered)
-    reports = _with_other_seasons(store, reports, offered, parts)
-    kept = {table: store.read(table, parts).join(loads, list(LEAGUE_SEASON), "left_anti") for table in SEASON_TABLES}
-    merged = {table: rows.unionByName(new[table].select(*rows.columns)) for table, rows in kept.items()}
-    tables = {**for_storage(store, {**dimensions, **merged}), **reports}
-    store.commit(replace=tables, parts=parts, progress=keys.note(store))
+    added = for_storage(store, new)
+    changes = {table: Change(REVISION_KEYS[table], added.pop(table), loads) for table in SEASON_TABLES}
+    for name, report in reports.items():
+        if _is_seasonal(report):
+            changes[name] = Change(_REPORT_KEYS.get(name, LEAGUE_SEASON), report, offered)
+    summaries = {name: report for name, report in reports.items() if name not in changes}
+    commit_changes(store, changes, store.season_parts(offered), added, summaries, keys.note(store))
 
 
 def _is_seasonal(report: DataFrame) -> bool:
@@ -128,12 +152,12 @@ def _offered_seasons(staged: Screened, reports: Tables) -> DataFrame:
     return stack([staged.loads(), *mentions]).distinct()
 
 
-def _with_other_seasons(store: Store, reports: Tables, offered: DataFrame, parts: set[str] | None = None) -> Tables:
-    """The reports, each with what the given parts of the stored one say about the seasons that were not offered."""
+def _with_other_seasons(store: Store, reports: Tables, offered: DataFrame) -> Tables:
+    """The reports, each with what the stored one says about the seasons that were not offered."""
 
     def merged(name: str, report: DataFrame) -> DataFrame:
         if name in store:
-            report = stack([report, store.read(name, parts).join(offered, list(LEAGUE_SEASON), "left_anti")])
+            report = stack([report, store.read(name).join(offered, list(LEAGUE_SEASON), "left_anti")])
         return store.by_season(report)
 
     return {name: merged(name, report) if _is_seasonal(report) else report for name, report in reports.items()}

@@ -8,6 +8,7 @@ from touchline.plans.load import import_model
 from touchline.quality.duplicates import same_clubs
 from touchline.runtime import materialize, materialize_all
 from touchline.sources.model import SEASON_TABLES, Model, count_rows, for_storage, inherit, with_season_names
+from touchline.sources.named_tables import commit_model
 from touchline.sources.schemas import LEAGUE_SEASON
 from touchline.sources.store import Store
 
@@ -33,7 +34,7 @@ def remove_repeated_loads(model: Model, target: Store) -> DataFrame:
     inherited = inherit(model, [*_LOAD, *LEAGUE_SEASON, "kept"], mark)
     marked = dict(zip(SEASON_TABLES, materialize_all(*(inherited[table] for table in SEASON_TABLES))))
     repaired = {table: rows.where(~F.col("kept").eqNullSafe(False)) for table, rows in marked.items()}
-    target.commit(replace=for_storage(target, {**model, **repaired}))
+    commit_model(target, replace=for_storage(target, {**model, **repaired}))
 
     names = dict(zip([*_LOAD, *LEAGUE_SEASON], ["idcompetition", "idsaison", "nomcompetition", "annee"]))
     report = loads.join(count_rows(marked, _LOAD), _LOAD)

@@ -27,8 +27,8 @@ from touchline.runtime import concurrently, materialize, short_lived_tables
 from touchline.sources.csv_output import CsvStore
 from touchline.sources.schemas import HEADERS_BY_KIND, TEXT, Headers
 from touchline.sources.staged_files import MISSING_VALUES
-from touchline.sources.store import Store, empty_frame
-from touchline.sources.tables import require_columns
+from touchline.sources.store import Store
+from touchline.sources.tables import empty_frame, require_columns
 
 log = logging.getLogger(__name__)
 

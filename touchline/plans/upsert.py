@@ -11,8 +11,9 @@ from touchline.loading.cleaning import MATCH, PLAYER_MEASURES, screen_players, t
 from touchline.loading.keys import ConsecutiveKeys
 from touchline.operators.groups import first_per_group, join_null_safe, newest_first, stack
 from touchline.operators.ordering import number_rows
+from touchline.plans.changes import Change, commit_changes
 from touchline.runtime import materialize, release
-from touchline.sources.model import Model, for_storage, stored_model
+from touchline.sources.model import REVISION_KEYS, Model, for_storage, stored_model
 from touchline.sources.schemas import LEAGUE_SEASON, SQUAD
 from touchline.sources.store import Store
 
@@ -27,8 +28,8 @@ def upsert_matches(store: Store, matches: DataFrame) -> DataFrame:
     """Insert the clean ``matches`` that the model lacks and correct the scores that differ.
 
     Stored matches keep their keys. An inserted or corrected match ends with exactly two mirrored
-    results, and missing competitions, seasons and teams are added. Only the parts that change are
-    rewritten. Returns every match with the ``action`` taken on it and its score afterwards.
+    results, and missing competitions, seasons and teams are added. The rows written are in proportion
+    to those changes. Returns every match with the ``action`` taken on it and its score afterwards.
     """
     model, matches = stored_model(store), materialize(matches)
     key = [*_SEASON, *MATCH]
@@ -74,12 +75,13 @@ def _apply_changes(store: Store, changes: DataFrame) -> None:
     added["resultatmatch"] = build_match_results(number_rows(played.orderBy("row_id"), "turn"), home_key)
 
     corrected = updates.select(F.col("stored_id").alias("idmatch"))
-    outdated = model["resultatmatch"].join(corrected, "idmatch", "left_semi")
-    parts = store.season_parts(changes.select(*_SEASON).union(outdated.select(*_SEASON)))
-    kept = dict(stored_model(store, parts))
-    kept["resultatmatch"] = kept["resultatmatch"].join(corrected, "idmatch", "left_anti")
-    merged = {table: kept[table].unionByName(rows.select(*kept[table].columns)) for table, rows in added.items()}
-    store.commit(replace=for_storage(store, merged), parts=parts, progress=keys.note(store))
+    results = model["resultatmatch"].join(corrected, "idmatch", "left_semi")
+    outdated = {"resultatmatch": materialize(results.select(*REVISION_KEYS["resultatmatch"]).distinct())}
+    parts = store.season_parts(changes.select(*_SEASON).union(outdated["resultatmatch"].select(*_SEASON)))
+    added = for_storage(store, added)
+    seasonal = [table for table in added if table in REVISION_KEYS]
+    merged = {table: Change(REVISION_KEYS[table], added.pop(table), outdated.get(table)) for table in seasonal}
+    commit_changes(store, merged, parts, append=added, progress=keys.note(store))
 
 
 def _teams_for(inserts: DataFrame, model: Model, keys: ConsecutiveKeys) -> tuple[DataFrame, dict[str, DataFrame]]:

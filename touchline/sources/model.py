@@ -8,9 +8,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from touchline.operators.groups import totals_by
-from touchline.sources.schemas import LEAGUE_SEASON, MODEL_SCHEMAS, TEXT
+from touchline.sources.schemas import LEAGUE_SEASON, MODEL_SCHEMAS, PRIMARY_KEYS, TEXT
 from touchline.sources.store import Store
 from touchline.sources.tables import read_table
 
@@ -27,6 +28,10 @@ SEASON_TABLES = {
     "resultatmatch": "results",
 }
 
+# What a merge replaces as one: a row, but both results of a match together.
+REVISION_KEYS = {table: [*LEAGUE_SEASON, PRIMARY_KEYS[table]] for table in SEASON_TABLES}
+REVISION_KEYS["resultatmatch"] = [*LEAGUE_SEASON, "idmatch"]
+
 
 class LazyModel(Mapping[str, DataFrame]):
     """A model that opens a table when it is first used, so that no other table's files are listed."""
@@ -70,13 +75,16 @@ def open_model(spark: SparkSession, location: str, competition: str | None = Non
     return LazyModel(narrowed)
 
 
+def stored_schema(table: str) -> StructType:
+    """A table's columns in a store."""
+    marks = LEAGUE_SEASON if table in SEASON_TABLES else ()
+    return StructType([*MODEL_SCHEMAS[table], *(StructField(name, TEXT) for name in marks)])
+
+
 def create_model(spark: SparkSession, location: str) -> Store:
     """Open the store at ``location``, creating the seven tables unless they exist."""
-    schemas = {table: schema[:] for table, schema in MODEL_SCHEMAS.items()}
-    for table in SEASON_TABLES:
-        schemas[table].add("league", TEXT).add("season", TEXT)
     store = Store(spark, location)
-    store.create(schemas)
+    store.create({table: stored_schema(table) for table in MODEL_SCHEMAS})
     return store
 
 
@@ -87,12 +95,8 @@ def stored_model(store: Store, parts: Collection[str] | None = None) -> Model:
 
 def for_storage(store: Store, model: Model) -> dict[str, DataFrame]:
     """The given tables as a store holds them: declared columns, league, season and part."""
-    return {
-        table: store.by_season(frame.select(*MODEL_SCHEMAS[table].names, *LEAGUE_SEASON))
-        if table in SEASON_TABLES
-        else frame.select(*MODEL_SCHEMAS[table].names)
-        for table, frame in model.items()
-    }
+    declared = {table: frame.select(*stored_schema(table).names) for table, frame in model.items()}
+    return {table: store.by_season(rows) if table in SEASON_TABLES else rows for table, rows in declared.items()}
 
 
 def with_season_names(frame: DataFrame, model: Model, competition_id: str, season_id: str) -> DataFrame:

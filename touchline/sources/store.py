@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.operators.groups import join_null_safe, rows_at_max, stack
+from touchline.operators.groups import join_null_safe, stack, without_superseded
 from touchline.runtime import (
     MAX_BUCKET_BYTES,
     concurrently,
@@ -37,13 +37,14 @@ from touchline.runtime import (
     scratch_folder,
     size_limit,
 )
+from touchline.sources.tables import empty_frame
 
 log = logging.getLogger(__name__)
 
 PART = "part"
 # In a table with keys: the mark of a row which says that its key has no rows any more.
 REMOVED = "_removed"
-_REVISION = "_revision"
+REVISION = "_revision"
 _ATTEMPT = re.compile("[0-9]{8}-[0-9a-f]{8}")
 _CORES_PER_BUCKET = 16
 _MOST_FOLDERS_PER_PART = 64
@@ -109,13 +110,12 @@ class Store:
         entry = self._manifest["tables"][table]
         schema, folders = StructType.fromJson(entry["schema"]), self.folders(table, parts)
         rows = self._scan(schema, folders) if folders else empty_frame(self.spark, schema)
-        if among is not None and folders:
-            rows = _matching(rows, among)
+        rows = _matching(rows, among) if among and folders else rows
         if not entry.get("keys"):
             return rows
-        if len(entry["folders"]) > len(dict(entry["folders"])):
-            rows = rows_at_max(rows.fillna({_REVISION: 0}), entry["keys"], _REVISION)
-        return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(_REVISION, REMOVED)
+        if later := revising_folders(folders):
+            rows = without_superseded(rows, rows if among else self._scan(schema, later), entry["keys"], REVISION)
+        return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(REVISION, REMOVED)
 
     def written_after(self, version: int) -> Store:
         """A view for reading only the folders that later versions have added."""
@@ -206,7 +206,7 @@ class Store:
 
     def _as_revision(self, rows: DataFrame) -> DataFrame:
         marked = rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False))
-        return marked.withColumn(_REVISION, F.lit(self.version + 1))
+        return marked.withColumn(REVISION, F.lit(self.version + 1))
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
@@ -280,6 +280,6 @@ def _matching(rows: DataFrame, among: DataFrame) -> DataFrame:
     return join_null_safe(rows, among.distinct(), among.columns, "left_semi")
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that the optimizer knows to be empty."""
-    return spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+def revising_folders(folders: Sequence[str]) -> list[str]:
+    """All but the first folder of each part. Only they can supersede a row."""
+    return sorted(set(folders) - set({folder.rpartition("/")[2]: folder for folder in reversed(folders)}.values()))

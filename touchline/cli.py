@@ -1,4 +1,4 @@
-"""The command line: run a ready-made query, one analysis, your own SQL, a scrape, or a load of CSV files."""
+"""The command line: run a ready-made query, one analysis, your own SQL, a scrape or a load, or publish a model."""
 
 from __future__ import annotations
 
@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.analyses.dashboard import ALL_TEAMS, Dashboard
 from touchline.catalog import AREAS, all_queries, queries_of
 from touchline.extraction.rules import DEFAULT_RULES, SiteRules
+from touchline.functions.dates import COMMON_LAYOUTS
 from touchline.plans.file_load import load_csv_folder
 from touchline.plans.load import OnFault, season_counts
 from touchline.plans.scrape import scrape_to_staging
+from touchline.quality.profiles import published_columns
 from touchline.runtime import build_session
 from touchline.sources.csv_output import write_csv
 from touchline.sources.model import open_model, run_sql
+from touchline.sources.named_tables import publish_model
 from touchline.sources.schemas import HEADERS_BY_KIND
 from touchline.sources.tables import read_pages
 
@@ -78,10 +81,15 @@ def _load_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         kind: {name: renamed.get(label, label) for name, label in usual.items()}
         for kind, usual in HEADERS_BY_KIND.items()
     }
-    given = {name: getattr(options, name) for name in ("on_fault", "league", "season", "as_scraped")}
+    given = {name: getattr(options, name) for name in ("on_fault", "league", "season", "as_scraped", "date_layouts")}
     return season_counts(load_csv_folder(spark, options.folder, options.model, headers=headers, **given))
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    publish_model(spark, options.model, options.namespace)
+    return published_columns(spark, options.namespace)
+
+
 def _parser() -> argparse.ArgumentParser:
     result = argparse.ArgumentParser(add_help=False)
     target = result.add_mutually_exclusive_group()
@@ -138,5 +146,17 @@ def _parser() -> argparse.ArgumentParser:
     )
     load.add_argument("--as-scraped", action="store_true", help="in a scrape, keep NA as text and read Age_Age as Age")
     load.add_argument("--on-fault", choices=get_args(OnFault), default="quarantine")
+    dates = load.add_mutually_exclusive_group()
+    dates.add_argument(
+        "--date-layouts", nargs="+", metavar="LAYOUT", help="such as dd/MM/yyyy; each file gets its best fit"
+    )
+    dates.add_argument(
+        "--infer-dates", dest="date_layouts", action="store_const", const=COMMON_LAYOUTS, help="try the common layouts"
+    )
     load.set_defaults(action=_load_csv)
+
+    publish = commands.add_parser("publish", help="name a model's tables in the session's catalog", parents=[result])
+    publish.add_argument("model", help="a loaded model")
+    publish.add_argument("namespace")
+    publish.set_defaults(action=_publish)
     return parser

@@ -4,6 +4,8 @@ A job writes to ``output``, by default a new folder under ``spark.checkpoint.dir
 its rows or a report on what it wrote. The data folder itself is never changed.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,12 @@ from touchline.analyses.dashboard import ALL_TEAMS, Dashboard
 from touchline.extraction import visits
 from touchline.loading.building import Screened
 from touchline.loading.cleaning import clean_matches
-from touchline.plans import append, chain, export, file_load, load, repair, scrape, upsert
+from touchline.plans import append, chain, export, file_load, integrity_repair, load, repair, scrape, upsert
+from touchline.quality.profiles import published_columns
 from touchline.runtime import materialize, scratch_folder, short_lived_tables
 from touchline.sources.csv_output import CsvStore
-from touchline.sources.model import create_model, open_model
+from touchline.sources.model import SEASON_TABLES, create_model, open_model
+from touchline.sources.named_tables import publish_model
 from touchline.sources.schemas import LEAGUE_SEASON
 from touchline.sources.store import Store, publish
 from touchline.sources.tables import read_as_delivered, read_deliveries, read_pages, read_table
@@ -119,6 +123,19 @@ def reload_seasons(spark: SparkSession, data_dir: str, output: str | None = None
         return keep(load.reload_seasons(store, _screened(spark, data_dir)))
 
 
+def publish_model_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Publish a copy of the stored model by name and reload it; return its columns as SQL sees them at both stages."""
+    store, namespace = _model_store(spark, output), namespace or f"model_{uuid.uuid4().hex}"
+    load.import_model(store, open_model(spark, data_dir))
+    publish_model(spark, store.location, namespace)
+    with short_lived_tables(spark) as keep:
+        stored = materialize(published_columns(spark, namespace).select(F.lit("stored").alias("stage"), "*"))
+        load.reload_seasons(store, _screened(spark, data_dir))
+        return keep(stored.union(published_columns(spark, namespace, SEASON_TABLES).select(F.lit("reloaded"), "*")))
+
+
 def resume_append_loads(
     spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 2
 ) -> DataFrame:
@@ -163,6 +180,12 @@ def merge_duplicate_teams(spark: SparkSession, data_dir: str, output: str | None
         return keep(repair.merge_duplicate_teams(model, aliases, _model_store(spark, output)))
 
 
+def repair_model_integrity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the stored model without orphaned rows or odd result labels, and return the rows removed or changed."""
+    with short_lived_tables(spark) as keep:
+        return keep(integrity_repair.repair_integrity(open_model(spark, data_dir), _model_store(spark, output)))
+
+
 def dashboard_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the ten analyses for all teams as CSV, and return their chart series."""
     return team_dashboard(spark, data_dir, output, ALL_TEAMS)

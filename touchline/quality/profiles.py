@@ -1,15 +1,15 @@
-"""What the staged inputs lack, measured before any cleaning."""
+"""What tables lack: the staged inputs before any cleaning, and a model as other tools see it."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.values import or_zero
 from touchline.loading.cleaning import FIXTURE_COLUMNS, REQUIRED_PLAYER_COLUMNS
 from touchline.operators.groups import join_null_safe, rows_of, stack
 from touchline.runtime import materialize
-from touchline.sources.schemas import HEADERS_BY_KIND, Headers
+from touchline.sources.schemas import HEADERS_BY_KIND, MODEL_SCHEMAS, Headers
 from touchline.sources.staged_files import FILE_COLUMNS, field_value, for_kind, split_files, split_records
 
 
@@ -37,6 +37,20 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(profile(name, table) for name, table in tables.items())
 
 
+def published_columns(spark: SparkSession, namespace: str, tables: Iterable[str] = MODEL_SCHEMAS) -> DataFrame:
+    """The place, type, rows and nulls of each declared column, read through a model's published names alone."""
+
+    def described(table: str) -> DataFrame:
+        rows = spark.table(f"`{namespace}`.{table}")
+        rows = rows.select(*rows.columns[: len(MODEL_SCHEMAS[table])])
+        place = F.array_position(F.lit(rows.columns), F.col("column_name")).cast("int")
+        data_type = F.element_at(F.lit([name for _, name in rows.dtypes]), place)
+        figures = [place.alias("column_no"), data_type.alias("data_type"), "row_count", "null_count"]
+        return null_profile({table: rows}).select("table_name", "column_name", *figures)
+
+    return stack(map(described, tables))
+
+
 def missing_columns(files: DataFrame, headers: Headers = HEADERS_BY_KIND) -> DataFrame:
     """One row per file and column that the load needs but the file's header lacks."""
     missing = F.array_except(for_kind(required_headers(headers)), F.coalesce("header", F.array()))

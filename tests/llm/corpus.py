@@ -1,6 +1,7 @@
 """Small corpora for the tests. All of their words are made up."""
 
 import random
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -44,3 +45,9 @@ def smallest_in_component(nodes, links) -> dict:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_columns(rows: DataFrame) -> list[str]:
+    """The columns that enter each shuffle of the plan."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)

@@ -1,14 +1,18 @@
 import html
 import random
 import re
+from functools import reduce
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.corpus import physical_plan, prose, table, with_clashing_columns
+from tests.llm.corpus import physical_plan, prose, shuffled_columns, table, with_clashing_columns
 from tests.support import assert_rows, table_rows
 from touchline.llm import queries
+from touchline.llm.article import ArticleFinder
 from touchline.llm.main_text import extract_main_text, infer_wrappers
-from touchline.llm.wrappers import from_bytes
+from touchline.llm.page_tokens import read_page
+from touchline.llm.wrappers import finished, from_bytes, generalise, to_bytes
 
 PAGES = "page_id long, url string, html string"
 
@@ -54,6 +58,80 @@ def made_up_page(layout: str, seed: int) -> tuple[str, str]:
     return LAYOUTS[layout].format(**parts), "\n".join([title, lead, *others])
 
 
+def articles_of(site: list[str]) -> list[str]:
+    """What one wrapper, learnt from all these pages, finds in each."""
+    wrapper = reduce(generalise, (from_bytes(to_bytes(read_page(markup)[0])) for markup in site))
+    finder = ArticleFinder(from_bytes(to_bytes(finished(wrapper))))
+    return ["\n".join(finder.article(*read_page(markup))) for markup in site]
+
+
+def assert_only_the_article_stays(template: str, pages: int, wordings: int = 1) -> None:
+    """In a template, {0} to {3} are the article. The other fields and all fixed text must go."""
+    site, expected = [], []
+    for number in range(pages):
+        draw = random.Random(number)
+        article = [prose(draw, words) for words in (5, 14, 50, 40)]
+        comments = "".join(f"<article><b>{prose(draw, 1)}</b><p>{prose(draw, 60)}</article>" for _ in range(number % 9))
+        teasers = "".join(f"<div class=t><a href=/>{prose(draw, 4)}</a><p>{prose(draw, 20)}</div>" for _ in range(6))
+        advert = prose(random.Random(-1 - number % wordings), 12)
+        site.append(template.format(*article, comments=comments, teasers=teasers, advert=advert, other=prose(draw, 30)))
+        expected.append("\n".join(article))
+    assert articles_of(site) == expected
+
+
+@pytest.mark.parametrize("pages", [1, 20])
+@pytest.mark.parametrize(
+    "template",
+    [
+        '<div class="content has-sidebar"><article><h2>{0}</h2><p>{1}<p>{2}<p>{3}</article>@</div>',
+        '<div class="content sidebar-left"><article><h2>{0}</h2><p>{1}<p>{2}<p>{3}</article>@</div>',
+        '<h1>{0}</h1><div class="content sidebar-left"><p>{1}<p>{2}<p>{3}</p></div>@',
+        '<main><h1>{0}</h1><div class="ad-supported"><p>{1}<p>{2}<p>{3}</p></div></main>@',
+        "<form><div><h2>{0}</h2><p>{1}<p>{2}<p>{3}</div>@</form>",
+        '<form><div id="nav-push"><div><h2>{0}</h2><p>{1}<p>{2}<p>{3}</div>@</div></form>',
+        '<article><h1>{0}</h1><p>{1}</p><section id="market-share"><p>{2}</section><p>{3}</article>@',
+        '<div><h1>{0}</h1><section id="intro"><p>{1}<p>{2}</section><section id="ad-markets"><p>{3}</section></div>@',
+        '<article><h1>{0}</h1><h2 id="related-work">{1}</h2><p>{2}<p>{3}</p>@</article>',
+        "<article><header><h1>{0}</h1><p>7 May</p><p>{1}</p></header><p>{2}<p>{3}</article>@",
+        '<article><h1>{0}</h1><p>{1}<pre><code><span class="hljs-comment">{2}</span></code></pre><p>{3}</article>@',
+        '<article class="post category-social"><h2>{0}</h2><p>{1}<p>{2}<p>{3}</article>@',
+    ],
+)
+def test_a_name_alone_deletes_no_article_text_while_comments_and_sidebars_go(template, pages):
+    around = "<section id=comments>{comments}</section><div class=sidebar>{other}</div><div id=related>{teasers}</div>"
+    assert_only_the_article_stays(template.replace("@", around), pages)
+
+
+@pytest.mark.parametrize("wordings, pages", [(2, 20), (25, 500), (100, 500), (400, 2000)])
+def test_a_box_goes_in_any_number_of_wordings_that_keep_coming_back(wordings, pages):
+    assert_only_the_article_stays("<div><h1>{0}</h1><p>{1}<div class=q>{advert}</div><p>{2}<p>{3}", pages, wordings)
+
+
+@pytest.mark.parametrize("siblings", [6, 60, 3000])
+def test_a_constant_box_goes_among_any_number_of_siblings(siblings):
+    site, expected = [], []
+    for number in range(6):
+        draw = random.Random(number)
+        texts = [prose(draw, 6) for _ in range(siblings + 3 * number)]
+        boxes = [f'<div class="{"ab"[at % 2] if at % 3 else f"own{at}"}">{text}</div>' for at, text in enumerate(texts)]
+        adverts = [box + "<div class=q>Join us.</div>" * (at % 4 == 1) for at, box in enumerate(boxes)]
+        site.append(f"<div>{''.join(adverts)}</div>")
+        expected.append("\n".join(texts))
+    assert articles_of(site) == expected
+
+
+@pytest.mark.parametrize("levels", [1, 58, 5000])
+def test_depth_changes_nothing(levels):
+    inner = "<h1>{0}</h1><p>{1}<aside><div><p>{other}</div></aside><p>{2}<div class=q><p>{advert}</div><p>{3}"
+    assert_only_the_article_stays("<div>" * levels + inner, pages=3)
+
+
+def test_only_the_wrapper_can_tell_an_unnamed_advert_from_the_article():
+    site, articles = zip(*(made_up_page("opaque", seed) for seed in range(200)))
+    assert articles_of(site) == list(articles)
+    assert not any(articles_of([markup]) == [article] for markup, article in zip(site, articles))
+
+
 def test_mismatches_become_slots_repeats_and_options(spark):
     markup = [
         "<div>Books of</div><div>Ann</div><div class=b>A</div>",
@@ -61,7 +139,7 @@ def test_mismatches_become_slots_repeats_and_options(spark):
         "<div>Books of</div><div>Cy</div><div class=b>D</div><div class=b>E</div><div class=b>F</div>",
     ]
     pages = table(spark, PAGES, [(n, f"http://u@Shop.example:80/{n}", page) for n, page in enumerate(markup)])
-    ((host, wrapper),) = infer_wrappers(pages.repartition(40)).collect()
+    ((host, wrapper),) = infer_wrappers(pages.repartition(40)).table.select("host", "wrapper").collect()
     expression = "<div>CONSTANT</div><div>#TEXT</div>(<section>#TEXT</section>)?(<div>#TEXT</div>)+"
     assert (host, str(from_bytes(wrapper))) == ("shop.example", expression)
 
@@ -71,7 +149,7 @@ def test_articles_of_different_sites(spark, as_if_large, max_broadcast_bytes):
     made = [(n, f"https://{layout}.example/{n}", *made_up_page(layout, n)) for layout in LAYOUTS for n in range(25)]
     pages = table(spark, PAGES, [row[:3] for row in made]).repartition(3)
     extracted = extract_main_text(pages, max_broadcast_bytes=max_broadcast_bytes)
-    assert ("Broadcast" in physical_plan(extracted)) == bool(max_broadcast_bytes)
+    assert ("SortMergeJoin" not in physical_plan(extracted)) == bool(max_broadcast_bytes)
     assert_rows(extracted, [(seed, url, text) for seed, url, _, text in made])
 
 
@@ -87,7 +165,25 @@ def test_every_layout_of_a_host_with_very_many_is_learnt(spark):
         expected.append((n, "\n".join([title, *body])))
     rows += [(n + 240, "https://small.example/", markup) for n, _, markup in rows[:4]]
     expected += [(n + 240, text) for n, text in expected[:4]]
-    assert_rows(extract_main_text(table(spark, PAGES, rows).repartition(3)).drop("url"), expected)
+    # No other page has this layout, so its title and its boxes are known only from those most like it.
+    rows[9] = (*rows[9][:2], f'{rows[9][2]}<div class="one-off"><a href="/">Home</a></div>')
+    pages = table(spark, PAGES, rows)
+    wrappers = infer_wrappers(pages.repartition(3))
+    assert wrappers.table.count() == 60 + 1
+    assert_rows(infer_wrappers(pages.orderBy(F.rand(1)).coalesce(1)).table, wrappers.table)
+    assert_rows(extract_main_text(pages, wrappers).drop("url"), expected)
+
+
+def test_markup_and_pages_without_a_host_cross_no_shuffle_and_a_hot_host_is_sliced(spark, as_if_large):
+    urls = [[None, "https://hot.example/", f"https://site{n // 30}.example/"][n % 3] for n in range(600)]
+    made = [(n, url, *made_up_page("opaque" if url else "semantic", n)) for n, url in enumerate(urls)]
+    extracted = extract_main_text(table(spark, PAGES, [row[:3] for row in made]), max_broadcast_bytes=0)
+    assert ["blocks#" in columns for columns in shuffled_columns(extracted)] == [True, False]
+    assert not any("html#" in columns for columns in shuffled_columns(extracted))
+    found = extracted.withColumn("task", F.spark_partition_id()).collect()
+    assert_rows([(row.page_id, row.text) for row in found], [(n, text) for n, _, _, text in made])
+    tasks = {url: {row.task for row in found if row.url == url} for url in (None, "https://hot.example/")}
+    assert len(tasks["https://hot.example/"]) == 4 and not set.intersection(*tasks.values())
 
 
 def test_query_gives_the_article_elements(spark, sample):

@@ -1,126 +1,232 @@
-"""Which slots of a wrapper hold the article, judged by what they held on all pages of the host."""
+"""Which blocks of a page are its article, judged by what their slots of the wrapper held on all pages.
 
-from collections.abc import Iterator
+The article is the smallest element that holds most of the text which is no link and differs from
+page to page. Furniture, menus and constant boxes inside it are left out. Class names only raise a
+suspicion: an element that turns out to hold the article, or to read like part of it, is cleared.
+"""
+
+from __future__ import annotations
+
+import re
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from touchline.llm.page_tokens import ARTICLE, BANNER, FURNITURE, MAIN, is_prose
+from touchline.llm.page_tokens import ARTICLE, BANNER, DOUBTFUL, FURNITURE, HEADINGS, MAIN, SUSPECT, is_prose
 from touchline.llm.wrappers import GROUP, TEXT, Pattern, align
 
 # How much more text counts in an element that is marked as the main one or that holds the headline.
 _EMPHASIS = 5
 _DOMINANT_SHARE = 0.6
 _MENU_LINK_SHARE = 0.6
+# The share of an element's text that must vary, outside links and records, for it to read like an article.
+_PROSE_SHARE = 0.75
 # With less varying text than this for each constant character, the pages are copies and show no template.
 _LEAST_VARIETY = 0.15
+# A suspect is the article's frame if it holds this many times the text around it, which counts as a line at least.
+_FRAME_ODDS = 2
+_LINE_CHARS = 40
+# What tells a lead paragraph from a date or a byline: it ends like a sentence, or runs to a dozen words.
+_SENTENCE = re.compile(r"""(?:\S+ ){2}.*[.!?…]["'”’»)]*$|.*[。！？]$|(?:\S+ ){11}""")
 
 
 class _Content(NamedTuple):
-    """Characters in and below a pattern over all pages, without those in furniture."""
+    """The characters that a mean page has in and below an element, and its marks, without those in furniture.
 
-    varying: int
-    constant: int
-    linked: int
-    has_headline: bool
-    has_main: bool
-    is_furniture: bool = False
+    *Records* are boxes that repeat with a structure of their own, as comments and teasers do.
+    """
 
+    varying: float = 0
+    constant: float = 0
+    linked: float = 0
+    in_headings: float = 0
+    in_records: float = 0
+    headlines: int = 0
+    mains: int = 0
 
-class ArticleFinder:
-    """Picks the article's blocks from pages that are aligned with one wrapper.
 
-    The article is the smallest element that holds most of the text which is no link and differs from
-    page to page. Furniture, menus and constant boxes inside it are left out.
+@dataclass(slots=True, eq=False)
+class _Part:
+    """A ``node`` of the page with its ``twin`` in the wrapper, which is the node itself if there is none.
+
+    ``inner`` is what it holds, and ``content`` what it adds to its parent: next to nothing if it is furniture.
+    ``suspect`` is the outermost uncleared suspect below it with most ``at_stake``, the text that clearing would add.
     """
 
+    node: Pattern
+    twin: Pattern
+    mains_above: int = 0
+    children: list[_Part] = field(default_factory=list)
+    inner: _Content = _Content()
+    content: _Content = _Content()
+    is_furniture: bool = False
+    is_frame: bool = False
+    suspect: _Part | None = None
+    at_stake: float = 0
+
+
+class ArticleFinder:
+    """Picks the article's blocks from pages that are aligned with one wrapper."""
+
     def __init__(self, wrapper: Pattern):
         self.wrapper = wrapper
-        self.contents = {}
-        self.page_chars = wrapper.unlinked_chars() / wrapper.pages
-        whole = _appraise(wrapper, self.page_chars, self.contents)
-        self.trusts_constants = whole.varying >= _LEAST_VARIETY * whole.constant
-
-    def blocks(self, page: Pattern) -> list[int]:
-        """The numbers of the page's blocks that belong to its article, in page order."""
-        node, model, heading = page, self.wrapper, []
-        while node.label[1] != ARTICLE and (at := self._dominant(parts := self._parts(node, model))) is not None:
-            if not self._content(parts[at][1]).has_headline:
-                heading = [part for part in parts[:at] if self._content(part[1]).has_headline][-1:] or heading
-            node, model = parts[at]
-        return sorted(block for part in [*heading, (node, model)] for block in self._kept_blocks(*part))
-
-    def _dominant(self, parts: list[tuple[Pattern, Pattern]]) -> int | None:
-        """The place of the one sibling that holds the article's body, unless the siblings together are that body."""
-        weights = [self._weight(twin) for _, twin in parts]
-        if max(weights, default=0) <= _DOMINANT_SHARE * sum(weights):
-            return None
-        at = weights.index(max(weights))
-        best, twin = parts[at]
-        is_paragraph = [child.label for child in twin.children] == [TEXT]
-        has_likes = sum(part.label == best.label for part, _ in parts) > 1
-        in_series = has_likes and (twin.repeated or is_paragraph or best.label[2] or best.label[0] == "section")
-        is_marked = self._content(twin).has_headline or self._content(twin).has_main
-        amid_prose = not is_marked and any(
-            weight and part.label == GROUP and not self._content(other).has_headline
-            for weight, (part, other) in zip(weights, parts)
-        )
-        return None if in_series or amid_prose or best.label in (GROUP, TEXT) else at
-
-    def _parts(self, node: Pattern, model: Pattern) -> list[tuple[Pattern, Pattern]]:
-        """The children of a page's element, each with its counterpart in the wrapper, or else with itself."""
-        runs = align(model.children, node.children)
-        return [(child, twins[0] if twins else child) for twins, children in runs for child in children]
-
-    def _content(self, model: Pattern) -> _Content:
-        return self.contents.get(model) or _appraise(model, self.page_chars, {})
-
-    def _own_text(self, content: _Content) -> int:
-        return content.varying + (0 if self.trusts_constants else content.constant)
-
-    def _weight(self, model: Pattern) -> float:
-        content = self._content(model)
-        return self._own_text(content) / model.pages * _EMPHASIS ** (content.has_headline + content.has_main)
-
-    def _kept_blocks(self, node: Pattern, model: Pattern, around: frozenset[str] = frozenset()) -> Iterator[int]:
-        """``around`` has the tags and roles of the kept elements that enclose this one."""
-        tag, role, _ = node.label
-        content = self._content(model)
-        if content.is_furniture or (role == ARTICLE and ARTICLE in around):
-            if role == BANNER and (content.has_headline or ARTICLE in around):
-                yield from (block for headline in _headlines(node) for block in _all_blocks(headline))
-            return
+        self.page_chars = (wrapper.chars - wrapper.link_chars) / wrapper.pages
+        self.template = {checksum for node in wrapper.nodes() if node.is_constant for checksum in node.checksums}
+
+    def article(self, page: Pattern, blocks: Sequence[str]) -> list[str]:
+        """Those of the page's ``blocks`` that belong to its article, in page order."""
+        parts = self._aligned(page)
+        self._appraise(parts)
+        if _clear_frames(parts[0]):
+            self._appraise(parts)
+        whole = parts[0].content
+        constants_count = whole.varying < _LEAST_VARIETY * whole.constant
+        body, heading = parts[0], []
+        while body.node.label[1] != ARTICLE and (at := _dominant(body.children, constants_count)) is not None:
+            if not body.children[at].content.headlines:
+                heading = [part for part in body.children[:at] if part.content.headlines][-1:] or heading
+            body = body.children[at]
+        return [blocks[number] for number in sorted(_kept_blocks([*heading, body], blocks, constants_count))]
+
+    def _aligned(self, page: Pattern) -> list[_Part]:
+        """All parts of the page, parents before children, with the content of the texts filled in."""
+        parts = [_Part(page, self.wrapper)]
+        for part in parts:
+            mains = part.mains_above + (part.node.label[1] in (MAIN, ARTICLE))
+            for twins, nodes in align(part.twin.children, part.node.children) if part.node.children else ():
+                part.children += [_Part(node, twins[0] if twins else node, mains) for node in nodes]
+            parts += part.children
+        texts = [part for part in parts if part.node.label == TEXT]
+        uses = Counter(text.twin for text in texts)
+        for text in texts:
+            slot, shares = text.twin, text.twin.pages * uses[text.twin]
+            plain = (slot.chars - slot.link_chars) / shares
+            # A text in a place that only this page has is known by its wording.
+            is_constant = slot.is_constant or (slot.pages == 1 and self.template.issuperset(slot.checksums))
+            varying, constant = (0, plain) if is_constant else (plain, 0)
+            text.content = _Content(varying, constant, slot.link_chars / shares)
+        return parts
+
+    def _appraise(self, parts: list[_Part]) -> None:
+        for part in reversed(parts):
+            tag, role, _ = part.node.label
+            if part.node.label == TEXT:
+                continue
+            inner = _Content(*map(sum, zip(*(child.content for child in part.children))))
+            if tag in HEADINGS:
+                inner = inner._replace(in_headings=inner.varying, headlines=tag == "h1" and inner.varying > 0)
+            elif _is_record(part):
+                inner = inner._replace(in_records=inner.varying)
+            if role in (MAIN, ARTICLE):
+                inner = inner._replace(mains=inner.mains + 1)
+            part.inner = part.content = inner
+            suspects = [child if _is_suspect(child) else child.suspect for child in part.children]
+            part.suspect = max(filter(None, suspects), key=lambda suspect: suspect.at_stake, default=None)
+            part.is_furniture = bool(role) and self._is_furniture(part)
+            if _is_suspect(part):
+                below = part.suspect.at_stake if part.suspect else 0
+                part.at_stake = inner.varying - inner.in_records * (1 - 1 / _EMPHASIS) + below
+            elif part.is_furniture:
+                part.suspect = None
+            if part.is_furniture:
+                # A banner's heading is the site's name unless it changes from page to page.
+                headlines = (node for node in part.twin.nodes() if node.label[0] == "h1") if role == BANNER else ()
+                part.content = _Content(headlines=inner.headlines and any(map(_varies, headlines)))
+
+    def _is_furniture(self, part: _Part) -> bool:
+        (tag, role, _), inner = part.node.label, part.inner
+        holds_article = inner.headlines and (inner.mains or 2 * inner.varying > self.page_chars)
+        if role == DOUBTFUL and (tag == "section" or tag in HEADINGS or part.twin.pages > 1):
+            own = inner.varying - inner.in_records
+            # A heading may well be the same in every article.
+            is_subheading = tag in HEADINGS and not inner.linked and not part.node.label[2]
+            holds_article |= is_subheading or own > _PROSE_SHARE * (inner.varying + inner.constant + inner.linked)
+        return role in (FURNITURE, BANNER, SUSPECT, DOUBTFUL) and not (holds_article or part.is_frame)
+
+
+def _is_suspect(part: _Part) -> bool:
+    return part.is_furniture and part.node.label[1] in (SUSPECT, DOUBTFUL)
+
+
+def _is_record(part: _Part) -> bool:
+    return part.twin.repeated and part.node.label[0] in ("div", "article", "li") and not _is_paragraph(part)
+
+
+def _is_paragraph(part: _Part) -> bool:
+    return [child.label for child in part.twin.children] == [TEXT]
+
+
+def _varies(pattern: Pattern) -> bool:
+    return any(node.wordings > 1 for node in pattern.nodes())
+
+
+def _clear_frames(page: _Part) -> bool:
+    """Mark the suspects, one inside the other, without which the page would lose its article. True if there are any."""
+    part, around, mains = page, 0, 0
+    while suspect := part.suspect:
+        around, mains = around + part.inner.varying - part.inner.in_headings, mains + part.inner.mains
+        has_rival = mains > suspect.mains_above
+        outweighs = suspect.at_stake > _FRAME_ODDS * max(around, _LINE_CHARS)
+        if suspect.inner.mains:
+            suspect.is_frame = outweighs or (not has_rival and suspect.at_stake * _FRAME_ODDS > around)
+        else:
+            suspect.is_frame = outweighs and not has_rival
+        if not suspect.is_frame:
+            break
+        part = suspect
+    return part is not page
+
+
+def _own_text(part: _Part, constants_count: bool) -> float:
+    return part.content.varying + constants_count * part.content.constant
+
+
+def _dominant(siblings: list[_Part], constants_count: bool) -> int | None:
+    """The place of the one sibling that holds the article's body, unless the siblings together are that body."""
+    marks = [bool(part.content.headlines) + bool(part.content.mains) for part in siblings]
+    weights = [_own_text(part, constants_count) * _EMPHASIS**mark for part, mark in zip(siblings, marks)]
+    if max(weights, default=0) <= _DOMINANT_SHARE * sum(weights):
+        return None
+    at = weights.index(max(weights))
+    best, label = siblings[at], siblings[at].node.label
+    has_likes = sum(part.node.label == label for part in siblings) > 1
+    in_series = has_likes and (best.twin.repeated or _is_paragraph(best) or label[2])
+    beside = [part for weight, part in zip(weights, siblings) if weight and part is not best]
+    in_sections = label[0] == "section" and any(part.node.label[0] == "section" for part in beside)
+    amid_prose = any(part.node.label == GROUP and not part.content.headlines for part in beside)
+    goes_on = in_series or (in_sections and (has_likes or not marks[at])) or (amid_prose and not marks[at])
+    return None if goes_on or label in (GROUP, TEXT) else at
+
+
+def _kept_blocks(chosen: list[_Part], blocks: Sequence[str], constants_count: bool) -> Iterator[int]:
+    """Each part waits with the tags and roles of the kept elements ``around`` it."""
+    waiting = [(part, frozenset()) for part in chosen]
+    while waiting:
+        part, around = waiting.pop()
+        (tag, role, _), content, own = part.node.label, part.content, _own_text(part, constants_count)
+        if part.is_furniture or (role == ARTICLE and ARTICLE in around):
+            if role == BANNER and (content.headlines or ARTICLE in around):
+                yield from _title_and_lead(part, blocks)
+            continue
         # Running text is never template, however often it recurs, and a table stays or goes as a whole.
-        is_box = not (is_prose(node) or node.label == GROUP or tag.startswith("h") or "table" in around)
-        is_menu = content.linked > _MENU_LINK_SHARE * (content.linked + self._own_text(content))
-        if is_box and not content.has_headline and (not self._own_text(content) or (is_menu and not role)):
-            return
-        yield from node.blocks or ()
-        for part in self._parts(node, model):
-            yield from self._kept_blocks(*part, around | {tag, role})
-
-
-def _appraise(node: Pattern, page_chars: float, contents: dict[Pattern, _Content]) -> _Content:
-    """Enter the content of a pattern and of all below it. ``page_chars`` is the unlinked text of a mean page."""
-    tag, role, _ = node.label
-    own = node.chars - node.link_chars
-    below = [_appraise(child, page_chars, contents) for child in node.children]
-    varying, constant, linked, headlines, mains, _ = map(sum, zip((0, 0, node.link_chars, 0, 0, 0), *below))
-    varying, constant = (varying, constant + own) if node.is_constant else (varying + own, constant)
-    content = _Content(varying, constant, linked, headlines > 0 or (tag == "h1" and varying > 0), mains > 0)
-    # A form or a "with-sidebar" around the headline and most of the text is layout, whatever its name suggests.
-    is_layout = content.has_headline and (mains or 2 * varying > page_chars * node.pages)
-    if role in (MAIN, ARTICLE):
-        content = content._replace(has_main=True)
-    elif role in (FURNITURE, BANNER) and not is_layout:
-        # A banner's heading is the site's name unless it changes from page to page.
-        titles_page = role == BANNER and content.has_headline and any(h1.varies for h1 in _headlines(node))
-        content = _Content(0, 0, 0, titles_page, False, is_furniture=True)
-    contents[node] = content
-    return content
-
-
-def _headlines(node: Pattern) -> list[Pattern]:
-    return [node] if node.label[0] == "h1" else [found for child in node.children for found in _headlines(child)]
-
-
-def _all_blocks(node: Pattern) -> list[int]:
-    return node.blocks or [block for child in node.children for block in _all_blocks(child)]
+        is_box = not (is_prose(part.node) or part.node.label == GROUP or tag.startswith("h") or "table" in around)
+        is_menu = content.linked > _MENU_LINK_SHARE * (content.linked + own)
+        if not is_box or content.headlines or (own and (role or not is_menu)):
+            yield from part.node.blocks
+            waiting += [(child, around | {tag, role}) for child in part.children]
+
+
+def _title_and_lead(banner: _Part, blocks: Sequence[str]) -> Iterator[int]:
+    """What the article's own header adds to it: headings, and sentences that differ from page to page."""
+    waiting = list(banner.children)
+    while waiting:
+        part = waiting.pop()
+        if part.is_furniture and part.node.label[1] != BANNER:
+            continue
+        if part.node.label[0] == "h1" or (part.node.label[0] in HEADINGS and part.content.varying):
+            yield from (number for node in part.node.nodes() for number in node.blocks)
+        elif part.node.label == TEXT and part.content.varying > part.content.linked:
+            yield from (number for number in part.node.blocks if _SENTENCE.match(blocks[number]))
+        else:
+            waiting += part.children

@@ -1,27 +1,41 @@
 """The main text of web pages, by wrappers that are inferred from the pages of each host.
 
-Every task aligns the pages that it reads into one wrapper per host, and those small wrappers are
-aligned with each other up a tree. So all pages teach their wrapper, and no host lands in one task.
-A host with more layouts than one wrapper holds gets a further wrapper for each, in a second pass.
+Learning reduces every page to its pattern, without the texts. A host's distinct patterns are aligned a
+few at a time, and the results with each other up a tree whose shape follows from their content alone.
+So all pages teach a wrapper, no host lands in one task, and neither order nor partitioning matters.
+A host with more layouts than one wrapper should hold gets one for each family of similar layouts.
 """
 
-import hashlib
-from collections.abc import Callable, Iterator
-from functools import reduce
+from dataclasses import dataclass
+from functools import lru_cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.article import ArticleFinder
-from touchline.llm.page_tokens import FURNITURE, is_prose, read_page
-from touchline.llm.rows import unpacked
-from touchline.llm.wrappers import GROUP, Pattern, from_bytes, generalise, to_bytes
-from touchline.runtime import materialize, release
+from touchline.llm.layout_families import box_paths, split_families
+from touchline.llm.page_tokens import read_page
+from touchline.llm.rows import per_text, unpacked
+from touchline.llm.wrappers import finished, from_bytes, generalise, to_bytes
+from touchline.operators.key_filter import KeyFilter
+from touchline.runtime import materialize, short_lived_tables
 
-_HOSTS_IN_MEMORY = 256
-_FAN_IN = 32
-_MAX_WRAPPER_SIZE = 1500
+_WRAPPERS_IN_MEMORY = 256
+_FAN_IN = 64
+# Pages that are shuffled to their wrappers go in slices of at most this share of them all.
+_SLICES = 1000
+
+
+@dataclass(frozen=True)
+class Wrappers:
+    """``table`` has a ``wrapper``, which ``wrappers.from_bytes`` makes printable, per ``host`` and ``family``.
+
+    It also counts the ``pages`` of each. ``moves`` gives the families of the layouts of divided hosts.
+    """
+
+    table: DataFrame
+    moves: DataFrame
 
 
 def host_of(url: Column | str) -> Column:
@@ -30,44 +44,23 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
-def infer_wrappers(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """One row per ``host`` with its ``wrapper``, which ``wrappers.from_bytes`` turns into a printable expression.
+def infer_wrappers(
+    pages: DataFrame, max_rare_paths: int = 1500, url_column: str = "url", html_column: str = "html"
+) -> Wrappers:
+    """Learn the wrappers of all hosts from all their pages. Copies of a page teach no more than one of them.
 
-    If that wrapper overflowed, each layout that several of the host's pages have gets a row too, as ``host/layout``.
+    A host is divided once it has over ``max_rare_paths`` kinds of boxes that most of its layouts lack.
     """
-    known = pages.select(host_of(url_column).alias("host"), F.col(html_column).cast("binary").alias("html")).dropna()
-    wrappers = _aligned(known, _widened)
-    crowded = materialize(wrappers.where(_holds(lambda wrapper: wrapper.overflowed)).select("host"))
-    if not crowded.isEmpty():
-        by_layout = known.join(crowded, "host", "left_semi").withColumn("host", _layout_key(F.col("html")))
-        hosts, layouts = wrappers, _aligned(by_layout, generalise)
-        wrappers = materialize(hosts.union(layouts.where(_holds(lambda wrapper: wrapper.pages > 1))))
-        release(hosts, layouts)
-    release(crowded)
-    return wrappers
-
-
-def _aligned(known: DataFrame, widen: Callable[[Pattern, Pattern], Pattern]) -> DataFrame:
-    @F.arrow_udf("binary")
-    def merged(groups: pa.Array) -> pa.Array:
-        wrappers = (reduce(widen, map(from_bytes, group.as_py())) for group in groups)
-        return pa.array(map(to_bytes, wrappers), pa.binary())
-
-    partial = known.mapInArrow(lambda batches: _wrappers_of_task(batches, widen), "host string, wrapper binary")
-    wrappers = partial = materialize(partial.withColumn("branch", F.spark_partition_id()))
-    branches = 1 + max(partial.agg(F.max("branch")).first()[0] or 0, 1)
-    while branches > 1:
-        siblings = wrappers.groupBy("host", F.floor(F.col("branch") / _FAN_IN).alias("branch"))
-        wrappers = siblings.agg(merged(F.sort_array(F.collect_list("wrapper"))).alias("wrapper"))
-        branches = -(-branches // _FAN_IN)
-    wrappers = materialize(wrappers.drop("branch"))
-    release(partial)
-    return wrappers
+    known = pages.select(host_of(url_column).alias("host"), F.col(html_column).alias("html")).dropna()
+    with short_lived_tables(pages.sparkSession) as keep:
+        patterns = materialize(_parsed(known, with_blocks=False).drop("blocks"))
+        moves = keep(split_families(patterns, max_rare_paths))
+        return Wrappers(keep(_aligned(_in_families(patterns, moves))), moves)
 
 
 def extract_main_text(
     pages: DataFrame,
-    wrappers: DataFrame | None = None,
+    wrappers: Wrappers | None = None,
     max_broadcast_bytes: int = 32 << 20,
     url_column: str = "url",
     html_column: str = "html",
@@ -76,92 +69,92 @@ def extract_main_text(
     """Every input row with the text of its article in place of its markup.
 
     Blocks are joined by one line feed, with references decoded and white space made single spaces.
-    A page that is null, empty or has no article gives an empty text. One without a host, or whose
-    host has no wrapper, is judged alone. Repeated rows each get a row, other columns pass through
-    unless named like ``text_column``, and an empty table gives an empty result.
+    Pages of any length, depth and width are read whole. A page that is null, empty or has no article
+    gives an empty text. One without a host, or whose host has no wrapper, is judged alone. Repeated
+    rows each get a row, other columns pass through unless named like ``text_column``, and an empty
+    table gives an empty result.
 
     ``wrappers`` default to those inferred from ``pages``. Up to ``max_broadcast_bytes`` they are sent
-    to the pages; beyond that the pages are shuffled to them, and adaptive execution splits large hosts.
+    to the pages. Beyond that the pages' patterns and text blocks are shuffled to them, those of a
+    large host in many slices. Markup is never shuffled, and nor is a page without a host.
     """
-    if wrappers is None:
-        wrappers = infer_wrappers(pages, url_column, html_column)
-    layouts = wrappers.where(F.col("host").contains("/")).select("host", "wrapper").toDF("layout", "own_wrapper")
-    crowded = layouts.select(F.substring_index("layout", "/", 1).alias("host"), F.lit(True).alias("crowded")).distinct()
-    has_layouts = not layouts.isEmpty()
-    if (wrappers.agg(F.sum(F.length("wrapper") + F.length("host"))).first()[0] or 0) <= max_broadcast_bytes:
-        wrappers, layouts, crowded = map(F.broadcast, (wrappers, layouts, crowded))
-
-    @F.arrow_udf("string")
-    def article(markup: pa.Array, stored: pa.Array) -> pa.Array:
-        finders = {}
-        texts = [_article(html.as_py(), wrapper.as_py(), finders) for html, wrapper in zip(markup, stored)]
-        return pa.array(texts, pa.string())
-
+    wrappers = wrappers or infer_wrappers(pages, url_column=url_column, html_column=html_column)
     others = F.struct(*(pages[f"`{name}`"] for name in pages.drop(html_column).columns))
-    rows = pages.select(others.alias("row"), host_of(url_column).alias("host"), F.col(html_column).alias("html"))
-    markup, rows = F.col("html").cast("binary"), rows.join(wrappers, "host", "left")
-    if has_layouts:
-        rows = rows.join(crowded, "host", "left").withColumn("layout", _layout_key(F.when(F.col("crowded"), markup)))
-        rows = rows.join(layouts, "layout", "left").withColumn("wrapper", F.coalesce("own_wrapper", "wrapper"))
-    return unpacked(rows.withColumn("text", article(markup, "wrapper")), {text_column: F.col("text")})
-
+    rows = pages.select(others, host_of(url_column), F.xxhash64(url_column), html_column)
+    rows = rows.toDF("row", "host", "lot", "html")
+    hosted, alone = rows.where(F.col("host").isNotNull()), rows.where(F.col("host").isNull())
+    divided = KeyFilter(wrappers.moves.select("family").distinct())
+    if divided.size:
+        hosted = hosted.withColumn("family", F.xxhash64("host"))
+        moved = _in_families(_parsed(divided.admitted(hosted)), wrappers.moves)
+        parsed = _parsed(divided.refused(hosted)).unionByName(moved)
+    else:
+        parsed = _parsed(hosted)
+    paired = _with_wrappers(parsed, wrappers.table, max_broadcast_bytes)
+    if not alone.isEmpty():
+        paired = paired.unionByName(_parsed(alone), allowMissingColumns=True)
+    return unpacked(paired.withColumn("text", _article()), {text_column: F.col("text")})
+
+
+def _parsed(pages: DataFrame, with_blocks: bool = True) -> DataFrame:
+    """Replace ``html`` by ``pattern``, ``blocks`` and ``paths``, and add the ``layout`` and the host's ``family``."""
+
+    def parse(markup: bytes) -> tuple:
+        page, blocks = read_page(markup.decode(errors="replace"))
+        return to_bytes(page), blocks if with_blocks else None, box_paths(page)
+
+    parts = per_text(parse, "struct<pattern: binary, blocks: array<string>, paths: array<long>>", "html")
+    opened = pages.withColumn("html", parts).select("*", "html.*").drop("html")
+    return opened.withColumns({"family": F.xxhash64("host"), "layout": F.xxhash64("host", "paths")})
+
+
+def _in_families(pages: DataFrame, moves: DataFrame) -> DataFrame:
+    moved = pages.join(moves.drop("family"), "layout", "left")
+    return moved.withColumn("family", F.coalesce("new_family", "family")).drop("new_family")
+
+
+def _aligned(patterns: DataFrame) -> DataFrame:
+    sizes = materialize(patterns.groupBy("family").agg(F.min("host").alias("host"), F.count("*").alias("pages")))
+    branch = F.pmod(F.xxhash64("pattern"), "pages").alias("branch")
+    leaves = patterns.join(sizes.drop("host"), "family").select("family", branch, F.col("pattern").alias("wrapper"))
+    wrappers, branches = leaves, sizes.agg(F.max("pages")).first()[0] or 1
+    while branches:
+        branches = 0 if branches <= _FAN_IN else -(-branches // _FAN_IN)
+        siblings = wrappers.groupBy("family", F.floor(F.col("branch") / _FAN_IN).alias("branch"))
+        wrappers = siblings.agg(_merged(F.sort_array(F.collect_set("wrapper")), is_last=not branches).alias("wrapper"))
+    return sizes.join(wrappers.drop("branch"), "family")
+
+
+def _merged(siblings: Column, is_last: bool) -> Column:
+    @F.arrow_udf("binary")
+    def merged(groups: pa.Array) -> pa.Array:
+        wrappers = (reduce(generalise, map(from_bytes, group.as_py())) for group in groups)
+        return pa.array(map(to_bytes, map(finished, wrappers) if is_last else wrappers), pa.binary())
 
-def _holds(condition: Callable[[Pattern], bool]) -> Column:
-    @F.arrow_udf("boolean")
-    def holds(stored: pa.Array) -> pa.Array:
-        return pa.array([condition(from_bytes(wrapper.as_py())) for wrapper in stored], pa.bool_())
+    return merged(siblings)
 
-    return holds("wrapper")
 
+def _with_wrappers(pages: DataFrame, wrappers: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+    size, all_pages = wrappers.agg(F.sum(F.length("wrapper")), F.sum("pages")).first()
+    if (size or 0) <= max_broadcast_bytes:
+        return pages.join(F.broadcast(wrappers.select("family", "wrapper")), "family", "left")
+    sliced = wrappers.withColumn("slices", F.ceil(F.col("pages") * _SLICES / all_pages))
+    # Fewer families than there are slices can fill more than one.
+    large = F.broadcast(sliced.where(F.col("slices") > 1).select("family", "slices"))
+    salt = F.pmod(F.xxhash64("lot", "pattern"), F.coalesce("slices", F.lit(1)))
+    copies = sliced.select("family", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("salt"), "wrapper")
+    return pages.join(large, "family", "left").withColumn("salt", salt).join(copies, ["family", "salt"], "left")
 
-def _layout_key(markup: Column) -> Column:
-    """``host/layout``, where pages have one layout if they nest the same kinds of boxes, however many of each."""
 
+def _article() -> Column:
     @F.arrow_udf("string")
-    def layout(pages: pa.Array) -> pa.Array:
-        paths = (set(_box_paths(read_page((html.as_py() or b"").decode(errors="replace"))[0])) for html in pages)
-        return pa.array([hashlib.sha256(repr(sorted(found)).encode()).hexdigest() for found in paths], pa.string())
-
-    return F.concat("host", F.lit("/"), layout(markup))
-
-
-def _box_paths(node: Pattern, above: tuple = ()) -> list[tuple]:
-    """The labels on the way down to each box and headline. Furniture counts only if it holds a headline."""
-    is_box = node.label[0] == "h1" or not (node.label == GROUP or is_prose(node))
-    path = (*above, node.label) if is_box else above
-    paths = [path, *(found for child in node.children for found in _box_paths(child, path))]
-    return [] if node.label[1] == FURNITURE and all(found[-1][0] != "h1" for found in paths) else paths
-
-
-def _wrappers_of_task(
-    batches: Iterator[pa.RecordBatch], widen: Callable[[Pattern, Pattern], Pattern]
-) -> Iterator[pa.RecordBatch]:
-    wrappers = {}
-
-    def flush() -> pa.RecordBatch:
-        hosts, stored = list(wrappers), [to_bytes(wrapper) for wrapper in wrappers.values()]
-        wrappers.clear()
-        return pa.record_batch({"host": pa.array(hosts, pa.string()), "wrapper": pa.array(stored, pa.binary())})
-
-    for batch in batches:
-        for host, html in zip(batch["host"].to_pylist(), batch["html"]):
-            page, _ = read_page(html.as_py().decode(errors="replace"))
-            wrappers[host] = widen(wrappers[host], page) if host in wrappers else page
-            if len(wrappers) > _HOSTS_IN_MEMORY:
-                yield flush()
-    yield flush()
-
+    def article(patterns: pa.Array, texts: pa.Array, wrappers: pa.Array) -> pa.Array:
+        finder_of = lru_cache(_WRAPPERS_IN_MEMORY)(lambda stored: ArticleFinder(from_bytes(stored)))
 
-def _widened(wrapper: Pattern, other: Pattern) -> Pattern:
-    """A full wrapper goes on learning about the parts that it has. Any others are left to those of the layouts."""
-    return generalise(wrapper, other, may_grow=wrapper.size() <= _MAX_WRAPPER_SIZE)
+        def text(pattern: bytes, blocks: list[str], wrapper: bytes | None) -> str:
+            return "\n".join(finder_of(wrapper or pattern).article(from_bytes(pattern), blocks))
 
+        pages = zip(patterns, texts, wrappers)
+        return pa.array([text(*(value.as_py() for value in page)) for page in pages], pa.string())
 
-def _article(html: bytes | None, wrapper: bytes | None, finders: dict[bytes, ArticleFinder]) -> str:
-    page, blocks = read_page((html or b"").decode(errors="replace"))
-    if wrapper and wrapper not in finders:
-        if len(finders) > _HOSTS_IN_MEMORY:
-            finders.clear()
-        finders[wrapper] = ArticleFinder(from_bytes(wrapper))
-    finder = finders[wrapper] if wrapper else ArticleFinder(page)
-    return "\n".join(blocks[number] for number in finder.blocks(page))
+    return article("pattern", "blocks", "wrapper")

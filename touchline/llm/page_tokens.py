@@ -4,16 +4,19 @@ Only block-level tags shape the pattern. Inline markup is read through, so a blo
 """
 
 import re
-import zlib
 from collections import Counter
 from itertools import groupby
 
+import xxhash
+
 from touchline.functions.entities import unescape
 from touchline.functions.markup import ATTRIBUTES
 from touchline.llm.wrappers import GROUP, TEXT, Pattern, any_order, fold_repeats
 
 # What the markup itself says that an element is for.
 FURNITURE, BANNER, MAIN, ARTICLE = "furniture", "banner", "main", "article"
+# What its names only hint at: that it is likely furniture, or just possibly. The wrapper has the last word on these.
+SUSPECT, DOUBTFUL = "suspect", "doubtful"
 
 _TOKEN = re.compile(
     r"(?is)<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"
@@ -26,12 +29,14 @@ _GENERATED_NAME = re.compile(r"[0-9][A-Za-z]")
 _INVISIBLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 
 # HTML elements by their part in a page.
-_PROSE = set("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PROSE = HEADINGS | set("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
 _BOXES = set("address center details div fieldset hgroup section summary table td th tr".split())
 _BREAKS = set("body br head hr html tbody tfoot thead".split())
 _CONTROLS = set("audio button canvas object select svg video".split())
 _VOID = set("area base col embed img input link meta source track wbr".split())
-_ROLE_OF_TAG = dict.fromkeys("aside dialog footer form menu nav template".split(), FURNITURE) | {
+_ROLE_OF_TAG = dict.fromkeys("aside dialog footer menu nav template".split(), FURNITURE) | {
+    "form": SUSPECT,
     "header": BANNER,
     "main": MAIN,
     "article": ARTICLE,
@@ -41,19 +46,22 @@ _BLOCKS = _PROSE | _BOXES | _ROLE_OF_TAG.keys()
 _CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _CLOSES["tr"] = {"td", "th", "tr"}
 
-# Words in class names, ids and ARIA roles that sites commonly give to what surrounds an article.
-_FURNITURE_WORDS = set(
+# The ARIA roles of what surrounds an article.
+_FURNITURE_ROLES = set("alert alertdialog complementary contentinfo dialog menu menubar navigation search".split())
+# Words in class names and ids: of reader comments, of other furniture, and those that an article's parts have too.
+_COMMENT_WORDS = {"comment", "comments", "replies"}
+_SUSPECT_WORDS = set(
     """
-    ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright dialog foot footer gdpr menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget
+    ad ads advert adverts advertisement advertising breadcrumb breadcrumbs consent cookie cookies footer gdpr nav navbar
+    navigation newsletter pager pagination popup promo sidebar signup sponsor sponsored subscribe toolbar topbar
     """.split()
 )
+_DOUBTFUL_WORDS = set(
+    "alert banner copyright dialog foot menu modal notice related reply share sharing social widget".split()
+)
 _BANNER_WORDS = {"header", "masthead"}
-
-# Elements nested deeper than this become siblings, as they do in browsers.
-_MAX_DEPTH = 60
+# A name such as "has-sidebar" or "comments-open" describes the page, and not the element that bears it.
+_STATE_WORDS = set("closed disabled enabled free has no open with without".split())
 
 
 def read_page(html: str) -> tuple[Pattern, list[str]]:
@@ -82,7 +90,7 @@ class _Reader:
         self.blocks = []
         self.open = [Pattern(GROUP)]
         self.open_tags = Counter()
-        self.pieces, self.link_chars, self.in_link = [], 0, False
+        self.pieces, self.link_chars, self.in_link, self.in_code = [], 0, False, False
         # The inline element whose text is being skipped, once for each time that it is open.
         self.muted = []
 
@@ -94,9 +102,9 @@ class _Reader:
     def start_tag(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
-            while self.open[-1].label[0] in ("p", *_CLOSES.get(tag, ())) or len(self.open) > _MAX_DEPTH:
+            while self.open[-1].label[0] in ("p", *_CLOSES.get(tag, ())):
                 self._close()
-            self.open.append(Pattern(_label(tag, attributes)))
+            self.open.append(Pattern(_label(tag, attributes, self._is_code())))
             self.open_tags[tag] += 1
         elif tag in _BREAKS:
             self._end_block()
@@ -105,7 +113,9 @@ class _Reader:
         elif self.muted:
             self.muted += [tag] * (tag == self.muted[0])
         elif tag not in _VOID and not attributes.endswith("/"):
-            self.muted += [tag] * (tag in _CONTROLS or _label(tag, attributes)[1] == FURNITURE)
+            role = _label(tag, attributes, self._is_code())[1]
+            self.muted += [tag] * (tag in _CONTROLS or role in (FURNITURE, SUSPECT))
+            self.in_code |= tag == "code"
 
     def end_tag(self, tag: str) -> None:
         if tag in _BLOCKS or tag in _BREAKS:
@@ -118,6 +128,8 @@ class _Reader:
             self.in_link = False
         elif self.muted and tag == self.muted[0]:
             self.muted.pop()
+        elif tag == "code":
+            self.in_code = False
 
     def finish(self) -> Pattern:
         self._end_block()
@@ -125,19 +137,22 @@ class _Reader:
             self._close()
         return _folded(self.open[0])
 
+    def _is_code(self) -> bool:
+        return self.in_code or self.open_tags["pre"] > 0
+
     def _close(self) -> None:
         element = self.open.pop()
         tag, _, names = element.label
         self.open_tags[tag] -= 1
-        if tag in ("ul", "ol") and len(element.children) > 1 and not element.unlinked_chars():
+        if tag in ("ul", "ol") and len(element.children) > 1 and element.chars == element.link_chars:
             element.label = tag, FURNITURE, names
-        self.open[-1].children.append(_folded(element))
+        self.open[-1].adopt(_folded(element))
 
     def _end_block(self) -> None:
         if self.pieces and (text := " ".join(unescape("".join(self.pieces)).split())):
-            slot = Pattern(TEXT, chars=len(text), link_chars=min(self.link_chars, len(text)))
-            slot.variants, slot.blocks = {zlib.crc32(text.encode())}, [len(self.blocks)]
-            self.open[-1].children.append(slot)
+            slot = Pattern(TEXT, chars=len(text), link_chars=min(self.link_chars, len(text)), wordings=1, sightings=1)
+            slot.checksums, slot.blocks = [xxhash.xxh32_intdigest(text.encode())], [len(self.blocks)]
+            self.open[-1].adopt(slot)
             self.blocks.append(text)
         self.pieces, self.link_chars = [], 0
 
@@ -150,19 +165,40 @@ def _folded(element: Pattern) -> Pattern:
     return element
 
 
-def _label(tag: str, attributes: str) -> tuple[str, str, str]:
+def _label(tag: str, attributes: str, is_code: bool) -> tuple[str, str, str]:
+    """In code, class names tell the parts of a program and not those of the page."""
     role = _ROLE_OF_TAG.get(tag, "")
     if not attributes:
         return tag, role, ""
     values = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    words = {word.lower() for name in names if not _GENERATED_NAME.search(name) for word in _NAME_WORD.findall(name)}
-    if words & _FURNITURE_WORDS or "hidden" in values or _INVISIBLE.search(values.get("style", "")):
+    classes, stated = values.get("class", "").split(), values.get("role", "")
+    if "hidden" in values or stated in _FURNITURE_ROLES or _INVISIBLE.search(values.get("style", "")):
         role = FURNITURE
-    elif words & _BANNER_WORDS and tag not in _PROSE:
-        role = BANNER
-    elif values.get("role") in (MAIN, ARTICLE):
-        role = values["role"]
-    # Names with digits, and the ids of running text, mostly belong to one page and not to its template.
-    lasting = values.get("class", "").split() if tag in _PROSE else names
+    elif stated in (MAIN, ARTICLE, BANNER):
+        role = stated
+    if role not in (FURNITURE, MAIN) and not is_code:
+        hint = _hint(tag, classes, values.get("id", ""))
+        role = (role or hint) if hint == DOUBTFUL else (hint or role)
+    # Numbers in names, and the ids of running text, mostly belong to one page and not to its template.
+    lasting = classes if tag in _PROSE else [*classes, *values.get("id", "").split(), *stated.split()]
     return tag, role, " ".join(sorted({re.sub(r"[-_][0-9]+$", "", name) for name in lasting}))
+
+
+def _hint(tag: str, classes: list[str], element_id: str) -> str:
+    """The role that an element's names suggest, if any."""
+    words, id_words = {word for name in classes for word in _words_of(name)}, _words_of(element_id)
+    # The id of a heading or a section is usually its title, which may hold any word.
+    is_title = tag in HEADINGS or (tag == "section" and len(id_words) > 1 and not id_words & _COMMENT_WORDS)
+    words |= set() if is_title else id_words
+    if words & _COMMENT_WORDS:
+        return FURNITURE
+    if words & _SUSPECT_WORDS:
+        return SUSPECT
+    if words & _DOUBTFUL_WORDS or id_words & (_COMMENT_WORDS | _SUSPECT_WORDS | _DOUBTFUL_WORDS):
+        return DOUBTFUL
+    return BANNER if words & _BANNER_WORDS and tag not in _PROSE else ""
+
+
+def _words_of(name: str) -> set[str]:
+    words = set() if _GENERATED_NAME.search(name) else set(map(str.lower, _NAME_WORD.findall(name)))
+    return set() if words & _STATE_WORDS else words

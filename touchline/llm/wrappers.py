@@ -3,15 +3,18 @@
 A wrapper starts as the expression of one page and is aligned with one more at a time. Where the
 texts differ it gets a text slot. Where the tags differ, the surplus element either repeats its
 neighbour, which becomes a repeated group, or becomes an optional group. Expressions are held as
-trees, so that a group always spans whole elements.
+trees, so that a group always spans whole elements. Nothing here recurses, so they may have any depth.
 """
 
 from __future__ import annotations
 
 import json
 import zlib
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cache
 
 # Labels are (tag, role, class names). These two stand for no element of the page.
 TEXT = ("#text", "", "")
@@ -20,19 +23,21 @@ GROUP = ("#group", "", "")
 # Two bare elements of these kinds may look alike and still be different parts of the layout.
 _LAYOUT_TAGS = {"#text", "#group", "div", "section", "table", "td", "tr"}
 _MIN_LAYOUT_RUN = 5
-_MAX_SIBLINGS = 48
-_MAX_VARIANTS = 24
-_SIGHTINGS_PER_VARIANT = 3
+_SIGHTINGS_PER_WORDING = 3
+# A slot keeps this many of its smallest checksums, which tell how many there are (Bar-Yossef et al., 2002).
+_SKETCH_SIZE = 128
+_CHECKSUMS = 2**32
+
+Runs = list[tuple[list["Pattern"], list["Pattern"]]]
 
 
 @dataclass(slots=True, eq=False)
 class Pattern:
-    """An element, a group or a text, with what the ``pages`` that have it showed.
+    """An element, a group or a text, with the ``chars`` and ``link_chars`` that the ``pages`` which have it showed.
 
-    A text counts its ``chars`` and ``link_chars``. While it is one of a few wordings, ``variants``
-    holds their checksums and ``sightings`` how often a page showed one; after that it is a free slot.
-    In the pattern of a single page, ``blocks`` holds the numbers of the text blocks that it matched.
-    A pattern has ``overflowed`` if widening it, or any below it, left parts out or lumped siblings together.
+    A text also knows how many different ``wordings`` it had, from their ``checksums``, and in
+    ``sightings`` how often a page showed one. In the pattern of a single page, ``blocks`` holds the
+    numbers of the text blocks that it matched.
     """
 
     label: tuple[str, str, str]
@@ -42,66 +47,50 @@ class Pattern:
     pages: int = 1
     chars: int = 0
     link_chars: int = 0
-    variants: set[int] | None = None
-    sightings: int = 1
-    overflowed: bool = False
-    blocks: list[int] | None = None
+    wordings: int = 0
+    sightings: int = 0
+    checksums: Sequence[int] = ()
+    blocks: Sequence[int] = ()
 
     @property
     def is_constant(self) -> bool:
-        """Whether this text is part of the template: the same on two pages, or one of a few wordings on many."""
-        return self.variants is not None and self.sightings + 1 >= _SIGHTINGS_PER_VARIANT * len(self.variants)
-
-    @property
-    def varies(self) -> bool:
-        """Whether two different wordings have been seen in any text of this pattern."""
-        return len(self.variants or ()) != 1 if self.label == TEXT else any(child.varies for child in self.children)
-
-    def size(self) -> int:
-        return 1 + sum(child.size() for child in self.children)
+        """Whether this text is part of the template: the same on two pages, or in wordings that keep coming back."""
+        return 0 < _SIGHTINGS_PER_WORDING * self.wordings <= self.sightings + 1
 
-    def all_chars(self) -> int:
-        return self.chars + sum(child.all_chars() for child in self.children)
+    def adopt(self, child: Pattern) -> None:
+        self.children.append(child)
+        self.chars += child.chars
+        self.link_chars += child.link_chars
 
-    def unlinked_chars(self) -> int:
-        return self.chars - self.link_chars + sum(child.unlinked_chars() for child in self.children)
+    def nodes(self) -> list[Pattern]:
+        """This pattern and all below it, level by level."""
+        found = [self]
+        for node in found:
+            found += node.children
+        return found
 
     def __str__(self) -> str:
-        tag, inner = self.label[0], "".join(map(str, self.children))
-        if self.label == TEXT:
-            inner = "CONSTANT" if self.is_constant else "#TEXT"
-        elif self.label != GROUP:
-            inner = f"<{tag}>{inner}</{tag}>"
-        quantifier = ["", "?", "+", "*"][self.optional + 2 * self.repeated]
-        return f"({inner}){quantifier}" if quantifier else inner
-
-
-def generalise(pattern: Pattern, other: Pattern, same_pages: bool = False, may_grow: bool = True) -> Pattern:
-    """Widen ``pattern`` until it also matches what ``other`` does, whose parts it takes over if it ``may_grow``."""
-    pattern.optional |= other.optional
-    pattern.repeated |= other.repeated
-    pattern.pages = max(pattern.pages, other.pages) if same_pages else pattern.pages + other.pages
-    if pattern.label == TEXT:
-        _merge_texts(pattern, other)
-        return pattern
-    children = []
-    for own, others in align(pattern.children, other.children):
-        if own and others:
-            children.append(generalise(_repeat(own), _repeat(others), same_pages, may_grow))
-        elif own or may_grow:
-            children.append(_repeat(own or others))
-            children[-1].optional = True
-        else:
-            pattern.overflowed = True
-    if other.overflowed or len(children) > _MAX_SIBLINGS or any(child.overflowed for child in children):
-        pattern.overflowed = True
-    if pattern.label == GROUP and pattern.repeated:
-        children.sort(key=lambda member: member.label)
-    pattern.children = children if len(children) <= _MAX_SIBLINGS else [any_order(children, keep_names=False)]
+        written = {}
+        for node in reversed(self.nodes()):
+            tag, inner = node.label[0], "".join(map(written.pop, node.children))
+            if node.label == TEXT:
+                inner = "CONSTANT" if node.is_constant else "#TEXT"
+            elif node.label != GROUP:
+                inner = f"<{tag}>{inner}</{tag}>"
+            quantifier = ["", "?", "+", "*"][node.optional + 2 * node.repeated]
+            written[node] = f"({inner}){quantifier}" if quantifier else inner
+        return written[self]
+
+
+def generalise(pattern: Pattern, other: Pattern, same_pages: bool = False) -> Pattern:
+    """Widen ``pattern`` until it also matches what ``other`` does, whose parts it takes over."""
+    merges = [(pattern, other, same_pages)]
+    while merges:
+        merges += reversed(_absorb(*merges.pop()))
     return pattern
 
 
-def align(left: list[Pattern], right: list[Pattern]) -> list[tuple[list[Pattern], list[Pattern]]]:
+def align(left: list[Pattern], right: list[Pattern]) -> Runs:
     """Divide two rows of siblings into corresponding runs. A run of several repeats; an empty one is a gap."""
     if [node.label for node in left] == [node.label for node in right]:
         return [([one], [other]) for one, other in zip(left, right)]
@@ -109,7 +98,8 @@ def align(left: list[Pattern], right: list[Pattern]) -> list[tuple[list[Pattern]
     for own, others in _best_pairing(left, right):
         # A surplus element that looks like its neighbour is one more turn of the same group.
         if runs and not all((own, others, *runs[-1])) and _repeats((runs[-1][0] or runs[-1][1])[0], (own or others)[0]):
-            runs[-1] = (runs[-1][0] + own, runs[-1][1] + others)
+            runs[-1][0].extend(own)
+            runs[-1][1].extend(others)
         else:
             runs.append((own, others))
     return runs
@@ -125,81 +115,140 @@ def fold_repeats(siblings: list[Pattern]) -> list[Pattern]:
             runs[-1].append(node)
         else:
             runs.append([node])
-    folded = [node for run in runs for node in (run if len(run) < _MIN_LAYOUT_RUN else [_repeat(run)])]
-    return folded if len(folded) <= _MAX_SIBLINGS else [any_order(folded, keep_names=False)]
+    return [node for run in runs for node in (run if len(run) < _MIN_LAYOUT_RUN else [_repeat(run)])]
 
 
-def any_order(siblings: list[Pattern], keep_names: bool = True) -> Pattern:
+def any_order(siblings: list[Pattern]) -> Pattern:
     """``(a? b? c?)+``, which is how a union-free expression says that siblings come in any order."""
-    kinds = {}
+    kinds, group = defaultdict(list), Pattern(GROUP, repeated=True)
     for node in siblings:
-        node.label = node.label if keep_names else (*node.label[:2], "")
-        kinds.setdefault(node.label, []).append(node)
-    members = [_repeat(kinds[label]) for label in sorted(kinds)]
-    for member in members:
-        member.optional, member.repeated = len(members) > 1, False
-    return Pattern(GROUP, members, repeated=True)
+        kinds[node.label].append(node)
+    for label in sorted(kinds):
+        member = _repeat(kinds[label])
+        member.optional, member.repeated = len(kinds) > 1, False
+        group.adopt(member)
+    return group
 
 
 def to_bytes(pattern: Pattern) -> bytes:
-    def plain(node: Pattern) -> list:
-        counts = [node.optional, node.repeated, node.pages, node.chars, node.link_chars]
-        variants = sorted(node.variants or ())
-        return [node.label, [*map(plain, node.children)], counts, variants, node.sightings, node.overflowed]
-
-    return zlib.compress(json.dumps(plain(pattern)).encode())
+    rows = [
+        (node.label, len(node.children), node.optional, node.repeated, node.pages, node.chars, node.link_chars)
+        + ((node.wordings, node.sightings, node.checksums, node.blocks) if node.wordings else ())
+        for node in pattern.nodes()
+    ]
+    return zlib.compress(json.dumps(rows, separators=(",", ":")).encode())
 
 
 def from_bytes(stored: bytes) -> Pattern:
-    def rebuilt(fields: list) -> Pattern:
-        label, children, counts, variants, *others = fields
-        return Pattern(tuple(label), [*map(rebuilt, children)], *counts, set(variants) or None, *others)
+    rows = json.loads(zlib.decompress(stored))
+    nodes, start = [Pattern(tuple(label), [], *figures) for label, _, *figures in rows], 1
+    for node, row in zip(nodes, rows):
+        node.children, start = nodes[start : start + row[1]], start + row[1]
+    return nodes[0]
 
-    return rebuilt(json.loads(zlib.decompress(stored)))
 
+def finished(wrapper: Pattern) -> Pattern:
+    """The wrapper without the checksums of its free slots, which only further learning would need."""
+    for node in wrapper.nodes():
+        if node.pages > 1 and not node.is_constant:
+            node.checksums = ()
+    return wrapper
 
-def _repeat(run: list[Pattern]) -> Pattern:
-    if len(run) == 1:
-        return run[0]
-    run[0].repeated = True
-    return reduce(lambda pattern, other: generalise(pattern, other, same_pages=True), run)
 
+def _absorb(pattern: Pattern, other: Pattern, same_pages: bool) -> list[tuple[Pattern, Pattern, bool]]:
+    """Merge two nodes and align their children. Returns the merges that this calls for among those, in order."""
+    pattern.optional |= other.optional
+    pattern.repeated |= other.repeated
+    pattern.pages = max(pattern.pages, other.pages) if same_pages else pattern.pages + other.pages
+    pattern.chars += other.chars
+    pattern.link_chars += other.link_chars
+    if pattern.label == TEXT:
+        _merge_wordings(pattern, other)
+        return []
+    runs, pattern.children, merges = align(pattern.children, other.children), [], []
+    for own, others in runs:
+        for run in (own, others):
+            if len(run) > 1:
+                run[0].repeated = True
+                merges += [(run[0], turn, True) for turn in run[1:]]
+        pattern.children.append((own or others)[0])
+        if own and others:
+            merges.append((own[0], others[0], same_pages))
+        else:
+            pattern.children[-1].optional = True
+    if pattern.label == GROUP and pattern.repeated:
+        pattern.children.sort(key=lambda member: member.label)
+    return merges
 
-def _merge_texts(text: Pattern, other: Pattern) -> None:
-    text.chars += other.chars
-    text.link_chars += other.link_chars
-    if text.variants and other.variants and len(variants := text.variants | other.variants) <= _MAX_VARIANTS:
-        text.variants, text.sightings = variants, len(variants) if text.pages == 1 else text.sightings + other.sightings
-    else:
-        text.variants = None
-    if text.pages == 1 and text.blocks and other.blocks:
+
+def _repeat(run: list[Pattern]) -> Pattern:
+    for turn in run[1:]:
+        generalise(run[0], turn, same_pages=True).repeated = True
+    return run[0]
+
+
+def _merge_wordings(text: Pattern, other: Pattern) -> None:
+    text.checksums = sorted({*text.checksums, *other.checksums})[:_SKETCH_SIZE]
+    text.wordings = len(text.checksums)
+    if text.wordings == _SKETCH_SIZE:
+        text.wordings = max(_SKETCH_SIZE, (_SKETCH_SIZE - 1) * _CHECKSUMS // text.checksums[-1])
+    if text.pages == 1:
+        text.sightings = text.wordings
         text.blocks += other.blocks
+    else:
+        text.sightings, text.blocks = text.sightings + other.sightings, []
 
 
-def _best_pairing(left: list[Pattern], right: list[Pattern]) -> list[tuple[list[Pattern], list[Pattern]]]:
-    """The pairing in order of greatest total likeness, with the unpaired elements in their places."""
-    outlines = {node: _outline(node) for node in left + right}
-    best = [[0.0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, one in reversed(list(enumerate(left))):
-        for j, other in reversed(list(enumerate(right))):
-            best[i][j] = max(best[i + 1][j + 1] + _likeness(one, other, outlines), best[i + 1][j], best[i][j + 1])
-    pairs, i, j = [], 0, 0
-    while i < len(left) and j < len(right):
-        likeness = _likeness(left[i], right[j], outlines)
-        paired = likeness > 0 and best[i][j] == best[i + 1][j + 1] + likeness
-        own, others = (1, 1) if paired else (1, 0) if best[i][j] == best[i + 1][j] else (0, 1)
-        pairs.append((left[i : i + own], right[j : j + others]))
-        i, j = i + own, j + others
-    return pairs + [([node], []) for node in left[i:]] + [([], [node]) for node in right[j:]]
-
-
-def _likeness(one: Pattern, other: Pattern, outlines: dict[Pattern, set]) -> float:
-    """Nothing for elements of different kinds; more the more their classes, insides and amounts of text agree."""
-    if one.label[:2] != other.label[:2]:
-        return 0
-    names = _overlap(set(one.label[2].split()), set(other.label[2].split()))
-    shorter, longer = sorted(1 + node.all_chars() / node.pages for node in (one, other))
-    return names and 1 + names + 2 * _overlap(outlines[one], outlines[other]) + shorter / longer
+def _best_pairing(left: list[Pattern], right: list[Pattern]) -> Runs:
+    """The pairing in order of greatest total likeness, with the unpaired elements in their places.
+
+    ``chains[k]`` is the best one so far that ends at ``ends[k]`` on the right; later ones are all better.
+    """
+    outline, ends, chains = cache(_outline), [-1], [(0.0, None)]
+    for i, j in sorted(_possible_pairs(left, right), key=lambda pair: (pair[0], -pair[1])):
+        total, chain = chains[(start := bisect_left(ends, j)) - 1]
+        total += _likeness(left[i], right[j]) + 2 * _overlap(outline(left[i]), outline(right[j]))
+        if total > chains[(stop := bisect_right(ends, j)) - 1][0]:
+            while stop < len(ends) and chains[stop][0] <= total:
+                stop += 1
+            ends[start:stop], chains[start:stop] = [j], [(total, (i, j, chain))]
+    backwards, chain, left_stop, right_stop = [], chains[-1][1], len(left), len(right)
+    while left_stop >= 0:
+        i, j, chain = chain or (-1, -1, None)
+        backwards += [([], [node]) for node in reversed(right[j + 1 : right_stop])]
+        backwards += [([node], []) for node in reversed(left[i + 1 : left_stop])]
+        backwards += [([left[i]], [right[j]])] if i >= 0 else []
+        left_stop, right_stop = i, j
+    return backwards[::-1]
+
+
+def _possible_pairs(left: list[Pattern], right: list[Pattern]) -> set[tuple[int, int]]:
+    """The places of elements that have the same label or share a class name.
+
+    More such siblings than a layout has are a series, whose members pair up by their turn in it,
+    counted from either end. So the pairs are in proportion to the rows, however long those are.
+    """
+    ours, theirs, pairs = _places_by_mark(left), _places_by_mark(right), set()
+    for mark in ours.keys() & theirs.keys():
+        for turn, i in enumerate(ours[mark]):
+            for centre in {turn, turn + len(theirs[mark]) - len(ours[mark])}:
+                near = theirs[mark][max(centre - _MIN_LAYOUT_RUN + 1, 0) : max(centre + _MIN_LAYOUT_RUN, 0)]
+                pairs.update((i, j) for j in near)
+    return pairs
+
+
+def _places_by_mark(row: list[Pattern]) -> dict[tuple, list[int]]:
+    places = defaultdict(list)
+    for place, node in enumerate(row):
+        for mark in (node.label, *((node.label[:2], name) for name in node.label[2].split())):
+            places[mark].append(place)
+    return places
+
+
+def _likeness(one: Pattern, other: Pattern) -> float:
+    """More the more the class names and the amounts of text agree."""
+    shorter, longer = sorted(1 + node.chars / node.pages for node in (one, other))
+    return 1 + _overlap(set(one.label[2].split()), set(other.label[2].split())) + shorter / longer
 
 
 def _repeats(one: Pattern, other: Pattern) -> bool:

@@ -42,7 +42,9 @@ def test_each_kind_of_evidence_decides_where_the_others_are_silent(spark, model)
         ("http://a.site.com/x", "", None, "fr"),
         ("http://new.club.co.uk/x", None, None, "de"),
         ("http://new.co.uk/x", None, None, "en"),
-        ("http://unseen.de/", " ", "xx", "de"),
+        ("http://unseen.de/", " ", None, "de"),
+        ("http://unseen.ru/", " ", None, "und"),
+        (None, None, "xx", "und"),
         (None, None, "fr", "fr"),
         ("nonsense", "", None, "en"),
         ("http://a.site.com/x", text_in("de", words=50_000), "en", "de"),
@@ -60,6 +62,49 @@ def test_a_declaration_that_every_page_makes_is_not_believed(spark, model):
     assert found.where("page_id = 1").first().language == "fr"
 
 
+def test_other_languages_and_digits_are_undetermined(spark, model):
+    crawl = [(None, "http://a.com/", text_in("en", n), "en") for n in range(50)]
+    texts = ["Сегодня в городе тепло и солнечно.", "今日はとても良い天気です。", "12345 67890 3.14 (555) 0100"]
+    pages = [(1, url, text, name) for text in texts for url, name in (("http://a.ru/", "ru"), ("http://a.com/", "en"))]
+    found = identify_languages(table(spark, PAGES, crawl + pages), model).groupBy("page_id", "language").count()
+    assert_rows(found, [(None, "en", 50), (1, "und", 6)])
+
+
+def test_posteriors_equal_a_plain_fusion(spark, model):
+    draw, classes = random.Random(2), model.languages
+    hosts = [None, "a.one.fr", "b.one.fr", "a.two.fr", "a.one.ru", "a.one.com", "b.one.com", "a.two.com"]
+    texts = [text_in(draw.choice(list(SYLLABLES)), n)[: draw.randrange(6)] for n in range(200)]
+    rows = [(draw.choice(hosts), text, draw.choice([None, "en", "en", "fr", "ru"])) for text in texts]
+
+    def normalised(weights: np.ndarray) -> np.ndarray:
+        return weights / weights.sum()
+
+    def one_vote(votes: np.ndarray) -> np.ndarray:
+        return votes / max(votes.sum(), 1)
+
+    likelihoods = np.exp([model.log_likelihoods(text.encode()) or [0] * 4 for text in texts])
+    votes = np.array([normalised(row) * bool(text) for row, text in zip(likelihoods, texts)])
+    overall = normalised(votes.sum(axis=0) + 1)
+    said = np.array([[name is not None and name.replace("ru", "und") == c for c in classes] for *_, name in rows])
+    confusion = said.T @ votes + 5 * (0.9 * np.eye(4) + 0.1 / 4)
+    of_host = {host: votes[[row[0] == host for row in rows]].sum(axis=0) for host in hosts[1:]}
+    of_domain = {h[2:]: sum(one_vote(of_host[other]) for other in of_host if other[2:] == h[2:]) for h in of_host}
+    expected = []
+    for number, (host, _, name) in enumerate(rows):
+        prior = overall
+        if host:
+            usual = np.array([host[6:].replace("ru", "und") == c for c in classes])
+            prior = normalised(overall + usual * 0.7 / 0.3)
+            of_suffix = sum(one_vote(of_domain[domain]) for domain in of_domain if domain[4:] == host[6:])
+            for seen in (of_suffix, of_domain[host[2:]], of_host[host] - votes[number]):
+                prior = normalised(seen + 5 * prior)
+        from_markup = said[number] @ confusion / confusion.sum(axis=0) if name else 1
+        posterior = normalised(likelihoods[number] * from_markup * prior)
+        expected.append((number, classes[posterior.argmax()], float(posterior.max())))
+    pages = table(spark, PAGES, [(n, host and f"http://{host}/", *rest) for n, (host, *rest) in enumerate(rows)])
+    assert_rows(identify_languages(pages, model).select("page_id", "language", "confidence"), expected)
+
+
 def test_declarations(spark):
     cases = {
         '<HTML class="a" LANG="pt-BR">': "pt",
@@ -74,5 +119,5 @@ def test_declarations(spark):
 def test_empty_tables_and_ties(spark, model):
     blank = table(spark, PAGES, [(1, None, None, None)])
     assert identify_languages(table(spark, PAGES, []), model).collect() == []
-    assert_rows(identify_languages(blank, model), [(1, None, "de", 1 / 3, None, None)])
+    assert_rows(identify_languages(blank, model), [(1, None, "de", 1 / 4, None, None)])
     assert identify_languages(blank, fit_text_model(table(spark, LABELLED, []))).first().language == "und"

@@ -6,8 +6,12 @@ Text likelihoods come from byte trigram counts over all labelled documents. The
 from the pages themselves, by grouped aggregation of what their texts suggest: how far declarations
 can be trusted, and what each host publishes. A host's prior is smoothed towards its domain's, that
 towards its address suffix's, and that towards the suffix's usual language and the whole crawl.
+
+Every language that was not learnt belongs to one more class, ``und``, in which all trigrams are equally
+likely. Declarations and suffixes of such languages speak for it like any others.
 """
 
+import string
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.main_text import host_of
 from touchline.llm.rows import per_text
-from touchline.operators.groups import join_null_safe
+from touchline.operators.groups import join_null_safe, stack
 from touchline.runtime import materialize, short_lived_tables
 
 UNDETERMINED = "und"
@@ -49,6 +53,11 @@ _BYTES_AT_ONCE = 1 << 16
 _SCATTER = np.uint32(0x9E3779B1)
 # Each byte is part of three trigrams, which naive Bayes would count as three witnesses.
 _OVERLAP = 3
+# Digits and ASCII signs tell no language, so they count as spaces.
+_SIGNS = (string.digits + string.punctuation + string.whitespace).encode()
+_LETTERS_ONLY = bytes.maketrans(_SIGNS, b" " * len(_SIGNS))
+# The log likelihood, against ``und``, of a text that has nothing but those.
+_WITHOUT_LETTERS = -20.0
 # Before any page is seen: how often a country suffix and a declaration tell the language.
 _SUFFIX_TRUST = 0.7
 _DECLARATION_TRUST = 0.9
@@ -64,7 +73,10 @@ class TextModel:
     def log_likelihoods(self, text: bytes) -> list[float] | None:
         if not text.strip():
             return None
-        return (sum(self.log_chances[chunk].sum(axis=0, dtype=float) for chunk in _trigrams(text)) / _OVERLAP).tolist()
+        sums = [self.log_chances[chunk].sum(axis=0, dtype=float) for chunk in _trigrams(text)]
+        if not sums:
+            return [0.0 if language == UNDETERMINED else _WITHOUT_LETTERS for language in self.languages]
+        return (sum(sums) / _OVERLAP).tolist()
 
 
 def fit_text_model(
@@ -76,15 +88,17 @@ def fit_text_model(
     """
     labelled = documents.select(F.lower(language_column), F.col(text_column).cast("binary")).toDF("language", "text")
     labelled = labelled.where(F.col("language") != "")
-    languages = sorted(row.language for row in labelled.select("language").distinct().take(max_languages + 1))
+    languages = {row.language for row in labelled.select("language").distinct().take(max_languages + 1)}
     if len(languages) > max_languages:
         raise ValueError(f"the documents have more than {max_languages} languages")
+    languages = sorted(languages | {UNDETERMINED})
     partial = labelled.dropna().mapInArrow(_count_trigrams, "language string, bucket long, uses long")
     totals = partial.groupBy("language", "bucket").agg(F.sum("uses").alias("uses")).toArrow()
     counts = np.zeros((1 << _BUCKET_BITS, len(languages)))
     counts[totals["bucket"].to_numpy(), np.searchsorted(languages, totals["language"].to_pylist())] = totals["uses"]
     # The same floor for every language, so that unknown trigrams favour none of them.
     chances = counts / np.maximum(counts.sum(axis=0), 1) + 0.01 / len(counts)
+    chances[:, languages.index(UNDETERMINED)] = 1 / len(counts)
     return TextModel(languages, np.log(chances).astype(np.float32))
 
 
@@ -109,13 +123,12 @@ def identify_languages(
     """Per input row: its id, ``host``, ``language``, ``confidence``, ``text_language`` and ``declared_language``.
 
     ``confidence`` is the posterior probability and ``text_language`` what the text alone says.
-    ``smoothing`` is the number of observations that each level's prior is worth. A null or blank
-    text, a missing or unknown declaration and a missing host are each just no evidence. Ties go to
-    the first language in code point order, and a model without languages gives ``und``. Repeated
-    rows each get a row, other columns are ignored, and an empty table gives an empty result.
+    ``smoothing`` is the number of observations that each level's prior is worth. A text in none of
+    the model's languages, or without letters, gives ``und``; one of any length is read whole. A null or
+    blank text, a missing declaration and a missing host are each just no evidence. Ties go to the
+    first language in code point order. Repeated rows each get a row, other columns are ignored, and
+    an empty table gives an empty result.
     """
-    if not model.languages:
-        model = TextModel([UNDETERMINED], np.zeros((1 << _BUCKET_BITS, 1), np.float32))
     languages = model.languages
     evidence = pages.select(
         F.col(id_column).alias("id"),
@@ -134,8 +147,9 @@ def identify_languages(
     prior = F.coalesce(_smoothed(others, F.col("prior"), smoothing), overall)
     likelihood = F.zip_with(F.coalesce("from_text", nothing), F.coalesce(from_declared, nothing), lambda a, b: a + b)
     joint = F.zip_with(likelihood, prior, lambda log_chance, chance: log_chance + F.log(chance))
-    fused = evidence.join(hosts, "host", "left").withColumn("joint", joint)
-    fused = fused.withColumn("posterior", _softmax(F.col("joint")))
+    # Rows without a host may be most of all, and would all meet in one task of the join.
+    fused = stack([evidence.join(hosts, "host"), evidence.where(F.col("host").isNull())])
+    fused = fused.withColumn("joint", joint).withColumn("posterior", _softmax(F.col("joint")))
 
     def likeliest(scores: str) -> Column:
         return F.get(F.lit(languages), F.array_position(scores, F.array_max(scores)).cast("int") - 1)
@@ -152,7 +166,9 @@ def identify_languages(
 
 def _declaration_model(evidence: DataFrame, languages: list[str], smoothing: float) -> tuple[Column, Column]:
     """The log likelihoods of each page's declaration, and the shares of the languages in the whole crawl."""
-    declared = F.array_position(F.lit(languages), F.col("declared")).cast("int")
+    named = F.nullif(F.col("declared"), F.lit(""))
+    named = F.when(~named.isin(languages), UNDETERMINED).otherwise(named)
+    declared = F.array_position(F.lit(languages), named).cast("int")
     votes = np.zeros((len(languages) + 1, len(languages)))
     for row, totals in evidence.groupBy(declared).agg(_sums("votes", len(languages))).collect():
         votes[row or 0] += totals
@@ -184,7 +200,8 @@ def _host_priors(
     domains = pooled(hosts, "domain", "suffix")
 
     prior = overall
-    if usual := {suffix: languages.index(name) for suffix, name in suffix_languages.items() if name in languages}:
+    classes = {suffix: name if name in languages else UNDETERMINED for suffix, name in suffix_languages.items()}
+    if usual := {suffix: languages.index(name) for suffix, name in classes.items()}:
         hinted = F.map_from_arrays(F.lit(list(usual)), F.lit(list(usual.values())))[F.col("suffix")]
         odds = _SUFFIX_TRUST / (1 - _SUFFIX_TRUST)
         prior = _scaled(F.transform(overall, lambda share, at: share + F.when(at == hinted, odds).otherwise(0.0)))
@@ -215,10 +232,12 @@ def _softmax(scores: Column) -> Column:
 
 
 def _trigrams(text: bytes) -> Iterator[np.ndarray]:
-    """The buckets of all trigrams of the text between two spaces, some thousands at a time."""
-    windows = np.ndarray(len(text), "<u4", b" " + text.lower() + b"  ", strides=1)
+    """The buckets of all trigrams with a letter in the text between two spaces, some thousands at a time."""
+    letters = text.lower().translate(_LETTERS_ONLY).strip()
+    windows = np.ndarray(len(letters), "<u4", b" " + letters + b"   ", strides=1)
     for start in range(0, len(windows), _BYTES_AT_ONCE):
-        yield (windows[start : start + _BYTES_AT_ONCE] & 0xFFFFFF) * _SCATTER >> 32 - _BUCKET_BITS
+        trigrams = windows[start : start + _BYTES_AT_ONCE] & 0xFFFFFF
+        yield trigrams[trigrams != int.from_bytes(b"   ")] * _SCATTER >> 32 - _BUCKET_BITS
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

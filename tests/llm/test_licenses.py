@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -7,7 +8,7 @@ import pytest
 from tests.llm.corpus import DOCUMENTS, physical_plan, prose, table, with_clashing_columns
 from tests.support import assert_rows, table_rows
 from touchline.llm import queries
-from touchline.llm.license_templates import DEFAULT_TEMPLATES
+from touchline.llm.license_templates import DEFAULT_TEMPLATES, FULL_TEXTS, templates_in
 from touchline.llm.licenses import LicenseScanner, normalised_words, scan_licenses
 
 SCANNER = LicenseScanner(DEFAULT_TEMPLATES, 0.85)
@@ -44,6 +45,46 @@ def test_reworded_and_commented_licence_is_found():
     assert SCANNER.scan("The bar is licensed under the law, and all its rights are reserved.") == []
 
 
+@pytest.mark.parametrize("name, text", templates_in(FULL_TEXTS), ids=lambda value: value[:12].strip())
+def test_a_licence_file_gets_its_own_name_with_or_without_its_appendix(name, text):
+    terms = re.split(r"END OF TERMS AND CONDITIONS|ADDENDUM: How to|(?mi:^Exhibit A -)", text)[0]
+    draw = random.Random(1)
+    retyped = " ".join(word for word in terms.split() if draw.random() > 0.01)
+    for wording in (text, terms, retyped):
+        assert [match.license for match in SCANNER.scan(wording)] == [name]
+
+
+def test_a_folder_adds_templates(spark, tmp_path):
+    # A licence made up for the test.
+    (tmp_path / "LicenseRef-Own.txt").write_text(own := prose(random.Random(5), 300))
+    documents = table(spark, DOCUMENTS, [(1, f"Licensed under the MIT License. {own}")])
+    scanned = scan_licenses(documents, [*DEFAULT_TEMPLATES, *templates_in(tmp_path)])
+    assert_rows(scanned.select("matches.license"), [(["LicenseRef-Own", "MIT"],)])
+
+
+def plain_best_match(words: list[str]) -> tuple:
+    """Each template's best passage from each bigram that it has, with no bounds; and of those the weightiest."""
+    fits = []
+    for name, template in ((name, normalised_words(text)) for name, text in DEFAULT_TEMPLATES):
+        theirs, size = Counter(pairwise(template)), len(template) - 1
+        for first in (at for at, bigram in enumerate(pairwise(words)) if bigram in theirs):
+            passages = [Counter(pairwise(words[first:stop])) for stop in range(first + 2, len(words) + 1)]
+            scores = [2 * (ours & theirs).total() / (ours.total() + size) for ours in passages]
+            if (best := max(scores)) >= 0.85:
+                fits.append((-(scores.index(best) + 1) * best**2, first, name, best))
+    return min(fits, default=(None,) * 4)[2:]
+
+
+def test_query_equals_a_comparison_of_every_passage_with_every_template(spark, tmp_path):
+    draw, texts = random.Random(3), []
+    for _, text in draw.sample([pair for pair in DEFAULT_TEMPLATES if len(pair[1]) < 300], 30):
+        words = normalised_words(f"{prose(draw, 2)} {text} {prose(draw, 2)}")
+        texts.append(" ".join(word for word in words if draw.random() > 0.05))
+    expected = [(number, *plain_best_match(text.split())) for number, text in enumerate(texts)]
+    table(spark, DOCUMENTS, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_rows(queries.license_scan(spark, str(tmp_path)).drop("matches"), expected)
+
+
 def test_query_finds_the_notices_and_nothing_else(spark, sample):
     signs = {"MIT Lic": "MIT", "Apache Lic": "Apache-2.0", "CC BY-NC": "CC-BY-NC-4.0", "GNU General": "GPL-3.0"}
     signs["All rights reserved"] = "LicenseRef-All-Rights-Reserved"

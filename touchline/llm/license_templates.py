@@ -1,6 +1,10 @@
 """The licences that a scan knows by default, as (SPDX identifier, wording) pairs."""
 
 from itertools import product
+from pathlib import Path
+
+# The whole public texts of the common long licences.
+FULL_TEXTS = Path(__file__).with_name("license_texts")
 
 # The ways in which a one-line statement introduces the name of a licence.
 _LEAD_INS = ("licensed under", "released under", "distributed under", "available under", "under the terms of")
@@ -72,7 +76,14 @@ This Source Code Form is subject to the terms of the Mozilla Public License, v.
 distributed with this file, You can obtain one at
 """
 
+
+def templates_in(folder: str | Path) -> list[tuple[str, str]]:
+    """A template for each file ``<identifier>.txt`` of a local folder, to scan for beside or instead of the default."""
+    return [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(Path(folder).glob("*.txt"))]
+
+
 DEFAULT_TEMPLATES = (
+    *templates_in(FULL_TEXTS),
     ("AGPL-3.0", _GNU.format(name="Affero General", version="3")),
     ("Apache-2.0", _APACHE),
     ("BSD-2-Clause", _BSD),
@@ -80,6 +91,7 @@ DEFAULT_TEMPLATES = (
     ("GPL-2.0", _GNU.format(name="General", version="2")),
     ("GPL-3.0", _GNU.format(name="General", version="3")),
     ("ISC", _ISC),
+    ("LGPL-2.0", _GNU.format(name="Library General", version="2")),
     ("LGPL-2.1", _GNU.format(name="Lesser General", version="2.1")),
     ("LGPL-3.0", _GNU.format(name="Lesser General", version="3")),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),

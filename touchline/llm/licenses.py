@@ -78,7 +78,7 @@ class LicenseScanner:
         return matches
 
     def _passages(self, number: int, hits: list[tuple[int, Bigram]]) -> Iterator[Match]:
-        """From each bigram that the template has, the passage that is most like it, if that is like enough."""
+        """From each bigram that is worth starting at, the passage most like the template, if that is like enough."""
         (name, bigrams), size = self.templates[number], self.sizes[number]
         # An occurrence is shared only if the passage starts after the one that would make it one too many.
         places, surplus_from, occurrences = [], [], defaultdict(list)
@@ -90,7 +90,9 @@ class LicenseScanner:
                 places.append(at)
         places, surplus_from = np.array(places), np.array(surplus_from)
         stops = np.searchsorted(places, places + size / self.least_share)
-        for start in np.flatnonzero(stops - np.arange(len(places)) >= self.least_share * size):
+        # A passage only gains from the shared bigram just before it, unless that makes a later one surplus.
+        extends = np.append(False, (np.diff(places) == 1) & ~np.isin(np.arange(len(places) - 1), surplus_from))
+        for start in np.flatnonzero(~extends & (stops - np.arange(len(places)) >= self.least_share * size)):
             lengths = places[start : stops[start]] - places[start] + 1
             dice = 2 * np.cumsum(surplus_from[start : stops[start]] < start) / (lengths + size)
             if dice.max() >= self.min_dice:

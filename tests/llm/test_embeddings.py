@@ -1,13 +1,14 @@
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import physical_plan, smallest_in_component, table, with_clashing_columns
+from tests.llm.corpus import physical_plan, shuffled_columns, smallest_in_component, table, with_clashing_columns
 from tests.support import assert_rows, table_rows, tuples
-from touchline.llm import embedding_dedup, queries
+from touchline.llm import embedding_dedup, link_audit, queries
 from touchline.llm.cell_parts import cut_cells, cut_further, in_blocks
-from touchline.llm.embedding_dedup import GraphSettings, embedding_groups
+from touchline.llm.embedding_dedup import GraphSettings, RecallError, embedding_groups
 from touchline.llm.nearest import build_index, measure_recall, search_index
 from touchline.llm.proximity_graph import NOBODY, robust_prune
 from touchline.llm.tight_balls import find_balls
@@ -58,11 +59,14 @@ def test_pruning_keeps_different_directions():
     assert robust_prune(points, np.array([0]), np.array([[3, 2, 1, 4, 1]]), 3, 1.2).tolist() == [[1, 4, NOBODY]]
 
 
-def test_search_over_several_shards_and_blocks(spark, crowd, as_if_large, unread_tables):
+def test_search_over_several_shards_and_blocks(spark, crowd, as_if_large, configure, unread_tables):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "80"})
     rows = table(spark, EMBEDDINGS, enumerate(crowd.tolist()))
-    index, asked = build_index(rows, shard_rows=600), rows.where(F.col("vec_id") % 10 == 0)
+    index, asked = build_index(rows, max_shard_bytes=800_000), rows.where(F.col("vec_id") % 10 == 0)
     assert index.nodes.agg(F.sum(F.size("ids")), F.count_distinct("shard")).first() == (len(crowd), 3)
-    found = search_index(index, asked, k=5, beam=24, block_rows=80)
+    found = search_index(index, asked, k=5, beam=24)
+    # Only the queries are repeated, and the index enters one shuffle.
+    assert physical_plan(found).count("Generate") == sum("member#" in each for each in shuffled_columns(found)) == 1
     assert "SortMergeJoin" not in physical_plan(found) and not unread_tables(found)
     recall = recall_of(tuples(found), crowd, 10)
     assert recall >= 0.9 and measure_recall(index, asked, found, k=5) == pytest.approx(recall)
@@ -117,21 +121,42 @@ def test_audit_sees_lost_pairs_beside_a_large_group_and_among_many_unlinked(spar
     draw = np.random.default_rng(4)
     base = unit(draw.normal(size=(600, 32)))
     nodes = nodes_of(spark, np.vstack([turned(draw, base[[0] * 300], 0.99), base[1:], turned(draw, base[1:3], 0.95)]))
-    one_of_two_pairs = [(node, NOBODY, 1, 300, 0, 1) for node in (300, 899)]
-    group = [(node, NOBODY, 299, 0, 0, 299) for node in range(300)]
-    found = table(spark, embedding_dedup._FOUND, group + one_of_two_pairs)
-    assert embedding_dedup._audit(nodes, found, 0.9, GraphSettings(audit_rows=200)) == 0.5
-    assert embedding_dedup._audit(nodes_of(spark, base), found.limit(0), 0.9, GraphSettings()) is None
-
-
-def test_a_pair_missed_in_its_first_cell_is_linked_once_by_the_later_ones(spark):
-    pair = {"node": [7, 8], "vector": [[1.0, 0.0], [1.0, 0.1]], "neighbours": [[8], [7]]}
-    alike = {"copies": 1, "ball": NOBODY, "cells": [1, 2, 3], "part": 0, "searched": 0, "searching": 0}
-    pair |= {name: [value] * 2 for name, value in alike.items()}
-    later = [embedding_dedup._link_block(pa.table(pair | {"cell": [cell] * 2}), 0.9, 16) for cell in (2, 3)]
-    found = spark.createDataFrame(pa.concat_tables(later))
-    assert_rows(found.select("node", "leader").distinct(), [(7, 7), (8, 7)])
-    assert_rows(embedding_dedup._link_counts(found).select("node", "links"), [(7, 1), (8, 1)])
+    counts = [(node, NOBODY, 299) for node in range(300)] + [(node, NOBODY, 1) for node in (300, 899)]
+    found = table(spark, "node long, ball long, links long", counts)
+    assert link_audit.sampled_recall(nodes, found, 0.9, probes=700) == 0.5
+    assert link_audit.sampled_recall(nodes_of(spark, base), found.limit(0), 0.9, probes=700) is None
+
+
+def test_audit_of_unlinked_vectors_is_one_scan_and_still_measures_recall(spark, monkeypatch):
+    scans, true_links = [], link_audit._true_links
+    monkeypatch.setattr(link_audit, "_true_links", lambda *given: scans.append(len(given[0])) or true_links(*given))
+    rows = table(spark, EMBEDDINGS, enumerate(np.random.default_rng(5).normal(size=(1500, 64)).tolist()))
+    groups = embedding_groups(rows, settings=GraphSettings(audit_rows=100))
+    ((n_links, recall),) = groups.select("n_links", "audited_recall").distinct().collect()
+    assert scans == [100] and n_links == 0 and recall >= 0.95
+
+
+def test_a_search_that_cannot_reach_its_recall_fails(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "sampled_recall", lambda *_: 0.5)
+    with pytest.raises(RecallError, match="0.500"):
+        embedding_groups(table(spark, EMBEDDINGS, [(1, [1.0, 2.0])]), settings=GraphSettings(shard_rows=8))
+
+
+def test_pairs_count_once_whichever_cells_list_them(spark):
+    lists = table(spark, "node long, partners array<long>", [(7, [8]), (7, [9]), (8, [7]), (7, [8]), (9, None)])
+    assert_rows(embedding_dedup._listed_pairs(lists), [(7, 8), (8, 7), (7, 9), (9, 7)])
+
+
+def test_production_settings_find_pairs_planted_around_the_threshold(spark, tmp_path):
+    draw = np.random.default_rng(6)
+    base = unit(draw.normal(size=(17_000, 64)))
+    partners = [turned(draw, *pair) for pair in zip(np.split(base[:3000], 3), (0.899, 0.901, 0.92))]
+    vectors = np.vstack([base, *partners]).astype(np.float32)
+    pq.write_table(pa.table({"vec_id": range(20_000), "embedding": list(vectors)}), tmp_path / "embeddings.parquet")
+    n_links = np.array([row[1] for row in sorted(tuples(queries.embedding_dedup(spark, str(tmp_path))))])
+    units = unit(vectors.astype(np.float64))
+    wanted = np.concatenate([(chunk @ units.T >= 0.9).sum(axis=1) - 1 for chunk in np.split(units, 40)])
+    assert (n_links <= wanted).all() and n_links.sum() >= 0.95 * wanted.sum() >= 0.95 * 4000
 
 
 def test_a_ball_holds_only_linked_vectors_and_reaches_all_their_partners():

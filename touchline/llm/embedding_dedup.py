@@ -6,18 +6,19 @@
    A node also joins the cells of its close neighbours, so that searches follow edges across borders.
 3. In each cell every node is searched for, greedily from the medoid and then outwards for as long
    as points stay in range. Candidates are verified in double precision.
-4. Samples of the nodes in balls, in large groups and in neither are compared with all vectors, and
-   the search is widened if it missed too many links of any of these kinds.
-
-Links are counted where they are found, and only a spanning forest leaves the task. A crowded cell
-is cut into parts that search each other in separate tasks. The members of a large tight ball are
-all linked, so they search only for links that leave it, and cost time in proportion to their number.
+4. Samples of the nodes are compared with all vectors, and planted pairs are looked for. The search is
+   widened for as long as it misses too many links of either.
+
+A node with few partners lists them, and Spark removes the pairs that several cells found. Nodes with
+many are *dense*: their links with each other are counted exactly, in the first cell that two of them
+share, and only a spanning forest leaves the task. A crowded cell is cut into parts that search each
+other in separate tasks. The members of a large tight ball are all linked, so they search only for
+links that leave it, and cost time in proportion to their number.
 """
 
 import math
-import warnings
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,32 +27,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.cell_parts import cut_cells, cut_further, in_blocks, in_parts
+from touchline.llm.link_audit import planted_partners, sampled_recall
 from touchline.llm.linking import smallest_reachable
 from touchline.llm.proximity_graph import NOBODY, SEARCHES_AT_ONCE, beam_search, build_graph, entry_points, padded_rows
 from touchline.llm.tight_balls import Balls, find_balls, links_within_balls, with_balls
 from touchline.llm.vector_cells import Codebooks, fit_codebooks, pairs_at
-from touchline.llm.vectors import by_dimension, cosines, ragged_lists, unit_vectors, with_direction
+from touchline.llm.vectors import cosines, ragged_lists, unit_vectors, with_direction
 from touchline.operators.components import lowest_connected
-from touchline.runtime import materialize, release, short_lived_tables, spread
+from touchline.operators.groups import rows_of, stack
+from touchline.runtime import materialize, release, short_lived_tables
 
 _SAMPLES_PER_CENTRE = 64
 # How far beyond the threshold a point may lie and still be searched through.
 _RANGE_SLACK = 0.05
-_WIDENINGS = 2
 _TRIAL_PAIRS = 2000
-# A node with more links than this is audited among the members of large groups.
-_FEW_LINKS = 4
-_FOUND = "node long, ball long, links long, leader long, cell long, seen long"
+# A node with more partners than this in one task is dense.
+_MOST_LISTED = 32
+_LINKS = "node long, ball long, links long, leader long"
 
 
 @dataclass(frozen=True)
 class GraphSettings:
     """How the graph is built and searched.
 
-    Three samples are bounded here: ``max_sample_rows`` to fit the cells on, ``ball_sample_rows`` to
-    suggest the centres of tight balls, and ``audit_rows`` for one draw of the audit, which goes on drawing
-    until ``audit_linked_rows`` nodes of each kind have true links or none are left. ``overlap`` is the
-    least number of cells for a node; it is raised until ``min_shared`` of the pairs at the threshold share one.
+    Four samples are bounded here: ``max_sample_rows`` to fit the cells on, ``ball_sample_rows`` to
+    suggest the centres of tight balls, ``audit_rows`` probes of each kind of node, and ``planted_rows``
+    that get a partner to be found. ``overlap`` is the least number of cells for a node; it is raised
+    until ``min_shared`` of the pairs at the threshold share one.
     """
 
     shard_rows: int = 4096
@@ -63,10 +65,21 @@ class GraphSettings:
     ball_sample_rows: int = 4096
     audit_rows: int = 2000
     min_recall: float = 0.95
-    audit_linked_rows: int = 200
+    planted_rows: int = 500
     min_shared: float = 0.995
 
 
+class RecallError(RuntimeError):
+    """Even the widest search missed more links than the settings allow."""
+
+
+class _Search(NamedTuple):
+    """Rows of ``node``, ``ball``, some of its ``links`` and a ``leader`` that it is connected with; and a recall."""
+
+    links: DataFrame
+    recall: float | None
+
+
 def embedding_groups(
     embeddings: DataFrame,
     threshold: float = 0.9,
@@ -82,7 +95,8 @@ def embedding_groups(
     nor do vectors of different lengths link. Repeated rows link with each other. A null id names a
     component only if it has no other. Other columns are ignored; an empty table gives an empty result.
 
-    ``audited_recall`` is that of the kind of node that fared worst, and null if no different vectors link.
+    ``audited_recall`` is that of the kind of node that fared worst, or that of the planted pairs if no
+    probe has a link. If no search reaches ``min_recall`` on both, ``RecallError`` is raised.
     """
     digest = F.struct(F.xxhash64("vector").alias("lot"), F.xxhash64(F.lit(1), "vector").alias("check"))
     rows = with_direction(embeddings, id_column, vector_column).withColumn("digest", digest)
@@ -105,22 +119,22 @@ def embedding_groups(
     return groups.withColumns({"kept": kept, "audited_recall": audited}).withColumnRenamed("id", id_column)
 
 
-def _audited_links(nodes: DataFrame, threshold: float, settings: GraphSettings) -> tuple[DataFrame, float | None]:
-    """Rows of ``node``, ``links`` found in one task and a ``leader`` it is connected with; and their recall.
-
-    ``seen`` also has those links found in the task's ``cell`` that an earlier cell is to count.
-    """
+def _audited_links(nodes: DataFrame, threshold: float, settings: GraphSettings) -> _Search:
     if not (count := nodes.count()):
-        return nodes.sparkSession.createDataFrame([], _FOUND), None
-    for _ in range(1 + _WIDENINGS):
+        return _Search(nodes.sparkSession.createDataFrame([], _LINKS), None)
+    planted = planted_partners(nodes, threshold, settings.planted_rows)
+    while True:
         balls, codebooks, settings = _fit_cells(nodes, count, threshold, settings)
-        found = _search_cells(*_flat_graph(nodes, balls, codebooks, threshold, settings), threshold, settings)
-        if (recall := _audit(nodes, found, threshold, settings)) is None or recall >= settings.min_recall:
-            break
+        graph, layout = _flat_graph(nodes.unionByName(planted), balls, codebooks, threshold, settings)
+        found, of_planted = _search_cells(graph, layout, threshold, settings)
+        of_probes = sampled_recall(nodes, _link_counts(found), threshold, settings.audit_rows)
+        recall = of_planted if of_probes is None else of_probes
+        if min(recall, of_planted) >= settings.min_recall:
+            return _Search(found, recall)
+        # A beam that holds a whole part has visited all of it.
+        if settings.beam >= 2 * settings.shard_rows:
+            raise RecallError(f"the widest search for near duplicates has a recall of {min(recall, of_planted):.3f}")
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
-    else:
-        warnings.warn(f"the widest search for near duplicates reached a recall of only {recall:.3f}")
-    return found, recall
 
 
 def _fit_cells(
@@ -174,38 +188,81 @@ def _flat_graph(
     return graph, materialize(cut_further(graph, layout, 2 * settings.shard_rows))
 
 
-def _search_cells(graph: DataFrame, layout: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    def search(block: pa.Table) -> pa.Table:
-        return _link_block(block.sort_by("lot"), threshold, settings.beam)
+def _search_cells(graph: DataFrame, layout: DataFrame, threshold: float, settings: GraphSettings) -> _Search:
+    """The links between true nodes, and the share of the planted ones that were found with their partner."""
 
-    blocks = in_blocks(graph, layout).groupBy("cell", "searched", "searching")
-    found = blocks.applyInArrow(search, _FOUND)
-    found = materialize(found.unionByName(links_within_balls(graph), allowMissingColumns=True))
-    release(graph)
-    return found
+    def list_partners(block: pa.Table) -> pa.Table:
+        return _list_partners(block.sort_by("lot"), threshold, settings.beam)
 
+    def count_links(block: pa.Table) -> pa.Table:
+        return _count_dense_links(block, threshold)
 
-def _link_block(block: pa.Table, threshold: float, beam: int) -> pa.Table:
-    """Search one part of a cell for the nodes of another, or for its own."""
-    units, copies, names = unit_vectors(block["vector"]), block["copies"].to_numpy(), block["node"].to_numpy()
-    held, asking = (np.flatnonzero(pc.equal(block["part"], block[role])) for role in ("searched", "searching"))
-    earlier_cells = _earlier_cells(block)
-    (links, seen), leaders = np.zeros((2, len(block)), np.int64), np.arange(len(block))
+    block = ["cell", "searched", "searching"]
+    lists = in_blocks(graph, layout).drop("cells", "copies").groupBy(*block)
+    lists = materialize(lists.applyInArrow(list_partners, "node long, partners array<long>"))
+    dense = materialize(lists.where(F.col("partners").isNull()).select("node", F.lit(True).alias("dense")).distinct())
+    pairs = materialize(_listed_pairs(lists))
+    true_nodes = graph.where(F.col("node") >= 0)
+
+    facts = true_nodes.select("node", "ball", "copies").join(dense, "node", "left")
+    others = facts.drop("ball").toDF("leader", "links", "other_dense")
+    ends = pairs.join(facts, "node").join(others, "leader")
+    listed = ends.where(F.isnull("dense") | F.isnull("other_dense")).select("node", "ball", "links", "leader")
+    counted = in_blocks(true_nodes.join(dense, "node", "left_semi"), layout).groupBy(*block)
+    links = materialize(stack([listed, counted.applyInArrow(count_links, _LINKS), links_within_balls(true_nodes)]))
+
+    # A planted node that is dense or in a ball would have had its links counted, and not searched for.
+    planted = graph.where((F.col("node") < 0) & (F.col("ball") == NOBODY)).join(dense, "node", "left_anti")
+    met = planted.join(pairs.where(F.col("leader") == -1 - F.col("node")), "node", "left")
+    recall = met.agg(F.avg(F.col("leader").isNotNull().cast("double"))).first()[0]
+    release(graph, lists, dense, pairs)
+    return _Search(links, 1.0 if recall is None else recall)
+
+
+def _listed_pairs(lists: DataFrame) -> DataFrame:
+    """Each pair that any task listed from either end, once in each direction, as ``node`` and ``leader``."""
+    listed = lists.select("node", F.explode("partners").alias("partner"))
+    ends = [F.col("node"), F.col("partner")]
+    return listed.select(rows_of(*(dict(zip(("node", "leader"), pair)) for pair in (ends, ends[::-1])))).distinct()
+
+
+def _sides(block: pa.Table) -> list[np.ndarray]:
+    """The rows of the part that is searched and of the one that searches it, which may be the same."""
+    return [np.flatnonzero(pc.equal(block["part"], block[role])) for role in ("searched", "searching")]
+
+
+def _list_partners(block: pa.Table, threshold: float, beam: int) -> pa.Table:
+    """Search one part of a cell for the nodes of another, or for its own. A dense node's ``partners`` are null."""
+    units, names, (held, asking) = unit_vectors(block["vector"]), block["node"].to_numpy(), _sides(block)
+    nodes, lists = [], []
     if len(held):
         close = _range_search(units[held], _edges_among(block.take(held)), units[asking], threshold, beam)
-        if np.array_equal(held, asking):
-            close = np.triu(close | close.T, 1)
-        for row in np.flatnonzero(close.any(axis=1)):
-            # Two nodes may share several cells. Their link counts in the first, but connects them in any.
-            node, others = held[row], asking[close[row]]
-            first_met = others[~(earlier_cells[others] & earlier_cells[node]).any(axis=1)]
-            for counts, partners in ((links, first_met), (seen, others)):
-                counts[node] += copies[partners].sum()
-                counts[partners] += copies[node]
+        is_own = np.array_equal(held, asking)
+        views = [(held, held, close | close.T)] if is_own else [(held, asking, close), (asking, held, close.T)]
+        for rows, columns, found in views:
+            if is_own:
+                np.fill_diagonal(found, False)
+            for row in np.flatnonzero(counts := found.sum(axis=1)):
+                nodes.append(names[rows[row]])
+                lists.append(names[columns[found[row]]] if counts[row] <= _MOST_LISTED else None)
+    return pa.table({"node": pa.array(nodes, pa.int64()), "partners": pa.array(lists, pa.list_(pa.int64()))})
+
+
+def _count_dense_links(block: pa.Table, threshold: float) -> pa.Table:
+    """Compare the dense nodes of two parts of a cell, leaving out the pairs that share an earlier cell."""
+    units, copies, names = unit_vectors(block["vector"]), block["copies"].to_numpy(), block["node"].to_numpy()
+    (held, asking), earlier_cells = _sides(block), _earlier_cells(block)
+    links, leaders, is_own = np.zeros(len(block), np.int64), np.arange(len(block)), np.array_equal(held, asking)
+    for start in range(0, len(held), SEARCHES_AT_ONCE):
+        chunk = held[start : start + SEARCHES_AT_ONCE]
+        for node, is_close in zip(chunk, units[chunk] @ units[asking].T >= threshold):
+            others = asking[is_close & (asking > node)] if is_own else asking[is_close]
+            others = others[~(earlier_cells[others] & earlier_cells[node]).any(axis=1)]
+            links[node] += copies[others].sum()
+            links[others] += copies[node]
             if (leaders[others] != leaders[node]).any():
                 leaders = lowest_connected(np.full(len(others), leaders[node]), leaders[others], len(block))[leaders]
-    found = {"node": names, "ball": block["ball"], "links": links, "leader": names[leaders]}
-    return pa.table(found | {"cell": block["cell"], "seen": seen}).filter(seen > 0)
+    return pa.table({"node": names, "ball": block["ball"], "links": links, "leader": names[leaders]}).filter(links > 0)
 
 
 def _edges_among(nodes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -258,49 +315,4 @@ def _neighbours_of(marked: np.ndarray, sources: np.ndarray, targets: np.ndarray)
 
 
 def _link_counts(found: DataFrame) -> DataFrame:
-    """Each node's ``links``. Where first cells missed some, it has at least those that any one cell saw."""
-    by_cell = found.groupBy("node", "ball", "cell").agg(F.sum("links").alias("links"), F.sum("seen").alias("seen"))
-    return by_cell.groupBy("node", "ball").agg(F.greatest(F.sum("links"), F.max("seen")).alias("links"))
-
-
-def _audit(nodes: DataFrame, found: DataFrame, threshold: float, settings: GraphSettings) -> float | None:
-    """The lowest recall among the kinds of nodes, so that a large group cannot hide the loss of isolated pairs."""
-    kind = F.when(F.col("ball") != NOBODY, "ball").when(F.col("links") > _FEW_LINKS, "group").otherwise("sparse")
-    counted = materialize(nodes.join(_link_counts(found), "node", "left").fillna(0, "links").withColumn("kind", kind))
-    kinds = [counted.where(F.col("kind") == name) for (name,) in counted.select("kind").distinct().collect()]
-    recalls = [_recall_among(candidates, nodes, threshold, settings) for candidates in kinds]
-    release(counted)
-    return min((recall for recall in recalls if recall is not None), default=None)
-
-
-def _recall_among(candidates: DataFrame, nodes: DataFrame, threshold: float, settings: GraphSettings) -> float | None:
-    """The mean share of their true links that sampled candidates were found with; None if none of them has any."""
-    shares, undrawn, nodes = [], candidates, spread(nodes)
-    while len(sample := undrawn.orderBy(F.desc("lot")).limit(settings.audit_rows).toArrow()):
-        links = dict(zip(sample["node"].to_pylist(), sample["links"].to_pylist()))
-        shares += [links[node] / true_links for node, true_links in _true_links(sample, nodes, threshold).collect()]
-        if len(shares) >= settings.audit_linked_rows or len(sample) < settings.audit_rows:
-            break
-        undrawn = candidates.where(F.col("lot") < pc.min(sample["lot"]).as_py())
-    return sum(shares) / len(shares) if shares else None
-
-
-def _true_links(sample: pa.Table, nodes: DataFrame, threshold: float) -> DataFrame:
-    """Each sampled ``node`` that has ``true_links``, found by comparing it with all nodes."""
-    names = sample["node"].to_numpy()
-    probes = {dims: (names[rows], units) for dims, (rows, units) in by_dimension(sample["vector"]).items()}
-
-    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for dims, (rows, units) in by_dimension(batch["vector"]).items():
-                probe_names, probe_units = probes.get(dims, (names[:0], units[:0]))
-                links = np.zeros(len(probe_names), np.int64)
-                for chunk in np.array_split(np.arange(len(rows)), len(rows) // SEARCHES_AT_ONCE + 1):
-                    probe, row = np.nonzero(probe_units @ units[chunk].T >= threshold)
-                    others = batch.select(["node", "copies"]).take(rows[chunk][row])
-                    is_other = others["node"].to_numpy() != probe_names[probe]
-                    np.add.at(links, probe, others["copies"].to_numpy() * is_other)
-                yield pa.record_batch({"node": probe_names[links > 0], "true_links": links[links > 0]})
-
-    truth = nodes.mapInArrow(count_links, "node long, true_links long")
-    return truth.groupBy("node").agg(F.sum("true_links").alias("true_links"))
+    return found.groupBy("node", "ball").agg(F.sum("links").alias("links"))

@@ -1,11 +1,11 @@
 """Approximate nearest neighbours by cosine, from one robust-pruned directed graph per shard.
 
-Rows are dealt to shards of bounded size by a hash, so no group of copies can overfill one. Queries
-go in blocks to every shard, where a beam search proposes candidates. Those are scored exactly, and
-only each shard's best travel on to be merged.
+Rows are dealt by a hash to shards of a size that a task can hold, so no group of copies can overfill
+one. A task loads its shard once and the queries stream past it, while a beam search proposes their
+candidates. Those are scored exactly, and only each shard's best travel on to be merged.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,15 +18,20 @@ from pyspark.sql.types import StructType
 
 from touchline.llm.proximity_graph import NOBODY, SEARCHES_AT_ONCE, beam_search, build_graph, entry_points
 from touchline.llm.rows import ranges
+from touchline.llm.shard_stream import stream_past_shards
 from touchline.llm.vectors import cosines, parts_for, unit_vectors, with_direction
 from touchline.operators.groups import top_per_group
 from touchline.runtime import materialize, release
 
-# From a shard's rows, their unit vectors and those of some queries to a row of candidates per query.
-Proposer = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
+# Given a shard's rows and their unit vectors, the function from some queries' to a row of candidates for each.
+Proposer = Callable[[pa.Table, np.ndarray], Callable[[np.ndarray], np.ndarray]]
 
-_NODES = "dims int, shard int, vector array<double>, ids array<long>, node int, neighbours array<int>, is_entry boolean"
+_NODES = "dims int, shard int, vector {}, ids array<long>, node int, neighbours array<int>, is_entry boolean"
 _ANSWERS = "query_id long, lot long, vec_id long, score double"
+# A task holds each component as stored, in double precision, and in single precision for the search.
+_BYTES_PER_COMPONENT = 20
+# A table is not cut into shards smaller than this just to occupy more cores.
+_LEAST_SHARD_ROWS = 4096
 
 
 @dataclass(frozen=True)
@@ -39,21 +44,22 @@ class VectorIndex:
 
 def build_index(
     embeddings: DataFrame,
-    shard_rows: int = 4096,
+    max_shard_bytes: int = 64 << 20,
     degree: int = 32,
     beam: int = 48,
     alpha: float = 1.2,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> VectorIndex:
-    """Index every row, in shards of about ``shard_rows``, as a table in the shared folder.
+    """Index every row, as a table in the shared folder, in shards that take a task about ``max_shard_bytes``.
 
     Rows without an id, and vectors that are null, zero or hold a null or non-finite component, take
     no part. Rows equal in id and vector count once. Other columns are ignored.
     """
     usable = _usable_rows(embeddings, id_column, vector_column)
-    rows, layout = _deal(usable, shard_rows, "shard")
-    schema = to_arrow_schema(StructType.fromDDL(_NODES))
+    rows, layout = _deal(usable, degree, max_shard_bytes)
+    columns = _NODES.format(usable.schema["vector"].dataType.simpleString())
+    schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def link(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("lot").drop_columns("lot")
@@ -62,8 +68,9 @@ def build_index(
         added = {"node": nodes, "neighbours": list(graph), "is_entry": np.isin(nodes, entry_points(points, graph))}
         return pa.table(dict(zip(shard.column_names, shard.columns)) | added, schema)
 
-    distinct = rows.groupBy("dims", "shard", "vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    nodes = distinct.withColumn("lot", F.xxhash64("vector")).groupBy("dims", "shard").applyInArrow(link, _NODES)
+    shards = rows.repartition(_tasks(layout), "dims", "shard")
+    distinct = shards.groupBy("dims", "shard", "vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    nodes = distinct.withColumn("lot", F.xxhash64("vector")).groupBy("dims", "shard").applyInArrow(link, columns)
     index = VectorIndex(materialize(nodes), layout)
     release(usable)
     return index
@@ -74,7 +81,6 @@ def search_index(
     queries: DataFrame,
     k: int,
     beam: int = 96,
-    block_rows: int = 4096,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -85,12 +91,14 @@ def search_index(
     rows, repeated ones count once, and an empty index or query table gives an empty result.
     """
 
-    def walk(shard: pa.Table, points: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        graph = pc.list_flatten(shard["neighbours"]).to_numpy().reshape(len(points), -1)
-        entries = np.flatnonzero(shard["is_entry"].to_numpy())
-        return beam_search(points.astype(np.float32), graph, entries, targets.astype(np.float32), max(beam, 2 * k))
+    def walk(shard: pa.Table, points: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        coarse, graph = points.astype(np.float32), pc.list_flatten(shard["neighbours"]).to_numpy()
+        entries, graph = np.flatnonzero(shard["is_entry"].to_numpy()), graph.reshape(len(points), -1)
+        # A larger shard takes a wider beam for the same recall.
+        width = max(round(beam * max(len(points) / _LEAST_SHARD_ROWS, 1) ** 0.5), 2 * k)
+        return lambda targets: beam_search(coarse, graph, entries, targets.astype(np.float32), width)
 
-    return _search(index, _usable_rows(queries, id_column, vector_column), block_rows, k, walk)
+    return _search(index, _usable_rows(queries, id_column, vector_column), k, walk)
 
 
 def measure_recall(
@@ -98,16 +106,15 @@ def measure_recall(
     queries: DataFrame,
     found: DataFrame,
     k: int,
-    block_rows: int = 4096,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> float:
     """The share of the queries' ``k`` nearest rows by brute force that a search has ``found``; 1 if none exist."""
 
-    def scan(_: pa.Table, points: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        return np.argsort(-(targets @ points.T), kind="stable")[:, : 2 * k]
+    def scan(_: pa.Table, points: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        return lambda targets: np.array([np.argsort(-(points @ one), kind="stable")[: 2 * k].copy() for one in targets])
 
-    exact = _search(index, _usable_rows(queries, id_column, vector_column), block_rows, k, scan)
+    exact = _search(index, _usable_rows(queries, id_column, vector_column), k, scan)
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit")).distinct()
     recall = exact.join(hits, ["query_id", "vec_id"], "left").agg(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]
     return 1.0 if recall is None else recall
@@ -118,41 +125,50 @@ def _usable_rows(table: DataFrame, id_column: str, vector_column: str) -> DataFr
     return materialize(rows.select(F.col("id").cast("long"), "vector", F.size("vector").alias("dims")))
 
 
-def _deal(rows: DataFrame, most_rows: int, part: str) -> tuple[DataFrame, DataFrame]:
-    """The rows, each with its ``part``, and the number of parts for each vector length.
+def _deal(rows: DataFrame, degree: int, max_shard_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The rows, each with its ``shard``, and the number of ``shards`` for each vector length.
 
     There are no more lengths than the longest vector has components, so that table is broadcast.
     A shuffle on the length would send all rows to one task.
     """
-    layout = F.broadcast(materialize(rows.groupBy("dims").agg(parts_for(F.count("*"), most_rows).alias(f"{part}s"))))
-    number = F.pmod(F.xxhash64("id", "vector"), F.col(f"{part}s")).cast("int")
-    dealt = rows.join(layout, "dims").withColumn(part, number)
-    return dealt.drop(f"{part}s"), layout
+    count, cores = F.count("*"), rows.sparkSession.sparkContext.defaultParallelism
+    row_bytes = F.col("dims") * _BYTES_PER_COMPONENT + 4 * degree + SEARCHES_AT_ONCE
+    for_cores = F.least(parts_for(count, _LEAST_SHARD_ROWS), F.lit(cores))
+    shards = F.greatest(parts_for(count * row_bytes, max_shard_bytes), for_cores)
+    layout = F.broadcast(materialize(rows.groupBy("dims").agg(shards.alias("shards"))))
+    number = F.pmod(F.xxhash64("id", "vector"), F.col("shards")).cast("int")
+    return rows.join(layout, "dims").withColumn("shard", number).drop("shards"), layout
 
 
-def _search(index: VectorIndex, queries: DataFrame, block_rows: int, k: int, propose: Proposer) -> DataFrame:
-    queries, blocks = _deal(queries, block_rows, "block")
-    no_answers = to_arrow_schema(StructType.fromDDL(_ANSWERS)).empty_table()
+def _tasks(layout: DataFrame) -> int:
+    """Enough partitions that few shards share one: they are far more work than their bytes tell Spark."""
+    return 4 * (layout.agg(F.sum("shards")).first()[0] or 1)
 
-    def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
-        answers = [no_answers]
-        shard = shard.sort_by("node")
-        for start in range(0, len(block) if len(shard) else 0, SEARCHES_AT_ONCE):
-            answers.append(_best_of_shard(shard, block.slice(start, SEARCHES_AT_ONCE), k, propose))
-        return pa.concat_tables(answers)
 
-    meeting = ["dims", "shard", "block"]
-    shards = index.nodes.join(blocks, "dims").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+def _search(index: VectorIndex, queries: DataFrame, k: int, proposer: Proposer) -> DataFrame:
+    def answerer(shard: pa.Table) -> Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]:
+        points = unit_vectors(shard["vector"])
+        propose = proposer(shard, points)
+
+        def answer(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for start in range(0, len(batch), SEARCHES_AT_ONCE):
+                yield _best_of_shard(shard, points, batch.slice(start, SEARCHES_AT_ONCE), k, propose)
+
+        return answer
+
     asked = queries.join(index.layout, "dims").withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    met = shards.groupBy(*meeting).cogroup(asked.withColumn("lot", F.xxhash64("vector")).groupBy(*meeting))
-    answers = met.applyInArrow(answer, _ANSWERS)
+    asked = asked.withColumn("lot", F.xxhash64("vector")).drop("shards")
+    tasks = _tasks(index.layout)
+    answers = stream_past_shards(index.nodes, asked, ["dims", "shard"], "node", tasks, answerer, _ANSWERS)
     best = top_per_group(answers, ["query_id", "lot"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
-def _best_of_shard(shard: pa.Table, queries: pa.Table, k: int, propose: Proposer) -> pa.Table:
-    points, targets = unit_vectors(shard["vector"]), unit_vectors(queries["vector"])
-    candidates = propose(shard, points, targets)
+def _best_of_shard(
+    shard: pa.Table, points: np.ndarray, queries: pa.RecordBatch, k: int, propose: Callable[[np.ndarray], np.ndarray]
+) -> pa.RecordBatch:
+    targets = unit_vectors(queries["vector"])
+    candidates = propose(targets)
     query, node = np.nonzero(candidates != NOBODY)[0], candidates[candidates != NOBODY]
     score = cosines(targets, query, points, node)
 
@@ -165,4 +181,5 @@ def _best_of_shard(shard: pa.Table, queries: pa.Table, k: int, propose: Proposer
     order = order[(vec_id != queries["id"].to_numpy()[query])[order]]
     order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
     asked = queries.select(["id", "lot"]).take(query[order])
-    return pa.table({"query_id": asked["id"], "lot": asked["lot"], "vec_id": vec_id[order], "score": score[order]})
+    found = {"query_id": asked["id"], "lot": asked["lot"], "vec_id": vec_id[order], "score": score[order]}
+    return pa.record_batch(found)

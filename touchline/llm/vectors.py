@@ -10,8 +10,12 @@ _PAIRS_AT_ONCE = 4096
 
 
 def with_direction(embeddings: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """Each row's ``id`` and ``vector`` of doubles, which is null if it is zero or not wholly finite."""
-    vector = F.col(vector_column).cast("array<double>")
+    """Each row's ``id`` and ``vector``, which is null if it is zero or not wholly finite.
+
+    Single-precision vectors stay so on their way through shuffles; tasks widen them without loss.
+    """
+    ((_, stored_type),) = embeddings.select(vector_column).dtypes
+    vector = F.col(vector_column).cast(stored_type if stored_type == "array<float>" else "array<double>")
     usable = F.forall(vector, lambda value: F.abs(value) < float("inf")) & F.exists(vector, lambda value: value != 0)
     return embeddings.select(F.col(id_column).alias("id"), F.when(usable, vector).alias("vector"))
 
@@ -22,7 +26,7 @@ def parts_for(rows: Column, most_rows: int) -> Column:
 
 def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A matrix of doubles whose rows are the vectors, which are equally long, scaled to length 1."""
-    matrix = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+    matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64, copy=False).reshape(len(vectors), -1)
     # Scaling by a power of two is exact, and keeps the squares of extreme values in range.
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import prose, table, with_clashing_columns
-from tests.support import tuples
+from tests.support import assert_rows, tuples
 from touchline.llm import queries
 from touchline.llm.sentence_pieces import decode_texts
 from touchline.runtime import materialize
@@ -51,6 +51,7 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, write_corpus):
     assert docs.where(~F.col("n_chars").eqNullSafe(F.length("text"))).isEmpty()
     decoded = decode_texts(corpus_pipeline.tokenize(spark, docs, folder), queries.piece_model_path())
     assert sorted(tuples(decoded.select("doc_id", "text")), key=repr) == sorted(kept["source_mixing"], key=repr)
+    assert_rows(corpus_pipeline.run(spark, folder), corpus_pipeline.tokenize(spark, docs, folder))
 
 
 def test_empty_corpus(spark, write_corpus):

@@ -1,5 +1,8 @@
+import math
 import random
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import DOCUMENTS, physical_plan, prose, table, with_clashing_columns
 from tests.support import assert_rows, table_rows, tuples
 from touchline.llm import queries
-from touchline.llm.quality import fit_quality_model, keep_good_documents, score_quality
+from touchline.llm.quality import TextStatistics, fit_quality_model, keep_good_documents, score_quality, text_statistics
 from touchline.llm.rule_ensemble import fit_rule_ensemble, lasso_logistic
 
 LABELS = "doc_id long, quality int"
@@ -21,6 +24,40 @@ def labelled() -> list[tuple]:
     return [(n, text, 1) if n % 4 else (n, text.upper().replace(" ", "!! "), 0) for n, text in enumerate(texts)]
 
 
+def plain_statistics(text: str) -> TextStatistics:
+    words, lines = text.split(), [line.strip() for line in text.split("\n") if line.strip()]
+    if not (visible := "".join(words)):
+        return TextStatistics()
+    letters, capitals, digits = (sum(map(is_kind, visible)) for is_kind in (str.isalpha, str.isupper, str.isdigit))
+    pauses = sum(map(visible.count, ".,;:。、，"))
+    short, stutters = sum(len(word) <= 3 and word.isalpha() for word in words), sum(a == b for a, b in pairwise(words))
+    return TextStatistics(
+        float(len(words)),
+        len(words) / len(lines),
+        len(visible) / len(words),
+        *(count / len(visible) for count in (letters, capitals, digits, len(visible) - letters - digits - pauses)),
+        *(count / len(words) for count in (pauses, short, len(set(words)), max(Counter(words).values()), stutters)),
+        len(set(lines)) / len(lines),
+        sum(line[-1] in ".!?\"'”»。！？" for line in lines) / len(lines),
+    )
+
+
+def test_statistics_and_scores_equal_plain_python(spark, sample):
+    documents = spark.read.parquet(f"{sample}/documents.parquet")
+    measured = {row["doc_id"]: plain_statistics(row["text"]) for row in table_rows(sample, "documents")}
+    statistics = documents.select("doc_id", text_statistics("text").alias("of")).select("doc_id", "of.*")
+    assert_rows(statistics, [(key, *figures) for key, figures in measured.items()])
+
+    model = queries.quality_model(spark, documents, sample)
+
+    def score(figures: dict) -> float:
+        holding = [rule for rule in model.weights if all((figures[name] > at) == above for name, above, at in rule)]
+        return 1 / (1 + math.exp(-model.intercept - sum(map(model.weights.get, holding))))
+
+    scores = [(key, score(figures._asdict())) for key, figures in measured.items()]
+    assert_rows(queries.quality_classifier(spark, sample).select("doc_id", "score"), scores)
+
+
 def test_held_out_accuracy(spark, sample):
     truth = {row["doc_id"]: row["quality"] for row in table_rows(sample, "labels")}
     scored = queries.quality_classifier(spark, sample).collect()

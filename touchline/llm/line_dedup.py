@@ -37,8 +37,8 @@ def remove_repeated_lines(
     Adds ``removed_runs`` and ``removed_lines``, which replace columns of those names; other columns
     pass through. The first copy of every line stays. A wholly repeated text becomes empty and a
     null one stays null. Rows equal in id and text are one document and get the same result; other
-    rows of one id are ordered by a hash of their text, and null ids come last. An empty table gives
-    an empty result.
+    rows of one id are ordered by a hash of their text, and null ids come last. Texts and lines of
+    any length are compared whole. An empty table gives an empty result.
     """
     span = F.struct(F.col("first_line").alias("start"), (F.col("first_line") + F.col("n_lines")).alias("stop"))
     with short_lived_tables(documents.sparkSession) as keep:

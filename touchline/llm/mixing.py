@@ -46,7 +46,8 @@ def plan_mix(
 
     Each source's taken words are within half a document of its target, as a rule a short one. They
     depend on ``seed`` but not on row order or partitioning. Repeats of a row all count, and their
-    copies differ by at most one. Other columns are ignored; an empty table gives an empty result.
+    copies differ by at most one. A very long text is counted and taken whole, like any other. Other
+    columns are ignored; an empty table gives an empty result.
     """
     key = _key(id_column, text_column, source_column)
     plan = _plan(_units(documents, key, text_column, source_column), weights, share, max_repeats, seed, fan_in)

@@ -19,30 +19,53 @@ from touchline.sources.tables import read_as_delivered
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the rules learnt from the folder's labels reject."""
+    """Drop the documents that the rules learnt from the folder's labels reject.
+
+    A null text is judged as an empty one, and a long one whole. Equal texts and repeated rows share
+    their fate. All columns pass through whatever their names, and no documents give none.
+    """
     docs = spread(docs)
     return keep_good_documents(docs, production.quality_model(spark, docs, sf_dir), production.QUALITY_THRESHOLD)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the later copies of repeated runs of lines, and count the characters anew."""
+    """Cut the later copies of repeated runs of lines, and count the characters anew.
+
+    Every row stays, even if nothing is left of its text; null and empty texts stay as they are, and
+    long ones are searched whole. The smaller id has the first copy, null ids coming last, and repeats
+    of one row are not cut for each other. Other columns pass through, and no documents give none.
+    """
     others = F.struct(*(F.lit(None).cast("string").alias(name) if name == "text" else name for name in docs.columns))
     cut = remove_repeated_lines(docs.select("doc_id", "text", others.alias("row")))
     return unpacked(cut, {"text": F.col("text"), "n_chars": F.length("text").cast("long")})
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates. Those left without a word are one such group."""
+    """Keep one document of each group of near duplicates. Those left without a word are one such group.
+
+    Null and empty texts belong to it, and long ones are fingerprinted whole. The smallest id stays,
+    a null id only for want of another, and a repeated row stays once. All columns pass through
+    whatever their names, and no documents give none.
+    """
     return drop_near_duplicates(spread(docs), production.SHINGLE_WORDS, production.MAX_BIT_DISTANCE)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source has its share of the words. Copies keep their id."""
+    """Drop and repeat documents until each source has its share of the words. Copies keep their id.
+
+    A null source is one more source, and a null or empty text has no words. A document of any length
+    is taken whole or not at all, and repeats of a row count towards its source's size. All columns
+    pass through whatever their names, and no documents give none.
+    """
     return mix_sources(docs, production.SOURCE_WEIGHTS, max_repeats=production.MAX_REPEATS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row of the mix, and decode it again as a check."""
+    """Encode every row of the mix, and decode it again as a check.
+
+    A null or empty text has no tokens, and a long one is encoded whole. Repeated rows each get a row.
+    Only the id, language and source are carried over, and no documents give none.
+    """
     return encode_texts(spread(docs), production.piece_model_path(), keep=("doc_id", "lang", "source"))
 
 

@@ -92,6 +92,22 @@ def test_cells_equal_the_plain_version(spark, data_dir, pages):
     assert_rows(queries.extract_two_level_cells(spark, data_dir), plain.cells(pages, header_rows=2))
 
 
+def test_table_sizes_equal_the_plain_version(spark, data_dir, pages):
+    filled = Counter(cell[:2] for cell in plain.cells(pages))
+    expected = [
+        (page["page_id"], at, head, len(rows) - head, max(map(len, rows), default=0), filled[page["page_id"], at])
+        for page in pages
+        for at, (head, rows) in enumerate(plain.grids(page))
+    ]
+    assert_rows(queries.table_sizes(spark, data_dir).drop("spanning_cells"), expected)
+
+
+def test_billions_of_cells_are_counted_without_being_expanded(spark):
+    markup = "<table><tr><th rowspan=3>A<tr><td colspan=2000000000 rowspan=3>x<td>y<tr><tr>"
+    sizes = tables.table_sizes(frame(spark, "site_pages", [{"page_id": 1, "html": markup}]))
+    assert_rows(sizes, [(1, 0, 1, 3, 2_000_000_002, 6_000_000_003, 6_000_000_002)])
+
+
 def test_two_level_headers_equal_the_plain_version(spark, data_dir, pages):
     expected = [(*place, *labels, name, is_key) for *place, labels, name, is_key in plain.headers(pages, 2)]
     assert_rows(queries.extract_two_level_headers(spark, data_dir), expected)

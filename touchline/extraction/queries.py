@@ -39,3 +39,8 @@ def extract_two_level_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_two_level_cells(spark: SparkSession, data_dir: str, header_rows: int = 2) -> DataFrame:
     """The filled cells of every table under a header of its first two rows, whatever their tags."""
     return tables.extract_table_cells(read_pages(spark, data_dir).select("page_id", "html"), header_rows)
+
+
+def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows, columns and filled cells of every table, to see which pages would dominate an extraction."""
+    return tables.table_sizes(read_pages(spark, data_dir).select("page_id", "html"))

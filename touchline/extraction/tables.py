@@ -68,6 +68,11 @@ def _runs_of(row: Column, table: Column) -> Column:
     return covering(row["runs"], table["tall"], row["number"])
 
 
+def _body_runs() -> Column:
+    """Of a table whose fields are columns: the runs that begin in its body, and those that hang into it."""
+    return covering(F.flatten("rows.runs"), F.col("tall"), F.col("header_rows"))
+
+
 def _mentions(table: Column, text: str) -> Column:
     return F.exists(table["columns"], lambda band: band["name"].contains(text))
 
@@ -91,8 +96,7 @@ def extract_table_cells(pages: DataFrame, header_rows: int | None = None, tasks:
     found = F.posexplode(_tables(F.col("grids"), header_rows)).alias("table_idx", "table")
     tables = with_grids(pages).select("page_id", found).select("page_id", "table_idx", "table.*")
     run, depth = F.col("run"), F.col("header_rows")
-    from_header = F.filter("tall", lambda tall: (tall["top"] < depth) & (depth < tall["top"] + tall["height"]))
-    runs = tables.withColumn("run", F.explode(F.concat(from_header, F.flatten("rows.runs"))))
+    runs = tables.withColumn("run", F.explode(_body_runs()))
 
     def cell(column: Column) -> Column:
         name = _name_of(F.col("columns"), column)
@@ -116,6 +120,34 @@ def extract_table_cells(pages: DataFrame, header_rows: int | None = None, tasks:
     )
 
 
+def table_sizes(pages: DataFrame) -> DataFrame:
+    """The size of every visible table, worked out from its intervals without expanding any.
+
+    ``filled_cells`` is the number of rows that ``extract_table_cells`` would give for it, so this shows
+    beforehand which pages would dominate that job. ``spanning_cells`` are those of them that spans fill.
+    """
+    sized = F.zip_with(_tables(F.col("grids")), "grids", lambda table, grid: table.withField("width", grid["width"]))
+    tables = with_grids(pages).select("page_id", F.posexplode(sized).alias("table_idx", "table"))
+
+    def filled(runs: Column) -> Column:
+        def add(total: Column, run: Column) -> Column:
+            rows = run["top"] + run["height"] - F.greatest(run["top"], "header_rows")
+            return total + F.size(F.array_compact(run["texts"])).cast("long") * run["width"] * rows
+
+        return F.aggregate(runs, F.lit(0).cast("long"), add)
+
+    bodies = tables.select("page_id", "table_idx", "table.*").withColumn("runs", _body_runs())
+    return bodies.select(
+        "page_id",
+        "table_idx",
+        "header_rows",
+        F.size("rows").alias("body_rows"),
+        F.col("width").alias("columns"),
+        filled(F.col("runs")).alias("filled_cells"),
+        filled(F.filter("runs", lambda run: (run["width"] > 1) | (run["height"] > 1))).alias("spanning_cells"),
+    )
+
+
 def extract_headers(pages: DataFrame, header_rows: int) -> DataFrame:
     """The columns that the first ``header_rows`` rows of every table reach, when those are taken as its header.
 

@@ -110,11 +110,12 @@ class Store:
         entry = self._manifest["tables"][table]
         schema, folders = StructType.fromJson(entry["schema"]), self.folders(table, parts)
         rows = self._scan(schema, folders) if folders else empty_frame(self.spark, schema)
-        rows = _matching(rows, among) if among and folders else rows
+        rows = _matching(rows, among) if among is not None and folders else rows
         if not entry.get("keys"):
             return rows
         if later := revising_folders(folders):
-            rows = without_superseded(rows, rows if among else self._scan(schema, later), entry["keys"], REVISION)
+            revisions = self._scan(schema, later) if among is None else rows
+            rows = without_superseded(rows, revisions, entry["keys"], REVISION)
         return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(REVISION, REMOVED)
 
     def written_after(self, version: int) -> Store:
@@ -240,8 +241,7 @@ class Store:
         return hadoop_path(self.spark, f"{self.location}/{relative}")
 
     def _list(self, relative: str) -> list[str]:
-        path = self._path(relative)
-        if not self._files.exists(path):
+        if not self._files.exists(path := self._path(relative)):
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(path))
 

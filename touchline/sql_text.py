@@ -16,5 +16,8 @@ def has_sql(name: str) -> bool:
 
 def sql_text(name: str) -> str:
     """The statement of that name, with those it builds on filled in as subqueries."""
-    text = _FILES[name].read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda found: f"(\n{sql_text(found[1])})", text)
+    return with_subqueries(_FILES[name].read_text(encoding="utf-8"))
+
+
+def with_subqueries(statement: str) -> str:
+    return re.sub(r"\$\{(\w+)\}", lambda found: f"(\n{sql_text(found[1])})", statement)

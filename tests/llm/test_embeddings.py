@@ -144,7 +144,7 @@ def test_a_search_that_cannot_reach_its_recall_fails(spark, monkeypatch):
 
 def test_pairs_count_once_whichever_cells_list_them(spark):
     lists = table(spark, "node long, partners array<long>", [(7, [8]), (7, [9]), (8, [7]), (7, [8]), (9, None)])
-    assert_rows(embedding_dedup._listed_pairs(lists), [(7, 8), (8, 7), (7, 9), (9, 7)])
+    assert_rows(embedding_dedup._listed_pairs(lists), [(7, 8), (7, 9)])
 
 
 def test_production_settings_find_pairs_planted_around_the_threshold(spark, tmp_path):

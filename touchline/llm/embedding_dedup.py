@@ -3,9 +3,10 @@
 1. Equal vectors become one node, which is placed in its nearest cells: the more cells there are, the
    more it gets, so that a pair at the threshold stays as likely to share one.
 2. Each cell gets a robust-pruned graph, and a node's adjacency lists from all its cells are united.
-   A node also joins the cells of its close neighbours, so that searches follow edges across borders.
+   It takes its edges to close neighbours into every cell, and joins their cells too, so that searches
+   follow those edges across borders. Its long edges go only to the cell that they were made for.
 3. In each cell every node is searched for, greedily from the medoid and then outwards for as long
-   as points stay in range. Candidates are verified in double precision.
+   as points stay in range. Cells work in half precision; candidates are verified in double precision.
 4. Samples of the nodes are compared with all vectors, and planted pairs are looked for. The search is
    widened for as long as it misses too many links of either.
 
@@ -32,7 +33,16 @@ from touchline.llm.linking import smallest_reachable
 from touchline.llm.proximity_graph import NOBODY, SEARCHES_AT_ONCE, beam_search, build_graph, entry_points, padded_rows
 from touchline.llm.tight_balls import Balls, find_balls, links_within_balls, with_balls
 from touchline.llm.vector_cells import Codebooks, fit_codebooks, pairs_at
-from touchline.llm.vectors import cosines, ragged_lists, unit_vectors, with_direction
+from touchline.llm.vectors import (
+    COARSE_ERROR,
+    coarse,
+    coarse_points,
+    cosines,
+    exact_cosine,
+    ragged_lists,
+    unit_vectors,
+    with_direction,
+)
 from touchline.operators.components import lowest_connected
 from touchline.operators.groups import rows_of, stack
 from touchline.runtime import materialize, release, short_lived_tables
@@ -43,6 +53,7 @@ _RANGE_SLACK = 0.05
 _TRIAL_PAIRS = 2000
 # A node with more partners than this in one task is dense.
 _MOST_LISTED = 32
+_LISTS = "node long, cell long, neighbours array<long>, cells array<long>, close array<long>"
 _LINKS = "node long, ball long, links long, leader long"
 
 
@@ -159,7 +170,7 @@ def _fit_cells(
 def _flat_graph(
     nodes: DataFrame, balls: Balls, codebooks: Codebooks, threshold: float, settings: GraphSettings
 ) -> tuple[DataFrame, DataFrame]:
-    """The nodes with their ``ball`` and their united ``neighbours`` and ``cells``; and the layout of the cells."""
+    """The nodes with their ``ball``, ``cells``, ``edges`` by cell and ``close`` neighbours; and the cells' layout."""
 
     @F.arrow_udf("array<long>")
     def nearest_cells(vectors: pa.Array) -> pa.Array:
@@ -167,21 +178,25 @@ def _flat_graph(
 
     def link(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("lot")
-        points, names = unit_vectors(shard["vector"]).astype(np.float32), shard["node"].to_numpy()
+        points, names = coarse_points(shard["coarse"]), shard["node"].to_numpy()
         graph = build_graph(points, settings.degree, settings.beam, settings.alpha)
         circle = np.column_stack([np.arange(len(points)), graph])
         scores = cosines(points, np.repeat(circle[:, 0], circle.shape[1]), points, circle.ravel())
         is_close = (circle != NOBODY) & (scores.reshape(circle.shape) >= threshold - _RANGE_SLACK)
         homes = pc.list_flatten(shard["cells"]).to_numpy().reshape(len(points), -1)[circle]
         joined = ragged_lists(homes, np.broadcast_to(is_close[..., None], homes.shape))
-        return pa.table({"node": names, "neighbours": ragged_lists(names[graph], graph != NOBODY), "cells": joined})
+        lists = {"neighbours": ragged_lists(names[graph], graph != NOBODY), "cells": joined}
+        lists["close"] = ragged_lists(names[graph], is_close[:, 1:])
+        return pa.table({"node": names, "cell": shard["cell"], **lists})
 
-    placed = materialize(with_balls(nodes.withColumn("cells", nearest_cells("vector")), balls))
+    placed = nodes.withColumns({"cells": nearest_cells("vector"), "coarse": coarse("vector")})
+    placed = materialize(with_balls(placed, balls))
     layout = materialize(cut_cells(placed, settings.shard_rows))
-    shards = in_parts(placed, layout).groupBy("cell", "ball", "part")
-    lists = shards.applyInArrow(link, "node long, neighbours array<long>, cells array<long>")
-    unions = [F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in ("neighbours", "cells")]
-    united = lists.groupBy("node").agg(*unions).join(placed.drop("cells"), "node")
+    shards = in_parts(placed.drop("vector", "copies", "visits"), layout).groupBy("cell", "ball", "part")
+    lists = shards.applyInArrow(link, _LISTS)
+    unions = [F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in ("close", "cells")]
+    edges = F.map_from_entries(F.collect_list(F.struct("cell", "neighbours"))).alias("edges")
+    united = lists.groupBy("node").agg(edges, *unions).join(placed.drop("cells"), "node")
     graph = materialize(united.withColumn("cells", F.array_union("cells", "visits")).drop("visits"))
     release(placed)
     # Cutting a part also cuts its edges, so it may first grow to twice its size.
@@ -198,32 +213,40 @@ def _search_cells(graph: DataFrame, layout: DataFrame, threshold: float, setting
         return _count_dense_links(block, threshold)
 
     block = ["cell", "searched", "searching"]
-    lists = in_blocks(graph, layout).drop("cells", "copies").groupBy(*block)
+    neighbours = F.coalesce(F.array_union(F.try_element_at("edges", "cell"), "close"), "close").alias("neighbours")
+    lists = in_blocks(graph, layout).select(*block, "part", "node", "lot", "coarse", neighbours).groupBy(*block)
     lists = materialize(lists.applyInArrow(list_partners, "node long, partners array<long>"))
     dense = materialize(lists.where(F.col("partners").isNull()).select("node", F.lit(True).alias("dense")).distinct())
     pairs = materialize(_listed_pairs(lists))
-    true_nodes = graph.where(F.col("node") >= 0)
+    true_nodes = graph.where(F.col("node") >= 0).drop("coarse", "edges", "close")
 
-    facts = true_nodes.select("node", "ball", "copies").join(dense, "node", "left")
-    others = facts.drop("ball").toDF("leader", "links", "other_dense")
-    ends = pairs.join(facts, "node").join(others, "leader")
-    listed = ends.where(F.isnull("dense") | F.isnull("other_dense")).select("node", "ball", "links", "leader")
+    listed = _verified(pairs, true_nodes.join(dense, "node", "left"), threshold)
     counted = in_blocks(true_nodes.join(dense, "node", "left_semi"), layout).groupBy(*block)
     links = materialize(stack([listed, counted.applyInArrow(count_links, _LINKS), links_within_balls(true_nodes)]))
 
     # A planted node that is dense or in a ball would have had its links counted, and not searched for.
     planted = graph.where((F.col("node") < 0) & (F.col("ball") == NOBODY)).join(dense, "node", "left_anti")
-    met = planted.join(pairs.where(F.col("leader") == -1 - F.col("node")), "node", "left")
-    recall = met.agg(F.avg(F.col("leader").isNotNull().cast("double"))).first()[0]
+    met = planted.join(pairs.where(F.col("b") == -1 - F.col("a")).toDF("node", "partner"), "node", "left")
+    recall = met.agg(F.avg(F.col("partner").isNotNull().cast("double"))).first()[0]
     release(graph, lists, dense, pairs)
     return _Search(links, 1.0 if recall is None else recall)
 
 
 def _listed_pairs(lists: DataFrame) -> DataFrame:
-    """Each pair that any task listed from either end, once in each direction, as ``node`` and ``leader``."""
+    """Each pair that any task listed from either end, once, as its smaller node ``a`` and its larger ``b``."""
     listed = lists.select("node", F.explode("partners").alias("partner"))
-    ends = [F.col("node"), F.col("partner")]
-    return listed.select(rows_of(*(dict(zip(("node", "leader"), pair)) for pair in (ends, ends[::-1])))).distinct()
+    return listed.select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b")).distinct()
+
+
+def _verified(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """The links at both ends of those pairs that reach the threshold, unless both their nodes are ``dense``."""
+    facts = nodes.select("node", F.struct("node", "ball", "copies", "dense", "vector"))
+    ends = pairs.join(facts.toDF("a", "one"), "a").join(facts.toDF("b", "other"), "b")
+    uncounted = ends.where(F.isnull("one.dense") | F.isnull("other.dense"))
+    scored = uncounted.withColumn("cosine", exact_cosine("one.vector", "other.vector"))
+    sides = [(F.col("one"), F.col("other")), (F.col("other"), F.col("one"))]
+    links = ({"node": a["node"], "ball": a["ball"], "links": b["copies"], "leader": b["node"]} for a, b in sides)
+    return scored.where(F.col("cosine") >= threshold).select(rows_of(*links))
 
 
 def _sides(block: pa.Table) -> list[np.ndarray]:
@@ -233,10 +256,10 @@ def _sides(block: pa.Table) -> list[np.ndarray]:
 
 def _list_partners(block: pa.Table, threshold: float, beam: int) -> pa.Table:
     """Search one part of a cell for the nodes of another, or for its own. A dense node's ``partners`` are null."""
-    units, names, (held, asking) = unit_vectors(block["vector"]), block["node"].to_numpy(), _sides(block)
+    units, names, (held, asking) = coarse_points(block["coarse"]), block["node"].to_numpy(), _sides(block)
     nodes, lists = [], []
     if len(held):
-        close = _range_search(units[held], _edges_among(block.take(held)), units[asking], threshold, beam)
+        close = _range_search(units[held], _edges_among(block.take(held)), units[asking], threshold - COARSE_ERROR, beam)
         is_own = np.array_equal(held, asking)
         views = [(held, held, close | close.T)] if is_own else [(held, asking, close), (asking, held, close.T)]
         for rows, columns, found in views:
@@ -286,12 +309,12 @@ def _earlier_cells(block: pa.Table) -> np.ndarray:
 def _range_search(points: np.ndarray, edges: tuple, queries: np.ndarray, threshold: float, beam: int) -> np.ndarray:
     """A matrix of points by queries that says which were found with a cosine of at least ``threshold``."""
     sources, targets = edges
-    coarse, graph = points.astype(np.float32), padded_rows(targets, np.bincount(sources, minlength=len(points)))
-    entries = entry_points(coarse, graph)
+    graph = padded_rows(targets, np.bincount(sources, minlength=len(points)))
+    entries = entry_points(points, graph)
     close = np.zeros((len(points), len(queries)), bool)
     for start in range(0, len(queries), SEARCHES_AT_ONCE):
         chunk = queries[start : start + SEARCHES_AT_ONCE]
-        nearest = beam_search(coarse, graph, entries, chunk.astype(np.float32), beam)
+        nearest = beam_search(points, graph, entries, chunk, beam)
         offered, seen = np.zeros((2, len(points), SEARCHES_AT_ONCE), bool)
         offered[entries, : len(chunk)] = points[entries] @ chunk.T >= threshold - _RANGE_SLACK
         offered[nearest[nearest != NOBODY], np.nonzero(nearest != NOBODY)[0]] = True

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PAIRS_AT_ONCE = 4096
+# Half precision moves each of two unit vectors by at most 2^-11, and so their cosine by less than this.
+COARSE_ERROR = 0.002
 
 
 def with_direction(embeddings: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -39,6 +41,38 @@ def by_dimension(vectors: pa.Array | pa.ChunkedArray) -> dict[int, tuple[np.ndar
     return {length: (taken, unit_vectors(vectors.take(taken))) for length, taken in rows.items()}
 
 
+def coarse(vector: str) -> Column:
+    """The unit vector in half precision, as bytes: what is shuffled where a vector is needed many times."""
+
+    @F.arrow_udf("binary")
+    def pack(vectors: pa.Array) -> pa.Array:
+        packed = np.empty(len(vectors), object)
+        for rows, units in by_dimension(vectors).values():
+            for row, unit in zip(rows, units.astype(np.float16)):
+                packed[row] = unit.tobytes()
+        return pa.array(packed, pa.binary())
+
+    return pack(vector)
+
+
+def coarse_points(packed: pa.ChunkedArray) -> np.ndarray:
+    """A single-precision matrix of ``coarse`` vectors, which are equally long."""
+    return np.frombuffer(b"".join(packed.to_pylist()), np.float16).reshape(len(packed), -1).astype(np.float32)
+
+
+def exact_cosine(one: str, other: str) -> Column:
+    """The cosine of two equally long vectors in double precision."""
+
+    @F.arrow_udf("double")
+    def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
+        scores = np.empty(len(left))
+        for rows, units in by_dimension(left).values():
+            scores[rows] = np.einsum("ij,ij->i", units, unit_vectors(right.take(rows)))
+        return pa.array(scores)
+
+    return cosine.asNondeterministic()(one, other)
+
+
 def cosines(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
     """The cosine of each pair of unit vectors ``left[left_rows[i]]`` and ``right[right_rows[i]]``."""
     scores = np.empty(len(left_rows))

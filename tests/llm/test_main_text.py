@@ -94,7 +94,9 @@ def assert_only_the_article_stays(template: str, pages: int, wordings: int = 1)
         '<article><h1>{0}</h1><h2 id="related-work">{1}</h2><p>{2}<p>{3}</p>@</article>',
         "<article><header><h1>{0}</h1><p>7 May</p><p>{1}</p></header><p>{2}<p>{3}</article>@",
         '<article><h1>{0}</h1><p>{1}<pre><code><span class="hljs-comment">{2}</span></code></pre><p>{3}</article>@',
-        '<article class="post category-social"><h2>{0}</h2><p>{1}<p>{2}<p>{3}</article>@',
+        '<div><h1>{0}</h1><p>{1}<div class=line><span class="token comment">{2}</span></div><p>{3}</div>@',
+        '<article><h1>{0}</h1><p>{1}</p><section id="comments-on-the-plan"><p>{2}</section><p>{3}</article>@',
+        '<article class="post tag-cookies social"><h2>{0}</h2><p>{1}<p>{2}<p>{3}</article>@',
     ],
 )
 def test_a_name_alone_deletes_no_article_text_while_comments_and_sidebars_go(template, pages):
@@ -102,6 +104,10 @@ def test_a_name_alone_deletes_no_article_text_while_comments_and_sidebars_go(tem
     assert_only_the_article_stays(template.replace("@", around), pages)
 
 
+def test_unnamed_comments_go_although_they_are_longer_than_the_article():
+    assert_only_the_article_stays("<div><h1>{0}</h1><p>{1}<p>{2}<p>{3}</div><div class=q>{comments}</div>", pages=40)
+
+
 @pytest.mark.parametrize("wordings, pages", [(2, 20), (25, 500), (100, 500), (400, 2000)])
 def test_a_box_goes_in_any_number_of_wordings_that_keep_coming_back(wordings, pages):
     assert_only_the_article_stays("<div><h1>{0}</h1><p>{1}<div class=q>{advert}</div><p>{2}<p>{3}", pages, wordings)

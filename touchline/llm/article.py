@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from touchline.llm.page_tokens import ARTICLE, BANNER, DOUBTFUL, FURNITURE, HEADINGS, MAIN, SUSPECT, is_prose
+from touchline.llm.page_tokens import ARTICLE, BANNER, DOUBTFUL, HEADINGS, MAIN, SUSPECT, is_prose
 from touchline.llm.wrappers import GROUP, TEXT, Pattern, align
 
 # How much more text counts in an element that is marked as the main one or that holds the headline.
@@ -27,6 +27,7 @@ _LEAST_VARIETY = 0.15
 # A suspect is the article's frame if it holds this many times the text around it, which counts as a line at least.
 _FRAME_ODDS = 2
 _LINE_CHARS = 40
+_RECORD_TAGS = ("article", "div", "li")
 # What tells a lead paragraph from a date or a byline: it ends like a sentence, or runs to a dozen words.
 _SENTENCE = re.compile(r"""(?:\S+ ){2}.*[.!?…]["'”’»)]*$|.*[。！？]$|(?:\S+ ){11}""")
 
@@ -34,7 +35,7 @@ _SENTENCE = re.compile(r"""(?:\S+ ){2}.*[.!?…]["'”’»)]*$|.*[。！？]$|(
 class _Content(NamedTuple):
     """The characters that a mean page has in and below an element, and its marks, without those in furniture.
 
-    *Records* are boxes that repeat with a structure of their own, as comments and teasers do.
+    *Records* are boxes that repeat and have several ``texts`` each but no subheading, as comments do.
     """
 
     varying: float = 0
@@ -42,9 +43,15 @@ class _Content(NamedTuple):
     linked: float = 0
     in_headings: float = 0
     in_records: float = 0
+    texts: int = 0
     headlines: int = 0
     mains: int = 0
 
+    @property
+    def telling(self) -> float:
+        """The varying text, of which that in records says little about where the article is."""
+        return self.varying - self.in_records * (1 - 1 / _EMPHASIS)
+
 
 @dataclass(slots=True, eq=False)
 class _Part:
@@ -105,7 +112,7 @@ class ArticleFinder:
             # A text in a place that only this page has is known by its wording.
             is_constant = slot.is_constant or (slot.pages == 1 and self.template.issuperset(slot.checksums))
             varying, constant = (0, plain) if is_constant else (plain, 0)
-            text.content = _Content(varying, constant, slot.link_chars / shares)
+            text.content = _Content(varying, constant, slot.link_chars / shares, texts=1)
         return parts
 
     def _appraise(self, parts: list[_Part]) -> None:
@@ -116,17 +123,16 @@ class ArticleFinder:
             inner = _Content(*map(sum, zip(*(child.content for child in part.children))))
             if tag in HEADINGS:
                 inner = inner._replace(in_headings=inner.varying, headlines=tag == "h1" and inner.varying > 0)
-            elif _is_record(part):
+            elif part.twin.repeated and tag in _RECORD_TAGS and inner.texts > 1 and not inner.in_headings:
                 inner = inner._replace(in_records=inner.varying)
-            if role in (MAIN, ARTICLE):
+            elif role in (MAIN, ARTICLE):
                 inner = inner._replace(mains=inner.mains + 1)
             part.inner = part.content = inner
             suspects = [child if _is_suspect(child) else child.suspect for child in part.children]
             part.suspect = max(filter(None, suspects), key=lambda suspect: suspect.at_stake, default=None)
-            part.is_furniture = bool(role) and self._is_furniture(part)
+            part.is_furniture = role not in ("", MAIN, ARTICLE) and self._is_furniture(part)
             if _is_suspect(part):
-                below = part.suspect.at_stake if part.suspect else 0
-                part.at_stake = inner.varying - inner.in_records * (1 - 1 / _EMPHASIS) + below
+                part.at_stake = inner.telling + (part.suspect.at_stake if part.suspect else 0)
             elif part.is_furniture:
                 part.suspect = None
             if part.is_furniture:
@@ -142,17 +148,13 @@ class ArticleFinder:
             # A heading may well be the same in every article.
             is_subheading = tag in HEADINGS and not inner.linked and not part.node.label[2]
             holds_article |= is_subheading or own > _PROSE_SHARE * (inner.varying + inner.constant + inner.linked)
-        return role in (FURNITURE, BANNER, SUSPECT, DOUBTFUL) and not (holds_article or part.is_frame)
+        return not (holds_article or part.is_frame)
 
 
 def _is_suspect(part: _Part) -> bool:
     return part.is_furniture and part.node.label[1] in (SUSPECT, DOUBTFUL)
 
 
-def _is_record(part: _Part) -> bool:
-    return part.twin.repeated and part.node.label[0] in ("div", "article", "li") and not _is_paragraph(part)
-
-
 def _is_paragraph(part: _Part) -> bool:
     return [child.label for child in part.twin.children] == [TEXT]
 
@@ -178,14 +180,11 @@ def _clear_frames(page: _Part) -> bool:
     return part is not page
 
 
-def _own_text(part: _Part, constants_count: bool) -> float:
-    return part.content.varying + constants_count * part.content.constant
-
-
 def _dominant(siblings: list[_Part], constants_count: bool) -> int | None:
     """The place of the one sibling that holds the article's body, unless the siblings together are that body."""
     marks = [bool(part.content.headlines) + bool(part.content.mains) for part in siblings]
-    weights = [_own_text(part, constants_count) * _EMPHASIS**mark for part, mark in zip(siblings, marks)]
+    amounts = [part.content.telling + constants_count * part.content.constant for part in siblings]
+    weights = [amount * _EMPHASIS**mark for amount, mark in zip(amounts, marks)]
     if max(weights, default=0) <= _DOMINANT_SHARE * sum(weights):
         return None
     at = weights.index(max(weights))
@@ -204,7 +203,8 @@ def _kept_blocks(chosen: list[_Part], blocks: Sequence[str], constants_count: bo
     waiting = [(part, frozenset()) for part in chosen]
     while waiting:
         part, around = waiting.pop()
-        (tag, role, _), content, own = part.node.label, part.content, _own_text(part, constants_count)
+        (tag, role, _), content = part.node.label, part.content
+        own = content.varying + constants_count * content.constant
         if part.is_furniture or (role == ARTICLE and ARTICLE in around):
             if role == BANNER and (content.headlines or ARTICLE in around):
                 yield from _title_and_lead(part, blocks)

@@ -29,9 +29,9 @@ def box_paths(page: Pattern) -> list[int]:
 
 
 def split_families(pages: DataFrame, max_paths: int) -> DataFrame:
-    """For each ``layout`` that has to leave its ``family``, that one and the ``new_family`` that it joins.
+    """For each ``layout`` that has to leave its ``family``: that one, the ``new_family`` and its ``pages``.
 
-    ``pages`` have those two columns and ``paths``. A path is *rare* if at most half of a family's layouts
+    Pages have the first two columns and ``paths``. A path is *rare* if at most half of a family's layouts
     have it, so a split at least halves the layouts that follow one, and the rounds are few.
     """
     layouts = pages.groupBy("layout", "family").agg(F.first("paths").alias("paths"), F.count("*").alias("pages"))
@@ -48,7 +48,7 @@ def split_families(pages: DataFrame, max_paths: int) -> DataFrame:
         crowded = materialize(families.where(F.col("rare_paths") > max_paths))
         settled = settled.unionByName(layouts.join(crowded, "new_family", "left_anti"))
         if crowded.isEmpty():
-            return settled.where(F.col("family") != F.col("new_family")).select("layout", "family", "new_family")
+            return settled.where(F.col("family") != F.col("new_family")).drop("paths")
         shared = uses.join(rare.where(F.col("pages") > 1), ["new_family", "path"], "left_semi")
         guides = shared.groupBy("layout").agg(F.min("path").alias("guide"))
         branch = F.coalesce("guide", F.pmod(F.xxhash64("layout", "new_family"), "hands"))

@@ -6,6 +6,7 @@ So all pages teach a wrapper, no host lands in one task, and neither order nor p
 A host with more layouts than one wrapper should hold gets one for each family of similar layouts.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache, reduce
 
@@ -23,7 +24,7 @@ from touchline.runtime import materialize, short_lived_tables
 
 _WRAPPERS_IN_MEMORY = 256
 _FAN_IN = 64
-# Pages that are shuffled to their wrappers go in slices of at most this share of them all.
+# Pages that are shuffled by family or layout go in slices of at most one in this many of them all.
 _SLICES = 1000
 
 
@@ -51,11 +52,11 @@ def infer_wrappers(
 
     A host is divided once it has over ``max_rare_paths`` kinds of boxes that most of its layouts lack.
     """
-    known = pages.select(host_of(url_column).alias("host"), F.col(html_column).alias("html")).dropna()
+    known = pages.select(host_of(url_column), F.xxhash64(url_column), html_column).toDF("host", "lot", "html").dropna()
     with short_lived_tables(pages.sparkSession) as keep:
         patterns = materialize(_parsed(known, with_blocks=False).drop("blocks"))
         moves = keep(split_families(patterns, max_rare_paths))
-        return Wrappers(keep(_aligned(_in_families(patterns, moves))), moves)
+        return Wrappers(keep(_aligned(_in_families(patterns, moves, lambda parsed: parsed))), moves)
 
 
 def extract_main_text(
@@ -83,14 +84,11 @@ def extract_main_text(
     rows = pages.select(others, host_of(url_column), F.xxhash64(url_column), html_column)
     rows = rows.toDF("row", "host", "lot", "html")
     hosted, alone = rows.where(F.col("host").isNotNull()), rows.where(F.col("host").isNull())
-    divided = KeyFilter(wrappers.moves.select("family").distinct())
-    if divided.size:
-        hosted = hosted.withColumn("family", F.xxhash64("host"))
-        moved = _in_families(_parsed(divided.admitted(hosted)), wrappers.moves)
-        parsed = _parsed(divided.refused(hosted)).unionByName(moved)
+    parsed, table = _in_families(hosted, wrappers.moves, _parsed), wrappers.table.drop("host")
+    if (table.agg(F.sum(F.length("wrapper"))).first()[0] or 0) <= max_broadcast_bytes:
+        paired = parsed.join(F.broadcast(table), "family", "left")
     else:
-        parsed = _parsed(hosted)
-    paired = _with_wrappers(parsed, wrappers.table, max_broadcast_bytes)
+        paired = _joined_in_slices(parsed, table, "family")
     if not alone.isEmpty():
         paired = paired.unionByName(_parsed(alone), allowMissingColumns=True)
     return unpacked(paired.withColumn("text", _article()), {text_column: F.col("text")})
@@ -108,16 +106,34 @@ def _parsed(pages: DataFrame, with_blocks: bool = True) -> DataFrame:
     return opened.withColumns({"family": F.xxhash64("host"), "layout": F.xxhash64("host", "paths")})
 
 
-def _in_families(pages: DataFrame, moves: DataFrame) -> DataFrame:
-    moved = pages.join(moves.drop("family"), "layout", "left")
-    return moved.withColumn("family", F.coalesce("new_family", "family")).drop("new_family")
+def _in_families(pages: DataFrame, moves: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The pages, parsed, each in the ``family`` of its layout. Only those of divided hosts have to look that up."""
+    divided = KeyFilter(moves.select("family").distinct())
+    if not divided.size:
+        return parse(pages)
+    pages = pages.withColumn("family", F.xxhash64("host"))
+    moved = _joined_in_slices(parse(divided.admitted(pages)), moves.drop("family"), "layout")
+    moved = moved.withColumn("family", F.coalesce("new_family", "family")).drop("new_family", "pages")
+    return parse(divided.refused(pages)).unionByName(moved)
+
+
+def _joined_in_slices(pages: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left join with a table that counts the ``pages`` of each key, so that a hot key can be salted."""
+    all_pages = table.agg(F.sum("pages")).first()[0] or 1
+    sliced = table.withColumn("slices", F.ceil(F.col("pages") * _SLICES / all_pages))
+    # Fewer keys than there are slices can fill more than one.
+    hot = F.broadcast(sliced.where(F.col("slices") > 1).select(key, "slices"))
+    salt = F.pmod(F.xxhash64("lot", "pattern"), F.coalesce("slices", F.lit(1)))
+    copies = sliced.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).drop("slices")
+    salted = pages.join(hot, key, "left").withColumn("salt", salt).drop("slices")
+    return salted.join(copies, [key, "salt"], "left").drop("salt")
 
 
 def _aligned(patterns: DataFrame) -> DataFrame:
     sizes = materialize(patterns.groupBy("family").agg(F.min("host").alias("host"), F.count("*").alias("pages")))
-    branch = F.pmod(F.xxhash64("pattern"), "pages").alias("branch")
-    leaves = patterns.join(sizes.drop("host"), "family").select("family", branch, F.col("pattern").alias("wrapper"))
-    wrappers, branches = leaves, sizes.agg(F.max("pages")).first()[0] or 1
+    leaves = _joined_in_slices(patterns, sizes.drop("host"), "family")
+    wrappers = leaves.select("family", F.pmod(F.xxhash64("pattern"), "pages"), "pattern")
+    wrappers, branches = wrappers.toDF("family", "branch", "wrapper"), sizes.agg(F.max("pages")).first()[0] or 1
     while branches:
         branches = 0 if branches <= _FAN_IN else -(-branches // _FAN_IN)
         siblings = wrappers.groupBy("family", F.floor(F.col("branch") / _FAN_IN).alias("branch"))
@@ -134,18 +150,6 @@ def _merged(siblings: Column, is_last: bool) -> Column:
     return merged(siblings)
 
 
-def _with_wrappers(pages: DataFrame, wrappers: DataFrame, max_broadcast_bytes: int) -> DataFrame:
-    size, all_pages = wrappers.agg(F.sum(F.length("wrapper")), F.sum("pages")).first()
-    if (size or 0) <= max_broadcast_bytes:
-        return pages.join(F.broadcast(wrappers.select("family", "wrapper")), "family", "left")
-    sliced = wrappers.withColumn("slices", F.ceil(F.col("pages") * _SLICES / all_pages))
-    # Fewer families than there are slices can fill more than one.
-    large = F.broadcast(sliced.where(F.col("slices") > 1).select("family", "slices"))
-    salt = F.pmod(F.xxhash64("lot", "pattern"), F.coalesce("slices", F.lit(1)))
-    copies = sliced.select("family", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("salt"), "wrapper")
-    return pages.join(large, "family", "left").withColumn("salt", salt).join(copies, ["family", "salt"], "left")
-
-
 def _article() -> Column:
     @F.arrow_udf("string")
     def article(patterns: pa.Array, texts: pa.Array, wrappers: pa.Array) -> pa.Array:

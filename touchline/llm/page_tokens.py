@@ -14,7 +14,7 @@ from touchline.functions.markup import ATTRIBUTES
 from touchline.llm.wrappers import GROUP, TEXT, Pattern, any_order, fold_repeats
 
 # What the markup itself says that an element is for.
-FURNITURE, BANNER, MAIN, ARTICLE = "furniture", "banner", "main", "article"
+FURNITURE, COMMENTS, BANNER, MAIN, ARTICLE = "furniture", "comments", "banner", "main", "article"
 # What its names only hint at: that it is likely furniture, or just possibly. The wrapper has the last word on these.
 SUSPECT, DOUBTFUL = "suspect", "doubtful"
 
@@ -49,7 +49,7 @@ _CLOSES["tr"] = {"td", "th", "tr"}
 # The ARIA roles of what surrounds an article.
 _FURNITURE_ROLES = set("alert alertdialog complementary contentinfo dialog menu menubar navigation search".split())
 # Words in class names and ids: of reader comments, of other furniture, and those that an article's parts have too.
-_COMMENT_WORDS = {"comment", "comments", "replies"}
+_COMMENT_WORDS = {"comment", "commentlist", "comments", "replies"}
 _SUSPECT_WORDS = set(
     """
     ad ads advert adverts advertisement advertising breadcrumb breadcrumbs consent cookie cookies footer gdpr nav navbar
@@ -60,8 +60,8 @@ _DOUBTFUL_WORDS = set(
     "alert banner copyright dialog foot menu modal notice related reply share sharing social widget".split()
 )
 _BANNER_WORDS = {"header", "masthead"}
-# A name such as "has-sidebar" or "comments-open" describes the page, and not the element that bears it.
-_STATE_WORDS = set("closed disabled enabled free has no open with without".split())
+# A name such as "has-sidebar" or "tag-cookies" describes the page, and not the element that bears it.
+_STATE_WORDS = set("category closed disabled enabled has no open tag with without".split())
 
 
 def read_page(html: str) -> tuple[Pattern, list[str]]:
@@ -188,10 +188,10 @@ def _hint(tag: str, classes: list[str], element_id: str) -> str:
     """The role that an element's names suggest, if any."""
     words, id_words = {word for name in classes for word in _words_of(name)}, _words_of(element_id)
     # The id of a heading or a section is usually its title, which may hold any word.
-    is_title = tag in HEADINGS or (tag == "section" and len(id_words) > 1 and not id_words & _COMMENT_WORDS)
+    is_title = tag in HEADINGS or (tag == "section" and len(id_words) > (2 if id_words & _COMMENT_WORDS else 1))
     words |= set() if is_title else id_words
     if words & _COMMENT_WORDS:
-        return FURNITURE
+        return COMMENTS
     if words & _SUSPECT_WORDS:
         return SUSPECT
     if words & _DOUBTFUL_WORDS or id_words & (_COMMENT_WORDS | _SUSPECT_WORDS | _DOUBTFUL_WORDS):

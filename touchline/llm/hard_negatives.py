@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.shard_stream import stream_past_shards
 from touchline.operators.groups import top_per_group
-from touchline.runtime import materialize, short_lived_tables
+from touchline.runtime import MAX_BROADCAST_ROWS, materialize, short_lived_tables, size_limit
 
 _SCORES_AT_ONCE = 1 << 17
 _ANCHORS_AT_ONCE = 16
@@ -156,7 +156,10 @@ def _shard_counts(rows: DataFrame, group: Sequence[str], max_shard_bytes: int) -
     for_cores = F.least(F.lit(2 * cores), F.ceil(F.col("bytes") / _LEAST_SHARD_BYTES))
     shards = F.greatest(F.ceil(F.col("bytes") / max_shard_bytes), for_cores)
     sizes = materialize(sized.withColumns({"group": F.monotonically_increasing_id(), "shards": shards}))
-    return sizes, max(2 * cores, (sizes.agg(F.sum("bytes")).first()[0] or 0) // max_shard_bytes)
+    groups, total = sizes.agg(F.count("*"), F.sum("bytes")).first()
+    # With more labels than may be broadcast, adaptive execution splits the join of a hot one.
+    is_small = groups <= size_limit(rows.sparkSession, MAX_BROADCAST_ROWS)
+    return F.broadcast(sizes) if is_small else sizes, max(2 * cores, (total or 0) // max_shard_bytes)
 
 
 def _slot_combiner(

@@ -152,6 +152,13 @@ def test_foreign_names_and_folders_without_a_model_are_refused(spark, store, loa
     assert not list(Path(loaded_once).glob("_namespaces"))
 
 
+def test_a_copy_of_a_published_model_is_loaded_without_moving_the_names(spark, store, namespace, tmp_path):
+    publish_model(spark, store.location, namespace)
+    copy = Store(spark, str(shutil.copytree(store.location, tmp_path / "copy")))
+    named_tables.commit_model(copy, replace={"saison": frame(spark, "saison", [])})
+    assert copy.read("saison").isEmpty() and spark.table(f"{namespace}.saison").count() == 1
+
+
 def test_published_columns_before_and_after_a_reload(spark, data_dir, tmp_path):
     profile = tuples(jobs.publish_model_tables(spark, data_dir, str(tmp_path)))
     reloaded = open_model(spark, str(tmp_path))

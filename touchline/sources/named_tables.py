@@ -10,6 +10,7 @@ After a commit, the new folders are registered and ``model_folders`` is replaced
 moves all seven names at once. Spark folds its lists into constants, so other folders are never opened.
 """
 
+import logging
 import re
 from itertools import batched
 from typing import Any
@@ -21,12 +22,18 @@ from touchline.sources.model import REVISION_KEYS, stored_schema
 from touchline.sources.schemas import MODEL_SCHEMAS
 from touchline.sources.store import REMOVED, REVISION, Store, revising_folders
 
+log = logging.getLogger(__name__)
+
 # Below a store, this folder has a subfolder for each namespace that follows it.
 _FOLLOWERS = "_namespaces"
 _CURRENT = "model_folders"
 _PARTITIONS_PER_STATEMENT = 200
 
 
+class NamesTakenError(ValueError):
+    """A namespace uses the model's table names for something else."""
+
+
 def publish_model(spark: SparkSession, location: str, namespace: str) -> None:
     """Make the model at ``location`` readable as ``<namespace>.equipe`` and so on, now and after every later load.
 
@@ -57,7 +64,11 @@ def refresh_names(store: Store) -> None:
     files = file_system(spark, followers)
     if files.exists(hadoop_path(spark, followers)):
         for status in files.listStatus(hadoop_path(spark, followers)):
-            _point_names(_qualified(spark, store.location), status.getPath().getName())
+            try:
+                _point_names(_qualified(spark, store.location), status.getPath().getName())
+            except NamesTakenError as taken:
+                # A copy of a store inherits its followers, and must neither take them over nor fail for them.
+                log.warning("no names follow %s: %s", store.location, taken)
 
 
 def _qualified(spark: SparkSession, location: str) -> Store:
@@ -93,10 +104,10 @@ def _shown(store: Store, namespace: str) -> Row | None:
     if catalog.tableExists(f"`{namespace}`.{_CURRENT}"):
         shown = store.spark.table(f"`{namespace}`.{_CURRENT}").first()
         if shown.location != store.location:
-            raise ValueError(f"the namespace {namespace} shows the model at {shown.location}")
+            raise NamesTakenError(f"the namespace {namespace} shows the model at {shown.location}")
         return shown
     if taken := [table for table in MODEL_SCHEMAS if catalog.tableExists(f"`{namespace}`.{table}")]:
-        raise ValueError(f"the namespace {namespace} has other tables called {', '.join(taken)}")
+        raise NamesTakenError(f"the namespace {namespace} has other tables called {', '.join(taken)}")
     return None
 
 

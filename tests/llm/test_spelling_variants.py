@@ -77,7 +77,7 @@ def test_chains_ties_and_the_ratio(spark):
 
 
 def test_nulls_repeats_long_words_and_clashing_columns(spark):
-    very_long = "ab" * 5_000
+    very_long = "ab" * 150_000
     rows = [(1, None), (2, ""), (None, "SPELLING, spelling-Élégant 1234567 " * 13), *[(3, "speling élégant")] * 5]
     rows += [(4, f"{very_long} " * 25), (5, f"{very_long[:7001]}{very_long[7002:]} " * 5)]
     occurrences = word_occurrences(with_clashing_columns(table(spark, DOCUMENTS, rows)))

@@ -32,6 +32,7 @@ _PIVOTS = 2
 _NEW_GRAMS = 2
 # Bigrams are counted by the low byte of each letter. That is exact for Latin-1, and bounds the table for any script.
 _LETTER_CODES = 256
+_LONG_WORD_BYTES = 1000
 _SIGNATURE = pa.struct({"pivots": pa.list_(pa.int32()), "prefix": pa.list_(pa.int32()), "last_rank": pa.int32()})
 
 
@@ -88,30 +89,26 @@ def near_pairs(words: DataFrame, max_bucket_words: int = 64) -> DataFrame:
 
     The words must be distinct and at least four code points long. A bucket with more than
     ``max_bucket_words`` prefix grams is not compared pair by pair: it is split by what is left of each
-    word once any one letter is taken out, which near words agree on. No pair is lost either way.
+    word once the edited letter is taken out, which near words agree on. No pair is lost either way.
     """
     signed = words.select(F.struct("*").alias("row"), "word", _signature(_bigram_counts(words)).alias("signature"))
     signed = materialize(signed.select("row", "word", "signature.*"))
-    length = F.length("word")
-    pivot_buckets = [
-        _bucket(F.col("pivots")[side], from_start, length + change)
-        for side, from_start in enumerate((True, False))
-        for change in (-1, 0, 1)
-    ]
-    prefix_buckets = F.transform("prefix", lambda at: F.array(_bucket(at, True, length), _bucket(at, False, length)))
-    pivots = signed.withColumn("bucket", F.explode(F.array(*pivot_buckets)))
-    prefixes = signed.withColumn("bucket", F.explode(F.flatten(prefix_buckets)))
+    ends = (True, False)
+    sought = [_entry(F.col("pivots")[at], end, change) for at, end in enumerate(ends) for change in (-1, 0, 1)]
+    pivots = signed.select("*", F.inline(F.array(*sought)))
+    offered = F.flatten(F.transform("prefix", lambda position: F.array(*(_entry(position, end) for end in ends))))
+    prefixes = signed.select("*", F.inline(offered))
     crowded = materialize(prefixes.groupBy("bucket").count().where(F.col("count") > max_bucket_words))
 
     def entries(grams: DataFrame, side: str) -> DataFrame:
-        splits = F.when(F.col("count").isNull(), F.array(F.lit(0).cast("long"))).otherwise(_remainders(F.col("word")))
-        split = grams.join(crowded, "bucket", "left").select("bucket", F.explode(splits), "row", "last_rank")
-        return split.toDF("bucket", "split", side, f"{side}_last_rank")
+        buckets = F.when(F.col("count").isNull(), F.array("bucket")).otherwise(_split_buckets())
+        split = grams.join(crowded, "bucket", "left").select(F.explode(buckets), "row", "last_rank")
+        return split.toDF("bucket", side, f"{side}_last_rank")
 
-    candidates = entries(pivots, "a").join(entries(prefixes, "b").hint("merge"), ["bucket", "split"])
+    candidates = entries(pivots, "a").join(entries(prefixes, "b").hint("merge"), "bucket")
     # Either word's pivots will do if both prefixes end alike; the order of the words then decides.
     a, b = (F.struct(F.col(f"{side}_last_rank").alias("last_rank"), f"{side}.word") for side in "ab")
-    return candidates.where((a < b) & (F.levenshtein("a.word", "b.word", 1) == 1)).select("a", "b").distinct()
+    return candidates.where((a < b) & _one_edit_apart(F.col("a.word"), F.col("b.word"))).select("a", "b").distinct()
 
 
 def choose_pivots(prefix: Sequence[Gram], count: int = _PIVOTS) -> tuple[int, ...]:
@@ -161,20 +158,49 @@ def _signature(counts: np.ndarray) -> Column:
     return signatures("word")
 
 
-def _bucket(position: Column, from_start: bool, indexed_length: Column) -> Column:
-    """A bigram with all letters between it and one end of the word, and the length of the words to seek it in."""
-    word = F.col("word")
+def _entry(position: Column, from_start: bool, change: int | None = None) -> Column:
+    """A bigram's ``bucket``, and the positions ``first`` to ``last`` at which its word may lose a letter to match.
+
+    The bucket holds the bigram, all letters between it and one end of the word, and the length of the
+    words that offer it. A pivot seeks words that are longer by ``change``; a prefix gram has none. The
+    edit lies on the bigram's other side, and a word that is the shorter one matches ``whole``.
+    """
+    word, length = F.col("word"), F.length("word")
     anchored = F.left(word, position + 2) if from_start else F.substr(word, position + 1)
-    return F.xxhash64(F.lit(from_start), anchored, indexed_length)
+    first, last = (position + 2, length - 1) if from_start else (F.lit(0), position - 1)
+    return F.struct(
+        F.xxhash64(F.lit(from_start), anchored, length + (change or 0)).alias("bucket"),
+        first.alias("first"),
+        (F.lit(-1) if change == 1 else last).alias("last"),
+        F.lit(change in (1, None)).alias("whole"),
+    )
 
 
-def _remainders(word: Column) -> Column:
-    """Hashes of the word itself and of the word without each of its letters."""
+def _split_buckets() -> Column:
+    """An entry's bucket combined with each thing that may be left of its word."""
+    word = F.col("word")
 
     def without(position: Column) -> Column:
-        return F.xxhash64(F.concat(F.left(word, position), F.substr(word, position + 2)))
+        return F.xxhash64("bucket", F.concat(F.left(word, position), F.substr(word, position + 2)))
+
+    # Taking out the letter after the last one leaves the whole word.
+    gaps = F.when(F.col("first") <= F.col("last"), F.sequence("first", "last")).otherwise(F.array().cast("array<int>"))
+    gaps = F.when(F.col("whole"), F.array_append(gaps, F.length(word))).otherwise(gaps)
+    return F.array_distinct(F.transform(gaps, without))
+
+
+def _one_edit_apart(a: Column, b: Column) -> Column:
+    """Spark's edit distance takes quadratic time, so long words first lose the halves that they have in common."""
+
+    def halved(pair: Column, _: Column) -> Column:
+        half = F.shiftright(F.array_min(F.transform(pair, lambda word: F.length(word))), 1)
+        fronts, backs = (cut(pair[0], half) == cut(pair[1], half) for cut in (F.left, F.right))
+        without_front = F.transform(pair, lambda word: F.substr(word, half + 1))
+        return F.when(fronts, without_front).when(backs, F.transform(pair, lambda w: F.left(w, F.length(w) - half)))
 
-    return F.array_distinct(F.transform(F.sequence(F.lit(0), F.length(word)), without))
+    halvings = F.sequence(F.lit(0), F.log2(F.length(a)).cast("int"))
+    of_long = F.aggregate(halvings, F.array(a, b), halved, lambda pair: F.levenshtein(pair[0], pair[1], 1))
+    return F.when(F.octet_length(a) <= _LONG_WORD_BYTES, F.levenshtein(a, b, 1)).otherwise(of_long) == 1
 
 
 def _with_forms(words: DataFrame, pairs: DataFrame, ratio: int) -> DataFrame:

@@ -16,7 +16,7 @@ from touchline.sources.named_tables import commit_model, refresh_names
 from touchline.sources.store import PART, REMOVED, Store, Tables
 
 # A part is written anew once the rows that come and go reach one in this many of those it holds.
-REWRITE_AT_ONE_IN = 4
+_REWRITE_AT_ONE_IN = 4
 # It is also compacted after this many small changes.
 _MOST_REVISIONS = 16
 
@@ -32,10 +32,29 @@ class Change(NamedTuple):
     dropped: DataFrame | None = None
 
 
+class Parts(NamedTuple):
+    """The parts that a change touches: those to write anew, and those to append to."""
+
+    rewritten: set[str]
+    revised: set[str]
+
+
+def weigh_parts(store: Store, parts: set[str], held: DataFrame, changed: DataFrame) -> Parts:
+    """Sort ``parts`` by how the rows that they have ``held`` compare with those ``changed`` in them.
+
+    Only the league and season of those rows are read, and one row per part is collected.
+    """
+    sides = {"held": held, "changed": changed}
+    totals = totals_by([PART], *(store.by_season(sides[name]).select(PART, F.lit(1).alias(name)) for name in sides))
+    little_changed = totals.where(F.col("changed") * _REWRITE_AT_ONE_IN < F.col("held"))
+    revised = parts & {row[PART] for row in little_changed.collect()}
+    return Parts(parts - revised, revised)
+
+
 def commit_changes(
     store: Store,
     changes: Mapping[str, Change],
-    parts: set[str],
+    parts: Parts,
     append: Tables | None = None,
     replace: Tables | None = None,
     progress: Mapping | None = None,
@@ -44,14 +63,17 @@ def commit_changes(
 
     ``append`` and ``replace`` are for tables without parts; nothing is appended where there are no rows.
     """
-    rewritten = _much_changed(store, changes, parts)
 
     def written(table: str, change: Change) -> DataFrame:
         if table not in store:
             return change.added
-        kept = _split(store.read(table, rewritten), change, "left_anti")
-        gone = _split(store.read(table, parts - rewritten), change, "left_semi").select(*change.keys)
-        return stack([kept, change.added, gone.distinct().withColumn(REMOVED, F.lit(True))])
+        kept, marks = store.read(table, parts.rewritten), []
+        if (dropped := change.dropped) is not None:
+            kept = join_null_safe(kept, dropped, dropped.columns, "left_anti")
+            if parts.revised:
+                gone = join_null_safe(store.read(table, parts.revised), dropped, dropped.columns, "left_semi")
+                marks = [gone.select(*change.keys).distinct().withColumn(REMOVED, F.lit(True))]
+        return stack([kept, change.added, *marks])
 
     # Of these rows, those in the rewritten parts replace them. The others are added to their parts.
     tables = {table: store.by_season(written(table, change)) for table, change in changes.items()}
@@ -59,31 +81,9 @@ def commit_changes(
         store,
         replace={**tables, **(replace or {})},
         append={table: rows for table, rows in (append or {}).items() if not rows.isEmpty()},
-        parts=rewritten,
+        parts=parts.rewritten,
         keys={table: list(change.keys) for table, change in changes.items()},
         progress=progress,
     )
     store.compact(_MOST_REVISIONS)
     refresh_names(store)
-
-
-def _split(stored: DataFrame, change: Change, how: str) -> DataFrame:
-    """The stored rows that the change drops (``left_semi``) or leaves (``left_anti``)."""
-    dropped = stored.select(*change.keys).limit(0) if change.dropped is None else change.dropped
-    return join_null_safe(stored, dropped, dropped.columns, how)
-
-
-def _much_changed(store: Store, changes: Mapping[str, Change], parts: set[str]) -> set[str]:
-    """The parts to write anew. Only key columns are read for this, and one row per part is collected."""
-
-    def counted(rows: DataFrame, name: str) -> DataFrame:
-        return store.by_season(rows).select(PART, F.lit(1).alias(name))
-
-    counts = [counted(change.added, "changed") for change in changes.values()]
-    stored = {table: store.read(table, parts) for table in changes if table in store and store.folders(table, parts)}
-    if not stored:
-        return parts
-    for table, rows in stored.items():
-        counts += [counted(rows, "held"), counted(_split(rows, changes[table], "left_semi"), "changed")]
-    little_changed = totals_by([PART], *counts).where(F.col("changed") * REWRITE_AT_ONE_IN < F.col("held"))
-    return parts - {row[PART] for row in little_changed.collect()}

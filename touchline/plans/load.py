@@ -14,7 +14,7 @@ from touchline.loading.cleaning import FAULTS, newest_scrape
 from touchline.loading.date_layouts import read_dates
 from touchline.loading.keys import ConsecutiveKeys, LineKeys
 from touchline.operators.groups import stack
-from touchline.plans.changes import Change, commit_changes
+from touchline.plans.changes import Change, commit_changes, weigh_parts
 from touchline.quality.integrity import require_integrity
 from touchline.runtime import materialize, materialize_all
 from touchline.sources.model import (
@@ -139,7 +139,10 @@ def _replace_seasons(store: Store, staged: Screened, placeholder_stats: bool, re
         if _is_seasonal(report):
             changes[name] = Change(_REPORT_KEYS.get(name, LEAGUE_SEASON), report, offered)
     summaries = {name: report for name, report in reports.items() if name not in changes}
-    commit_changes(store, changes, store.season_parts(offered), added, summaries, keys.note(store))
+    parts = store.season_parts(offered)
+    held = stack(store.read(table, parts).select(*LEAGUE_SEASON) for table in ("joueur", "resultatmatch"))
+    changed = stack([held.join(loads, list(LEAGUE_SEASON), "left_semi"), staged.fixtures, staged.players])
+    commit_changes(store, changes, weigh_parts(store, parts, held, changed), added, summaries, keys.note(store))
 
 
 def _is_seasonal(report: DataFrame) -> bool:

@@ -11,7 +11,7 @@ from touchline.loading.cleaning import MATCH, PLAYER_MEASURES, screen_players, t
 from touchline.loading.keys import ConsecutiveKeys
 from touchline.operators.groups import first_per_group, join_null_safe, newest_first, stack
 from touchline.operators.ordering import number_rows
-from touchline.plans.changes import Change, commit_changes
+from touchline.plans.changes import Change, commit_changes, weigh_parts
 from touchline.runtime import materialize, release
 from touchline.sources.model import REVISION_KEYS, Model, for_storage, stored_model
 from touchline.sources.schemas import LEAGUE_SEASON, SQUAD
@@ -78,6 +78,7 @@ def _apply_changes(store: Store, changes: DataFrame) -> None:
     results = model["resultatmatch"].join(corrected, "idmatch", "left_semi")
     outdated = {"resultatmatch": materialize(results.select(*REVISION_KEYS["resultatmatch"]).distinct())}
     parts = store.season_parts(changes.select(*_SEASON).union(outdated["resultatmatch"].select(*_SEASON)))
+    parts = weigh_parts(store, parts, store.read("rencontre", parts), changes)
     added = for_storage(store, added)
     seasonal = [table for table in added if table in REVISION_KEYS]
     merged = {table: Change(REVISION_KEYS[table], added.pop(table), outdated.get(table)) for table in seasonal}

@@ -259,7 +259,8 @@ def _list_partners(block: pa.Table, threshold: float, beam: int) -> pa.Table:
     units, names, (held, asking) = coarse_points(block["coarse"]), block["node"].to_numpy(), _sides(block)
     nodes, lists = [], []
     if len(held):
-        close = _range_search(units[held], _edges_among(block.take(held)), units[asking], threshold - COARSE_ERROR, beam)
+        edges = _edges_among(block.take(held))
+        close = _range_search(units[held], edges, units[asking], threshold - COARSE_ERROR, beam)
         is_own = np.array_equal(held, asking)
         views = [(held, held, close | close.T)] if is_own else [(held, asking, close), (asking, held, close.T)]
         for rows, columns, found in views:

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.loads import GAME, PLAYER, screened
 from tests.support import assert_rows
 from touchline.analyses.dashboard import CHARTS
 from touchline.catalog import all_queries
@@ -12,6 +13,7 @@ from touchline.extraction.links import team_links
 from touchline.extraction.visits import visit_teams
 from touchline.operators.groups import rows_at_max
 from touchline.runtime import MAX_BROADCAST_ROWS
+from touchline.sources.model import open_model, with_seasons
 from touchline.sources.staged_files import distinct_files
 from touchline.sources.tables import read_table
 
@@ -99,3 +101,23 @@ def test_hot_key_is_split_when_an_aggregate_is_joined_back(spark, configure, cap
     assert len(newest.collect()) == 60_000
     newest.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("most_broadcast", ["0", "1000"])
+def test_readers_of_screened_rows_shuffle_nothing(spark, configure, capsys, most_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_BROADCAST_ROWS: most_broadcast})
+    games = [GAME | {"row_id": 1}, GAME | {"row_id": 2}]
+    players = [PLAYER | {"row_id": 3}, PLAYER | {"row_id": 4, "team": "Nowhere"}]
+    left_out = screened(spark, games, players).quarantine()
+    assert_rows(left_out.select("row_id", "reason"), [(2, "repeated_match"), (4, "unknown_team")])
+    left_out.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange hashpartitioning" not in plan and ("BroadcastExchange" in plan) == (most_broadcast != "0")
+
+
+def test_teams_are_marked_once_for_all_tables_that_inherit_from_them(spark, awkward):
+    model = open_model(spark, awkward)
+    lazily, once = with_seasons(model), with_seasons(model, write_teams=True)
+    for table in ("equipe", "joueur", "statistiquejoueur", "resultatmatch"):
+        assert not any(file.endswith(("equipe.parquet", "saison.parquet")) for file in once[table].inputFiles())
+        assert_rows(once[table], lazily[table])

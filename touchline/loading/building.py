@@ -26,7 +26,7 @@ from touchline.loading.cleaning import (
 )
 from touchline.loading.keys import Keys
 from touchline.operators.groups import join_null_safe, rows_of, stack
-from touchline.runtime import concurrently, materialize, materialize_all
+from touchline.runtime import concurrently, fits_broadcast, materialize, materialize_all, release
 from touchline.sources.model import Model
 from touchline.sources.schemas import LEAGUE_SEASON, MODEL_SCHEMAS
 
@@ -47,7 +47,7 @@ class Screened:
         """Screen all the given rows, each in itself and then against the others.
 
         The second step finds matches listed more than once and players of teams that no fixture
-        names. Only those exceptions are joined back, so the rows are usually not shuffled again.
+        names. Only those exceptions are joined back, and no reader of the result shuffles the rows for them.
         """
         fixtures, players = materialize_all(screen_fixtures(fixture_rows), screen_players(player_rows))
         by_value = {"match_date": READ_DATE} if READ_DATE in fixtures.columns else {}
@@ -57,13 +57,8 @@ class Screened:
         teams, repeats = materialize_all(team_names(accepted(fixtures), load), listings.where(F.col("lines") > 1))
         squads = accepted(players).select(*squad, F.lit("unknown_team").alias("finding")).distinct()
         strays = materialize(squads.join(teams.withColumnRenamed("nomequipe", "team"), squad, "left_anti"))
-
-        def flagged(rows: DataFrame, exceptions: DataFrame, keys: list[str], finding: Column) -> DataFrame:
-            joined = join_null_safe(rows, exceptions, keys, "left")
-            return joined.withColumn("reason", F.coalesce("reason", finding)).select(*rows.columns)
-
-        fixtures = flagged(fixtures, repeats, match, F.when(F.col("row_id") != F.col("first_id"), "repeated_match"))
-        return cls(fixtures, flagged(players, strays, squad, F.col("finding")), teams, load)
+        fixtures = _flagged(fixtures, repeats, match, F.when(F.col("row_id") != F.col("first_id"), "repeated_match"))
+        return cls(fixtures, _flagged(players, strays, squad, F.col("finding")), teams, load)
 
     def loads(self) -> DataFrame:
         """The loads that have at least one good fixture row."""
@@ -81,6 +76,21 @@ class Screened:
         return Screened(*(join_null_safe(frame, loads, self.load, "left_anti") for frame in frames), self.load)
 
 
+def _flagged(rows: DataFrame, exceptions: DataFrame, keys: Sequence[str], finding: Column) -> DataFrame:
+    """Give the rows of a working table that have no ``reason`` yet the ``finding`` of their exception.
+
+    A load reads the result several times. Few exceptions are broadcast to each of those scans. Many
+    are joined once, and the result takes the table's place.
+    """
+    are_few = fits_broadcast(exceptions)
+    joined = join_null_safe(rows, F.broadcast(exceptions) if are_few else exceptions, keys, "left")
+    flagged = joined.withColumn("reason", F.coalesce("reason", finding)).select(*rows.columns)
+    if not are_few:
+        flagged = materialize(flagged)
+        release(rows)
+    return flagged
+
+
 class Dimensions(NamedTuple):
     """Each load with its ``idcompetition`` and ``idsaison``, and the rows that had to be made for them."""
 

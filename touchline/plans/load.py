@@ -16,7 +16,7 @@ from touchline.loading.keys import ConsecutiveKeys, LineKeys
 from touchline.operators.groups import stack
 from touchline.plans.changes import Change, commit_changes, weigh_parts
 from touchline.quality.integrity import require_integrity
-from touchline.runtime import materialize, materialize_all
+from touchline.runtime import materialize, materialize_all, short_lived_tables
 from touchline.sources.model import (
     REVISION_KEYS,
     SEASON_TABLES,
@@ -107,8 +107,9 @@ def fault_counts(quarantine: DataFrame) -> DataFrame:
 def import_model(store: Store, model: Model) -> None:
     """Copy plain model tables into a store, row for row, so that they can be changed season by season."""
     store.size_for(*model.values())
-    marked = with_seasons(model)
-    commit_model(store, replace=for_storage(store, {table: marked[table] for table in model}))
+    with short_lived_tables(store.spark):
+        marked = with_seasons(model, write_teams=True)
+        commit_model(store, replace=for_storage(store, {table: marked[table] for table in model}))
 
 
 def reload_seasons(store: Store, staged: Screened) -> DataFrame:

@@ -138,6 +138,11 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return concurrently(frames[0].sparkSession, materialize, frames)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a working table has at most ``MAX_BROADCAST_ROWS`` rows. Counting them reads no column."""
+    return table.count() <= size_limit(table.sparkSession, MAX_BROADCAST_ROWS)
+
+
 @contextmanager
 def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the working tables made in this block at its end, so that loads and streams do not pile them up.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from touchline.operators.groups import totals_by
+from touchline.runtime import materialize
 from touchline.sources.schemas import LEAGUE_SEASON, MODEL_SCHEMAS, PRIMARY_KEYS, TEXT
 from touchline.sources.store import Store
 from touchline.sources.tables import read_table
@@ -106,22 +107,26 @@ def with_season_names(frame: DataFrame, model: Model, competition_id: str, seaso
     return frame.join(leagues, competition_id, "left").join(seasons, season_id, "left")
 
 
-def with_seasons(model: Model) -> Model:
+def with_seasons(model: Model, write_teams: bool = False) -> Model:
     """Mark each row of a plain model with the league and season that its keys lead to."""
-    return inherit(model, LEAGUE_SEASON, lambda frame, *ids: with_season_names(frame, model, *ids))
+    return inherit(model, LEAGUE_SEASON, lambda frame, *ids: with_season_names(frame, model, *ids), write_teams)
 
 
-def inherit(model: Model, marks: Sequence[str], mark: Callable[[DataFrame, str, str], DataFrame]) -> Model:
+def inherit(
+    model: Model, marks: Sequence[str], mark: Callable[[DataFrame, str, str], DataFrame], write_teams: bool = False
+) -> Model:
     """Mark teams and matches by their competition and season keys, and hand the marks down.
 
     Players and results take those of their team, statistics those of their player. A row whose
-    key leads nowhere stays, with null marks.
+    key leads nowhere stays, with null marks. Four tables thus depend on the marked teams: a job that
+    reads them all sets ``write_teams``, to have those computed once, as a working table.
     """
 
     def marked(table: str) -> DataFrame:
         match table:
             case "equipe":
-                return mark(model[table], "idcompetition", "idsaison")
+                teams = mark(model[table], "idcompetition", "idsaison")
+                return materialize(teams) if write_teams else teams
             case "rencontre":
                 return mark(model[table], "id_competition", "id_saison")
             case "joueur":

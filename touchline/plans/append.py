@@ -23,24 +23,42 @@ FINISHED_RUNS = "finished_runs"
 
 def pending_runs(store: Store, fixture_rows: DataFrame, player_rows: DataFrame) -> DataFrame:
     """The staged runs that the store has no record of."""
-    runs = fixture_rows.select(*RUN).union(player_rows.select(*RUN)).distinct()
+    return _unrecorded(store, fixture_rows.select(*RUN).union(player_rows.select(*RUN)).distinct())
+
+
+def _unrecorded(store: Store, runs: DataFrame) -> DataFrame:
     return runs.join(store.read(FINISHED_RUNS), RUN, "left_anti") if FINISHED_RUNS in store else runs
 
 
-def append_runs(store: Store, fixture_rows: DataFrame, player_rows: DataFrame, stop_after: int | None = None) -> None:
+def rows_of_runs(runs: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """Each staged table's rows of the given runs. The range of their ids lets the scan skip all other row groups."""
+    scrape = F.col("scrape_id")
+    in_range = scrape.between(*runs.agg(F.min(scrape), F.max(scrape)).first()) | scrape.isNull()
+    return [join_null_safe(rows.where(in_range), runs, RUN, "left_semi") for rows in tables]
+
+
+def append_runs(
+    store: Store,
+    fixture_rows: DataFrame,
+    player_rows: DataFrame,
+    stop_after: int | None = None,
+    backlog: DataFrame | None = None,
+) -> None:
     """Append the pending runs in order, under consecutive new keys. Call again to resume.
 
-    ``stop_after`` ends the job after that many runs, for working off a backlog in instalments.
+    ``stop_after`` ends the job after that many runs, for working off a backlog in instalments. Given
+    that ``backlog``, as ``pending_runs`` once listed it, the staged rows are not searched for runs again.
     The rows of a run and its line in ``finished_runs`` are published by the same commit, so
     however the job ends, a run is either stored whole and recorded, or not there at all.
     """
-    runs = materialize(pending_runs(store, fixture_rows, player_rows))
+    pending = pending_runs(store, fixture_rows, player_rows) if backlog is None else _unrecorded(store, backlog)
+    runs = materialize(pending)
     if stop_after is not None:
         runs = materialize(number_rows(runs.orderBy(*RUN), "turn").where(F.col("turn") <= stop_after).drop("turn"))
     if FINISHED_RUNS in store and runs.isEmpty():
         return
 
-    due = [newest_scrape(join_null_safe(rows, runs, RUN, "left_semi"), RUN) for rows in (fixture_rows, player_rows)]
+    due = [newest_scrape(rows, RUN) for rows in rows_of_runs(runs, fixture_rows, player_rows)]
     staged = Screened.of(*due, RUN)
     store.size_for(fixture_rows, player_rows)
     keys = ConsecutiveKeys.for_store(store)

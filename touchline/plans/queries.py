@@ -15,7 +15,7 @@ from touchline.loading.building import Screened
 from touchline.loading.cleaning import clean_matches
 from touchline.plans import append, chain, export, file_load, integrity_repair, load, repair, scrape, upsert
 from touchline.quality.profiles import published_columns
-from touchline.runtime import materialize, scratch_folder, short_lived_tables
+from touchline.runtime import materialize, release, scratch_folder, short_lived_tables
 from touchline.sources.csv_output import CsvStore
 from touchline.sources.model import SEASON_TABLES, create_model, open_model
 from touchline.sources.named_tables import publish_model
@@ -142,11 +142,14 @@ def resume_append_loads(
     """Append every new scrape as its own load, in instalments that each resume from the record of runs; return it."""
     staged = _staged_rows(spark, data_dir)
     store = _model_store(spark, output)
+    backlog = materialize(append.pending_runs(store, *staged))
+    waiting = backlog.count()
     for remaining in range(instalments, 0, -1):
-        store = create_model(spark, store.location)
-        share = append.pending_runs(store, *staged).count() // remaining if remaining > 1 else None
+        store, share = create_model(spark, store.location), waiting // remaining
         with short_lived_tables(spark):
-            append.append_runs(store, *staged, stop_after=share)
+            append.append_runs(store, *staged, stop_after=share if remaining > 1 else None, backlog=backlog)
+        waiting -= share
+    release(backlog)
     return store.read(append.FINISHED_RUNS)
 
 

@@ -9,7 +9,7 @@ from touchline.functions.results import CODES, codes_agree
 from touchline.functions.values import floor_div, is_numeric, to_count, to_date
 from touchline.loading.cleaning import MATCH, home_and_away_team, is_home, is_incomplete_fixture
 from touchline.operators.groups import first_per_group, join_null_safe, newest_first, rows_at_max
-from touchline.runtime import materialize
+from touchline.runtime import fits_broadcast, materialize
 from touchline.sources.schemas import LEAGUE_SEASON, SQUAD
 from touchline.sources.store import REMOVED, Store
 from touchline.streaming.plumbing import Commit, merge_into_store
@@ -23,17 +23,32 @@ def _played_matches(fixture_rows: DataFrame) -> DataFrame:
     return dated.select(*_MATCH_KEY, "row_id", "result", "scraped_at")
 
 
+def _by_side(matches: DataFrame) -> DataFrame:
+    return matches.withColumn("nomequipe", F.explode(F.array("team", "opponent")))
+
+
+def narrowed_to_teams(matches: DataFrame, teams: DataFrame) -> DataFrame:
+    """Each match once per side that is in the working table ``teams``, picked out without a shuffle.
+
+    Teams too many to broadcast would cost the shuffle that this is meant to save, so all matches then stay.
+    """
+    if not fits_broadcast(teams):
+        return matches
+    return join_null_safe(_by_side(matches), F.broadcast(teams), teams.columns, "left_semi").drop("nomequipe")
+
+
 def keep_standings(fixture_rows: DataFrame, location: str) -> DataStreamWriter:
     """Keep the ``standings`` table current. The newest scrape of a match decides, whenever it arrives.
 
     The ``matches`` table holds each match's deciding line, so a correction replaces the old result.
-    A batch reads the matches of its own league seasons, and writes its own matches and teams.
+    A batch reads its own league seasons, ranks the matches of its own teams, and writes what it changes.
     """
 
     def merge(store: Store, batch: DataFrame, commit: Commit) -> None:
-        stored = store.read_like("matches", batch, store.season_parts(batch), on=LEAGUE_SEASON)
-        matches = first_per_group(batch.unionByName(stored), _MATCH_KEY, newest_first("scraped_at"), "row_id")
-        teams = batch.select(*LEAGUE_SEASON, F.explode(F.array("team", "opponent")).alias("nomequipe")).distinct()
+        teams = materialize(_by_side(batch).select(*LEAGUE_SEASON, "nomequipe").distinct())
+        stored = store.read_like("matches", batch, store.season_parts(teams), on=LEAGUE_SEASON)
+        lines = batch.unionByName(narrowed_to_teams(stored, teams))
+        matches = first_per_group(lines, _MATCH_KEY, newest_first("scraped_at"), "row_id")
         tables = {
             "matches": join_null_safe(matches, batch, ["row_id"], "left_semi"),
             "standings": join_null_safe(standings_of_matches(matches), teams, teams.columns, "left_semi"),

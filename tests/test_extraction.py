@@ -260,6 +260,47 @@ def test_random_spans_equal_the_plain_version(spark):
     assert squad_cells and listed
 
 
+def test_long_tables_of_row_spans_equal_the_plain_version(spark):
+    draw = random.Random(12)
+
+    def cell() -> str:
+        text = draw.choices(["", "total", str(draw.random()), "long" * 400], [2, 2, 30, 1])[0]
+        return f"<td rowspan={draw.choices([1, 2, 3, 40, 900], [30, 40, 20, 2, 0.2])[0]}>{text}</td>"
+
+    def table() -> str:
+        header = f"<th>Player</th><th>Date</th><th>Comp</th><th rowspan={draw.randint(1, 90)}>Age</th>"
+        rows = ("".join(cell() for _ in range(draw.randint(1, 4))) for _ in range(300))
+        return f"<table>{''.join(f'<tr>{row}</tr>' for row in (header, *rows))}</table>"
+
+    made = [{"page_id": number, "html": table()} for number in range(6)]
+    pages, grids = frame(spark, "site_pages", made), F.col("grids")
+    assert with_grids(pages).agg(F.min(F.size(grids[0]["blocks"]))).first()[0] > 5
+    assert_rows(tables.extract_table_cells(pages), plain.cells(made))
+    assert_rows(tables.extract_table_cells(pages, header_rows=290), plain.cells(made, header_rows=290))
+
+    team = dict.fromkeys(("league", "season", "team"), F.col("page_id"))
+    squads = materialize(with_grids(pages).withColumns(team | {"squad": tables.pick_player_table(grids)}))
+    squad_cells = [(page["page_id"], name, *cell) for page in made for name, row in plain.squad(page) for cell in row]
+    assert_rows(visits.scraped_player_cells(squads).select("team", "player", "column_name", "cell_value"), squad_cells)
+    players = tables.squad_rows(squads).select("team", "row_idx", tables.cell_value(F.col("runs"), F.col("key")))
+    assert_rows(players, [(page["page_id"], n, row[0]) for page in made for n, row in enumerate(plain.squad(page))])
+    fixtures = tables.filter_competition(tables.pick_fixture_table(grids), F.lit(""))
+    listed = [(page["page_id"], *row.values()) for page in made for row in plain.fixtures(page, "")]
+    assert_rows(with_grids(pages).select("page_id", F.inline(fixtures)), listed)
+
+
+def test_a_row_sifts_few_spans_and_a_long_spanning_text_is_held_few_times(spark):
+    pairs = "".join(f"<tr><td>A{number}<td rowspan=2>24<tr><td>B{number}" for number in range(10_000))
+    tops = ["<table><tr><th>Player<th>Age", f"<table><tr><th>Player<th>Age<th rowspan=99999>{'x' * 100_000}"]
+    pages = with_grids(frame(spark, "site_pages", [{"page_id": n, "html": top + pairs} for n, top in enumerate(tops)]))
+    short, long = (page.grids[0].blocks for page in pages.orderBy("page_id").collect())
+    assert max(len(block.tall) for block in short) < 100
+    assert sum(len(run.texts[0]) for block in long for run in block.tall) < 3 * len(tops[1] + pairs)
+    squad = pages.where("page_id = 0").select(tables.pick_player_table(F.col("grids")).alias("squad"))
+    ages = tables.squad_rows(squad).groupBy(tables.cell_value(F.col("runs"), F.lit(1)))
+    assert_rows(ages.agg(F.count_distinct("row_idx"), F.max("row_idx")), [("24", 20_000, 19_999)])
+
+
 def test_headers_are_read_without_laying_out_the_body(spark):
     markup = f"<table><tr><th colspan=2>A<th rowspan=7>Player<tr><td>b<td>c<tr><td colspan={'9' * 5000}>x</table>"
     page = frame(spark, "site_pages", [{"page_id": 1, "html": markup}])

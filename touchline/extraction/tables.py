@@ -52,25 +52,38 @@ def value_in(run: Column, column: Column) -> Column:
 
 
 def _tables(grids: Column, header_rows: int | None = None) -> Column:
-    """Each grid's ``header_rows``, named ``columns`` and ``tall`` runs, and its body as numbered ``rows``."""
+    """Each grid's ``header_rows`` and named ``columns``, and its body as ``blocks`` of ``tall`` runs and ``rows``."""
 
     def table(grid: Column) -> Column:
         depth = grid["header_rows"] if header_rows is None else F.lit(header_rows)
-        body = F.slice(grid["rows"], depth + 1, F.size(grid["rows"]))
-        rows = F.transform(body, lambda runs, index: F.struct((depth + index).alias("number"), runs.alias("runs")))
-        columns, tall = flatten_headers(grid, depth), tall_runs(grid["rows"])
-        return F.struct(depth.alias("header_rows"), columns.alias("columns"), tall.alias("tall"), rows.alias("rows"))
+
+        def row(number: Column) -> Column:
+            return F.struct(number.alias("number"), grid["rows"][number].alias("runs"))
+
+        def body(block: Column) -> Column:
+            numbers = F.sequence(F.greatest(block["top"], depth), block["stop"] - 1)
+            return F.struct(block["tall"].alias("tall"), F.transform(numbers, row).alias("rows"))
+
+        columns = flatten_headers(grid, depth)
+        blocks = F.transform(F.filter(grid["blocks"], lambda block: block["stop"] > depth), body)
+        return F.struct(depth.alias("header_rows"), columns.alias("columns"), blocks.alias("blocks"))
 
     return F.transform(grids, table)
 
 
-def _runs_of(row: Column, table: Column) -> Column:
-    return covering(row["runs"], table["tall"], row["number"])
+def row_count(blocks: Column) -> Column:
+    """The number of rows in a table's ``blocks``."""
+    return F.aggregate(blocks, F.lit(0), lambda total, block: total + F.size(block["rows"]))
+
+
+def _runs_of(row: Column, block: Column) -> Column:
+    return covering(row["runs"], block["tall"], row["number"])
 
 
 def _body_runs() -> Column:
     """Of a table whose fields are columns: the runs that begin in its body, and those that hang into it."""
-    return covering(F.flatten("rows.runs"), F.col("tall"), F.col("header_rows"))
+    tall = F.flatten(F.slice("blocks.tall", 1, 1))
+    return covering(F.flatten(F.flatten("blocks.rows")["runs"]), tall, F.col("header_rows"))
 
 
 def _mentions(table: Column, text: str) -> Column:
@@ -141,7 +154,7 @@ def table_sizes(pages: DataFrame) -> DataFrame:
         "page_id",
         "table_idx",
         "header_rows",
-        F.size("rows").alias("body_rows"),
+        row_count(F.col("blocks")).alias("body_rows"),
         F.col("width").alias("columns"),
         filled(F.col("runs")).alias("filled_cells"),
         filled(F.filter("runs", lambda run: (run["width"] > 1) | (run["height"] > 1))).alias("spanning_cells"),
@@ -184,7 +197,7 @@ def extract_two_level_headers(pages: DataFrame) -> DataFrame:
 
 
 def pick_player_table(grids: Column, rules: SiteRules = DEFAULT_RULES) -> Column:
-    """The first table that lists players, as ``columns``, ``key``, ``tall`` and ``rows``; null if there is none.
+    """The first table that lists players, as ``columns``, ``key`` and ``blocks`` of rows; null if there is none.
 
     Rows without a player and the squad's total rows are left out.
     """
@@ -194,20 +207,33 @@ def pick_player_table(grids: Column, rules: SiteRules = DEFAULT_RULES) -> Column
         return table.withField("key", key).withField("columns", columns).dropFields("header_rows")
 
     def without_totals(table: Column) -> Column:
-        rows = F.filter(table["rows"], lambda row: ~text_at(_runs_of(row, table), table["key"]).rlike(rules.total_row))
-        return table.withField("rows", rows)
+        def players(block: Column) -> Column:
+            def is_player(row: Column) -> Column:
+                return ~text_at(_runs_of(row, block), table["key"]).rlike(rules.total_row)
+
+            return block.withField("rows", F.filter(block["rows"], is_player))
+
+        return table.withField("blocks", F.transform(table["blocks"], players))
 
     candidates = F.filter(_tables(grids, rules.squad_header_rows), lambda table: _mentions(table, "Player"))
     squads = F.transform(F.transform(candidates, keyed), without_totals)
-    return F.get(F.filter(squads, lambda table: F.size(table["rows"]) > 0), 0)
+    return F.get(F.filter(squads, lambda table: row_count(table["blocks"]) > 0), 0)
 
 
 def squad_rows(squads: DataFrame) -> DataFrame:
     """Replace each ``squad`` by its ``columns`` and ``key``, with one row per player: ``row_idx`` and ``runs``."""
-    opened = squads.select("*", "squad.*").drop("squad")
-    rows = opened.select("*", F.posexplode("rows").alias("row_idx", "row"))
+
+    def count_on(counts: Column, block: Column) -> Column:
+        return F.array_append(counts, F.element_at(counts, -1) + F.size(block["rows"]))
+
+    # Blocks are opened first, so that a row takes along only the tall runs of its own.
+    earlier_rows = F.aggregate("blocks", F.array(F.lit(0)), count_on)
+    placed = F.zip_with("blocks", earlier_rows, lambda block, count: block.withField("earlier_rows", count))
+    blocks = squads.select("*", "squad.*").drop("squad").select("*", F.inline_outer(placed)).drop("blocks")
+    rows = blocks.select("*", F.posexplode("rows").alias("row_idx", "row"))
     runs = covering(F.col("row.runs"), F.col("tall"), F.col("row.number"))
-    return rows.withColumn("runs", runs).drop("rows", "row", "tall")
+    numbered = rows.withColumns({"row_idx": F.col("earlier_rows") + F.col("row_idx"), "runs": runs})
+    return numbered.drop("earlier_rows", "rows", "row", "tall")
 
 
 def player_columns(columns: Column, keywords: Iterable[str]) -> Column:
@@ -226,7 +252,7 @@ def pick_fixture_table(grids: Column) -> Column:
     """The dated rows of the first table that lists fixtures, under the staged column names; never null."""
 
     def lists_fixtures(table: Column) -> Column:
-        return (F.size(table["rows"]) > 0) & _mentions(table, "Date") & _mentions(table, "Comp")
+        return (F.size(table["blocks"]) > 0) & _mentions(table, "Date") & _mentions(table, "Comp")
 
     def placed(table: Column) -> Column:
         def place(header: Column) -> Column:
@@ -235,8 +261,11 @@ def pick_fixture_table(grids: Column) -> Column:
         return table.withField("places", F.transform(F.lit(list(LISTED_FIXTURE_HEADERS.values())), place))
 
     def values(table: Column) -> Column:
-        rows = F.transform(table["rows"], lambda row: _runs_of(row, table))
-        return F.transform(rows, lambda runs: F.transform(table["places"], lambda at: cell_value(runs, at)))
+        def of_block(block: Column) -> Column:
+            rows = F.transform(block["rows"], lambda row: _runs_of(row, block))
+            return F.transform(rows, lambda runs: F.transform(table["places"], lambda at: cell_value(runs, at)))
+
+        return F.flatten(F.transform(table["blocks"], of_block))
 
     def fixture(row: Column) -> Column:
         return F.struct(*(row[index].alias(name) for index, name in enumerate(LISTED_FIXTURE_HEADERS)))

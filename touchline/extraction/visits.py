@@ -12,6 +12,7 @@ from touchline.extraction.tables import (
     filter_competition,
     pick_fixture_table,
     pick_player_table,
+    row_count,
     squad_rows,
     value_in,
 )
@@ -66,7 +67,7 @@ def scraped_player_cells(visits: DataFrame) -> DataFrame:
 
 def extraction_report(visits: DataFrame) -> DataFrame:
     """For every followed link, how many players and fixtures it gave, or why it gave none."""
-    players = or_zero(F.array_size("squad.rows")).cast("long")
+    players = or_zero(row_count(F.col("squad.blocks"))).cast("long")
     fixtures = or_zero(F.array_size("fixtures")).cast("long")
     status = (
         F.when(F.col("has_body").isNull(), "not_fetched")

@@ -2,23 +2,38 @@
 
 import datetime as dt
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import plain
 from tests.loads import GAME, PLAYER
-from tests.support import assert_rows, at, frame, table_rows
+from tests.support import assert_rows, at, by_sql, frame, table_rows, tuples, write_folder
 from touchline.cli import main
-from touchline.functions.dates import COMMON_LAYOUTS, parse_date
+from touchline.functions.dates import COMMON_LAYOUTS, date_readings, parse_date
+from touchline.loading.date_layouts import ANY_LAYOUT
 from touchline.plans import file_load, load, scrape
-from touchline.quality.queries import file_date_layouts
+from touchline.quality.queries import file_date_layouts, scrape_date_layouts, stray_dates
 from touchline.runtime import MAX_FILE_BYTES
 from touchline.sources import csv_folder
 from touchline.sources.store import Store
 
 SQUAD_FILE = "Player,Nation,Pos,Age,Performance_CrdY,Performance_CrdR,Team\nAna,qb QAB,FW,24,1,0,Alder\n"
 
+# Layouts that no list names, each with the format that writes it.
+UNLISTED = {
+    "d/M/yy": "%d/%m/%y",
+    "M-d-yyyy H:mm": "%m-%d-%Y 9:05",
+    "d. M. yyyy": "%d. %m. %Y",
+    "d-MMM-yyyy": "%d-%b-%Y",
+    "EEE, d MMM yyyy": "%a, %d %b %Y",
+    "EEEE MMMM d, yyyy": "%A %B %d, %Y",
+    "yyyy-M-d H:mm:ss": "%Y-%m-%d 00:00:00",
+    "yyyy-M-d'T'H:mm": "%Y-%m-%dT23:59",
+    "yyyyMMdd": "%Y%m%d",
+}
+
 
 def match_file(*dates: str) -> str:
     lines = (f'"{date}",15:00,1,Home,W,1,0,Birch,Alder\n' for date in dates)
@@ -50,6 +65,9 @@ def test_a_value_fits_only_if_it_is_a_real_date_written_exactly_so(spark, config
         ("MMMM d, yyyy", "September 07, 2024", "September 31, 2024"),
         ("M/d/yyyy", "9/7/2024", "9/7/24"),
         ("yyyyMMdd", "20240907", "2024907"),
+        ("dd/MM/yy", "07/09/24", "07/09/2024"),
+        ("EEE d MMM 'yy", "Sat 7 Sep '24", "Sun 7 Sep '24"),
+        ("yyyy-MM-dd'T'HH:mm:ss", "2024-09-07T23:59:59", "2024-09-07T24:00:00"),
         ("yyyy年M月d日", "2024年9月7日", "2024年9月7"),
     ],
 )
@@ -58,7 +76,7 @@ def test_further_layouts(spark, layout, fitting, unfitting):
     assert dates.first() == (dt.date(2024, 9, 7), None)
 
 
-@pytest.mark.parametrize("layout", ["dd/mm/yyyy", "dd/MM/yy", "MM/yyyy", "dd/dd/MM/yyyy", ""])
+@pytest.mark.parametrize("layout", ["dd/mm/yyyy", "dd/MM/yyy", "MM/yyyy", "dd/dd/MM/yyyy", "yyyy-MM-ddTHH", ""])
 def test_an_unusable_layout_is_refused(spark, layout):
     with pytest.raises(ValueError, match="one year, month and day"):
         parse_date(F.lit(""), layout)
@@ -118,11 +136,12 @@ def test_the_pieces_of_a_large_file_vote_together(spark, as_if_large, configure,
     assert_rows(store.read("rencontre").select("date_match"), [(dt.date(2024, 3, day),) for day in range(1, 14)])
 
 
-def test_each_scrape_of_staged_rows_has_its_layout(spark):
+@pytest.mark.parametrize("candidates", [COMMON_LAYOUTS, ANY_LAYOUT])
+def test_each_scrape_of_staged_rows_has_its_layout(spark, candidates):
     dates = [(1, "Alder", "01/02/2024"), (1, "Cedar", "13/02/2024"), (2, "Dune", "01/02/2024"), (2, "Dune", "1/2/24")]
     games = [GAME | dict(zip(("scrape_id", "team", "match_date"), row), row_id=n) for n, row in enumerate(dates)]
     staged = [frame(spark, "fixture_rows", games), frame(spark, "player_rows", [PLAYER])]
-    fixtures = load.screen_newest(*staged, date_layouts=COMMON_LAYOUTS).fixtures.orderBy("row_id")
+    fixtures = load.screen_newest(*staged, date_layouts=candidates).fixtures.orderBy("row_id")
     expected = [(dt.date(2024, 2, 1), None), (dt.date(2024, 2, 13), None), (dt.date(2024, 1, 2), None)]
     assert_rows(fixtures.select("read_date", "reason"), [*expected, (None, "bad_date")], ordered=True)
 
@@ -134,3 +153,69 @@ def test_a_site_that_names_its_months_is_scraped_and_loaded(spark, tmp_path):
     scrape.scrape_to_staging(frame(spark, "site_pages", pages), f"{tmp_path}/staging")
     store = file_load.load_csv_folder(spark, f"{tmp_path}/staging", f"{tmp_path}/model", date_layouts=["d MMM yyyy"])
     assert_rows(store.read("rencontre").select("date_match"), [(dt.date(2024, 9, 7),)])
+
+
+def test_the_readings_of_a_text(spark):
+    expected = {
+        "03/04/24": [("M/d/yy", "2024-03-04"), ("d/M/yy", "2024-04-03"), ("yy/M/d", "2003-04-24")],
+        "3.4.2024": [("d.M.yyyy", "2024-04-03")],
+        "1 May 69": [("d MMM yy", "1969-05-01"), ("d MMMM yy", "1969-05-01")],
+        "31/12/68": [("d/M/yy", "2068-12-31")],
+        "Wed 03/04/2024": [("EEE d/M/yyyy", "2024-04-03")],
+        **dict.fromkeys([None, "", "soon", "Tue 03/04/2024", "30/02/2024", "1/2/024", "0000-01-01", "9" * 9000], []),
+        **dict.fromkeys(["2024-04-03\n", "2024-04-03 24:00", "3 Mai 2024", "20241301", "3|4|2024"], []),
+    }
+    read = spark.createDataFrame(zip(expected), "text string").select("text", date_readings(F.col("text")))
+    assert {text: [(one.layout, str(one.date)) for one in found] for text, found in read.collect()} == expected
+
+
+def test_a_discovered_layout_gives_the_written_date_and_can_be_forced(spark):
+    days = [dt.date(1969, 1, 1) + dt.timedelta(days=number) for number in range(0, 36_500, 97)]
+    written = [(layout, day.strftime(UNLISTED[layout]), day) for layout, day in product(UNLISTED, days)]
+    texts, text = spark.createDataFrame(written, "layout string, text string, day date"), F.col("text")
+    discovered = F.filter(date_readings(text), lambda reading: reading["layout"] == F.col("layout"))["date"]
+    forced = F.coalesce(*(F.when(F.col("layout") == layout, parse_date(text, layout)) for layout in UNLISTED))
+    assert_rows(texts.select(text, discovered, forced), [(text, [day], day) for _, text, day in written])
+
+
+def test_scrapes_in_unlisted_layouts_and_their_strays_equal_the_sql(spark, as_if_large, tmp_path):
+    draw, formats = random.Random(4), list(UNLISTED.values())
+
+    def date(scrape_id: int) -> str | None:
+        day = dt.date(2024, 8, 1) + dt.timedelta(days=draw.randrange(280))
+        texts = [day.strftime(formats[scrape_id % len(formats)]), day.strftime(draw.choice(formats)), "soon", None]
+        return draw.choices(texts, [20, 4, 1, 1])[0]
+
+    lines = [(scrape_id, date(scrape_id)) for scrape_id in [*range(len(formats))] * 200 + [*range(20, 200)] * 2]
+    lines += [(200, None), (201, "soon")]
+    folder = write_folder(tmp_path, fixture_rows=[{"scrape_id": run, "match_date": text} for run, text in lines])
+    layouts = sorted(tuples(scrape_date_layouts(spark, folder)))
+    # The years 24 and 25 are days of every month as well.
+    rivals = {"d/M/yy": "yy/M/d"}
+    assert [row[1:3] for row in layouts[: len(formats)]] == [(layout, rivals.get(layout)) for layout in UNLISTED]
+    assert_rows(layouts, by_sql(folder, "scrape_date_layouts"))
+    assert_rows(stray_dates(spark, folder), by_sql(folder, "stray_dates"))
+
+
+def test_a_stray_date_gets_a_proposal_only_if_one_reading_lies_within_its_scrape(spark, tmp_path):
+    sound = ["2024-08-01", "2024-10-31"] * 3
+    strays = {"03/09/2024": dt.date(2024, 9, 3), "09/10/2024": None, "09/09/2024": dt.date(2024, 9, 9)}
+    strays |= {"25/12/2024": None, "postponed": None}
+    folder = write_folder(tmp_path, fixture_rows=[{"scrape_id": 1, "match_date": text} for text in (*sound, *strays)])
+    assert_rows(stray_dates(spark, folder), [(1, text, 1, "yyyy-M-d", day) for text, day in strays.items()])
+
+
+def test_files_in_unlisted_layouts_are_loaded_on_request(spark, tmp_path):
+    folder = folder_of(
+        tmp_path,
+        a_matches=match_file("Sat, 7 Sep 2024", "Sun, 15 Sep 2024", "Mon, 15 Sep 2024"),
+        b_matches=match_file("2024-09-07 00:00:00", "2024-09-21 00:00:00"),
+        c_matches=match_file(),
+    )
+    main(["load-csv", folder, f"{tmp_path}/model", "--discover-dates"])
+    store = Store(spark, f"{tmp_path}/model")
+    layouts = [(1, "EEE, d MMM yyyy", None, 3, 2), (2, "yyyy-M-d H:mm:ss", None, 2, 2), (3, None, None, 0, 0)]
+    assert_rows(store.read("date_layouts").drop("league", "season"), layouts)
+    assert_rows(store.read("rencontre").select("date_match"), [(dt.date(2024, 9, day),) for day in (7, 15, 21)])
+    set_aside = [("Mon, 15 Sep 2024", "bad_date"), ("2024-09-07 00:00:00", "repeated_match")]
+    assert_rows(store.read("quarantine").select("match_date", "reason"), set_aside)

@@ -14,6 +14,7 @@ from touchline.analyses.dashboard import ALL_TEAMS, Dashboard
 from touchline.catalog import AREAS, all_queries, queries_of
 from touchline.extraction.rules import DEFAULT_RULES, SiteRules
 from touchline.functions.dates import COMMON_LAYOUTS
+from touchline.loading.date_layouts import ANY_LAYOUT
 from touchline.plans.file_load import load_csv_folder
 from touchline.plans.load import OnFault, season_counts
 from touchline.plans.scrape import scrape_to_staging
@@ -153,6 +154,9 @@ def _parser() -> argparse.ArgumentParser:
     dates.add_argument(
         "--infer-dates", dest="date_layouts", action="store_const", const=COMMON_LAYOUTS, help="try the common layouts"
     )
+    dates.add_argument(
+        "--discover-dates", dest="date_layouts", action="store_const", const=ANY_LAYOUT, help="find unlisted ones too"
+    )
     load.set_defaults(action=_load_csv)
 
     publish = commands.add_parser("publish", help="name a model's tables in the session's catalog", parents=[result])

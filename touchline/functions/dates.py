@@ -1,4 +1,4 @@
-"""Dates written in a given layout, such as ``dd/MM/yyyy``.
+"""Dates written in a given layout, such as ``dd/MM/yyyy``, and the layouts that a text could be written in.
 
 Spark's own parser takes more than a layout says, and what it does with the rest depends on session
 settings. Here a layout becomes a strict pattern, so a value fits only if it is a real date written
@@ -6,6 +6,7 @@ exactly so. That is what lets the values of a file vote on its layout.
 """
 
 import re
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,39 +16,116 @@ ISO_LAYOUT = "yyyy-MM-dd"
 COMMON_LAYOUTS = (ISO_LAYOUT, "MM/dd/yyyy", "dd/MM/yyyy", "dd.MM.yyyy", "yyyy/MM/dd")
 
 _MONTHS = "January February March April May June July August September October November December".split()
-_MONTH_NAMES = {"MMM": [name[:3] for name in _MONTHS], "MMMM": _MONTHS}
+_WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+_NAMES = {
+    "MMM": [name[:3] for name in _MONTHS],
+    "MMMM": _MONTHS,
+    "EEE": [name[:3] for name in _WEEKDAYS],
+    "EEEE": _WEEKDAYS,
+}
 _FIELDS = {
     "yyyy": "(?!0000)[0-9]{4}",
-    **dict.fromkeys(("MM", "dd"), "[0-9]{2}"),
+    **dict.fromkeys(("yy", "MM", "dd"), "[0-9]{2}"),
     **dict.fromkeys(("M", "d"), "[0-9]{1,2}"),
-    **{field: "|".join(names) for field, names in _MONTH_NAMES.items()},
+    **{field: "|".join(names) for field, names in _NAMES.items()},
+    "HH": "[01][0-9]|2[0-3]",
+    "H": "[01]?[0-9]|2[0-3]",
+    **dict.fromkeys(("mm", "ss"), "[0-5][0-9]"),
 }
-_PIECE = re.compile(r"([A-Za-z])\1*|[^A-Za-z]+")
+_PIECE = re.compile(r"([A-Za-z])\1*|'([^']+)'|[^A-Za-z]")
+# As in POSIX, two-digit years stand for 1969 to 2068.
+_FIRST_SHORT_YEAR = "69"
+
+# A date in no particular layout: a weekday, three parts with gaps between them, and a time of day.
+_PART, _GAP = "([0-9]{1,4}|[A-Z][a-z]{2,8})", "([.,]? |[-/.])"
+_WEEKDAY = f"(?:({_FIELDS['EEEE']}|{_FIELDS['EEE']})(,? ))?"
+_TIME = f"(?:([ T])(?:{_FIELDS['H']}):{_FIELDS['mm']}(:{_FIELDS['ss']})?)?"
+_ANY_DATE = rf"^{_WEEKDAY}{_PART}{_GAP}{_PART}{_GAP}{_PART}{_TIME}\z"
+_PLAUSIBLE = rf"^{_FIELDS['yyyy']}-(0?[1-9]|1[0-2])-(0?[1-9]|[12][0-9]|3[01])\z"
+_WAYS = list(product(("Mdy", "dMy", "yMd"), ("M", "MMM", "MMMM")))
+_COMPACT_LAYOUT = "yyyyMMdd"
 
 
 def parse_date(text: Column, layout: str = ISO_LAYOUT) -> Column:
     """The date that the text gives in that layout; null if it is written otherwise or is no real date.
 
-    A layout has ``yyyy``, a month (``MM``, ``M``, or in English ``MMM``, ``MMMM``) and a day (``dd``, ``d``),
-    in any order and with any characters but letters between them. Single letters allow one digit or two.
+    A layout has a year (``yyyy``, ``yy``), a month (``MM``, ``M``, or in English ``MMM``, ``MMMM``) and a day
+    (``dd``, ``d``), in any order. Single letters allow one digit or two. It may add a weekday (``EEE``,
+    ``EEEE``), which must be the date's, and a time (``HH``, ``H``, ``mm``, ``ss``), which is dropped.
+    Anything else stands for itself, letters in single quotes: ``yyyy-MM-dd'T'HH:mm``.
     """
     pattern, fields = _compiled(layout)
     if layout == ISO_LAYOUT:
         return F.when(text.rlike(pattern), text.try_cast("date"))
 
-    def number(letter: str) -> Column:
-        group, field = next((group, field) for group, field in enumerate(fields, 1) if field[0] == letter)
-        value = F.regexp_extract(text, pattern, group)
-        return F.array_position(F.lit(_MONTH_NAMES[field]), value).cast("string") if field in _MONTH_NAMES else value
+    values = {field[0]: F.regexp_extract(text, pattern, group) for group, field in enumerate(fields, 1)}
+    month_field = next(field for field in fields if field[0] == "M")
+    date = F.when(text.rlike(pattern), _year_first(values, month_field).try_cast("date"))
+    return _if_on(date, values["E"]) if "E" in values else date
+
+
+def date_readings(text: Column) -> Column:
+    """Every ``layout`` that a text may be written in, with the ``date`` that ``parse_date`` then gives.
+
+    The layouts are read off the text itself, so nobody has to list them. ``03/04/24`` has three readings,
+    ``Sat, 7 Sep 2024 15:00`` has one, and a null or other text has none. Days, months and hours get
+    single letters, so that padded and unpadded values share a layout. The lowest ``preference`` is the
+    usual guess: a full year before a short one, and the month leading before the day or the year does.
+    A number before a dot is never a leading month.
+    """
+
+    def readings(parts: Column) -> Column:
+        return F.array(*(_reading(parts, *way, number) for number, way in enumerate(_WAYS, 1)))
+
+    groups = "|".join(f"${number}" for number in range(1, 10))
+    parts = F.when(text.rlike(_ANY_DATE), F.split(F.regexp_replace(text, _ANY_DATE, groups), r"\|"))
+    compact = _as_reading(F.lit(_COMPACT_LAYOUT), parse_date(text, _COMPACT_LAYOUT), F.lit(0))
+    # As the argument of a function, the text is taken apart once and not at every mention.
+    found = F.array_prepend(F.transform(F.array(parts), readings)[0], compact)
+    return F.filter(found, lambda reading: reading["date"].isNotNull())
+
+
+def _reading(parts: Column, order: str, month_field: str, number: int) -> Column:
+    weekday, lead, first, gap, second, later_gap, third, joint, seconds = (parts[index] for index in range(9))
+    values = dict(zip(order, (first, second, third)))
+    numbers = _year_first(values, month_field)
+    plausible = numbers.rlike(_PLAUSIBLE)
+    if order[0] == month_field:
+        plausible &= ~gap.startswith(".")
+
+    fields = {"y": F.repeat(F.lit("y"), F.length(values["y"])), "M": F.lit(month_field), "d": F.lit("d")}
+    opening = F.concat(F.repeat(F.lit("E"), F.least(F.length(weekday), F.lit(4))), lead)
+    time = F.when(joint == "T", "'T'H:mm").when(joint == " ", " H:mm").otherwise("")
+    closing = F.concat(time, F.when(seconds != "", ":ss").otherwise(""))
+    layout = F.concat(opening, fields[order[0]], gap, fields[order[1]], later_gap, fields[order[2]], closing)
+    preference = F.when(fields["y"] == "yy", number + len(_WAYS)).otherwise(number)
+    return F.when(plausible, _as_reading(layout, _if_on(numbers.try_cast("date"), weekday), preference))
+
+
+def _as_reading(layout: Column, date: Column, preference: Column) -> Column:
+    return F.struct(layout.alias("layout"), date.alias("date"), preference.alias("preference"))
+
+
+def _year_first(values: dict[str, Column], month_field: str) -> Column:
+    """The values of the letters ``y``, ``M`` and ``d`` as a text that Spark can cast."""
+    year, month = values["y"], values["M"]
+    century = F.when(F.length(year) != 2, "").when(year < _FIRST_SHORT_YEAR, "20").otherwise("19")
+    if month_field in _NAMES:
+        month = F.array_position(F.lit(_NAMES[month_field]), month).cast("string")
+    return F.concat_ws("-", F.concat(century, year), month, values["d"])
+
 
-    return F.when(text.rlike(pattern), F.concat_ws("-", *map(number, "yMd")).try_cast("date"))
+def _if_on(date: Column, weekday: Column) -> Column:
+    """The date if it falls on that weekday, which an empty name leaves open."""
+    return F.when(F.lit(_WEEKDAYS)[F.weekday(date)].startswith(weekday), date)
 
 
 def _compiled(layout: str) -> tuple[str, list[str]]:
     """A layout's pattern, with one group for each of its fields, and those fields in order."""
     pieces = list(_PIECE.finditer(layout))
     fields = [piece[0] for piece in pieces if piece[1]]
-    if not set(fields) <= set(_FIELDS) or sorted(field[0] for field in fields) != sorted("yMd"):
+    letters = {field[0] for field in fields}
+    if not set(fields) <= set(_FIELDS) or len(letters) < len(fields) or not letters >= set("yMd"):
         raise ValueError(f"the date layout {layout!r} must have one year, month and day out of {', '.join(_FIELDS)}")
-    parts = (f"({_FIELDS[piece[0]]})" if piece[1] else re.escape(piece[0]) for piece in pieces)
+    parts = (f"({_FIELDS[piece[0]]})" if piece[1] else re.escape(piece[2] or piece[0]) for piece in pieces)
     return rf"^{''.join(parts)}\z", fields

@@ -2,7 +2,8 @@
 
 ``03/04/2024`` is March to one supplier and April to another, and no single value can tell. But a
 source keeps to one layout, so its dates vote: the layout that most of them fit is applied to all.
-A *source* is whatever wrote its dates in one go, such as a delivered file or a scrape.
+A *source* is whatever wrote its dates in one go, such as a delivered file or a scrape. The candidates are
+either a given list, or ``ANY_LAYOUT``: whatever layouts the values themselves suggest.
 """
 
 from collections.abc import Sequence
@@ -11,11 +12,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.dates import COMMON_LAYOUTS, parse_date
+from touchline.functions.dates import COMMON_LAYOUTS, date_readings, parse_date
+from touchline.functions.values import or_zero
 from touchline.loading.cleaning import READ_DATE
 from touchline.operators.groups import join_null_safe, stack
 from touchline.runtime import materialize
 
+ANY_LAYOUT = ("any",)
+
 
 class DatedRows(NamedTuple):
     """Fixture rows with their ``date_layout`` and the date read by it, and the report on each source."""
@@ -30,6 +34,8 @@ def infer_layouts(rows: DataFrame, source: Sequence[str], candidates: Sequence[s
     Repeated dates each count, and a tie goes to the earlier candidate. ``rival_layout`` is then the
     next one that fits as many: such a source was guessed, and is worth asking its supplier about.
     """
+    if tuple(candidates) == ANY_LAYOUT:
+        return discover_layouts(rows, source).drop("first_date", "last_date")
     candidates = list(dict.fromkeys(candidates))
     if not candidates:
         raise ValueError("name at least one date layout")
@@ -41,6 +47,44 @@ def infer_layouts(rows: DataFrame, source: Sequence[str], candidates: Sequence[s
     return counted.select(*source, *choices, "dates", fitting.alias("fitting"))
 
 
+def discover_layouts(rows: DataFrame, source: Sequence[str]) -> DataFrame:
+    """``infer_layouts`` without a list of candidates, plus the ``first_date`` and ``last_date`` in the chosen layout.
+
+    However many layouts the sources use between them, the plan is the same and none is collected.
+    """
+    return vote_on_readings(count_dates(rows, source), source)
+
+
+def count_dates(rows: DataFrame, source: Sequence[str]) -> DataFrame:
+    """Each distinct ``match_date`` of a source, with its number of ``lines`` and its ``readings``."""
+    texts = rows.groupBy(*source, "match_date").agg(F.count("match_date").alias("lines"))
+    return texts.withColumn("readings", date_readings(F.col("match_date")))
+
+
+def vote_on_readings(texts: DataFrame, source: Sequence[str]) -> DataFrame:
+    """The result of ``discover_layouts`` from that of ``count_dates``. Every line votes for all its readings."""
+    votes = texts.select(*source, "lines", F.posexplode_outer("readings").alias("number", "reading"))
+    tallies = votes.groupBy(*source, "reading.preference", "reading.layout").agg(
+        F.sum(F.when(or_zero("number") == 0, F.col("lines"))).alias("dates"),
+        F.sum("lines").alias("fitting"),
+        F.min("reading.date").alias("first_date"),
+        F.max("reading.date").alias("last_date"),
+    )
+    # The layouts that a text can suggest are finite, which bounds a source's list.
+    tally = F.struct(-F.col("fitting"), "preference", "layout", "fitting", "first_date", "last_date")
+    ranking = F.sort_array(F.collect_list(F.when(F.col("layout").isNotNull(), tally)))
+    ranked = tallies.groupBy(*source).agg(F.sum("dates").alias("dates"), ranking.alias("ranking"))
+    best, second = F.get("ranking", 0), F.get("ranking", 1)
+    return ranked.select(
+        *source,
+        best["layout"].alias("date_layout"),
+        F.when(second["fitting"] == best["fitting"], second["layout"]).alias("rival_layout"),
+        "dates",
+        or_zero(best["fitting"]).alias("fitting"),
+        *(best[name].alias(name) for name in ("first_date", "last_date")),
+    )
+
+
 def read_dates(
     rows: DataFrame,
     source: Sequence[str],
@@ -56,5 +100,9 @@ def read_dates(
     layouts = materialize(infer_layouts(voters, source, candidates))
     laid_out = join_null_safe(rows, layouts.select(*source, "date_layout"), source)
     text, chosen = F.col("match_date"), F.col("date_layout")
+    if tuple(candidates) == ANY_LAYOUT:
+        date = F.get(F.filter(date_readings(text), lambda reading: reading["layout"] == chosen), 0)["date"]
+        # A load mentions the date many times, and Spark would repeat this long expression for each.
+        return DatedRows(materialize(laid_out.withColumn(READ_DATE, date)), layouts)
     date = F.coalesce(*(F.when(chosen == layout, parse_date(text, layout)) for layout in candidates))
     return DatedRows(laid_out.withColumn(READ_DATE, date), layouts)

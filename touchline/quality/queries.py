@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.loading.date_layouts import infer_layouts
+from touchline.loading.date_layouts import discover_layouts, infer_layouts
 from touchline.operators.groups import stack
-from touchline.quality import duplicates, integrity, profiles, reconciliation
+from touchline.quality import dates, duplicates, integrity, profiles, reconciliation
 from touchline.sources.model import open_model
 from touchline.sources.staged_files import bind_records, distinct_files, parse_records, rejected_records
 from touchline.sources.tables import read_deliveries, read_table
@@ -38,6 +38,16 @@ def file_date_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_layouts(stack([records, files.select(*source)]), source)
 
 
+def scrape_date_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each scrape writes its dates, found with no list of layouts, and the days that it then covers."""
+    return discover_layouts(read_table(spark, data_dir, "fixture_rows"), ["scrape_id"])
+
+
+def stray_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged dates that are not written like the rest of their scrape, and the day that each likely means."""
+    return dates.stray_dates(read_table(spark, data_dir, "fixture_rows"), ["scrape_id"])
+
+
 def frequent_player_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player names too common to identify anyone."""
     return profiles.frequent_player_names(read_table(spark, data_dir, "player_rows"))

@@ -4,6 +4,7 @@ import shutil
 import uuid
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -19,6 +20,7 @@ from touchline.sources.model import SEASON_TABLES, create_model, open_model, sto
 from touchline.sources.named_tables import publish_model
 from touchline.sources.schemas import MODEL_SCHEMAS
 from touchline.sources.store import Store
+from touchline.sources.view_script import view_statements
 
 LEAGUES = [f"League {number}" for number in range(200)]
 
@@ -65,6 +67,16 @@ def by_name(spark, namespace: str) -> dict[str, set]:
     return {table: set(tuples(reader.sql(f"SELECT {columns[table]} FROM {namespace}.{table}"))) for table in columns}
 
 
+def by_script(spark, dialect: str, statements: list[str]) -> dict[str, set]:
+    """The model as a tool sees it that has run nothing but the statements."""
+    with duckdb.connect() as connection:
+        tool = connection if dialect == "duckdb" else spark.newSession()
+        for statement in statements:
+            tool.sql(statement)
+        read = {name: tool.sql(f"SELECT {', '.join(own.names)} FROM {name}") for name, own in MODEL_SCHEMAS.items()}
+        return {name: set(rows.fetchall() if dialect == "duckdb" else tuples(rows)) for name, rows in read.items()}
+
+
 def test_one_corrected_score_writes_three_rows(spark, store, namespace):
     before, written = contents(spark, store.location), rows_on_disk(store)
     publish_model(spark, store.location, namespace)
@@ -159,6 +171,27 @@ def test_a_copy_of_a_published_model_is_loaded_without_moving_the_names(spark, s
     assert copy.read("saison").isEmpty() and spark.table(f"{namespace}.saison").count() == 1
 
 
+def test_a_script_of_views_shows_other_tools_exactly_its_own_commit(spark, store, capsys):
+    def script(dialect: str) -> list[str]:
+        main(["views", store.location, "--dialect", dialect])
+        return capsys.readouterr().out.splitlines()
+
+    before, earlier_scripts = contents(spark, store.location), {name: script(name) for name in ("spark", "duckdb")}
+    correct_score(store, 9)
+    load.reload_seasons(store, screened(spark, games_of(LEAGUES[3], 2), []))
+    after = contents(spark, store.location)
+    assert len(after["rencontre"]) == len(before["rencontre"]) - 3 and len(store.folders("resultatmatch")) == 3
+    for dialect, earlier in earlier_scripts.items():
+        assert by_script(spark, dialect, earlier) == before
+        assert by_script(spark, dialect, script(dialect)) == after
+
+
+@pytest.mark.parametrize("dialect", ["spark", "duckdb"])
+def test_a_script_of_views_names_empty_tables_too(spark, tmp_path, dialect):
+    statements = view_statements(spark, create_model(spark, str(tmp_path)).location, dialect)
+    assert by_script(spark, dialect, statements) == dict.fromkeys(MODEL_SCHEMAS, set())
+
+
 def test_published_columns_before_and_after_a_reload(spark, data_dir, tmp_path):
     profile = tuples(jobs.publish_model_tables(spark, data_dir, str(tmp_path)))
     reloaded = open_model(spark, str(tmp_path))

@@ -25,6 +25,7 @@ from touchline.sources.model import open_model, run_sql
 from touchline.sources.named_tables import publish_model
 from touchline.sources.schemas import HEADERS_BY_KIND
 from touchline.sources.tables import read_pages
+from touchline.sources.view_script import DIALECTS, view_statements
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -39,7 +40,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = options.action(build_session(), options)
     except ValueError as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
-    if options.csv:
+    if isinstance(result, str):
+        print(result)
+    elif options.csv:
         write_csv(result, options.csv)
     elif options.parquet:
         result.write.parquet(options.parquet)
@@ -91,6 +94,10 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return published_columns(spark, options.namespace)
 
 
+def _views(spark: SparkSession, options: argparse.Namespace) -> str:
+    return "\n".join(f"{statement};" for statement in view_statements(spark, options.model, options.dialect))
+
+
 def _parser() -> argparse.ArgumentParser:
     result = argparse.ArgumentParser(add_help=False)
     target = result.add_mutually_exclusive_group()
@@ -163,4 +170,9 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("model", help="a loaded model")
     publish.add_argument("namespace")
     publish.set_defaults(action=_publish)
+
+    views = commands.add_parser("views", help="print SQL that names a model's tables in a tool with no shared catalog")
+    views.add_argument("model", help="a loaded model")
+    views.add_argument("--dialect", choices=DIALECTS, default="spark")
+    views.set_defaults(action=_views)
     return parser

@@ -45,9 +45,7 @@ def publish_model(spark: SparkSession, location: str, namespace: str) -> None:
     """
     if not re.fullmatch(r"[A-Za-z0-9_]+", namespace):
         raise ValueError(f"a namespace has only letters, digits and underscores, unlike {namespace!r}")
-    store, namespace = _qualified(spark, location), namespace.lower()
-    if not all(table in store for table in MODEL_SCHEMAS):
-        raise ValueError(f"{location} holds no loaded model; plain tables must be imported first")
+    store, namespace = loaded_store(spark, location), namespace.lower()
     _point_names(store, namespace)
     file_system(spark, location).mkdirs(hadoop_path(spark, _home(store, namespace)))
 
@@ -71,6 +69,14 @@ def refresh_names(store: Store) -> None:
                 log.warning("no names follow %s: %s", store.location, taken)
 
 
+def loaded_store(spark: SparkSession, location: str) -> Store:
+    """The store of a loaded model under its full address, as other tools need it."""
+    store = _qualified(spark, location)
+    if not all(table in store for table in MODEL_SCHEMAS):
+        raise ValueError(f"{location} holds no loaded model; plain tables must be imported first")
+    return store
+
+
 def _qualified(spark: SparkSession, location: str) -> Store:
     """The catalog would take a relative path to start at its warehouse."""
     return Store(spark, file_system(spark, location).makeQualified(hadoop_path(spark, location)).toString())
@@ -83,9 +89,9 @@ def _home(store: Store, namespace: str) -> str:
 def _point_names(store: Store, namespace: str) -> None:
     spark, shown = store.spark, _shown(store, namespace)
     if shown is None:
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {_literal(_home(store, namespace))}")
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {sql_literal(_home(store, namespace))}")
     if shown is None or shown.version != store.version:
-        lists = [f"{_literal(store.location)} AS location", f"{store.version} AS version"]
+        lists = [f"{sql_literal(store.location)} AS location", f"{store.version} AS version"]
         for table in MODEL_SCHEMAS:
             folders = store.folders(table)
             _register(store, namespace, table, set(shown[table]) if shown else set())
@@ -117,11 +123,11 @@ def _register(store: Store, namespace: str, table: str, known: set[str]) -> None
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in stored_schema(table))
     store.spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {files} ({columns}, {REMOVED} boolean, {REVISION} int, folder string)
-        USING parquet PARTITIONED BY (folder) LOCATION {_literal(f"{_home(store, namespace)}/{table}")}"""
+        USING parquet PARTITIONED BY (folder) LOCATION {sql_literal(f"{_home(store, namespace)}/{table}")}"""
     )
     new = [folder for folder in store.folders(table) if _label(store, folder) not in known]
     for some in batched(new, _PARTITIONS_PER_STATEMENT):
-        partitions = (f"PARTITION (folder = '{_label(store, folder)}') LOCATION {_literal(folder)}" for folder in some)
+        partitions = (f"PARTITION (folder = '{_label(store, path)}') LOCATION {sql_literal(path)}" for path in some)
         store.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(partitions)}")
 
 
@@ -146,8 +152,9 @@ def _label(store: Store, folder: str) -> str:
 
 
 def _labels(store: Store, folders: list[str]) -> str:
-    return f"CAST(array({', '.join(_literal(_label(store, folder)) for folder in folders)}) AS array<string>)"
+    return f"CAST(array({', '.join(sql_literal(_label(store, folder)) for folder in folders)}) AS array<string>)"
 
 
-def _literal(text: str) -> str:
+def sql_literal(text: str) -> str:
+    """A text in Spark SQL, safe from the substitution of variables too."""
     return "'" + re.sub(r"['\\{]", r"\\\g<0>", text) + "'"

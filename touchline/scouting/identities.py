@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.text import fold_name
 from touchline.loading.cleaning import PLAYER_TEXTS
-from touchline.operators.groups import join_null_safe, stack
+from touchline.operators.groups import first_per_group, join_null_safe, rows_of, stack
 from touchline.operators.similarity import one_edit_pairs
 from touchline.runtime import materialize
 from touchline.scouting.gaps import main_position
@@ -26,6 +26,8 @@ _SHORTEST_TELLING_NAME = 8
 
 # Entries that agree in these are treated alike, whatever their season.
 _MENTION = ["player", "league", "team", "nation", "position", "born"]
+# The ever finer groupings of namesakes, each with what it compares besides the position.
+_DIVISIONS = {"position": [], "birth_year": ["born"], "league": ["born", "league_id"], "club": ["born", "club"]}
 
 
 def resolve_player_identities(player_rows: DataFrame, model: Model) -> DataFrame:
@@ -33,25 +35,38 @@ def resolve_player_identities(player_rows: DataFrame, model: Model) -> DataFrame
 
     ``matched_on`` says what it took to tell the person from namesakes.
     """
-    entries = _entries(player_rows, model)
-    # The lowest bit tells the two sources apart, so the least key of a person is unique.
-    entry_key = F.shiftleft("entry_id", 1) + (F.col("source_table") == "joueur").cast("long")
+    entries = materialize(_entries(player_rows, model))
     mentions = entries.groupBy(*_MENTION).agg(
-        F.count("*").alias("lines"), F.min(entry_key).alias("entry_key"), F.collect_set("season").alias("seasons")
+        F.count("*").alias("lines"), F.min(_entry_key()).alias("mention_id"), F.collect_set("season").alias("seasons")
     )
-    # Many leagues have a club of the same name.
-    club = F.to_json(F.array("league", fold_name(F.col("team"))))
-    folded = {"name": fold_name(F.col("player")), "club": club}
-    mentions = materialize(mentions.withColumns(folded).withColumn("mention", F.struct(*_MENTION)))
-    grouped = _tell_namesakes_apart(_fill_gaps(_correct_spellings(mentions)))
+    placed = join_null_safe(mentions, _club_numbers(entries), ["league", "team"])
+    mentions = materialize(placed.withColumn("name", fold_name(F.col("player"))))
+    people = _tell_namesakes_apart(_fill_gaps(_correct_spellings(mentions.drop("player", "league", "team"))))
+    grouped = materialize(mentions.join(people, "mention_id").select(*_MENTION, "lines", "person_id", "matched_on"))
 
-    spellings = grouped.groupBy("person", "player").agg(F.sum("lines").alias("lines"), F.min("entry_key").alias("key"))
+    spellings = grouped.groupBy("person_id", "player").agg(F.sum("lines").alias("lines"))
     usual = F.min_by("player", F.struct(-F.col("lines"), "player"))
-    people = spellings.groupBy("person").agg(F.min("key").alias("person_id"), usual.alias("person_name"))
-    resolved = join_null_safe(grouped, people, ["person"]).select("mention.*", "person_id", "person_name", "matched_on")
+    named = join_null_safe(grouped, spellings.groupBy("person_id").agg(usual.alias("person_name")), ["person_id"])
+    resolved = named.select(*_MENTION, "person_id", "person_name", "matched_on")
     return join_null_safe(entries, resolved, _MENTION).drop("position", "born")
 
 
+def _entry_key() -> Column:
+    """The lowest bit tells the two sources apart, so the least key of any group of entries can be its number."""
+    return F.shiftleft("entry_id", 1) + (F.col("source_table") == "joueur").cast("long")
+
+
+def _club_numbers(entries: DataFrame) -> DataFrame:
+    """The numbers ``club`` and ``league_id`` that later steps carry in place of each league and team name."""
+    teams = entries.groupBy("league", "team").agg(F.min(_entry_key()).alias("key"))
+    teams = materialize(teams.withColumn("folded", fold_name(F.col("team"))))
+    # Many leagues have a club of the same name.
+    clubs = teams.groupBy("league", "folded").agg(F.min("key").alias("club"))
+    leagues = teams.groupBy("league").agg(F.min("key").alias("league_id")).dropna()
+    numbered = join_null_safe(join_null_safe(teams, clubs, ["league", "folded"]), leagues, ["league"], "left")
+    return numbered.drop("key", "folded")
+
+
 def _entries(player_rows: DataFrame, model: Model) -> DataFrame:
     def leading_number(name: str, pattern: str) -> Column:
         return F.nullif(F.regexp_extract(name, pattern, 1), F.lit("")).cast("int")
@@ -96,43 +111,58 @@ def _fill_gaps(mentions: DataFrame) -> DataFrame:
     traits = ("nation", "position", "born")
     certain = F.struct(*(_only_value(name).alias(name) for name in traits))
     spells = mentions.groupBy("name", "club").agg(certain.alias("spell"))
-    known = join_null_safe(mentions, spells, ["name", "club"])
+    known = join_null_safe(mentions.drop("team"), spells, ["name", "club"])
     return materialize(known.withColumns({name: F.coalesce(name, f"spell.{name}") for name in traits}).drop("spell"))
 
 
 def _tell_namesakes_apart(mentions: DataFrame) -> DataFrame:
-    """Add ``person``: the coarsest grouping of the mention that could be a single career."""
-
-    def grouped(rows: DataFrame, level: str, *details: Column | str) -> DataFrame:
-        person = F.to_json(F.struct(F.lit(level), "name", "nation", *details))
-        return rows.withColumns({"person": person, "matched_on": F.lit(level)})
-
-    # A mention without a birth year can only be tied to its own club.
-    by_birth = ["born", F.when(F.col("born").isNull(), F.col("club"))]
-    levels = {
-        "name": [],
-        "position": ["position"],
-        "birth_year": ["position", *by_birth],
-        "league": ["position", *by_birth, "league"],
-    }
-    settled = []
-    for level, details in levels.items():
-        tried = grouped(mentions, level, *details)
-        # A birthday between two scrapes can shift a birth year by one, and a move abroad can add a
-        # league to a season. That benefit of the doubt ends once the name is known to be shared.
-        mixed = materialize(_impossible_careers(tried, slack=1 if level == "name" else 0))
-        settled.append(tried.join(mixed, "person", "left_anti"))
-        mentions = materialize(tried.join(mixed, "person", "left_semi"))
-    return stack([*settled, grouped(mentions, "club", "position", "born", "club")])
-
-
-def _impossible_careers(mentions: DataFrame, slack: int) -> DataFrame:
-    """The persons who would be in too many clubs or leagues at once, of two ages, or both in goal and outfield."""
-    stays = mentions.select("person", F.explode("seasons").alias("season"), "league", "club").distinct()
-    seasons = stays.groupBy("person", "season", "league").count().groupBy("person", "season")
-    too_many = (F.sum("count") > _MOST_CLUBS_IN_A_SEASON) | (F.count("league") > 1 + slack)
-    crowded = seasons.agg(too_many.alias("too_many")).where("too_many")
+    """Each mention's ``person_id`` and ``matched_on``, from its coarsest grouping that could be a single career.
+
+    Each grouping divides the one before it, so all finer ones are judged at once, and only for shared names.
+    """
+    # A birthday between two scrapes can shift a birth year by one, and a move abroad can add a
+    # league to a season. That benefit of the doubt ends once the name is known to be shared.
+    names = _careers(mentions, ["name", "nation"], slack=1)
+    named = materialize(join_null_safe(mentions, names, ["name", "nation"]).drop("name", "nation"))
+    alone = named.where("possible").withColumn("matched_on", F.lit("name"))
+
+    def grouping(number: int, level: str) -> dict[str, Column]:
+        compares = {name: F.lit(name in _DIVISIONS[level]) for name in ("born", "league_id", "club")}
+        # A mention without a birth year can only be tied to its own club.
+        compares["club"] |= compares["born"] & F.col("born").isNull()
+        details = (F.when(compares[name], F.col(name)).alias(name) for name in compares)
+        group = F.struct(F.lit(number).alias("level"), "person_id", "position", *details)
+        return {"matched_on": F.lit(level), "group": group}
+
+    groupings = rows_of(*(grouping(number, level) for number, level in enumerate(_DIVISIONS)))
+    tried = named.where(~F.col("possible")).select("*", groupings).drop("person_id", "possible")
+    judged = join_null_safe(tried, _careers(tried, ["group"], slack=0), ["group"])
+    allowed = judged.where(F.col("possible") | (F.col("matched_on") == "club"))
+    columns = ["mention_id", "person_id", "matched_on"]
+    divided = first_per_group(allowed.select(*columns, "group.level"), ["mention_id"], "level")
+    return stack(rows.select(*columns) for rows in (alone, divided))
+
+
+def _careers(mentions: DataFrame, group: list[str], slack: int) -> DataFrame:
+    """Each group's least mention as ``person_id``, and whether it is ``possible`` for one person.
+
+    Nobody is in too many clubs or leagues at once, of two ages, or both in goal and outfield.
+    """
     keeps_goal = F.col("position") == "GK"
-    clash = (F.max("born") - F.min("born") > slack) | (F.min(keeps_goal) != F.max(keeps_goal))
-    contradictory = mentions.groupBy("person").agg(clash.alias("clash")).where("clash")
-    return crowded.select("person").union(contradictory.select("person"))
+    stays = mentions.select("*", F.explode_outer("seasons").alias("season"))
+    leagues = stays.groupBy(*group, "season", "league_id").agg(
+        F.count_distinct("club").alias("clubs"),
+        F.min("mention_id").alias("person_id"),
+        F.min("born").alias("earliest"),
+        F.max("born").alias("latest"),
+        F.max(keeps_goal).alias("in_goal"),
+        F.max(~keeps_goal).alias("outfield"),
+    )
+    extremes = [F.min(name).alias(name) for name in ("person_id", "earliest")]
+    extremes += [F.max(name).alias(name) for name in ("latest", "in_goal", "outfield")]
+    too_many = (F.sum("clubs") > _MOST_CLUBS_IN_A_SEASON) | (F.count("league_id") > 1 + slack)
+    crowded = (F.col("season").isNotNull() & too_many).alias("crowded")
+    seasons = leagues.groupBy(*group, "season").agg(crowded, *extremes)
+    careers = seasons.groupBy(*group).agg(F.max("crowded").alias("crowded"), *extremes)
+    clash = F.col("crowded") | (F.col("latest") - F.col("earliest") > slack) | (F.col("in_goal") & F.col("outfield"))
+    return careers.select(*group, "person_id", (~clash.eqNullSafe(True)).alias("possible"))

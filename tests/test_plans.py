@@ -12,7 +12,7 @@ from touchline.catalog import all_queries
 from touchline.extraction.links import team_links
 from touchline.extraction.visits import visit_teams
 from touchline.operators.groups import rows_at_max
-from touchline.runtime import MAX_BROADCAST_ROWS
+from touchline.runtime import MAX_BROADCAST_ROWS, SPLIT_HOT_JOINS
 from touchline.sources.model import open_model, with_seasons
 from touchline.sources.staged_files import distinct_files
 from touchline.sources.tables import read_table
@@ -121,3 +121,24 @@ def test_teams_are_marked_once_for_all_tables_that_inherit_from_them(spark, awkw
     for table in ("equipe", "joueur", "statistiquejoueur", "resultatmatch"):
         assert not any(file.endswith(("equipe.parquet", "saison.parquet")) for file in once[table].inputFiles())
         assert_rows(once[table], lazily[table])
+
+
+@pytest.mark.parametrize("choice", [None, "false"])
+def test_a_callers_session_splits_a_hot_join_unless_it_has_declined(spark, sample, capsys, choice):
+    own = spark.newSession()
+    own.conf.unset(SPLIT_HOT_JOINS)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }
+    for name, value in (settings | ({SPLIT_HOT_JOINS: choice} if choice else {})).items():
+        own.conf.set(name, value)
+    teams = read_table(own, sample, "equipe")
+    team = F.when(F.col("id") % 3 == 0, teams.first().idequipe).otherwise(F.col("id"))
+    joined = own.range(0, 60_000, 1, 12).withColumn("idequipe", team).join(teams, "idequipe")
+    totals = joined.groupBy("idequipe").sum("id")
+    totals.collect()
+    totals.explain()
+    assert ("skew=true" in capsys.readouterr().out) == (choice is None)

@@ -31,13 +31,15 @@ _DEFAULT_LIMITS = {
     MAX_BUCKET_BYTES: 16_000_000_000,
 }
 
+# Splits a hot join key even where the next step then needs a shuffle of its own.
+SPLIT_HOT_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_HOT_JOINS: "true",
     # These tables compress so well that a few hundred kilobytes are already worth a task of their own.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
@@ -61,6 +63,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def split_hot_joins(spark: SparkSession) -> SparkSession:
+    """Have a caller's own session split hot join keys, as the jobs rely on, unless it has chosen otherwise."""
+    if spark.conf.get(SPLIT_HOT_JOINS, None) is None:
+        spark.conf.set(SPLIT_HOT_JOINS, "true")
+    return spark
+
+
 def size_limit(spark: SparkSession, setting: str) -> int:
     """The session's value for one of the ``MAX_`` settings, or its default."""
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))

@@ -1,4 +1,7 @@
-"""A data folder: one Parquet file or folder per table, named ``<table>.parquet``."""
+"""A data folder: one Parquet file or folder per table, named ``<table>.parquet``.
+
+Any of the tables may have a hot key, so opening one applies ``split_hot_joins`` to the session.
+"""
 
 from collections.abc import Iterable
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.runtime import spread
+from touchline.runtime import split_hot_joins, spread
 from touchline.sources.schemas import SCHEMAS
 
 
@@ -16,7 +19,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open a table with its declared schema, which spares a pass over file footers."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return split_hot_joins(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +34,7 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open a table with the columns it really has, so that a missing one is noticed, not read as null."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return split_hot_joins(spark).read.parquet(table_path(data_dir, name))
 
 
 def require_columns(frame: DataFrame, names: Iterable[str]) -> None:

@@ -13,6 +13,8 @@ from tests.llm.corpus import DOCUMENTS, physical_plan, table, with_clashing_colu
 from tests.support import assert_rows
 from touchline.llm import queries
 from touchline.llm.exact_dedup import drop_exact_duplicates, exact_groups, frequent_winners, misra_gries
+from touchline.operators.key_filter import KeyFilter
+from touchline.runtime import MAX_FILTER_BYTES
 from touchline.sql_text import sql_text
 
 
@@ -98,3 +100,17 @@ def test_a_normaliser_decides_equality_and_changes_no_text(spark):
 def test_empty_table(spark):
     assert exact_groups(table(spark, DOCUMENTS, [])).count() == 0
     assert drop_exact_duplicates(table(spark, DOCUMENTS, [])).count() == 0
+
+
+@pytest.mark.parametrize("filter_bytes, most_shuffled", [("100000", 230), ("64", 5206)])
+def test_texts_without_a_copy_pass_unshuffled(spark, as_if_large, configure, monkeypatch, filter_bytes, most_shuffled):
+    configure({MAX_FILTER_BYTES: filter_bytes})
+    texts = [f"single {n}" for n in range(5000)] + [f"pair {n}" for n in range(100)] * 2 + ["hot"] * 2600
+    rows = [*enumerate(texts), (7, "single 7"), (None, "single 8"), (None, "no id"), (None, "no id")]
+    rows.append(rows[len(texts) - 1])
+    shuffled, admitted = [], KeyFilter.admitted
+    monkeypatch.setattr(KeyFilter, "admitted", lambda *given: shuffled.append(admitted(*given)) or shuffled[0])
+    kept = drop_exact_duplicates(table(spark, DOCUMENTS, rows), counters=10)
+    winners = {text: key for key, text in enumerate(texts)} | {"no id": None}
+    assert_rows(kept.select("text", "doc_id"), winners.items())
+    assert 200 < shuffled[0].count() <= most_shuffled

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.key_filter import KeyFilter
 from touchline.runtime import materialize, release
 
 Normaliser = Callable[[Column], Column]
@@ -58,14 +59,27 @@ def drop_exact_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows that ``exact_groups`` keeps, with all their columns unchanged, and only one row of each text."""
+    """The rows that ``exact_groups`` keeps, with all their columns unchanged, and only one row of each text.
+
+    Only texts that have a few copies are shuffled. The losers among frequent ones go where they are read,
+    and a filter of bounded size lets nearly all texts without a copy pass there too.
+    """
     keys = [F.col(id_column).alias("id"), _digest(text_column, normalise)]
     digests = materialize(documents.select(*keys))
     winners = frequent_winners(digests, counters)
+
+    def undecided(rows: DataFrame) -> DataFrame:
+        marked = rows.withColumn("id_hash", F.xxhash64("id")).join(F.broadcast(winners), "digest", "left")
+        return marked.where(F.col("group_size").isNull() | F.col("id").eqNullSafe(F.col("keep_id")))
+
+    # Repeats of a frequent text's winning row are counted before the window, which they could otherwise flood.
+    rivals = undecided(digests).groupBy("digest", "id_hash").count()
+    rivals = rivals.withColumn("copies", F.sum("count").over(Window.partitionBy("digest")))
+    copied = KeyFilter(materialize(rivals.where(F.col("copies") > 1).select("id_hash")))
     release(digests)
-    rows = documents.select(*keys, F.struct("*").alias("row")).join(F.broadcast(winners), "digest", "left")
-    undecided = rows.where(F.col("group_size").isNull() | F.col("id").eqNullSafe(F.col("keep_id")))
-    return undecided.groupBy("digest").agg(F.max_by("row", F.struct("id")).alias("row")).select("row.*")
+    rows = undecided(documents.select(*keys, F.struct("*").alias("row")))
+    chosen = copied.admitted(rows).groupBy("digest").agg(F.max_by("row", F.struct("id")).alias("row"))
+    return chosen.select("row.*").union(copied.refused(rows).select("row.*"))
 
 
 def frequent_winners(digests: DataFrame, counters: int) -> DataFrame:

@@ -1,7 +1,8 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward import awkward_tables
-from tests.support import sample_folder, write_folder
+from tests.support import plan_text, sample_folder, write_folder
 from touchline.runtime import MAX_BROADCAST_ROWS, MAX_WINDOW_ROWS, build_session
 
 
@@ -60,6 +61,19 @@ def several_buckets(monkeypatch):
     monkeypatch.setattr("touchline.sources.store._CORES_PER_BUCKET", 1)
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of every frame that a test writes as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_text(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> str:
     return write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))

@@ -68,6 +68,10 @@ def by_sql(data_dir: str, name: str) -> pa.Table:
         return pa.table(connection.sql(sql_text(name)))
 
 
+def plan_text(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def tuples(rows) -> list[tuple]:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()

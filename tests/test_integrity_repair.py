@@ -1,5 +1,7 @@
 """Repairing broken references and odd result labels."""
 
+import re
+
 import pytest
 
 from tests.loads import contents
@@ -7,6 +9,7 @@ from tests.support import assert_rows, by_sql, frame, tuples
 from touchline.plans import queries as jobs
 from touchline.plans.integrity_repair import SET_ASIDE, repair_integrity
 from touchline.quality.integrity import IntegrityError, require_integrity
+from touchline.runtime import MAX_BROADCAST_ROWS
 from touchline.sources.model import SEASON_TABLES, create_model, open_model, with_seasons
 from touchline.sources.schemas import MODEL_SCHEMAS
 from touchline.sources.store import Store
@@ -63,3 +66,9 @@ def test_repeated_primary_keys_stop_the_repair(spark, tmp_path):
     with pytest.raises(IntegrityError, match="primary_key saison"):
         repair_integrity(model_of(spark, saison=[(1, "2021"), (1, "2022")]), store)
     assert Store(spark, str(tmp_path)).read("saison").isEmpty()
+
+
+def test_parents_of_many_rows_are_not_broadcast_however_small_their_files(spark, awkward, configure, written_plans):
+    configure({MAX_BROADCAST_ROWS: "1"})
+    assert_rows(jobs.repair_model_integrity(spark, awkward), by_sql(awkward, "repair_model_integrity"))
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", "".join(written_plans))) == {"folded"}

@@ -11,7 +11,7 @@ from touchline.functions.results import LABELS
 from touchline.functions.text import fold_name
 from touchline.operators.groups import stack
 from touchline.quality.integrity import require_integrity
-from touchline.runtime import materialize
+from touchline.runtime import join_side, materialize
 from touchline.sources.model import SEASON_TABLES, Model, for_storage, stored_model
 from touchline.sources.named_tables import commit_model
 from touchline.sources.schemas import FOREIGN_KEYS, LEAGUE_SEASON, MODEL_SCHEMAS, PRIMARY_KEYS
@@ -76,7 +76,7 @@ def _with_reasons(rows: DataFrame, table: str, judged: Model) -> DataFrame:
     for _, column, parent in (reference for reference in FOREIGN_KEYS if reference.table == table):
         marks = [name for name in LEAGUE_SEASON if parent in _SEASON_FROM[table] and name in judged[parent].columns]
         goes = F.col("reason").isNotNull().alias("parent_goes")
-        parents = judged[parent].select(F.col(PRIMARY_KEYS[parent]).alias(column), goes, *marks)
+        parents = join_side(judged[parent]).select(F.col(PRIMARY_KEYS[parent]).alias(column), goes, *marks)
         faults = {
             "broken": F.col("broken") | (F.col(column).isNotNull() & F.col("parent_goes").isNull()),
             "bereft": F.col("bereft") | F.col("parent_goes").eqNullSafe(True),

@@ -6,14 +6,20 @@
    divided: by position, then by birth year, then by league, then by club.
 
 Only distinct spellings are ever paired. Entries are grouped on equal values, however common a name is.
+Steps 2 and 3 never look beyond one name, so they are windows after a single shuffle. A name too
+common for one task takes the same steps as aggregations and joins.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.text import fold_name
 from touchline.loading.cleaning import PLAYER_TEXTS
 from touchline.operators.groups import first_per_group, join_null_safe, rows_of, stack
+from touchline.operators.key_filter import CompositeKeyFilter
+from touchline.operators.ordering import OrderedGroups, in_ordered_groups
 from touchline.operators.similarity import one_edit_pairs
 from touchline.runtime import materialize
 from touchline.scouting.gaps import main_position
@@ -27,7 +33,10 @@ _SHORTEST_TELLING_NAME = 8
 # Entries that agree in these are treated alike, whatever their season.
 _MENTION = ["player", "league", "team", "nation", "position", "born"]
 # The ever finer groupings of namesakes, each with what it compares besides the position.
-_DIVISIONS = {"position": [], "birth_year": ["born"], "league": ["born", "league_id"], "club": ["born", "club"]}
+_DIVISIONS = {"position": [], "birth_year": ["born"], "league": ["born", "league"], "club": ["born", "club"]}
+_TRAITS = ("nation", "position", "born")
+# A task sorts its entries once for each grouping.
+_ENTRIES_PER_TASK = 200_000
 
 
 def resolve_player_identities(player_rows: DataFrame, model: Model) -> DataFrame:
@@ -35,20 +44,59 @@ def resolve_player_identities(player_rows: DataFrame, model: Model) -> DataFrame
 
     ``matched_on`` says what it took to tell the person from namesakes.
     """
-    entries = materialize(_entries(player_rows, model))
-    mentions = entries.groupBy(*_MENTION).agg(
+    # Many leagues have a club of the same name.
+    folded = {"name": fold_name(F.col("player")), "club": F.struct("league", fold_name(F.col("team")).alias("team"))}
+    entries = materialize(_entries(player_rows, model).withColumns(folded))
+    tasks = max(entries.sparkSession.sparkContext.defaultParallelism, entries.count() // _ENTRIES_PER_TASK)
+    shown = [name for name in entries.columns if name not in ("position", "born", *folded)]
+
+    def resolve(rows: DataFrame, names: OrderedGroups) -> DataFrame:
+        fit_a_task = names.block_rows is None
+        resolved = _resolve_in_windows(rows.repartition(tasks, "name")) if fit_a_task else _resolve_with_joins(rows)
+        return resolved.select(*shown, "person_id", "person_name", "matched_on")
+
+    return in_ordered_groups(_correct_spellings(entries), ["name"], resolve)
+
+
+def _resolve_in_windows(entries: DataFrame) -> DataFrame:
+    """Give each entry the person of its coarsest grouping that could be a single career."""
+    spell = Window.partitionBy("name", "club")
+    filled = {name: F.coalesce(name, _only_value(name, lambda value: value.over(spell))) for name in _TRAITS}
+    rows = entries.withColumns({**filled, "given_nation": F.col("nation"), "person": F.lit(None)})
+    career, has_league = Window.partitionBy("name", "group"), F.col("league").isNotNull()
+    season, by_league = Window.partitionBy("name", "group", "season"), F.asc_nulls_last("league")
+    clubs, leagues = (F.dense_rank().over(season.orderBy(*order)) for order in ([by_league, "club"], [by_league]))
+    for level in ("name", *_DIVISIONS):
+        slack, details = (1, []) if level == "name" else (0, ["position", *_compared(level)])
+        crowded = _is_crowded(clubs, F.when(has_league, leagues).otherwise(0), slack)
+        rows = rows.withColumn("group", F.struct("nation", *details)).withColumn("crowded", crowded)
+        evidence = {"crowded": F.max("crowded"), "person_id": F.min(_entry_key()), **_ages_and_roles()}
+        rows = rows.withColumns({name: value.over(career) for name, value in evidence.items()})
+        person = F.struct("person_id", F.lit(level).alias("matched_on"))
+        rows = rows.withColumn("person", F.coalesce("person", F.when(_is_possible(slack) | (level == "club"), person)))
+    rows = rows.drop("person_id").select("*", "person.*").withColumn("nation", F.col("given_nation"))
+    counted = rows.withColumn("lines", F.count("*").over(Window.partitionBy("name", "person_id", "player")))
+    return counted.withColumn("person_name", _usual_spelling().over(Window.partitionBy("name", "person_id")))
+
+
+def _resolve_with_joins(entries: DataFrame) -> DataFrame:
+    """The same for names of any frequency, which no task receives whole."""
+    mentions = entries.groupBy(*_MENTION, "name", "club").agg(
         F.count("*").alias("lines"), F.min(_entry_key()).alias("mention_id"), F.collect_set("season").alias("seasons")
     )
-    placed = join_null_safe(mentions, _club_numbers(entries), ["league", "team"])
-    mentions = materialize(placed.withColumn("name", fold_name(F.col("player"))))
-    people = _tell_namesakes_apart(_fill_gaps(_correct_spellings(mentions.drop("player", "league", "team"))))
+    mentions = materialize(mentions)
+    people = _tell_namesakes_apart(_fill_gaps(mentions.drop("player", "team")))
     grouped = materialize(mentions.join(people, "mention_id").select(*_MENTION, "lines", "person_id", "matched_on"))
 
     spellings = grouped.groupBy("person_id", "player").agg(F.sum("lines").alias("lines"))
-    usual = F.min_by("player", F.struct(-F.col("lines"), "player"))
-    named = join_null_safe(grouped, spellings.groupBy("person_id").agg(usual.alias("person_name")), ["person_id"])
+    usual = spellings.groupBy("person_id").agg(_usual_spelling().alias("person_name"))
+    named = join_null_safe(grouped, usual, ["person_id"])
     resolved = named.select(*_MENTION, "person_id", "person_name", "matched_on")
-    return join_null_safe(entries, resolved, _MENTION).drop("position", "born")
+    return join_null_safe(entries, resolved, _MENTION)
+
+
+def _usual_spelling() -> Column:
+    return F.min_by("player", F.struct(-F.col("lines"), "player"))
 
 
 def _entry_key() -> Column:
@@ -56,17 +104,6 @@ def _entry_key() -> Column:
     return F.shiftleft("entry_id", 1) + (F.col("source_table") == "joueur").cast("long")
 
 
-def _club_numbers(entries: DataFrame) -> DataFrame:
-    """The numbers ``club`` and ``league_id`` that later steps carry in place of each league and team name."""
-    teams = entries.groupBy("league", "team").agg(F.min(_entry_key()).alias("key"))
-    teams = materialize(teams.withColumn("folded", fold_name(F.col("team"))))
-    # Many leagues have a club of the same name.
-    clubs = teams.groupBy("league", "folded").agg(F.min("key").alias("club"))
-    leagues = teams.groupBy("league").agg(F.min("key").alias("league_id")).dropna()
-    numbered = join_null_safe(join_null_safe(teams, clubs, ["league", "folded"]), leagues, ["league"], "left")
-    return numbered.drop("key", "folded")
-
-
 def _entries(player_rows: DataFrame, model: Model) -> DataFrame:
     def leading_number(name: str, pattern: str) -> Column:
         return F.nullif(F.regexp_extract(name, pattern, 1), F.lit("")).cast("int")
@@ -76,7 +113,7 @@ def _entries(player_rows: DataFrame, model: Model) -> DataFrame:
     is_header_line = (F.col("player") == "Player") & ~F.coalesce(F.col("age").rlike("[0-9]"), F.lit(False))
     staged = player_rows.where(~is_header_line).withColumn("born", born)
     teams = with_season_names(model["equipe"], model, "idcompetition", "idsaison")
-    squads = model["joueur"].join(teams.withColumnRenamed("idequipe", "id_equipe"), "id_equipe", "left")
+    squads = model["joueur"].join(teams.withColumnRenamed("idequipe", "id_equipe").hint("merge"), "id_equipe", "left")
     stored = squads.withColumnsRenamed({"idjoueur": "row_id", "nomequipe": "team", **PLAYER_TEXTS})
     sources = {"player_rows": staged, "joueur": stored}
     entries = stack(rows.withColumn("source_table", F.lit(name)) for name, rows in sources.items())
@@ -84,35 +121,47 @@ def _entries(player_rows: DataFrame, model: Model) -> DataFrame:
     return named.select("source_table", F.col("row_id").alias("entry_id"), "season", *_MENTION)
 
 
-def _correct_spellings(mentions: DataFrame) -> DataFrame:
+def _correct_spellings(entries: DataFrame) -> DataFrame:
     """Two spellings are one name only at one club, and only if nation and birth year do not disagree."""
     spellings = materialize(
-        mentions.groupBy("club", "name").agg(
-            F.sum("lines").alias("lines"), _only_value("nation").alias("nation"), _only_value("born").alias("born")
+        entries.groupBy("club", "name").agg(
+            F.count("*").alias("lines"), _only_value("nation").alias("nation"), _only_value("born").alias("born")
         )
     )
-    described = spellings.select("club", "name", F.struct("lines", "name", "nation", "born"))
-    pairs = one_edit_pairs(spellings, ["club"], "name")
+    pairs = materialize(one_edit_pairs(spellings, ["club"], "name"))
+    paired = CompositeKeyFilter(pairs.select("club", F.explode(F.array("a", "b")).alias("name")))
+    described = paired.admitted(spellings).select("club", "name", F.struct("lines", "name", "nation", "born"))
     for side, name in (("a", "one"), ("b", "other")):
         pairs = pairs.join(described.toDF("club", side, name), ["club", side])
     agree = F.expr("one.nation = other.nation AND abs(one.born - other.born) <= 1")
     compatible = pairs.where(F.coalesce(agree, F.least(F.length("a"), F.length("b")) >= _SHORTEST_TELLING_NAME))
     rarer, commoner = F.least("one", "other"), F.greatest("one", "other")
     fixes = compatible.groupBy("club", rarer["name"].alias("name")).agg(F.max(commoner)["name"].alias("corrected"))
-    fixed = mentions.join(materialize(fixes), ["club", "name"], "left")
-    return fixed.withColumn("name", F.coalesce("corrected", "name")).drop("corrected")
+    fixes = materialize(fixes)
+    misspelt = CompositeKeyFilter(fixes.select("club", "name"))
+    fixed = misspelt.admitted(entries).join(fixes, ["club", "name"], "left")
+    corrected = fixed.withColumn("name", F.coalesce("corrected", "name")).drop("corrected")
+    return misspelt.refused(entries).unionByName(materialize(corrected))
 
 
-def _only_value(name: str) -> Column:
-    return F.when(F.min(name) == F.max(name), F.min(name))
+def _only_value(name: str, within: Callable[[Column], Column] = lambda aggregate: aggregate) -> Column:
+    least, greatest = within(F.min(name)), within(F.max(name))
+    return F.when(least == greatest, least)
 
 
 def _fill_gaps(mentions: DataFrame) -> DataFrame:
-    traits = ("nation", "position", "born")
-    certain = F.struct(*(_only_value(name).alias(name) for name in traits))
+    certain = F.struct(*(_only_value(name).alias(name) for name in _TRAITS))
     spells = mentions.groupBy("name", "club").agg(certain.alias("spell"))
-    known = join_null_safe(mentions.drop("team"), spells, ["name", "club"])
-    return materialize(known.withColumns({name: F.coalesce(name, f"spell.{name}") for name in traits}).drop("spell"))
+    known = join_null_safe(mentions, spells, ["name", "club"])
+    return materialize(known.withColumns({name: F.coalesce(name, f"spell.{name}") for name in _TRAITS}).drop("spell"))
+
+
+def _compared(level: str) -> list[Column]:
+    """The birth year, league and club, each null unless this division goes by it."""
+    compares = {name: F.lit(name in _DIVISIONS[level]) for name in ("born", "league", "club")}
+    # A mention without a birth year can only be tied to its own club.
+    compares["club"] |= compares["born"] & F.col("born").isNull()
+    return [F.when(compares[name], F.col(name)).alias(name) for name in compares]
 
 
 def _tell_namesakes_apart(mentions: DataFrame) -> DataFrame:
@@ -127,11 +176,7 @@ def _tell_namesakes_apart(mentions: DataFrame) -> DataFrame:
     alone = named.where("possible").withColumn("matched_on", F.lit("name"))
 
     def grouping(number: int, level: str) -> dict[str, Column]:
-        compares = {name: F.lit(name in _DIVISIONS[level]) for name in ("born", "league_id", "club")}
-        # A mention without a birth year can only be tied to its own club.
-        compares["club"] |= compares["born"] & F.col("born").isNull()
-        details = (F.when(compares[name], F.col(name)).alias(name) for name in compares)
-        group = F.struct(F.lit(number).alias("level"), "person_id", "position", *details)
+        group = F.struct(F.lit(number).alias("level"), "person_id", "position", *_compared(level))
         return {"matched_on": F.lit(level), "group": group}
 
     groupings = rows_of(*(grouping(number, level) for number, level in enumerate(_DIVISIONS)))
@@ -144,25 +189,31 @@ def _tell_namesakes_apart(mentions: DataFrame) -> DataFrame:
 
 
 def _careers(mentions: DataFrame, group: list[str], slack: int) -> DataFrame:
-    """Each group's least mention as ``person_id``, and whether it is ``possible`` for one person.
-
-    Nobody is in too many clubs or leagues at once, of two ages, or both in goal and outfield.
-    """
-    keeps_goal = F.col("position") == "GK"
+    """Each group's least mention as ``person_id``, and whether it is ``possible`` for one person."""
     stays = mentions.select("*", F.explode_outer("seasons").alias("season"))
-    leagues = stays.groupBy(*group, "season", "league_id").agg(
+    leagues = stays.groupBy(*group, "season", "league").agg(
         F.count_distinct("club").alias("clubs"),
         F.min("mention_id").alias("person_id"),
-        F.min("born").alias("earliest"),
-        F.max("born").alias("latest"),
-        F.max(keeps_goal).alias("in_goal"),
-        F.max(~keeps_goal).alias("outfield"),
+        *(value.alias(name) for name, value in _ages_and_roles().items()),
     )
     extremes = [F.min(name).alias(name) for name in ("person_id", "earliest")]
     extremes += [F.max(name).alias(name) for name in ("latest", "in_goal", "outfield")]
-    too_many = (F.sum("clubs") > _MOST_CLUBS_IN_A_SEASON) | (F.count("league_id") > 1 + slack)
-    crowded = (F.col("season").isNotNull() & too_many).alias("crowded")
+    crowded = _is_crowded(F.sum("clubs"), F.count("league"), slack).alias("crowded")
     seasons = leagues.groupBy(*group, "season").agg(crowded, *extremes)
     careers = seasons.groupBy(*group).agg(F.max("crowded").alias("crowded"), *extremes)
+    return careers.select(*group, "person_id", _is_possible(slack).alias("possible"))
+
+
+def _ages_and_roles() -> dict[str, Column]:
+    keeper = F.col("position") == "GK"
+    return {"earliest": F.min("born"), "latest": F.max("born"), "in_goal": F.max(keeper), "outfield": F.max(~keeper)}
+
+
+def _is_crowded(clubs: Column, leagues: Column, slack: int) -> Column:
+    return F.col("season").isNotNull() & ((clubs > _MOST_CLUBS_IN_A_SEASON) | (leagues > 1 + slack))
+
+
+def _is_possible(slack: int) -> Column:
+    """Nobody is in too many clubs or leagues at once, of two ages, or both in goal and outfield."""
     clash = F.col("crowded") | (F.col("latest") - F.col("earliest") > slack) | (F.col("in_goal") & F.col("outfield"))
-    return careers.select(*group, "person_id", (~clash.eqNullSafe(True)).alias("possible"))
+    return ~clash.eqNullSafe(True)

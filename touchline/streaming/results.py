@@ -9,12 +9,16 @@ from touchline.functions.results import CODES, codes_agree
 from touchline.functions.values import floor_div, is_numeric, to_count, to_date
 from touchline.loading.cleaning import MATCH, home_and_away_team, is_home, is_incomplete_fixture
 from touchline.operators.groups import first_per_group, join_null_safe, newest_first, rows_at_max
+from touchline.operators.key_filter import CompositeKeyFilter
 from touchline.runtime import fits_broadcast, materialize
 from touchline.sources.schemas import LEAGUE_SEASON, SQUAD
 from touchline.sources.store import REMOVED, Store
 from touchline.streaming.plumbing import Commit, merge_into_store
 
 _MATCH_KEY = [*LEAGUE_SEASON, *MATCH]
+_GAME = [*LEAGUE_SEASON, "match_date", "home_team", "away_team"]
+# In time slots this many spans long, one away line in four reaches a second slot.
+_SPANS_PER_SLOT = 8
 
 
 def _played_matches(fixture_rows: DataFrame) -> DataFrame:
@@ -77,7 +81,7 @@ def pair_mirrored_lines(fixture_rows: DataFrame, location: str, within_seconds:
     """Append to ``mirror_pairs`` each pair of a home and an away line of one game that were read close together.
 
     A partner may come at any time, so all lines wait in the ``lines`` table. A batch reads only
-    those of its own seasons and scrape times.
+    those of its own seasons and scrape times, and shuffles hardly any but those of its own games.
     """
     span = within_seconds * 1_000_000
     complete = fixture_rows.where(F.col("venue").isin("Home", "Away") & ~is_incomplete_fixture())
@@ -85,29 +89,49 @@ def pair_mirrored_lines(fixture_rows: DataFrame, location: str, within_seconds:
     lines = complete.select(*LEAGUE_SEASON, "match_date", *home_and_away_team(), "venue", "row_id", "result", read_at)
 
     def merge(store: Store, batch: DataFrame, commit: Commit) -> None:
-        earliest, latest = batch.agg(F.min("at") - span, F.max("at") + span).first()
-        stored = store.read_like("lines", batch, store.season_parts(batch))
-        waiting = stored.where(F.col("at").between(earliest, latest))
-        pairs = _mirror_pairs(batch, batch.unionByName(waiting), span).union(_mirror_pairs(waiting, batch, span))
+        candidates = batch.withColumn("is_new", F.lit(True))
+        if "lines" in store:
+            waiting = _possible_partners(store.read("lines", store.season_parts(batch)), batch, span)
+            candidates = candidates.unionByName(waiting.withColumn("is_new", F.lit(False)))
+        pairs = _mirror_pairs(candidates, span)
         commit(append={"lines": store.by_season(batch), "mirror_pairs": store.by_season(pairs)})
 
     return merge_into_store(lines, location, merge)
 
 
-def _mirror_pairs(home_from: DataFrame, away_from: DataFrame, span: int) -> DataFrame:
-    """Join on the game and a time slot of twice the span, of which an away line enters the two it reaches.
+def _slot(span: int, shift: int = 0) -> Column:
+    return floor_div(F.col("at") + shift, _SPANS_PER_SLOT * span)
+
+
+def _reached_slots(span: int) -> Column:
+    """A generator of the one or two time slots in which a line's partners lie."""
+    return F.explode(F.array_distinct(F.array(_slot(span, -span), _slot(span, span))))
+
+
+def _possible_partners(stored: DataFrame, batch: DataFrame, span: int) -> DataFrame:
+    """The stored lines that have a partner in the batch, and a few others, picked out where they are read."""
+    earliest, latest = batch.agg(F.min("at") - span, F.max("at") + span).first()
+    sought = batch.select(*_GAME, (~is_home()).alias("at_home"), _reached_slots(span).alias("slot"))
+    timely = stored.where(F.col("at").between(earliest, latest))
+    offered = timely.withColumns({"at_home": is_home(), "slot": _slot(span)})
+    return CompositeKeyFilter(sought).admitted(offered).select(*stored.columns)
+
+
+def _mirror_pairs(lines: DataFrame, span: int) -> DataFrame:
+    """The pairs of which a line ``is_new``, by a join on the game and a time slot. An away line enters all it reaches.
 
     So a game that is scraped very often is not one hot key, and lines far apart in time never meet.
     """
-    game = [*LEAGUE_SEASON, "match_date", "home_team", "away_team", "slot"]
-    earliest, own, latest = (floor_div(F.col("at") + shift, 2 * span) for shift in (-span, 0, span))
+    game = [*_GAME, "slot"]
 
-    def side(lines: DataFrame, venue: str, slot: Column) -> DataFrame:
-        details = [F.col(name).alias(f"{venue.lower()}_{name}") for name in ("row_id", "result", "at")]
+    def side(venue: str, slot: Column) -> DataFrame:
+        details = [F.col(name).alias(f"{venue.lower()}_{name}") for name in ("row_id", "result", "at", "is_new")]
         return lines.where(F.col("venue") == venue).withColumn("slot", slot).select(*game, *details)
 
-    met = side(home_from, "Home", own).join(side(away_from, "Away", F.explode(F.array(earliest, latest))), game)
-    pairs = met.where(F.abs(F.col("home_at") - F.col("away_at")) <= span)
+    # Spark would size the lines by their compressed bytes, so they are kept from being broadcast.
+    met = side("Home", _slot(span)).join(side("Away", _reached_slots(span)).hint("merge"), game)
+    close = met.where(F.abs(F.col("home_at") - F.col("away_at")) <= span)
+    pairs = close.where(F.col("home_is_new") | F.col("away_is_new"))
     agree = codes_agree(F.col("home_result"), F.col("away_result"))
     return pairs.select("home_row_id", "away_row_id", *LEAGUE_SEASON, agree.alias("results_agree"))
 

@@ -1,7 +1,8 @@
 """The seven model tables, built from screened rows for all leagues and seasons at once.
 
 A *load* is the set of rows that share one table of teams, usually a league season. ``load``
-always names the columns that identify it.
+always names the columns that identify it. Teams grow in step with the rows that name them and
+compress so well that Spark would take them for small, so they are joined by merging.
 """
 
 from __future__ import annotations
@@ -137,7 +138,7 @@ def build_dimensions(teams: DataFrame, keys: Keys, load: Sequence[str], stored:
 def build_players(players: DataFrame, teams: DataFrame, keys: Keys, load: Sequence[str] = LEAGUE_SEASON) -> DataFrame:
     """Typed players of known teams, with the columns of both ``joueur`` and ``statistiquejoueur``."""
     team_keys = teams.select(*load, "nomequipe", F.col("idequipe").alias("id_equipe"))
-    placed = players.withColumnRenamed("team", "nomequipe").join(team_keys, [*load, "nomequipe"])
+    placed = players.withColumnRenamed("team", "nomequipe").join(team_keys.hint("merge"), [*load, "nomequipe"])
     return keys.assign(placed, "joueur", load).withColumn("idstats", keys.statistics_key(F.col("idjoueur")))
 
 
@@ -147,7 +148,7 @@ def build_matches(home_rows: DataFrame, teams: DataFrame, keys: Keys, load: Sequ
         {"nomequipe": "team", "idequipe": "idteamhome", "idcompetition": "id_competition", "idsaison": "id_saison"}
     )
     visitors = teams.select(*load, F.col("nomequipe").alias("opponent"), F.col("idequipe").alias("idteam__away"))
-    placed = home_rows.join(hosts, [*load, "team"]).join(visitors, [*load, "opponent"])
+    placed = home_rows.join(hosts.hint("merge"), [*load, "team"]).join(visitors.hint("merge"), [*load, "opponent"])
     return keys.assign(placed, "rencontre", load).withColumnsRenamed({"match_date": "date_match", "kick_off": "heure"})
 
 

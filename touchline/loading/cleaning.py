@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.results import CODES
 from touchline.functions.values import is_numeric, to_count, to_date
-from touchline.operators.groups import first_per_group, rows_at_max
+from touchline.operators.groups import first_per_group, rows_of_last_version
 from touchline.sources.schemas import LEAGUE_SEASON, SQUAD
 from touchline.sources.tables import require_columns
 
@@ -43,7 +43,7 @@ FAULTS = ("bad_date", "bad_score", "bad_result", "repeated_match", "unknown_team
 
 def newest_scrape(rows: DataFrame, load: Sequence[str] = LEAGUE_SEASON) -> DataFrame:
     """The rows of each team's most recently read page. Every scrape lists the whole season again."""
-    return rows_at_max(rows, [*load, "team"], "scraped_at")
+    return rows_of_last_version(rows, [*load, "team"], "scraped_at")
 
 
 def current_players(player_rows: DataFrame) -> DataFrame:

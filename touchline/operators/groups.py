@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.values import or_zero
+from touchline.operators.key_filter import CompositeKeyFilter
+from touchline.runtime import fits_broadcast, join_side, materialize
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -43,6 +45,23 @@ def rows_at_max(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return join_null_safe(known, peaks, [*keys, value], "left_semi")
 
 
+def rows_of_last_version(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """As ``rows_at_max`` where many rows share each ``value``. Only those distinct versions are shuffled.
+
+    Last versions too many to broadcast become a filter. The few older ones that slip through it are
+    found among the versions and barred by name, so the result is exact.
+    """
+    known, version = frame.where(F.col(value).isNotNull()), [*keys, value]
+    versions = materialize(known.select(*version).distinct())
+    last = versions.groupBy(*keys).agg(F.max(value).alias(value))
+    if fits_broadcast(versions):
+        return join_null_safe(known, last, version, "left_semi")
+    last = materialize(last)
+    wanted = CompositeKeyFilter(last)
+    slipped = materialize(join_null_safe(wanted.admitted(versions), join_side(last), version, "left_anti"))
+    return join_null_safe(wanted.admitted(known), join_side(slipped), version, "left_anti")
+
+
 def without_superseded(frame: DataFrame, revisions: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     """The rows for whose keys ``revisions`` has none with a higher ``number``; a null number counts as 0.
 

@@ -119,7 +119,8 @@ def inherit(
 
     Players and results take those of their team, statistics those of their player. A row whose
     key leads nowhere stays, with null marks. Four tables thus depend on the marked teams: a job that
-    reads them all sets ``write_teams``, to have those computed once, as a working table.
+    reads them all sets ``write_teams``, to have those computed once, as a working table. Its
+    parents are whole tables, which are merged and not broadcast, however well they compress.
     """
 
     def marked(table: str) -> DataFrame:
@@ -137,7 +138,7 @@ def inherit(
                 parent = result["joueur"].select("idjoueur", *marks)
             case _:
                 return model[table]
-        return model[table].join(parent, parent.columns[0], "left")
+        return model[table].join(parent.hint("merge") if write_teams else parent, parent.columns[0], "left")
 
     result = LazyModel(marked)
     return result

@@ -189,7 +189,7 @@ class Store:
             folders = Counter(part for part, _ in entry["folders"] if part is not None)
             if parts := [part for part, count in folders.items() if count > most_folders]:
                 rows = stack(self.read(table, [part]).withColumn(PART, F.lit(part)) for part in parts)
-                self.commit(replace={table: rows}, parts=parts)
+                self.commit(replace={table: rows.hint("rebalance", PART)}, parts=parts)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes, for a retention job to remove once no reader needs them."""
@@ -217,10 +217,13 @@ class Store:
         if PART not in frame.columns:
             frame.write.parquet(target)
             return [(None, folder)]
-        # Rebalancing gives well-sized files and splits a hot part. Sorting lets a reader skip
-        # the row groups of other leagues.
+        # With one bucket a task writes one file a year, which is not worth a shuffle of all rows.
+        # With more, rebalancing gives well-sized files and splits a hot part.
+        if self._manifest["buckets"] > 1:
+            frame = frame.hint("rebalance", PART)
+        # Sorting lets a reader skip the row groups of other leagues.
         clustering = [name for name in (PART, "league") if name in frame.columns]
-        frame.hint("rebalance", PART).sortWithinPartitions(*clustering).write.partitionBy(PART).parquet(target)
+        frame.sortWithinPartitions(*clustering).write.partitionBy(PART).parquet(target)
         names = [name for name in self._list(folder) if name.startswith(f"{PART}=")]
         return [(name.removeprefix(f"{PART}="), f"{folder}/{name}") for name in names]
 

@@ -24,7 +24,9 @@ from touchline.runtime import MAX_COMPONENT_EDGES, materialize, size_limit
 # Tasks receive this module's functions by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BATCHES_IN_MEMORY = 100
+_BATCHES_IN_MEMORY = 20
+# A task holds a bundle whole, so small components are packed far below the limit for a single one.
+_EDGES_PER_BUNDLE = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def split_by_component(edges: DataFrame, a: str, b: str) -> tuple[DataFrame, Dat
     degrees = edges.groupBy(a).count().join(members, a)
     sizes = materialize(degrees.groupBy("component").agg(F.sum("count").alias("size")))
     total, largest = (value or 0 for value in sizes.agg(F.sum("size"), F.max("size")).first())
-    bundles = max(spark.sparkContext.defaultParallelism, total // limit + 1)
+    bundles = max(spark.sparkContext.defaultParallelism, total // min(limit, _EDGES_PER_BUNDLE) + 1)
     sized = edges.join(join_null_safe(members, sizes, ["component"]), a)
     small = sized.where(F.col("size") <= limit).withColumn("bundle", F.pmod(F.xxhash64("component"), F.lit(bundles)))
     large = sized.where(F.col("size") > limit).select(*edges.columns) if largest > limit else None

@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, plan_text
+from tests.loads import GAME, PLAYER
+from tests.support import assert_rows, plan_text, write_folder
 from touchline.loading.cleaning import newest_scrape
+from touchline.loading.queries import load_players
 from touchline.operators.groups import rows_at_max
 from touchline.runtime import MAX_FILTER_BYTES
 from touchline.sources.schemas import SQUAD
@@ -45,3 +47,11 @@ def test_rows_are_gathered_by_part_only_for_several_buckets_or_a_compaction(scra
     store.compact(most_folders=1)
     assert len(store.read("lines").inputFiles()) == len(store.folders("lines"))
     assert_rows(store.read("lines"), scrapes.union(scrapes))
+
+
+def test_players_of_unknown_teams_are_reported_without_a_shuffle(spark, as_if_large, written_plans, tmp_path):
+    players = [PLAYER, PLAYER | {"row_id": 2, "team": "Nowhere"}, PLAYER | {"row_id": 3, "team": "Nowhere"}]
+    data, output = write_folder(tmp_path / "data", fixture_rows=[GAME], player_rows=players), str(tmp_path / "out")
+    assert_rows(load_players(spark, data, output).select("row_id"), [(1,)])
+    assert_rows(Store(spark, output).read("players_of_unknown_teams").select("row_id"), [(2,), (3,)])
+    assert "Exchange hashpartitioning" not in written_plans[-1]

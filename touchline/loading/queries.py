@@ -6,7 +6,7 @@ from touchline.analyses.league_tables import standings_of_matches
 from touchline.loading import aliases, building, cleaning
 from touchline.loading.keys import FIRST_SEEN, LineKeys
 from touchline.operators.ordering import in_ordered_groups
-from touchline.runtime import materialize
+from touchline.runtime import join_side, materialize
 from touchline.sources.schemas import LEAGUE_SEASON, SQUAD
 from touchline.sources.staged_files import read_files
 from touchline.sources.store import publish
@@ -65,8 +65,9 @@ def load_players(spark: SparkSession, data_dir: str, output: str | None = None)
     """Players and their statistics with all keys. Those of unknown teams are reported at ``output``."""
     teams = _keyed_teams(_sound_fixtures(spark, data_dir))
     players = materialize(clean_players(spark, data_dir))
-    strays = players.join(teams.withColumnRenamed("nomequipe", "team"), list(SQUAD), "left_anti")
-    publish("players_of_unknown_teams", strays, output)
+    named = join_side(teams).withColumnRenamed("nomequipe", "team")
+    unknown = materialize(players.select(*SQUAD).distinct().join(named, list(SQUAD), "left_anti"))
+    publish("players_of_unknown_teams", players.join(join_side(unknown), list(SQUAD), "left_semi"), output)
     keyed = building.build_players(players, teams, LineKeys())
     names = [*LEAGUE_SEASON, "nomequipe", "nomjoueur", "position", "nationalite"]
     return keyed.select("row_id", "idjoueur", "idstats", "id_equipe", *names, *cleaning.PLAYER_MEASURES)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.loads import GAME, PLAYER
+from tests.loads import GAME, PLAYER, screened
 from tests.support import assert_rows, plan_text, write_folder
 from touchline.loading.cleaning import newest_scrape
 from touchline.loading.queries import load_players
@@ -55,3 +55,17 @@ def test_players_of_unknown_teams_are_reported_without_a_shuffle(spark, as_if_la
     assert_rows(load_players(spark, data, output).select("row_id"), [(1,)])
     assert_rows(Store(spark, output).read("players_of_unknown_teams").select("row_id"), [(2,), (3,)])
     assert "Exchange hashpartitioning" not in written_plans[-1]
+
+
+def test_sound_rows_pass_very_many_exceptions_unshuffled(spark, as_if_large, written_plans):
+    games = [GAME | {"row_id": number, "opponent": f"Club {number % 70}"} for number in range(100)]
+    players = [PLAYER | {"row_id": 100 + number, "team": f"Club {number}"} for number in range(100)]
+    staged = screened(spark, games, players)
+    repeats, strays = [(n, "repeated_match") for n in range(70, 100)], [(n, "unknown_team") for n in range(170, 200)]
+    assert_rows(staged.quarantine().select("row_id", "reason"), repeats + strays)
+    assert staged.fixtures.count() == staged.players.count() == 100
+    flagging = [plan for plan in written_plans if "LeftOuter" in plan]
+    assert len(flagging) == 2
+    for plan in flagging:
+        sound = plan.split("\n   +- ")[0]
+        assert "LeftAnti" in sound and "Exchange hashpartitioning" not in sound

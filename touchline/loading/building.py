@@ -27,6 +27,7 @@ from touchline.loading.cleaning import (
 )
 from touchline.loading.keys import Keys
 from touchline.operators.groups import join_null_safe, rows_of, stack
+from touchline.operators.key_filter import CompositeKeyFilter
 from touchline.runtime import concurrently, fits_broadcast, materialize, materialize_all, release
 from touchline.sources.model import Model
 from touchline.sources.schemas import LEAGUE_SEASON, MODEL_SCHEMAS
@@ -81,14 +82,18 @@ def _flagged(rows: DataFrame, exceptions: DataFrame, keys: Sequence[str], findin
     """Give the rows of a working table that have no ``reason`` yet the ``finding`` of their exception.
 
     A load reads the result several times. Few exceptions are broadcast to each of those scans. Many
-    are joined once, and the result takes the table's place.
+    are joined once, with only the rows that may have one, and the result takes the table's place.
     """
-    are_few = fits_broadcast(exceptions)
-    joined = join_null_safe(rows, F.broadcast(exceptions) if are_few else exceptions, keys, "left")
-    flagged = joined.withColumn("reason", F.coalesce("reason", finding)).select(*rows.columns)
-    if not are_few:
-        flagged = materialize(flagged)
-        release(rows)
+
+    def joined(some: DataFrame, others: DataFrame) -> DataFrame:
+        met = join_null_safe(some, others, keys, "left")
+        return met.withColumn("reason", F.coalesce("reason", finding)).select(*rows.columns)
+
+    if fits_broadcast(exceptions):
+        return joined(rows, F.broadcast(exceptions))
+    suspects = CompositeKeyFilter(exceptions.select(*keys))
+    flagged = materialize(suspects.refused(rows).union(joined(suspects.admitted(rows), exceptions.hint("merge"))))
+    release(rows)
     return flagged
 
 

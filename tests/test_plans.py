@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.loads import GAME, PLAYER, screened
-from tests.support import assert_rows
+from tests.support import assert_rows, by_sql, plan_text
 from touchline.analyses.dashboard import CHARTS
 from touchline.catalog import all_queries
 from touchline.extraction.links import team_links
@@ -142,3 +142,11 @@ def test_a_callers_session_splits_a_hot_join_unless_it_has_declined(spark, sampl
     totals.collect()
     totals.explain()
     assert ("skew=true" in capsys.readouterr().out) == (choice is None)
+
+
+def test_many_players_are_shared_out_before_they_enter_three_boards(spark, awkward, monkeypatch):
+    players = read_table(spark, awkward, "joueur").count()
+    monkeypatch.setattr("touchline.analyses.dashboard._RANKED_PLAYERS_PER_TASK", players // 7 + 1)
+    boards = QUERIES["team_leaderboards"](spark, awkward)
+    assert re.search(r"(?s)Partial.*Generate.*Exchange hashpartitioning\([^)]*idjoueur#\d+L, 7\)", plan_text(boards))
+    assert_rows(boards, by_sql(awkward, "team_leaderboards"))

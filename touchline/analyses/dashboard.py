@@ -7,6 +7,7 @@ competitions and seasons. Ties always fall to the remaining columns, so every or
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 from typing import NamedTuple
 
@@ -23,6 +24,8 @@ from touchline.sources.model import Model
 ALL_TEAMS = "All Teams"
 PLAYER = ("nomjoueur", "position", "nationalite", "nomequipe")
 AVERAGES = ("moyenne_buts_marques", "moyenne_buts_concedes")
+# Spark sizes a task by its compressed input, and does not see that each player is then sorted once per board.
+_RANKED_PLAYERS_PER_TASK = 200_000
 
 
 class Chart(NamedTuple):
@@ -147,7 +150,11 @@ class Dashboard:
             {"board": F.lit("decisive"), "total": F.col("total_decisif")},
             {"board": F.lit("disciplined"), "total": F.col("total_cartons")},
         )
-        entries = self._player_totals.where(F.col("nomequipe").isNotNull()).select("idjoueur", *PLAYER, boards)
+        players = self._player_totals.where(F.col("nomequipe").isNotNull())
+        tasks = math.ceil(self._players.count() / _RANKED_PLAYERS_PER_TASK)
+        if tasks > 1:
+            players = players.repartition(tasks, "idequipe", "idjoueur")
+        entries = players.select("idjoueur", *PLAYER, boards)
         fewest_cards = F.when(F.col("board") == "disciplined", F.col("total"))
         order = [fewest_cards, F.desc("total"), "nomjoueur", "position", "nationalite", "idjoueur"]
         leaders = top_per_group(entries, ["nomequipe", "board"], order, self.top)

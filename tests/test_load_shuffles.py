@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.loads import GAME, PLAYER, screened
-from tests.support import assert_rows, plan_text, write_folder
+from tests.support import assert_rows, frame, plan_text, write_folder
+from touchline.loading.aliases import apply_aliases
 from touchline.loading.cleaning import newest_scrape
 from touchline.loading.queries import load_players
 from touchline.operators.groups import rows_at_max
@@ -69,3 +70,13 @@ def test_sound_rows_pass_very_many_exceptions_unshuffled(spark, as_if_large, wri
     for plan in flagging:
         sound = plan.split("\n   +- ")[0]
         assert "LeftAnti" in sound and "Exchange hashpartitioning" not in sound
+
+
+def test_rows_without_a_listed_spelling_pass_a_long_alias_list_unshuffled(spark, as_if_large):
+    listed = {str(number): str(number + 1) for number in range(50)}
+    games = [(str(number), str(number * 7 % 300)) for number in range(300)] * 2 + [(None, "1"), ("1", None)]
+    rows = spark.createDataFrame(games, "team string, opponent string")
+    unified = apply_aliases(rows, frame(spark, "team_aliases", listed.items()), rows.columns)
+    assert "Exchange hashpartitioning" not in plan_text(unified).split("\n   +- ")[0]
+    assert plan_text(unified).splitlines()[1] == "+- Union"
+    assert_rows(unified, [tuple(listed.get(name, name) for name in game) for game in games])

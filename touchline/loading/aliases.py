@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from touchline.loading.cleaning import MATCH
 from touchline.operators.components import connected_components
-from touchline.operators.groups import first_per_group, join_null_safe
+from touchline.operators.groups import first_per_group, join_null_safe, stack
+from touchline.operators.key_filter import KeyFilter
+from touchline.runtime import fits_broadcast, materialize
 from touchline.sources.schemas import LEAGUE_SEASON
 
 
@@ -19,8 +21,22 @@ def current_aliases(aliases: DataFrame) -> DataFrame:
 
 
 def apply_aliases(rows: DataFrame, aliases: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace the names in ``columns`` once. Chains are not followed, since the list may hold cycles."""
-    current = current_aliases(aliases)
+    """Replace the names in ``columns`` once. Chains are not followed, since the list may hold cycles.
+
+    If the list is too long to broadcast, only the rows that may have one of its spellings are shuffled to it.
+    """
+    current = materialize(current_aliases(aliases))
+    if fits_broadcast(current) or not columns:
+        return _renamed(rows, F.broadcast(current), columns)
+    suspects = []
+    for column in columns:
+        spellings = KeyFilter(current.select(F.col("spelling").alias(column)))
+        suspects.append(spellings.admitted(rows))
+        rows = spellings.refused(rows)
+    return rows.unionByName(_renamed(stack(suspects), current.hint("merge"), columns))
+
+
+def _renamed(rows: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
     for column in columns:
         known = join_null_safe(rows, current.toDF(column, "stands_for"), [column], "left")
         rows = known.withColumn(column, F.coalesce("stands_for", column)).drop("stands_for")

@@ -7,7 +7,7 @@ compress so well that Spark would take them for small, so they are joined by mer
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -28,6 +28,7 @@ from touchline.loading.cleaning import (
 from touchline.loading.keys import Keys
 from touchline.operators.groups import join_null_safe, rows_of, stack
 from touchline.operators.key_filter import CompositeKeyFilter
+from touchline.operators.ordering import in_slices
 from touchline.runtime import concurrently, fits_broadcast, materialize, materialize_all, release
 from touchline.sources.model import Model
 from touchline.sources.schemas import LEAGUE_SEASON, MODEL_SCHEMAS
@@ -140,21 +141,48 @@ def build_dimensions(teams: DataFrame, keys: Keys, load: Sequence[str], stored:
     return Dimensions(loads.withColumnRenamed("id_saison", "idsaison"), competition, saison)
 
 
+def _with_keys(
+    rows: DataFrame,
+    teams: DataFrame,
+    pointers: Mapping[str, tuple[str, str]],
+    keys: Keys,
+    table: str,
+    load: Sequence[str],
+) -> DataFrame:
+    """Rows of known teams with their own key and ``pointers``: each a column that names a team, and that team's key.
+
+    Each slice of a load gets a directory of the teams that it names. So the rows cross one shuffle for
+    all their keys, in which no league and no team is a hot key. They are scanned three times.
+    """
+    sliced, place = in_slices(rows, load, "row_id", "_slice"), [*load, "_slice"]
+    names, wanted = (list(dict.fromkeys(columns)) for columns in zip(*pointers.values()))
+    mentions = sliced.select(*place, F.posexplode(F.array(*names)).alias("side", "nomequipe"))
+    named = mentions.groupBy(*place, "nomequipe").agg(F.count_if(F.col("side") == 0).alias("lines"))
+    known = named.join(teams.hint("merge"), [*load, "nomequipe"])
+    directory = F.map_from_entries(F.collect_list(F.struct("nomequipe", F.struct(*wanted))))
+    slices = materialize(known.groupBy(*place).agg(F.sum("lines").alias("lines"), directory.alias("_teams")))
+
+    team = {name: F.try_element_at("_teams", F.col(name)) for name in names}
+    # Directories are small beside their rows. Hashing them spares a sort, whose memory the writer needs.
+    met = sliced.join(slices.drop("lines").hint("shuffle_hash"), place)
+    for found in team.values():
+        met = met.where(found.isNotNull())
+    placed = met.withColumns({pointer: team[name][key] for pointer, (name, key) in pointers.items()})
+    return keys.assign_by_slice(placed.drop("_teams"), table, place, slices).drop("_slice")
+
+
 def build_players(players: DataFrame, teams: DataFrame, keys: Keys, load: Sequence[str] = LEAGUE_SEASON) -> DataFrame:
     """Typed players of known teams, with the columns of both ``joueur`` and ``statistiquejoueur``."""
-    team_keys = teams.select(*load, "nomequipe", F.col("idequipe").alias("id_equipe"))
-    placed = players.withColumnRenamed("team", "nomequipe").join(team_keys.hint("merge"), [*load, "nomequipe"])
-    return keys.assign(placed, "joueur", load).withColumn("idstats", keys.statistics_key(F.col("idjoueur")))
+    keyed = _with_keys(players, teams, {"id_equipe": ("team", "idequipe")}, keys, "joueur", load)
+    return keyed.withColumnRenamed("team", "nomequipe").withColumn("idstats", keys.statistics_key(F.col("idjoueur")))
 
 
 def build_matches(home_rows: DataFrame, teams: DataFrame, keys: Keys, load: Sequence[str] = LEAGUE_SEASON) -> DataFrame:
     """Typed home rows with the columns of ``rencontre``; their names, score and result stay beside them."""
-    hosts = teams.drop("role", "row_id").withColumnsRenamed(
-        {"nomequipe": "team", "idequipe": "idteamhome", "idcompetition": "id_competition", "idsaison": "id_saison"}
-    )
-    visitors = teams.select(*load, F.col("nomequipe").alias("opponent"), F.col("idequipe").alias("idteam__away"))
-    placed = home_rows.join(hosts.hint("merge"), [*load, "team"]).join(visitors.hint("merge"), [*load, "opponent"])
-    return keys.assign(placed, "rencontre", load).withColumnsRenamed({"match_date": "date_match", "kick_off": "heure"})
+    of_host = {"idteamhome": "idequipe", "id_competition": "idcompetition", "id_saison": "idsaison"}
+    pointers = {pointer: ("team", key) for pointer, key in of_host.items() if key in teams.columns}
+    keyed = _with_keys(home_rows, teams, pointers | {"idteam__away": ("opponent", "idequipe")}, keys, "rencontre", load)
+    return keyed.withColumnsRenamed({"match_date": "date_match", "kick_off": "heure"})
 
 
 def build_match_results(matches: DataFrame, home_key: Column) -> DataFrame:

@@ -10,11 +10,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.groups import rows_of, stack
-from touchline.operators.ordering import number_rows
+from touchline.operators.ordering import first_numbers, number_rows
+from touchline.runtime import materialize
 from touchline.sources.model import Model, stored_model
 from touchline.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 from touchline.sources.store import Store
@@ -30,6 +31,9 @@ class Keys(Protocol):
     def assign(self, rows: DataFrame, table: str, load: Sequence[str]) -> DataFrame:
         """Add the table's primary key to rows that carry ``row_id``, and ``role`` if they are teams."""
 
+    def assign_by_slice(self, rows: DataFrame, table: str, place: Sequence[str], slices: DataFrame) -> DataFrame:
+        """The same keys, with no shuffle of rows that were joined on ``place``. ``slices`` counts their ``lines``."""
+
     def statistics_key(self, player_key: Column) -> Column:
         """The key of the statistics row of a player keyed by ``assign``."""
 
@@ -47,6 +51,9 @@ class LineKeys:
         key = F.shiftleft("row_id", 1) + F.col("role") if table == "equipe" else F.col("row_id")
         return rows.withColumn(PRIMARY_KEYS[table], key)
 
+    def assign_by_slice(self, rows: DataFrame, table: str, place: Sequence[str], slices: DataFrame) -> DataFrame:
+        return self.assign(rows, table, place)
+
     def statistics_key(self, player_key: Column) -> Column:
         return player_key
 
@@ -89,6 +96,13 @@ class ConsecutiveKeys:
         first_seen = FIRST_SEEN if table == "equipe" else ["row_id"]
         return number_rows(rows.orderBy(*load, *first_seen), key).withColumn(key, F.col(key) + self.highest[table])
 
+    def assign_by_slice(self, rows: DataFrame, table: str, place: Sequence[str], slices: DataFrame) -> DataFrame:
+        key = PRIMARY_KEYS[table]
+        firsts = first_numbers(slices.select(*place, "lines").orderBy(*place), "lines", key).drop("lines")
+        earlier = F.row_number().over(Window.partitionBy(*place).orderBy("row_id")) - 1
+        placed = rows.join(firsts.hint("merge"), list(place))
+        return materialize(placed.withColumn(key, F.col(key) + earlier + self.highest[table]))
+
     def statistics_key(self, player_key: Column) -> Column:
         return player_key - self.highest["joueur"] + self.highest["statistiquejoueur"]
 

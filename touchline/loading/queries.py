@@ -75,7 +75,7 @@ def load_players(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def _keyed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     fixtures = materialize(_sound_fixtures(spark, data_dir))
-    return building.build_matches(cleaning.first_home_rows(fixtures), _keyed_teams(fixtures), LineKeys())
+    return building.build_matches(materialize(cleaning.first_home_rows(fixtures)), _keyed_teams(fixtures), LineKeys())
 
 
 def load_matches(spark: SparkSession, data_dir: str) -> DataFrame:

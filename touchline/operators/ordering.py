@@ -10,9 +10,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.functions.values import floor_div
+from touchline.functions.values import floor_div, or_zero
 from touchline.operators.groups import join_null_safe
-from touchline.runtime import MAX_WINDOW_ROWS, materialize, pin, size_limit
+from touchline.runtime import MAX_WINDOW_ROWS, join_side, materialize, pin, size_limit
 
 Order = Sequence[Column | str]
 
@@ -20,6 +20,8 @@ Order = Sequence[Column | str]
 _ROW_BITS = 33
 # Numbers with gaps stay this far below the largest bigint, so that keys can be derived from them and counted on.
 _MOST_SPARSE_NUMBERS = 2**58
+# A slice holds at most 2 ** _SLICE_BITS different lines.
+_SLICE_BITS = 10
 
 
 def number_rows(ordered: DataFrame, name: str) -> DataFrame:
@@ -29,13 +31,35 @@ def number_rows(ordered: DataFrame, name: str) -> DataFrame:
     number per partition is collected. The checkpoint pins the sort's sampled range bounds.
     """
     pinned = pin(ordered.withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(pinned.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = F.get(F.expr(f"array({', '.join(f'{start}L' for start in starts)})"), partition)
+    start = _partition_start(pinned, name, F.count("*"))
     return pinned.withColumn(name, start + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
 
 
+def first_numbers(ordered: DataFrame, size: str, name: str) -> DataFrame:
+    """As ``number_rows`` where each row takes ``size`` numbers. It is given the first of them."""
+    pinned = pin(ordered.withColumn(name, F.monotonically_increasing_id()))
+    earlier = Window.partitionBy(F.shiftright(name, _ROW_BITS)).orderBy(name).rowsBetween(Window.unboundedPreceding, -1)
+    return pinned.withColumn(name, _partition_start(pinned, name, F.sum(size)) + or_zero(F.sum(size).over(earlier)))
+
+
+def _partition_start(pinned: DataFrame, position: str, size: Column) -> Column:
+    partition = F.shiftright(position, _ROW_BITS).cast("int")
+    sizes = dict(pinned.groupBy(partition).agg(size).collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    return F.get(F.expr(f"array({', '.join(f'{start}L' for start in starts)})"), partition)
+
+
+def in_slices(rows: DataFrame, keys: Sequence[str], line: str, name: str) -> DataFrame:
+    """Add a number that cuts each group into slices of bounded size, and rises with the whole number ``line``.
+
+    A small group is one slice, however far apart its lines lie. Null lines are in a group's first slice.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    large = materialize(sizes.where(F.col("_size") > 2**_SLICE_BITS))
+    number = F.coalesce(F.when(F.col("_size").isNotNull(), F.shiftright(line, _SLICE_BITS)), F.lit(-(2**63)))
+    return join_null_safe(rows, join_side(large), keys, "left").withColumn(name, number).drop("_size")
+
+
 def number_by_place(rows: DataFrame, keys: Sequence[str], place: str, name: str) -> DataFrame:
     """Give rows unique numbers from 1, with gaps, that rise with whole-number ``keys`` and then with their ``place``.
 

@@ -26,7 +26,7 @@ from touchline.loading.cleaning import (
     typed_players,
 )
 from touchline.loading.keys import Keys
-from touchline.operators.groups import join_null_safe, rows_of, stack
+from touchline.operators.groups import join_null_safe, possible_repeats, rows_of, stack
 from touchline.operators.key_filter import CompositeKeyFilter
 from touchline.operators.ordering import in_slices
 from touchline.runtime import concurrently, fits_broadcast, materialize, materialize_all, release
@@ -55,7 +55,7 @@ class Screened:
         fixtures, players = materialize_all(screen_fixtures(fixture_rows), screen_players(player_rows))
         by_value = {"match_date": READ_DATE} if READ_DATE in fixtures.columns else {}
         match, squad = [*load, *(by_value.get(name, name) for name in MATCH), "venue"], [*load, "team"]
-        home_rows = accepted(fixtures).where(is_home())
+        home_rows = possible_repeats(accepted(fixtures).where(is_home()), match)
         listings = home_rows.groupBy(*match).agg(F.min("row_id").alias("first_id"), F.count("*").alias("lines"))
         teams, repeats = materialize_all(team_names(accepted(fixtures), load), listings.where(F.col("lines") > 1))
         squads = accepted(players).select(*squad, F.lit("unknown_team").alias("finding")).distinct()

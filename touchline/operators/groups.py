@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.values import or_zero
-from touchline.operators.key_filter import CompositeKeyFilter
+from touchline.operators.key_filter import CompositeKeyFilter, KeyFilter
 from touchline.runtime import fits_broadcast, join_side, materialize
 
 
@@ -62,6 +62,13 @@ def rows_of_last_version(frame: DataFrame, keys: Sequence[str], value: str) -> D
     return join_null_safe(wanted.admitted(known), join_side(slipped), version, "left_anti")
 
 
+def possible_repeats(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows that share their keys with another, and a few others. Only hashes are shuffled to find them."""
+    digest = F.xxhash64(*keys).alias("_digest")
+    shared = materialize(frame.groupBy(digest).count().where(F.col("count") > 1).select("_digest"))
+    return KeyFilter(shared).admitted(frame.select("*", digest)).drop("_digest")
+
+
 def without_superseded(frame: DataFrame, revisions: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     """The rows for whose keys ``revisions`` has none with a higher ``number``; a null number counts as 0.
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from touchline.functions.results import LABELS, score_label
 from touchline.functions.values import or_zero
 from touchline.operators.groups import rows_of, stack
+from touchline.operators.key_filter import CompositeKeyFilter
+from touchline.runtime import materialize
 from touchline.sources.model import SEASON_TABLES, Model
 from touchline.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 
@@ -45,6 +47,23 @@ def _key_columns() -> Iterator[_KeyColumn]:
             yield _KeyColumn(domain, slot, pointer.table, pointer.column)
 
 
+def _doubtful(uses: DataFrame) -> DataFrame:
+    """All uses of the keys that are null, repeated or without a parent, and of the keys near them.
+
+    Every 64 neighbouring keys share a word with a bit for each, and only words are shuffled. A word is
+    sound if each parent row sets a bit of its own, and no pointer sets another.
+    """
+    own, placed = F.col("slot") == 0, uses.withColumn("word", F.shiftright("key", 6))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("key").bitwiseAND(63).cast("int"))
+    words = placed.groupBy("domain", "word").agg(
+        F.count_if(own).alias("parents"),
+        or_zero(F.bit_or(F.when(own, bit))).alias("held"),
+        or_zero(F.bit_or(bit)).alias("used"),
+    )
+    unsound = words.where((F.col("parents") != F.bit_count("held")) | (F.col("used") != F.col("held")))
+    return CompositeKeyFilter(materialize(unsound.select("domain", "word"))).admitted(placed).drop("word")
+
+
 def table_row_counts(model: Model) -> DataFrame:
     """The number of rows in each of the five main tables."""
     return stack(
@@ -56,7 +75,7 @@ def check_integrity(model: Model) -> DataFrame:
     """The number of rows that break each primary key, each foreign key and the result labels.
 
     All key columns go through one aggregation by key value, in place of seven groupings and ten
-    anti-joins. Each table is scanned once for it, and a hot value shrinks before the shuffle.
+    anti-joins. A first scan clears the keys that need no counting, and a hot value shrinks before the shuffle.
     """
     columns = list(_key_columns())
     uses = stack(
@@ -64,7 +83,8 @@ def check_integrity(model: Model) -> DataFrame:
         for table in PRIMARY_KEYS
     )
     slots = sorted({column.slot for column in columns})
-    by_key = uses.groupBy("domain", "key").agg(*(F.count_if(F.col("slot") == n).alias(f"uses_{n}") for n in slots))
+    counts = [F.count_if(F.col("slot") == slot).alias(f"uses_{slot}") for slot in slots]
+    by_key = _doubtful(uses).groupBy("domain", "key").agg(*counts)
     totals = by_key.agg(F.array(*(column.violations() for column in columns)).alias("violations"))
     key_rules = [
         _rule("foreign_key" if column.slot else "primary_key", column.table, column.name, F.col("violations")[index])

@@ -38,6 +38,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def rows_among(frame: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose keys are in the working table ``wanted``, picked where they are read. Null keys match."""
+    if fits_broadcast(wanted):
+        return join_null_safe(frame, F.broadcast(wanted), wanted.columns, "left_semi")
+    return _rows_among_many(frame, wanted, frame.select(*wanted.columns).distinct())
+
+
+def _rows_among_many(frame: DataFrame, wanted: DataFrame, present: DataFrame) -> DataFrame:
+    """Filter by the ``wanted`` keys, and bar by name the few others of those ``present`` that slip through."""
+    likely, keys = CompositeKeyFilter(wanted), wanted.columns
+    slipped = materialize(join_null_safe(likely.admitted(present), join_side(wanted), keys, "left_anti"))
+    return join_null_safe(likely.admitted(frame), join_side(slipped), keys, "left_anti")
+
+
 def rows_at_max(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """All rows that hold the greatest non-null ``value`` of their group."""
     known = frame.where(F.col(value).isNotNull())
@@ -56,10 +70,7 @@ def rows_of_last_version(frame: DataFrame, keys: Sequence[str], value: str) -> D
     last = versions.groupBy(*keys).agg(F.max(value).alias(value))
     if fits_broadcast(versions):
         return join_null_safe(known, last, version, "left_semi")
-    last = materialize(last)
-    wanted = CompositeKeyFilter(last)
-    slipped = materialize(join_null_safe(wanted.admitted(versions), join_side(last), version, "left_anti"))
-    return join_null_safe(wanted.admitted(known), join_side(slipped), version, "left_anti")
+    return _rows_among_many(known, materialize(last), versions)
 
 
 def possible_repeats(frame: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.loading.building import Screened, build_model
 from touchline.loading.cleaning import newest_scrape
 from touchline.loading.keys import ConsecutiveKeys
-from touchline.operators.groups import join_null_safe
+from touchline.operators.groups import rows_among
 from touchline.operators.ordering import number_rows
 from touchline.plans.load import QUARANTINE
 from touchline.runtime import materialize
@@ -34,7 +34,7 @@ def rows_of_runs(runs: DataFrame, *tables: DataFrame) -> list[DataFrame]:
     """Each staged table's rows of the given runs. The range of their ids lets the scan skip all other row groups."""
     scrape = F.col("scrape_id")
     in_range = scrape.between(*runs.agg(F.min(scrape), F.max(scrape)).first()) | scrape.isNull()
-    return [join_null_safe(rows.where(in_range), runs, RUN, "left_semi") for rows in tables]
+    return [rows_among(rows.where(in_range), runs.select(*RUN)) for rows in tables]
 
 
 def append_runs(

@@ -26,7 +26,7 @@ from touchline.loading.cleaning import (
     typed_players,
 )
 from touchline.loading.keys import Keys
-from touchline.operators.groups import join_null_safe, possible_repeats, rows_of, stack
+from touchline.operators.groups import join_null_safe, possible_repeats, rows_among, rows_of, stack
 from touchline.operators.key_filter import CompositeKeyFilter
 from touchline.operators.ordering import in_slices
 from touchline.runtime import concurrently, fits_broadcast, materialize, materialize_all, release
@@ -74,9 +74,11 @@ class Screened:
         return rows.where(F.col("reason").isNotNull())
 
     def without(self, loads: DataFrame) -> Screened:
-        """The same rows, less all those of the given loads."""
+        """The same rows, less all those of the given loads. However many those are, no reader shuffles the rows."""
         frames = (self.fixtures, self.players, self.teams)
-        return Screened(*(join_null_safe(frame, loads, self.load, "left_anti") for frame in frames), self.load)
+        present = stack(frame.select(*self.load) for frame in frames).distinct()
+        others = materialize(join_null_safe(materialize(present), loads, self.load, "left_anti"))
+        return Screened(*(rows_among(frame, others) for frame in frames), self.load)
 
 
 def _flagged(rows: DataFrame, exceptions: DataFrame, keys: Sequence[str], finding: Column) -> DataFrame:

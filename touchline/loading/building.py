@@ -193,7 +193,6 @@ def build_match_results(matches: DataFrame, home_key: Column) -> DataFrame:
         "side": F.lit("home"),
         "idresultat": home_key,
         "idequipe": F.col("idteamhome"),
-        "nomequipe": F.col("team"),
         "butsmarques": F.col("gf"),
         "butsconcedes": F.col("ga"),
         "resultat": result_label(F.col("result")),
@@ -202,11 +201,12 @@ def build_match_results(matches: DataFrame, home_key: Column) -> DataFrame:
         "side": F.lit("away"),
         "idresultat": home_key + 1,
         "idequipe": F.col("idteam__away"),
-        "nomequipe": F.col("opponent"),
         "butsmarques": F.col("ga"),
         "butsconcedes": F.col("gf"),
         "resultat": opponent_result_label(F.col("result")),
     }
+    if "team" in matches.columns:
+        home["nomequipe"], away["nomequipe"] = F.col("team"), F.col("opponent")
     return matches.select("*", F.col("idmatch_").alias("idmatch"), rows_of(home, away))
 
 

@@ -10,6 +10,7 @@ from touchline.loading.building import build_dimensions, build_match_results, bu
 from touchline.loading.cleaning import MATCH, PLAYER_MEASURES, screen_players, typed_players
 from touchline.loading.keys import ConsecutiveKeys
 from touchline.operators.groups import first_per_group, join_null_safe, newest_first, stack
+from touchline.operators.key_filter import CompositeKeyFilter
 from touchline.operators.ordering import number_rows
 from touchline.plans.changes import Change, commit_changes, weigh_parts
 from touchline.runtime import materialize, release
@@ -32,10 +33,9 @@ def upsert_matches(store: Store, matches: DataFrame) -> DataFrame:
     to those changes. Returns every match with the ``action`` taken on it and its score afterwards.
     """
     model, matches = stored_model(store), materialize(matches)
-    key = [*_SEASON, *MATCH]
     everything = _with_scores(model["rencontre"], model)
     candidates = _with_scores(store.read("rencontre", store.season_parts(matches)), model)
-    met = join_null_safe(matches, first_per_group(_as_staged(candidates, model), key, "stored_id"), key, "left")
+    met = _with_stored(matches, _as_staged(candidates, model))
     unchanged = F.col("gf").eqNullSafe(F.col("home_goals")) & F.col("ga").eqNullSafe(F.col("away_goals"))
     action = F.when(F.col("stored_id").isNull(), "insert").when(unchanged, "same").otherwise("update")
     decided = materialize(met.withColumn("action", action))
@@ -45,18 +45,26 @@ def upsert_matches(store: Store, matches: DataFrame) -> DataFrame:
         _apply_changes(store, changes)
 
     merged = decided.selectExpr("stored_id", "row_id", "action", "gf AS home_goals", "ga AS away_goals")
-    untouched = everything.join(decided, "stored_id", "left_anti").withColumn("action", F.lit("keep"))
+    untouched = everything.join(decided.hint("merge"), "stored_id", "left_anti").withColumn("action", F.lit("keep"))
     return stack([merged, untouched.select("stored_id", "action", "home_goals", "away_goals")])
 
 
+def _with_stored(matches: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each match beside the first stored one like it. Those that a filter shows to be new are not shuffled."""
+    key = [*_SEASON, *MATCH]
+    firsts = materialize(first_per_group(stored, key, "stored_id"))
+    known = CompositeKeyFilter(firsts.select(*key))
+    return stack([known.refused(matches), join_null_safe(known.admitted(matches), firsts.hint("merge"), key, "left")])
+
+
 def _with_scores(stored: DataFrame, model: Model) -> DataFrame:
-    scored = stored.join(home_scores(model), ["idmatch_", "idteamhome"], "left")
+    scored = stored.join(home_scores(model).hint("merge"), ["idmatch_", "idteamhome"], "left")
     return scored.withColumnRenamed("idmatch_", "stored_id")
 
 
 def _as_staged(scored: DataFrame, model: Model) -> DataFrame:
     """Stored matches with the names and the date that a staged row would give for them."""
-    names = model["equipe"].select("idequipe", "nomequipe")
+    names = model["equipe"].select("idequipe", "nomequipe").hint("merge")
     hosted = scored.withColumnRenamed("date_match", "match_date").join(names.toDF("idteamhome", "team"), "idteamhome")
     named = hosted.join(names.toDF("idteam__away", "opponent"), "idteam__away")
     return named.select("stored_id", *_SEASON, *MATCH, "idteamhome", "idteam__away", "home_goals", "away_goals")
@@ -71,8 +79,9 @@ def _apply_changes(store: Store, changes: DataFrame) -> None:
     teams, added = _teams_for(inserts, model, keys)
     added["rencontre"] = build_matches(inserts, teams, keys)
     played = stack([added["rencontre"], updates.withColumnRenamed("stored_id", "idmatch_")])
+    scores = played.select("row_id", *_SEASON, "idmatch_", "idteamhome", "idteam__away", "gf", "ga", "result")
     home_key = F.col("turn") * 2 - 1 + keys.highest["resultatmatch"]
-    added["resultatmatch"] = build_match_results(number_rows(played.orderBy("row_id"), "turn"), home_key)
+    added["resultatmatch"] = build_match_results(number_rows(scores.orderBy("row_id"), "turn"), home_key)
 
     corrected = updates.select(F.col("stored_id").alias("idmatch"))
     results = model["resultatmatch"].join(corrected, "idmatch", "left_semi")
